@@ -1,0 +1,94 @@
+"""The folders that streaming jobs read from, and their first filling with stored history."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from caremart.functions.dates import epoch_micros
+from caremart.session import run_together
+from caremart.sinks import Table, Warehouse
+from caremart.sinks.journal import Journal
+from caremart.storage import Location
+
+BACKFILL_BATCHES = 3
+_DELIVERY = "delivery"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One input of a streaming job.
+
+    Attributes:
+        name: Its folder within the job's inbox.
+        history: The rows stored so far, which also declare the stream's schema.
+        arrival: The timestamp column in whose order the history is delivered.
+    """
+
+    name: str
+    history: DataFrame
+    arrival: str
+
+
+def inbox_of(warehouse: Warehouse, table: Table, feed: str) -> Location:
+    """Where to put new Parquet files of ``feed`` for the job that maintains ``table``."""
+    return warehouse.root / "inbox" / table.name / feed
+
+
+def work_off(
+    warehouse: Warehouse,
+    table: Table,
+    feeds: Sequence[Feed],
+    job: Callable[..., DataStreamWriter],
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """Run ``job`` until its inbox holds nothing new, and return the ``table`` it maintains.
+
+    ``job`` is given the warehouse and one streaming DataFrame per feed. The first call backfills:
+    each history is cut into ``batches`` deliveries of similar size, which enter the inbox in turn.
+    The job is restarted from its checkpoint for each, so a stopped backfill resumes when called
+    again.
+    """
+
+    def drain() -> None:
+        streams = [_stream(inbox_of(warehouse, table, feed.name), feed) for feed in feeds]
+        job(warehouse, *streams).trigger(availableNow=True).start().awaitTermination()
+
+    backfill = warehouse.root / table.name / "_backfill"
+    progress = Journal(backfill)
+    if not progress.latest:
+        queue = f"queue-{uuid.uuid4().hex}"
+        run_together(warehouse.spark, lambda feed: _cut(feed, backfill / queue, batches), feeds)
+        progress.append({"queue": queue, "pending": [f"{_DELIVERY}={n}" for n in range(batches)]})
+    if not progress.latest["pending"]:
+        drain()
+    while progress.latest["pending"]:
+        delivery, *later = progress.latest["pending"]
+        for feed in feeds:
+            queued = backfill / progress.latest["queue"] / feed.name
+            if delivery in queued.names():
+                (queued / delivery).move_to(inbox_of(warehouse, table, feed.name) / delivery)
+        drain()
+        progress.append({**progress.latest, "pending": later})
+    return warehouse.read(table)
+
+
+def _stream(inbox: Location, feed: Feed) -> DataFrame:
+    inbox.create_folder()
+    reader = inbox.spark.readStream.schema(feed.history.schema)
+    return reader.parquet(inbox.uri, recursiveFileLookup=True)
+
+
+def _cut(feed: Feed, queue: Location, batches: int) -> None:
+    """Every row goes to exactly one delivery; equal times stay together and null goes first."""
+    arrival = epoch_micros(F.col(feed.arrival)).alias("arrival")
+    shares = [number / batches for number in range(1, batches)]
+    cuts = feed.history.select(arrival).approxQuantile("arrival", shares, 0.01) if shares else []
+    delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    deliveries = feed.history.withColumn(_DELIVERY, delivery)
+    deliveries.write.parquet((queue / feed.name).uri, partitionBy=_DELIVERY)
