@@ -130,8 +130,8 @@ class TableFiles:
 
     def publish(
         self, schema: StructType, folders: Sequence[str], marks: Marks | None = None
-    ) -> DataFrame:
-        """Make ``folders`` the table in one step, and return its rows."""
+    ) -> TableFiles:
+        """Make ``folders`` the table in one step."""
         self._journal.append(
             {
                 "folders": list(folders),
@@ -139,7 +139,7 @@ class TableFiles:
                 "schema": schema.jsonValue(),
             }
         )
-        return self.read()
+        return self
 
     def _part_name(self) -> Column:
         if self.table.dated_by:

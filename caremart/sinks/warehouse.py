@@ -43,15 +43,15 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, allow_empty: bool = False) -> DataFrame:
         """Refresh the table in full. An empty input usually means a broken feed, and is ignored."""
-        stored, staged = self._stored(table), self.stage(table, rows)
-        if stored.exists and not allow_empty and staged.isEmpty():
+        stored, staging = self._stored(table), self._restaged(table, rows)
+        if stored.exists and not allow_empty and staging.read().isEmpty():
             return stored.read()
-        return stored.publish(staged.schema, self._staging(table).folders)
+        return stored.publish(staging.schema, staging.folders).read()
 
     def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add all of ``rows``, repeats included, recording ``marks`` in the same step."""
-        stored = self._stored_like(table, rows)
-        return stored.publish(rows.schema, stored.folders + stored.write(rows), marks)
+        stored = self._stored_like(table, rows.schema)
+        return stored.publish(rows.schema, stored.folders + stored.write(rows), marks).read()
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
@@ -61,12 +61,11 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's staging table by ``rows`` and return them as staged."""
-        staging = self._staging(table)
-        return staging.publish(rows.schema, staging.write(rows))
+        return self._restaged(table, rows).read()
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage ``rows``, one per key, then merge them: new keys are added, others replaced."""
-        self.stage(table, rows)
+        self._restaged(table, rows)
         return self.merge_staged(table)
 
     def merge_all(self, loads: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -81,10 +80,10 @@ class Warehouse:
         rewritten, so the cost follows the size of the change.
         """
         staging = self._staging(table)
-        incoming, added = staging.read(), staging.folders
-        stored = self._stored_like(table, incoming)
+        stored = self._stored_like(table, staging.schema)
         if not stored.folders:
-            return stored.publish(staging.schema, added, marks)
+            return stored.publish(staging.schema, staging.folders, marks).read()
+        incoming, added = staging.read(), staging.folders
         if table.ranked_by:
             added = stored.write(_not_outranked(incoming, stored.read(), table))
             incoming = stored.read(added)
@@ -93,17 +92,17 @@ class Warehouse:
             matching(stored.scan(stored.folders), incoming, table.key),
             lambda rows: unmatched(rows, incoming, table.key),
         )
-        return stored.publish(stored.schema, kept + added, marks)
+        return stored.publish(stored.schema, kept + added, marks).read()
 
     def replace_window(self, table: Table, rows: DataFrame, window: TimeWindow) -> DataFrame:
         """Swap the stored rows dated within ``window`` for those of ``rows`` dated within it."""
-        stored, inside = self._stored_like(table, rows), _dated_within(table, window)
+        stored, inside = self._stored_like(table, rows.schema), _dated_within(table, window)
         added = stored.write(rows.where(inside))
         if not stored.folders or window == ALL_HISTORY:
-            return stored.publish(rows.schema, added)
+            return stored.publish(rows.schema, added).read()
         replaced = stored.scan(stored.folders_in(window)).where(inside)
         kept = _rewrite(stored, replaced, lambda old: old.where(~inside.eqNullSafe(True)))
-        return stored.publish(rows.schema, kept + added)
+        return stored.publish(rows.schema, kept + added).read()
 
     def delete(self, table: Table, condition: Column | str) -> DataFrame:
         """Drop the rows for which ``condition`` is true; where it is unknown they stay."""
@@ -111,7 +110,7 @@ class Warehouse:
         stored = self._stored(table)
         doomed = stored.scan(stored.folders).where(condition)
         kept = _rewrite(stored, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
-        return stored.publish(stored.schema, kept)
+        return stored.publish(stored.schema, kept).read()
 
     def update(self, table: Table, changes: DataFrame) -> DataFrame:
         """Set the columns of ``changes``, one row per key, on the stored rows with those keys."""
@@ -141,12 +140,16 @@ class Warehouse:
     def _staging(self, table: Table) -> TableFiles:
         return TableFiles(self.root, table, journal="_staging")
 
-    def _stored_like(self, table: Table, rows: DataFrame) -> TableFiles:
+    def _restaged(self, table: Table, rows: DataFrame) -> TableFiles:
+        staging = self._staging(table)
+        return staging.publish(rows.schema, staging.write(rows))
+
+    def _stored_like(self, table: Table, schema: StructType) -> TableFiles:
         stored = self._stored(table)
-        if stored.exists and stored.schema.simpleString() != rows.schema.simpleString():
+        if stored.exists and stored.schema.simpleString() != schema.simpleString():
             raise ValueError(
                 f"{table.name} holds {stored.schema.simpleString()}, "
-                f"but the load brings {rows.schema.simpleString()}"
+                f"but the load brings {schema.simpleString()}"
             )
         return stored
 
