@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -86,7 +87,7 @@ def ascii_folded(text: Column) -> Column:
 
     Decomposition works character by character, so a lookup does it without leaving the JVM.
     """
-    folds = F.from_json(F.lit(_ascii_folds()), "map<string, string>")
+    folds = text_map(_ascii_folds())
     pieces = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]"), 0)
     return F.array_join(
         F.transform(
@@ -133,12 +134,17 @@ def camel_name(snake: Column) -> Column:
     return F.array_join(parts, "")
 
 
+def text_map(texts: Mapping[str, str]) -> Column:
+    """A constant map. Written as one JSON literal, it is built once instead of entry by entry."""
+    return F.from_json(F.lit(json.dumps(texts, ensure_ascii=False)), "map<string, string>")
+
+
 @cache
-def _ascii_folds() -> str:
-    """A JSON object of every non-ASCII character whose decomposition holds some ASCII."""
+def _ascii_folds() -> dict[str, str]:
+    """Every non-ASCII character whose decomposition holds some ASCII, the common ones first."""
     first_two_planes = map(chr, range(0x80, 0x20000))
     folds = {
         character: unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode()
         for character in filter(unicodedata.decomposition, first_two_planes)
     }
-    return json.dumps({key: fold for key, fold in folds.items() if fold}, ensure_ascii=False)
+    return {character: fold for character, fold in folds.items() if fold}

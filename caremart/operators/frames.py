@@ -6,13 +6,16 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from caremart.functions.text import without_sentinels
 
+# The width of the widest possible spreadsheet.
+MAX_COLUMNS = 16_384
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, aligned by column name; a column that a frame lacks is null."""
@@ -24,6 +27,15 @@ def each(convert: Callable[[Column], Column], *names: str) -> dict[str, Column]:
     return {name: convert(F.col(name)) for name in names}
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that later filters should not compute again.
+
+    Spark pushes a filter below a projection by copying the expression into it, but not below a
+    generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the top-level string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -39,3 +51,11 @@ def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def column_definitions(definitions: DataFrame) -> list[Row]:
+    """Fetch, sorted, the rows that each define a result column; too many of them is an error."""
+    fetched = definitions.orderBy(*definitions.columns).take(MAX_COLUMNS + 1)
+    if len(fetched) > MAX_COLUMNS:
+        raise ValueError(f"the result would have more than {MAX_COLUMNS} columns")
+    return fetched

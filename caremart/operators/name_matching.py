@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from caremart.functions.text import after_first
 from caremart.operators.containment import containment_pairs
+from caremart.operators.joins import attach, matching
 
 # By the number of typed words, the positions at which the first family name may stand. With three
 # words it is the second unless there are two given names.
 FAMILY_NAME_POSITIONS = {2: (1, 1), 3: (1, 2), 4: (2, 2)}
+_PATTERN = ("first", "one", "other")
 
 
 def match_shortened_names(typed: DataFrame, registered: DataFrame) -> DataFrame:
@@ -33,9 +35,9 @@ def match_shortened_names(typed: DataFrame, registered: DataFrame) -> DataFrame:
             for low, high, sign in ((one, one, 1), (other, other, 1), (one, other, -1))
         ]
     )
+    summands = patterns.select("typed_name", "first", F.inline(terms))
     return (
-        patterns.select("typed_name", "first", F.inline(terms))
-        .join(_bearers_per_pattern(patterns, registered), ["first", "one", "other"])
+        attach(summands, _bearers_per_pattern(patterns, registered), _PATTERN, "inner")
         .groupBy("typed_name")
         .agg(
             F.min("first_id").alias("first_id"),
@@ -68,17 +70,19 @@ def _bearers_per_pattern(patterns: DataFrame, registered: DataFrame) -> DataFram
     typed_words = asked.select(F.explode(F.array("first", "later")).alias("typed_word"))
     name_words = registered.withColumn("word", F.explode(F.split("name", " ")))
     rest = after_first("name", F.col("first"))
-    return (
+    word_pairs = (
         name_words.join(containment_pairs(typed_words, "typed_word", name_words, "word"), "word")
         .groupBy(*person)
         .agg(F.collect_set("typed_word").alias("contained"))
         .withColumn("first", F.explode("contained"))
         .withColumn("later", F.explode(F.filter("contained", lambda word: rest.contains(word))))
-        .join(asked, ["first", "later"], "left_semi")
+    )
+    return (
+        matching(word_pairs, asked, ["first", "later"])
         .groupBy(*person, "first")
         .agg(F.collect_set("later").alias("later_words"))
         .withColumn("one", F.explode("later_words"))
         .withColumn("other", F.explode(F.filter("later_words", lambda word: word >= F.col("one"))))
-        .groupBy("first", "one", "other")
+        .groupBy(*_PATTERN)
         .agg(F.min("first_id").alias("first_id"), F.sum("bearers").alias("bearers"))
     )

@@ -39,13 +39,13 @@ def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, moment: s
     best_per_step = (
         steps.drop(moment)
         .distinct()
-        .join(_best_pieces(versions, key), [key, "_level", "_cell"])
+        .join(_best_pieces(versions, key), [key, "_width", "_cell"])
         .where((F.col("_from") <= F.col("_step")) & (F.col("_step") < F.col("_until")))
-        .groupBy(key, "_level", "_cell", "_step")
+        .groupBy(key, "_width", "_cell", "_step")
         .agg(F.max("version").alias("version"))
     )
     best_per_moment = (
-        attach(steps, best_per_step.drop("_cell"), [key, "_level", "_step"], "inner")
+        attach(steps, best_per_step.drop("_cell"), [key, "_width", "_step"], "inner")
         .groupBy(key, moment)
         .agg(F.max("version").alias("version"))
     )
@@ -56,11 +56,11 @@ def _steps_holding(at: Column) -> Column:
     return F.array(
         *[
             F.struct(
-                F.lit(level).alias("_level"),
+                F.lit(width).alias("_width"),
                 _floor_to(at, width).alias("_cell"),
                 _floor_to(at, step).alias("_step"),
             )
-            for level, (step, width) in enumerate(_LEVELS)
+            for step, width in _LEVELS
         ]
     )
 
@@ -74,26 +74,28 @@ def _best_pieces(versions: DataFrame, key: str) -> DataFrame:
     )
     return (
         periods.select(key, "version", F.inline(_pieces(F.col("_first"), F.col("_last"))))
-        .where(F.col("_from") < F.col("_until"))
-        .groupBy(key, "_level", "_cell", "_from", "_until")
+        # A piece that fills its cell is a step of the level above, and is covered there.
+        .where((F.col("_until") - F.col("_from")).between(1, F.col("_width") - 1))
+        .groupBy(key, "_width", "_cell", "_from", "_until")
         .agg(F.max("version").alias("version"))
     )
 
 
 def _pieces(first: Column, last: Column) -> Column:
     """The period's whole steps within its first and its last cell, on every level."""
-    return F.array(
-        *[
+    pieces = []
+    for step, width in _LEVELS:
+        start, end = _floor_to(first + (step - 1), step), _floor_to(last + 1, step)
+        pieces += [
             F.struct(
-                F.lit(level).alias("_level"),
+                F.lit(width).alias("_width"),
                 cell.alias("_cell"),
-                F.greatest(_floor_to(first + (step - 1), step), cell).alias("_from"),
-                F.least(_floor_to(last + 1, step), cell + width).alias("_until"),
+                F.greatest(start, cell).alias("_from"),
+                F.least(end, cell + width).alias("_until"),
             )
-            for level, (step, width) in enumerate(_LEVELS)
             for cell in (_floor_to(first, width), _floor_to(last, width))
         ]
-    )
+    return F.array(*pieces)
 
 
 def _floor_to(micros: Column, unit: int) -> Column:

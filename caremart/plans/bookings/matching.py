@@ -126,13 +126,13 @@ def booking_site_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each booking the office and the contract that are named after its site, if any."""
     sources = Sources(spark, source_dir)
     sheets = booking_sheets(sources)
-    site = F.lower("site").alias("site_text")
-    rows = sheets.data_rows().select("upload_id", "row_no", "site", site)
+    sites = materialize(sheets.rows.select("site", F.lower("site").alias("site_text")).distinct())
     for kind, codes in SITE_CODES.items():
         code = F.col(f"{kind}_code")
         entries = sources.codes(kind, **{kind: "name"}).where(code.isin(*codes))
         entries = entries.withColumn("text", F.lower(kind))
-        named = containment_pairs(sheets.rows.select(site), "site_text", entries, "text")
-        first = latest_per_key(named.join(entries, "text").drop("text"), ["site_text"], -code)
-        rows = attach(rows, first, ["site_text"])
-    return rows.drop("site_text")
+        named = containment_pairs(sites, "site_text", entries, "text").join(entries, "text")
+        first = latest_per_key(named.drop("text"), ["site_text"], -code)
+        sites = sites.join(first, "site_text", "left")
+    bookings = sheets.data_rows().select("upload_id", "row_no", "site")
+    return attach(bookings, sites.drop("site_text"), ["site"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import stack
+from caremart.operators.joins import attach
 from caremart.plans.records import (
     CONSULTATION_TYPE,
     ChartFields,
@@ -61,24 +62,22 @@ def consultation_fact_load(
     """
     sources = Sources(spark, source_dir)
     events = _events_under(sources, contracts, window, "contract_code")
-    rows = (
-        with_action_and_specialty(sources, events.where(F.col("patient_id") != TEST_PATIENT))
-        .join(people_as(sources, "patient", "document_number"), "patient_id")
-        .join(_distinct_texts(sources, ANALYSIS_FIELDS["medical"], "analysis"), "event_id", "left")
-        .select(
-            "event_id",
-            "encounter_id",
-            "patient_id",
-            "document_number",
-            "recorded_at",
-            "contract_code",
-            "action",
-            "specialty",
-            "illness",
-            "care_plan",
-            _medical_analysis().alias("analysis"),
-        )
-        .distinct()
+    consultations = with_action_and_specialty(
+        sources, events.where(F.col("patient_id") != TEST_PATIENT)
+    ).join(people_as(sources, "patient", "document_number"), "patient_id")
+    analyses = _distinct_texts(sources, ANALYSIS_FIELDS["medical"], "analysis")
+    rows = _with_analysis(consultations, analyses, ["event_id"], _own_analysis()).select(
+        "event_id",
+        "encounter_id",
+        "patient_id",
+        "document_number",
+        "recorded_at",
+        "contract_code",
+        "action",
+        "specialty",
+        "illness",
+        "care_plan",
+        "analysis",
     )
     return Warehouse(spark, warehouse_dir).replace_window(CONSULTATION_FACT, rows, window)
 
@@ -106,12 +105,14 @@ def home_consultations_extract(
         for block, fields in ANALYSIS_FIELDS.items()
     )
     types = _distinct_texts(sources, [CONSULTATION_TYPE], "consultation_type")
-    analysis = F.when(F.col("block") == "medical", _medical_analysis()).otherwise(F.col("analysis"))
-    rows = (
+    consultations = (
         _events_under(sources, contracts, window)
         .where(F.col("illness").isNotNull())
         .join(blocks, "specialty_code")
-        .join(analyses, ["event_id", "block"], "left")
+    )
+    fallback = F.when(F.col("block") == "medical", _own_analysis())
+    rows = (
+        _with_analysis(consultations, analyses, ["event_id", "block"], fallback)
         .join(types, "event_id", "left")
         .select(
             "block",
@@ -121,10 +122,9 @@ def home_consultations_extract(
             "specialty",
             "illness",
             "care_plan",
-            analysis.alias("analysis"),
+            "analysis",
             "consultation_type",
         )
-        .distinct()
     )
     return Warehouse(spark, warehouse_dir).replace_window(HOME_CONSULTATIONS, rows, window)
 
@@ -173,5 +173,23 @@ def _distinct_texts(sources: Sources, fields: Sequence[ChartFields], name: str)
     return values.select("event_id", F.col("value_text").alias(name)).distinct()
 
 
-def _medical_analysis() -> Column:
-    return F.coalesce("analysis", "concept", "social_diagnosis")
+def _own_analysis() -> Column:
+    return F.coalesce("concept", "social_diagnosis")
+
+
+def _with_analysis(
+    events: DataFrame, analyses: DataFrame, keys: list[str], fallback: Column
+) -> DataFrame:
+    """One row per event and distinct ``analysis``, a null or missing one taking ``fallback``.
+
+    The analyses are distinct already, so the only possible repeat is one that equals the fallback
+    of a null beside it. Filtering that out spares deduplicating rows full of long texts.
+    """
+    analysis = F.col("analysis")
+    blanks = analyses.where(analysis.isNull()).select(*keys, F.lit(True).alias("falls_back"))
+    repeats_fallback = F.col("falls_back") & (analysis == fallback)
+    return (
+        events.join(attach(analyses, blanks, keys), keys, "left")
+        .where(~repeats_fallback.eqNullSafe(True))
+        .withColumn("analysis", F.coalesce(analysis, fallback))
+    )

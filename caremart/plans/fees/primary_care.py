@@ -44,10 +44,9 @@ def primary_care_fee_statement(
     visits = materialize(_visits_with_professional(sources, window))
     employment = materialize(_employment_periods(sources))
     employees = employment.select("document_number", F.lit(True).alias("ever_employed")).distinct()
-
-    rows = with_valid_version(visits, employment, "document_number", "visit_date")
-    rows = attach(rows, employees, ["document_number"])
-    rows = attach(rows, _latest_rates(sources), ["document_number"]).select(
+    staff = employees.join(_latest_rates(sources), "document_number", "full")
+    visits = with_valid_version(visits, employment, "document_number", "visit_date")
+    rows = attach(visits, staff, ["document_number"]).select(
         "upload_id",
         "row_no",
         *BOOKING_KEY,

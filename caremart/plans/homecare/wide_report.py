@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.numbers import truncated, truncated_int
 from caremart.functions.rules import or_default
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import column_definitions, settings_table
 from caremart.operators.joins import attach
 from caremart.operators.ranking import latest_per_key
 from caremart.plans.homecare.admissions import home_admissions
@@ -20,6 +20,7 @@ from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 
 WIDE_REPORT = Table("home_care_wide_report")
+CONFIGURED_REPORT = Table("home_care_configured_report")
 
 REPORTED_CONTRACTS = (*range(76, 85), 88, 92)
 
@@ -95,7 +96,29 @@ def home_care_wide_report(
     The fields become a lookup table that the chart is joined with, so a hundred fields take the
     same scans and shuffles as ten.
     """
+    rows = open_admissions_report(Sources(spark, source_dir), fields)
+    return Warehouse(spark, warehouse_dir).replace(WIDE_REPORT, rows)
+
+
+def configured_wide_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the same report with the text of every report field that the code lists name.
+
+    Analysts change its hundred or so columns, called ``field_<code>``, without touching any code.
+    """
     sources = Sources(spark, source_dir)
+    listed = sources.codes("report_field", "category", "form_code", "item_code").dropna()
+    fields = [
+        ReportField(f"field_{code}", ChartFields(section, [form], [item]))
+        for code, section, form, item in column_definitions(listed)
+    ]
+    rows = open_admissions_report(sources, fields)
+    return Warehouse(spark, warehouse_dir).replace(CONFIGURED_REPORT, rows)
+
+
+def open_admissions_report(sources: Sources, fields: Sequence[ReportField]) -> DataFrame:
+    """One row per open home admission under the reported contracts, with a column per field."""
     rows = (
         home_admissions(sources)
         .where(
@@ -112,13 +135,12 @@ def home_care_wide_report(
     if of_admission := [field for field in fields if field.per_admission]:
         latest = _latest_as_columns(sources, of_admission, "encounter_id", "event_id")
         rows = rows.join(latest, "encounter_id", "left")
-    rows = attach(rows, patients, ["patient_id"], "inner").select(
+    return attach(rows, patients, ["patient_id"], "inner").select(
         "encounter_id",
         "patient_id",
         "document_number",
         *[or_default(field.name, field.default).alias(field.name) for field in fields],
     )
-    return Warehouse(spark, warehouse_dir).replace(WIDE_REPORT, rows)
 
 
 def _latest_as_columns(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import age_in_years, day_of
+from caremart.operators.joins import attach
 from caremart.plans.records import listed_diagnoses, people_as
 from caremart.plans.respiratory.membership import (
     PATIENT_MONTH,
@@ -47,26 +48,27 @@ def comorbidity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     month takes its highest score.
     """
     sources = Sources(spark, source_dir)
-    encounter_day = ["encounter_id", "day"]
-    day = day_of("recorded_at").alias("day")
+    # As one value, this key gets a shuffle of its own that spreads a long encounter over its days.
+    encounter_day = F.struct("encounter_id", day_of("recorded_at")).alias("encounter_day")
     burden = (
         listed_diagnoses(programme_events(sources, with_test_patient=True))
         .join(sources.codes("diagnosis", "weight").dropna(), "diagnosis_code")
-        .select("encounter_id", day, "diagnosis_code", "weight")
+        .select(encounter_day, "diagnosis_code", "weight")
         .distinct()
-        .groupBy(*encounter_day)
+        .groupBy("encounter_day")
         .agg(F.sum("weight").alias("weights"))
     )
     # Age only grows, so the last consultation of a day stands for all of that day's.
     consultation_days = (
         with_consultation_flag(sources, programme_events(sources))
         .where("is_consultation")
-        .groupBy(*PATIENT_MONTH, "encounter_id", day)
+        .groupBy(*PATIENT_MONTH, encounter_day)
         .agg(F.max("recorded_at").alias("last_seen_at"))
+        .join(burden, "encounter_day", "left")
     )
+    patients = people_as(sources, "patient", "birth_date")
     return (
-        consultation_days.join(burden, encounter_day, "left")
-        .join(people_as(sources, "patient", "birth_date"), "patient_id")
+        attach(consultation_days, patients, ["patient_id"], "inner")
         .withColumn("age", F.round(age_in_years("birth_date", "last_seen_at")).cast("int"))
         .groupBy(*PATIENT_MONTH)
         .agg(

@@ -27,7 +27,7 @@ COMPARISONS = {
 # Goals in money are written in millions, as in '< $1,200M'.
 UNITS = {"%": "%", "M": "$"}
 OTHER_UNIT = "Otro"
-FIRST_VALUE_CELL = 6
+GOAL_CELL, FIRST_VALUE_CELL = 5, 6
 _EXACT = "decimal(38,23)"
 
 
@@ -43,26 +43,21 @@ def indicator_scorecard(
     as exact decimals, so that '90%' meets a goal of '>= 0.90', and a missing one counts as 0.
     """
     sheets = Sheets(Sources(spark, source_dir).uploads("indicators", landed), heading_row=7)
-    indicators = (
-        sheets.numbered(0)
-        .with_labels(_period)
-        .where(has_form(cell_at(0), NUMBER))
-        .withColumns({"indicator": cell_at(2), "goal_text": cell_at(5)})
-        .withColumns(_goal(F.col("goal_text")))
-    )
-    actual, goal = F.col("actual"), F.col("goal")
-    verdicts = {sign: holds(F.zeroifnull(actual), goal) for sign, holds in COMPARISONS.items()}
+    indicators = sheets.numbered(0).with_labels(_period).where(has_form(cell_at(0), NUMBER))
+    actual, goal = (or_default(name, "0").try_cast(_EXACT) for name in ("actual", "goal"))
+    verdicts = {sign: holds(actual, goal) for sign, holds in COMPARISONS.items()}
     rows = (
-        unpivot_from(indicators, FIRST_VALUE_CELL)
-        .withColumn("actual", _amount(with_decimal_point("cell")))
+        unpivot_from(_with_goal(indicators), FIRST_VALUE_CELL)
+        .withColumn("cell", with_decimal_point("cell"))
+        .withColumn("actual", _amount(F.col("cell")))
         .select(
             *SCORECARD.key,
-            "indicator",
+            cell_at(2).alias("indicator"),
             "label.period",
             "comparison",
-            goal.cast("double").alias("goal"),
+            F.col("goal").cast("double"),
             "unit",
-            actual.cast("double").alias("actual"),
+            F.col("actual").cast("double"),
             label_by_value(F.col("comparison"), verdicts).alias("met"),
         )
     )
@@ -74,19 +69,26 @@ def _period(heading: Column) -> Column:
     return F.when(heading.isNotNull(), F.struct(as_date(heading).alias("period")))
 
 
-def _goal(text: Column) -> dict[str, Column]:
-    sign, threshold = before_first(text, " "), after_first(text, " ")
-    goal = F.when(sign.isin(*COMPARISONS), _amount(F.translate(threshold, "$,M", "")))
-    defined = goal.isNotNull()
-    return {
-        "comparison": F.when(defined, sign).otherwise(">="),
-        "goal": F.zeroifnull(goal),
-        "unit": or_default(F.when(defined, label_by_pattern(threshold, UNITS)), OTHER_UNIT),
-    }
+def _with_goal(indicators: DataFrame) -> DataFrame:
+    sign, threshold, defined = F.col("sign"), F.col("threshold"), F.col("goal").isNotNull()
+    unit = label_by_pattern(threshold, UNITS)
+    return (
+        indicators.withColumn("stated", cell_at(GOAL_CELL))
+        .withColumns({"sign": before_first("stated", " "), "threshold": after_first("stated", " ")})
+        .withColumn("figure", F.when(sign.isin(*COMPARISONS), F.translate(threshold, "$,M", "")))
+        .withColumn("goal", _amount(F.col("figure")))
+        .withColumns(
+            {
+                "comparison": F.when(defined, sign).otherwise(">="),
+                "goal": or_default("goal", "0"),
+                "unit": or_default(F.when(defined, unit), OTHER_UNIT),
+            }
+        )
+    )
 
 
 def _amount(text: Column) -> Column:
-    """A number or a percentage as an exact decimal; else null."""
+    """A number or a percentage as a text that casts without loss: '90%' gives '90E-2'."""
     number = F.replace(text, F.lit("%"))
     exponent = F.when(text.contains("%"), "E-2").otherwise("")
-    return F.when(has_form(number, NUMBER), F.concat(number, exponent).try_cast(_EXACT))
+    return F.when(has_form(number, NUMBER), F.concat(number, exponent))

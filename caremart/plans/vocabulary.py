@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-CodeList = str | Iterable[int]
+CodeList = str | int | Iterable[int]
 
 TEST_PATIENT = 14
 COMPANY_DOCUMENT = "NIT"
@@ -35,6 +35,6 @@ NO_DATA = "NO DATA"
 
 def parse_codes(codes: CodeList) -> list[int]:
     """The distinct codes of a parameter given as numbers or as a text like '57, 77,92'."""
-    if isinstance(codes, str):
-        codes = [code for code in codes.split(",") if code.strip()]
+    if isinstance(codes, str | int):
+        codes = [code for code in str(codes).split(",") if code.strip()]
     return sorted({int(code) for code in codes})

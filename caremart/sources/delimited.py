@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at
+from caremart.operators.frames import with_computed_once
 from caremart.sources.files import FILE, file_text
 from caremart.sources.headings import column_positions, heading_names
 
@@ -68,7 +69,7 @@ def split_fields(line: Column, separator: str) -> Column:
 def _lines(texts: DataFrame, separator: str) -> DataFrame:
     lines = texts.select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
     filled = lines.drop("text").where(F.col("line") != "")
-    return filled.withColumn("cells", split_fields(F.col("line"), separator))
+    return with_computed_once(filled, "cells", split_fields(F.col("line"), separator))
 
 
 def _parsed(lines: DataFrame, width: Column, positions: dict[str, Column]) -> Parsed:

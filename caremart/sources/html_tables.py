@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import html
+import sys
+from html.entities import entitydefs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.text import non_empty, trimmed
+from caremart.functions.text import first_match, non_empty, text_map, trimmed
+from caremart.operators.frames import with_computed_once
 from caremart.sources.files import FILE, file_text
 from caremart.sources.headings import column_positions, heading_names
 
-_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
-_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
+# Everything up to the end of a tag; a quoted attribute value may hold a '>'.
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _COMMENT = r"(?s)<!--.*?-->"
+_NAMED_ENTITIES = {f"&{name};": text for name, text in {**entitydefs, "apos": "'"}.items()}
 
 
 def read_first_table(files: DataFrame, **headings: str) -> DataFrame:
@@ -23,27 +26,25 @@ def read_first_table(files: DataFrame, **headings: str) -> DataFrame:
     """
     page = F.regexp_replace(file_text(), _COMMENT, "")
     table = F.regexp_extract(page, _element("table"), 1)
-    tables = files.select(*FILE, _contents(table, "tr").alias("rows"))
-    heading_cells = F.transform(_contents(F.get("rows", 0), "t[dh]"), _without_tags)
     rows = (
-        tables.withColumn("headings", _entities_decoded(heading_cells))
-        .withColumn("names", heading_names("headings"))
+        files.select(*FILE, _contents(table, "tr").alias("rows"))
+        .withColumn("names", heading_names(_cell_texts(F.get("rows", 0))))
         .withColumn("layout", column_positions(F.col("names"), headings))
-        .select(*FILE, "layout", F.posexplode("rows").alias("row_no", "row"))
+        .select(*FILE, "layout", F.posexplode_outer("rows").alias("row_no", "row"))
         .where(F.col("row_no") > 0)
-        .withColumn("cells", _contents(F.col("row"), "t[dh]"))
     )
-    wanted = F.array(*[_without_tags(F.get("cells", F.col("layout")[name])) for name in headings])
-    texts = [
-        non_empty(trimmed(F.translate(F.get("texts", at), "\xa0", " "))).alias(name)
-        for at, name in enumerate(headings)
-    ]
-    return rows.withColumn("texts", _entities_decoded(wanted)).select(*FILE, "row_no", *texts)
+    columns = [F.get("texts", F.col("layout")[name]).alias(name) for name in headings]
+    parsed = with_computed_once(rows, "texts", _cell_texts(F.col("row")))
+    return parsed.select(*FILE, "row_no", *columns)
+
+
+def _cell_texts(row: Column) -> Column:
+    return F.transform(F.transform(_contents(row, "t[dh]"), _without_tags), _plain_text)
 
 
 def _element(name: str) -> str:
     """An element's content up to its end tag or, as HTML allows, up to its next sibling."""
-    return rf"(?is)<{name}(?=[\s/>]){_ATTRIBUTES}>(.*?)(?=</?{name}[\s/>]|\z)"
+    return rf"(?i)<{name}(?=[\s/>]){_REST_OF_TAG}((?:[^<]++|<(?!/?{name}[\s/>]))*+)"
 
 
 def _contents(markup: Column, name: str) -> Column:
@@ -51,13 +52,21 @@ def _contents(markup: Column, name: str) -> Column:
 
 
 def _without_tags(markup: Column) -> Column:
-    return F.regexp_replace(markup, _TAG, "")
+    return F.regexp_replace(markup, f"</?[A-Za-z]{_REST_OF_TAG}", "")
 
 
-def _entities_decoded(texts: Column) -> Column:
-    """Decode named and numeric entities in an array of texts; Spark has no built-in for it."""
+def _plain_text(text: Column) -> Column:
+    """The trimmed text with its entities decoded; null if nothing is left."""
+    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w+;|&|[^&]+"), 0)
+    decoded = F.when(text.contains("&"), F.array_join(F.transform(pieces, _character), ""))
+    return non_empty(trimmed(F.replace(decoded.otherwise(text), F.lit("\xa0"), F.lit(" "))))
 
-    def decode(rows):
-        return rows.map(lambda row: [text and html.unescape(text) for text in row], "ignore")
 
-    return F.pandas_udf(decode, "array<string>")(texts)
+def _character(piece: Column) -> Column:
+    """What a named or numeric entity stands for; any other piece of text stays."""
+    hexadecimal = F.conv(first_match(piece, r"\A&#[xX](\p{XDigit}{1,6});", 1), 16, 10)
+    number = F.coalesce(first_match(piece, r"\A&#([0-9]{1,7});", 1), hexadecimal).cast("int")
+    is_character = number.between(1, sys.maxunicode) & ~number.between(0xD800, 0xDFFF)
+    by_number = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+    entity = F.coalesce(by_number, F.try_element_at(text_map(_NAMED_ENTITIES), piece), piece)
+    return F.when(piece.startswith("&"), entity).otherwise(piece)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at, cell_text
+from caremart.operators.joins import attach
 from caremart.operators.ranking import latest_per_key
 from caremart.sources.headings import column_positions, heading_names
 
@@ -61,16 +62,17 @@ class Sheets:
         below = self.rows.where((F.col("row_no") > self.heading_row) & filled)
         return below.withColumn(PRECEDENCE, precedence)
 
+    def heading_rows(self) -> DataFrame:
+        """The heading row of each sheet, with the normalised ``names`` of its cells."""
+        headings = self.rows.where(F.col("row_no") == self.heading_row)
+        return headings.withColumn("names", heading_names("cells"))
+
     def with_layout(self, layout: Column) -> DataFrame:
         """The data rows with a ``layout`` made from their heading row's ``cells`` and ``names``."""
-        layouts = (
-            self.rows.where(F.col("row_no") == self.heading_row)
-            .withColumn("names", heading_names("cells"))
-            .select(*SHEET, layout.alias("layout"))
-        )
+        layouts = self.heading_rows().select(*SHEET, layout.alias("layout"))
         if self.chosen is None:
             return self.data_rows().join(layouts, SHEET, "left")
-        return self.data_rows().join(self.chosen.join(layouts, SHEET, "left"), SHEET)
+        return attach(self.data_rows(), self.chosen.join(layouts, SHEET, "left"), SHEET, "inner")
 
     def by_position(self, **positions: int) -> DataFrame:
         """The data rows with a text column for each of the given cell positions."""

@@ -39,11 +39,6 @@ class TimeWindow:
         """The calendar month that holds ``day``, or all history without one."""
         return cls.months(day, day)
 
-    @classmethod
-    def looking_back(cls, days: int, today: date) -> TimeWindow:
-        """Everything from midnight ``days`` days before ``today``, the usual daily reload."""
-        return cls.of(today - timedelta(days=days))
-
     def holds(self, column: str) -> Column:
         """Whether the date or timestamp in ``column`` lies in the window."""
         inside = F.lit(True)
