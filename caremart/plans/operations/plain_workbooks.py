@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions import cells
@@ -46,12 +46,12 @@ def workbook_table_load(
     """
     is_sheet = F.col("sheet_name" if isinstance(sheet, str) else "sheet_no") == sheet
     sheets = Sheets(Sources(spark, source_dir).uploads(feed), heading_row).where(is_sheet)
-    column_names = F.transform("names", lambda name: F.regexp_replace(name, "[^a-z0-9_]", ""))
+    column_names = F.transform("names", _identifier)
     found = sheets.heading_rows().select(F.explode(column_names).alias("name")).distinct()
     names = [name for (name,) in column_definitions(found.where(F.col("name") != ""))]
     types = dict.fromkeys(names, "text") | dict(types or {})
 
-    def column(name: str):
+    def column(name: str) -> Column:
         position = F.nullifzero(F.array_position("layout", name)).cast("int") - 1
         return CELL_TYPES[types[name]](cells.cell_at(position)).alias(name)
 
@@ -61,3 +61,8 @@ def workbook_table_load(
     rows = prevailing(rows, key) if key else rows
     table = Table(f"workbook_{feed}", key=tuple(key))
     return Warehouse(spark, warehouse_dir).replace(table, rows.drop(PRECEDENCE))
+
+
+def _identifier(name: Column) -> Column:
+    """The name without punctuation that a column name would need quotes for."""
+    return F.btrim(F.regexp_replace(name, "[^a-z0-9]+", "_"), F.lit("_"))

@@ -11,14 +11,15 @@ from caremart.sources.files import FILE, file_text
 def read_json_arrays(files: DataFrame, document_schema: str) -> DataFrame:
     """One row per file with its ``documents``; null unless it is one complete JSON array.
 
+    Each document is parsed on its own, so one that is not an object is null and costs no other.
     Fields beyond ``document_schema`` are ignored. Works on a stream of files too.
     """
-    text = F.col("text")
     # The JSON parser stops after the first value. Nesting the text in an outer array makes it
     # read on, so that anything behind the closing bracket is noticed.
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    is_array = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
-    documents = F.from_json(text, f"array<{document_schema}>", {"allowSingleQuotes": "false"})
-    return files.select(*FILE, file_text().alias("text")).select(
-        *FILE, F.when(is_array & one_value, documents).alias("documents")
+    nested = F.concat(F.lit("["), file_text(), F.lit(",[]]"))
+    arrays = F.from_json(nested, "array<array<string>>", {"allowSingleQuotes": "false"})
+    documents = F.transform(
+        F.when(F.size("arrays") == 2, F.get("arrays", 0)),
+        lambda text: F.when(text.startswith("{"), F.from_json(text, document_schema)),
     )
+    return files.select(*FILE, arrays.alias("arrays")).select(*FILE, documents.alias("documents"))
