@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import real_day
+from caremart.functions.dates import ISO_DAY, YEAR
 from caremart.functions.text import NULL_SENTINELS, before_first, trimmed
 
 NUMBER = r"-?[0-9]{1,15}(\.[0-9]+)?"
 MONEY = r"\$? *[0-9][0-9.]{0,14}(,[0-9]{1,2})?"
-ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
-SLASH_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+ISO_DATE = ISO_DAY + "( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+SLASH_DATE = f"([0-9][0-9]?)/([0-9][0-9]?)/({YEAR})"
 SERIAL_DATE = r"[0-9]{5}(\.[0-9]+)?"
 # The day from which spreadsheets count their serial dates.
 SERIAL_ORIGIN = date(1899, 12, 30)
@@ -68,10 +68,11 @@ def as_identifier(text: Column | str) -> Column:
 
 def as_date(text: Column | str) -> Column:
     """A real day written in ISO form, day first with slashes, or as a spreadsheet serial."""
-    serial = before_first(text, ".").try_cast("int")
+    reordered = F.regexp_replace(text, SLASH_DATE, "$3-$2-$1")
+    serial = F.substring(text, 1, 5).try_cast("int")
     return (
-        F.when(has_form(text, ISO_DATE), real_day(F.substring(text, 1, 10)))
-        .when(has_form(text, SLASH_DATE), real_day(F.regexp_replace(text, SLASH_DATE, "$3-$2-$1")))
+        F.when(has_form(text, ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
+        .when(has_form(text, SLASH_DATE), reordered.try_cast("date"))
         .when(has_form(text, SERIAL_DATE), F.date_add(F.lit(SERIAL_ORIGIN), serial))
     )
 

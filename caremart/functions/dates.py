@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import count, islice
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ MONTH_NAMES = (
 )
 # The mean year of 365.25 days, by which the record system reckons ages.
 HOURS_PER_YEAR = 8766
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+
+YEAR = "(?!0000)[0-9]{4}"
+ISO_DAY = YEAR + "-[0-9]{2}-[0-9]{2}"
 
 
 def day_of(moment: Column | str) -> Column:
@@ -48,18 +54,17 @@ def calendar_months(start: Column | str, end: Column | str) -> Column:
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """The 24-hour days from ``start`` to ``end``, rounded down: 0 from 23:59 to 00:01."""
-    return F.floor(_whole_seconds(start, end) / 86400).cast("int")
+    return _rounded_down(_elapsed_micros(start, end), MICROS_PER_DAY).cast("int")
 
 
 def elapsed_minutes(start: Column, end: Column) -> Column:
     """The minutes from ``start`` to ``end``, rounded down."""
-    return F.floor(_whole_seconds(start, end) / 60)
+    return _rounded_down(_elapsed_micros(start, end), MICROS_PER_MINUTE)
 
 
 def epoch_micros(moment: Column) -> Column:
     """A local date or timestamp as microseconds on the wall clock since 1970."""
-    seconds = _elapsed_seconds(F.lit("1970-01-01"), moment)
-    return (seconds * 1_000_000).cast("bigint")
+    return _elapsed_micros(F.lit("1970-01-01"), moment)
 
 
 def age_in_years(birth_date: Column | str, moment: Column | str) -> Column:
@@ -88,14 +93,9 @@ def month_name(moment: Column | str) -> Column:
     return F.element_at(F.lit(list(MONTH_NAMES)), F.month(moment))
 
 
-def real_day(year_month_day: Column) -> Column:
-    """The day that a 'yyyy-M-d' text names; null if the calendar has none such."""
-    return F.when(~year_month_day.startswith("0000"), year_month_day.try_cast("date"))
-
-
 def iso_day(text: Column) -> Column:
     """The day written exactly as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), real_day(text))
+    return F.when(text.rlike(rf"\A{ISO_DAY}\z"), text).try_cast("date")
 
 
 def named_month(year: Column, name: Column) -> Column:
@@ -121,12 +121,13 @@ def spelled_out_day(text: Column | str) -> Column:
 def _day_from_parts(year: Column, month: Column, names: Sequence[str], day: Column) -> Column:
     number = F.array_position(F.lit(list(names)), month).cast("string")
     text = F.concat(year, F.lit("-"), number, F.lit("-"), day)
-    return F.when(year.rlike(r"\A(?!0000)[0-9]{4}\z"), text.try_cast("date"))
+    return F.when(year.rlike(rf"\A{YEAR}\z"), text.try_cast("date"))
 
 
-def _whole_seconds(start: Column, end: Column) -> Column:
-    return F.floor(_elapsed_seconds(start, end)).cast("bigint")
+def _elapsed_micros(start: Column, end: Column) -> Column:
+    elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
-def _elapsed_seconds(start: Column, end: Column) -> Column:
-    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(18,6)")
+def _rounded_down(micros: Column, unit: int) -> Column:
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))

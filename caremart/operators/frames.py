@@ -46,8 +46,8 @@ def clear_sentinels(rows: DataFrame) -> DataFrame:
     return rows.withColumns(each(without_sentinels, *text_columns(rows)))
 
 
-def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Configuration as a table whose exact size the optimiser knows."""
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as configuration, as a table whose exact size the optimiser knows."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -14,14 +14,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import epoch_micros
+from caremart.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from caremart.operators.joins import attach
 
-_MINUTE = 60_000_000
-_DAY = 24 * 60 * _MINUTE
-_ALL_TIME = 2**61
-# The step and the cell width of each level, in microseconds.
-_LEVELS = tuple(pairwise((1, 10 * _MINUTE, _DAY, 32 * _DAY, _ALL_TIME)))
+# Lengths in microseconds, up to one that spans all time. Each is the step of the next one's cells.
+_LENGTHS = (1, 10 * MICROS_PER_MINUTE, MICROS_PER_DAY, 32 * MICROS_PER_DAY, 2**61)
+_LEVELS = tuple(pairwise(_LENGTHS))
 
 
 def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:

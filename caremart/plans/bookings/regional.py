@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_date, as_identifier
 from caremart.functions.rules import or_default, relabelled
-from caremart.functions.text import first_match, upper_unaccented
-from caremart.operators.joins import attach
-from caremart.operators.ranking import latest_per_key
+from caremart.functions.text import first_match
 from caremart.plans.vocabulary import DOCUMENT, NO_DATA
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 REGIONAL_APPOINTMENTS = Table(
@@ -24,7 +21,6 @@ REGIONAL_APPOINTMENTS = Table(
     ranked_by=PRECEDENCE,
 )
 REGIONAL_PATIENTS = Table("dim_regional_patient", key=DOCUMENT, ranked_by=PRECEDENCE)
-REPAIRED_APPOINTMENTS = Table("fact_regional_appointment_repaired", split_by="specialty")
 
 NAME_PARTS = {
     "given_name_1": "primer_nombre",
@@ -36,10 +32,6 @@ NAME_PARTS = {
 REGIONAL_SEXES = {"H": "MASCULINO", "M": "FEMENINO"}
 STATUSES = {"ASISTIDOS": "ASISTIDAS", "NO ASISTIDOS": "NO ASISTIDAS"}
 
-# How the product catalogue names a consultation: its kind, then its specialty.
-CONSULTATION_NAME = "^CONSULTA (PRIMERA VEZ|CONTROL|.+?) EN (.+)"
-SIX_DIGIT_CODE = "(?<![0-9])[0-9]{6}(?![0-9])"
-
 
 def regional_rows(sources: Sources, landed: TimeWindow = ALL_HISTORY) -> DataFrame:
     """The data rows of the regional workbooks, as texts."""
@@ -72,76 +64,13 @@ def regional_bookings_load(
     and for when. Waits count from the day of booking.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    return _load_appointments(sources, warehouse, landed).drop("procedure", PRECEDENCE)
+    return load_regional_appointments(sources, warehouse, landed).drop("procedure", PRECEDENCE)
 
 
-def procedure_code_repair(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    landed: TimeWindow = ALL_HISTORY,
-    specialties: Sequence[str] | None = None,
+def load_regional_appointments(
+    sources: Sources, warehouse: Warehouse, landed: TimeWindow
 ) -> DataFrame:
-    """Bring the regional fact up to date, then rebuild its copy with billable procedure codes.
-
-    The code is part of the fact's key, so the fact itself keeps what was delivered. The copy has
-    one folder per specialty, and ``repair`` says how each code was arrived at:
-
-    - ``valid``: the delivered code is in the product catalogue.
-    - ``embedded``: a catalogued code stands inside the delivered text, as in 'CE-890274 (x)'.
-    - ``patient_history``: the text has no code at all, but the patient's coded consultations at
-      that site are all of one specialty. The visit gets that specialty's first-visit code if it
-      came before them, and its follow-up code otherwise.
-    - ``unresolved``: none of these; the code is null rather than guessed.
-
-    With ``specialties``, named in upper case without accents, only those are repaired.
-    """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    appointments = _load_appointments(sources, warehouse, landed)
-    rows = repaired_codes(appointments, _procedure_catalogue(sources), specialties)
-    return warehouse.replace(REPAIRED_APPOINTMENTS, rows)
-
-
-def repaired_codes(
-    appointments: DataFrame, catalogue: DataFrame, specialties: Sequence[str] | None = None
-) -> DataFrame:
-    """Each appointment with its original and its repaired code; rows are never added or lost."""
-    delivered = catalogue.select("procedure_code", F.lit(True).alias("is_valid"))
-    embedded = first_match("procedure", SIX_DIGIT_CODE)
-    stated = catalogue.select(
-        F.col("procedure_code").alias("candidate"),
-        F.struct("procedure_code", "specialty").alias("stated"),
-    )
-    coded = (
-        appointments.join(delivered, "procedure_code", "left")
-        .withColumn("candidate", F.when(F.col("is_valid"), F.col("procedure_code")).otherwise(embedded))
-        .join(stated, "candidate", "left")
-    )
-    came_first = F.col("visit_date") < F.col("first_coded_on")
-    by_history = F.when(came_first, F.col("first_visit")).when(~came_first, F.col("follow_up"))
-    proposal = F.coalesce("stated", F.when(F.col("candidate").isNull(), by_history))
-    if specialties is not None:
-        proposal = F.when(F.col("is_valid") | proposal["specialty"].isin(*specialties), proposal)
-    repair = (
-        F.when(proposal.isNull(), "unresolved")
-        .when(F.col("is_valid"), "valid")
-        .when(F.col("stated").isNotNull(), "embedded")
-        .otherwise("patient_history")
-    )
-    return attach(coded, _single_specialty_patients(coded, catalogue), ["site", *DOCUMENT]).select(
-        "upload_id",
-        "row_no",
-        "site",
-        *DOCUMENT,
-        "visit_date",
-        F.col("procedure_code").alias("original_code"),
-        proposal["procedure_code"].alias("procedure_code"),
-        proposal["specialty"].alias("specialty"),
-        repair.alias("repair"),
-    )
-
-
-def _load_appointments(sources: Sources, warehouse: Warehouse, landed: TimeWindow) -> DataFrame:
+    """Merge the window's uploads and return the stored fact, with the ``procedure`` as typed."""
     names = F.array(*NAME_PARTS)
     complete_name = F.when(~F.exists(names, F.isnull), F.array_join(names, " "))
     trailing_code = first_match(F.upper("procedure"), r"[0-9]+[0-9A-Z_]\z")
@@ -175,37 +104,3 @@ def _load_appointments(sources: Sources, warehouse: Warehouse, landed: TimeWindo
     )
     warehouse.merge(REGIONAL_PATIENTS, prevailing(patients, DOCUMENT))
     return warehouse.merge_staged(REGIONAL_APPOINTMENTS)
-
-
-def _procedure_catalogue(sources: Sources) -> DataFrame:
-    """One row per legal code, with the ``kind`` and ``specialty`` of those that are consultations."""
-    name = upper_unaccented("name")
-    products = sources.codes("product", "name", procedure_code="legal_code").select(
-        "procedure_code",
-        first_match(name, CONSULTATION_NAME, 1).alias("kind"),
-        first_match(name, CONSULTATION_NAME, 2).alias("specialty"),
-    )
-    coded = products.dropna(subset="procedure_code")
-    return latest_per_key(coded, ["procedure_code"], "specialty", "kind")
-
-
-def _single_specialty_patients(coded: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The patients who saw one specialty at a site, with that specialty's two standard codes."""
-
-    def code_of(kind: str):
-        return F.min(F.when(F.col("kind") == kind, F.struct("procedure_code", "specialty")))
-
-    standard_codes = catalogue.groupBy("specialty").agg(
-        code_of("PRIMERA VEZ").alias("first_visit"), code_of("CONTROL").alias("follow_up")
-    )
-    specialty = F.col("stated.specialty")
-    return (
-        coded.where(specialty.isNotNull() & F.col("document_number").isNotNull())
-        .groupBy("site", *DOCUMENT)
-        .agg(
-            F.when(F.min(specialty) == F.max(specialty), F.min(specialty)).alias("specialty"),
-            F.min("visit_date").alias("first_coded_on"),
-        )
-        .join(standard_codes, "specialty")
-        .drop("specialty")
-    )

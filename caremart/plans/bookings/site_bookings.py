@@ -12,7 +12,8 @@ from caremart.functions.text import before_first, first_match, trimmed, upper_un
 from caremart.plans.vocabulary import DOCUMENT, LEADING_PROCEDURE_CODE, NO_DATA, SEXES
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 BOOKING_KEY = ("site", "booking_id", "requested_on")
@@ -78,6 +79,7 @@ def booking_sheets_load(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     service = trimmed(before_first(F.upper("service"), ":"))
+    standard_service = regrouped(F.col("service"), {name: name for name in STANDARD_SERVICES})
     consultation_type = F.upper("consultation_type")
     is_known_type = consultation_type.isin(*CONSULTATION_TYPES)
     bookings = (
@@ -87,7 +89,7 @@ def booking_sheets_load(
             "upload_id",
             "row_no",
             *BOOKING_KEY,
-            regrouped(F.col("service"), {name: name for name in STANDARD_SERVICES}).alias("service"),
+            standard_service.alias("service"),
             F.coalesce(as_date("desired"), spelled_out_day("desired")).alias("desired_on"),
             "visit_date",
             F.when(is_known_type, consultation_type).otherwise("").alias("consultation_type"),

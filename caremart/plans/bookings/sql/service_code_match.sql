@@ -1,8 +1,8 @@
 WITH {{workbook_rows}},
 bookings AS (
     SELECT upload_id, row_no,
-           nullif(trim(string_split(translate(upper(col['servicio'].text), 'ÁÉÍÓÚ', 'AEIOU'), ':')[1],
-                       E' \t\r\n'), '') AS service,
+           translate(upper(col['servicio'].text), 'ÁÉÍÓÚ', 'AEIOU') AS wording,
+           nullif(trim(string_split(wording, ':')[1], E' \t\r\n'), '') AS service,
            translate(upper(col['tipoconsulta'].text), 'ÁÉÍÓÚ', 'AEIOU') AS visit_type,
            translate(upper(col['cups'].text), 'ÁÉÍÓÚ', 'AEIOU') AS typed_code
     FROM data_rows WHERE folder = 'bookings' AND sheet_no = 0
@@ -14,7 +14,8 @@ products AS (
 proposals AS (
     SELECT upload_id, row_no, [
         nullif(regexp_extract(typed_code, '^[0-9]+[0-9A-Z_]'), ''),
-        CASE WHEN regexp_matches(service, 'VEJEZ|ADULTEZ|JUVENTUD|INFANCIA|ENFERMERIA') THEN '890305'
+        CASE WHEN regexp_matches(service, 'VEJEZ|ADULTEZ|JUVENTUD|INFANCIA|ENFERMERIA')
+                 THEN '890305'
              WHEN service LIKE '%MEGA%' THEN '890301'
              WHEN service LIKE '%TRABAJO SOCIAL%' THEN '890309' END,
         (SELECT min(legal_code) FROM products

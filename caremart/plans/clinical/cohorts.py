@@ -11,7 +11,8 @@ from caremart.operators.joins import attach
 from caremart.plans.vocabulary import DOCUMENT, SEXES
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets
 from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 

@@ -58,7 +58,7 @@ def vital_signs_extract(
 ) -> DataFrame:
     """Load the body measures and blood pressures taken in clinical histories, as whole numbers.
 
-    Implausible readings stay: judging them is up to whoever reads the fact.
+    Implausible readings stay: what to make of them is up to whoever reads the fact.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     signs = sources.codes("vital", item_code="code", sign="name")

@@ -3,7 +3,8 @@ consultations AS (
     SELECT e.*, value_text AS consultation_type
     FROM admitted_events AS e
     LEFT JOIN chart_values AS v
-        ON v.event_id = e.event_id AND section = 'custom' AND form_code IN (52, 54) AND item_code = 1
+        ON v.event_id = e.event_id AND section = 'custom'
+        AND form_code IN (52, 54) AND item_code = 1
     WHERE contract_code IN (57, 77, 91, 92, 101) AND illness IS NOT NULL
 )
 SELECT 'medical' AS block, c.event_id, c.patient_id, c.recorded_at, specialty, illness, care_plan,

@@ -12,8 +12,7 @@ from caremart.plans.records import people_as
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.delimited import read_by_heading
-from caremart.sources.files import record_precedence
-from caremart.sources.workbooks import PRECEDENCE, prevailing
+from caremart.sources.precedence import PRECEDENCE, precedence, prevailing
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 TOWNS = Table("dim_town", key=("town_code",), ranked_by=PRECEDENCE)
@@ -50,7 +49,7 @@ def town_dim_load(
         "department_code",
         F.lower("department").alias("department"),
         as_number(with_decimal_point("area")).alias("area"),
-        record_precedence("line_no"),
+        precedence("file_id", "line_no"),
     )
     staged = warehouse.stage(TOWNS, prevailing(towns, TOWNS.key))
     departments = staged.dropna(subset="department_code").select(

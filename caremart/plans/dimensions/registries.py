@@ -9,9 +9,9 @@ from caremart.functions.cells import as_date, as_identifier
 from caremart.functions.dates import iso_day
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.files import record_precedence
 from caremart.sources.html_tables import read_first_table
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, precedence, prevailing
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 PROVIDERS = Table("dim_provider", key=("provider_code",), ranked_by=PRECEDENCE)
@@ -47,7 +47,7 @@ def provider_registry_load(
         "tax_id",
         "enabled",
         iso_day(F.col("expires")).alias("expires_on"),
-        record_precedence("row_no"),
+        precedence("file_id", "row_no"),
     )
     rows = prevailing(providers.dropna(subset="provider_code"), PROVIDERS.key)
     return Warehouse(spark, warehouse_dir).merge(PROVIDERS, rows).drop(PRECEDENCE)

@@ -15,7 +15,7 @@ from caremart.plans.clinical.cohorts import risk_cohort_rows
 from caremart.plans.vocabulary import DOCUMENT
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 WORKBOOK_PATIENTS = Table("dim_workbook_patient", key=DOCUMENT)

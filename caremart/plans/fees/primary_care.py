@@ -18,7 +18,7 @@ from caremart.plans.records import full_name
 from caremart.plans.workforce.rosters import contractor_rate, contractor_rows, payroll_rows
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
 from caremart.storage import materialize
 from caremart.time_window import TimeWindow
 

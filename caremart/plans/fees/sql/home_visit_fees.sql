@@ -2,7 +2,8 @@ WITH {{record_views}}
 SELECT event_id, practitioner_id, e.recorded_at, coalesce(office_code, 0) AS office_code,
        coalesce(contract_code, 0) AS contract_code, fee_id,
        CASE WHEN calc_form = 'T' THEN 'Minutos' WHEN calc_form = 'V' THEN 'Valor'
-            WHEN calc_form = 'P' THEN 'Porcentaje' WHEN fee_id IS NOT NULL THEN '-1' END AS pay_type,
+            WHEN calc_form = 'P' THEN 'Porcentaje' WHEN fee_id IS NOT NULL THEN '-1'
+       END AS pay_type,
        amount,
        (contract_code = 57 AND action_code NOT IN (255, 665)
         AND action_category IN ('physical', 'speech', 'occupational', 'respiratory')) IS TRUE

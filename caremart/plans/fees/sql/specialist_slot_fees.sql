@@ -6,7 +6,8 @@ WITH staffed AS (
 )
 SELECT slot_id, role, user_id, appointment_id, slot_at, fee_id,
        CASE WHEN calc_form = 'T' THEN 'Minutos' WHEN calc_form = 'V' THEN 'Valor'
-            WHEN calc_form = 'P' THEN 'Porcentaje' WHEN fee_id IS NOT NULL THEN '-1' END AS pay_type,
+            WHEN calc_form = 'P' THEN 'Porcentaje' WHEN fee_id IS NOT NULL THEN '-1'
+       END AS pay_type,
        amount
 FROM staffed
 LEFT JOIN fee_versions AS f

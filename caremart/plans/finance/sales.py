@@ -13,7 +13,8 @@ from caremart.operators.joins import attach
 from caremart.session import run_together
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 DEALS = Table("fact_deal", key=("upload_id", "row_no"))
@@ -131,10 +132,11 @@ def new_contracts_load(
     terms = prevailing(contracts.dropna(subset="tax_id"), client).select(
         *client, "billing_start", "classification"
     )
+    current_services = prevailing(services, CONTRACTED_SERVICES.key)
     stored = Warehouse(spark, warehouse_dir).merge_all(
         {
             NEW_CONTRACTS: prevailing(contracts, NEW_CONTRACTS.key),
-            CONTRACTED_SERVICES: attach(prevailing(services, CONTRACTED_SERVICES.key), terms, client),
+            CONTRACTED_SERVICES: attach(current_services, terms, client),
         }
     )
     return stored[CONTRACTED_SERVICES].drop(PRECEDENCE)

@@ -6,7 +6,8 @@ lines AS (
     FROM data_rows WHERE folder = 'billing' AND sheet_no = 0 AND row_no >= 6
 ),
 entries AS (
-    SELECT *, regexp_replace(replace(headings[cell_no].name, '_', ''), '^facturacion', '') AS heading
+    SELECT *,
+           regexp_replace(replace(headings[cell_no].name, '_', ''), '^facturacion', '') AS heading
     FROM lines, unnest(map_keys(headings)) AS cells(cell_no)
     WHERE cell_no >= 5 AND client IS DISTINCT FROM 'TOTALES'
 )

@@ -14,7 +14,8 @@ from caremart.operators.ranking import latest_per_key
 from caremart.operators.running import fill_down
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, unpivot, unpivot_from
+from caremart.sources.precedence import PRECEDENCE
+from caremart.sources.workbooks import Sheets, unpivot, unpivot_from
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 PROFIT_AND_LOSS = Table(

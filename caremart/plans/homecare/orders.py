@@ -87,8 +87,8 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
     visits = (
         sources.table("care_events")
         .join(actions, "action_code")
-        .withColumn("month", month_of("recorded_at"))
-        .select(*timeline, F.col("recorded_at").alias("moment"), F.lit(1).alias("is_visit"))
+        .withColumns({"month": month_of("recorded_at"), "moment": F.col("recorded_at")})
+        .select(*timeline, "moment", F.lit(1).alias("is_visit"), "event_id")
     )
     # An admission without an order sorts last, and one that ties with a visit sorts before it.
     latest_first = stack([admissions, visits]).withColumns(
@@ -97,7 +97,7 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
     counted = with_preceding(
         latest_first,
         timeline,
-        order=["no_order", "countdown", "is_visit", "encounter_id"],
+        order=["no_order", "countdown", "is_visit", "encounter_id", "event_id"],
         sums={"visits": F.col("is_visit")},
     )
     return counted.where(F.col("is_visit") == 0).select(

@@ -2,7 +2,8 @@ WITH {{record_views}},
 admissions AS (
     SELECT encounter_id, date_trunc('month', started_at)::DATE AS month, patient_id,
            CASE WHEN birth_date <= started_at
-               THEN date_diff('hour', birth_date::TIMESTAMP, started_at) // 8766 // 5 * 5 END AS band,
+               THEN date_diff('hour', birth_date::TIMESTAMP, started_at) // 8766 // 5 * 5
+           END AS band,
            (SELECT max(event_id) FROM care_events AS e
             WHERE e.patient_id = c.patient_id AND action_code = 83
               AND recorded_at::DATE <= last_day(c.started_at)) AS visit_id

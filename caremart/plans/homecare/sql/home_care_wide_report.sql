@@ -28,7 +28,8 @@ referred AS (
 )
 SELECT encounter_id, patient_id, document_number, vital[1] AS height, vital[2] AS weight,
        vital[3] AS systolic, vital[4] AS diastolic, vital[5] AS waist,
-       coalesce(text['custom375'], '') AS admitted_on, coalesce(text['custom301'], '') AS appearance,
+       coalesce(text['custom375'], '') AS admitted_on,
+       coalesce(text['custom301'], '') AS appearance,
        coalesce(text['scale12'], 'Seleccione') AS karnofsky, barthel, specialist_visits
 FROM encounters
 JOIN people ON user_id = patient_id

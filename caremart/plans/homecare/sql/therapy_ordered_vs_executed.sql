@@ -12,7 +12,8 @@ ordered AS (
 ),
 tallies AS (
     SELECT patient_id, month, action_category, sum(sessions)::BIGINT AS done,
-           string_agg(name || ' (' || sessions || ')', ' - ' ORDER BY name) FILTER (name <> '') AS who
+           string_agg(name || ' (' || sessions || ')', ' - ' ORDER BY name)
+               FILTER (name <> '') AS who
     FROM (
         SELECT patient_id, month, action_category, trim(full_name, E' \t\r\n') AS name,
                count(*) AS sessions

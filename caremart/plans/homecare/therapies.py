@@ -21,7 +21,8 @@ from caremart.plans.records import (
 from caremart.plans.vocabulary import TEST_PATIENT, THERAPIES, CodeList
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing, unpivot
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets, unpivot
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 ORDER_ROW_KEY = ("record", "month_name", "document_number", "visit_date", "professional")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.numbers import truncated, truncated_int
 from caremart.functions.rules import or_default
-from caremart.operators.frames import column_definitions, settings_table
+from caremart.operators.frames import column_definitions, literal_table
 from caremart.operators.joins import attach
 from caremart.operators.ranking import latest_per_key
 from caremart.plans.homecare.admissions import home_admissions
@@ -188,7 +188,7 @@ def _values_of(sources: Sources, fields: Sequence[ReportField]) -> DataFrame:
     return (
         sources.table("chart_values")
         .where(F.col("section").isin(sorted({field.source.section for field in fields})))
-        .join(settings_table(sources.spark, rows, schema), ["section", "item_code"])
+        .join(literal_table(sources.spark, rows, schema), ["section", "item_code"])
         .where(F.col("forms").isNull() | F.array_contains("forms", F.col("form_code")))
     )
 

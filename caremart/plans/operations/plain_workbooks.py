@@ -11,7 +11,8 @@ from caremart.functions import cells
 from caremart.operators.frames import column_definitions
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets
 
 CELL_TYPES = {
     "text": lambda text: text,

@@ -18,7 +18,7 @@ from caremart.functions.text import (
     unicode_form,
     without_accents,
 )
-from caremart.operators.frames import settings_table, stack, text_columns
+from caremart.operators.frames import literal_table, stack, text_columns, with_computed_once
 from caremart.plans.records import full_name
 from caremart.sources import Sources
 
@@ -31,17 +31,18 @@ def heading_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     A name that few sheets have is the first sign that a site has changed its template.
     """
     first_rows = Sources(spark, source_dir).table("sheet_rows").where(F.col("row_no") == 0)
+    cells = first_rows.select("*", F.posexplode("cells").alias("position", "cell"))
+    headings = cells.withColumn("spelling", cell_text(F.col("cell")))
     return (
-        first_rows.select("*", F.posexplode("cells").alias("position", "cell"))
-        .withColumn("spelling", cell_text(F.col("cell")))
-        .groupBy("folder", snake_name(F.col("spelling")).alias("snake_name"))
+        with_computed_once(headings, "snake_name", snake_name(F.col("spelling")))
+        .where(F.col("snake_name") != "")
+        .groupBy("folder", "snake_name")
         .agg(
             F.count_distinct("upload_id", "sheet_no").alias("sheets"),
             F.count_distinct("spelling").alias("spellings"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
         )
-        .where(F.col("snake_name") != "")
         .select(
             "folder",
             "snake_name",
@@ -108,7 +109,9 @@ def profile_texts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     column = ["table_name", "column_name"]
     texts = {name: text_columns(rows) for name, rows in tables.items() if text_columns(rows)}
     values = stack(
-        tables[name].unpivot([], names, "column_name", "value").withColumn("table_name", F.lit(name))
+        tables[name]
+        .unpivot([], names, "column_name", "value")
+        .withColumn("table_name", F.lit(name))
         for name, names in texts.items()
     )
     value, rows = F.col("value"), F.col("count")
@@ -128,6 +131,6 @@ def profile_texts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
         )
     )
     listed = [(table, name) for table, names in texts.items() for name in names]
-    columns = settings_table(spark, listed, "table_name string, column_name string")
+    columns = literal_table(spark, listed, "table_name string, column_name string")
     counts = [name for name in figures.columns if name.endswith("_count")]
     return columns.join(figures, column, "left").fillna(0, subset=counts)

@@ -12,9 +12,9 @@ from caremart.functions.dates import iso_day
 from caremart.operators.frames import stack
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.files import FILE, record_precedence
+from caremart.sources.files import FILE
 from caremart.sources.json_arrays import read_json_arrays
-from caremart.sources.workbooks import PRECEDENCE, prevailing
+from caremart.sources.precedence import PRECEDENCE, precedence, prevailing
 from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -201,7 +201,7 @@ def headers_of(documents: DataFrame) -> DataFrame:
         header["CodDxPpal"].alias("diagnosis"),
         header["CodEPS"].alias("insurer_code"),
         F.zeroifnull(header["EstPres"].try_cast("int")).alias("status"),
-        record_precedence("document_pos"),
+        precedence("file_id", "document_pos"),
     )
 
 
@@ -215,7 +215,7 @@ def _lines(documents: DataFrame, kind: LineKind) -> DataFrame:
         F.zeroifnull(line["ConOrden"].try_cast("bigint")).alias("order_no"),
         *[line[field].alias(name) for name, field in (kind.keys | (kind.texts or {})).items()],
         *[as_quantity(line[field]).alias(name) for name, field in kind.quantities.items()],
-        record_precedence("document_pos", *[f"{array}_pos" for array in kind.path]),
+        precedence("file_id", "document_pos", *[f"{array}_pos" for array in kind.path]),
     )
     return prevailing(typed, kind.table.key)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import day_of, elapsed_minutes
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.joins import attach
 from caremart.plans.vocabulary import ATTENDED, MISSED
 from caremart.sinks import Table, Warehouse
@@ -61,7 +61,7 @@ def no_show_risk_model(
     log.info("no-show model %s has an area under the ROC curve of %s", model_uri, area)
     run = [(model_uri, str(train_before), area)]
     schema = "model string, train_before string, area_under_roc double"
-    warehouse.append(MODEL_RUNS, settings_table(spark, run, schema))
+    warehouse.append(MODEL_RUNS, literal_table(spark, run, schema))
     return scores
 
 

@@ -28,6 +28,8 @@ CANCELLED_BY_PROVIDER = "Cancelada por prestador"
 TIME_BANDS = {"A": (6, 8), "B": (9, 14), "C": (15, 19)}
 MODALITIES = {True: "TELECONSULTA", False: "PRESENCIAL"}
 UNKNOWN = "-1"
+# What each running total shows on a patient's very first appointment.
+OPENING_TOTALS = {"visit_no": 1, "cum_attended": 1, "cum_cancelled": 0}
 
 # A backfill by half-years in which each run reloads the last 15 days of the one before.
 BACKFILL_RUNS = (
@@ -110,10 +112,6 @@ def extend_attendance_totals(
     warehouse.replace_window(ATTENDANCE_TOTALS, rows.withColumn("run_no", F.lit(run_no)), window)
 
 
-# What each running total shows on a patient's very first appointment.
-_OPENING_TOTALS = {"visit_no": 1, "cum_attended": 1, "cum_cancelled": 0}
-
-
 def _increments() -> dict[str, Column]:
     """What an appointment adds to each running total of the appointments after it."""
     return {
@@ -150,7 +148,7 @@ def _with_running_totals(outcomes: DataFrame) -> DataFrame:
         lasts={"previous_status": F.col("status")},
     )
     return counted.withColumns(
-        {name: F.col(name) + opening for name, opening in _OPENING_TOTALS.items()}
+        {name: F.col(name) + opening for name, opening in OPENING_TOTALS.items()}
     )
 
 
@@ -159,7 +157,7 @@ def _carried_totals(stored: DataFrame) -> DataFrame:
     return latest_per_key(stored, ["patient_id"], "visit_no").select(
         "patient_id",
         *[
-            (F.col(name) - _OPENING_TOTALS[name] + increment).alias(f"carried_{name}")
+            (F.col(name) - OPENING_TOTALS[name] + increment).alias(f"carried_{name}")
             for name, increment in _increments().items()
         ],
     )

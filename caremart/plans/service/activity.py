@@ -10,7 +10,8 @@ from caremart.functions.rules import label_by_value
 from caremart.operators.frames import stack
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE, Sheets, prevailing, unpivot_from
+from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.workbooks import Sheets, unpivot_from
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 SITE_ATTENDANCE = Table(

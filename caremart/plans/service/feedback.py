@@ -63,7 +63,7 @@ def complaints_load(
     warehouse_dir: str | None = None,
     landed: TimeWindow = ALL_HISTORY,
 ) -> DataFrame:
-    """Load each complaint once it has been judged both on timeliness and on responsibility.
+    """Load each complaint once it has been assessed both on timeliness and on responsibility.
 
     The register is sent again and again and has no complaint number, so a complaint is known by
     all its columns. Those of minor insurers are grouped under home care or specialist care.
@@ -101,12 +101,12 @@ def complaints_load(
         F.upper("alert").alias("alert"),
         F.substring(ascii_only("remark"), 1, 255).alias("remark"),
     )
-    judged = complaints.where(
+    assessed = complaints.where(
         F.col("channel").isNotNull()
         & F.col("timely").isin("OPORTUNA", "NO OPORTUNA")
         & F.col("attributable").isin("SI", "NO")
     )
-    return Warehouse(spark, warehouse_dir).merge(COMPLAINTS, judged.distinct())
+    return Warehouse(spark, warehouse_dir).merge(COMPLAINTS, assessed.distinct())
 
 
 def satisfaction_survey_load(

@@ -16,7 +16,8 @@ SELECT upload_id, sheet_no, row_no,
             WHEN regexp_matches(place, '[,;]| y ') THEN 'Varios'
             ELSE upper(place[1]) || place[2:] END AS site,
        CASE WHEN regexp_matches(business, 'ADMINISTRATIVA|GERENCIA') THEN 'UNIDAD ADMINISTRATIVA'
-            ELSE coalesce(['UNIDAD ' || word FOR word IN ['DOMICILIARIA', 'PRIMARIA', 'ESPECIALIZADA']
+            ELSE coalesce(['UNIDAD ' || word
+                           FOR word IN ['DOMICILIARIA', 'PRIMARIA', 'ESPECIALIZADA']
                            IF contains(business, word)][1], business) END AS unit,
        rate
 FROM contractors

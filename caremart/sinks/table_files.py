@@ -8,7 +8,7 @@ names the folders that make up the table. Nothing is ever changed in place or re
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -22,8 +22,11 @@ from caremart.time_window import TimeWindow
 
 # Named counters that are published together with a change.
 Marks = dict[str, int]
+Transform = Callable[[DataFrame], DataFrame]
 
 LOAD, PART = "load_id", "load_part"
+# Far more shuffle partitions than a table has parts, so that two parts seldom share one.
+_PART_SLOTS = 1024
 
 _CSV = {
     "header": "true",
@@ -94,8 +97,13 @@ class TableFiles:
         return StructType.fromJson(self._journal.latest["schema"])
 
     def folders_in(self, window: TimeWindow) -> list[str]:
-        """The folders that can hold rows of ``window``, judged by their names alone."""
-        return [name for name in self.folders if window.touches_month(name.rpartition("=")[2])]
+        """The folders that can hold rows of ``window``, going by their names alone."""
+        return [name for name in self.folders if window.touches_month(_part_of(name))]
+
+    def folders_beside(self, other: TableFiles) -> list[str]:
+        """The folders of the months or labels that ``other`` has rows in."""
+        parts = set(map(_part_of, other.folders))
+        return [name for name in self.folders if _part_of(name) in parts]
 
     def folders_of(self, scanned: DataFrame) -> list[str]:
         """The folders that the rows of a filtered ``scan`` come from."""
@@ -123,11 +131,16 @@ class TableFiles:
         load = f"{LOAD}={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         if PART in self._levels:
             # Rebalancing gives files of a useful size and spreads a big part over many tasks.
-            rows = rows.withColumn(PART, self._part_name()).hint("rebalance", PART)
+            rows = rows.withColumn(PART, self._part_name()).hint("rebalance", _PART_SLOTS, PART)
         writer = rows.write.options(**WRITE_OPTIONS[self.table.format])
         writer.save((self.root / load).uri, self.table.format, partitionBy=self._levels[1:])
         return self._folders_under(load)
 
+    def rewritten(self, touched: Sequence[str], change: Transform) -> list[str]:
+        """The table's folders with the ``touched`` ones swapped for a changed copy."""
+        copies = self.write(change(self.read(touched))) if touched else []
+        return sorted(set(self.folders) - set(touched)) + copies
+
     def publish(
         self, schema: StructType, folders: Sequence[str], marks: Marks | None = None
     ) -> TableFiles:
@@ -152,3 +165,7 @@ class TableFiles:
         if PART not in self._levels:
             return [load]
         return [f"{load}/{name}" for name in (self.root / load).names() if name.startswith(PART)]
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caremart.operators.joins import attach, matching, unmatched
+from caremart.operators.joins import attach, unmatched
 from caremart.session import run_together
-from caremart.sinks.table_files import Marks, Table, TableFiles
+from caremart.sinks.merging import merged_folders
+from caremart.sinks.table_files import Marks, Table, TableFiles, Transform
 from caremart.storage import Location, scratch_location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -51,7 +52,10 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add all of ``rows``, repeats included, recording ``marks`` in the same step."""
         stored = self._stored_like(table, rows.schema)
-        return stored.publish(rows.schema, stored.folders + stored.write(rows), marks).read()
+        added = stored.write(rows)
+        if stored.folders and stored.read(added).isEmpty():
+            added = []
+        return stored.publish(rows.schema, stored.folders + added, marks).read()
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
@@ -73,26 +77,19 @@ class Warehouse:
         merged = run_together(self.spark, lambda table: self.merge(table, loads[table]), loads)
         return dict(zip(loads, merged))
 
-    def merge_staged(self, table: Table, marks: Marks | None = None) -> DataFrame:
+    def merge_staged(
+        self, table: Table, marks: Marks | None = None, combine: Transform | None = None
+    ) -> DataFrame:
         """Merge the staging table into the table, recording ``marks`` in the same step.
 
-        The staged files join the table as they are. Only folders that hold a replaced key are
-        rewritten, so the cost follows the size of the change.
+        Only folders that hold a staged key are rewritten. Where a staged row simply replaces the
+        stored one, the staged files join the table as they are. With ``combine``, the stored and
+        the staged rows of each key are reduced to one by it instead.
         """
         staging = self._staging(table)
         stored = self._stored_like(table, staging.schema)
-        if not stored.folders:
-            return stored.publish(staging.schema, staging.folders, marks).read()
-        incoming, added = staging.read(), staging.folders
-        if table.ranked_by:
-            added = stored.write(_not_outranked(incoming, stored.read(), table))
-            incoming = stored.read(added)
-        kept = _rewrite(
-            stored,
-            matching(stored.scan(stored.folders), incoming, table.key),
-            lambda rows: unmatched(rows, incoming, table.key),
-        )
-        return stored.publish(stored.schema, kept + added, marks).read()
+        folders = merged_folders(stored, staging, combine)
+        return stored.publish(staging.schema, folders, marks).read()
 
     def replace_window(self, table: Table, rows: DataFrame, window: TimeWindow) -> DataFrame:
         """Swap the stored rows dated within ``window`` for those of ``rows`` dated within it."""
@@ -100,17 +97,14 @@ class Warehouse:
         added = stored.write(rows.where(inside))
         if not stored.folders or window == ALL_HISTORY:
             return stored.publish(rows.schema, added).read()
-        replaced = stored.scan(stored.folders_in(window)).where(inside)
-        kept = _rewrite(stored, replaced, lambda old: old.where(~inside.eqNullSafe(True)))
+        kept = _without(stored, inside, stored.folders_in(window))
         return stored.publish(rows.schema, kept + added).read()
 
     def delete(self, table: Table, condition: Column | str) -> DataFrame:
         """Drop the rows for which ``condition`` is true; where it is unknown they stay."""
         condition = F.expr(condition) if isinstance(condition, str) else condition
         stored = self._stored(table)
-        doomed = stored.scan(stored.folders).where(condition)
-        kept = _rewrite(stored, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
-        return stored.publish(stored.schema, kept).read()
+        return stored.publish(stored.schema, _without(stored, condition, stored.folders)).read()
 
     def update(self, table: Table, changes: DataFrame) -> DataFrame:
         """Set the columns of ``changes``, one row per key, on the stored rows with those keys."""
@@ -160,18 +154,7 @@ def _dated_within(table: Table, window: TimeWindow) -> Column:
     return window.holds(table.dated_by)
 
 
-def _rewrite(
-    stored: TableFiles, affected: DataFrame, survivors: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """The table's folders once those with ``affected`` rows are reduced to their survivors."""
-    touched = stored.folders_of(affected)
-    if not touched:
-        return stored.folders
-    untouched = sorted(set(stored.folders) - set(touched))
-    return untouched + stored.write(survivors(stored.read(touched)))
-
-
-def _not_outranked(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    ranks = stored.select(*table.key, F.col(table.ranked_by).alias("stored_rank"))
-    outranked = F.col("stored_rank") > F.col(table.ranked_by)
-    return attach(incoming, ranks, table.key).where(~outranked.eqNullSafe(True)).drop("stored_rank")
+def _without(stored: TableFiles, condition: Column, candidates: list[str]) -> list[str]:
+    """The table's folders once the rows in ``candidates`` that meet ``condition`` are gone."""
+    touched = stored.folders_of(stored.scan(candidates).where(condition))
+    return stored.rewritten(touched, lambda rows: rows.where(~condition.eqNullSafe(True)))

@@ -68,7 +68,8 @@ def split_fields(line: Column, separator: str) -> Column:
 
 def _lines(texts: DataFrame, separator: str) -> DataFrame:
     lines = texts.select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-    filled = lines.drop("text").where(F.col("line") != "")
+    # Cutting a file into lines is cheap; parsing them is not, and one file may hold most of them.
+    filled = lines.drop("text").where(F.col("line") != "").repartition("file_id", "line_no")
     return with_computed_once(filled, "cells", split_fields(F.col("line"), separator))
 
 

@@ -21,14 +21,8 @@ def file_text(encoding: str = "UTF-8") -> Column:
     return F.when(marked, F.substr(text, F.lit(2))).otherwise(text)
 
 
-def record_precedence(*positions: str) -> Column:
-    """Ranks the copies of a record: the latest file first, and within it the earliest position."""
-    earlier = [(-F.col(position)).alias(f"earlier_{position}") for position in positions]
-    return F.struct("landed_at", "file_id", *earlier).alias("precedence")
-
-
 def file_named(prefixes: Sequence[str] = ("",), containing: str = "", suffix: str = "") -> Column:
-    """Whether a file's or workbook's name has one of the prefixes, the inner text and the suffix."""
+    """Whether ``file_name`` has one of the prefixes, the inner text and the suffix."""
     name = F.col("file_name")
     prefixed = reduce(operator.or_, [name.startswith(prefix) for prefix in prefixes])
     return prefixed & name.contains(containing) & name.endswith(suffix)

@@ -32,6 +32,7 @@ def read_first_table(files: DataFrame, **headings: str) -> DataFrame:
         .withColumn("layout", column_positions(F.col("names"), headings))
         .select(*FILE, "layout", F.posexplode_outer("rows").alias("row_no", "row"))
         .where(F.col("row_no") > 0)
+        .repartition("file_id", "row_no")
     )
     columns = [F.get("texts", F.col("layout")[name]).alias(name) for name in headings]
     parsed = with_computed_once(rows, "texts", _cell_texts(F.col("row")))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at, cell_text
 from caremart.operators.joins import attach
-from caremart.operators.ranking import latest_per_key
 from caremart.sources.headings import column_positions, heading_names
+from caremart.sources.precedence import precedence
 
 SHEET = ["upload_id", "sheet_no"]
-PRECEDENCE = "precedence"
 
 
 @dataclass(frozen=True)
@@ -48,19 +47,10 @@ class Sheets:
         return replace(self, chosen=self.rows.groupBy("upload_id").agg(sheet_no.alias("sheet_no")))
 
     def data_rows(self) -> DataFrame:
-        """The rows below the heading row that are not all blank, with their ``precedence``.
-
-        A later upload takes precedence over an earlier one, and within one upload the first row.
-        """
+        """The rows below the heading row that are not all blank, with their ``precedence``."""
         filled = F.exists("cells", lambda cell: cell_text(cell).isNotNull())
-        precedence = F.struct(
-            "landed_at",
-            "upload_id",
-            (-F.col("sheet_no")).alias("earlier_sheet"),
-            (-F.col("row_no")).alias("earlier_row"),
-        )
         below = self.rows.where((F.col("row_no") > self.heading_row) & filled)
-        return below.withColumn(PRECEDENCE, precedence)
+        return below.select("*", precedence("upload_id", "sheet_no", "row_no"))
 
     def heading_rows(self) -> DataFrame:
         """The heading row of each sheet, with the normalised ``names`` of its cells."""
@@ -101,11 +91,7 @@ def unpivot(labelled: DataFrame, positions: Sequence[int]) -> DataFrame:
 
 def unpivot_from(labelled: DataFrame, first: Column | int) -> DataFrame:
     """Like ``unpivot``, for every column from position ``first`` on that has a label."""
-    columns = labelled.select("*", F.posexplode("layout").alias("cell_no", "label"))
+    # An inner explode would make Spark work out labels for every scanned row, just to test them.
+    columns = labelled.select("*", F.posexplode_outer("layout").alias("cell_no", "label"))
     wanted = columns.where((F.col("cell_no") >= first) & F.col("label").isNotNull())
     return wanted.withColumn("cell", cell_at(F.col("cell_no")))
-
-
-def prevailing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The row with the highest ``precedence`` of each key."""
-    return latest_per_key(rows, key, PRECEDENCE)

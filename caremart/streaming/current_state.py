@@ -11,7 +11,7 @@ from caremart.plans.pharmacy import prescriptions
 from caremart.plans.vocabulary import ATTENDED, CANCELLED, MISSED
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.workbooks import PRECEDENCE
+from caremart.sources.precedence import PRECEDENCE
 from caremart.streaming.inbox import BACKFILL_BATCHES, Feed, work_off
 from caremart.streaming.sinks import checkpointed, fold_batch, folding, without_rows
 

@@ -11,11 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.operators.frames import settings_table
-from caremart.operators.joins import matching
+from caremart.operators.frames import literal_table
 from caremart.sinks import Table, Warehouse
-
-Transform = Callable[[DataFrame], DataFrame]
+from caremart.sinks.table_files import Transform
 
 LAST_BATCH = "last_batch"
 
@@ -28,13 +26,9 @@ def fold_batch(
     ``combine`` reduces rows shaped like the table's to one per key, in any grouping and order. The
     table is thus the only state there is: nothing expires, and no row is ever too late.
     """
-    if _is_applied(warehouse, table, batch_id):
-        return
-    fresh = warehouse.stage(table, combine(rows))
-    if warehouse.folders(table):
-        earlier = matching(warehouse.read(table), fresh, table.key)
-        warehouse.stage(table, combine(earlier.unionByName(fresh)))
-    warehouse.merge_staged(table, {LAST_BATCH: batch_id})
+    if not _is_applied(warehouse, table, batch_id):
+        warehouse.stage(table, combine(rows))
+        warehouse.merge_staged(table, {LAST_BATCH: batch_id}, combine)
 
 
 def folding(
@@ -71,7 +65,7 @@ def checkpointed(
 
 def without_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of the stream, to learn a table's schema before any data has come."""
-    return settings_table(stream.sparkSession, [], stream.schema.toDDL())
+    return literal_table(stream.sparkSession, [], stream.schema.toDDL())
 
 
 def _is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremart.functions import clinical_text
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from tests.support import evaluate
 
 PLAIN_FLAGS = {
@@ -36,7 +36,7 @@ PLAIN_VALUES = {
 def random_notes(spark, pieces):
     chance = random.Random(0)
     notes = [("".join(chance.choices(pieces, k=chance.randint(1, 12))),) for _ in range(5000)]
-    return settings_table(spark, notes, "note string")
+    return literal_table(spark, notes, "note string")
 
 
 @pytest.mark.parametrize("pattern", PLAIN_FLAGS)

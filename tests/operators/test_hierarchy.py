@@ -1,4 +1,4 @@
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.hierarchy import ancestry
 from tests.support import bag
 
@@ -12,5 +12,5 @@ def test_deep_chains_cycles_and_dangling_parents(spark):
         while parents[chain[-1]] in parents and parents[chain[-1]] not in chain:
             chain.append(parents[chain[-1]])
         expected += [(node, ancestor, distance) for distance, ancestor in enumerate(chain)]
-    nodes = settings_table(spark, parents.items(), "node int, parent int")
+    nodes = literal_table(spark, parents.items(), "node int, parent int")
     assert bag(ancestry(nodes, "node", "parent")) == bag(expected)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremart.operators import frames
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.joins import attach, matching, unmatched, with_list_lookup
 from caremart.operators.ranking import (
     first_values_as_columns,
@@ -15,12 +15,13 @@ from tests.support import bag
 
 @pytest.fixture
 def rows(spark):
-    values = [(1, 1, "a"), (1, 2, None), (1, None, "c"), (None, 5, "d"), (None, 4, "e"), (2, 5, "f")]
-    return settings_table(spark, values, "key int, score int, text string")
+    values = [(1, 1, "a"), (1, 2, None), (1, None, "c"), (2, 5, "f")]
+    values += [(None, 5, "d"), (None, 4, "e")]
+    return literal_table(spark, values, "key int, score int, text string")
 
 
 def test_null_keys_equal_each_other(spark, rows):
-    other = settings_table(spark, [(None, "null"), (2, "two")], "key int, label string")
+    other = literal_table(spark, [(None, "null"), (2, "two")], "key int, label string")
     assert bag(attach(rows, other, ["key"]).select("label")) == bag(
         [(None,)] * 3 + [("null",)] * 2 + [("two",)]
     )
@@ -52,9 +53,9 @@ def test_attaching_an_aggregate_lets_spark_split_the_hot_key(spark, configure, c
 
 def test_list_elements_are_looked_up_in_order(spark):
     lists = [([2, None, 1, 9, 2, 3],), ([],), (None,), ([9],)]
-    lookup = settings_table(spark, [(1, "a"), (2, "b"), (3, None)], "code int, name string")
+    lookup = literal_table(spark, [(1, "a"), (2, "b"), (3, None)], "code int, name string")
     named = with_list_lookup(
-        settings_table(spark, lists, "codes array<int>"), "codes", lookup, "code", "name", "names"
+        literal_table(spark, lists, "codes array<int>"), "codes", lookup, "code", "name", "names"
     )
     assert bag(named.select("names")) == bag([(["b", "a", "b"],), (None,), (None,), (None,)])
 
@@ -73,7 +74,8 @@ def test_first_values_are_limited_before_the_shuffle(rows, capsys):
 
 @pytest.mark.parametrize(("places", "ranks"), [(1, [1, 1]), (3, [1, 1, 3]), (9, [1, 1, 3, 4, 5])])
 def test_ties_at_the_last_place_all_stay(rows, places, ranks):
-    assert sorted(row.rank for row in top_with_ties(rows, "score", places, "rank").collect()) == ranks
+    top = top_with_ties(rows, "score", places, "rank")
+    assert sorted(row.rank for row in top.collect()) == ranks
 
 
 def test_group_sizes(rows):

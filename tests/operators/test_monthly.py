@@ -1,6 +1,6 @@
 from datetime import date
 
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.monthly import fill_month_gaps, with_greatest_so_far
 from tests.support import bag
 
@@ -9,7 +9,7 @@ JAN, FEB, MAR, APR, MAY = (date(2023, month, 1) for month in range(1, 6))
 
 def test_gaps_take_the_earlier_value_else_the_later_but_never_another_keys(spark):
     rows = [(1, JAN, None, 10), (1, MAR, "a", 11), (1, MAY, "b", 12), (2, FEB, None, 13)]
-    monthly = settings_table(spark, rows, "key int, month date, state string, event int")
+    monthly = literal_table(spark, rows, "key int, month date, state string, event int")
     assert bag(fill_month_gaps(monthly, ["key"], ["state"])) == bag(
         [
             (1, JAN, "a", 10, True),
@@ -26,8 +26,8 @@ def test_the_greatest_value_so_far_ignores_later_months(spark):
     asked = [(1, JAN), (1, FEB), (1, FEB), (1, APR), (2, MAY)]
     history = [(1, FEB, 8), (1, FEB, 9), (1, MAR, 3), (1, MAY, 20)]
     result = with_greatest_so_far(
-        settings_table(spark, asked, "key int, month date"),
-        settings_table(spark, history, "key int, month date, value int"),
+        literal_table(spark, asked, "key int, month date"),
+        literal_table(spark, history, "key int, month date, value int"),
         ["key"],
         "value",
     )

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.running import fill_down, with_preceding, with_row_number
 from tests.support import bag
 
@@ -45,7 +45,7 @@ def test_sums_and_last_values_equal_a_single_pass(spark, rows):
             expected.append((*row, total, last))
             total, last = total + (row[3] or 0), row[4] or last
     result = with_preceding(
-        settings_table(spark, rows, SCHEMA),
+        literal_table(spark, rows, SCHEMA),
         ["key"],
         ["moment", "id"],
         sums={"total": F.col("amount")},
@@ -55,17 +55,17 @@ def test_sums_and_last_values_equal_a_single_pass(spark, rows):
 
 
 def test_a_hot_key_with_tied_times_is_spread_over_blocks(spark, rows):
-    numbered = with_row_number(settings_table(spark, rows, SCHEMA), ["key"], ["moment", "id"], "n")
+    numbered = with_row_number(literal_table(spark, rows, SCHEMA), ["key"], ["moment", "id"], "n")
     blocks = spark.read.parquet(*numbered.inputFiles()).groupBy("_block").count()
     assert blocks.agg(F.max("count")).first()[0] < len(rows) / 4
 
 
 def test_all_rows_are_numbered_without_gaps(spark, rows):
-    numbered = with_row_number(settings_table(spark, rows, SCHEMA), [], ["id"], "number")
+    numbered = with_row_number(literal_table(spark, rows, SCHEMA), [], ["id"], "number")
     assert bag(numbered) == bag((*row, row[2] + 1) for row in rows)
 
 
 def test_filling_down_stays_within_the_group(spark):
     lines = [(1, 1, None), (1, 2, "a"), (1, 3, None), (2, 4, None), (2, 5, "b")]
-    filled = fill_down(settings_table(spark, lines, "k int, n int, v string"), ["k"], ["n"], "v")
+    filled = fill_down(literal_table(spark, lines, "k int, n int, v string"), ["k"], ["n"], "v")
     assert [row.v for row in filled.orderBy("n").collect()] == [None, "a", "a", None, "b"]

@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from caremart.operators.containment import containment_pairs
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.name_matching import match_shortened_names
 from tests.support import bag
 
@@ -13,9 +13,9 @@ def test_containment_equals_testing_every_pair(spark):
     fragments = [text[chance.randint(0, 9) : chance.randint(0, 60)] for text in texts * 3]
     fragments += [fragment + "x" for fragment in fragments[:30]]
     pairs = containment_pairs(
-        settings_table(spark, zip([*fragments, "", None]), "fragment string"),
+        literal_table(spark, zip([*fragments, "", None]), "fragment string"),
         "fragment",
-        settings_table(spark, zip([*texts, *texts, None]), "text string"),
+        literal_table(spark, zip([*texts, *texts, None]), "text string"),
         "text",
     )
     assert bag(pairs) == bag({(f, text) for f in fragments for text in texts if f and f in text})
@@ -41,8 +41,8 @@ def test_name_matching_equals_testing_every_pair(spark):
                 fitting[typed_name].append(person)
 
     matches = match_shortened_names(
-        settings_table(spark, zip(typed), "typed_name string"),
-        settings_table(spark, registered, "name string, first_id int, bearers int"),
+        literal_table(spark, zip(typed), "typed_name string"),
+        literal_table(spark, registered, "name string, first_id int, bearers int"),
     )
     assert 0 < len(fitting) < len(typed)
     assert bag(matches) == bag(

@@ -4,7 +4,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.operators.validity import with_valid_version
 from tests.support import at, bag
 
@@ -34,12 +34,16 @@ def test_the_result_equals_comparing_every_row_with_every_version(spark, origin)
     rows += [rows[0], (None, at(origin)), (1, None), (77, at(origin))]
 
     def best(person, moment):
-        fitting = [v for p, a, b, v in versions if p == person and b and moment and a <= moment <= b]
+        fitting = [
+            version
+            for owner, start, end, version in versions
+            if owner == person and end and moment and start <= moment <= end
+        ]
         return max(fitting, default=None)
 
     result = with_valid_version(
-        settings_table(spark, rows, "person int, moment timestamp_ntz"),
-        settings_table(spark, versions, VERSIONS),
+        literal_table(spark, rows, "person int, moment timestamp_ntz"),
+        literal_table(spark, versions, VERSIONS),
         "person",
         "moment",
     )

@@ -52,9 +52,11 @@ def test_repairs_can_be_limited_to_some_specialties(spark, regional_source):
     assert repaired.where("repair = 'valid'").count() == 3
 
 
-def test_booking_patients_come_from_their_latest_booking(spark, source_of, warehouse, warehouse_dir):
+def test_booking_patients_come_from_their_latest_booking(
+    spark, source_of, warehouse, warehouse_dir
+):
     headings = ["ID", "TipoIdentificacion", "NumeroIdentificacion", "Title", "Sexo"]
-    older = sheet("bookings", [headings, ["1", "C.C.", "1.234", "Old", "m"], ["2", "", "", "Nobody"]])
+    older = sheet("bookings", [headings, ["1", "C.C.", "1.234", "Old", "m"], ["2", "", "", "X"]])
     newer = sheet("bookings", [headings, ["3", "cédula", "No. 1234", "New", "f"]], upload_id=2)
     site_bookings.booking_sheets_load(spark, source_of(sheet_rows=older + newer), warehouse_dir)
     patients = warehouse.read(site_bookings.BOOKING_PATIENTS).drop("precedence")

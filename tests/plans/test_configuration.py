@@ -66,7 +66,7 @@ def test_more_report_fields_take_no_more_scans_or_shuffles(spark, data_dir, caps
 
 
 def test_master_sheet_services_are_configurable(spark, source_of):
-    activities = [dict(product_code=1, ordered=3, is_active=active) for active in (True, True, None)]
+    activities = [dict(product_code=1, ordered=3, is_active=flag) for flag in (True, True, None)]
     source = source_of(
         people=[dict()],
         encounters=[dict(activities=activities)],
@@ -106,7 +106,8 @@ def test_extract_parameters_are_values_and_never_sql(spark, source_of):
         dict(encounter_id=encounter, practitioner_id=9, recorded_at=at(moment))
         for encounter, moment in [(1, "2023-01-31"), (1, "2023-02-01"), (2, "2023-02-01")]
     ]
-    source = source_of(encounters=[dict(contract_code=5), dict(contract_code=6)], care_events=events)
+    encounters = [dict(contract_code=5), dict(contract_code=6)]
+    source = source_of(encounters=encounters, care_events=events)
     february = TimeWindow.month("2023-02")
     found = parameterized_sql_extract(spark, source, window=february, contracts=" 5 ,5,")
     assert bag(found) == bag([(9, 1, 1, 0, None)])

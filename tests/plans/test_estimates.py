@@ -32,7 +32,7 @@ def test_distinct_patients_per_month_and_rolling_quarter(spark, source_of):
     estimates = {(row.contract_code, row.month.month): row for row in rows.collect()}
     assert set(estimates) == set(seen)
     for (contract, month), row in estimates.items():
-        quarter = {patient for back in range(3) for patient in seen.get((contract, month - back), [])}
+        quarter = set().union(*[seen.get((contract, month - back), []) for back in range(3)])
         assert row.events == len(seen[contract, month])
         for estimate, true in [
             (row.month_patients, len(set(seen[contract, month]))),
@@ -53,7 +53,8 @@ def test_waiting_quantiles_are_real_waits_near_their_rank(spark, source_of):
         for exam, waits in seconds.items()
         for wait in [*waits, -1]
     ]
-    rows = approx_waiting_quantiles(spark, source_of(appointments=[*appointments, dict(exam_code=4)]))
+    never_assigned = dict(exam_code=4)
+    rows = approx_waiting_quantiles(spark, source_of(appointments=[*appointments, never_assigned]))
 
     found = {row.exam_code: row for row in rows.collect()}
     assert set(found) == set(seconds)

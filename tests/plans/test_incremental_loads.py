@@ -72,7 +72,8 @@ def test_a_month_is_loaded_alone_and_again(name, loads_of_a_month):
 
 
 def test_the_fee_statement_grows_period_by_period(spark, source, warehouse_dir):
-    primary_care_fee_statement(spark, source, warehouse_dir, TimeWindow.months("2023-07", "2023-12"))
+    half_year = TimeWindow.months("2023-07", "2023-12")
+    primary_care_fee_statement(spark, source, warehouse_dir, half_year)
     whole = primary_care_fee_statement(spark, source, warehouse_dir)
     assert_meets_specification(primary_care_fee_statement, source, whole.columns, whole.collect())
 
@@ -80,11 +81,10 @@ def test_the_fee_statement_grows_period_by_period(spark, source, warehouse_dir):
 def test_a_later_window_replaces_a_patient_whole_but_not_their_first_feed(
     spark, source_of, warehouse_dir
 ):
-    booked = [["TipoIdentificacion", "NumeroIdentificacion", "Title"], ["CC", "1", "a"], ["TI", "2"]]
-    enrolled = [["Tipo documento", "Documento"], ["cc", "1.0"]]
-    source = source_of(
-        sheet_rows=sheet("bookings", booked) + sheet("risk_cohort", enrolled, 2, landed="2023-07-01")
-    )
+    headings = ["TipoIdentificacion", "NumeroIdentificacion", "Title"]
+    june = sheet("bookings", [headings, ["CC", "1", "a"], ["TI", "2"]])
+    july = sheet("risk_cohort", [["Tipo documento", "Documento"], ["cc", "1.0"]], 2, "2023-07-01")
+    source = source_of(sheet_rows=june + july)
     for month in ("2023-06", "2023-07"):
         patients = patient_dim_upsert(spark, source, warehouse_dir, TimeWindow.month(month))
     assert bag(patients) == bag(

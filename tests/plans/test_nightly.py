@@ -40,7 +40,9 @@ def test_a_failed_run_resumes_without_redoing_finished_loads(sources, warehouse,
     assert [warehouse.read(load.target).count() for load in LOADS] == [1] * 5
 
 
-def test_the_next_night_with_empty_sources_leaves_the_tables(spark, sources, source_of, warehouse_dir):
+def test_the_next_night_with_empty_sources_leaves_the_tables(
+    spark, sources, source_of, warehouse_dir
+):
     nightly_warehouse_run(spark, sources.folder, warehouse_dir, NIGHT)
     summary = nightly_warehouse_run(
         spark, source_of(), warehouse_dir, "2024-07-01", pause_after_staging=None

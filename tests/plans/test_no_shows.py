@@ -59,13 +59,16 @@ def test_a_history_counts_only_what_came_before(spark, source_of):
     )
 
 
-def test_a_daily_run_needs_only_its_window_and_picks_up_corrections(spark, source_of, warehouse_dir):
+def test_a_daily_run_needs_only_its_window_and_picks_up_corrections(
+    spark, source_of, warehouse_dir
+):
     def visit(number, status):
         return dict(appointment_id=number, appointment_at=at(f"2023-0{number}-10"), status=status)
 
     before = [visit(1, "Asistida"), visit(2, "Asistida"), visit(3, "No asistida")]
     window = [visit(3, "Asistida"), visit(4, "No asistida")]
-    no_show_history_incremental(spark, source_of(appointments=before), warehouse_dir, [TimeWindow()])
+    history = source_of(appointments=before)
+    no_show_history_incremental(spark, history, warehouse_dir, [TimeWindow()])
     extended = no_show_history_incremental(
         spark, source_of(appointments=window), warehouse_dir, [TimeWindow.of("2023-03-01")] * 2
     )
@@ -76,14 +79,17 @@ def test_a_daily_run_needs_only_its_window_and_picks_up_corrections(spark, sourc
 def test_the_model_beats_lead_time_on_held_out_appointments(
     spark, source_of, appointments, warehouse, warehouse_dir
 ):
-    scored = no_show_risk_model(spark, source_of(appointments=appointments), warehouse_dir).collect()
+    source = source_of(appointments=appointments)
+    scored = no_show_risk_model(spark, source, warehouse_dir).collect()
 
     held_out = [appointments[row.appointment_id - 1] for row in scored]
     assert len(held_out) == sum(
         row["appointment_at"] >= at("2024-03-01") and row["status"] != "Cancelada"
         for row in appointments
     )
-    leads = [row["appointment_at"] - (row["assigned_at"] or row["appointment_at"]) for row in held_out]
+    leads = [
+        row["appointment_at"] - (row["assigned_at"] or row["appointment_at"]) for row in held_out
+    ]
     risks, missed = [row.risk for row in scored], [row.missed for row in scored]
     area = area_under_roc(risks, missed)
     assert area > area_under_roc(leads, missed) + 0.05
@@ -91,7 +97,9 @@ def test_the_model_beats_lead_time_on_held_out_appointments(
     assert warehouse.read(MODEL_RUNS).first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
-def test_a_risk_depends_neither_on_its_own_outcome_nor_on_later_ones(spark, source_of, appointments):
+def test_a_risk_depends_neither_on_its_own_outcome_nor_on_later_ones(
+    spark, source_of, appointments
+):
     turning_point = at("2024-05-01")
     opposite = {"Asistida": "No asistida", "No asistida": "Asistida", "Cancelada": "Cancelada"}
     flipped = [

@@ -7,7 +7,7 @@ from tests.support import at
 
 def test_states_are_carried_forward_and_occurrences_are_not(spark, source_of):
     def event(month, **details):
-        return dict(encounter_id=1, recorded_at=at(f"2023-{month:02d}-10"), is_active=True) | details
+        return dict(encounter_id=1, recorded_at=at(f"2023-0{month}-10"), is_active=True) | details
 
     # The notes are made up for the test.
     source = source_of(
@@ -54,9 +54,8 @@ def test_the_table_agrees_with_the_jobs_it_is_made_of(spark, data_dir):
     def by_month(job):
         return {(row.patient_id, row.month): row for row in job(spark, source).collect()}
 
-    programme, calendar = by_month(respiratory_programme_run), by_month(
-        membership.active_patient_calendar
-    )
+    programme = by_month(respiratory_programme_run)
+    calendar = by_month(membership.active_patient_calendar)
     active = defaultdict(list)
     for (patient, month), row in calendar.items():
         active[patient] += [month] * row.active

@@ -87,7 +87,8 @@ def test_prescription_lines_are_typed_and_unreadable_files_reported(
 
 def test_contracts_are_stored_beside_their_services(spark, source_of, warehouse, warehouse_dir):
     rows = [["NIT", "Programa", "Ingreso mes"], ["1.0", "Niñez", "10.5"], ["1", "NINEZ", "10.50"]]
-    sales.new_contracts_load(spark, source_of(sheet_rows=sheet("new_contracts", rows)), warehouse_dir)
+    source = source_of(sheet_rows=sheet("new_contracts", rows))
+    sales.new_contracts_load(spark, source, warehouse_dir)
     stored = warehouse.read(sales.NEW_CONTRACTS).select(*sales.NEW_CONTRACTS.key)
     assert bag(stored) == bag([("1", "NINEZ", None, Decimal("10.50"))])
 

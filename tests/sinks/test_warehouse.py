@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.sinks import Table
 from caremart.sinks.journal import Journal
 from caremart.time_window import TimeWindow
@@ -18,7 +18,7 @@ STORED = [(1, JAN, "a"), (2, FEB, "b"), (3, LATE_FEB, None), (None, None, "d")]
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: settings_table(spark, rows, "id int, moment timestamp_ntz, text string")
+    return lambda *rows: literal_table(spark, rows, "id int, moment timestamp_ntz, text string")
 
 
 @pytest.fixture
@@ -42,7 +42,8 @@ def test_merge_rewrites_only_the_folders_it_touches(loaded, frame):
 
 
 def test_a_row_that_ranks_lower_never_replaces_a_stored_one(loaded, frame):
-    merged = loaded.merge(replace(FACT, ranked_by="moment"), frame((1, FEB, "new"), (2, JAN, "old")))
+    ranked = replace(FACT, ranked_by="moment")
+    merged = loaded.merge(ranked, frame((1, FEB, "new"), (2, JAN, "old")))
     assert bag(merged) == bag([(1, FEB, "new"), *STORED[1:]])
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from caremart.operators.frames import settings_table
+from caremart.operators.frames import literal_table
 from caremart.sources.delimited import read_by_heading, read_by_position, split_fields
 from caremart.sources.html_tables import read_first_table
 from caremart.sources.json_arrays import read_json_arrays
@@ -17,7 +17,7 @@ def files(spark):
             (number, "feed", "file", at("2023-01-01"), text.encode() if type(text) is str else text)
             for number, text in enumerate(contents)
         ]
-        return settings_table(spark, rows, SCHEMAS["landed_files"])
+        return literal_table(spark, rows, SCHEMAS["landed_files"])
 
     return landed
 
@@ -43,7 +43,8 @@ def test_lines_with_another_width_are_set_aside(files):
 
 
 def test_each_file_has_its_own_headings(files):
-    landed = files("\N{BYTE ORDER MARK}Año,Mes\r\n2023,5", "\n\nMES,Otro,AÑO\n6,x,2024\n7", "Mes", "")
+    marked = "\N{BYTE ORDER MARK}Año,Mes\r\n2023,5"
+    landed = files(marked, "\n\nMES,Otro,AÑO\n6,x,2024\n7", "Mes", "")
     parsed = read_by_heading(landed, year="anio", month="mes", absent="dia")
     assert bag(parsed.records.select("year", "month", "absent")) == bag(
         [("2023", "5", None), ("2024", "6", None)]

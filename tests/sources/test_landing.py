@@ -16,7 +16,8 @@ WORKBOOK = {
         <Relationship Id="a" Target="/xl/worksheets/sheet1.xml"/>
         <Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>""",
     "xl/sharedStrings.xml": f"""<sst {MAIN}>
-        <si><t>Sede</t></si><si><t>Mes</t></si><si><r><t>Peña</t></r><r><t> Alta</t></r></si></sst>""",
+        <si><t>Sede</t></si><si><t>Mes</t></si>
+        <si><r><t>Peña</t></r><r><t> Alta</t></r></si></sst>""",
     "xl/worksheets/sheet2.xml": f"""<worksheet {MAIN}><sheetData>
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c>
             <c r="D1" t="inlineStr"><is><t>Atenciones</t></is></c></row>

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from caremart.sources import Sources
-from caremart.sources.workbooks import Sheets, prevailing, unpivot, unpivot_from
+from caremart.sources.precedence import prevailing
+from caremart.sources.workbooks import Sheets, unpivot, unpivot_from
 from tests.support import bag, sheet
 
 
@@ -10,7 +11,8 @@ def sheets_of(spark, source_of, *uploads):
 
 
 def test_columns_are_found_by_heading_in_each_upload(spark, source_of):
-    first = sheet("feed", [["Sede", "Área", "SEDE", "Tarifa 2023"], ["a", None, "x", "1"], [" "], None])
+    headings = ["Sede", "Área", "SEDE", "Tarifa 2023"]
+    first = sheet("feed", [headings, ["a", None, "x", "1"], [" "], None])
     second = sheet("feed", [["Unidad", "Sede "], ["u", " b "], ["short"]], upload_id=2)
     headless = sheet("feed", [None, ["c"]], upload_id=3)
     rows = sheets_of(spark, source_of, first, second, headless).by_heading(

@@ -20,7 +20,9 @@ from tests.support import assert_meets_specification, at, bag
         (dispensing.stream_dispensing_match, True),
     ],
 )
-def test_a_stop_around_publishing_a_batch(spark, data_dir, warehouse_dir, monkeypatch, job, published):
+def test_a_stop_around_publishing_a_batch(
+    spark, data_dir, warehouse_dir, monkeypatch, job, published
+):
     source, publish = str(data_dir / "sf0.001"), TableFiles.publish
 
     def stop_at_second_batch(self, schema, folders, marks=None):
@@ -44,7 +46,7 @@ def test_files_put_in_the_inbox_are_folded_in_and_old_values_lose(
     history = source_of(chart_values=[dict(value_id=1, value_text="current")])
     current_state.stream_latest_chart_values(spark, history, warehouse_dir, batches=1)
     late = dict(recorded_at=at("2020-01-01"), value_text="late")
-    arrivals = source_of(chart_values=[late | dict(value_id=2), late | dict(value_id=3, item_code=2)])
+    arrivals = source_of(chart_values=[dict(late, value_id=2), dict(late, value_id=3, item_code=2)])
     inbox = inbox_of(warehouse, current_state.CURRENT_CHART, "chart_values")
     shutil.copy(Path(arrivals) / "chart_values.parquet", inbox.uri)
 
