@@ -21,13 +21,21 @@ SERIAL_ORIGIN = date(1899, 12, 30)
 
 def cell_text(cell: Column) -> Column:
     """The trimmed text of a raw cell; null if it is empty or a null sentinel."""
-    text = trimmed(cell)
-    return F.when(~text.isin("", *NULL_SENTINELS), text)
+    return _unless_blank(trimmed(cell))
+
+
+def cell_texts(cells: Column | str) -> Column:
+    """The ``cell_text`` of every cell in a row.
+
+    Cleaning a row in one go keeps the code generated for a wide sheet small enough for the JVM to
+    compile.
+    """
+    return F.transform(F.transform(cells, trimmed), _unless_blank)
 
 
-def cell_at(position: Column | int, cells: Column | str = "cells") -> Column:
-    """The text of the cell at ``position``, counted from 0; null beyond the end of the row."""
-    return cell_text(F.get(cells, position))
+def cell_at(position: Column | int) -> Column:
+    """The element of ``cells`` at ``position``, counted from 0; null beyond the end of the row."""
+    return F.get("cells", position)
 
 
 def has_form(text: Column | str, pattern: str) -> Column:
@@ -83,5 +91,9 @@ def without_exponent(text: Column) -> Column:
     return F.when(has_form(text, r"[0-9]([.,][0-9]{1,11})?E\+11"), digits).otherwise(text)
 
 
+def _unless_blank(text: Column) -> Column:
+    return F.when(~text.isin("", *NULL_SENTINELS), text)
+
+
 def _if_form(text: Column | str, pattern: str) -> Column:
     return F.when(has_form(text, pattern), F.col(text) if isinstance(text, str) else text)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +13,18 @@ def or_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def first_fitting(rules: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The label of the first condition that holds. Labels are constants or columns."""
+    first, *others = rules
+    result = F.when(*first)
+    for condition, label in others:
+        result = result.when(condition, label)
+    return result if otherwise is None else result.otherwise(otherwise)
+
+
 def label_by_value(value: Column, labels: Mapping, otherwise: object = None) -> Column:
-    """The label listed for exactly this value, else ``otherwise`` (a constant or a column)."""
-    cases = [F.when(value == key, label) for key, label in labels.items()]
-    return F.coalesce(*cases, F.lit(otherwise))
+    """The label listed for exactly this value, else ``otherwise``."""
+    return first_fitting([(value == key, label) for key, label in labels.items()], otherwise)
 
 
 def relabelled(value: Column, labels: Mapping) -> Column:
@@ -27,8 +34,7 @@ def relabelled(value: Column, labels: Mapping) -> Column:
 
 def label_by_pattern(text: Column, labels: Mapping[str, str], otherwise: object = None) -> Column:
     """The label of the first pattern found in the text, else ``otherwise``."""
-    cases = [F.when(text.rlike(pattern), label) for pattern, label in labels.items()]
-    return F.coalesce(*cases, F.lit(otherwise))
+    return first_fitting([(text.rlike(key), label) for key, label in labels.items()], otherwise)
 
 
 def regrouped(text: Column, labels: Mapping[str, str]) -> Column:
@@ -38,8 +44,6 @@ def regrouped(text: Column, labels: Mapping[str, str]) -> Column:
 
 def replaced(text: Column, replacements: Mapping[str, str]) -> Column:
     """The text after each literal replacement in turn."""
-    return reduce(
-        lambda result, old: F.replace(result, F.lit(old), F.lit(replacements[old])),
-        replacements,
-        text,
-    )
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

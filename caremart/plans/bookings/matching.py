@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.rules import label_by_pattern
+from caremart.functions.rules import first_fitting, label_by_pattern
 from caremart.functions.text import (
     before_first,
     collapsed,
@@ -113,11 +113,11 @@ def service_code_match(spark: SparkSession, source_dir: str) -> DataFrame:
         "service_and_type": F.col("by_service_and_type"),
         "service": F.col("by_service"),
     }
-    methods = [F.when(code.isNotNull(), method) for method, code in cascade.items()]
+    methods = [(code.isNotNull(), method) for method, code in cascade.items()]
     return attach(bookings, by_name, wording).select(
         "upload_id",
         "row_no",
-        F.coalesce(*methods).alias("method"),
+        first_fitting(methods).alias("method"),
         F.coalesce(*cascade.values()).alias("procedure_code"),
     )
 

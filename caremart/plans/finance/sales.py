@@ -33,9 +33,10 @@ CONTRACTED_SERVICES = Table(
 )
 
 # The days after the start of a deal by which each of its seven phases should be over.
-PLANNED_PHASE_ENDS = (7, 14, 28, 42, 56, 70, 80)
+PLANNED_PHASE_ENDS = [7, 14, 28, 42, 56, 70, 80]
 FIRST_PHASE_CELL = 4
 MAX_PHASE_DAYS = 9999
+_EXACT_DAYS = "decimal(36,26)"
 
 
 def sales_phase_timeline(
@@ -50,10 +51,7 @@ def sales_phase_timeline(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     sheets = Sheets(Sources(spark, source_dir).uploads("deals", landed), heading_row=2)
-    durations = {
-        f"days_{index}": _phase_days(cell_at(FIRST_PHASE_CELL + index))
-        for index in range(len(PLANNED_PHASE_ENDS))
-    }
+    phase_cells = F.slice("cells", FIRST_PHASE_CELL + 1, len(PLANNED_PHASE_ENDS))
     deals = (
         sheets.numbered(0)
         .by_position(label=0, tax_id=1, company=2, started=3)
@@ -62,23 +60,20 @@ def sales_phase_timeline(
                 "tax_id": before_first("tax_id", "-"),
                 "company": F.upper("company"),
                 "started_on": as_date("started"),
-                **durations,
+                "days": F.transform(phase_cells, _phase_days),
             }
         )
         .dropna(subset=["tax_id", "started_on"])
     )
-    ends = zip(PLANNED_PHASE_ENDS, accumulate(map(F.col, durations)))
-    phases = [
-        F.struct(
-            F.lit(phase).alias("phase"),
-            F.date_add("started_on", planned).alias("estimated_end"),
-            F.date_add("started_on", spent.cast("int")).alias("real_end"),
-        )
-        for phase, (planned, spent) in enumerate(ends, 1)
-    ]
     deal = ["label", "tax_id", "company", "started_on"]
-    timeline = deals.select("*", F.inline(F.array(*phases))).select(
-        *DEAL_PHASES.key, *deal, "estimated_end", "real_end"
+    durations = [F.zeroifnull(F.get("days", index)) for index in range(len(PLANNED_PHASE_ENDS))]
+    spent = F.array(*[total.cast("int") for total in accumulate(durations, _exact_sum)])
+    timeline = deals.select("*", F.posexplode(spent).alias("index", "spent")).select(
+        *DEALS.key,
+        (F.col("index") + 1).alias("phase"),
+        *deal,
+        F.date_add("started_on", F.get(F.lit(PLANNED_PHASE_ENDS), "index")).alias("estimated_end"),
+        F.date_add("started_on", "spent").alias("real_end"),
     )
     stored = warehouse.merge_all({DEALS: deals.select(*DEALS.key, *deal), DEAL_PHASES: timeline})
     run_together(spark, lambda table: warehouse.replace(REPORTS[table], stored[table]), REPORTS)
@@ -143,6 +138,9 @@ def new_contracts_load(
 
 
 def _phase_days(cell: Column) -> Column:
-    """Precision is left for adding up seven of these without losing a decimal."""
-    days = as_number(cell, "decimal(32,28)")
-    return F.when(days.between(0, MAX_PHASE_DAYS), days).otherwise(F.lit(0).cast("decimal(1,0)"))
+    days = as_number(cell, _EXACT_DAYS)
+    return F.when(days.between(0, MAX_PHASE_DAYS), days)
+
+
+def _exact_sum(total: Column, days: Column) -> Column:
+    return (total + days).cast(_EXACT_DAYS)

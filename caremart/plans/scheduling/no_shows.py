@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import calendar_days
-from caremart.functions.rules import label_by_value, or_default
+from caremart.functions.rules import first_fitting, label_by_value, or_default
 from caremart.operators.joins import attach
 from caremart.operators.ranking import latest_per_key
 from caremart.operators.running import with_preceding
@@ -48,11 +48,11 @@ def no_show_history(
     new patient gets the benefit of the doubt and starts with one attended visit.
     """
     hour = F.hour("appointment_at")
-    bands = [F.when(hour.between(*hours), band) for band, hours in TIME_BANDS.items()]
+    bands = [(hour.between(*hours), band) for band, hours in TIME_BANDS.items()]
     appointments = _outcomes(
         Sources(spark, source_dir),
         ALL_HISTORY,
-        F.coalesce(*bands, F.lit(UNKNOWN)).alias("time_band"),
+        first_fitting(bands, UNKNOWN).alias("time_band"),
         calendar_days("assigned_at", "appointment_at").alias("lead_days"),
         label_by_value(F.col("is_telemedicine"), MODALITIES, UNKNOWN).alias("modality"),
     )

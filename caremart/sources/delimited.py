@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.cells import cell_at
+from caremart.functions.cells import cell_at, cell_texts
 from caremart.operators.frames import with_computed_once
 from caremart.sources.files import FILE, file_text
 from caremart.sources.headings import column_positions, heading_names
@@ -70,7 +70,7 @@ def _lines(texts: DataFrame, separator: str) -> DataFrame:
     lines = texts.select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
     # Cutting a file into lines is cheap; parsing them is not, and one file may hold most of them.
     filled = lines.drop("text").where(F.col("line") != "").repartition("file_id", "line_no")
-    return with_computed_once(filled, "cells", split_fields(F.col("line"), separator))
+    return with_computed_once(filled, "cells", cell_texts(split_fields(F.col("line"), separator)))
 
 
 def _parsed(lines: DataFrame, width: Column, positions: dict[str, Column]) -> Parsed:

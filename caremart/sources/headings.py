@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caremart.functions.cells import cell_text
+from caremart.functions.cells import cell_texts
 from caremart.functions.text import snake_name
 
 
 def heading_names(headings: Column | str) -> Column:
     """The normalised name of every cell in a heading row; null for blank cells."""
-    return F.transform(headings, lambda heading: snake_name(cell_text(heading)))
+    return F.transform(cell_texts(headings), snake_name)
 
 
 def column_positions(names: Column, wanted: Mapping[str, str]) -> Column:

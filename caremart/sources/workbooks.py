@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.cells import cell_at, cell_text
+from caremart.functions.cells import cell_at, cell_texts
+from caremart.operators.frames import with_computed_once
 from caremart.operators.joins import attach
 from caremart.sources.headings import column_positions, heading_names
 from caremart.sources.precedence import precedence
@@ -47,15 +48,16 @@ class Sheets:
         return replace(self, chosen=self.rows.groupBy("upload_id").agg(sheet_no.alias("sheet_no")))
 
     def data_rows(self) -> DataFrame:
-        """The rows below the heading row that are not all blank, with their ``precedence``."""
-        filled = F.exists("cells", lambda cell: cell_text(cell).isNotNull())
-        below = self.rows.where((F.col("row_no") > self.heading_row) & filled)
-        return below.select("*", precedence("upload_id", "sheet_no", "row_no"))
+        """The non-blank rows below the heading row, with cleaned ``cells`` and ``precedence``."""
+        below = self.rows.where(F.col("row_no") > self.heading_row)
+        cleaned = with_computed_once(below, "cells", cell_texts("cells"))
+        filled = cleaned.where(F.array_max("cells").isNotNull())
+        return filled.select("*", precedence("upload_id", "sheet_no", "row_no"))
 
     def heading_rows(self) -> DataFrame:
-        """The heading row of each sheet, with the normalised ``names`` of its cells."""
+        """The heading row of each sheet, with cleaned ``cells`` and their normalised ``names``."""
         headings = self.rows.where(F.col("row_no") == self.heading_row)
-        return headings.withColumn("names", heading_names("cells"))
+        return headings.withColumns({"cells": cell_texts("cells"), "names": heading_names("cells")})
 
     def with_layout(self, layout: Column) -> DataFrame:
         """The data rows with a ``layout`` made from their heading row's ``cells`` and ``names``."""
@@ -78,7 +80,7 @@ class Sheets:
 
     def with_labels(self, label: Callable[[Column], Column]) -> DataFrame:
         """The data rows, ready for ``unpivot``; ``label`` says what a heading's text means."""
-        return self.with_layout(F.transform(F.transform("cells", cell_text), label))
+        return self.with_layout(F.transform("cells", label))
 
 
 def unpivot(labelled: DataFrame, positions: Sequence[int]) -> DataFrame:

@@ -20,6 +20,7 @@ HANDED_OUT = ("DT", "DP")
 PRESCRIPTION_VALIDITY = timedelta(days=30)
 # Chart entries reach the replica up to 40 days late; this leaves a margin beyond that.
 TOLERATED_DELAY = "45 days"
+FORMULATIONS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_dispensing_match(
@@ -27,10 +28,14 @@ def stream_dispensing_match(
     source_dir: str,
     warehouse_dir: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each handed-out line with the prescriptions of that drug in the same event.
 
     A prescription is valid for 30 days. ``delay_minutes`` is how long the patient waited.
+
+    The first run fixes the number of ``state_partitions`` for good, and each of them costs files in
+    every batch. By default it follows the size of the history, with at least one per core.
     """
     sources = Sources(spark, source_dir)
     drug = ["event_id", "drug_code"]
@@ -44,8 +49,16 @@ def stream_dispensing_match(
         Feed("formulations", formulations, "recorded_at"),
         Feed("dispensations", lines, "requested_at"),
     ]
+    if state_partitions is None:
+        by_size = formulations.count() // FORMULATIONS_PER_STATE_PARTITION
+        state_partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions),
+        # An inner join emits nothing on a watermark alone, so old state can wait for new data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     warehouse = Warehouse(spark, warehouse_dir)
-    return work_off(warehouse, DISPENSING_MATCHES, feeds, keep_matches, batches)
+    return work_off(warehouse, DISPENSING_MATCHES, feeds, keep_matches, batches, settings)
 
 
 def keep_matches(

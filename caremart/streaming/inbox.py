@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.functions.dates import epoch_micros
-from caremart.session import run_together
+from caremart.session import run_together, temporary_settings
 from caremart.sinks import Table, Warehouse
 from caremart.sinks.journal import Journal
 from caremart.storage import Location
@@ -46,18 +46,22 @@ def work_off(
     feeds: Sequence[Feed],
     job: Callable[..., DataStreamWriter],
     batches: int = BACKFILL_BATCHES,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run ``job`` until its inbox holds nothing new, and return the ``table`` it maintains.
 
     ``job`` is given the warehouse and one streaming DataFrame per feed. The first call backfills:
     each history is cut into ``batches`` deliveries of similar size, which enter the inbox in turn.
     The job is restarted from its checkpoint for each, so a stopped backfill resumes when called
-    again.
+    again. ``settings`` apply to this stream alone.
     """
 
     def drain() -> None:
         streams = [_stream(inbox_of(warehouse, table, feed.name), feed) for feed in feeds]
-        job(warehouse, *streams).trigger(availableNow=True).start().awaitTermination()
+        writer = job(warehouse, *streams).trigger(availableNow=True)
+        with temporary_settings(warehouse.spark, settings or {}):
+            query = writer.start()
+        query.awaitTermination()
 
     backfill = warehouse.root / table.name / "_backfill"
     progress = Journal(backfill)

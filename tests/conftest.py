@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 import caremart
-from caremart.session import build_session
+from caremart.session import build_session, temporary_settings
 from caremart.sinks import Warehouse
 from tests.support import write_sources
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -51,13 +53,5 @@ def source_of(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    previous = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

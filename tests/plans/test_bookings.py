@@ -1,6 +1,6 @@
 import pytest
 
-from caremart.plans.bookings import regional, site_bookings, visits
+from caremart.plans.bookings import code_repair, site_bookings, visits
 from caremart.plans.fees.primary_care import primary_care_fee_statement
 from tests.support import bag, sheet
 
@@ -39,12 +39,12 @@ def regional_source(source_of):
 
 
 def test_procedure_codes_are_repaired_only_on_evidence(spark, regional_source):
-    repaired = regional.procedure_code_repair(spark, regional_source).orderBy("row_no").collect()
+    repaired = code_repair.procedure_code_repair(spark, regional_source).orderBy("row_no").collect()
     assert [(row.procedure_code, row.repair) for row in repaired] == [row[3:] for row in DELIVERED]
 
 
 def test_repairs_can_be_limited_to_some_specialties(spark, regional_source):
-    repaired = regional.procedure_code_repair(
+    repaired = code_repair.procedure_code_repair(
         spark, regional_source, specialties=["MEDICINA GENERAL"]
     )
     changed = repaired.where("repair NOT IN ('valid', 'unresolved')")

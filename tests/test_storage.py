@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from caremart.session import run_together
+from caremart.session import run_together, temporary_settings
 from caremart.storage import materialize, scratch_location
 
 
@@ -23,3 +23,12 @@ def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert run_together(spark, lambda rows: spark.range(rows).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda number: 1 / number, [1, 0])
+
+
+def test_temporary_settings_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.ansi.enabled": "false"}
+    with pytest.raises(InterruptedError), temporary_settings(spark, changes):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        raise InterruptedError
+    assert spark.conf.getAll == before
