@@ -48,6 +48,8 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     arguments = dict(options.set)
     if "warehouse_dir" in signature.parameters:
         arguments["warehouse_dir"] = options.warehouse
+    elif not (options.output or options.show):
+        raise ValueError("this job stores nothing, so it needs --output or --show")
     if (window := _window(options)) != ALL_HISTORY:
         offers = {"window": window, "landed": window, "windows": [window]}
         taken = {name: value for name, value in offers.items() if name in signature.parameters}

@@ -53,8 +53,15 @@ def top_with_ties(rows: DataFrame, score: str, places: int, rank: str) -> DataFr
     """
     counts = rows.where(F.col(score).isNotNull()).groupBy(score).count()
     best = counts.orderBy(F.desc(score)).limit(places)
-    better = F.sum("count").over(Window.orderBy(F.desc(score))) - F.col("count")
-    ranks = best.select(score, (better + 1).alias(rank)).where(F.col(rank) <= places)
+    ladder = best.select(F.sort_array(F.collect_list(F.struct(score, "count")), False).alias("all"))
+    better = F.aggregate(
+        F.slice("all.count", 1, F.col("pos")), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n
+    )
+    ranks = (
+        ladder.select("all", F.posexplode("all"))
+        .select(f"col.{score}", (better + 1).alias(rank))
+        .where(F.col(rank) <= places)
+    )
     return rows.join(F.broadcast(ranks), score).select(*rows.columns, rank)
 
 

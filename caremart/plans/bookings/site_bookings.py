@@ -17,7 +17,7 @@ from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 BOOKING_KEY = ("site", "booking_id", "requested_on")
-BOOKINGS = Table("fact_booking", key=BOOKING_KEY, ranked_by=PRECEDENCE)
+BOOKINGS = Table("fact_booking", key=BOOKING_KEY, dated_by="requested_on", ranked_by=PRECEDENCE)
 BOOKING_PATIENTS = Table("dim_booking_patient", key=DOCUMENT, ranked_by=PRECEDENCE)
 
 # Services that get typed with all kinds of additions, in order of precedence.

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.cells import as_date, as_identifier, as_number, as_whole_number, cell_at
+from caremart.functions.cells import as_date, as_identifier, as_number, as_whole_number
 from caremart.functions.text import ascii_folded, before_first
 from caremart.operators.joins import attach
 from caremart.session import run_together

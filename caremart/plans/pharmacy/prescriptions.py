@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_quantity
@@ -34,7 +34,9 @@ DOCUMENT_SCHEMA = """struct<
         ConOrden string, CodForma string, CodFreAdmon string, Dosis string, CantTotalF string>>,
     serviciosComplementarios array<struct<ConOrden string, CodSerComp string, CantTotal string>>>"""
 
-HEADERS = Table("prescription", key=("prescription_no",), ranked_by=PRECEDENCE)
+HEADERS = Table(
+    "prescription", key=("prescription_no",), dated_by="prescribed_on", ranked_by=PRECEDENCE
+)
 UNREADABLE_FILES = Table("rejected_prescription_file", key=("file_id",))
 
 
@@ -58,8 +60,9 @@ class LineKind:
 
     @property
     def table(self) -> Table:
-        key = ("prescription_no", "order_no", *self.keys)
-        return Table(f"prescription_{self.name}", key=key, ranked_by=PRECEDENCE)
+        """Where these lines are stored."""
+        key = (*HEADERS.key, "order_no", *self.keys)
+        return replace(HEADERS, name=f"prescription_{self.name}", key=key)
 
 
 LINE_KINDS = (
@@ -156,7 +159,7 @@ def prescription_daily_coverage(spark: SparkSession, source_dir: str) -> DataFra
     """Count the prescriptions of every calendar day; a day with none needs fetching again."""
     documents = documents_of(parse_files(Sources(spark, source_dir).files(FEED)))
     daily = materialize(
-        documents.select(_prescribed_on().alias("day"), "prescription_no")
+        documents.select(F.col("prescribed_on").alias("day"), "prescription_no")
         .dropna()
         .groupBy("day")
         .agg(
@@ -181,10 +184,15 @@ def unreadable(parsed_files: DataFrame) -> DataFrame:
 
 
 def documents_of(parsed_files: DataFrame) -> DataFrame:
-    """One row per ``document`` that has a prescription number."""
-    documents = _elements(parsed_files, "documents", "document").drop("documents")
-    number = F.col("document.prescripcion.NoPrescripcion")
-    return documents.withColumn("prescription_no", number).where(number.isNotNull())
+    """One row per ``document`` that has a ``prescription_no``, with its ``prescribed_on``."""
+    header = F.col("document.prescripcion")
+    return (
+        _elements(parsed_files, "documents", "document")
+        .drop("documents")
+        .withColumn("prescription_no", header["NoPrescripcion"])
+        .withColumn("prescribed_on", iso_day(F.substring(header["FPrescripcion"], 1, 10)))
+        .dropna(subset="prescription_no")
+    )
 
 
 def headers_of(documents: DataFrame) -> DataFrame:
@@ -193,7 +201,7 @@ def headers_of(documents: DataFrame) -> DataFrame:
     return documents.select(
         "prescription_no",
         "file_id",
-        _prescribed_on().alias("prescribed_on"),
+        "prescribed_on",
         header["HPrescripcion"].alias("prescribed_time"),
         header["NumIDProf"].alias("prescriber_document"),
         header["TipoIDPaciente"].alias("patient_document_type"),
@@ -212,6 +220,7 @@ def _lines(documents: DataFrame, kind: LineKind) -> DataFrame:
     line = F.col(parent)
     typed = rows.select(
         "prescription_no",
+        "prescribed_on",
         F.zeroifnull(line["ConOrden"].try_cast("bigint")).alias("order_no"),
         *[line[field].alias(name) for name, field in (kind.keys | (kind.texts or {})).items()],
         *[as_quantity(line[field]).alias(name) for name, field in kind.quantities.items()],
@@ -227,7 +236,3 @@ def _elements(rows: DataFrame, array: str, element: str) -> DataFrame:
     """
     exploded = rows.select("*", F.posexplode_outer(array).alias(f"{element}_pos", element))
     return exploded.where(F.col(element).isNotNull())
-
-
-def _prescribed_on() -> Column:
-    return iso_day(F.substring("document.prescripcion.FPrescripcion", 1, 10))

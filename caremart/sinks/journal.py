@@ -18,9 +18,9 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
-        names = [name for name in folder.names() if name.endswith(".json")]
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest: dict = json.loads((folder / names[-1]).read_text()) if names else {}
+        newest = folder.last_name("*.json")
+        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self.latest: dict = json.loads((folder / newest).read_text()) if newest else {}
 
     def append(self, record: dict) -> None:
         """Put ``record`` in force."""

@@ -49,19 +49,23 @@ class Warehouse:
             return stored.read()
         return stored.publish(staging.schema, staging.folders).read()
 
-    def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add all of ``rows``, repeats included, recording ``marks`` in the same step."""
+    def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add all of ``rows``, repeats included, recording ``marks`` in the same step.
+
+        This never looks at the stored files, and so is the one change that returns nothing.
+        """
         stored = self._stored_like(table, rows.schema)
         added = stored.write(rows)
         if stored.folders and stored.read(added).isEmpty():
             added = []
-        return stored.publish(rows.schema, stored.folders + added, marks).read()
+        stored.publish(rows.schema, stored.folders + added, marks)
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
         if self.exists(table):
             rows = unmatched(rows, self.read(table), table.key)
-        return self.append(table, rows)
+        self.append(table, rows)
+        return self.read(table)
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's staging table by ``rows`` and return them as staged."""

@@ -20,8 +20,10 @@ def land(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HISTORY) ->
     """
     files = dropped_files(sources, drop_dir, modified)
     is_workbook = F.lower("file_name").endswith(".xlsx")
-    _append(sources, "landed_files", _new(sources, files.where(~is_workbook), "landed_files"))
-    rows = materialize(read_workbooks(_new(sources, files.where(is_workbook), "sheet_rows")))
+    plain_files = _not_yet_in(sources, "landed_files", "file_id", files.where(~is_workbook))
+    workbooks = _not_yet_in(sources, "sheet_rows", "upload_id", files.where(is_workbook))
+    _append(sources, "landed_files", plain_files)
+    rows = materialize(read_workbooks(workbooks))
     readable = F.col("problem").isNull()
     _append(sources, "sheet_rows", rows.where(readable).drop("problem"))
     return rows.where(~readable).select("folder", "file_name", "problem")
@@ -42,11 +44,10 @@ def dropped_files(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HI
     )
 
 
-def _new(sources: Sources, files: DataFrame, table: str) -> DataFrame:
+def _not_yet_in(sources: Sources, table: str, id_column: str, files: DataFrame) -> DataFrame:
     if not Location(sources.spark, sources.uri(table)).names():
         return files
-    landed = sources.table(table)
-    known = landed.select(F.col(landed.columns[0]).alias("file_id")).distinct()
+    known = sources.table(table).select(F.col(id_column).alias("file_id")).distinct()
     return files.join(known, "file_id", "left_anti")
 
 

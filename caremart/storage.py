@@ -28,6 +28,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that fits a glob; the others never leave the JVM."""
+        file_system, glob = (self / pattern)._hadoop()
+        fitting = file_system.globStatus(glob)
+        return fitting[-1].getPath().getName() if fitting else None
+
     def create_folder(self) -> None:
         """Make sure that this folder exists."""
         file_system, path = self._hadoop()

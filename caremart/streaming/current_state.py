@@ -76,30 +76,34 @@ def stream_prescription_ingest(
 
 def keep_attendance(warehouse: Warehouse, appointments: DataFrame) -> DataStreamWriter:
     """The writer that folds any stream of appointments into ``PATIENT_ATTENDANCE``."""
-    counted = appointments.select(
-        "patient_id",
-        F.lit(1).alias("appointments"),
-        *[(F.col("status") == status).cast("int").alias(name) for name, status in OUTCOMES.items()],
-        F.struct("appointment_at", "appointment_id", "status").alias("latest"),
-    )
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        status = F.col("status")
+        return batch.select(
+            "patient_id",
+            F.lit(1).alias("appointments"),
+            *[(status == label).cast("int").alias(name) for name, label in OUTCOMES.items()],
+            F.struct("appointment_at", "appointment_id", status).alias("latest"),
+        )
 
     def combine(rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("appointments", *OUTCOMES)]
         return rows.groupBy("patient_id").agg(*totals, F.max("latest").alias("latest"))
 
-    return folding(warehouse, PATIENT_ATTENDANCE, counted, combine)
+    return folding(warehouse, PATIENT_ATTENDANCE, appointments, prepare, combine)
 
 
 def keep_chart(warehouse: Warehouse, chart_values: DataFrame) -> DataStreamWriter:
     """The writer that folds any stream of chart values into ``CURRENT_CHART``."""
 
+    def prepare(batch: DataFrame) -> DataFrame:
+        value = ["value_id", "recorded_at", "value_text", "value_number"]
+        return batch.select(*CURRENT_CHART.key, *value)
+
     def combine(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, CURRENT_CHART.key, "recorded_at", "value_id")
 
-    values = chart_values.select(
-        *CURRENT_CHART.key, "value_id", "recorded_at", "value_text", "value_number"
-    )
-    return folding(warehouse, CURRENT_CHART, values, combine)
+    return folding(warehouse, CURRENT_CHART, chart_values, prepare, combine)
 
 
 def keep_prescriptions(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:

@@ -42,19 +42,26 @@ def keep_arrival_audit(
     warehouse: Warehouse, events: DataFrame, encounters: DataFrame
 ) -> DataStreamWriter:
     """The writer that folds any stream of care events into ``ARRIVAL_AUDIT``."""
-    contracts = encounters.select("encounter_id", "contract_code")
-    delay = F.col("arrived_at") - F.col("recorded_at")
-    counted = events.join(contracts, "encounter_id", "left").select(
-        day_of("recorded_at").alias("day"),
-        F.zeroifnull("contract_code").alias("contract_code"),
-        F.lit(1).alias("events"),
-        *[(delay > F.lit(limit)).cast("int").alias(name) for name, limit in DELAYS.items()],
-        F.col("arrived_at").alias("last_arrived_at"),
-    )
+    totals = [
+        *[F.sum(name).alias(name) for name in ("events", *DELAYS)],
+        F.max("last_arrived_at").alias("last_arrived_at"),
+    ]
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        """Events are counted before their encounter is looked up, so a long one is no hot key."""
+        delay = F.col("arrived_at") - F.col("recorded_at")
+        return (
+            batch.groupBy("encounter_id", day_of("recorded_at").alias("day"))
+            .agg(
+                F.count("*").alias("events"),
+                *[F.count_if(delay > F.lit(limit)).alias(name) for name, limit in DELAYS.items()],
+                F.max("arrived_at").alias("last_arrived_at"),
+            )
+            .join(encounters.select("encounter_id", "contract_code"), "encounter_id", "left")
+            .fillna({"contract_code": 0})
+        )
 
     def combine(rows: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("events", *DELAYS)]
-        latest = F.max("last_arrived_at").alias("last_arrived_at")
-        return rows.groupBy(*ARRIVAL_AUDIT.key).agg(*totals, latest)
+        return rows.groupBy(*ARRIVAL_AUDIT.key).agg(*totals)
 
-    return folding(warehouse, ARRIVAL_AUDIT, counted, combine)
+    return folding(warehouse, ARRIVAL_AUDIT, events, prepare, combine)

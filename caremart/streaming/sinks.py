@@ -32,13 +32,15 @@ def fold_batch(
 
 
 def folding(
-    warehouse: Warehouse, table: Table, stream: DataFrame, combine: Transform
+    warehouse: Warehouse, table: Table, stream: DataFrame, prepare: Transform, combine: Transform
 ) -> DataStreamWriter:
-    """A writer that applies ``fold_batch`` to each batch of the stream."""
-    warehouse.declare(table, combine(without_rows(stream)).schema)
-    return checkpointed(
-        warehouse, table, stream, lambda rows, id_: fold_batch(warehouse, table, rows, combine, id_)
-    )
+    """A writer that brings each batch into the table's shape with ``prepare`` and folds it in."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(warehouse, table, prepare(batch), combine, batch_id)
+
+    warehouse.declare(table, combine(prepare(without_rows(stream))).schema)
+    return checkpointed(warehouse, table, stream, fold)
 
 
 def appending(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:

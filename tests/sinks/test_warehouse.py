@@ -69,7 +69,8 @@ def test_reading_a_window_opens_only_its_months(loaded):
 def test_append_keeps_repeats_and_append_new_does_not(loaded, frame):
     rows = [(1, JAN, "again"), (7, JAN, "new")]
     assert bag(loaded.append_new(FACT, frame(*rows))) == bag([*STORED, rows[1]])
-    assert bag(loaded.append(FACT, frame(*rows))) == bag([*STORED, rows[1], *rows])
+    loaded.append(FACT, frame(*rows))
+    assert bag(loaded.read(FACT)) == bag([*STORED, rows[1], *rows])
 
 
 def test_delete_keeps_rows_for_which_the_condition_is_unknown(loaded):
@@ -113,6 +114,20 @@ def test_the_second_of_two_concurrent_writers_fails(warehouse):
     assert Journal(warehouse.root / "log").latest == {"by": "first"}
 
 
+def test_the_newest_of_many_records_is_in_force(warehouse):
+    for number in range(12):
+        Journal(warehouse.root / "log").append({"number": number})
+    assert Journal(warehouse.root / "log").latest == {"number": 11}
+
+
+def test_empty_loads_add_no_folders(warehouse, frame):
+    table = Table("undated", key=("id",))
+    warehouse.merge(table, frame(*STORED))
+    warehouse.merge(table, frame())
+    warehouse.append(table, frame())
+    assert len(warehouse.folders(table)) == 1
+
+
 def test_other_columns_are_refused(loaded, frame):
     with pytest.raises(ValueError, match="the load brings"):
         loaded.merge(FACT, frame(*STORED).drop("text"))

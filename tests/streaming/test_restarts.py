@@ -70,3 +70,15 @@ def test_a_line_may_arrive_before_its_prescription_and_again_after_it(
 
     pairs = dispensing.stream_dispensing_match(spark, history, warehouse_dir)
     assert bag(pairs.select("detail_id", "delay_minutes")) == bag([(1, 30 * 24 * 60)])
+
+
+def test_a_backfill_loses_nothing_when_one_feed_runs_months_ahead(spark, source_of):
+    """Tied times leave the lines' second delivery empty while the formulations move on."""
+    formulations = [dict(drug_code=5, recorded_at=at(f"2023-0{n}-01")) for n in range(1, 10)]
+    lines = [
+        dict(drug_code=5, status="DP", requested_at=at(moment))
+        for moment in ["2023-01-02"] * 8 + ["2023-01-03"]
+    ]
+    source = source_of(formulations=formulations, dispensations=lines)
+    pairs = dispensing.stream_dispensing_match(spark, source, state_partitions=1)
+    assert bag(pairs.select("formulation_id", "detail_id")) == bag((1, n) for n in range(1, 10))

@@ -39,10 +39,10 @@ def test_run_passes_settings_and_writes_the_result(spark, source_of, tmp_path):
     assert bag(spark.read.parquet(output).select("wait_days")) == bag([(9,), (8,)])
 
 
-@pytest.mark.parametrize("extra", [["--look-back", "15"], ["--set", "unknown=1"]])
-def test_arguments_that_a_job_does_not_take_are_refused(extra):
+@pytest.mark.parametrize("extra", ["--show 1 --look-back 15", "--show 1 --set unknown=1", ""])
+def test_arguments_that_do_not_suit_the_job_are_refused(extra):
     with pytest.raises(SystemExit):
-        main(["run", "longest_waits_top", "--source", "anywhere", *extra])
+        main(["run", "longest_waits_top", "--source", "anywhere", *extra.split()])
 
 
 def test_land_adds_dropped_files_to_the_sources(spark, tmp_path):
