@@ -13,6 +13,7 @@ from caremart.plans.records import (
     chart_values,
     encounters_started,
     events_of,
+    first_principal_diagnosis,
     with_action_and_specialty,
 )
 from caremart.sinks import Table, Warehouse
@@ -43,10 +44,9 @@ def scale_totals_fact(
     """
     sources = Sources(spark, source_dir)
     events = events_of(sources, encounters_started(sources, window))
-    principal = F.filter("diagnoses", lambda diagnosis: diagnosis["is_principal"])
     rows = (
         with_action_and_specialty(sources, events)
-        .withColumn("diagnosis_code", F.get(F.array_compact(principal["diagnosis_code"]), 0))
+        .withColumn("diagnosis_code", first_principal_diagnosis())
         .join(barthel_per_event(sources), "event_id")
         .select("event_id", "patient_id", "recorded_at", "answers", "total", "diagnosis_code")
     )

@@ -16,15 +16,11 @@ from caremart.plans.records import (
     encounters_under,
     events_of,
     full_name,
+    of_real_patients,
     people_as,
     with_action_and_specialty,
 )
-from caremart.plans.vocabulary import (
-    HOME_CARE_CONTRACTS,
-    SPECIALIST_CONTRACTS,
-    TEST_PATIENT,
-    CodeList,
-)
+from caremart.plans.vocabulary import HOME_CARE_CONTRACTS, SPECIALIST_CONTRACTS, CodeList
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.time_window import ALL_HISTORY, TimeWindow
@@ -62,9 +58,9 @@ def consultation_fact_load(
     """
     sources = Sources(spark, source_dir)
     events = _events_under(sources, contracts, window, "contract_code")
-    consultations = with_action_and_specialty(
-        sources, events.where(F.col("patient_id") != TEST_PATIENT)
-    ).join(people_as(sources, "patient", "document_number"), "patient_id")
+    patients = people_as(sources, "patient", "document_number")
+    named = with_action_and_specialty(sources, of_real_patients(events))
+    consultations = named.join(patients, "patient_id")
     analyses = _distinct_texts(sources, ANALYSIS_FIELDS["medical"], "analysis")
     rows = _with_analysis(consultations, analyses, ["event_id"], _own_analysis()).select(
         "event_id",

@@ -124,11 +124,17 @@ def professional_specialties_load(
 
 
 def patient_contact_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Number all persons and list how to reach them and which part of town they live in.
+    """Number all persons and list how to reach them and which part of town they live in."""
+    details = contact_details(Sources(spark, source_dir))
+    numbered = with_row_number(details, keys=[], order=["user_id"], number="line_no")
+    return numbered.select("user_id", "line_no", *details.columns[1:])
+
+
+def contact_details(sources: Sources) -> DataFrame:
+    """Each person's user_id, best phone numbers, e-mail and part of town.
 
     Place names read 'neighbourhood - locality', and a neighbourhood may itself contain a dash.
     """
-    sources = Sources(spark, source_dir)
     name = F.col("name")
     places = sources.codes("place", "name").select(
         "place_code",
@@ -145,11 +151,7 @@ def patient_contact_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("phone", _contact("TELF")).alias("phone"),
         _contact("EMAIL").alias("email"),
     )
-    return (
-        with_row_number(contacts, keys=[], order=["user_id"], number="line_no")
-        .join(places, "place_code", "left")
-        .select("user_id", "line_no", "mobile", "phone", "email", *places.columns[1:])
-    )
+    return contacts.join(places, "place_code", "left").drop("place_code")
 
 
 def _contact(kind: str) -> Column:

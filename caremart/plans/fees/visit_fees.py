@@ -19,7 +19,7 @@ SHARED_THERAPY_VISITS = Table("fact_home_therapy_visit", dated_by="recorded_at")
 PAY_TYPES = {"T": "Minutos", "V": "Valor", "P": "Porcentaje"}
 SLOT_ROLES = {"Principal": "professional_id", "Especialista Asistente": "assistant_id"}
 AT_HOME_LOCATIONS = (5, 77, 79, 81)
-# The contract whose therapy visits go to a second store, and the forms that are not sessions.
+# The contract whose therapy visits go to a second store, and the actions left out of it.
 SHARED_CONTRACT = 57
 UNSHARED_ACTIONS = (255, 665)
 
@@ -59,8 +59,8 @@ def home_visit_fees(
 ) -> DataFrame:
     """Price each visit to a patient's home with its practitioner's active fee at that moment.
 
-    The therapy visits of ``SHARED_CONTRACT`` are marked ``copied`` and also kept in a second store
-    for the team that runs that contract. By default that store is the same warehouse.
+    The therapy visits of ``SHARED_CONTRACT`` are marked ``copied`` and also kept in a second store,
+    which by default is the same warehouse.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     visits = sources.table("care_events").where(

@@ -59,10 +59,13 @@ def orders_by_encounter(sources: Sources, formulations: DataFrame) -> DataFrame:
 def medical_visit_due(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each home admission's length and last medical visit; the next is due a month later."""
     sources = Sources(spark, source_dir)
-    admissions = with_last_visit(
-        home_admissions(sources), medical_visits(sources), day_of("recorded_at").alias("visit_on")
-    )
-    return admissions.select(
+    return visit_schedule(sources, home_admissions(sources))
+
+
+def visit_schedule(sources: Sources, admissions: DataFrame) -> DataFrame:
+    """The rows of ``medical_visit_due`` for some admissions."""
+    visit_on = day_of("recorded_at").alias("visit_on")
+    return with_last_visit(admissions, medical_visits(sources), visit_on).select(
         "encounter_id",
         month_name("month").alias("month_name"),
         calendar_days("started_at", "discharged_at").alias("stay_days"),
@@ -111,13 +114,19 @@ def active_home_patients(
         .where(F.col("visit_id").isNotNull() & F.lower("destination").rlike(STAYING_AT_HOME))
     )
     once_each = latest_per_key(at_home, ACTIVE_HOME_PATIENTS.key, -F.col("encounter_id"))
-    rows = once_each.join(_referrals(sources), "encounter_id", "left")
+    rows = once_each.join(referrals(sources), "encounter_id", "left")
     return Warehouse(spark, warehouse_dir).merge(ACTIVE_HOME_PATIENTS, rows)
 
 
 def follow_up_note_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pick each home admission's last phone follow-up note, or else a general doctor's last."""
     sources = Sources(spark, source_dir)
+    admissions = home_admissions(sources).select("encounter_id")
+    return admissions.join(follow_up_notes(sources), "encounter_id", "left")
+
+
+def follow_up_notes(sources: Sources) -> DataFrame:
+    """The chosen note of each encounter that has one, with its ``origin``."""
     action = F.col("action_code")
     by_phone = action == PHONE_FOLLOW_UP
     by_doctor = action.isin(*NOTE_ACTIONS) & (F.col("specialty_code") == GENERAL_MEDICINE)
@@ -127,11 +136,10 @@ def follow_up_note_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("origin", F.when(by_phone, "phone").otherwise("doctor"))
         .select("encounter_id", "origin", "event_id", "note")
     )
-    chosen = latest_per_key(notes, ["encounter_id"], F.col("origin") == "phone", "event_id")
-    return home_admissions(sources).select("encounter_id").join(chosen, "encounter_id", "left")
+    return latest_per_key(notes, ["encounter_id"], F.col("origin") == "phone", "event_id")
 
 
-def _referrals(sources: Sources) -> DataFrame:
+def referrals(sources: Sources) -> DataFrame:
     """The consultations ordered in each encounter; the names are bounded by the product list."""
     consultations = sources.codes("product", "name").where(F.lower("name").contains("consulta"))
     ordered = sources.table("formulations").join(consultations, "product_code")

@@ -40,7 +40,12 @@ def home_care_master_sheet(
     admission or visit before it is joined, so more service columns cost no more joins.
     """
     sources = Sources(spark, source_dir)
-    admissions = home_admissions(sources, TimeWindow.month(month))
+    rows = master_lines(sources, home_admissions(sources, TimeWindow.month(month)), services)
+    return Warehouse(spark, warehouse_dir).merge(MASTER_SHEET, rows)
+
+
+def master_lines(sources: Sources, admissions: DataFrame, services: Mapping[str, str]) -> DataFrame:
+    """The master sheet's lines for the admissions of some whole months."""
     care = sources.table("care_events").where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
     cared_for = (
         admissions.join(people_as(sources, "patient", "birth_date"), "patient_id")
@@ -54,7 +59,7 @@ def home_care_master_sheet(
         .join(barthel_per_event(sources), "event_id", "left")
         .join(_conditions_per_visit(sources), "event_id", "left")
     )
-    rows = with_last_visit(lines, visits, "total", *_conditions()).select(
+    return with_last_visit(lines, visits, "total", *_conditions()).select(
         "encounter_id",
         "month",
         "line_no",
@@ -65,7 +70,6 @@ def home_care_master_sheet(
         *[or_default(f"visit.{name}", False).alias(name) for name in _conditions()],
         *[F.zeroifnull(name).alias(name) for name in _service_columns(services)],
     )
-    return Warehouse(spark, warehouse_dir).merge(MASTER_SHEET, rows)
 
 
 def _age_band() -> Column:

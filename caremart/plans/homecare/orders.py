@@ -26,6 +26,7 @@ SPECIALIST_PRODUCTS = {
     "890464": "physiatry",
 }
 SPECIALIST_ACTIONS = {"HCC047": "neurology", "HCC088": "physiatry"}
+SPECIALTIES = sorted(set(SPECIALIST_ACTIONS.values()))
 
 
 def encounter_medication_slots(spark: SparkSession, source_dir: str, slots: int = 3) -> DataFrame:
@@ -65,6 +66,11 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
     with many of both never has each admission compared with each visit.
     """
     sources = Sources(spark, source_dir)
+    return specialist_follow_through(sources, home_admissions(sources))
+
+
+def specialist_follow_through(sources: Sources, admissions: DataFrame) -> DataFrame:
+    """The rows of ``specialist_visits_after_order`` for some admissions."""
     legal_code = F.col("legal_code")
     products = _labelled(
         sources, "product", label_by_value(legal_code, SPECIALIST_PRODUCTS).alias("specialty")
@@ -78,9 +84,8 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
         .agg(F.sum("quantity").alias("ordered"), F.max("recorded_at").alias("moment"))
     )
     timeline = ["patient_id", "month", "specialty"]
-    admissions = (
-        home_admissions(sources)
-        .withColumn("specialty", F.explode(F.lit(list(SPECIALIST_ACTIONS.values()))))
+    last_orders = (
+        admissions.withColumn("specialty", F.explode(F.lit(SPECIALTIES)))
         .join(orders, ["encounter_id", "specialty"], "left")
         .select(*timeline, "moment", F.lit(0).alias("is_visit"), "encounter_id", "ordered")
     )
@@ -91,7 +96,7 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
         .select(*timeline, "moment", F.lit(1).alias("is_visit"), "event_id")
     )
     # An admission without an order sorts last, and one that ties with a visit sorts before it.
-    latest_first = stack([admissions, visits]).withColumns(
+    latest_first = stack([last_orders, visits]).withColumns(
         {"no_order": F.col("moment").isNull(), "countdown": -epoch_micros(F.col("moment"))}
     )
     counted = with_preceding(

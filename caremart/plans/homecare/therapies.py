@@ -16,9 +16,10 @@ from caremart.plans.records import (
     encounters_under,
     events_of,
     full_name,
+    of_real_patients,
     people_as,
 )
-from caremart.plans.vocabulary import TEST_PATIENT, THERAPIES, CodeList
+from caremart.plans.vocabulary import THERAPIES, CodeList
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE, prevailing
@@ -52,7 +53,7 @@ def therapy_ordered_vs_executed(
     sources = Sources(spark, source_dir)
     events = (
         events_of(sources, encounters_under(sources, contracts))
-        .where(F.col("patient_id") != TEST_PATIENT)
+        .transform(of_real_patients)
         .join(sources.codes("action", "category"), "action_code")
     )
     orders = (

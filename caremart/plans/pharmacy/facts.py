@@ -105,7 +105,6 @@ def cancelled_dispensing_delete(
 
 def prescribed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the formulation fact that were recorded within the window."""
-    dose = nearest_int(F.col("dose")).cast("string")
     return (
         sources.table("formulations")
         .where((F.col("drug_code") != 0) & window.holds("recorded_at"))
@@ -120,7 +119,7 @@ def prescribed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
             "drug_code",
             "drug",
             "recorded_at",
-            F.concat_ws(" ", or_default(dose, ""), or_default("periodicity", "")).alias("dosing"),
+            dosing_text(),
             "route",
             F.zeroifnull("treatment_days").alias("treatment_days"),
             "quantity",
@@ -130,6 +129,12 @@ def prescribed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     )
 
 
+def dosing_text() -> Column:
+    """A formulation's whole dose and periodicity, such as '2 cada 8 horas'."""
+    dose = nearest_int(F.col("dose")).cast("string")
+    return F.concat_ws(" ", or_default(dose, ""), or_default("periodicity", "")).alias("dosing")
+
+
 def dispensed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the dispensing fact that were requested within the window."""
     return (

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import month_of, nth_weekday_back
 from caremart.plans.records import encounters_under, events_of
-from caremart.plans.vocabulary import CodeList
+from caremart.plans.vocabulary import PHARMACY_CONTRACTS, CodeList
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.time_window import Moment, TimeWindow
 
 RECONCILIATION_REPORT = Table("reports/dispensing_reconciliation", dated_by="month", format="csv")
 
-PHARMACY_CONTRACTS = (44, 45, 46, 47)
 # A drug handed out early in a month may have been prescribed this many working days before it.
 LOOK_BACK_WEEKDAYS = 3
 

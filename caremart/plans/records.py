@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.ranking import latest_per_key
-from caremart.plans.vocabulary import COMPANY_DOCUMENT, CodeList, parse_codes
+from caremart.plans.vocabulary import COMPANY_DOCUMENT, TEST_PATIENT, CodeList, parse_codes
 from caremart.sources import Sources
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -97,6 +97,17 @@ def events_of(sources: Sources, encounters: DataFrame, *encounter_columns: str)
     return events.join(encounters.select("encounter_id", *encounter_columns), "encounter_id")
 
 
+def of_real_patients(events: DataFrame) -> DataFrame:
+    """The events that are not the test patient's."""
+    return events.where(F.col("patient_id") != TEST_PATIENT)
+
+
+def first_principal_diagnosis() -> Column:
+    """The code of the first diagnosis that an event lists as principal."""
+    principal = F.filter("diagnoses", lambda diagnosis: diagnosis["is_principal"])
+    return F.get(F.array_compact(principal["diagnosis_code"]), 0)
+
+
 def with_action_and_specialty(sources: Sources, events: DataFrame) -> DataFrame:
     """The events whose action and specialty are both known, with the two names."""
     with_action = events.join(sources.codes("action", action="name"), "action_code")

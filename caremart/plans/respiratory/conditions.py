@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import age_in_years, day_of
 from caremart.operators.joins import attach
-from caremart.plans.records import listed_diagnoses, people_as
+from caremart.plans.records import listed_diagnoses, of_real_patients, people_as
 from caremart.plans.respiratory.membership import (
     PATIENT_MONTH,
     programme_events,
@@ -15,7 +15,7 @@ from caremart.plans.respiratory.membership import (
 )
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.time_window import ALL_HISTORY, Moment, TimeWindow
+from caremart.time_window import Moment, TimeWindow
 
 MONTHLY_DIAGNOSES = Table("programme_diagnosis", key=PATIENT_MONTH, dated_by="month")
 
@@ -36,8 +36,8 @@ def monthly_principal_diagnosis(
 
     A diagnosis marked principal represents the month; without one, any of them may.
     """
-    window = TimeWindow.months(first_month, last_month)
-    rows = monthly_diagnoses(Sources(spark, source_dir), window)
+    sources, window = Sources(spark, source_dir), TimeWindow.months(first_month, last_month)
+    rows = monthly_diagnoses(sources, programme_events(sources).where(window.holds("recorded_at")))
     return Warehouse(spark, warehouse_dir).merge(MONTHLY_DIAGNOSES, rows)
 
 
@@ -48,10 +48,15 @@ def comorbidity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     month takes its highest score.
     """
     sources = Sources(spark, source_dir)
+    return monthly_comorbidity(sources, programme_events(sources))
+
+
+def monthly_comorbidity(sources: Sources, events: DataFrame) -> DataFrame:
+    """The greatest age and comorbidity score among each month's consultations."""
     # As one value, this key gets a shuffle of its own that spreads a long encounter over its days.
     encounter_day = F.struct("encounter_id", day_of("recorded_at")).alias("encounter_day")
     burden = (
-        listed_diagnoses(programme_events(sources, with_test_patient=True))
+        listed_diagnoses(events)
         .join(sources.codes("diagnosis", "weight").dropna(), "diagnosis_code")
         .select(encounter_day, "diagnosis_code", "weight")
         .distinct()
@@ -60,7 +65,7 @@ def comorbidity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     # Age only grows, so the last consultation of a day stands for all of that day's.
     consultation_days = (
-        with_consultation_flag(sources, programme_events(sources))
+        with_consultation_flag(sources, of_real_patients(events))
         .where("is_consultation")
         .groupBy(*PATIENT_MONTH, encounter_day)
         .agg(F.max("recorded_at").alias("last_seen_at"))
@@ -78,7 +83,7 @@ def comorbidity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def monthly_diagnoses(sources: Sources, window: TimeWindow = ALL_HISTORY) -> DataFrame:
+def monthly_diagnoses(sources: Sources, events: DataFrame) -> DataFrame:
     """The rows of the monthly summary; the names gathered are bounded by the code list."""
     respiratory = sources.codes("diagnosis", "name", "legal_code", "category", "weight").where(
         (F.col("category") == RESPIRATORY_GROUP) & F.col("weight").isNotNull()
@@ -86,7 +91,7 @@ def monthly_diagnoses(sources: Sources, window: TimeWindow = ALL_HISTORY) -> Dat
     principal_code = F.max(F.when(F.col("is_principal"), F.col("legal_code")))
     names = F.sort_array(F.collect_set("name"))
     return (
-        listed_diagnoses(programme_events(sources).where(window.holds("recorded_at")))
+        listed_diagnoses(of_real_patients(events))
         .join(respiratory, "diagnosis_code")
         .groupBy(*PATIENT_MONTH)
         .agg(

@@ -11,7 +11,7 @@ from caremart.functions.text import trimmed
 from caremart.operators.frames import each
 from caremart.operators.monthly import fill_month_gaps
 from caremart.operators.ranking import latest_where
-from caremart.plans.records import ChartFields, chart_values
+from caremart.plans.records import ChartFields, chart_values, of_real_patients
 from caremart.plans.respiratory.membership import PATIENT_MONTH, programme_events
 from caremart.sources import Sources
 
@@ -37,11 +37,12 @@ def programme_month_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     The month's most complete event prevails, and what it lacks is taken from neighbouring months
     of the same patient. Entry into rehabilitation happens once, and shows only in its own month.
     """
-    monthly = monthly_follow_up(Sources(spark, source_dir))
+    sources = Sources(spark, source_dir)
+    monthly = monthly_follow_up(sources, programme_events(sources))
     return fill_month_gaps(monthly, ["patient_id"], FOLLOW_UP_FINDINGS).drop("observed")
 
 
-def monthly_follow_up(sources: Sources) -> DataFrame:
+def monthly_follow_up(sources: Sources, events: DataFrame) -> DataFrame:
     """The prevailing event of each month in which a programme patient has any."""
     form = (
         chart_values(sources, *FOLLOW_UP_FIELDS.values())
@@ -61,7 +62,7 @@ def monthly_follow_up(sources: Sources) -> DataFrame:
     entered_at = F.when(F.col("action_code") == REHABILITATION_ENTRY, F.col("recorded_at"))
     first_entry = F.min("entered_at").over(Window.partitionBy("patient_id"))
     return (
-        programme_events(sources)
+        of_real_patients(events)
         .join(form, "event_id", "left")
         .groupBy(*PATIENT_MONTH)
         .agg(record.alias("record"), F.min(entered_at).alias("entered_at"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import month_of, months_through
-from caremart.plans.records import encounters_under, events_of
-from caremart.plans.vocabulary import SPECIALIST_CONTRACTS, TEST_PATIENT
+from caremart.plans.records import encounters_under, events_of, of_real_patients
+from caremart.plans.vocabulary import SPECIALIST_CONTRACTS
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.storage import materialize
@@ -22,11 +22,9 @@ PROGRAMME_PLAN = 10
 MONTHS_KEPT_ACTIVE = 2
 
 
-def programme_events(sources: Sources, with_test_patient: bool = False) -> DataFrame:
+def programme_events(sources: Sources) -> DataFrame:
     """The events under the programme's contract and plan, with their ``month``."""
     events = events_of(sources, sources.table("encounters").where(_in_programme()))
-    if not with_test_patient:
-        events = events.where(F.col("patient_id") != TEST_PATIENT)
     return events.withColumn("month", month_of("recorded_at"))
 
 
@@ -45,8 +43,8 @@ def active_patient_calendar(
 ) -> DataFrame:
     """Flag each programme patient as active or not in every month of the programme's life.
 
-    The insurer pays per active patient: one who saw a specialist, under any of its contracts, in
-    that month or the two before.
+    A patient is active if they had a consultation, under any of the specialist contracts, in that
+    month or the two before.
     """
     calendar = activity_calendar(Sources(spark, source_dir))
     rows = calendar.where(TimeWindow.months(first_month).holds("month"))
@@ -59,7 +57,7 @@ def activity_calendar(sources: Sources) -> DataFrame:
     events = events_of(sources, encounters, "contract_code", "plan_code")
     month = month_of("recorded_at")
     patients = materialize(
-        with_consultation_flag(sources, events.where(F.col("patient_id") != TEST_PATIENT))
+        with_consultation_flag(sources, of_real_patients(events))
         .groupBy("patient_id")
         .agg(
             F.min(F.when(_in_programme(), month)).alias("first"),

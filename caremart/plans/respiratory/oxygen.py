@@ -60,7 +60,8 @@ def oxygen_therapy_monthly(
     The oxygen form is trusted most, then the order, then the care plan. A prescription stands
     until it is changed, so months without news take it from their neighbours.
     """
-    rows = monthly_oxygen(Sources(spark, source_dir))
+    sources = Sources(spark, source_dir)
+    rows = monthly_oxygen(sources, programme_events(sources))
     return Warehouse(spark, warehouse_dir).merge(MONTHLY_OXYGEN, rows)
 
 
@@ -115,7 +116,7 @@ def fill_missing_hours(warehouse: Warehouse, plans: DataFrame) -> DataFrame:
     return warehouse.update(PLANNED_OXYGEN, changes)
 
 
-def monthly_oxygen(sources: Sources) -> DataFrame:
+def monthly_oxygen(sources: Sources, events: DataFrame) -> DataFrame:
     """Reduce all statements about oxygen to one row per patient and month, and fill the gaps."""
 
     def latest(source: str) -> Column:
@@ -123,7 +124,7 @@ def monthly_oxygen(sources: Sources) -> DataFrame:
 
     advice = F.col("advice")
     monthly = (
-        _oxygen_statements(sources)
+        _oxygen_statements(sources, events)
         .groupBy(*PATIENT_MONTH)
         .agg(
             latest("hours").alias("hours"),
@@ -139,7 +140,7 @@ def monthly_oxygen(sources: Sources) -> DataFrame:
     return fill_month_gaps(monthly, ["patient_id"], ["hours", "device"])
 
 
-def _oxygen_statements(sources: Sources) -> DataFrame:
+def _oxygen_statements(sources: Sources, events: DataFrame) -> DataFrame:
     """Every form value, order and care plan of a programme event that speaks of oxygen."""
 
     def statement(source: Column | str, identifier: str, text: Column) -> list[Column]:
@@ -162,7 +163,6 @@ def _oxygen_statements(sources: Sources) -> DataFrame:
         .select("event_id", *statement("order", "formulation_id", F.lower("annotations")))
         .where(mentions_oxygen(F.col("text")))
     )
-    events = programme_events(sources, with_test_patient=True)
     plans = events.select(*PATIENT_MONTH, *statement("plan", "event_id", F.lower("care_plan")))
     from_events = (
         form_values.unionByName(orders)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from caremart.operators.monthly import carried_forward
 from caremart.operators.ranking import latest_where
+from caremart.plans.records import of_real_patients
 from caremart.plans.respiratory.conditions import (
     MONTHLY_DIAGNOSES,
-    comorbidity_index,
+    monthly_comorbidity,
     monthly_diagnoses,
 )
 from caremart.plans.respiratory.findings import mined_findings, monthly_follow_up
@@ -22,6 +23,7 @@ from caremart.plans.respiratory.membership import (
 from caremart.plans.respiratory.oxygen import MONTHLY_OXYGEN, monthly_oxygen, oxygen_hours_change
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
+from caremart.storage import materialize
 
 COMORBIDITY = Table("programme_comorbidity", key=PATIENT_MONTH)
 FOLLOW_UP = Table("programme_follow_up", key=PATIENT_MONTH)
@@ -40,14 +42,15 @@ def respiratory_programme_run(
     only in their own month. The follow-up form is trusted over what was mined from notes.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    events = materialize(programme_events(sources).drop("note", "social_diagnosis"))
     views = warehouse.merge_all(
         {
             ACTIVITY_CALENDAR: activity_calendar(sources),
-            MONTHLY_DIAGNOSES: monthly_diagnoses(sources),
-            MONTHLY_OXYGEN: monthly_oxygen(sources),
-            COMORBIDITY: comorbidity_index(spark, source_dir),
-            FOLLOW_UP: monthly_follow_up(sources),
-            NOTE_FINDINGS: _monthly_note_findings(sources),
+            MONTHLY_DIAGNOSES: monthly_diagnoses(sources, events),
+            MONTHLY_OXYGEN: monthly_oxygen(sources, events),
+            COMORBIDITY: monthly_comorbidity(sources, events),
+            FOLLOW_UP: monthly_follow_up(sources, events),
+            NOTE_FINDINGS: _monthly_note_findings(events),
             OXYGEN_CHANGE: oxygen_hours_change(spark, source_dir),
         }
     )
@@ -57,9 +60,9 @@ def respiratory_programme_run(
     return warehouse.replace(PROGRAMME, _patient_months(joined))
 
 
-def _monthly_note_findings(sources: Sources) -> DataFrame:
+def _monthly_note_findings(events: DataFrame) -> DataFrame:
     """The grades last written in each month's notes, and the flags any of them raised."""
-    notes = mined_findings(programme_events(sources), *PATIENT_MONTH, "recorded_at", "event_id")
+    notes = mined_findings(of_real_patients(events), *PATIENT_MONTH, "recorded_at", "event_id")
     grades = [
         latest_where(F.col(name).isNotNull(), name, "recorded_at", "event_id").alias(name)
         for name in ("gold", "dyspnoea")

@@ -9,7 +9,7 @@ from caremart.plans.dimensions.workbook_patients import patient_dim_upsert
 from caremart.plans.fees.primary_care import primary_care_fee_statement
 from caremart.sql_files import has_specification
 from caremart.time_window import ALL_HISTORY, TimeWindow
-from tests.support import assert_meets_specification, bag, day, run_selected, sheet
+from tests.support import assert_meets_specification, bag, run_selected, sheet
 
 PARTS = (TimeWindow.of("2023-10-15 12:00"), TimeWindow.of(end="2023-10-15 12:00"))
 JOBS = all_jobs()
@@ -65,8 +65,8 @@ def test_two_windows_equal_one_full_load(name, loads_in_parts, source):
 @pytest.mark.parametrize("name", MONTHLY_JOBS)
 def test_a_month_is_loaded_alone_and_again(name, loads_of_a_month):
     alone, everything, again = loads_of_a_month[name].result()
-    dated_by = "month" if "month" in everything[0] else "day"
-    february = [row for row in everything if row[dated_by].replace(day=1) == day("2024-02-01")]
+    dated_by = next(name for name in ("month", "day", "prescribed_at") if name in everything[0])
+    february = [row for row in everything if str(row[dated_by]).startswith("2024-02")]
     assert february and bag(alone) == bag(february)
     assert bag(again) == bag(everything)
 

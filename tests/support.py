@@ -87,14 +87,21 @@ def bag(rows):
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_meets_specification(job, source_dir, columns, rows):
+def specified_rows(job, source_dir):
+    """The column names and rows that DuckDB gets from the job's SQL."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
     expected = connection.sql(specification(job))
-    assert columns == expected.columns
-    found, wanted = bag(rows), bag(expected.fetchall())
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    return expected.columns, expected.fetchall()
+
+
+def assert_meets_specification(job, source_dir, columns, rows):
+    expected_columns, expected_rows = specified_rows(job, source_dir)
+    assert columns == expected_columns
+    found, wanted = bag(rows), bag(expected_rows)
+    surplus, missing = list(found - wanted), list(wanted - found)
+    assert not surplus and not missing, f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
 
 
 def run_selected(request, test, run):
