@@ -51,7 +51,12 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     elif not (options.output or options.show):
         raise ValueError("this job stores nothing, so it needs --output or --show")
     if (window := _window(options)) != ALL_HISTORY:
-        offers = {"window": window, "landed": window, "windows": [window]}
+        offers = {
+            "window": window,
+            "landed": window,
+            "windows": [window],
+            "reloads": [(window, ALL_HISTORY)],
+        }
         taken = {name: value for name, value in offers.items() if name in signature.parameters}
         if not taken:
             raise ValueError("this job takes no time window")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,13 +54,12 @@ def top_with_ties(rows: DataFrame, score: str, places: int, rank: str) -> DataFr
     """
     counts = rows.where(F.col(score).isNotNull()).groupBy(score).count()
     best = counts.orderBy(F.desc(score)).limit(places)
-    ladder = best.select(F.sort_array(F.collect_list(F.struct(score, "count")), False).alias("all"))
-    better = F.aggregate(
-        F.slice("all.count", 1, F.col("pos")), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n
-    )
+    steps = F.sort_array(F.collect_list(F.struct(score, "count")), asc=False)
+    better = F.aggregate(F.slice("steps.count", 1, "at"), F.lit(0).cast("bigint"), operator.add)
     ranks = (
-        ladder.select("all", F.posexplode("all"))
-        .select(f"col.{score}", (better + 1).alias(rank))
+        best.select(steps.alias("steps"))
+        .select("steps", F.posexplode("steps").alias("at", "step"))
+        .select(f"step.{score}", (better + 1).alias(rank))
         .where(F.col(rank) <= places)
     )
     return rows.join(F.broadcast(ranks), score).select(*rows.columns, rank)

@@ -44,9 +44,9 @@ def event_window_reload(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = Sources(spark, source_dir).table("care_events")
-    for load_no, reload in enumerate(reloads, first_load_no):
-        rows = events.where(reload.arrived.holds("arrived_at")).select(
+    for load_no, (recorded, arrived) in enumerate(reloads, first_load_no):
+        rows = events.where(arrived.holds("arrived_at")).select(
             "event_id", "patient_id", "recorded_at", F.lit(load_no).alias("load_no")
         )
-        warehouse.replace_window(EVENT_REGISTER, rows, reload.recorded)
+        warehouse.replace_window(EVENT_REGISTER, rows, recorded)
     return warehouse.read(EVENT_REGISTER)

@@ -71,6 +71,10 @@ class Warehouse:
         """Replace the table's staging table by ``rows`` and return them as staged."""
         return self._restaged(table, rows).read()
 
+    def staged(self, table: Table) -> DataFrame:
+        """The rows in the table's staging table, for a look at a load that has been paused."""
+        return self._staging(table).read()
+
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage ``rows``, one per key, then merge them: new keys are added, others replaced."""
         self._restaged(table, rows)

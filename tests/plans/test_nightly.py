@@ -55,3 +55,10 @@ def test_a_drifted_source_stops_the_night_before_anything_is_loaded(sources, war
     with pytest.raises(SchemaDriftError):
         run_pending_loads(sources, warehouse, NIGHT)
     assert not warehouse.exists(LOADS[0].target)
+
+
+def test_a_paused_run_has_staged_its_table_but_not_merged_it(sources, warehouse):
+    events = LOADS[2].target
+    finished = run_pending_loads(sources, warehouse, NIGHT, pause_after_staging=events.name)
+    assert list(finished) == ["dim_person", "fact_encounter"]
+    assert warehouse.staged(events).count() == 1 and not warehouse.exists(events)
