@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import day_of, elapsed_minutes
+from caremart.functions.dates import day_of, elapsed_days
 from caremart.operators.frames import literal_table
 from caremart.operators.joins import attach
 from caremart.plans.vocabulary import ATTENDED, MISSED
@@ -84,12 +84,18 @@ def with_features(appointments: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. One blank example of each outcome keeps it defined on a very short history."""
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").alias("missed"), F.array_repeat(F.lit(0.0), len(_features())).alias("features")
+    """Fit the model on the distinct examples, each weighted by how often it occurs.
+
+    The features take few values, so the optimiser's passes cost the same for any length of history.
+    One blank example of each outcome keeps the model defined on a very short one.
+    """
+    blanks = [(outcome, [0.0] * len(_features())) for outcome in (0, 1)]
+    training = examples.select("missed", "features").unionByName(
+        literal_table(examples.sparkSession, blanks, "missed int, features array<double>")
     )
-    training = examples.select("missed", "features").unionByName(blanks)
-    return LogisticRegression(labelCol="missed", regParam=0.01).fit(_vectorised(training))
+    weighted = materialize(training.groupBy("missed", "features").count())
+    learner = LogisticRegression(labelCol="missed", weightCol="count", regParam=0.01)
+    return learner.fit(_vectorised(weighted))
 
 
 def score(examples: DataFrame, model_uri: str) -> DataFrame:
@@ -100,7 +106,7 @@ def score(examples: DataFrame, model_uri: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    lead_days = elapsed_minutes(F.col("assigned_at"), F.col("appointment_at")) / (24 * 60)
+    lead_days = elapsed_days(F.col("assigned_at"), F.col("appointment_at"))
     missed = F.zeroifnull("missed_before") + ASSUMED_MISSED
     attended = F.zeroifnull("attended_before") + ASSUMED_ATTENDED
     return {
@@ -108,7 +114,7 @@ def _features() -> dict[str, Column]:
         "lead_unusual": lead_days > LEAD_DAYS_UNUSUAL,
         "lead_unknown": lead_days.isNull() | (lead_days < 0),
         "remote": F.col("is_telemedicine"),
-        "log_odds_of_missing_so_far": F.log(missed / attended),
+        "log_odds_of_missing_so_far": F.round(F.log(missed / attended), 1),
     }
 
 

@@ -6,6 +6,7 @@ import io
 import posixpath
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from caremart.sources.tables import SCHEMAS
 
+_BATCH_ROWS = 10_000
 _UNREADABLE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError)
 
 
@@ -28,15 +30,19 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     schema = StructType.fromDDL(f"{SCHEMAS['sheet_rows']}, problem string")
     arrow_schema = to_arrow_schema(schema)
 
+    def in_batches(upload: dict, content: bytes) -> list[pa.RecordBatch]:
+        """Nothing is passed on before the whole workbook has proved readable."""
+        try:
+            rows = (upload | row for row in _rows(ZipFile(io.BytesIO(content))))
+            chunks = iter(lambda: list(islice(rows, _BATCH_ROWS)), [])
+            return [pa.RecordBatch.from_pylist(chunk, arrow_schema) for chunk in chunks]
+        except _UNREADABLE as error:
+            return [pa.RecordBatch.from_pylist([upload | {"problem": repr(error)}], arrow_schema)]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for upload in batch.to_pylist():
-                content = upload.pop("content")
-                try:
-                    rows = [upload | row for row in _rows(ZipFile(io.BytesIO(content)))]
-                except _UNREADABLE as error:
-                    rows = [upload | {"problem": repr(error)}]
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                yield from in_batches(upload, upload.pop("content"))
 
     return files.withColumnRenamed("file_id", "upload_id").mapInArrow(read, schema)
 
