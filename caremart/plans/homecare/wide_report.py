@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caremart.functions.numbers import truncated, truncated_int
 from caremart.functions.rules import or_default
 from caremart.operators.frames import column_definitions, literal_table
-from caremart.operators.joins import attach
+from caremart.operators.joins import attach, matching
 from caremart.operators.ranking import latest_per_key
 from caremart.plans.homecare.admissions import home_admissions
 from caremart.plans.records import BARTHEL_QUESTIONS, ChartFields, people_as
@@ -130,10 +130,10 @@ def open_admissions_report(sources: Sources, fields: Sequence[ReportField]) -> D
     )
     patients = people_as(sources, "patient", "document_number")
     if of_patient := [field for field in fields if not field.per_admission]:
-        latest = _latest_as_columns(sources, of_patient, "patient_id", "recorded_at")
+        latest = _latest_as_columns(sources, of_patient, rows, "patient_id", "recorded_at")
         patients = patients.join(latest, "patient_id", "left")
     if of_admission := [field for field in fields if field.per_admission]:
-        latest = _latest_as_columns(sources, of_admission, "encounter_id", "event_id")
+        latest = _latest_as_columns(sources, of_admission, rows, "encounter_id", "event_id")
         rows = rows.join(latest, "encounter_id", "left")
     return attach(rows, patients, ["patient_id"], "inner").select(
         "encounter_id",
@@ -144,14 +144,15 @@ def open_admissions_report(sources: Sources, fields: Sequence[ReportField]) -> D
 
 
 def _latest_as_columns(
-    sources: Sources, fields: Sequence[ReportField], owner: str, recency: str
+    sources: Sources, fields: Sequence[ReportField], admissions: DataFrame, owner: str, recency: str
 ) -> DataFrame:
-    """One row per ``owner`` with a column per field; it gathers one value per configured item."""
+    """One row per ``owner`` among the admissions, gathering one value per configured item."""
     values = _configured_values(sources, fields).select(
         owner, "slot", recency, "value_id", F.struct("value_text", "value_number").alias("value")
     )
+    reported = matching(values, admissions.select(owner).distinct(), [owner])
     latest = (
-        latest_per_key(values, [owner, "slot"], recency, "value_id")
+        latest_per_key(reported, [owner, "slot"], recency, "value_id")
         .groupBy(owner)
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("latest"))
     )
