@@ -21,7 +21,8 @@ def read_sql(package: str, name: str) -> str:
 
 def has_specification(job: Callable) -> bool:
     """Whether SQL can state the result of ``job``; it cannot for estimates and models."""
-    return _file(_package_of(job), job.__name__).is_file()
+    package = _package_of(job)
+    return bool(package) and _file(package, job.__name__).is_file()
 
 
 def specification(job: Callable) -> str:

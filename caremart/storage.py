@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         file_system, path = self._hadoop()
@@ -50,10 +56,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this small metadata file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this small file, which must not exist yet."""
         file_system, path = self._hadoop()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -83,8 +93,7 @@ def scratch_location(spark: SparkSession, purpose: str) -> Location:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch_folder()
     return Location(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
@@ -94,3 +103,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     uri = scratch_location(spark, "intermediate").uri
     rows.write.parquet(uri)
     return spark.read.schema(rows.schema).parquet(uri)
+
+
+@cache
+def _local_scratch_folder() -> str:
+    return tempfile.mkdtemp(prefix="caremart-")
