@@ -24,8 +24,8 @@ LEAF = slice(PATH.stop, PATH.stop + _LEAF_SLOTS)
 WORDS = slice(LEAF.stop, LEAF.stop + _WORD_SLOTS)
 WIDTH = WORDS.stop
 
-# A path sets many slots, which together should weigh about as much as one cue.
-_PATH_WEIGHT = 0.25
+# A cue is one number among over a hundred and a path sets many, so they are scaled to their worth.
+_CUE_WEIGHT, _PATH_WEIGHT = 4, 0.25
 
 
 def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
@@ -36,6 +36,7 @@ def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
     rows, elements = np.arange(len(blocks)), [block.element for block in blocks]
     words = [block.text.encode().lower().split() for block in blocks]
     vectors[:, : SHAPE.stop] = list(_cues_and_shapes(blocks, [len(own) for own in words]))
+    vectors[:, CUES] *= _CUE_WEIGHT
 
     paths = np.array([element.path for element in elements], np.uint64).view(np.uint8)
     vectors[:, PATH] = _PATH_WEIGHT * np.unpackbits(paths).reshape(-1, PATH_SLOTS)
@@ -49,6 +50,17 @@ def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
     return vectors
 
 
+def random_blocks(count: int, draw: np.random.Generator) -> np.ndarray:
+    """Vectors within the range of real ones that say nothing about any block."""
+    vectors = np.zeros((count, WIDTH), np.float32)
+    vectors[:, SHAPE] = draw.beta(0.3, 0.3, vectors[:, SHAPE].shape)
+    vectors[:, PATH] = _PATH_WEIGHT * (draw.random((count, PATH_SLOTS)) < draw.uniform(0, 0.4))
+    vectors[np.arange(count), draw.integers(LEAF.start, LEAF.stop, count)] = 1
+    evenness = draw.choice([0.02, 0.3, 5])
+    vectors[:, WORDS] = np.sqrt(draw.dirichlet(np.full(_WORD_SLOTS, evenness), count))
+    return vectors
+
+
 def markup_labels(vectors: np.ndarray) -> np.ndarray:
     """Weak labels: the blocks that a page's markup presents as its main text.
 

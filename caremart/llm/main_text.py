@@ -132,7 +132,8 @@ def fit_labeller(examples: Sequence[Example], training: LabellerTraining) -> BiL
     descent = Adam(network)
     for step in range(training.steps):
         chosen = [pool[at] for pool, count in pools for at in draw.integers(len(pool), size=count)]
-        vectors, labels = zip(*(_random_view(example, draw) for example in chosen))
+        views = [_random_view(example, training.sequence_blocks, draw) for example in chosen]
+        vectors, labels = zip(*views)
         descent.step(network.gradients(vectors, labels), _RATE * (1 - step / training.steps))
         # Memory that fades keeps long pages within what the short sequences have shown.
         network.state_weights[...] *= 1 - _DECAY
@@ -163,18 +164,17 @@ def _training_sequences(length: int, batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _random_view(example: Example, draw: np.random.Generator) -> Example:
+def _random_view(example: Example, most_blocks: int, draw: np.random.Generator) -> Example:
     """The example as it is, unmarked or scrambled."""
     vectors, labels = example[0].copy(), example[1]
     choice, is_marked = draw.random(), vectors[0, features.MARKED] > 0
     if is_marked and choice < 0.2:
         vectors[:, features.CUES] = vectors[:, features.PATH] = 0
     elif choice > 0.6 and np.array_equal(labels, features.markup_labels(vectors)):
-        order = draw.permutation(len(labels))
+        order = draw.integers(len(labels), size=draw.integers(most_blocks) + 1)
         telling = features.CUES.stop if is_marked else features.IN_DENSEST + 1
-        vectors[:, :telling], labels = vectors[order, :telling], labels[order]
-        for part in (features.PATH, features.LEAF):
-            vectors[:, part] = draw.permutation(vectors[:, part], axis=1)
+        noise = features.random_blocks(len(order), draw)
+        return np.hstack([vectors[order, :telling], noise[:, telling:]]), labels[order]
     return vectors, labels
 
 
