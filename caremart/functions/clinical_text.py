@@ -21,6 +21,7 @@ GOLD_GROUP = rf"gold{_SPACE}+(?:de{_SPACE}+grado{_SPACE}+)?(?:grado{_SPACE}+)?[0
 DYSPNOEA_GRADE = rf"mmrc(?: {_WORD} )*+([0-9]+(?:[/-][0-9]+)*+)"
 EXACERBATION = r"exacerbaci[oó]n"
 ASTHMA_CONTROLLED = rf"asma(?>{_SPACE}*{_WORD} )*?{_SPACE}?(?<!no )controlad[ao]"
+ASTHMA_UNCONTROLLED = rf"asma(?>{_SPACE}*{_WORD} )*?{_SPACE}?(?:no|mal) controlad[ao]"
 OXYGEN_SUSPENDED = rf"suspensi(?<![^ \t\r\n]suspensi)[oó]n(?: {_WORD} )*+ox[ií]geno"
 
 # How oxygen orders are written: by name ('o2', 'oxígeno'), or just as litres and then hours.

@@ -62,6 +62,12 @@ def after_last(text: Column, separator: str) -> Column:
     return F.when(text.contains(separator), F.substring_index(text, separator, -1))
 
 
+def zero_padded(value: Column, width: int) -> Column:
+    """The trimmed value with zeros before it up to ``width``; a longer one is never cut."""
+    text = trimmed(value.cast("string"))
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
+
+
 def upper_first(text: Column) -> Column:
     """The text with its first character in upper case and the others unchanged."""
     return F.concat(F.upper(F.left(text, F.lit(1))), F.substr(text, F.lit(2)))

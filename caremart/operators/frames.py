@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -59,3 +60,13 @@ def column_definitions(definitions: DataFrame) -> list[Row]:
     if len(fetched) > MAX_COLUMNS:
         raise ValueError(f"the result would have more than {MAX_COLUMNS} columns")
     return fetched
+
+
+def distinct_names(wanted: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """The names, with '_2', '_3' and so on added to those that are taken in any case."""
+    taken, names = {name.lower() for name in reserved}, []
+    for name in wanted:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(choice for choice in choices if choice.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.storage import materialize
+
+SALTS = 256
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -24,6 +28,31 @@ def attach(
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def attach_spread(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``attach``, with the rows of one key spread over up to ``SALTS`` tasks by their ``by``.
+
+    Adaptive execution judges a join by its input, and so misses a key whose *output* is huge. A row
+    of ``other`` is copied only for the salts that its key's rows have, so small keys cost little.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)))
+    copies = attach(salted.select(*keys, "_salt").distinct(), other, keys, "inner")
+    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose identifier ``key`` occurs in ``wanted``.
+
+    Use it to cut a big table down to a window's rows before it is aggregated or joined. Identifiers
+    grow with time, so their range lets the scan skip most files. They are stored first, so Spark
+    knows their size and filters without a shuffle if they are few.
+    """
+    keys = materialize(wanted.select(key).dropna().distinct())
+    least, most = keys.agg(F.min(key), F.max(key)).first()
+    return lambda rows: rows.where(F.col(key).between(least, most)).join(keys, key, "left_semi")
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``."""
     return attach(rows, other.select(*keys), keys, "left_semi")

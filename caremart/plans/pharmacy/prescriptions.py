@@ -34,9 +34,9 @@ DOCUMENT_SCHEMA = """struct<
         ConOrden string, CodForma string, CodFreAdmon string, Dosis string, CantTotalF string>>,
     serviciosComplementarios array<struct<ConOrden string, CodSerComp string, CantTotal string>>>"""
 
-HEADERS = Table(
-    "prescription", key=("prescription_no",), dated_by="prescribed_on", ranked_by=PRECEDENCE
-)
+# A copy may correct a prescription's date, so no month's folder could be ruled out for its number.
+# The tables are therefore not split, and a day's files become a layer without any look at history.
+HEADERS = Table("prescription", key=("prescription_no",), ranked_by=PRECEDENCE)
 UNREADABLE_FILES = Table("rejected_prescription_file", key=("file_id",))
 
 
@@ -174,22 +174,20 @@ def prescription_daily_coverage(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each landed file with its ``documents``, null if it is unreadable."""
+    """Each document of the landed files, and a row for each file that is not ``readable``."""
     return read_json_arrays(files, DOCUMENT_SCHEMA)
 
 
 def unreadable(parsed_files: DataFrame) -> DataFrame:
     """The files that were cut short, empty, or an error message instead of documents."""
-    return parsed_files.where(F.col("documents").isNull()).select(*FILE)
+    return parsed_files.where(~F.col("readable")).select(*FILE)
 
 
 def documents_of(parsed_files: DataFrame) -> DataFrame:
     """One row per ``document`` that has a ``prescription_no``, with its ``prescribed_on``."""
     header = F.col("document.prescripcion")
     return (
-        _elements(parsed_files, "documents", "document")
-        .drop("documents")
-        .withColumn("prescription_no", header["NoPrescripcion"])
+        parsed_files.withColumn("prescription_no", header["NoPrescripcion"])
         .withColumn("prescribed_on", iso_day(F.substring(header["FPrescripcion"], 1, 10)))
         .dropna(subset="prescription_no")
     )
@@ -232,7 +230,7 @@ def _lines(documents: DataFrame, kind: LineKind) -> DataFrame:
 def _elements(rows: DataFrame, array: str, element: str) -> DataFrame:
     """One row per non-null element of ``array``, with its position in ``<element>_pos``.
 
-    An inner explode would make Spark test the array first, and so parse each file twice.
+    An inner explode would make Spark test the array first, and so parse each document twice.
     """
     exploded = rows.select("*", F.posexplode_outer(array).alias(f"{element}_pos", element))
     return exploded.where(F.col(element).isNotNull())

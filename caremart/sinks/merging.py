@@ -1,47 +1,95 @@
-"""Working out which folders a keyed merge has to rewrite, and with what."""
+"""Keyed merges whose cost follows the size of the change, not that of the table.
+
+A table that is split by month or label has the folders rewritten that hold a changed key. A table
+that is not split keeps small changes beside its rows, as *layers* that readers apply by key. Once
+the layers are a good part of the table, they are worked in. Every row is thus written only a few
+times, however often a stream or a daily load merges.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import matching, unmatched
 from caremart.operators.ranking import latest_per_key
-from caremart.sinks.table_files import Table, TableFiles, Transform
+from caremart.sinks.table_files import LOAD, Table, TableFiles
 
+MAX_LAYERS = 16
+MAX_LAYERED_SHARE = 0.25
+_LAYER = "_layer"
 
-def merged_folders(stored: TableFiles, staging: TableFiles, combine: Transform | None) -> list[str]:
-    """Write what merging ``staging`` into ``stored`` takes, and return the table's new folders."""
-    table = stored.table
+
+def current_rows(stored: TableFiles) -> DataFrame:
+    """The table with its layers applied."""
+    if not stored.layers:
+        return stored.read()
+    return _overlaid(stored.table, stored.read(), _layered(stored, stored.layers))
+
+
+def settled_folders(stored: TableFiles) -> list[str]:
+    """Folders that hold the current rows without the help of layers."""
+    return stored.write(current_rows(stored)) if stored.layers else stored.folders
+
+
+def merged(stored: TableFiles, staging: TableFiles) -> tuple[list[str], list[str]]:
+    """Write what merging ``staging`` into ``stored`` takes; returns the new folders and layers."""
     if not stored.folders:
-        return staging.folders
+        return staging.folders, []
+    if stored.table.is_split:
+        return _merged_by_folder(stored, staging), []
+    if staging.read().isEmpty():
+        return stored.folders, stored.layers
+    layers = list(dict.fromkeys(stored.layers + staging.folders))
+    changes = _layered(stored, layers)
+    if stored.size_of(layers) > MAX_LAYERED_SHARE * stored.size_of(stored.folders):
+        everything = stored.read().withColumn(_LAYER, F.lit(0)).unionByName(changes)
+        return stored.write(_one_per_key(stored.table, everything)), []
+    if len(layers) > MAX_LAYERS:
+        layers = stored.write(_one_per_key(stored.table, changes))
+    return stored.folders, layers
+
+
+def _merged_by_folder(stored: TableFiles, staging: TableFiles) -> list[str]:
+    table = stored.table
     incoming, leading_key = staging.read(), F.col(table.key[0])
     rows, least, most = incoming.agg(F.count("*"), F.min(leading_key), F.max(leading_key)).first()
     if not rows:
         return stored.folders
 
-    # A row may have moved to another month, unless its date is part of its key.
-    fixed_month = table.dated_by in table.key
-    candidates = stored.scan(stored.folders_beside(staging) if fixed_month else stored.folders)
+    # A row may have moved to another folder, unless what decides that is part of its key.
+    stays_put = (table.dated_by or table.split_by) in table.key
+    candidates = stored.scan(stored.folders_beside(staging) if stays_put else stored.folders)
     if isinstance(least, int):
         # Identifiers grow with time, so the files' statistics rule out most of the history.
         candidates = candidates.where(leading_key.between(least, most) | leading_key.isNull())
     touched = stored.folders_of(matching(candidates, incoming, table.key))
+    if touched and (table.combined_by or table.ranked_by):
+        changes = incoming.withColumn(_LAYER, F.lit(1))
+        return stored.rewritten(touched, lambda old: _overlaid(table, old, changes))
+    unaffected = stored.rewritten(touched, lambda old: unmatched(old, incoming, table.key))
+    return unaffected + staging.folders
+
 
-    def unaffected(old: DataFrame) -> DataFrame:
-        return unmatched(old, incoming, table.key)
+def _layered(stored: TableFiles, layers: Sequence[str]) -> DataFrame:
+    """The rows of the layers, numbered from 1 for the oldest."""
+    folder = F.concat(F.lit(f"{LOAD}="), LOAD)
+    number = F.array_position(F.lit(list(layers)), folder)
+    return stored.scan(layers).withColumn(_LAYER, number).drop(LOAD)
 
-    def reconciled(old: DataFrame) -> DataFrame:
-        rivals = matching(old, incoming, table.key)
-        winners = combine(rivals.union(incoming)) if combine else _by_rank(table, rivals, incoming)
-        return unaffected(old).unionByName(winners)
 
-    if touched and (combine or table.ranked_by):
-        return stored.rewritten(touched, reconciled)
-    return stored.rewritten(touched, unaffected) + staging.folders
+def _overlaid(table: Table, old: DataFrame, changes: DataFrame) -> DataFrame:
+    """Only the changed keys are aggregated; the other old rows pass through a join."""
+    rivals = changes
+    if table.combined_by or table.ranked_by:
+        rivals = matching(old, changes, table.key).withColumn(_LAYER, F.lit(0)).unionByName(changes)
+    return unmatched(old, changes, table.key).unionByName(_one_per_key(table, rivals))
 
 
-def _by_rank(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The higher-ranking row of each key; of two that rank alike, the incoming one."""
-    both = stored.withColumn("_new", F.lit(False)).union(incoming.withColumn("_new", F.lit(True)))
-    return latest_per_key(both, table.key, table.ranked_by, "_new").drop("_new")
+def _one_per_key(table: Table, rivals: DataFrame) -> DataFrame:
+    if table.combined_by:
+        return table.combined_by(rivals.drop(_LAYER))
+    rank = [table.ranked_by] if table.ranked_by else []
+    return latest_per_key(rivals, table.key, *rank, _LAYER).drop(_LAYER)

@@ -24,7 +24,8 @@ from caremart.time_window import TimeWindow
 Marks = dict[str, int]
 Transform = Callable[[DataFrame], DataFrame]
 
-LOAD, PART = "load_id", "load_part"
+# The columns that name a row's folder, which no table may have itself.
+FOLDER_COLUMNS = LOAD, PART = "load_id", "load_part"
 # Far more shuffle partitions than a table has parts, so that two parts seldom share one.
 _PART_SLOTS = 1024
 
@@ -54,6 +55,9 @@ class Table:
         split_by: Instead of a date, a text column with few values that gives one folder each.
         ranked_by: A column that says how recent a row is. A merge never replaces a row by one
             that ranks lower, so windows may be loaded in any order.
+        combined_by: Instead of one row replacing another, a merge reduces the rows of each key to
+            one with this. The result must not depend on how they are grouped or ordered.
+        sorted_by: The order of the rows in a folder, whose files are taken in the order of name.
         format: ``parquet``, or ``csv`` for a report that people open.
     """
 
@@ -62,12 +66,19 @@ class Table:
     dated_by: str | None = None
     split_by: str | None = None
     ranked_by: str | None = None
+    combined_by: Transform | None = None
+    sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.dated_by and self.split_by:
             raise ValueError(f"{self.name} can be split by a date or by a label, not by both")
 
+    @property
+    def is_split(self) -> bool:
+        """Whether a load has a folder for each month or label."""
+        return bool(self.dated_by or self.split_by)
+
 
 class TableFiles:
     """The folders that the journal called ``journal`` currently assigns to ``table``."""
@@ -75,8 +86,9 @@ class TableFiles:
     def __init__(self, warehouse: Location, table: Table, journal: str = "_versions"):
         self.table = table
         self.root = warehouse / table.name
-        self._levels = [LOAD, PART] if table.dated_by or table.split_by else [LOAD]
+        self._levels = [LOAD, PART] if table.is_split else [LOAD]
         self._journal = Journal(self.root / journal)
+        self._adopted: StructType | None = None
 
     @property
     def exists(self) -> bool:
@@ -86,6 +98,11 @@ class TableFiles:
     def folders(self) -> list[str]:
         return self._journal.latest.get("folders", [])
 
+    @property
+    def layers(self) -> list[str]:
+        """The folders of merges that have not been worked into ``folders`` yet, oldest first."""
+        return self._journal.latest.get("layers", [])
+
     @property
     def marks(self) -> Marks:
         return self._journal.latest.get("marks", {})
@@ -94,7 +111,28 @@ class TableFiles:
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been loaded into {self.root.uri} yet")
-        return StructType.fromJson(self._journal.latest["schema"])
+        return self._adopted or StructType.fromJson(self._journal.latest["schema"])
+
+    def adopt(self, schema: StructType) -> TableFiles:
+        """Read the stored rows in the shape of a load, which must have all their columns.
+
+        Parquet columns are found by name, so a load may order them differently and add some. The
+        stored rows are null in those. CSV columns are found by position, and must stay as they are.
+        """
+        if self.exists:
+            stored, brought = ([field.simpleString() for field in s] for s in (self.schema, schema))
+            by_name = self.table.format == "parquet"
+            if not (set(stored) <= set(brought) if by_name else stored == brought):
+                raise ValueError(
+                    f"{self.table.name} holds {stored}, but the load brings {brought}; "
+                    "rebuild the table to drop or retype columns"
+                )
+        self._adopted = schema
+        return self
+
+    def size_of(self, folders: Sequence[str]) -> int:
+        """The bytes in ``folders``."""
+        return sum((self.root / name).size() for name in folders)
 
     def folders_in(self, window: TimeWindow) -> list[str]:
         """The folders that can hold rows of ``window``, going by their names alone."""
@@ -123,15 +161,19 @@ class TableFiles:
         return reader.load([(self.root / name).uri for name in folders], self.table.format)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows in ``folders``, by default the whole table."""
+        """The rows in ``folders``, by default in all but the layers."""
         return self.scan(self.folders if folders is None else folders).drop(*self._levels)
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to new folders, which stay invisible until they are published."""
         load = f"{LOAD}={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         if PART in self._levels:
+            rows = rows.withColumn(PART, self._part_name())
+        if self.table.sorted_by:
+            rows = rows.orderBy(*self._levels[1:], *self.table.sorted_by)
+        elif PART in self._levels:
             # Rebalancing gives files of a useful size and spreads a big part over many tasks.
-            rows = rows.withColumn(PART, self._part_name()).hint("rebalance", _PART_SLOTS, PART)
+            rows = rows.hint("rebalance", _PART_SLOTS, PART)
         writer = rows.write.options(**WRITE_OPTIONS[self.table.format])
         writer.save((self.root / load).uri, self.table.format, partitionBy=self._levels[1:])
         return self._folders_under(load)
@@ -142,12 +184,17 @@ class TableFiles:
         return sorted(set(self.folders) - set(touched)) + copies
 
     def publish(
-        self, schema: StructType, folders: Sequence[str], marks: Marks | None = None
+        self,
+        schema: StructType,
+        folders: Sequence[str],
+        marks: Marks | None = None,
+        layers: Sequence[str] = (),
     ) -> TableFiles:
-        """Make ``folders`` the table in one step."""
+        """Make ``folders`` and ``layers`` the table in one step."""
         self._journal.append(
             {
                 "folders": list(folders),
+                "layers": list(layers),
                 "marks": {**self.marks, **(marks or {})},
                 "schema": schema.jsonValue(),
             }

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from caremart.operators.joins import attach, unmatched
 from caremart.session import run_together
-from caremart.sinks.merging import merged_folders
-from caremart.sinks.table_files import Marks, Table, TableFiles, Transform
+from caremart.sinks.merging import current_rows, merged, settled_folders
+from caremart.sinks.table_files import Marks, Table, TableFiles
 from caremart.storage import Location, scratch_location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -40,13 +40,21 @@ class Warehouse:
     def read(self, table: Table, window: TimeWindow = ALL_HISTORY) -> DataFrame:
         """The stored rows dated within ``window``; other months are not even listed."""
         stored = self._stored(table)
-        return stored.read(stored.folders_in(window)).where(_dated_within(table, window))
+        rows = stored.read(stored.folders_in(window)) if table.dated_by else current_rows(stored)
+        return rows.where(_dated_within(table, window))
+
+    def with_stored_columns(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls for the table's other columns, for loads whose columns vary."""
+        if not self.exists(table):
+            return rows
+        lacking = [field for field in self._stored(table).schema if field.name not in rows.columns]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
     def replace(self, table: Table, rows: DataFrame, allow_empty: bool = False) -> DataFrame:
         """Refresh the table in full. An empty input usually means a broken feed, and is ignored."""
         stored, staging = self._stored(table), self._restaged(table, rows)
         if stored.exists and not allow_empty and staging.read().isEmpty():
-            return stored.read()
+            return current_rows(stored)
         return stored.publish(staging.schema, staging.folders).read()
 
     def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -54,11 +62,11 @@ class Warehouse:
 
         This never looks at the stored files, and so is the one change that returns nothing.
         """
-        stored = self._stored_like(table, rows.schema)
+        stored = self._stored(table).adopt(rows.schema)
         added = stored.write(rows)
-        if stored.folders and stored.read(added).isEmpty():
+        if stored.folders and not table.is_split and stored.read(added).isEmpty():
             added = []
-        stored.publish(rows.schema, stored.folders + added, marks)
+        stored.publish(rows.schema, settled_folders(stored) + added, marks)
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
@@ -82,29 +90,25 @@ class Warehouse:
 
     def merge_all(self, loads: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Merge into several tables that do not depend on each other, side by side."""
-        merged = run_together(self.spark, lambda table: self.merge(table, loads[table]), loads)
-        return dict(zip(loads, merged))
+        stored = run_together(self.spark, lambda table: self.merge(table, loads[table]), loads)
+        return dict(zip(loads, stored))
 
-    def merge_staged(
-        self, table: Table, marks: Marks | None = None, combine: Transform | None = None
-    ) -> DataFrame:
+    def merge_staged(self, table: Table, marks: Marks | None = None) -> DataFrame:
         """Merge the staging table into the table, recording ``marks`` in the same step.
 
-        Only folders that hold a staged key are rewritten. Where a staged row simply replaces the
-        stored one, the staged files join the table as they are. With ``combine``, the stored and
-        the staged rows of each key are reduced to one by it instead.
+        A small change leaves most stored files as they are; ``sinks.merging`` says how.
         """
         staging = self._staging(table)
-        stored = self._stored_like(table, staging.schema)
-        folders = merged_folders(stored, staging, combine)
-        return stored.publish(staging.schema, folders, marks).read()
+        stored = self._stored(table).adopt(staging.schema)
+        folders, layers = merged(stored, staging)
+        return current_rows(stored.publish(staging.schema, folders, marks, layers))
 
     def replace_window(self, table: Table, rows: DataFrame, window: TimeWindow) -> DataFrame:
         """Swap the stored rows dated within ``window`` for those of ``rows`` dated within it."""
-        stored, inside = self._stored_like(table, rows.schema), _dated_within(table, window)
-        added = stored.write(rows.where(inside))
+        stored, inside = self._stored(table), _dated_within(table, window)
         if not stored.folders or window == ALL_HISTORY:
-            return stored.publish(rows.schema, added).read()
+            return stored.publish(rows.schema, stored.write(rows.where(inside))).read()
+        added = stored.adopt(rows.schema).write(rows.where(inside))
         kept = _without(stored, inside, stored.folders_in(window))
         return stored.publish(rows.schema, kept + added).read()
 
@@ -112,6 +116,8 @@ class Warehouse:
         """Drop the rows for which ``condition`` is true; where it is unknown they stay."""
         condition = F.expr(condition) if isinstance(condition, str) else condition
         stored = self._stored(table)
+        if stored.layers:
+            stored.publish(stored.schema, settled_folders(stored))
         return stored.publish(stored.schema, _without(stored, condition, stored.folders)).read()
 
     def update(self, table: Table, changes: DataFrame) -> DataFrame:
@@ -128,12 +134,12 @@ class Warehouse:
     def folders(self, table: Table, window: TimeWindow = ALL_HISTORY) -> list[str]:
         """Where the table's current files are, for example to send out one month of a report."""
         stored = self._stored(table)
-        return [(stored.root / name).uri for name in stored.folders_in(window)]
+        return [(stored.root / name).uri for name in stored.folders_in(window) + stored.layers]
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that are no longer in use, for a retention policy to clear between loads."""
         stored = self._stored(table)
-        in_use = {*stored.folders, *self._staging(table).folders}
+        in_use = {*stored.folders, *stored.layers, *self._staging(table).folders}
         return [(stored.root / name).uri for name in stored.written_folders() if name not in in_use]
 
     def _stored(self, table: Table) -> TableFiles:
@@ -146,15 +152,6 @@ class Warehouse:
         staging = self._staging(table)
         return staging.publish(rows.schema, staging.write(rows))
 
-    def _stored_like(self, table: Table, schema: StructType) -> TableFiles:
-        stored = self._stored(table)
-        if stored.exists and stored.schema.simpleString() != schema.simpleString():
-            raise ValueError(
-                f"{table.name} holds {stored.schema.simpleString()}, "
-                f"but the load brings {schema.simpleString()}"
-            )
-        return stored
-
 
 def _dated_within(table: Table, window: TimeWindow) -> Column:
     if window != ALL_HISTORY and not table.dated_by:

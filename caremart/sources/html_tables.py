@@ -16,18 +16,21 @@ from caremart.sources.headings import column_positions, heading_names
 # Everything up to the end of a tag; a quoted attribute value may hold a '>'.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _COMMENT = r"(?s)<!--.*?-->"
+_BEFORE_TABLE_TAG = r"(?i)(?=</?table[\s/>])"
 _NAMED_ENTITIES = {f"&{name};": text for name, text in {**entitydefs, "apos": "'"}.items()}
 
 
 def read_first_table(files: DataFrame, **headings: str) -> DataFrame:
     """One row per data row of each file's first table, with its ``row_no`` and the given columns.
 
-    The table's first row holds the headings. Files without a table give nothing.
+    The table's first row holds the headings. A table nested in a cell is just part of that cell's
+    text. Files without a table give nothing.
     """
-    page = F.regexp_replace(file_text(), _COMMENT, "")
-    table = F.regexp_extract(page, _element("table"), 1)
+    pieces = F.split(F.regexp_replace(file_text(), _COMMENT, ""), _BEFORE_TABLE_TAG)
+    pages = with_computed_once(files, "pieces", _with_depths(pieces))
     rows = (
-        files.select(*FILE, _contents(table, "tr").alias("rows"))
+        _first_tables(pages)
+        .select(*FILE, _contents(F.col("table"), "tr").alias("rows"))
         .withColumn("names", heading_names(_cell_texts(F.get("rows", 0))))
         .withColumn("layout", column_positions(F.col("names"), headings))
         .select(*FILE, "layout", F.posexplode_outer("rows").alias("row_no", "row"))
@@ -39,6 +42,47 @@ def read_first_table(files: DataFrame, **headings: str) -> DataFrame:
     return parsed.select(*FILE, "row_no", *columns)
 
 
+def _with_depths(pieces: Column) -> Column:
+    """The pieces that start with a table tag, each with its place and the tables open within it.
+
+    At the n-th start tag in place p, counted from 0, n + 1 tables have begun and p - n have ended.
+    That gives every depth without a running sum, and so in linear time.
+    """
+    tagged = F.transform(
+        F.filter(pieces, lambda piece: piece.rlike(rf"\A{_BEFORE_TABLE_TAG}")),
+        lambda piece, place: F.struct(
+            piece.startswith("</").alias("ends"), place.alias("place"), piece.alias("markup")
+        ),
+    )
+
+    def with_depth(piece: Column, nth: Column) -> Column:
+        surplus = 2 * nth + 1 - piece["place"]
+        depth = F.when(piece["ends"], -surplus).otherwise(surplus)
+        return F.struct(piece["place"], depth.alias("depth"), piece["ends"], piece["markup"])
+
+    starts, ends = F.filter(tagged, lambda p: ~p["ends"]), F.filter(tagged, lambda p: p["ends"])
+    return F.sort_array(F.concat(F.transform(starts, with_depth), F.transform(ends, with_depth)))
+
+
+def _first_tables(pages: DataFrame) -> DataFrame:
+    """Add ``table``: the markup of each page's first table, less the tags of those nested in it."""
+    opening, closing = F.col("opening"), F.col("closing")
+
+    def is_behind(piece: Column) -> Column:
+        return (piece["place"] > opening["place"]) & (piece["depth"] < opening["depth"])
+
+    def own_markup(piece: Column) -> Column:
+        inside = (piece["place"] >= opening["place"]) & (piece["place"] < closing)
+        nested = piece["depth"] > opening["depth"]
+        return F.when(inside & nested, _without_tags(piece["markup"])).when(inside, piece["markup"])
+
+    first_start = F.get(F.filter("pieces", lambda piece: ~piece["ends"]), 0)
+    first_behind = F.coalesce(F.get(F.filter("pieces", is_behind), 0)["place"], F.size("pieces"))
+    opened = with_computed_once(pages, "opening", first_start)
+    bounded = with_computed_once(opened, "closing", first_behind)
+    return bounded.withColumn("table", F.array_join(F.transform("pieces", own_markup), ""))
+
+
 def _cell_texts(row: Column) -> Column:
     return F.transform(F.transform(_contents(row, "t[dh]"), _without_tags), _plain_text)
 

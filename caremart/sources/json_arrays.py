@@ -9,17 +9,23 @@ from caremart.sources.files import FILE, file_text
 
 
 def read_json_arrays(files: DataFrame, document_schema: str) -> DataFrame:
-    """One row per file with its ``documents``; null unless it is one complete JSON array.
+    """One row per element of each file's array, with its ``document_pos`` and ``document``.
 
-    Each document is parsed on its own, so one that is not an object is null and costs no other.
-    Fields beyond ``document_schema`` are ignored. Works on a stream of files too.
+    A file is ``readable`` if it is one complete JSON array. One that is not, or whose array is
+    empty, has a single row without a document. The documents are spread over tasks before they are
+    parsed, each on its own, so one that is not an object is null and costs no other. Fields beyond
+    ``document_schema`` are ignored.
     """
     # The JSON parser stops after the first value. Nesting the text in an outer array makes it
     # read on, so that anything behind the closing bracket is noticed.
     nested = F.concat(F.lit("["), file_text(), F.lit(",[]]"))
     arrays = F.from_json(nested, "array<array<string>>", {"allowSingleQuotes": "false"})
-    documents = F.transform(
-        F.when(F.size("arrays") == 2, F.get("arrays", 0)),
-        lambda text: F.when(text.startswith("{"), F.from_json(text, document_schema)),
+    texts, text = F.when(F.size("arrays") == 2, F.get("arrays", 0)), F.col("text")
+    return (
+        files.select(*FILE, arrays.alias("arrays"))
+        .select(*FILE, texts.isNotNull().alias("readable"), texts.alias("texts"))
+        .select(*FILE, "readable", F.posexplode_outer("texts").alias("document_pos", "text"))
+        .repartition("file_id", "document_pos")
+        .withColumn("document", F.when(text.startswith("{"), F.from_json(text, document_schema)))
+        .drop("text")
     )
-    return files.select(*FILE, arrays.alias("arrays")).select(*FILE, documents.alias("documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.frames import stack
 from caremart.sources.tables import Sources
 from caremart.sources.xlsx import read_workbooks
 from caremart.storage import Location, materialize
@@ -16,9 +17,11 @@ def land(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HISTORY) ->
 
     Workbooks go to ``sheet_rows`` row by row and all other files to ``landed_files`` whole. Both
     are partitioned by feed, so a job reads only its own. A file is new if its path or its time of
-    modification is; the dropped files themselves are left alone.
+    modification is; the dropped files themselves are left alone. A feed's folder may have
+    subfolders. A file outside any feed's folder is reported with the unreadable ones.
     """
-    files = dropped_files(sources, drop_dir, modified)
+    dropped = dropped_files(sources, drop_dir, modified)
+    files, strays = dropped.where(F.isnotnull("folder")), dropped.where(F.isnull("folder"))
     is_workbook = F.lower("file_name").endswith(".xlsx")
     plain_files = _not_yet_in(sources, "landed_files", "file_id", files.where(~is_workbook))
     workbooks = _not_yet_in(sources, "sheet_rows", "upload_id", files.where(is_workbook))
@@ -26,7 +29,8 @@ def land(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HISTORY) ->
     rows = materialize(read_workbooks(workbooks))
     readable = F.col("problem").isNull()
     _append(sources, "sheet_rows", rows.where(readable).drop("problem"))
-    return rows.where(~readable).select("folder", "file_name", "problem")
+    problems = [rows.where(~readable), strays.withColumn("problem", F.lit("belongs to no feed"))]
+    return stack(found.select("folder", "file_name", "problem") for found in problems)
 
 
 def dropped_files(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HISTORY) -> DataFrame:
@@ -34,10 +38,11 @@ def dropped_files(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HI
     reader = sources.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     # Comparing the instant itself lets Spark skip the other files without opening them.
     found = reader.load(str(drop_dir)).where(modified.holds("modificationTime"))
-    path = F.split("path", "/")
+    root = Location(sources.spark, str(drop_dir)).qualified().rstrip("/")
+    path = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
     return found.select(
         F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("file_id"),
-        F.element_at(path, -2).alias("folder"),
+        F.when(F.size(path) > 1, path[0]).alias("folder"),
         F.element_at(path, -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import restriction_to
+from caremart.storage import Location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 SCHEMAS = {
@@ -60,7 +63,12 @@ SCHEMAS = {
     "sheet_rows": """
         upload_id bigint, folder string, file_name string, landed_at timestamp_ntz, sheet_no int,
         sheet_name string, row_no int, cells array<string>""",
+    "regional_specialties": "upload_id bigint, row_no int, specialty string",
+    "workbook_files": """
+        file_id bigint, folder string, file_name string, landed_at timestamp_ntz, content binary""",
 }
+# A stream takes history in batches of this size, and overlooks no file for being old.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(16 << 30), "maxFileAge": "36500d"}
 
 
 class SchemaDriftError(ValueError):
@@ -73,6 +81,7 @@ class Sources:
 
     spark: SparkSession
     folder: str
+    restrictions: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = ()
 
     def uri(self, name: str) -> str:
         """Where the table ``name`` is kept."""
@@ -80,7 +89,34 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.uri(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.uri(name))
+        for restrict in (restrict for table, restrict in self.restrictions if table == name):
+            rows = restrict(rows).select(*rows.columns)
+        return rows
+
+    def narrowed(self, window: TimeWindow, wanted: DataFrame, key: str, *tables: str) -> Sources:
+        """These sources with ``tables`` cut down to the values of ``key`` in a window's rows.
+
+        A job that loads 15 days then aggregates and shuffles 15 days of the tables it looks things
+        up in. Over all history there is nothing to gain, and the sources stay as they are.
+        """
+        if window == ALL_HISTORY:
+            return self
+        restrict = restriction_to(wanted, key)
+        added = tuple((table, restrict) for table in tables)
+        return replace(self, restrictions=self.restrictions + added)
+
+    def has(self, name: str) -> bool:
+        """Whether the table ``name`` is there, for those that not every site keeps."""
+        return Location(self.spark, self.uri(name)).exists()
+
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table's files, and of those it gains later, as a stream."""
+        uri = self.uri(name)
+        if Location(self.spark, uri).is_file():
+            # A stream wants a folder or a pattern, so this names the one file by a pattern.
+            uri = f"{uri[:-1]}[{uri[-1]}]"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(uri)
 
     def codes(self, kind: str, *columns: str, **renamed: str) -> DataFrame:
         """One code list, keyed by ``<kind>_code`` and so ready to be joined by that name.
@@ -100,6 +136,10 @@ class Sources:
         """The rows of one feed's workbooks that landed within the window."""
         return self._feed("sheet_rows", folder, landed)
 
+    def workbooks(self, folder: str, landed: TimeWindow = ALL_HISTORY) -> DataFrame:
+        """The binary workbooks of one feed that landed within the window."""
+        return self._feed("workbook_files", folder, landed)
+
     def check(self, *names: str) -> None:
         """Fail if a stored table lacks a declared column or holds it with another type.
 

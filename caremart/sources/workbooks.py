@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at, cell_texts
-from caremart.operators.frames import with_computed_once
+from caremart.operators.frames import column_definitions, distinct_names, with_computed_once
 from caremart.operators.joins import attach
 from caremart.sources.headings import column_positions, heading_names
 from caremart.sources.precedence import precedence
@@ -43,6 +43,15 @@ class Sheets:
         """Only the sheets at these positions of their workbook."""
         return self.where(F.col("sheet_no").isin(*sheet_numbers))
 
+    @staticmethod
+    def is_sheet(sheet: int | str) -> Column:
+        """Whether a row is on the sheet with this position or this exact name."""
+        return F.col("sheet_name" if isinstance(sheet, str) else "sheet_no") == sheet
+
+    def only(self, sheet: int | str) -> Sheets:
+        """Only the sheet with this position or this exact name."""
+        return self.where(self.is_sheet(sheet))
+
     def choose(self, sheet_no: Column) -> Sheets:
         """One sheet per upload, given by an aggregate over the upload's rows; null for none."""
         return replace(self, chosen=self.rows.groupBy("upload_id").agg(sheet_no.alias("sheet_no")))
@@ -78,11 +87,40 @@ class Sheets:
         rows = self.with_layout(column_positions(F.col("names"), headings))
         return rows.withColumns({name: cell_at(F.col("layout")[name]) for name in headings})
 
+    def with_headings(self) -> DataFrame:
+        """The data rows, ready for ``cell_under``."""
+        return self.with_layout(F.col("names"))
+
+    def column_names(
+        self,
+        reserved: Sequence[str] = (),
+        drop: str | None = None,
+        style: Callable[[Column], Column] = lambda name: name,
+    ) -> dict[str, str]:
+        """A column name for every normalised heading that does not match the pattern ``drop``.
+
+        A name has no punctuation. Where two headings would share one, or it is ``reserved``, the
+        later heading in order gets a number, so that no column is lost.
+        """
+        headings = self.heading_rows().select(F.explode("names").alias("heading")).dropna().distinct()
+        if drop:
+            headings = headings.where(~F.col("heading").rlike(drop))
+        plain = F.btrim(F.regexp_replace("heading", "[^a-z0-9]+", "_"), F.lit("_"))
+        found = column_definitions(headings.withColumn("plain", plain).withColumn("name", style(plain)))
+        found.sort(key=lambda each: (each.plain, each.plain != each.heading))
+        names = distinct_names([each.name or "column" for each in found], reserved)
+        return dict(zip((each.heading for each in found), names))
+
     def with_labels(self, label: Callable[[Column], Column]) -> DataFrame:
         """The data rows, ready for ``unpivot``; ``label`` says what a heading's text means."""
         return self.with_layout(F.transform("cells", label))
 
 
+def cell_under(heading: str) -> Column:
+    """A row's cell in the leftmost column with this normalised heading; null if there is none."""
+    return cell_at(F.nullifzero(F.array_position("layout", heading)).cast("int") - 1)
+
+
 def unpivot(labelled: DataFrame, positions: Sequence[int]) -> DataFrame:
     """One row per row and position, with ``cell_no``, the column's ``label`` and the ``cell``."""
     columns = labelled.withColumn("cell_no", F.explode(F.lit(list(positions))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -15,18 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caremart.shipping import ship_package
 from caremart.sources.tables import SCHEMAS
 
 _BATCH_ROWS = 10_000
-_UNREADABLE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError)
+# An encrypted archive, or one compressed in an unknown way, raises a ``RuntimeError``.
+_UNREADABLE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, RuntimeError)
+# How a workbook writes a character that XML cannot hold, such as a carriage return.
+_ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
 def read_workbooks(files: DataFrame) -> DataFrame:
     """The rows of landed .xlsx files, shaped like ``sheet_rows`` plus a ``problem`` column.
 
-    Cells keep their stored text: formulas give their last result and dates their serial number. A
+    Cells keep their stored text: formulas give their last result and dates their serial number.
+    Flags read 'True' or 'False', and errors are blank. A sheet without rows gives one empty row. A
     file that cannot be read gives a single row, whose ``problem`` says why.
     """
+    ship_package(files.sparkSession)
     schema = StructType.fromDDL(f"{SCHEMAS['sheet_rows']}, problem string")
     arrow_schema = to_arrow_schema(schema)
 
@@ -57,6 +64,8 @@ def _rows(workbook: ZipFile) -> Iterator[dict]:
                 cells = _cells(element, shared)
                 yield dict(sheet_no=sheet_no, sheet_name=sheet_name, row_no=row_no, cells=cells)
                 element.clear()
+        if row_no < 0:
+            yield dict(sheet_no=sheet_no, sheet_name=sheet_name, row_no=0, cells=[])
 
 
 def _sheets(workbook: ZipFile) -> Iterator[tuple[str, str]]:
@@ -78,15 +87,21 @@ def _cells(row: Element, shared: list[str]) -> list[str | None]:
     cells: list[str | None] = []
     for cell in row.iterfind("{*}c"):
         cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
-        value, inline = cell.findtext("{*}v"), cell.find("{*}is")
-        if inline is not None:
-            value = _text(inline)
-        elif value and cell.get("t") == "s":
-            value = shared[int(value)]
-        cells.append(value)
+        cells.append(_value(cell, shared))
     return cells
 
 
+def _value(cell: Element, shared: list[str]) -> str | None:
+    if (inline := cell.find("{*}is")) is not None:
+        return _text(inline)
+    kind, stored = cell.get("t"), cell.findtext("{*}v")
+    if not stored or kind == "e":
+        return None
+    if kind == "b":
+        return str(stored.strip() in ("1", "true"))
+    return shared[int(stored)] if kind == "s" else _unescaped(stored)
+
+
 def _column_number(address: str) -> int:
     """1 for 'A7', 28 for 'AB7'."""
     number = 0
@@ -98,4 +113,8 @@ def _column_number(address: str) -> int:
 def _text(string: Element) -> str:
     """A string's text, which is split into runs where its formatting changes."""
     runs = [*string.iterfind("{*}t"), *string.iterfind("{*}r/{*}t")]
-    return "".join(run.text or "" for run in runs)
+    return _unescaped("".join(run.text or "" for run in runs))
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text

@@ -27,6 +27,21 @@ class Location:
         file_system, path = self._hadoop()
         return file_system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        file_system, path = self._hadoop()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether this is a file, and neither a folder nor missing."""
+        file_system, path = self._hadoop()
+        return file_system.isFile(path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         file_system, path = self._hadoop()

@@ -12,32 +12,47 @@ from caremart.plans.vocabulary import ATTENDED, CANCELLED, MISSED
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE
-from caremart.streaming.inbox import BACKFILL_BATCHES, Feed, work_off
+from caremart.streaming.feeds import Feed, work_off
 from caremart.streaming.sinks import checkpointed, fold_batch, folding, without_rows
 
-PATIENT_ATTENDANCE = Table("current_attendance", key=("patient_id",))
-CURRENT_CHART = Table(
-    "current_chart_value", key=("patient_id", "section", "form_code", "item_code")
-)
-CURRENT_PRESCRIPTIONS = Table("current_prescription", key=("prescription_no",))
-UNREADABLE_FILES = Table("rejected_streamed_prescription_file", key=("file_id",))
-
 OUTCOMES = {"attended": ATTENDED, "missed": MISSED, "cancelled": CANCELLED}
+CHART_FIELD = ("patient_id", "section", "form_code", "item_code")
+
+
+def _total_attendance(rows: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("appointments", *OUTCOMES)]
+    return rows.groupBy("patient_id").agg(*totals, F.max("latest").alias("latest"))
+
+
+def _latest_values(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, CHART_FIELD, "recorded_at", "value_id")
+
+
+def _total_copies(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("prescription_no").agg(
+        F.max_by("header", PRECEDENCE).alias("header"),
+        F.max(PRECEDENCE).alias(PRECEDENCE),
+        F.sum("copies").alias("copies"),
+        F.min("first_landed_at").alias("first_landed_at"),
+    )
+
+
+PATIENT_ATTENDANCE = Table("current_attendance", ("patient_id",), combined_by=_total_attendance)
+CURRENT_CHART = Table("current_chart_value", CHART_FIELD, combined_by=_latest_values)
+CURRENT_PRESCRIPTIONS = Table("current_prescription", ("prescription_no",), combined_by=_total_copies)
+UNREADABLE_FILES = Table("rejected_streamed_prescription_file", key=("file_id",))
 
 
 def stream_no_show_state(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    batches: int = BACKFILL_BATCHES,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each patient's attendance totals and latest appointment current.
 
     Appointments arrive in the order they were booked, which is not the order they take place in.
     """
-    feed = Feed("appointments", Sources(spark, source_dir).table("appointments"), "assigned_at")
-    warehouse = Warehouse(spark, warehouse_dir)
-    return work_off(warehouse, PATIENT_ATTENDANCE, [feed], keep_attendance, batches).select(
+    columns = ("appointment_id", "patient_id", "status", "appointment_at", "assigned_at")
+    sources, feed = Sources(spark, source_dir), Feed("appointments", "assigned_at", columns)
+    return work_off(sources, warehouse_dir, PATIENT_ATTENDANCE, [feed], keep_attendance).select(
         "patient_id",
         "appointments",
         *OUTCOMES,
@@ -48,29 +63,23 @@ def stream_no_show_state(
 
 
 def stream_latest_chart_values(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    batches: int = BACKFILL_BATCHES,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each patient's most recently recorded value of every chart field."""
-    feed = Feed("chart_values", Sources(spark, source_dir).table("chart_values"), "recorded_at")
-    return work_off(Warehouse(spark, warehouse_dir), CURRENT_CHART, [feed], keep_chart, batches)
+    sources, feed = Sources(spark, source_dir), Feed("chart_values", "recorded_at")
+    return work_off(sources, warehouse_dir, CURRENT_CHART, [feed], keep_chart)
 
 
 def stream_prescription_ingest(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    batches: int = BACKFILL_BATCHES,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the current header of each prescription, and count its copies, as files land.
 
     Unreadable files are listed in ``rejected_streamed_prescription_file`` and stop nothing.
     """
-    feed = Feed("files", Sources(spark, source_dir).files(prescriptions.FEED), "landed_at")
-    warehouse = Warehouse(spark, warehouse_dir)
-    current = work_off(warehouse, CURRENT_PRESCRIPTIONS, [feed], keep_prescriptions, batches)
+    sources = Sources(spark, source_dir)
+    feed = Feed("landed_files", "landed_at", condition=F.col("folder") == prescriptions.FEED)
+    current = work_off(sources, warehouse_dir, CURRENT_PRESCRIPTIONS, [feed], keep_prescriptions)
     return current.select("prescription_no", "header.*", "copies", "first_landed_at")
 
 
@@ -86,56 +95,39 @@ def keep_attendance(warehouse: Warehouse, appointments: DataFrame) -> DataStream
             F.struct("appointment_at", "appointment_id", status).alias("latest"),
         )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("appointments", *OUTCOMES)]
-        return rows.groupBy("patient_id").agg(*totals, F.max("latest").alias("latest"))
-
-    return folding(warehouse, PATIENT_ATTENDANCE, appointments, prepare, combine)
+    return folding(warehouse, PATIENT_ATTENDANCE, appointments, prepare)
 
 
 def keep_chart(warehouse: Warehouse, chart_values: DataFrame) -> DataStreamWriter:
     """The writer that folds any stream of chart values into ``CURRENT_CHART``."""
 
     def prepare(batch: DataFrame) -> DataFrame:
-        value = ["value_id", "recorded_at", "value_text", "value_number"]
-        return batch.select(*CURRENT_CHART.key, *value)
+        return batch.select(*CHART_FIELD, "value_id", "recorded_at", "value_text", "value_number")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, CURRENT_CHART.key, "recorded_at", "value_id")
-
-    return folding(warehouse, CURRENT_CHART, chart_values, prepare, combine)
+    return folding(warehouse, CURRENT_CHART, chart_values, prepare)
 
 
 def keep_prescriptions(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
     """The writer that folds any stream of landed files into ``CURRENT_PRESCRIPTIONS``."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = prescriptions.parse_files(batch).persist()
         try:
-            warehouse.append_new(UNREADABLE_FILES, prescriptions.unreadable(batch))
-            fold_batch(warehouse, CURRENT_PRESCRIPTIONS, _copies(batch), _combine_copies, batch_id)
+            warehouse.append_new(UNREADABLE_FILES, prescriptions.unreadable(parsed))
+            fold_batch(warehouse, CURRENT_PRESCRIPTIONS, _copies(parsed), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    parsed = prescriptions.parse_files(files)
-    warehouse.declare(CURRENT_PRESCRIPTIONS, _combine_copies(_copies(without_rows(parsed))).schema)
-    return checkpointed(warehouse, CURRENT_PRESCRIPTIONS, parsed, ingest)
+    no_copies = _copies(prescriptions.parse_files(without_rows(files)))
+    warehouse.declare(CURRENT_PRESCRIPTIONS, _total_copies(no_copies).schema)
+    return checkpointed(warehouse, CURRENT_PRESCRIPTIONS, files, ingest)
 
 
-def _copies(parsed_files: DataFrame) -> DataFrame:
-    return prescriptions.headers_of(prescriptions.documents_of(parsed_files)).select(
+def _copies(parsed: DataFrame) -> DataFrame:
+    return prescriptions.headers_of(prescriptions.documents_of(parsed)).select(
         "prescription_no",
         F.struct("file_id", "patient_document", "status").alias("header"),
         PRECEDENCE,
         F.lit(1).alias("copies"),
         F.col(PRECEDENCE)["landed_at"].alias("first_landed_at"),
     )
-
-
-def _combine_copies(copies: DataFrame) -> DataFrame:
-    return copies.groupBy("prescription_no").agg(
-        F.max_by("header", PRECEDENCE).alias("header"),
-        F.max(PRECEDENCE).alias(PRECEDENCE),
-        F.sum("copies").alias("copies"),
-        F.min("first_landed_at").alias("first_landed_at"),
-    )

@@ -1,105 +1,118 @@
-"""Pairing what the pharmacy hands out with what was prescribed, as both happen."""
+"""Pairing what the pharmacy hands out with what was prescribed, as both happen.
+
+A watermarked stream join would silently lose whatever comes later than its delay. Here both sides
+are kept in tables by month instead, and each batch is matched against the months it can reach.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.functions.dates import elapsed_minutes, epoch_micros
+from caremart.functions.dates import elapsed_minutes
+from caremart.operators.frames import stack
+from caremart.operators.joins import attach_spread, unmatched
+from caremart.session import run_together
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.streaming.inbox import BACKFILL_BATCHES, Feed, work_off
-from caremart.streaming.sinks import appending
+from caremart.streaming.feeds import Feed, work_off
+from caremart.streaming.sinks import append_batch, checkpointed, without_rows
+from caremart.time_window import TimeWindow
 
 DISPENSING_MATCHES = Table("fact_dispensing_match", key=("formulation_id", "detail_id"))
+PRESCRIBED = Table("streamed_prescribed_drug", dated_by="recorded_at")
+HANDED_OUT = Table("streamed_handed_out_drug", dated_by="requested_at")
+_BATCH = Table("streamed_pharmacy_batch")
 
-HANDED_OUT = ("DT", "DP")
+DRUG = ("event_id", "drug_code")
+FORMULATION = ("formulation_id", *DRUG, "quantity", "recorded_at")
+LINE = ("detail_id", *DRUG, "status", "dispensed", "requested_at")
+HANDED_OUT_STATUSES = ("DT", "DP")
 PRESCRIPTION_VALIDITY = timedelta(days=30)
-# Chart entries reach the replica up to 40 days late; this leaves a margin beyond that.
-TOLERATED_DELAY = "45 days"
-FORMULATIONS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_dispensing_match(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    batches: int = BACKFILL_BATCHES,
-    state_partitions: int | None = None,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append each handed-out line with the prescriptions of that drug in the same event.
 
-    A prescription is valid for 30 days. ``delay_minutes`` is how long the patient waited.
-
-    The first run fixes the number of ``state_partitions`` for good, and each of them costs files in
-    every batch. By default it follows the size of the history, with at least one per core.
+    A prescription is valid for 30 days. ``delay_minutes`` is how long the patient waited. Either
+    side may arrive first and by any margin, and a line that is sent again is not paired again.
     """
-    sources = Sources(spark, source_dir)
-    drug = ["event_id", "drug_code"]
-    formulations = sources.table("formulations").select(
-        "formulation_id", *drug, "quantity", "recorded_at"
-    )
-    lines = sources.table("dispensations").select(
-        "detail_id", *drug, "status", "dispensed", "requested_at"
-    )
     feeds = [
-        Feed("formulations", formulations, "recorded_at"),
-        Feed("dispensations", lines, "requested_at"),
+        Feed("formulations", "recorded_at", FORMULATION),
+        Feed("dispensations", "requested_at", LINE),
     ]
-    if state_partitions is None:
-        by_size = formulations.count() // FORMULATIONS_PER_STATE_PARTITION
-        state_partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions),
-        # An inner join emits nothing on a watermark alone, so old state can wait for new data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    warehouse = Warehouse(spark, warehouse_dir)
-    return work_off(warehouse, DISPENSING_MATCHES, feeds, keep_matches, batches, settings)
+    sources = Sources(spark, source_dir)
+    return work_off(sources, warehouse_dir, DISPENSING_MATCHES, feeds, keep_matches)
 
 
 def keep_matches(
-    warehouse: Warehouse,
-    formulations: DataFrame,
-    dispensations: DataFrame,
-    tolerated_delay: str = TOLERATED_DELAY,
+    warehouse: Warehouse, formulations: DataFrame, dispensations: DataFrame
 ) -> DataStreamWriter:
-    """The writer that joins any two such streams into ``DISPENSING_MATCHES``.
+    """The writer that joins any two such streams into ``DISPENSING_MATCHES``."""
+    handed_out = dispensations.where(F.col("status").isin(*HANDED_OUT_STATUSES))
+    both = stack([formulations.select(*FORMULATION), handed_out.select(*LINE)])
+    prescribed, lines = _sides(without_rows(both))
+    warehouse.declare(PRESCRIBED, prescribed.schema)
+    warehouse.declare(HANDED_OUT, lines.schema)
+    warehouse.declare(DISPENSING_MATCHES, valid_pairs(prescribed, lines).schema)
 
-    Either side may come first. Rows are kept only while a partner can still arrive, which bounds
-    the state as long as neither stream runs further out of order than ``tolerated_delay``.
-    """
-    is_drug = F.col("drug_code") != 0
-    prescribed = _watermarked(formulations.where(is_drug), "recorded_at", tolerated_delay)
-    handed_out = _watermarked(
-        dispensations.where(is_drug & F.col("status").isin(*HANDED_OUT)),
-        "requested_at",
-        tolerated_delay,
-    ).dropDuplicates(["detail_id", "requested_at_clock"])
-    written = F.col("recorded_at_clock")
-    pairs = prescribed.join(
-        handed_out,
-        [
-            prescribed["event_id"] == handed_out["event_id"],
-            prescribed["drug_code"] == handed_out["drug_code"],
-            F.col("requested_at_clock").between(written, written + F.lit(PRESCRIPTION_VALIDITY)),
-        ],
-    ).select(
-        *DISPENSING_MATCHES.key,
-        prescribed["event_id"],
-        prescribed["drug_code"],
-        "quantity",
-        "dispensed",
-        elapsed_minutes(F.col("recorded_at"), F.col("requested_at")).alias("delay_minutes"),
+    def match(batch: DataFrame, batch_id: int) -> None:
+        _match_batch(warehouse, warehouse.stage(_BATCH, batch.distinct()), batch_id)
+
+    return checkpointed(warehouse, DISPENSING_MATCHES, both.where(F.col("drug_code") != 0), match)
+
+
+def valid_pairs(prescribed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line with the prescriptions that cover it; one drug's lines are spread over tasks."""
+    written, requested = F.col("recorded_at"), F.col("requested_at")
+    return (
+        attach_spread(lines, prescribed, DRUG, by="detail_id", how="inner")
+        .where(requested.between(written, written + F.lit(PRESCRIPTION_VALIDITY)))
+        .select(
+            *DISPENSING_MATCHES.key,
+            *DRUG,
+            "quantity",
+            "dispensed",
+            elapsed_minutes(written, requested).alias("delay_minutes"),
+        )
+    )
+
+
+def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Store the pairs before the two sides, so that a repeated batch never meets its own rows."""
+    moment = F.coalesce("recorded_at", "requested_at")
+    first, last = batch.agg(F.min(moment), F.max(moment)).first()
+    if first is None:
+        return
+    reach = _within_reach(first, last)
+    known_prescribed, known_lines = (warehouse.read(side, reach) for side in (PRESCRIBED, HANDED_OUT))
+    prescribed, lines = _sides(batch)
+    prescribed = unmatched(prescribed, known_prescribed, ["formulation_id"])
+    lines = unmatched(lines, known_lines, ["detail_id"])
+    pairs = valid_pairs(known_prescribed.unionByName(prescribed), lines).unionByName(
+        valid_pairs(prescribed, known_lines)
     )
-    return appending(warehouse, DISPENSING_MATCHES, pairs)
+    append_batch(warehouse, DISPENSING_MATCHES, pairs, batch_id)
+    sides = [(PRESCRIBED, prescribed), (HANDED_OUT, lines)]
+    run_together(warehouse.spark, lambda side: append_batch(warehouse, *side, batch_id), sides)
 
 
-def _watermarked(stream: DataFrame, moment: str, delay: str) -> DataFrame:
-    """Watermarks need an instant, so ``<moment>_clock`` reads the wall clock as if it were UTC."""
-    clock = f"{moment}_clock"
-    instant = F.timestamp_micros(epoch_micros(F.col(moment)))
-    return stream.withColumn(clock, instant).withWatermark(clock, delay)
+def _sides(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        both.dropna(subset="formulation_id").select(*FORMULATION),
+        both.dropna(subset="detail_id").select(*LINE),
+    )
+
+
+def _within_reach(first: datetime, last: datetime) -> TimeWindow:
+    """The time in which rows from ``first`` to ``last`` can have partners."""
+    margin = PRESCRIPTION_VALIDITY + timedelta.resolution
+    return TimeWindow(
+        first - margin if first - datetime.min > margin else None,
+        last + margin if datetime.max - last > margin else None,
+    )

@@ -12,40 +12,42 @@ from pyspark.sql.streaming import DataStreamWriter
 from caremart.functions.dates import day_of
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.streaming.inbox import BACKFILL_BATCHES, Feed, work_off
+from caremart.streaming.feeds import Feed, work_off
 from caremart.streaming.sinks import folding
 
-ARRIVAL_AUDIT = Table("audit_event_arrival", key=("day", "contract_code"), dated_by="day")
-
 # An event is late if the nightly load cannot have seen it, and missed if a weekly reload cannot.
 DELAYS = {"late_events": timedelta(days=1), "missed_events": timedelta(days=7)}
 
 
+def _total_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "contract_code").agg(
+        *[F.sum(name).alias(name) for name in ("events", *DELAYS)],
+        F.max("last_arrived_at").alias("last_arrived_at"),
+    )
+
+
+ARRIVAL_AUDIT = Table(
+    "audit_event_arrival", ("day", "contract_code"), dated_by="day", combined_by=_total_arrivals
+)
+
+
 def stream_late_event_audit(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    batches: int = BACKFILL_BATCHES,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the events of each day and contract as they arrive, and how many came too late.
 
     There is deliberately no watermark: the very latest events are what the audit is for.
     """
     sources = Sources(spark, source_dir)
-    events = sources.table("care_events").select("encounter_id", "recorded_at", "arrived_at")
-    feed = Feed("care_events", events, "arrived_at")
+    feed = Feed("care_events", "arrived_at", ("encounter_id", "recorded_at", "arrived_at"))
     job = partial(keep_arrival_audit, encounters=sources.table("encounters"))
-    return work_off(Warehouse(spark, warehouse_dir), ARRIVAL_AUDIT, [feed], job, batches)
+    return work_off(sources, warehouse_dir, ARRIVAL_AUDIT, [feed], job)
 
 
 def keep_arrival_audit(
     warehouse: Warehouse, events: DataFrame, encounters: DataFrame
 ) -> DataStreamWriter:
     """The writer that folds any stream of care events into ``ARRIVAL_AUDIT``."""
-    totals = [
-        *[F.sum(name).alias(name) for name in ("events", *DELAYS)],
-        F.max("last_arrived_at").alias("last_arrived_at"),
-    ]
 
     def prepare(batch: DataFrame) -> DataFrame:
         """Events are counted before their encounter is looked up, so a long one is no hot key."""
@@ -61,7 +63,4 @@ def keep_arrival_audit(
             .fillna({"contract_code": 0})
         )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ARRIVAL_AUDIT.key).agg(*totals)
-
-    return folding(warehouse, ARRIVAL_AUDIT, events, prepare, combine)
+    return folding(warehouse, ARRIVAL_AUDIT, events, prepare)

@@ -18,45 +18,34 @@ from caremart.sinks.table_files import Transform
 LAST_BATCH = "last_batch"
 
 
-def fold_batch(
-    warehouse: Warehouse, table: Table, rows: DataFrame, combine: Transform, batch_id: int
-) -> None:
-    """Fold one batch into a table that holds one row of state per key.
+def fold_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Fold one batch into a table whose ``combined_by`` keeps one row of state per key.
 
-    ``combine`` reduces rows shaped like the table's to one per key, in any grouping and order. The
-    table is thus the only state there is: nothing expires, and no row is ever too late.
+    The table is the only state there is: nothing expires, and no row is ever too late.
     """
     if not _is_applied(warehouse, table, batch_id):
-        warehouse.stage(table, combine(rows))
-        warehouse.merge_staged(table, {LAST_BATCH: batch_id}, combine)
+        warehouse.stage(table, table.combined_by(rows))
+        warehouse.merge_staged(table, {LAST_BATCH: batch_id})
+
+
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append what one batch adds to a table, unless that has been done."""
+    if not _is_applied(warehouse, table, batch_id):
+        warehouse.append(table, rows, {LAST_BATCH: batch_id})
 
 
 def folding(
-    warehouse: Warehouse, table: Table, stream: DataFrame, prepare: Transform, combine: Transform
+    warehouse: Warehouse, table: Table, stream: DataFrame, prepare: Transform
 ) -> DataStreamWriter:
     """A writer that brings each batch into the table's shape with ``prepare`` and folds it in."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, table, prepare(batch), combine, batch_id)
+        fold_batch(warehouse, table, prepare(batch), batch_id)
 
-    warehouse.declare(table, combine(prepare(without_rows(stream))).schema)
+    warehouse.declare(table, table.combined_by(prepare(without_rows(stream))).schema)
     return checkpointed(warehouse, table, stream, fold)
 
 
-def appending(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
-    """A writer that appends each batch of the stream once."""
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        if _is_applied(warehouse, table, batch_id):
-            # Stateful operators upstream only save their state once the batch has been computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            warehouse.append(table, rows, {LAST_BATCH: batch_id})
-
-    warehouse.declare(table, stream.schema)
-    return checkpointed(warehouse, table, stream, append)
-
-
 def checkpointed(
     warehouse: Warehouse, table: Table, stream: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -67,7 +56,7 @@ def checkpointed(
 
 def without_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of the stream, to learn a table's schema before any data has come."""
-    return literal_table(stream.sparkSession, [], stream.schema.toDDL())
+    return literal_table(stream.sparkSession, [], stream.schema.toNullable().toDDL())
 
 
 def _is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
