@@ -51,13 +51,7 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     elif not (options.output or options.show):
         raise ValueError("this job stores nothing, so it needs --output or --show")
     if (window := _window(options)) != ALL_HISTORY:
-        offers = {
-            "window": window,
-            "landed": window,
-            "windows": [window],
-            "reloads": [(window, ALL_HISTORY)],
-        }
-        taken = {name: value for name, value in offers.items() if name in signature.parameters}
+        taken = {name: window for name in ("window", "landed") if name in signature.parameters}
         if not taken:
             raise ValueError("this job takes no time window")
         arguments |= taken
@@ -92,7 +86,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="another parameter of the job, as a Python literal or plain text",
+        help="another parameter of the job, as a Python literal, a text or a list like a,b",
     )
     return parser
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions.cells import cell_text
+from caremart.functions.rules import first_fitting
 from caremart.functions.text import first_match, upper_unaccented
-from caremart.operators.joins import attach
+from caremart.operators.joins import attach, unmatched
 from caremart.operators.ranking import latest_per_key
-from caremart.plans.bookings.regional import load_regional_appointments
-from caremart.plans.vocabulary import DOCUMENT
+from caremart.plans.bookings.regional import REGIONAL_APPOINTMENTS, load_regional_appointments
+from caremart.plans.vocabulary import DOCUMENT, NameList, parse_names
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
-REPAIRED_APPOINTMENTS = Table("fact_regional_appointment_repaired", split_by="specialty")
+APPOINTMENT = tuple(
+    "original_code" if name == "procedure_code" else name for name in REGIONAL_APPOINTMENTS.key
+)
+REPAIRED_APPOINTMENTS = Table("fact_regional_appointment_repaired", key=APPOINTMENT)
 
 # How the product catalogue names a consultation: its kind, then its specialty.
 CONSULTATION_NAME = "^CONSULTA (.+?) EN (.+)"
@@ -29,61 +32,95 @@ def procedure_code_repair(
     source_dir: str,
     warehouse_dir: str | None = None,
     landed: TimeWindow = ALL_HISTORY,
-    specialties: Sequence[str] | None = None,
+    specialties: NameList | None = None,
 ) -> DataFrame:
-    """Bring the regional fact up to date, then rebuild its copy with billable procedure codes.
+    """Bring the regional fact up to date, then its copy with billable procedure codes.
 
-    The code is part of the fact's key, so the fact itself keeps what was delivered. The copy has
-    one folder per specialty, and ``repair`` says how each code was arrived at:
+    The code is part of the fact's key, so the fact itself keeps what was delivered. In the copy,
+    ``repair`` says how each code was arrived at:
 
     - ``valid``: the delivered code is in the product catalogue.
     - ``embedded``: a catalogued code stands inside the delivered text, as in 'CE-890274 (x)'.
+    - ``booked_specialty``: the visit was booked under a specialty of the catalogue. It gets that
+      specialty's first-visit code, or its follow-up code if the patient had seen it before.
     - ``patient_history``: the text has no code at all, but the patient's coded consultations at
       that site are all of one specialty. The visit gets that specialty's first-visit code if it
       came before them, and its follow-up code otherwise.
     - ``unresolved``: none of these; the code is null rather than guessed.
 
-    With ``specialties``, named in upper case without accents, only those are repaired.
+    With ``specialties``, only those are repaired, and what earlier runs repaired stays. Only the
+    rows that change are written.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    appointments = load_regional_appointments(sources, warehouse, landed)
-    rows = repaired_codes(appointments, materialize(_procedure_catalogue(sources)), specialties)
-    return warehouse.replace(REPAIRED_APPOINTMENTS, rows)
+    appointments = _with_booked_specialty(
+        sources, load_regional_appointments(sources, warehouse, landed)
+    )
+    proposed = proposed_codes(appointments, materialize(_procedure_catalogue(sources)))
+    warehouse.declare(REPAIRED_APPOINTMENTS, proposed.schema)
+    stored = warehouse.read(REPAIRED_APPOINTMENTS)
+    if specialties is not None:
+        proposed = _limited_to(parse_names(specialties), proposed, stored)
+    return warehouse.merge(REPAIRED_APPOINTMENTS, unmatched(proposed, stored, proposed.columns))
 
 
-def repaired_codes(
-    appointments: DataFrame, catalogue: DataFrame, specialties: Sequence[str] | None = None
-) -> DataFrame:
+def proposed_codes(appointments: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each appointment with its original and its repaired code; rows are never added or lost."""
-    coded = _with_stated_procedure(appointments, catalogue)
-    came_first = F.col("visit_date") < F.col("first_coded_on")
-    by_history = F.when(came_first, F.col("first_visit")).when(~came_first, F.col("follow_up"))
-    proposal, is_valid = F.col("proposal"), F.col("is_valid")
-    in_scope = F.lit(True) if specialties is None else proposal["specialty"].isin(*specialties)
-    repair = (
-        F.when(proposal.isNull(), "unresolved")
-        .when(is_valid, "valid")
-        .when(F.col("stated").isNotNull(), "embedded")
-        .otherwise("patient_history")
+    coded = materialize(_with_stated_procedure(appointments, catalogue))
+    standard_codes = _standard_codes(catalogue)
+    history, booking = F.col("history"), F.col("booking")
+    came_first = F.col("visit_date") < history["first_on"]
+    seen_before = F.col("visit_date") > F.col("first_seen_on")
+    evidence = {
+        "valid": F.when(F.col("is_valid"), F.col("stated")),
+        "embedded": F.col("stated"),
+        "booked_specialty": F.when(seen_before, booking["follow_up"]).otherwise(
+            booking["first_visit"]
+        ),
+        "patient_history": F.when(
+            F.isnull("candidate"),
+            F.when(came_first, history["first_visit"]).when(~came_first, history["follow_up"]),
+        ),
+    }
+    repairs = [(code.isNotNull(), repair) for repair, code in evidence.items()]
+    bookable = standard_codes.select(
+        F.col("specialty").alias("booked"), F.struct("first_visit", "follow_up").alias("booking")
     )
+    rows = attach(coded, _single_specialty_patients(coded, standard_codes), ["site", *DOCUMENT])
+    rows = attach(rows, _first_visits(coded), [*DOCUMENT, "booked"])
     return (
-        attach(coded, _single_specialty_patients(coded, catalogue), ["site", *DOCUMENT])
-        .withColumn("proposal", F.coalesce("stated", F.when(F.isnull("candidate"), by_history)))
-        .withColumn("proposal", F.when(is_valid | in_scope, proposal))
+        attach(rows, bookable.dropna(subset="booked"), ["booked"])
+        .withColumn("proposal", F.coalesce(*evidence.values()))
+        .withColumnRenamed("procedure_code", "original_code")
         .select(
             "upload_id",
             "row_no",
-            "site",
-            *DOCUMENT,
-            "visit_date",
-            F.col("procedure_code").alias("original_code"),
-            "proposal.procedure_code",
-            "proposal.specialty",
-            repair.alias("repair"),
+            *APPOINTMENT,
+            "proposal.*",
+            first_fitting(repairs, "unresolved").alias("repair"),
         )
     )
 
 
+def _limited_to(specialties: list[str], proposed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Withhold the repairs that are neither asked for now nor were made by an earlier run."""
+    specialty = F.col("specialty")
+    asked_for = specialty.isin([upper_unaccented(F.lit(name)) for name in specialties])
+    approved = (F.col("repair") == "valid") | asked_for | (specialty == F.col("repaired_as"))
+    earlier = stored.select(*APPOINTMENT, specialty.alias("repaired_as"))
+    outcome = {name: F.when(approved, F.col(name)) for name in ("procedure_code", "specialty")}
+    outcome["repair"] = F.when(approved, F.col("repair")).otherwise("unresolved")
+    return attach(proposed, earlier, APPOINTMENT).withColumns(outcome).drop("repaired_as")
+
+
+def _with_booked_specialty(sources: Sources, appointments: DataFrame) -> DataFrame:
+    """Add the specialty that each row was ``booked`` under, where the sites record that."""
+    if not sources.has("regional_specialties"):
+        return appointments.withColumn("booked", F.lit(None).cast("string"))
+    booked = upper_unaccented(cell_text(F.col("specialty"))).alias("booked")
+    entries = sources.table("regional_specialties").select("upload_id", "row_no", booked)
+    return appointments.join(entries, ["upload_id", "row_no"], "left")
+
+
 def _with_stated_procedure(appointments: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the ``candidate`` code in the delivered text and, as ``stated``, its catalogue entry."""
     known = catalogue.select("procedure_code", F.lit(True).alias("is_valid"))
@@ -111,23 +148,34 @@ def _procedure_catalogue(sources: Sources) -> DataFrame:
     return latest_per_key(coded, ["procedure_code"], "specialty", "kind")
 
 
-def _single_specialty_patients(coded: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The patients who saw one specialty at a site, with that specialty's two standard codes."""
+def _standard_codes(catalogue: DataFrame) -> DataFrame:
+    """Each specialty's catalogue entries for a ``first_visit`` and a ``follow_up``."""
 
     def code_of(kind: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct("procedure_code", "specialty")))
 
-    standard_codes = catalogue.groupBy("specialty").agg(
+    return catalogue.groupBy("specialty").agg(
         code_of("PRIMERA VEZ").alias("first_visit"), code_of("CONTROL").alias("follow_up")
     )
+
+
+def _first_visits(coded: DataFrame) -> DataFrame:
+    """The day each patient first saw each specialty, going by the code or else by the booking."""
+    specialty = F.coalesce("stated.specialty", "booked").alias("booked")
+    identified = coded.dropna(subset="document_number")
+    return identified.groupBy(*DOCUMENT, specialty).agg(F.min("visit_date").alias("first_seen_on"))
+
+
+def _single_specialty_patients(coded: DataFrame, standard_codes: DataFrame) -> DataFrame:
+    """The patients who saw one specialty at a site: since when, and its two standard codes."""
     specialty = F.col("stated.specialty")
     return (
         coded.where(specialty.isNotNull() & F.col("document_number").isNotNull())
         .groupBy("site", *DOCUMENT)
         .agg(
             F.when(F.min(specialty) == F.max(specialty), F.min(specialty)).alias("specialty"),
-            F.min("visit_date").alias("first_coded_on"),
+            F.min("visit_date").alias("first_on"),
         )
         .join(standard_codes, "specialty")
-        .drop("specialty")
+        .select("site", *DOCUMENT, F.struct("first_on", "first_visit", "follow_up").alias("history"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.rules import first_fitting, label_by_pattern
@@ -41,6 +41,47 @@ def professional_name_match(spark: SparkSession, source_dir: str) -> DataFrame:
     the professional registered first is then proposed.
     """
     sources = Sources(spark, source_dir)
+    typed = (
+        booking_sheets(sources)
+        .by_heading(professional="profesional")
+        .dropna(subset="professional")
+        .groupBy(typed_name().alias("typed_name"))
+        .agg(F.count("*").alias("bookings"))
+    )
+    return with_professional(sources, typed)
+
+
+def service_code_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the procedure code of each booking, and say by which ``method``.
+
+    A code typed by the site is taken as it is. Otherwise keywords decide, and after them the
+    catalogue's service names, first together with the consultation type and then without. The
+    catalogue is searched once per distinct wording, not once per booking.
+    """
+    sources = Sources(spark, source_dir)
+    wording = service_wording()
+    bookings = booking_sheets(sources).by_heading(
+        service="servicio", consultation_type="tipoconsulta", procedure="cups"
+    )
+    worded = materialize(bookings.withColumns(wording).select("upload_id", "row_no", *wording))
+    return with_procedure_code(sources, worded).drop(*wording)
+
+
+def booking_site_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each booking the office and the contract that are named after its site, if any."""
+    sources = Sources(spark, source_dir)
+    sheets = booking_sheets(sources)
+    bookings = sheets.data_rows().select("upload_id", "row_no", "site")
+    return attach(bookings, site_codes(sources, sheets.rows), ["site"])
+
+
+def typed_name() -> Column:
+    """A booking's ``professional`` in the form in which names are compared."""
+    return collapsed(F.upper("professional"))
+
+
+def with_professional(sources: Sources, names: DataFrame) -> DataFrame:
+    """Add ``method``, ``professional_id`` and ``candidates`` to each distinct ``typed_name``."""
     registered = (
         sources.table("people")
         .where(F.exists("specialties", is_main_specialty))
@@ -49,47 +90,31 @@ def professional_name_match(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     found = F.struct("first_id", "bearers")
     exact = registered.select(F.col("name").alias("typed_name"), found.alias("exact"))
-    typed = materialize(
-        booking_sheets(sources)
-        .by_heading(professional="profesional")
-        .dropna(subset="professional")
-        .groupBy(collapsed(F.upper("professional")).alias("typed_name"))
-        .agg(F.count("*").alias("bookings"))
-        .join(exact, "typed_name", "left")
-    )
+    typed = materialize(names.join(exact, "typed_name", "left"))
     by_words = match_shortened_names(typed.where(F.col("exact").isNull()), registered)
     best = F.coalesce("exact", "words")
     method = F.when(F.col("exact").isNotNull(), "exact").when(best.isNotNull(), "words")
     matched = typed.join(by_words.select("typed_name", found.alias("words")), "typed_name", "left")
     return matched.select(
-        "typed_name",
-        "bookings",
+        *names.columns,
         method.alias("method"),
         best["first_id"].alias("professional_id"),
         F.zeroifnull(best["bearers"]).alias("candidates"),
     )
 
 
-def service_code_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the procedure code of each booking, and say by which ``method``.
+def service_wording() -> dict[str, Column]:
+    """A booking's ``service``, ``consultation_type`` and ``given`` code, as they are compared."""
+    return {
+        "service": non_empty(trimmed(before_first(upper_unaccented("service"), ":"))),
+        "consultation_type": upper_unaccented("consultation_type"),
+        "given": first_match(upper_unaccented("procedure"), LEADING_PROCEDURE_CODE),
+    }
 
-    A code typed by the site is taken as it is. Otherwise keywords decide, and after them the
-    catalogue's service names, first together with the consultation type and then without. The
-    catalogue is searched once per distinct wording, not once per booking.
-    """
-    sources = Sources(spark, source_dir)
+
+def with_procedure_code(sources: Sources, bookings: DataFrame) -> DataFrame:
+    """Add ``method`` and ``procedure_code`` to stored rows that have their ``service_wording``."""
     wording = ["service", "consultation_type"]
-    bookings = materialize(
-        booking_sheets(sources)
-        .by_heading(service="servicio", consultation_type="tipoconsulta", procedure="cups")
-        .select(
-            "upload_id",
-            "row_no",
-            non_empty(trimmed(before_first(upper_unaccented("service"), ":"))).alias("service"),
-            upper_unaccented("consultation_type").alias("consultation_type"),
-            first_match(upper_unaccented("procedure"), LEADING_PROCEDURE_CODE).alias("given"),
-        )
-    )
     catalogue = (
         sources.codes("product", "name", "legal_code", "category")
         .where((F.col("category") == "service") & F.col("legal_code").isNotNull())
@@ -115,18 +140,15 @@ def service_code_match(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     methods = [(code.isNotNull(), method) for method, code in cascade.items()]
     return attach(bookings, by_name, wording).select(
-        "upload_id",
-        "row_no",
+        *bookings.columns,
         first_fitting(methods).alias("method"),
         F.coalesce(*cascade.values()).alias("procedure_code"),
     )
 
 
-def booking_site_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each booking the office and the contract that are named after its site, if any."""
-    sources = Sources(spark, source_dir)
-    sheets = booking_sheets(sources)
-    sites = materialize(sheets.rows.select("site", F.lower("site").alias("site_text")).distinct())
+def site_codes(sources: Sources, rows: DataFrame) -> DataFrame:
+    """Each distinct ``site`` of the rows, with the office and the contract named after it."""
+    sites = materialize(rows.select("site", F.lower("site").alias("site_text")).distinct())
     for kind, codes in SITE_CODES.items():
         code = F.col(f"{kind}_code")
         entries = sources.codes(kind, **{kind: "name"}).where(code.isin(*codes))
@@ -134,5 +156,4 @@ def booking_site_match(spark: SparkSession, source_dir: str) -> DataFrame:
         named = containment_pairs(sites, "site_text", entries, "text").join(entries, "text")
         first = latest_per_key(named.drop("text"), ["site_text"], -code)
         sites = sites.join(first, "site_text", "left")
-    bookings = sheets.data_rows().select("upload_id", "row_no", "site")
-    return attach(bookings, sites.drop("site_text"), ["site"])
+    return sites.drop("site_text")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremart.functions.cells import as_date, as_identifier
 from caremart.functions.rules import or_default, relabelled
 from caremart.functions.text import first_match
+from caremart.plans.dimensions.shared_patients import merge_patients
 from caremart.plans.vocabulary import DOCUMENT, NO_DATA
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
@@ -21,7 +22,6 @@ REGIONAL_APPOINTMENTS = Table(
     dated_by="visit_date",
     ranked_by=PRECEDENCE,
 )
-REGIONAL_PATIENTS = Table("dim_regional_patient", key=DOCUMENT, ranked_by=PRECEDENCE)
 
 NAME_PARTS = {
     "given_name_1": "primer_nombre",
@@ -99,9 +99,6 @@ def load_regional_appointments(
         )
     )
     current = prevailing(appointments, REGIONAL_APPOINTMENTS.key)
-    staged = warehouse.stage(REGIONAL_APPOINTMENTS, current)
-    patients = staged.dropna(subset="document_number").select(
-        *DOCUMENT, "patient_name", "sex", "birth_date", PRECEDENCE
-    )
-    warehouse.merge(REGIONAL_PATIENTS, prevailing(patients, DOCUMENT))
+    # The document is part of the fact's key, so no patient is lost with a superseded row.
+    merge_patients(warehouse, warehouse.stage(REGIONAL_APPOINTMENTS, current))
     return warehouse.merge_staged(REGIONAL_APPOINTMENTS)

@@ -9,16 +9,17 @@ from caremart.functions.cells import as_date, as_identifier
 from caremart.functions.dates import spelled_out_day
 from caremart.functions.rules import or_default, regrouped, relabelled
 from caremart.functions.text import before_first, first_match, trimmed, upper_unaccented
-from caremart.plans.vocabulary import DOCUMENT, LEADING_PROCEDURE_CODE, NO_DATA, SEXES
+from caremart.plans.dimensions.shared_patients import merge_patients
+from caremart.plans.vocabulary import LEADING_PROCEDURE_CODE, NO_DATA, SEXES
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE, prevailing
 from caremart.sources.workbooks import Sheets
+from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 BOOKING_KEY = ("site", "booking_id", "requested_on")
 BOOKINGS = Table("fact_booking", key=BOOKING_KEY, dated_by="requested_on", ranked_by=PRECEDENCE)
-BOOKING_PATIENTS = Table("dim_booking_patient", key=DOCUMENT, ranked_by=PRECEDENCE)
 
 # Services that get typed with all kinds of additions, in order of precedence.
 STANDARD_SERVICES = (
@@ -75,14 +76,15 @@ def booking_sheets_load(
 ) -> DataFrame:
     """Clean the sites' bookings, then merge their patients and the bookings themselves.
 
-    Sites send a booking again whenever it changes, so the latest upload decides.
+    Sites send a booking again whenever it changes, so the latest upload decides. A patient whom
+    only a superseded copy names is loaded all the same.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     service = trimmed(before_first(F.upper("service"), ":"))
     standard_service = regrouped(F.col("service"), {name: name for name in STANDARD_SERVICES})
     consultation_type = F.upper("consultation_type")
     is_known_type = consultation_type.isin(*CONSULTATION_TYPES)
-    bookings = (
+    bookings = materialize(
         booking_rows(Sources(spark, source_dir), landed)
         .withColumns({"service": or_default(service, ""), "document_type": _document_type()})
         .select(
@@ -102,12 +104,9 @@ def booking_sheets_load(
             PRECEDENCE,
         )
     )
-    staged = warehouse.stage(BOOKINGS, prevailing(bookings, BOOKING_KEY))
-    patients = staged.where(F.col("document_number") != NO_DATA).select(
-        *DOCUMENT, "patient_name", "sex", PRECEDENCE
-    )
-    warehouse.merge(BOOKING_PATIENTS, prevailing(patients, DOCUMENT))
-    return warehouse.merge_staged(BOOKINGS).drop("patient_name", PRECEDENCE)
+    merge_patients(warehouse, bookings.withColumn("birth_date", F.lit(None).cast("date")))
+    stored = warehouse.merge(BOOKINGS, prevailing(bookings, BOOKING_KEY))
+    return stored.drop("patient_name", PRECEDENCE)
 
 
 def _document_type() -> Column:

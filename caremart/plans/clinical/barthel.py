@@ -14,6 +14,7 @@ from caremart.plans.records import (
     encounters_started,
     events_of,
     first_principal_diagnosis,
+    of_encounters,
     with_action_and_specialty,
 )
 from caremart.sinks import Table, Warehouse
@@ -43,7 +44,9 @@ def scale_totals_fact(
     The window applies to the start of the encounter.
     """
     sources = Sources(spark, source_dir)
-    events = events_of(sources, encounters_started(sources, window))
+    encounters = encounters_started(sources, window)
+    sources = of_encounters(sources, window, encounters)
+    events = events_of(sources, encounters)
     rows = (
         with_action_and_specialty(sources, events)
         .withColumn("diagnosis_code", first_principal_diagnosis())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremart.functions.cells import as_date, as_identifier, as_number
 from caremart.functions.rules import relabelled
 from caremart.operators.joins import attach
+from caremart.plans.dimensions.shared_patients import merge_patients
 from caremart.plans.vocabulary import DOCUMENT, SEXES
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
@@ -58,7 +59,8 @@ def risk_cohort_split(
     """Split the cardiovascular risk workbooks into patients and their periodic measurements.
 
     Returns each measurement beside the patient's current details, which a later row may have
-    corrected.
+    corrected. The cohort keeps these for itself too, since other feeds may replace them in the
+    shared patient dimension.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     details = {
@@ -84,6 +86,7 @@ def risk_cohort_split(
         .select(*columns, PRECEDENCE)
     )
     current = materialize(prevailing(typed, COHORT_MEASUREMENTS.key))
+    merge_patients(warehouse, current)
     patients = prevailing(current.select(*DOCUMENT, *details, PRECEDENCE), DOCUMENT)
     patients = warehouse.merge(COHORT_PATIENTS, patients).drop(PRECEDENCE)
     measurements = warehouse.merge(COHORT_MEASUREMENTS, current.drop(*details))

@@ -56,7 +56,7 @@ def consultation_fact_load(
     The analysis comes from the chart form, else from the event's concept, else from its social
     diagnosis.
     """
-    sources = Sources(spark, source_dir)
+    sources = _narrowed_to(Sources(spark, source_dir), window)
     events = _events_under(sources, contracts, window, "contract_code")
     patients = people_as(sources, "patient", "document_number")
     named = with_action_and_specialty(sources, of_real_patients(events))
@@ -90,7 +90,7 @@ def home_consultations_extract(
     The specialty decides the ``block``, and may put an event in both. Psychologists have a form of
     their own, and their analysis does not fall back to other texts.
     """
-    sources = Sources(spark, source_dir)
+    sources = _narrowed_to(Sources(spark, source_dir), window)
     specialties = sources.codes("specialty", specialty="name")
     blocks = stack(
         specialties.where(F.lower("specialty").rlike(pattern)).withColumn("block", F.lit(block))
@@ -133,7 +133,7 @@ def home_notes_extract(
     contracts: CodeList = HOME_CARE_CONTRACTS,
 ) -> DataFrame:
     """Load the notes written under the home-care contracts, with their patient and author."""
-    sources = Sources(spark, source_dir)
+    sources = _narrowed_to(Sources(spark, source_dir), window)
     events = _events_under(sources, contracts, window, "contract_code", "started_at")
     authors = people_as(sources, "practitioner", full_name().alias("practitioner_name"))
     rows = (
@@ -157,6 +157,13 @@ def home_notes_extract(
     return Warehouse(spark, warehouse_dir).merge(HOME_NOTES, rows)
 
 
+def _narrowed_to(sources: Sources, window: TimeWindow) -> Sources:
+    """Only the window's texts are made distinct, and only its encounters are looked up."""
+    events = sources.table("care_events").where(window.holds("recorded_at"))
+    sources = sources.narrowed(window, events, "event_id", "chart_values")
+    return sources.narrowed(window, events, "encounter_id", "encounters")
+
+
 def _events_under(
     sources: Sources, contracts: CodeList, window: TimeWindow, *encounter_columns: str
 ) -> DataFrame:

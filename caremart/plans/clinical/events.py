@@ -12,6 +12,7 @@ from caremart.plans.records import (
     chart_values,
     encounters_started,
     events_of,
+    of_encounters,
     with_action_and_specialty,
 )
 from caremart.sinks import Table, Warehouse
@@ -41,6 +42,7 @@ def encounter_event_facts_load(
     """
     sources = Sources(spark, source_dir)
     encounters = encounters_started(sources, window)
+    sources = sources.narrowed(window, encounters, "encounter_id", "care_events")
     stored = Warehouse(spark, warehouse_dir).merge_all(
         {
             ENCOUNTER_FACT: encounters.drop(*ENCOUNTER_DETAILS),
@@ -73,7 +75,9 @@ def patient_destination_fact(
     The window applies to the start of the encounter.
     """
     sources = Sources(spark, source_dir)
-    events = events_of(sources, encounters_started(sources, window))
+    encounters = encounters_started(sources, window)
+    sources = of_encounters(sources, window, encounters)
+    events = events_of(sources, encounters)
     fields = chart_values(sources, ChartFields("custom")).drop("patient_id", "recorded_at")
     rows = (
         with_action_and_specialty(sources, events)

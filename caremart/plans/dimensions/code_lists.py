@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import clear_sentinels, stack
+from caremart.plans.vocabulary import NameList, parse_names
 from caremart.session import run_together
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
@@ -35,24 +34,15 @@ def code_list_dims_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    kinds: Sequence[str] = DIMENSION_KINDS,
-    passes: int = 2,
+    kinds: NameList = DIMENSION_KINDS,
 ) -> DataFrame:
-    """Replace one dimension table per code list, and return all their rows together.
-
-    The lists are copied independently of each other. The second pass picks up entries that were
-    edited while the first was running, and otherwise changes nothing.
-    """
+    """Replace one dimension table per code list, and return all their rows together."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
 
-    def refresh(kind: str) -> None:
+    def refresh(kind: str) -> DataFrame:
         entries = sources.codes(kind, "name", "legal_code", "category")
         rows = clear_sentinels(entries).withColumnRenamed(f"{kind}_code", "code")
-        warehouse.replace(code_dimension(kind), rows)
-
-    for _ in range(passes):
-        run_together(spark, refresh, kinds)
-    return stack(
-        warehouse.read(code_dimension(kind)).select(F.lit(kind).alias("dimension"), "*")
-        for kind in kinds
-    )
+        stored = warehouse.replace(code_dimension(kind), rows)
+        return stored.select(F.lit(kind).alias("dimension"), "*")
+
+    return stack(run_together(spark, refresh, parse_names(kinds)))

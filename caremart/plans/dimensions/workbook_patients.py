@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_date, as_identifier
 from caremart.functions.text import non_empty
+from caremart.operators.frames import stack
+from caremart.operators.joins import attach
+from caremart.plans.bookings import regional, site_bookings
 from caremart.plans.bookings.regional import NAME_PARTS, regional_rows
 from caremart.plans.bookings.site_bookings import booking_rows
+from caremart.plans.clinical import cohorts
 from caremart.plans.clinical.cohorts import risk_cohort_rows
-from caremart.plans.vocabulary import DOCUMENT
+from caremart.plans.dimensions.shared_patients import PATIENT_COLUMNS, SHARED_PATIENTS
+from caremart.plans.vocabulary import DOCUMENT, NameList, parse_names
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE, prevailing
@@ -20,13 +25,55 @@ from caremart.time_window import ALL_HISTORY, TimeWindow
 
 WORKBOOK_PATIENTS = Table("dim_workbook_patient", key=DOCUMENT)
 
+# The load of each feed of the mart, in the order they are run.
+MART_LOADS = {
+    "risk_cohort": cohorts.risk_cohort_split,
+    "regional": regional.regional_bookings_load,
+    "bookings": site_bookings.booking_sheets_load,
+}
+MART_FACTS = {
+    "cohort_rows": cohorts.COHORT_MEASUREMENTS,
+    "regional_visits": regional.REGIONAL_APPOINTMENTS,
+    "bookings": site_bookings.BOOKINGS,
+}
+
+
+def shared_patient_mart_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    landed: TimeWindow = ALL_HISTORY,
+    feeds: NameList = tuple(MART_LOADS),
+) -> DataFrame:
+    """Run the workbook loads whose facts share one patient dimension, and sum up each patient.
+
+    The feed that is loaded last decides a patient's details. Returns each patient with their rows
+    in the three facts and their last visit, whichever of the ``feeds`` were loaded this time.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for feed in parse_names(feeds):
+        MART_LOADS[feed](spark, source_dir, warehouse.root.uri, landed)
+
+    def rows_of(name: str, fact: Table) -> DataFrame:
+        rows = warehouse.read(fact)
+        visited = F.col("visit_date") if "visit_date" in rows.columns else F.lit(None).cast("date")
+        return rows.select(*DOCUMENT, F.lit(name).alias("fact"), visited.alias("visit_date"))
+
+    facts = stack(rows_of(name, fact) for name, fact in MART_FACTS.items() if warehouse.exists(fact))
+    summary = facts.groupBy(*DOCUMENT).agg(
+        *[F.count_if(F.col("fact") == name).alias(name) for name in MART_FACTS],
+        F.max("visit_date").alias("last_visit_date"),
+    )
+    patients = warehouse.read(SHARED_PATIENTS).select(*PATIENT_COLUMNS)
+    return attach(patients, summary, DOCUMENT).fillna(0, subset=list(MART_FACTS))
+
 
 def patient_dim_upsert(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     landed: TimeWindow = ALL_HISTORY,
-    feeds: Sequence[str] = ("risk_cohort", "regional", "bookings"),
+    feeds: NameList = ("risk_cohort", "regional", "bookings"),
 ) -> DataFrame:
     """Merge the patients of each feed in turn into one dimension keyed by identity document.
 
@@ -34,7 +81,7 @@ def patient_dim_upsert(
     introduced the patient and ``last_feed`` which one wrote the row.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    for feed in feeds:
+    for feed in parse_names(feeds):
         patients = _FEEDS[feed](sources, landed)
         first_feed = F.lit(feed)
         if warehouse.exists(WORKBOOK_PATIENTS):

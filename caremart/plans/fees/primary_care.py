@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_date, as_identifier
@@ -41,31 +42,35 @@ def primary_care_fee_statement(
     already on it is not added again, even if it is uploaded again.
     """
     sources = Sources(spark, source_dir)
-    visits = materialize(_visits_with_professional(sources, window))
+    visits = materialize(visits_with_professional(sources, window, {}))
+    columns = ["visit_date", "professional_id", "pay_type", "rate", "on_payroll"]
+    rows = with_pay(sources, visits).select("upload_id", "row_no", *BOOKING_KEY, *columns)
+    stored = Warehouse(spark, warehouse_dir).append_new(FEE_STATEMENT, rows)
+    return stored.drop("booking_id", "requested_on")
+
+
+def with_pay(sources: Sources, visits: DataFrame) -> DataFrame:
+    """Add ``pay_type``, ``rate`` and ``on_payroll`` to stored visits, by ``document_number``."""
     employment = materialize(_employment_periods(sources))
     employees = employment.select("document_number", F.lit(True).alias("ever_employed")).distinct()
     staff = employees.join(_latest_rates(sources), "document_number", "full")
-    visits = with_valid_version(visits, employment, "document_number", "visit_date")
-    rows = attach(visits, staff, ["document_number"]).select(
-        "upload_id",
-        "row_no",
-        *BOOKING_KEY,
-        "visit_date",
-        "professional_id",
-        "pay_type",
-        "rate",
-        F.when(F.col("version"), "SI").when(F.col("ever_employed"), "NO").alias("on_payroll"),
+    dated = with_valid_version(visits, employment, "document_number", "visit_date")
+    on_payroll = F.when(F.col("version"), "SI").when(F.col("ever_employed"), "NO")
+    return attach(dated, staff, ["document_number"]).select(
+        *visits.columns, "pay_type", "rate", on_payroll.alias("on_payroll")
     )
-    stored = Warehouse(spark, warehouse_dir).append_new(FEE_STATEMENT, rows)
-    return stored.drop("booking_id", "requested_on")
 
 
-def _visits_with_professional(sources: Sources, window: TimeWindow) -> DataFrame:
+def visits_with_professional(
+    sources: Sources, window: TimeWindow, details: Mapping[str, Column]
+) -> DataFrame:
+    """The window's prevailing bookings with their ``details``, and the person named in full."""
     bookings = booking_rows(sources).select(
         "upload_id",
         "row_no",
         *BOOKING_KEY,
         "visit_date",
+        *[detail.alias(name) for name, detail in details.items()],
         collapsed(F.lower("professional")).alias("name"),
         PRECEDENCE,
     )

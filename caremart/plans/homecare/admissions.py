@@ -59,20 +59,21 @@ def orders_by_encounter(sources: Sources, formulations: DataFrame) -> DataFrame:
 def medical_visit_due(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each home admission's length and last medical visit; the next is due a month later."""
     sources = Sources(spark, source_dir)
-    return visit_schedule(sources, home_admissions(sources))
-
-
-def visit_schedule(sources: Sources, admissions: DataFrame) -> DataFrame:
-    """The rows of ``medical_visit_due`` for some admissions."""
     visit_on = day_of("recorded_at").alias("visit_on")
-    return with_last_visit(admissions, medical_visits(sources), visit_on).select(
-        "encounter_id",
-        month_name("month").alias("month_name"),
-        calendar_days("started_at", "discharged_at").alias("stay_days"),
-        "visit.visit_on",
-        F.add_months("visit.visit_on", 1).alias("due_on"),
-        calendar_months("visit.visit_on", "month").alias("months_since"),
-    )
+    visited = with_last_visit(home_admissions(sources), medical_visits(sources), visit_on)
+    schedule = schedule_columns(F.col("visit.visit_on"))
+    return visited.withColumns(schedule).select("encounter_id", *schedule)
+
+
+def schedule_columns(visit_on: Column) -> dict[str, Column]:
+    """An admission's length, and what follows from the day of its last medical visit."""
+    return {
+        "month_name": month_name("month"),
+        "stay_days": calendar_days("started_at", "discharged_at"),
+        "visit_on": visit_on,
+        "due_on": F.add_months(visit_on, 1),
+        "months_since": calendar_months(visit_on, "month"),
+    }
 
 
 def active_home_patients(

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import age_in_years
+from caremart.functions.dates import age_in_years, day_of
 from caremart.functions.rules import or_default
+from caremart.operators.joins import attach
 from caremart.operators.running import with_row_number
 from caremart.plans.clinical.barthel import barthel_per_event
 from caremart.plans.homecare.admissions import home_admissions, medical_visits, with_last_visit
@@ -32,46 +33,63 @@ def home_care_master_sheet(
     warehouse_dir: str | None = None,
     month: Moment | None = None,
     services: Mapping[str, str] = SERVICES,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Load one numbered line per home admission in which care was given.
 
     A line shows the patient's age band, what the doctor found at the last visit up to that month,
     and how much of each service was ordered and done. Each source is reduced to one row per
     admission or visit before it is joined, so more service columns cost no more joins.
+
+    The services may change between loads. A line is null in the columns of those it was not loaded
+    with. ``rebuild`` replaces the stored sheet by this load, and so drops former columns.
     """
-    sources = Sources(spark, source_dir)
-    rows = master_lines(sources, home_admissions(sources, TimeWindow.month(month)), services)
-    return Warehouse(spark, warehouse_dir).merge(MASTER_SHEET, rows)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    rows = master_lines(sources, TimeWindow.month(month), services).drop("visit_on")
+    if rebuild:
+        return warehouse.replace(MASTER_SHEET, rows)
+    return warehouse.merge(MASTER_SHEET, warehouse.with_stored_columns(MASTER_SHEET, rows))
+
 
+def master_lines(sources: Sources, months: TimeWindow, services: Mapping[str, str]) -> DataFrame:
+    """The master sheet's lines for some whole months, with the day of each one's last visit.
 
-def master_lines(sources: Sources, admissions: DataFrame, services: Mapping[str, str]) -> DataFrame:
-    """The master sheet's lines for the admissions of some whole months."""
-    care = sources.table("care_events").where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
+    The visits are chosen first, so that only their answers and diagnoses are added up.
+    """
+    admissions = home_admissions(sources, months)
+    events = sources.narrowed(months, admissions, "encounter_id", "care_events").table("care_events")
+    care = events.where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
     cared_for = (
         admissions.join(people_as(sources, "patient", "birth_date"), "patient_id")
         .select("encounter_id", "month", "patient_id", _age_band().alias("age_band"))
         .join(care.select("encounter_id").distinct(), "encounter_id")
         .join(_service_totals(sources, admissions, services), "encounter_id", "left")
+        .join(_last_visits(sources, months, admissions), "encounter_id")
     )
     lines = with_row_number(cared_for, ["month"], ["encounter_id"], "line_no")
-    visits = (
-        medical_visits(sources)
-        .join(barthel_per_event(sources), "event_id", "left")
-        .join(_conditions_per_visit(sources), "event_id", "left")
-    )
-    return with_last_visit(lines, visits, "total", *_conditions()).select(
+    visited = sources.narrowed(months, lines, "event_id", "chart_values", "care_events")
+    findings = barthel_per_event(visited).join(_conditions_per_visit(visited), "event_id", "full")
+    return attach(lines, findings, ["event_id"]).select(
         "encounter_id",
         "month",
         "line_no",
         "patient_id",
         "age_band",
-        F.col("visit.event_id").alias("visit_id"),
-        F.col("visit.total").alias("barthel"),
-        *[or_default(f"visit.{name}", False).alias(name) for name in _conditions()],
+        F.col("event_id").alias("visit_id"),
+        "visit_on",
+        F.col("total").alias("barthel"),
+        *[or_default(name, False).alias(name) for name in _conditions()],
         *[F.zeroifnull(name).alias(name) for name in _service_columns(services)],
     )
 
 
+def _last_visits(sources: Sources, months: TimeWindow, admissions: DataFrame) -> DataFrame:
+    of_patients = sources.narrowed(months, admissions, "patient_id", "care_events")
+    visits = medical_visits(of_patients).where(TimeWindow(end=months.end).holds("recorded_at"))
+    visit_on = day_of("recorded_at").alias("visit_on")
+    return with_last_visit(admissions, visits, visit_on).select("encounter_id", "visit.*")
+
+
 def _age_band() -> Column:
     age = age_in_years("birth_date", "started_at")
     lowest = F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS

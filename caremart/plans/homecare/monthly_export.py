@@ -2,28 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions.clinical_text import orders_oxygen
+from caremart.functions.dates import age_in_years, day_of
+from caremart.functions.rules import or_default
+from caremart.functions.text import zero_padded
 from caremart.operators.joins import attach
+from caremart.operators.ranking import latest_where
 from caremart.plans.dimensions.people import contact_details
 from caremart.plans.homecare.admissions import (
     follow_up_notes,
     home_admissions,
+    medical_visits,
+    orders_by_encounter,
     referrals,
-    visit_schedule,
+    schedule_columns,
 )
 from caremart.plans.homecare.master_sheet import SERVICES, master_lines
-from caremart.plans.homecare.orders import SPECIALTIES, specialist_follow_through
-from caremart.plans.records import full_name, people_as
-from caremart.plans.vocabulary import DOCUMENT
+from caremart.plans.homecare.orders import ALL_SPECIALTIES, Specialty, specialist_follow_through
+from caremart.plans.homecare.report_fields import ReportField, number_reading, with_report_fields
+from caremart.plans.homecare.therapies import ORDER_FORM, ORDER_ITEMS
+from caremart.plans.records import ChartFields, first_principal_diagnosis, full_name, people_as
+from caremart.plans.respiratory.oxygen import DEVICE_ITEM, HOURS_ITEM, OXYGEN_FORM
+from caremart.plans.vocabulary import DOCUMENT, HOME_MEDICAL_VISIT
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
+from caremart.storage import materialize
 from caremart.time_window import Moment, TimeWindow
 
-HOME_CARE_SHEET = Table("reports/home_care_sheet", dated_by="month", format="csv")
+HOME_CARE_SHEET = Table(
+    "reports/home_care_sheet", dated_by="month", sorted_by=("line_no",), format="csv"
+)
+
+# Every service that an admission's plan can list, with the legal code of its product.
+ALL_SERVICES = SERVICES | {
+    "occupational": "870113",
+    "speech": "870110",
+    "home_nutrition": "870106",
+    "home_psychology": "870108",
+    "wound_care": "870120",
+    "physiatry_board": "890502",
+}
+# The vital signs in the order of their item codes, from 1.
+VITAL_SIGNS = ("height", "weight", "systolic", "diastolic", "waist", "pulse", "saturation")
+PHONE_FORM, PHONE_QUESTIONS = 181, range(1, 7)
+_TEXT_FIELDS = {
+    "karnofsky": ChartFields("scale", [12], [1]),
+    "oxygen_hours": ChartFields("monitoring", [OXYGEN_FORM], [HOURS_ITEM]),
+    "oxygen_device": ChartFields("monitoring", [OXYGEN_FORM], [DEVICE_ITEM]),
+    **{
+        f"{therapy}_prescribed": ChartFields("monitoring", [ORDER_FORM], [item])
+        for therapy, item in ORDER_ITEMS.items()
+    },
+    **{f"phone_answer_{n}": ChartFields("custom", [PHONE_FORM], [n]) for n in PHONE_QUESTIONS},
+}
+SHEET_FIELDS = (
+    *[
+        ReportField(name, ChartFields("vital", items=[item]), number_reading, per_admission=True)
+        for item, name in enumerate(VITAL_SIGNS, 1)
+    ],
+    *[ReportField(name, source, per_admission=True) for name, source in _TEXT_FIELDS.items()],
+)
+DATES = ("birth_date", "admitted_on", "discharged_on", "visit_on", "due_on")
 
 
 def home_care_sheet_export(
@@ -31,27 +75,133 @@ def home_care_sheet_export(
     source_dir: str,
     warehouse_dir: str | None = None,
     month: Moment | None = None,
-    services: Mapping[str, str] = SERVICES,
+    services: Mapping[str, str] = ALL_SERVICES,
+    specialties: Mapping[str, Specialty] = ALL_SPECIALTIES,
+    fields: Sequence[ReportField] = SHEET_FIELDS,
+    date_pattern: str = "dd/MM/yyyy",
 ) -> DataFrame:
-    """Export the master sheet's lines with the patient's details and the admission's follow-up.
+    """Export the whole monthly sheet, over a hundred columns, in the order of its line numbers.
 
-    Each line gains who the patient is and how to reach them, when the next medical visit is due,
-    the referrals, the specialist visits ordered and made, and the last follow-up note.
+    A line has the patient and how to reach them, the admission, the last medical visit with its
+    diagnoses, every service and specialty ordered and done, what else was ordered, the values last
+    charted in the admission, and the last follow-up note. For one month, the big tables are first
+    cut down to that month's admissions, patients and events.
     """
-    sources, window = Sources(spark, source_dir), TimeWindow.month(month)
-    admissions = home_admissions(sources, window)
-    specialists = (
-        specialist_follow_through(sources, admissions)
+    everything, window = Sources(spark, source_dir), TimeWindow.month(month)
+    lines = materialize(master_lines(everything, window, services))
+    admissions = home_admissions(everything, window)
+    of_admissions = everything.narrowed(window, lines, "encounter_id", "care_events")
+    events = of_admissions.table("care_events")
+    of_events = everything.narrowed(window, events, "event_id", "formulations", "chart_values")
+    of_patients = of_events.narrowed(window, lines, "patient_id", "care_events")
+    sources = of_events.narrowed(window, lines, "encounter_id", "care_events")
+
+    rows = with_report_fields(sources, lines, fields)
+    for details in (
+        _admission_details(sources, admissions),
+        _specialist_columns(of_patients, admissions, specialties),
+        _other_orders(sources),
+        _course_of_care(sources),
+        referrals(sources),
+        follow_up_notes(sources).select("encounter_id", F.col("note").alias("follow_up_note")),
+    ):
+        rows = rows.join(details, "encounter_id", "left")
+    rows = attach(rows, _visit_diagnoses(of_patients), ["visit_id"])
+    patients = lines.select(F.col("patient_id").alias("user_id"))
+    people = everything.narrowed(window, patients, "user_id", "people")
+    rows = attach(rows, _patient_details(people), ["patient_id"])
+    return Warehouse(spark, warehouse_dir).replace_window(
+        HOME_CARE_SHEET, _for_reading(rows, date_pattern), window
+    )
+
+
+def _for_reading(rows: DataFrame, date_pattern: str) -> DataFrame:
+    """Add what follows from the dates and write them out; the line and the patient come first."""
+    derived = schedule_columns(F.col("visit_on"))
+    derived["age"] = age_in_years("birth_date", "started_at").cast("int")
+    for event, moment in (("admitted", "started_at"), ("discharged", "discharged_at")):
+        derived[f"{event}_on"] = day_of(moment)
+        derived[f"{event}_year"] = F.year(moment)
+        derived[f"{event}_month"] = zero_padded(F.month(moment), 2)
+        derived[f"{event}_day"] = zero_padded(F.day(moment), 2)
+    derived |= {name: or_default(name, False) for name in _order_flags()}
+    derived["assessments"] = F.zeroifnull("assessments")
+    written = {name: F.date_format(name, date_pattern) for name in DATES}
+    lines = rows.withColumns(derived).withColumns(written).drop("started_at", "discharged_at")
+    leading = ["line_no", "month", "encounter_id", "patient_id", *DOCUMENT, "patient_name"]
+    return lines.select(*leading, *[name for name in lines.columns if name not in leading])
+
+
+def _patient_details(sources: Sources) -> DataFrame:
+    name = full_name().alias("patient_name")
+    patients = people_as(sources, "patient", *DOCUMENT, name, "sex", "birth_date")
+    contacts = contact_details(sources).withColumnRenamed("user_id", "patient_id")
+    return patients.join(contacts, "patient_id", "left")
+
+
+def _admission_details(sources: Sources, admissions: DataFrame) -> DataFrame:
+    labels = ("office", "contract", "plan", "destination")
+    for kind in labels:
+        admissions = admissions.join(sources.codes(kind, **{kind: "name"}), f"{kind}_code", "left")
+    return admissions.select("encounter_id", "started_at", "discharged_at", *labels)
+
+
+def _specialist_columns(
+    sources: Sources, admissions: DataFrame, specialties: Mapping[str, Specialty]
+) -> DataFrame:
+    return (
+        specialist_follow_through(sources, admissions, specialties)
         .groupBy("encounter_id")
-        .pivot("specialty", SPECIALTIES)
+        .pivot("specialty", list(specialties))
         .agg(F.sum("ordered").alias("ordered"), F.sum("visits").alias("visits"))
     )
-    notes = follow_up_notes(sources).select("encounter_id", F.col("note").alias("follow_up_note"))
-    lines = master_lines(sources, admissions, services)
-    for details in (visit_schedule(sources, admissions), referrals(sources), specialists, notes):
-        lines = lines.join(details, "encounter_id", "left")
 
-    contacts = contact_details(sources).withColumnRenamed("user_id", "patient_id")
-    patients = people_as(sources, "patient", *DOCUMENT, full_name().alias("patient_name"), "sex")
-    rows = attach(lines, patients.join(contacts, "patient_id", "left"), ["patient_id"])
-    return Warehouse(spark, warehouse_dir).replace_window(HOME_CARE_SHEET, rows, window)
+
+def _order_flags() -> dict[str, Column]:
+    return {
+        "oxygen_prescribed": orders_oxygen(F.lower("annotations")),
+        "drugs_prescribed": F.col("drug_code") != 0,
+    }
+
+
+def _other_orders(sources: Sources) -> DataFrame:
+    """Whether oxygen and drugs were ordered, and which images and supplies of the product list."""
+
+    def products(category: str) -> Column:
+        names = F.collect_set(F.when(F.col("category") == category, F.col("name")))
+        return F.nullif(F.array_join(F.sort_array(names), ","), F.lit(""))
+
+    return (
+        orders_by_encounter(sources, sources.table("formulations"))
+        .join(sources.codes("product", "name", "category"), "product_code", "left")
+        .groupBy("encounter_id")
+        .agg(
+            *[F.bool_or(flag).alias(name) for name, flag in _order_flags().items()],
+            products("IMG").alias("imaging"),
+            products("supply").alias("supplies"),
+        )
+    )
+
+
+def _course_of_care(sources: Sources) -> DataFrame:
+    """How often a doctor assessed the patient in the admission, and the last plan of care."""
+    assessments = sources.table("care_events").where(F.col("action_code") == HOME_MEDICAL_VISIT)
+    return assessments.groupBy("encounter_id").agg(
+        F.count("*").alias("assessments"),
+        latest_where(F.isnotnull("care_plan"), "care_plan", "event_id").alias("care_plan"),
+    )
+
+
+def _visit_diagnoses(sources: Sources) -> DataFrame:
+    """The code and name of each medical visit's first principal and first other diagnosis."""
+    others = F.filter("diagnoses", lambda listed: ~listed["is_principal"].eqNullSafe(True))
+    codes = {
+        "principal": first_principal_diagnosis(),
+        "secondary": F.get(F.array_compact(others["diagnosis_code"]), 0),
+    }
+    visits = medical_visits(sources).select(F.col("event_id").alias("visit_id"), "diagnoses")
+    for role, code in codes.items():
+        labels = {f"{role}_code": "legal_code", f"{role}_diagnosis": "name"}
+        coded = visits.withColumn("diagnosis_code", code)
+        visits = coded.join(sources.codes("diagnosis", **labels), "diagnosis_code", "left")
+    return visits.drop("diagnoses", "diagnosis_code")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import epoch_micros, month_of
 from caremart.functions.rules import label_by_pattern, label_by_value
+from caremart.functions.text import trimmed, upper_unaccented
 from caremart.operators.frames import stack
 from caremart.operators.ranking import first_values_as_columns
 from caremart.operators.running import with_preceding
@@ -16,17 +20,41 @@ from caremart.sources import Sources
 
 # The chronic cohorts, by the start of a diagnosis's legal code.
 COHORTS = {"^(I10|I11|I12|I13|I15)": "hypertension", "^E1[0-4]": "diabetes"}
-# The legal codes under which a specialist consultation is ordered, and those of its chart form.
-SPECIALIST_PRODUCTS = {
-    "890274": "neurology",
-    "890374": "neurology",
-    "890474": "neurology",
-    "890264": "physiatry",
-    "890364": "physiatry",
-    "890464": "physiatry",
+# How the legal code of a first visit, a follow-up and a referral begins.
+CONSULTATION_CODES = ("8902", "8903", "8904")
+
+
+class Specialty(NamedTuple):
+    """How a specialty's consultations are ordered and recognised in the chart.
+
+    Attributes:
+        code_suffix: The last two digits of its consultations' legal codes.
+        form: The legal code of its own chart form, if it has one.
+        name: Otherwise its name, in upper case without accents. Its visits are then the events
+            filed under that specialty that are not paperwork.
+    """
+
+    code_suffix: str
+    form: str | None = None
+    name: str | None = None
+
+
+SPECIALTIES = {
+    "neurology": Specialty("74", form="HCC047"),
+    "physiatry": Specialty("64", form="HCC088"),
+}
+ALL_SPECIALTIES = SPECIALTIES | {
+    "general_medicine": Specialty("01", name="MEDICINA GENERAL"),
+    "nursing": Specialty("05", name="ENFERMERIA"),
+    "nutrition": Specialty("06", name="NUTRICION"),
+    "optometry": Specialty("07", name="OPTOMETRIA"),
+    "psychology": Specialty("08", name="PSICOLOGIA"),
+    "social_work": Specialty("09", name="TRABAJO SOCIAL"),
+    "physiotherapy": Specialty("11", name="FISIOTERAPIA"),
+    "cardiology": Specialty("28", name="CARDIOLOGIA"),
+    "internal_medicine": Specialty("66", name="MEDICINA INTERNA"),
+    "paediatrics": Specialty("83", name="PEDIATRIA"),
 }
-SPECIALIST_ACTIONS = {"HCC047": "neurology", "HCC088": "physiatry"}
-SPECIALTIES = sorted(set(SPECIALIST_ACTIONS.values()))
 
 
 def encounter_medication_slots(spark: SparkSession, source_dir: str, slots: int = 3) -> DataFrame:
@@ -66,17 +94,20 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
     with many of both never has each admission compared with each visit.
     """
     sources = Sources(spark, source_dir)
-    return specialist_follow_through(sources, home_admissions(sources))
+    return specialist_follow_through(sources, home_admissions(sources), SPECIALTIES)
 
 
-def specialist_follow_through(sources: Sources, admissions: DataFrame) -> DataFrame:
-    """The rows of ``specialist_visits_after_order`` for some admissions."""
-    legal_code = F.col("legal_code")
+def specialist_follow_through(
+    sources: Sources, admissions: DataFrame, specialties: Mapping[str, Specialty]
+) -> DataFrame:
+    """The rows of ``specialist_visits_after_order`` for some admissions and specialties."""
+    ordered_as = {
+        prefix + specialty.code_suffix: label
+        for label, specialty in specialties.items()
+        for prefix in CONSULTATION_CODES
+    }
     products = _labelled(
-        sources, "product", label_by_value(legal_code, SPECIALIST_PRODUCTS).alias("specialty")
-    )
-    actions = _labelled(
-        sources, "action", label_by_value(legal_code, SPECIALIST_ACTIONS).alias("specialty")
+        sources, "product", label_by_value(F.col("legal_code"), ordered_as).alias("specialty")
     )
     orders = (
         orders_by_encounter(sources, sources.table("formulations").join(products, "product_code"))
@@ -85,13 +116,12 @@ def specialist_follow_through(sources: Sources, admissions: DataFrame) -> DataFr
     )
     timeline = ["patient_id", "month", "specialty"]
     last_orders = (
-        admissions.withColumn("specialty", F.explode(F.lit(SPECIALTIES)))
+        admissions.withColumn("specialty", F.explode(F.lit(list(specialties))))
         .join(orders, ["encounter_id", "specialty"], "left")
         .select(*timeline, "moment", F.lit(0).alias("is_visit"), "encounter_id", "ordered")
     )
     visits = (
-        sources.table("care_events")
-        .join(actions, "action_code")
+        _specialist_events(sources, specialties)
         .withColumns({"month": month_of("recorded_at"), "moment": F.col("recorded_at")})
         .select(*timeline, "moment", F.lit(1).alias("is_visit"), "event_id")
     )
@@ -114,6 +144,20 @@ def specialist_follow_through(sources: Sources, admissions: DataFrame) -> DataFr
     )
 
 
+def _specialist_events(sources: Sources, specialties: Mapping[str, Specialty]) -> DataFrame:
+    """The events that are a visit of one of the specialties, with that ``specialty``."""
+    events, found = sources.table("care_events"), []
+    if forms := {each.form: label for label, each in specialties.items() if each.form}:
+        label = label_by_value(F.col("legal_code"), forms).alias("specialty")
+        found.append(events.join(_labelled(sources, "action", label), "action_code"))
+    if names := {each.name: label for label, each in specialties.items() if each.name}:
+        label = label_by_value(upper_unaccented(trimmed("name")), names).alias("specialty")
+        paperwork = sources.codes("action", "category").where(F.col("category") == "administrative")
+        care = events.join(paperwork, "action_code", "left_anti")
+        found.append(care.join(_labelled(sources, "specialty", label), "specialty_code"))
+    return stack(found)
+
+
 def _labelled(sources: Sources, kind: str, label: Column) -> DataFrame:
-    """The entries of a code list to which their legal code gives a label."""
-    return sources.codes(kind, "legal_code").select(f"{kind}_code", label).dropna()
+    """The entries of a code list to which their legal code or their name gives a label."""
+    return sources.codes(kind, "legal_code", "name").select(f"{kind}_code", label).dropna()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremart.functions.cells import as_date, as_identifier, as_whole_number, cell_at
 from caremart.functions.dates import day_of, month_of
 from caremart.functions.text import before_first, non_empty, trimmed
-from caremart.operators.joins import attach
+from caremart.operators.joins import attach_spread
 from caremart.operators.ranking import latest_where
 from caremart.plans.records import (
     ChartFields,
@@ -28,6 +28,7 @@ from caremart.time_window import ALL_HISTORY, TimeWindow
 
 ORDER_ROW_KEY = ("record", "month_name", "document_number", "visit_date", "professional")
 THERAPY_FOLLOW_UP = Table("fact_therapy_follow_up", key=("event_id",), dated_by="ordered_on")
+SESSIONS_GIVEN = Table("fact_therapy_month", key=("patient_id", "month"), dated_by="month")
 THERAPY_ORDERS = Table("fact_therapy_order", key=(*ORDER_ROW_KEY, "cell_no"), ranked_by=PRECEDENCE)
 SHARED_THERAPY_ORDERS = Table("fact_ordered_sessions")
 
@@ -48,9 +49,11 @@ def therapy_ordered_vs_executed(
 ) -> DataFrame:
     """Put the sessions ordered at each medical visit beside those given in the following month.
 
-    Each therapy also shows who gave its sessions, as 'name (count)'.
+    Each therapy also shows who gave its sessions, as 'name (count)'. For a shared patient record
+    that text and the orders it belongs to both grow with the data. It is therefore stored once per
+    patient and month, and joined to the orders last, with those spread over tasks.
     """
-    sources = Sources(spark, source_dir)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     events = (
         events_of(sources, encounters_under(sources, contracts))
         .transform(of_real_patients)
@@ -59,15 +62,18 @@ def therapy_ordered_vs_executed(
     orders = (
         events.where(F.col("category") == "history")
         .join(_ordered_per_event(sources), "event_id")
-        .withColumn("month", F.add_months(month_of("recorded_at"), 1))
+        .withColumn("ordered_on", day_of("recorded_at"))
+        .select("event_id", "patient_id", "ordered_on", *[f"{name}_ordered" for name in THERAPIES])
     )
+    month, key = F.add_months(month_of("ordered_on"), 1).alias("month"), list(SESSIONS_GIVEN.key)
+    followed = warehouse.stage(THERAPY_FOLLOW_UP, orders).select("patient_id", month).distinct()
+    sessions = followed.join(_delivered_per_month(sources, events), key, "left")
+    sessions = warehouse.merge(SESSIONS_GIVEN, sessions.fillna(0))
+    stored = warehouse.merge_staged(THERAPY_FOLLOW_UP).select("*", month)
     figures = [f"{therapy}_{what}" for therapy in THERAPIES for what in ("ordered", "done", "by")]
-    rows = (
-        attach(orders, _delivered_per_month(sources, events), ["patient_id", "month"])
-        .select("event_id", "patient_id", day_of("recorded_at").alias("ordered_on"), *figures)
-        .fillna({f"{therapy}_done": 0 for therapy in THERAPIES})
+    return attach_spread(stored, sessions, key, by="event_id").select(
+        "event_id", "patient_id", "ordered_on", *figures
     )
-    return Warehouse(spark, warehouse_dir).merge(THERAPY_FOLLOW_UP, rows)
 
 
 def therapy_order_sheets_load(

@@ -1,72 +1,68 @@
-"""The insurer's wide report: the chart's latest values as columns, one row per open admission."""
+"""The insurer's wide reports: the chart's latest values as columns, one row per open admission."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.numbers import truncated, truncated_int
 from caremart.functions.rules import or_default
-from caremart.operators.frames import column_definitions, literal_table
-from caremart.operators.joins import attach, matching
-from caremart.operators.ranking import latest_per_key
+from caremart.operators.frames import distinct_names
+from caremart.operators.joins import attach
+from caremart.operators.running import with_row_number
+from caremart.plans.homecare import report_fields
 from caremart.plans.homecare.admissions import home_admissions
-from caremart.plans.records import BARTHEL_QUESTIONS, ChartFields, people_as
+from caremart.plans.homecare.report_fields import FieldStyles, ReportField, with_report_fields
+from caremart.plans.records import (
+    BARTHEL_QUESTIONS,
+    ChartFields,
+    full_name,
+    listed_diagnoses,
+    people_as,
+)
 from caremart.plans.vocabulary import CLINICAL_HISTORY_ACTIONS, HOME_CARE_OFFICES
 from caremart.sinks import Table, Warehouse
+from caremart.sinks.table_files import FOLDER_COLUMNS
 from caremart.sources import Sources
 
 WIDE_REPORT = Table("home_care_wide_report")
 CONFIGURED_REPORT = Table("home_care_configured_report")
+SUBMISSION = Table("reports/home_care_submission", sorted_by=("line_no",), format="csv")
 
 REPORTED_CONTRACTS = (*range(76, 85), 88, 92)
-
-
-def text_reading(values: Sequence[Column]) -> Column:
-    """The text of the field's only item."""
-    (value,) = values
-    return value["value_text"]
-
-
-def integer_reading(values: Sequence[Column]) -> Column:
-    """The number of the field's only item, truncated."""
-    (value,) = values
-    return truncated_int(value["value_number"])
-
-
-def scale_total(values: Sequence[Column]) -> Column:
-    """The sum of the truncated points of all items; null unless each one has points."""
-    return sum(truncated(value["value_number"]) for value in values)
-
-
-@dataclass(frozen=True)
-class ReportField:
-    """One column of the report.
-
-    Attributes:
-        name: The column's name.
-        source: Where it is in the chart; the items must be listed.
-        reading: Makes the column from the latest value of each item.
-        default: What to show instead of null.
-        actions: If given, only values from events with these actions count.
-        per_admission: Take the value last entered in the admission itself, not the patient's
-            latest over all history.
-    """
-
-    name: str
-    source: ChartFields
-    reading: Callable[[Sequence[Column]], Column] = text_reading
-    default: object = None
-    actions: Sequence[int] = ()
-    per_admission: bool = False
+NOTHING_CHOSEN = "Seleccione"
+
+VITAL_SIGNS = ChartFields("vital")
+DATE_FIELDS = ChartFields("custom", [25, 375])
+# The fields that are filled in from a list, which shows its prompt until something is chosen.
+CHOICE_FIELDS = (
+    ChartFields("scale", [12, 58]),
+    ChartFields("custom", [290], [12, 13, 14, 15, 17]),
+    ChartFields("custom", [293], [3, 4]),
+    ChartFields("custom", [374], [1, 2, 5, 9]),
+)
+_PROMPTS = [(fields, NOTHING_CHOSEN) for fields in CHOICE_FIELDS]
+ANALYSIS_STYLES = FieldStyles(
+    readings=[
+        (VITAL_SIGNS, report_fields.number_reading),
+        (DATE_FIELDS, report_fields.date_reading),
+    ],
+    defaults=_PROMPTS,
+    other_reading=report_fields.text_or_number_reading,
+)
+SUBMISSION_STYLES = FieldStyles(
+    readings=[
+        (VITAL_SIGNS, report_fields.integer_reading),
+        (DATE_FIELDS, report_fields.formatted_date_reading("dd/MM/yyyy")),
+    ],
+    defaults=_PROMPTS,
+)
 
 
 def _vital_sign(name: str, item: int) -> ReportField:
     source = ChartFields("vital", items=[item])
-    return ReportField(name, source, integer_reading, actions=CLINICAL_HISTORY_ACTIONS)
+    return ReportField(name, source, report_fields.integer_reading, None, CLINICAL_HISTORY_ACTIONS)
 
 
 REPORT_FIELDS = (
@@ -77,8 +73,8 @@ REPORT_FIELDS = (
     _vital_sign("waist", 5),
     ReportField("admitted_on", ChartFields("custom", [375], [1]), default=""),
     ReportField("appearance", ChartFields("custom", [301], [1]), default=""),
-    ReportField("karnofsky", ChartFields("scale", [12], [1]), default="Seleccione"),
-    ReportField("barthel", BARTHEL_QUESTIONS, scale_total),
+    ReportField("karnofsky", ChartFields("scale", [12], [1]), default=NOTHING_CHOSEN),
+    ReportField("barthel", BARTHEL_QUESTIONS, report_fields.scale_total),
     ReportField(
         "specialist_visits", ChartFields("monitoring", [1036, 1037], [2650]), per_admission=True
     ),
@@ -91,108 +87,93 @@ def home_care_wide_report(
     warehouse_dir: str | None = None,
     fields: Sequence[ReportField] = REPORT_FIELDS,
 ) -> DataFrame:
-    """Rebuild the report of open home admissions with one column per configured field.
-
-    The fields become a lookup table that the chart is joined with, so a hundred fields take the
-    same scans and shuffles as ten.
-    """
-    rows = open_admissions_report(Sources(spark, source_dir), fields)
+    """Rebuild the report of open home admissions with one column per configured field."""
+    sources = Sources(spark, source_dir)
+    rows = with_report_fields(sources, open_admissions(sources), fields)
     return Warehouse(spark, warehouse_dir).replace(WIDE_REPORT, rows)
 
 
 def configured_wide_report(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    styles: FieldStyles = ANALYSIS_STYLES,
 ) -> DataFrame:
-    """Rebuild the same report with the text of every report field that the code lists name.
+    """Rebuild the same report with every report field of the code lists, named after its entry.
 
-    Analysts change its hundred or so columns, called ``field_<code>``, without touching any code.
+    Analysts change its hundred or so columns without touching any code. Vital signs are numbers and
+    date fields are dates.
     """
     sources = Sources(spark, source_dir)
-    listed = sources.codes("report_field", "category", "form_code", "item_code").dropna()
-    fields = [
-        ReportField(f"field_{code}", ChartFields(section, [form], [item]))
-        for code, section, form, item in column_definitions(listed)
-    ]
-    rows = open_admissions_report(sources, fields)
-    return Warehouse(spark, warehouse_dir).replace(CONFIGURED_REPORT, rows)
-
-
-def open_admissions_report(sources: Sources, fields: Sequence[ReportField]) -> DataFrame:
-    """One row per open home admission under the reported contracts, with a column per field."""
-    rows = (
-        home_admissions(sources)
-        .where(
-            F.col("discharged_at").isNull()
-            & F.col("office_code").isin(*HOME_CARE_OFFICES)
-            & F.col("contract_code").isin(*REPORTED_CONTRACTS)
-        )
-        .select("encounter_id", "patient_id")
-    )
-    patients = people_as(sources, "patient", "document_number")
-    if of_patient := [field for field in fields if not field.per_admission]:
-        latest = _latest_as_columns(sources, of_patient, rows, "patient_id", "recorded_at")
-        patients = patients.join(latest, "patient_id", "left")
-    if of_admission := [field for field in fields if field.per_admission]:
-        latest = _latest_as_columns(sources, of_admission, rows, "encounter_id", "event_id")
-        rows = rows.join(latest, "encounter_id", "left")
-    return attach(rows, patients, ["patient_id"], "inner").select(
-        "encounter_id",
-        "patient_id",
-        "document_number",
-        *[or_default(field.name, field.default).alias(field.name) for field in fields],
-    )
+    admissions, listed = open_admissions(sources), styles.listed_fields(sources)
+    rows = with_report_fields(sources, admissions, [field for _, field in listed])
+    headed = _with_headings(rows, [heading for heading, _ in listed])
+    return Warehouse(spark, warehouse_dir).replace(CONFIGURED_REPORT, headed)
 
 
-def _latest_as_columns(
-    sources: Sources, fields: Sequence[ReportField], admissions: DataFrame, owner: str, recency: str
+def home_care_submission_export(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    styles: FieldStyles = SUBMISSION_STYLES,
 ) -> DataFrame:
-    """One row per ``owner`` among the admissions, gathering one value per configured item."""
-    values = _configured_values(sources, fields).select(
-        owner, "slot", recency, "value_id", F.struct("value_text", "value_number").alias("value")
-    )
-    reported = matching(values, admissions.select(owner).distinct(), [owner])
-    latest = (
-        latest_per_key(reported, [owner, "slot"], recency, "value_id")
-        .groupBy(owner)
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("latest"))
-    )
+    """Export the open home admissions as the numbered CSV lines that the insurer takes in.
 
-    def column(field: ReportField) -> Column:
-        slots = [F.lit(_slot(field, item)) for item in field.source.items]
-        return field.reading([F.try_element_at("latest", slot) for slot in slots]).alias(field.name)
-
-    return latest.select(owner, *map(column, fields))
+    A line has the patient, the provider, three diagnoses and a column per report field of the code
+    lists. The insurer accepts no nulls, so what has no other default is empty. The files, in the
+    order of their names, hold the lines in order. Returns the lines as read back, with the report
+    fields joined by '|' in ``cells``.
+    """
+    sources = Sources(spark, source_dir)
+    listed = styles.listed_fields(sources)
+    admissions = open_admissions(sources, "patient_name", "office_code")
+    lines = with_row_number(admissions, [], ["encounter_id"], "line_no")
+    filled = with_report_fields(sources, lines, [field for _, field in listed])
+    offices = sources.codes("office", provider_code="legal_code")
+    described = attach(filled, _history_diagnoses(sources), ["patient_id"])
+
+    about = ["document_number", "patient_name", "provider_code"]
+    about += ["diagnosis_1", "diagnosis_2", "diagnosis_3"]
+    cells = [field.name for _, field in listed]
+    texts = [or_default(F.col(name).cast("string"), "").alias(name) for name in about + cells]
+    rows = described.join(offices, "office_code", "left").select("encounter_id", "line_no", *texts)
+    headed = _with_headings(rows, [heading for heading, _ in listed])
+    exported = Warehouse(spark, warehouse_dir).replace(SUBMISSION, headed, allow_empty=True)
+    return exported.toDF(*rows.columns).select(
+        "encounter_id", "line_no", *about, F.concat_ws("|", *cells).alias("cells")
+    )
 
 
-def _configured_values(sources: Sources, fields: Sequence[ReportField]) -> DataFrame:
-    """The chart values that count for each ``slot``; only those that need their event join it."""
-    needing_event = [field for field in fields if field.actions or field.per_admission]
-    self_contained = [field for field in fields if field not in needing_event]
-    events = sources.table("care_events").select("event_id", "encounter_id", "action_code")
-    checked = (
-        _values_of(sources, needing_event)
-        .join(events, "event_id")
-        .where((F.size("actions") == 0) | F.array_contains("actions", F.col("action_code")))
+def open_admissions(sources: Sources, *columns: str) -> DataFrame:
+    """The open home admissions of known patients under the reported contracts."""
+    patients = people_as(sources, "patient", "document_number", full_name().alias("patient_name"))
+    admissions = home_admissions(sources).where(
+        F.col("discharged_at").isNull()
+        & F.col("office_code").isin(*HOME_CARE_OFFICES)
+        & F.col("contract_code").isin(*REPORTED_CONTRACTS)
     )
-    return checked.unionByName(_values_of(sources, self_contained), allowMissingColumns=True)
+    known = admissions.join(patients, "patient_id")
+    return known.select("encounter_id", "patient_id", "document_number", *columns)
 
 
-def _values_of(sources: Sources, fields: Sequence[ReportField]) -> DataFrame:
-    rows = [
-        (_slot(field, item), field.source.section, item, field.source.forms, field.actions)
-        for field in fields
-        for item in field.source.items
-    ]
-    schema = (
-        "slot string, section string, item_code bigint, forms array<bigint>, actions array<bigint>"
-    )
+def _history_diagnoses(sources: Sources) -> DataFrame:
+    """A principal and two other diagnoses from each patient's clinical histories."""
+    events = sources.table("care_events")
+    histories = events.where(F.col("action_code").isin(*CLINICAL_HISTORY_ACTIONS))
+    principal, code = F.col("is_principal"), F.col("legal_code")
     return (
-        sources.table("chart_values")
-        .where(F.col("section").isin(sorted({field.source.section for field in fields})))
-        .join(literal_table(sources.spark, rows, schema), ["section", "item_code"])
-        .where(F.col("forms").isNull() | F.array_contains("forms", F.col("form_code")))
+        listed_diagnoses(histories)
+        .join(sources.codes("diagnosis", "legal_code"), "diagnosis_code")
+        .groupBy("patient_id")
+        .agg(
+            F.min(F.when(principal, code)).alias("diagnosis_1"),
+            F.min(F.when(~principal, code)).alias("diagnosis_2"),
+            F.max(F.when(~principal, code)).alias("diagnosis_3"),
+        )
     )
 
 
-def _slot(field: ReportField, item: int) -> str:
-    return f"{field.name}/{item}"
+def _with_headings(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Rename the last columns; a heading that is taken already gets a number."""
+    fixed = rows.columns[: len(rows.columns) - len(headings)]
+    return rows.toDF(*fixed, *distinct_names(headings, [*fixed, *FOLDER_COLUMNS]))

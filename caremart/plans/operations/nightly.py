@@ -45,8 +45,7 @@ class Load:
             rows = rows.distinct()
         if self.parent is None:
             return rows
-        with_parent = rows.join(warehouse.read(self.parent), list(self.parent.key), "left_semi")
-        return with_parent.select(*rows.columns)
+        return rows.join(warehouse.read(self.parent), list(self.parent.key), "left_semi")
 
 
 LOADS = (
@@ -72,22 +71,16 @@ def nightly_warehouse_run(
     source_dir: str,
     warehouse_dir: str | None = None,
     night: date | str | None = None,
-    pause_after_staging: str | None = EVENT_FACT.name,
 ) -> DataFrame:
     """Load people, encounters, events, formulations and dispensing lines in that order.
 
     ``night``, by default today, names the night's work: calling again with the same one resumes
-    it. The work is done in two runs, the first of which pauses between staging and merging the
-    table ``pause_after_staging``. Recovery is thereby exercised every night and not only after a
-    failure; pass ``None`` for a single run.
+    it at the first load that has not finished.
 
     Returns, per table, the rows stored and skipped, its key range and the run that finished it.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    night = str(night or date.today())
-    if pause_after_staging:
-        run_pending_loads(sources, warehouse, night, pause_after_staging)
-    finished = run_pending_loads(sources, warehouse, night)
+    finished = run_pending_loads(sources, warehouse, str(night or date.today()))
     return stack(_summary(load, sources, warehouse, finished[load.target.name]) for load in LOADS)
 
 
@@ -97,7 +90,8 @@ def run_pending_loads(
     """Run the night's unfinished loads, and return the run number that finished each table.
 
     A load is recorded only after its merge. If a run stops in between, the next one merges again,
-    which changes nothing.
+    which changes nothing. ``pause_after_staging`` names a table to stop at before its merge, for a
+    look at what it would get.
     """
     progress = Journal(warehouse.root / "_nights" / night)
     run_no, finished = progress.latest.get("run_no", 0) + 1, progress.latest.get("finished", {})

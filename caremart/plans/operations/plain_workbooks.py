@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions import cells
-from caremart.operators.frames import column_definitions
+from caremart.plans.vocabulary import NameList, parse_names
 from caremart.sinks import Table, Warehouse
+from caremart.sinks.table_files import FOLDER_COLUMNS
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE, prevailing
-from caremart.sources.workbooks import Sheets
+from caremart.sources.workbooks import Sheets, cell_under
 
 CELL_TYPES = {
     "text": lambda text: text,
@@ -33,37 +34,30 @@ def workbook_table_load(
     sheet: int | str = 0,
     heading_row: int = 0,
     types: Mapping[str, str] | None = None,
-    key: Sequence[str] = (),
+    key: NameList = (),
+    drop: str | None = None,
 ) -> DataFrame:
     """Rebuild ``workbook_<feed>`` with every column that any of the feed's uploads has had.
 
-    A new feed thus needs no code. Columns are named after their normalised headings; unnamed ones
-    are left out, and an upload that lacks a column has nulls in it.
+    A new feed thus needs no code. Columns are named after their normalised headings, with a number
+    where two would share a name. Columns without a heading are left out, and an upload that lacks a
+    column has nulls in it.
 
     Args:
         sheet: The position or the name of the sheet to read.
         types: The ``CELL_TYPES`` of those columns that are not just text.
         key: If given, only the latest upload's first row is kept for each value of these columns.
+        drop: A pattern for the normalised headings of columns to leave out.
     """
-    is_sheet = F.col("sheet_name" if isinstance(sheet, str) else "sheet_no") == sheet
-    sheets = Sheets(Sources(spark, source_dir).uploads(feed), heading_row).where(is_sheet)
-    column_names = F.transform("names", _identifier)
-    found = sheets.heading_rows().select(F.explode(column_names).alias("name")).distinct()
-    names = [name for (name,) in column_definitions(found.where(F.col("name") != ""))]
-    types = dict.fromkeys(names, "text") | dict(types or {})
-
-    def column(name: str) -> Column:
-        position = F.nullifzero(F.array_position("layout", name)).cast("int") - 1
-        return CELL_TYPES[types[name]](cells.cell_at(position)).alias(name)
-
-    rows = sheets.with_layout(column_names).select(
-        "upload_id", "row_no", *map(column, types), PRECEDENCE
-    )
-    rows = prevailing(rows, key) if key else rows
-    table = Table(f"workbook_{feed}", key=tuple(key))
+    sheets = Sheets(Sources(spark, source_dir).uploads(feed), heading_row).only(sheet)
+    names = sheets.column_names(["upload_id", "row_no", PRECEDENCE, *FOLDER_COLUMNS], drop)
+    headings = {name: heading for heading, name in names.items()}
+    types = dict.fromkeys(headings, "text") | dict(types or {})
+    columns = [
+        CELL_TYPES[kind](cell_under(headings.get(name, name))).alias(name)
+        for name, kind in types.items()
+    ]
+    rows = sheets.with_headings().select("upload_id", "row_no", *columns, PRECEDENCE)
+    table = Table(f"workbook_{feed}", key=tuple(parse_names(key)))
+    rows = prevailing(rows, table.key) if table.key else rows
     return Warehouse(spark, warehouse_dir).replace(table, rows.drop(PRECEDENCE))
-
-
-def _identifier(name: Column) -> Column:
-    """The name without punctuation that a column name would need quotes for."""
-    return F.btrim(F.regexp_replace(name, "[^a-z0-9]+", "_"), F.lit("_"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from caremart.functions.text import (
 )
 from caremart.operators.frames import literal_table, stack, text_columns, with_computed_once
 from caremart.plans.records import full_name
+from caremart.plans.vocabulary import NameList, parse_names
 from caremart.sources import Sources
 
 PROFILED_TABLES = ("people", "care_events", "chart_values", "dispensations")
@@ -94,11 +95,11 @@ def name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_profile(
-    spark: SparkSession, source_dir: str, tables: Sequence[str] = PROFILED_TABLES
+    spark: SparkSession, source_dir: str, tables: NameList = PROFILED_TABLES
 ) -> DataFrame:
     """Profile every text column of the source tables, to size targets and spot disguised nulls."""
     sources = Sources(spark, source_dir)
-    return profile_texts(spark, {name: sources.table(name) for name in tables})
+    return profile_texts(spark, {name: sources.table(name) for name in parse_names(tables)})
 
 
 def profile_texts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

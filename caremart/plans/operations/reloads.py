@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,38 +12,20 @@ from caremart.time_window import ALL_HISTORY, TimeWindow
 EVENT_REGISTER = Table("fact_event_register", dated_by="recorded_at")
 
 
-class Reload(NamedTuple):
-    """Replace the events ``recorded`` in one window by those that had ``arrived`` in another."""
-
-    recorded: TimeWindow = ALL_HISTORY
-    arrived: TimeWindow = ALL_HISTORY
-
-
-# A first load at the end of 2023 and two quarterly reloads that each reach 15 days back.
-QUARTERLY_RELOADS = (
-    Reload(arrived=TimeWindow.of(end="2024-01-01")),
-    Reload(TimeWindow.of("2023-12-17", "2024-04-01"), arrived=TimeWindow.of(end="2024-04-01")),
-    Reload(TimeWindow.of("2024-03-17")),
-)
-
-
 def event_window_reload(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    reloads: Sequence[Reload] = QUARTERLY_RELOADS,
-    first_load_no: int = 0,
+    window: TimeWindow = ALL_HISTORY,
+    arrived: TimeWindow = ALL_HISTORY,
+    load_no: int = 0,
 ) -> DataFrame:
-    """Apply each reload in turn to the event register, noting which one wrote each row.
+    """Replace the register's events recorded in a window, and stamp them with ``load_no``.
 
-    Rows outside a reload's window are untouched, so an event that arrives after the last reload
-    covering its date stays missing until a wider one is run.
+    Rows outside the window are untouched, so an event that arrives after the last reload covering
+    its date stays missing until a wider one is run. ``arrived`` reproduces a past run, by leaving
+    out the events that had not reached the replica then.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    events = Sources(spark, source_dir).table("care_events")
-    for load_no, (recorded, arrived) in enumerate(reloads, first_load_no):
-        rows = events.where(arrived.holds("arrived_at")).select(
-            "event_id", "patient_id", "recorded_at", F.lit(load_no).alias("load_no")
-        )
-        warehouse.replace_window(EVENT_REGISTER, rows, recorded)
-    return warehouse.read(EVENT_REGISTER)
+    events = Sources(spark, source_dir).table("care_events").where(arrived.holds("arrived_at"))
+    rows = events.select("event_id", "patient_id", "recorded_at", F.lit(load_no).alias("load_no"))
+    return Warehouse(spark, warehouse_dir).replace_window(EVENT_REGISTER, rows, window)

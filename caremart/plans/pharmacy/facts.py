@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,6 @@ DISPENSING_STATUSES = {
     "DP": "parcialmente",
 }
 WITHDRAWN = "status IN ('CA', 'AN')"
-YEARLY_DELIVERIES = (TimeWindow.of(end="2024-01-01"), TimeWindow.of("2024-01-01"))
 
 
 def formulation_fact_load(
@@ -88,27 +85,30 @@ def cancelled_dispensing_delete(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    windows: Sequence[TimeWindow] = YEARLY_DELIVERIES,
+    window: TimeWindow = ALL_HISTORY,
     condition: Column | str = WITHDRAWN,
 ) -> DataFrame:
-    """Append each window's request lines to a raw log, then purge those that meet a condition.
+    """Reload a window of the raw request log, then purge the lines that meet a condition.
 
-    The log is append-only, so name only windows that it does not hold yet, or none to just purge.
-    Lines for which the condition is unknown, such as those without a status, stay.
+    The purge covers the whole log. Lines for which the condition is unknown, such as those without
+    a status, stay.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = Sources(spark, source_dir).table("dispensations").drop("note")
-    for window in windows:
-        warehouse.append(REQUEST_LOG, lines.where(window.holds("requested_at")))
+    warehouse.replace_window(REQUEST_LOG, request_lines(Sources(spark, source_dir), window), window)
     return warehouse.delete(REQUEST_LOG, condition)
 
 
+def request_lines(sources: Sources, window: TimeWindow) -> DataFrame:
+    """The rows of the request log that were requested within the window, repeats included."""
+    return sources.table("dispensations").where(window.holds("requested_at")).drop("note")
+
+
 def prescribed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the formulation fact that were recorded within the window."""
+    is_drug = F.col("drug_code") != 0
+    drugs = sources.table("formulations").where(is_drug & window.holds("recorded_at"))
     return (
-        sources.table("formulations")
-        .where((F.col("drug_code") != 0) & window.holds("recorded_at"))
-        .join(_event_context(sources), "event_id")
+        drugs.join(_event_context(sources, window, drugs), "event_id")
         .join(sources.codes("drug", drug="name"), "drug_code", "left")
         .select(
             "formulation_id",
@@ -137,11 +137,10 @@ def dosing_text() -> Column:
 
 def dispensed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the dispensing fact that were requested within the window."""
+    lines = sources.table("dispensations").where(window.holds("requested_at"))
     return (
-        sources.table("dispensations")
-        .where(window.holds("requested_at"))
-        .distinct()
-        .join(_event_context(sources), "event_id")
+        lines.distinct()
+        .join(_event_context(sources, window, lines), "event_id")
         .select(
             "detail_id",
             "event_id",
@@ -191,8 +190,10 @@ def daily_service(prescribed: DataFrame, dispensed: DataFrame) -> DataFrame:
     )
 
 
-def _event_context(sources: Sources) -> DataFrame:
-    """The events whose encounter and action are known, with the patient and contract billed."""
+def _event_context(sources: Sources, window: TimeWindow, rows: DataFrame) -> DataFrame:
+    """The rows' events whose encounter and action are known, with the patient and contract."""
+    sources = sources.narrowed(window, rows, "event_id", "care_events")
+    sources = sources.narrowed(window, sources.table("care_events"), "encounter_id", "encounters")
     events = events_of(sources, encounters_started(sources), "patient_id", "contract_code")
     return events.join(sources.codes("action", action="name"), "action_code").select(
         "event_id", "encounter_id", "patient_id", "contract_code", "action"

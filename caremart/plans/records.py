@@ -34,6 +34,11 @@ class ChartFields:
             condition &= F.col("item_code").isin(list(self.items))
         return condition
 
+    def covers(self, section: str | None, form: int | None, item: int | None) -> bool:
+        """Whether the given field is one of these."""
+        listed = ((self.forms, form), (self.items, item))
+        return section == self.section and all(own is None or code in own for own, code in listed)
+
 
 BARTHEL_FORM = ChartFields("scale", [11])
 BARTHEL_QUESTIONS = ChartFields("scale", [11], range(1, 11))
@@ -97,6 +102,12 @@ def events_of(sources: Sources, encounters: DataFrame, *encounter_columns: str)
     return events.join(encounters.select("encounter_id", *encounter_columns), "encounter_id")
 
 
+def of_encounters(sources: Sources, window: TimeWindow, encounters: DataFrame) -> Sources:
+    """The sources with only the events, and their chart values, of a window's encounters."""
+    sources = sources.narrowed(window, encounters, "encounter_id", "care_events")
+    return sources.narrowed(window, sources.table("care_events"), "event_id", "chart_values")
+
+
 def of_real_patients(events: DataFrame) -> DataFrame:
     """The events that are not the test patient's."""
     return events.where(F.col("patient_id") != TEST_PATIENT)

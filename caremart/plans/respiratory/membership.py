@@ -46,13 +46,17 @@ def active_patient_calendar(
     A patient is active if they had a consultation, under any of the specialist contracts, in that
     month or the two before.
     """
-    calendar = activity_calendar(Sources(spark, source_dir))
-    rows = calendar.where(TimeWindow.months(first_month).holds("month"))
+    rows = activity_calendar(Sources(spark, source_dir), first_month)
     return Warehouse(spark, warehouse_dir).merge(ACTIVITY_CALENDAR, rows)
 
 
-def activity_calendar(sources: Sources) -> DataFrame:
-    """Reduce the events to one row per patient, then unfold that row over the months."""
+def activity_calendar(sources: Sources, first_month: Moment | None = None) -> DataFrame:
+    """Reduce the events to one row per patient, then unfold that row over the months wanted.
+
+    Who belongs to the programme depends on all history, but earlier months are never unfolded.
+    """
+    start = TimeWindow.months(first_month).start
+    earliest = F.lit(start.date() if start else None).cast("date")
     encounters = encounters_under(sources, SPECIALIST_CONTRACTS)
     events = events_of(sources, encounters, "contract_code", "plan_code")
     month = month_of("recorded_at")
@@ -66,7 +70,8 @@ def activity_calendar(sources: Sources) -> DataFrame:
         )
         .where(F.col("first").isNotNull())
     )
-    all_months = patients.select(months_through(F.min("first"), F.max("last"))).scalar()
+    wanted = months_through(F.greatest(F.min("first"), earliest), F.max("last"))
+    all_months = patients.select(wanted).scalar()
     recent = F.array(*[F.add_months("month", -back) for back in range(MONTHS_KEPT_ACTIVE + 1)])
     return (
         patients.withColumn("months", all_months)

@@ -69,26 +69,31 @@ def oxygen_hours_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say how each patient's daily hours changed from their first oxygen form to their last."""
     hours_field = ChartFields("monitoring", [OXYGEN_FORM], [HOURS_ITEM])
     in_order = F.struct("recorded_at", "value_id")
+    return (
+        chart_values(Sources(spark, source_dir), hours_field)
+        .groupBy("patient_id")
+        .agg(
+            daily_hours(F.min_by("value_text", in_order)).alias("first_hours"),
+            daily_hours(F.max_by("value_text", in_order)).alias("last_hours"),
+        )
+        .withColumn("hours_change", F.col("last_hours") - F.col("first_hours"))
+        .withColumn("detail", hours_trend(F.col("first_hours"), F.col("last_hours")))
+    )
+
+
+def daily_hours(text: Column) -> Column:
+    """The first number in a statement of hours; none or 0 means no oxygen, and gives null."""
+    return F.nullifzero(F.regexp_extract(text, "[0-9]+", 0).try_cast("int"))
 
-    def hours(text: Column) -> Column:
-        return F.nullifzero(F.regexp_extract(text, "[0-9]+", 0).try_cast("int"))
 
-    first, last = F.col("first_hours"), F.col("last_hours")
-    detail = (
+def hours_trend(first: Column, last: Column) -> Column:
+    """What the programme calls the step from the ``first`` daily hours to the ``last``."""
+    return (
         F.when(first == last, "Sin cambios")
         .when(first != last, "Ajuste en horas")
         .when(first.isNull() & last.isNull(), "En valoración")
         .when(last.isNull(), "Suspensión de Oxígeno")
     )
-    return (
-        chart_values(Sources(spark, source_dir), hours_field)
-        .groupBy("patient_id")
-        .agg(
-            hours(F.min_by("value_text", in_order)).alias("first_hours"),
-            hours(F.max_by("value_text", in_order)).alias("last_hours"),
-        )
-        .withColumns({"hours_change": last - first, "detail": detail})
-    )
 
 
 def oxygen_second_pass_update(
@@ -117,27 +122,39 @@ def fill_missing_hours(warehouse: Warehouse, plans: DataFrame) -> DataFrame:
 
 
 def monthly_oxygen(sources: Sources, events: DataFrame) -> DataFrame:
-    """Reduce all statements about oxygen to one row per patient and month, and fill the gaps."""
+    """Each patient's oxygen in every month from their first statement about it to their last."""
+    stated = stated_oxygen(sources, events).drop("prescribed_at")
+    return fill_month_gaps(stated, ["patient_id"], ["hours", "device"])
+
+
+def stated_oxygen(sources: Sources, events: DataFrame) -> DataFrame:
+    """Reduce all statements about oxygen to one row per patient and month that has any.
+
+    ``prescribed_at`` is when the month's last statement with hours or a device was made.
+    """
 
     def latest(source: str) -> Column:
         return latest_where(F.col("source") == source, "text", "stated_at", "statement_id")
 
-    advice = F.col("advice")
-    monthly = (
+    advice, text = F.col("advice"), F.col("text")
+    particulars = F.coalesce(oxygen_hours(text, HOURS_ANYWHERE), label_by_pattern(text, DEVICES))
+    prescribes = F.col("source").isin("hours", "device") | particulars.isNotNull()
+    return (
         _oxygen_statements(sources, events)
         .groupBy(*PATIENT_MONTH)
         .agg(
             latest("hours").alias("hours"),
             latest("device").alias("device"),
             F.coalesce(latest("order"), latest("plan")).alias("advice"),
+            F.max(F.when(prescribes, F.col("stated_at"))).alias("prescribed_at"),
         )
         .select(
             *PATIENT_MONTH,
             F.coalesce("hours", oxygen_hours(advice, HOURS_ANYWHERE)).alias("hours"),
             F.coalesce("device", label_by_pattern(advice, DEVICES)).alias("device"),
+            "prescribed_at",
         )
     )
-    return fill_month_gaps(monthly, ["patient_id"], ["hours", "device"])
 
 
 def _oxygen_statements(sources: Sources, events: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caremart.functions.clinical_text import ASTHMA_UNCONTROLLED
 from caremart.operators.monthly import carried_forward
 from caremart.operators.ranking import latest_where
 from caremart.plans.records import of_real_patients
@@ -13,14 +14,14 @@ from caremart.plans.respiratory.conditions import (
     monthly_comorbidity,
     monthly_diagnoses,
 )
-from caremart.plans.respiratory.findings import mined_findings, monthly_follow_up
+from caremart.plans.respiratory.findings import CLINICAL_TEXTS, mined_findings, monthly_follow_up
 from caremart.plans.respiratory.membership import (
     ACTIVITY_CALENDAR,
     PATIENT_MONTH,
     activity_calendar,
     programme_events,
 )
-from caremart.plans.respiratory.oxygen import MONTHLY_OXYGEN, monthly_oxygen, oxygen_hours_change
+from caremart.plans.respiratory.oxygen import daily_hours, hours_trend, stated_oxygen
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.storage import materialize
@@ -28,7 +29,7 @@ from caremart.storage import materialize
 COMORBIDITY = Table("programme_comorbidity", key=PATIENT_MONTH)
 FOLLOW_UP = Table("programme_follow_up", key=PATIENT_MONTH)
 NOTE_FINDINGS = Table("programme_note_findings", key=PATIENT_MONTH)
-OXYGEN_CHANGE = Table("programme_oxygen_change", key=("patient_id",))
+STATED_OXYGEN = Table("programme_stated_oxygen", key=PATIENT_MONTH)
 PROGRAMME = Table("programme_month", dated_by="month")
 
 
@@ -40,6 +41,10 @@ def respiratory_programme_run(
     A patient has one row per month from their first active month to their last. States, such as a
     diagnosis or a grade, hold until they are recorded anew. Occurrences, such as an attack, show
     only in their own month. The follow-up form is trusted over what was mined from notes.
+
+    No month shows what only became known later. A note that does not speak of asthma control leaves
+    it as it was. A suspension ends the oxygen until it is prescribed again, later in that month or
+    in another. The oxygen trend compares a month's hours with the first that the patient had.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     events = materialize(programme_events(sources).drop("note", "social_diagnosis"))
@@ -47,11 +52,10 @@ def respiratory_programme_run(
         {
             ACTIVITY_CALENDAR: activity_calendar(sources),
             MONTHLY_DIAGNOSES: monthly_diagnoses(sources, events),
-            MONTHLY_OXYGEN: monthly_oxygen(sources, events),
+            STATED_OXYGEN: stated_oxygen(sources, events),
             COMORBIDITY: monthly_comorbidity(sources, events),
             FOLLOW_UP: monthly_follow_up(sources, events),
             NOTE_FINDINGS: _monthly_note_findings(events),
-            OXYGEN_CHANGE: oxygen_hours_change(spark, source_dir),
         }
     )
     joined = views.pop(ACTIVITY_CALENDAR)
@@ -61,17 +65,30 @@ def respiratory_programme_run(
 
 
 def _monthly_note_findings(events: DataFrame) -> DataFrame:
-    """The grades last written in each month's notes, and the flags any of them raised."""
-    notes = mined_findings(of_real_patients(events), *PATIENT_MONTH, "recorded_at", "event_id")
-    grades = [
-        latest_where(F.col(name).isNotNull(), name, "recorded_at", "event_id").alias(name)
-        for name in ("gold", "dyspnoea")
-    ]
-    flags = [
-        F.bool_or(name).alias(name)
-        for name in ("exacerbation", "asthma_controlled", "oxygen_suspended")
-    ]
-    return notes.groupBy(*PATIENT_MONTH).agg(F.struct(*grades, *flags).alias("notes"))
+    """The states last written in each month's notes, and what any of them reports as happening."""
+    denials = [F.lower(text).rlike(ASTHMA_UNCONTROLLED) for text in CLINICAL_TEXTS]
+    events = of_real_patients(events).withColumn("uncontrolled", F.greatest(*denials))
+    notes = mined_findings(events, *PATIENT_MONTH, "recorded_at", "event_id", "uncontrolled")
+    control = F.when(F.col("uncontrolled"), False).when(F.col("asthma_controlled"), True)
+    states = {"gold": F.col("gold"), "dyspnoea": F.col("dyspnoea"), "asthma_controlled": control}
+    findings = F.struct(
+        *[
+            latest_where(state.isNotNull(), state, "recorded_at", "event_id").alias(name)
+            for name, state in states.items()
+        ],
+        F.bool_or("exacerbation").alias("exacerbation"),
+        F.max(F.when(F.col("oxygen_suspended"), F.col("recorded_at"))).alias("suspended_at"),
+    )
+    return notes.groupBy(*PATIENT_MONTH).agg(findings.alias("notes"))
+
+
+def _oxygen_in_force(detail: str) -> Column:
+    """The hours or the device last stated, unless the oxygen has been suspended since."""
+    suspended_at = F.col("notes.suspended_at")
+    ended = suspended_at >= F.coalesce("prescribed_at", suspended_at)
+    # Wrapped in a struct, the null that a suspension leaves is news that gets carried forward too.
+    news = F.struct(F.when(ended, None).otherwise(F.col(detail)).alias("value"))
+    return carried_forward(F.when(ended | F.isnotnull(detail), news), ["patient_id"])["value"]
 
 
 def _patient_months(joined: DataFrame) -> DataFrame:
@@ -84,13 +101,11 @@ def _patient_months(joined: DataFrame) -> DataFrame:
         "gold": F.coalesce("gold", "notes.gold"),
         "dyspnoea": F.col("notes.dyspnoea"),
         "asthma_controlled": F.col("notes.asthma_controlled"),
-        "oxygen_hours": F.col("hours"),
-        "oxygen_device": F.col("device"),
         "destination_code": F.col("destination_code"),
     }
     occurrences = {
         "exacerbation": F.coalesce("exacerbation", "notes.exacerbation", F.lit(False)),
-        "oxygen_suspended": F.coalesce("notes.oxygen_suspended", F.lit(False)),
+        "oxygen_suspended": F.isnotnull("notes.suspended_at"),
         "rehab_entry_at": F.col("rehab_entry_at"),
     }
     patient = Window.partitionBy("patient_id")
@@ -98,13 +113,17 @@ def _patient_months(joined: DataFrame) -> DataFrame:
     enrolled = F.col("month").between(
         F.min(active_month).over(patient), F.max(active_month).over(patient)
     )
+    so_far = patient.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     months = joined.select(
         *PATIENT_MONTH,
         "active",
         *[carried_forward(state, ["patient_id"]).alias(name) for name, state in states.items()],
+        *[_oxygen_in_force(detail).alias(f"oxygen_{detail}") for detail in ("hours", "device")],
         *[occurrence.alias(name) for name, occurrence in occurrences.items()],
-        F.col("hours_change").alias("oxygen_hours_change"),
-        F.col("detail").alias("oxygen_trend"),
+        F.first(daily_hours(F.col("hours")), ignorenulls=True).over(so_far).alias("first_hours"),
         enrolled.alias("enrolled"),
     )
-    return months.where("enrolled").drop("enrolled").fillna({"diagnosis_count": 0})
+    first, current = F.col("first_hours"), daily_hours(F.col("oxygen_hours"))
+    course = {"oxygen_hours_change": current - first, "oxygen_trend": hours_trend(first, current)}
+    rows = months.where("enrolled").withColumns(course).drop("enrolled", "first_hours")
+    return rows.fillna({"diagnosis_count": 0})

@@ -40,13 +40,16 @@ def appointment_fact_load(
     and to the date the patient asked for.
     """
     sources = Sources(spark, source_dir)
+    appointments = appointments_in(sources, window)
+    sources = sources.narrowed(window, appointments, "event_id", "care_events")
+    sources = sources.narrowed(window, appointments, "slot_id", "agenda_slots")
     attended = sources.table("care_events").select(
         "event_id", F.col("recorded_at").alias("attended_at")
     )
     desired_at = F.coalesce("desired_at", "appointment_at")
     first_procedure = trimmed(F.upper(F.get("procedure_codes", 0)))
     rows = (
-        _with_procedure_codes(sources, appointments_in(sources, window))
+        _with_procedure_codes(sources, appointments)
         .join(people_as(sources, "patient"), "patient_id", "left_semi")
         .join(attended, "event_id", "left")
         .join(_staffed_slots(sources), "slot_id")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import day_of, elapsed_days
+from caremart.functions.dates import MICROS_PER_DAY, day_of, epoch_micros
 from caremart.operators.frames import literal_table
 from caremart.operators.joins import attach
 from caremart.plans.vocabulary import ATTENDED, MISSED
@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 RISK_SCORES = Table("fact_no_show_risk")
 MODEL_RUNS = Table("audit_no_show_model")
 
-# Risk grows with the lead time for about two months. Far longer leads are mostly entry errors
-# or standing bookings, and get a weight of their own.
-LEAD_DAYS_PLATEAU = 60
-LEAD_DAYS_UNUSUAL = 90
+# From these lead times on, the risk may change its slope and its level: far longer leads are often
+# entry errors or standing bookings. The data decide whether it does.
+LEAD_DAYS_BEND = 60
+LEAD_DAYS_STEP = 90
 # The record every patient is assumed to start with, so that one missed visit is not a habit.
 ASSUMED_MISSED, ASSUMED_ATTENDED = 1, 4
 # Sums over tasks differ in their last bits from run to run; this many decimals do not.
@@ -84,18 +84,12 @@ def with_features(appointments: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit the model on the distinct examples, each weighted by how often it occurs.
-
-    The features take few values, so the optimiser's passes cost the same for any length of history.
-    One blank example of each outcome keeps the model defined on a very short one.
-    """
+    """Fit the model. One blank example of each outcome keeps it defined on a very short history."""
     blanks = [(outcome, [0.0] * len(_features())) for outcome in (0, 1)]
     training = examples.select("missed", "features").unionByName(
         literal_table(examples.sparkSession, blanks, "missed int, features array<double>")
     )
-    weighted = materialize(training.groupBy("missed", "features").count())
-    learner = LogisticRegression(labelCol="missed", weightCol="count", regParam=0.01)
-    return learner.fit(_vectorised(weighted))
+    return LogisticRegression(labelCol="missed", regParam=0.01).fit(_vectorised(training))
 
 
 def score(examples: DataFrame, model_uri: str) -> DataFrame:
@@ -106,12 +100,16 @@ def score(examples: DataFrame, model_uri: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    lead_days = elapsed_days(F.col("assigned_at"), F.col("appointment_at"))
+    lead = epoch_micros(F.col("appointment_at")) - epoch_micros(F.col("assigned_at"))
+    lead_days = lead / MICROS_PER_DAY
     missed = F.zeroifnull("missed_before") + ASSUMED_MISSED
     attended = F.zeroifnull("attended_before") + ASSUMED_ATTENDED
     return {
-        "lead_days": F.when(lead_days > 0, F.least(lead_days, F.lit(LEAD_DAYS_PLATEAU))),
-        "lead_unusual": lead_days > LEAD_DAYS_UNUSUAL,
+        "lead_days": lead_days,
+        "log_lead_hours": F.asinh(lead_days * 24),
+        "lead_days_past_the_bend": F.greatest(lead_days - LEAD_DAYS_BEND, F.lit(0)),
+        "lead_days_up_to_the_bend": F.when(lead_days > 0, F.least(lead_days, F.lit(LEAD_DAYS_BEND))),
+        "lead_past_the_step": lead_days > LEAD_DAYS_STEP,
         "lead_unknown": lead_days.isNull() | (lead_days < 0),
         "remote": F.col("is_telemedicine"),
         "log_odds_of_missing_so_far": F.round(F.log(missed / attended), 1),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +29,6 @@ UNKNOWN = "-1"
 # What each running total shows on a patient's very first appointment.
 OPENING_TOTALS = {"visit_no": 1, "cum_attended": 1, "cum_cancelled": 0}
 
-# A backfill by half-years in which each run reloads the last 15 days of the one before.
-BACKFILL_RUNS = (
-    TimeWindow.of(end="2023-07-01"),
-    TimeWindow.of("2023-06-16", "2024-01-01"),
-    TimeWindow.of("2023-12-17"),
-)
-
 
 def no_show_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
@@ -80,27 +71,16 @@ def no_show_history_incremental(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    windows: Sequence[TimeWindow] = BACKFILL_RUNS,
-    first_run_no: int = 1,
+    window: TimeWindow = ALL_HISTORY,
+    run_no: int = 1,
 ) -> DataFrame:
-    """Extend the stored attendance totals window by window instead of rereading all history.
+    """Recompute one window of the attendance totals on top of those stored before it.
 
-    A daily run passes one window that looks 15 days back, because recent statuses still change.
-    Windows must follow each other in time without gaps; they may overlap.
+    A daily run looks 15 days back, because recent statuses still change. Windows must follow each
+    other in time without gaps, and may overlap. Nothing inside the window is read from the
+    warehouse, so a repeated run counts nothing twice. The rows written are stamped with ``run_no``.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    for run_no, window in enumerate(windows, first_run_no):
-        extend_attendance_totals(sources, warehouse, window, run_no)
-    return warehouse.read(ATTENDANCE_TOTALS).drop("appointment_at")
-
-
-def extend_attendance_totals(
-    sources: Sources, warehouse: Warehouse, window: TimeWindow, run_no: int
-) -> None:
-    """Recompute one window on top of each patient's last stored totals before it.
-
-    Nothing inside the window is read from the warehouse, so a repeated run counts nothing twice.
-    """
     totals = list(_increments())
     rows = _with_running_totals(_outcomes(sources, window))
     if window.start and warehouse.exists(ATTENDANCE_TOTALS):
@@ -109,7 +89,8 @@ def extend_attendance_totals(
             {name: F.col(name) + F.zeroifnull(f"carried_{name}") for name in totals}
         )
     rows = rows.select("appointment_id", "patient_id", "appointment_at", "status", *totals)
-    warehouse.replace_window(ATTENDANCE_TOTALS, rows.withColumn("run_no", F.lit(run_no)), window)
+    stamped = rows.withColumn("run_no", F.lit(run_no))
+    return warehouse.replace_window(ATTENDANCE_TOTALS, stamped, window).drop("appointment_at")
 
 
 def _increments() -> dict[str, Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 CodeList = str | int | Iterable[int]
+NameList = str | Iterable[str]
 
 TEST_PATIENT = 14
 COMPANY_DOCUMENT = "NIT"
@@ -39,3 +40,10 @@ def parse_codes(codes: CodeList) -> list[int]:
     if isinstance(codes, str | int):
         codes = [code for code in str(codes).split(",") if code.strip()]
     return sorted({int(code) for code in codes})
+
+
+def parse_names(names: NameList) -> list[str]:
+    """The distinct names, in order, of a parameter given as a list or as a text like 'a, b'."""
+    if isinstance(names, str):
+        names = [name.strip() for name in names.split(",") if name.strip()]
+    return list(dict.fromkeys(names))

@@ -7,16 +7,21 @@ import sys
 from collections.abc import Callable
 from importlib import resources
 
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{([\w.]+)\}\}")
 
 
 def read_sql(package: str, name: str) -> str:
     """The text of ``sql/<name>.sql`` in ``package``.
 
-    ``{{fragment}}`` stands for the common table expressions of that name in ``sources/sql``.
+    ``{{fragment}}`` stands for the common table expressions of that name in ``sources/sql``,
+    and ``{{plans.fees.name}}`` for the text of that name in another package of the library.
     """
-    text = _file(package, name).read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: read_sql("caremart.sources", include[1]).strip(), text)
+
+    def included(reference: re.Match) -> str:
+        other, _, fragment = reference[1].rpartition(".")
+        return read_sql(f"caremart.{other or 'sources'}", fragment).strip()
+
+    return _INCLUDE.sub(included, _file(package, name).read_text(encoding="utf-8"))
 
 
 def has_specification(job: Callable) -> bool:
