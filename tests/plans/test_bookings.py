@@ -1,6 +1,7 @@
 import pytest
 
 from caremart.plans.bookings import code_repair, site_bookings, visits
+from caremart.plans.dimensions.shared_patients import SHARED_PATIENTS
 from caremart.plans.fees.primary_care import primary_care_fee_statement
 from tests.support import bag, sheet
 
@@ -52,6 +53,21 @@ def test_repairs_can_be_limited_to_some_specialties(spark, regional_source):
     assert repaired.where("repair = 'valid'").count() == 3
 
 
+def test_repairing_one_specialty_after_another_equals_repairing_both(
+    spark, regional_source, warehouse, warehouse_dir
+):
+    def repair(specialties, folder=warehouse_dir):
+        job = code_repair.procedure_code_repair
+        return bag(job(spark, regional_source, folder, specialties=specialties))
+
+    first, both = repair("Neurología"), repair("MEDICINA GENERAL")
+    assert first != both == repair("NEUROLOGIA, MEDICINA GENERAL", folder=None)
+
+    folders = warehouse.folders(code_repair.REPAIRED_APPOINTMENTS)
+    assert repair("NEUROLOGIA") == both
+    assert warehouse.folders(code_repair.REPAIRED_APPOINTMENTS) == folders
+
+
 def test_booking_patients_come_from_their_latest_booking(
     spark, source_of, warehouse, warehouse_dir
 ):
@@ -59,8 +75,9 @@ def test_booking_patients_come_from_their_latest_booking(
     older = sheet("bookings", [headings, ["1", "C.C.", "1.234", "Old", "m"], ["2", "", "", "X"]])
     newer = sheet("bookings", [headings, ["3", "cédula", "No. 1234", "New", "f"]], upload_id=2)
     site_bookings.booking_sheets_load(spark, source_of(sheet_rows=older + newer), warehouse_dir)
-    patients = warehouse.read(site_bookings.BOOKING_PATIENTS).drop("precedence")
-    assert bag(patients) == bag([("CC", "1234", "NEW", "FEMENINO")])
+    assert bag(warehouse.read(SHARED_PATIENTS)) == bag(
+        [(2, 1, "CC", "1234", "NEW", "FEMENINO", None), (1, 2, "", "NO DATA", "X", "", None)]
+    )
 
 
 def test_dropped_visit_rows_are_counted(spark, source_of, warehouse, warehouse_dir):

@@ -10,11 +10,8 @@ from caremart.plans.clinical.measurements import (
 )
 from caremart.plans.dimensions.code_lists import code_list_dims_refresh
 from caremart.plans.homecare.master_sheet import home_care_master_sheet
-from caremart.plans.homecare.wide_report import (
-    ReportField,
-    configured_wide_report,
-    open_admissions_report,
-)
+from caremart.plans.homecare.report_fields import FieldStyles, ReportField, latest_values
+from caremart.plans.homecare.wide_report import configured_wide_report, open_admissions
 from caremart.plans.operations.extracts import parameterized_sql_extract
 from caremart.plans.operations.plain_workbooks import workbook_table_load
 from caremart.plans.records import ChartFields
@@ -28,10 +25,10 @@ OPEN_ADMISSION = dict(office_code=1, contract_code=76)
 def test_the_configured_report_is_the_latest_values_laid_out_wide(spark, data_dir):
     source = str(data_dir / "sf0.01")
     latest = {
-        (row.patient_id, f"field_{row.field_code}"): row.value_text
+        (row.patient_id, row.field): row.value_text
         for row in configured_latest_values(spark, source).collect()
     }
-    report = configured_wide_report(spark, source)
+    report = configured_wide_report(spark, source, styles=FieldStyles())
     fields = report.columns[3:]
     cells = {(row.patient_id, field): row[field] for row in report.collect() for field in fields}
     assert len(fields) > 100 and any(cells.values())
@@ -48,7 +45,7 @@ def test_incomplete_and_repeated_field_entries_and_cleared_values(spark, source_
     )
     assert [row.asDict() for row in configured_wide_report(spark, source).collect()] == [
         dict(encounter_id=1, patient_id=1, document_number=None)
-        | dict(field_0="a", field_1="a", field_2=None)
+        | dict(entry="a", entry_2="a", entry_3=None, entry_4=None)
     ]
 
 
@@ -58,24 +55,31 @@ def test_more_report_fields_take_no_more_scans_or_shuffles(spark, data_dir, caps
 
     def cost(count):
         fields = [ReportField(f"f{n}", ChartFields("custom", [n], [1])) for n in range(count)]
-        open_admissions_report(Sources(spark, data_dir / "sf0.001"), fields).explain()
+        sources = Sources(spark, data_dir / "sf0.001")
+        latest_values(sources, open_admissions(sources), fields).explain()
         plan = capsys.readouterr().out
         return plan.count("FileScan"), plan.count("Exchange hashpartitioning")
 
     assert cost(150) == cost(2)
 
 
-def test_master_sheet_services_are_configurable(spark, source_of):
+def test_master_sheet_services_can_change_on_a_stored_sheet(spark, source_of, warehouse_dir):
     activities = [dict(product_code=1, ordered=3, is_active=flag) for flag in (True, True, None)]
     source = source_of(
         people=[dict()],
-        encounters=[dict(activities=activities)],
-        care_events=[dict(encounter_id=1)],
+        encounters=[dict(activities=activities), dict(started_at=at("2023-06-01"))],
+        care_events=[dict(encounter_id=1), dict(encounter_id=2)],
         code_lists=[dict(kind="product", code=1, legal_code="X")],
     )
-    lines = home_care_master_sheet(spark, source, services={"speech": "X"})
+    speech = {"speech": "X"}
+    home_care_master_sheet(spark, source, warehouse_dir)
+    widened = home_care_master_sheet(spark, source, warehouse_dir, "2023-05", speech)
+    assert bag(widened.select("encounter_id", "speech_ordered", "day_ordered")) == bag(
+        [(1, 6, None), (2, None, 0)]
+    )
+    lines = home_care_master_sheet(spark, source, warehouse_dir, services=speech, rebuild=True)
     assert lines.columns[-3:] == ["kidney", "speech_ordered", "speech_done"]
-    assert lines.first()[-2:] == (6, 0)
+    assert lines.orderBy("encounter_id").first()[-2:] == (6, 0)
 
 
 def test_a_chart_value_goes_to_every_target_it_fits(spark, source_of, warehouse, warehouse_dir):
@@ -97,7 +101,7 @@ def test_a_code_list_that_comes_empty_keeps_its_dimension(spark, source_of, ware
     before = source_of(code_lists=[dict(kind=kind, code=1) for kind in [*kinds, "plan"]])
     after = source_of(code_lists=[dict(kind="exam", code=2)])
     for source in (before, after):
-        stored = code_list_dims_refresh(spark, source, warehouse_dir, kinds, passes=1)
+        stored = code_list_dims_refresh(spark, source, warehouse_dir, "office, exam")
     assert bag(stored.select("dimension", "code")) == bag([("office", 1), ("exam", 2)])
 
 
@@ -128,3 +132,12 @@ def test_a_plain_workbook_keeps_every_column_it_ever_had(spark, source_of):
     )
     assert goals.columns == ["upload_id", "row_no", "anio_mes", "cliente", "meta"]
     assert bag(goals) == bag([(2, 1, day("2023-03-15"), "A", None), (1, 2, None, "B", None)])
+
+
+def test_every_heading_gets_a_column_of_its_own_unless_it_is_dropped(spark, source_of):
+    rows = [["Meta (%)", "%", "Meta", "Row no", "Load ID", "Unnamed: 5"], list("abcdef")]
+    source = source_of(sheet_rows=sheet("goals", rows))
+    (row,) = workbook_table_load(spark, source, feed="goals", drop="^unnamed").collect()
+    assert row.asDict() == dict(
+        upload_id=1, row_no=1, column="b", load_id_2="e", meta="c", meta_2="a", row_no_2="d"
+    )

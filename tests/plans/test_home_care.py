@@ -1,11 +1,16 @@
+import csv
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from caremart.plans.dimensions.people import patient_contact_sheet
 from caremart.plans.homecare.admissions import medical_visit_due
 from caremart.plans.homecare.master_sheet import home_care_master_sheet
-from caremart.plans.homecare.monthly_export import home_care_sheet_export
+from caremart.plans.homecare.monthly_export import DATES, HOME_CARE_SHEET, home_care_sheet_export
 from caremart.plans.homecare.orders import specialist_visits_after_order
-from tests.support import at, day, specified_rows
+from caremart.plans.homecare.wide_report import SUBMISSION, home_care_submission_export
+from tests.support import at, specified_rows
 
 NEUROLOGY = [
     dict(kind="product", code=1, legal_code="890274", name="Consulta, neurología"),
@@ -37,7 +42,7 @@ def test_an_exported_line_gathers_everything_about_its_admission(spark, source_o
 
     assert column("encounter_id") == [1, 2]
     assert column("mobile") == ["555", "555"]
-    assert column("due_on") == [day("2023-02-28")] * 2
+    assert column("due_on") == ["28/02/2023"] * 2
     assert column("referrals") == ["Consulta, neurología", None]
     assert column("neurology_ordered") == [2, 0]
     assert column("neurology_visits") == [1, 2]
@@ -64,8 +69,34 @@ def test_the_export_agrees_with_the_sql_of_its_parts(exported, data_dir, part, i
         assert len(exported) == len(expected)
     else:
         columns = [name for name in columns if name not in (its_key, "line_no")]
+
+    def written(name, value):
+        return f"{value:%d/%m/%Y}" if name in DATES and isinstance(value, date) else value
+
     for line in exported:
-        assert [line[name] for name in columns] == [expected[line[our_key]][n] for n in columns]
+        wanted = [written(name, expected[line[our_key]][name]) for name in columns]
+        assert [line[name] for name in columns] == wanted
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [(home_care_sheet_export, HOME_CARE_SHEET), (home_care_submission_export, SUBMISSION)],
+)
+def test_the_files_hold_the_lines_in_order(
+    spark, source_of, warehouse, warehouse_dir, configure, job, report
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source = source_of(
+        people=[dict()],
+        encounters=[dict(office_code=1, contract_code=76)] * 120,
+        care_events=[dict(encounter_id=number) for number in range(1, 121)],
+    )
+    job(spark, source, warehouse_dir)
+    (folder,) = warehouse.folders(report)
+    files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
+    assert len(files) > 1
+    numbers = [int(line["line_no"]) for lines in files for line in csv.DictReader(lines)]
+    assert numbers == list(range(1, 121))
 
 
 def test_one_patient_with_very_many_admissions_and_visits_in_a_month(spark, source_of):

@@ -44,9 +44,7 @@ def test_the_next_night_with_empty_sources_leaves_the_tables(
     spark, sources, source_of, warehouse_dir
 ):
     nightly_warehouse_run(spark, sources.folder, warehouse_dir, NIGHT)
-    summary = nightly_warehouse_run(
-        spark, source_of(), warehouse_dir, "2024-07-01", pause_after_staging=None
-    )
+    summary = nightly_warehouse_run(spark, source_of(), warehouse_dir, "2024-07-01")
     assert bag(summary.select("stored_rows", "finished_in_run")) == bag([(1, 1)] * 5)
 
 
@@ -62,3 +60,9 @@ def test_a_paused_run_has_staged_its_table_but_not_merged_it(sources, warehouse)
     finished = run_pending_loads(sources, warehouse, NIGHT, pause_after_staging=events.name)
     assert list(finished) == ["dim_person", "fact_encounter"]
     assert warehouse.staged(events).count() == 1 and not warehouse.exists(events)
+
+
+def test_a_plain_call_writes_each_table_once(spark, sources, warehouse, warehouse_dir):
+    summary = nightly_warehouse_run(spark, sources.folder, warehouse_dir)
+    assert {row.finished_in_run for row in summary.collect()} == {1}
+    assert not any(warehouse.superseded_folders(load.target) for load in LOADS)

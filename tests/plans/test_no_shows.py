@@ -68,10 +68,10 @@ def test_a_daily_run_needs_only_its_window_and_picks_up_corrections(
     before = [visit(1, "Asistida"), visit(2, "Asistida"), visit(3, "No asistida")]
     window = [visit(3, "Asistida"), visit(4, "No asistida")]
     history = source_of(appointments=before)
-    no_show_history_incremental(spark, history, warehouse_dir, [TimeWindow()])
-    extended = no_show_history_incremental(
-        spark, source_of(appointments=window), warehouse_dir, [TimeWindow.of("2023-03-01")] * 2
-    )
+    no_show_history_incremental(spark, history, warehouse_dir)
+    recent, since_march = source_of(appointments=window), TimeWindow.of("2023-03-01")
+    for _ in range(2):
+        extended = no_show_history_incremental(spark, recent, warehouse_dir, since_march)
     whole = no_show_history(spark, source_of(appointments=before[:2] + window))
     assert bag(extended.select(*TOTALS)) == bag(whole.select(*TOTALS))
 
@@ -97,6 +97,23 @@ def test_the_model_beats_lead_time_on_held_out_appointments(
     assert warehouse.read(MODEL_RUNS).first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(95, 300), (0, 1)])
+def test_the_model_ranks_by_leads_of_any_length(spark, source_of, shortest, longest):
+    chance, rows = random.Random(1), []
+    for patient in range(2500):
+        share, visit = chance.random(), at("2023-10-01") + timedelta(days=chance.randrange(270))
+        lead = timedelta(days=shortest + share * (longest - shortest))
+        status = "No asistida" if chance.random() < 0.05 + 0.8 * share else "Asistida"
+        rows += [dict(patient_id=patient, appointment_at=visit, assigned_at=visit - lead)]
+        rows[-1]["status"] = status
+    scored = no_show_risk_model(spark, source_of(appointments=rows)).collect()
+
+    held_out, missed = [rows[r.appointment_id - 1] for r in scored], [r.missed for r in scored]
+    by_lead = area_under_roc([r["appointment_at"] - r["assigned_at"] for r in held_out], missed)
+    assert by_lead > 0.7
+    assert area_under_roc([row.risk for row in scored], missed) > by_lead - 0.005
+
+
 def test_a_risk_depends_neither_on_its_own_outcome_nor_on_later_ones(
     spark, source_of, appointments
 ):

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 from caremart.plans.respiratory import conditions, membership, oxygen
 from caremart.plans.respiratory.programme import respiratory_programme_run
+from caremart.sources import Sources
 from tests.support import at
 
 
@@ -42,7 +43,7 @@ def test_states_are_carried_forward_and_occurrences_are_not(spark, source_of):
     assert column("dyspnoea") == ["2"] * 6 + [None]
     assert column("principal_code") == ["J449"] * 6 + [None]
     assert column("comorbidity") == [5, 5, 5, 5, 5, 3, 0]
-    assert column("oxygen_hours") == ["16 horas"] * 6 + [None]
+    assert column("oxygen_hours") == ["16 horas"] * 5 + [None, None]
     assert column("exacerbation") == [True] + [False] * 6
     assert column("oxygen_suspended") == [False] * 5 + [True, False]
     assert column("rehab_entry_at") == [None] * 5 + [at("2023-06-10"), None]
@@ -67,7 +68,45 @@ def test_the_table_agrees_with_the_jobs_it_is_made_of(spark, data_dir):
     for job, theirs, ours in [
         (conditions.monthly_principal_diagnosis, "diagnosis_names", "diagnosis_names"),
         (conditions.comorbidity_index, "comorbidity", "comorbidity"),
-        (oxygen.oxygen_therapy_monthly, "hours", "oxygen_hours"),
     ]:
         shared = {key: row[theirs] for key, row in by_month(job).items() if key in programme}
         assert shared and shared == {key: programme[key][ours] for key in shared}
+
+    def stated_oxygen(spark, source):
+        sources = Sources(spark, source)
+        return oxygen.stated_oxygen(sources, membership.programme_events(sources))
+
+    stated = {
+        key: row.hours
+        for key, row in by_month(stated_oxygen).items()
+        if row.hours and key in programme and not programme[key].oxygen_suspended
+    }
+    assert stated and stated == {key: programme[key].oxygen_hours for key in stated}
+
+
+def test_a_state_changes_only_when_a_note_speaks_of_it(spark, source_of):
+    # The notes are made up for the test.
+    notes = {
+        "01-10": "sin novedad",
+        "02-10": "asma bien controlada, oxigeno 16 horas",
+        "03-10": "dolor de rodilla",
+        "04-10": "suspensión del oxígeno",
+        "05-10": "asma no controlada",
+        "06-10": "suspensión del oxígeno",
+        "06-20": "reinicia oxigeno 8 horas",
+    }
+    events = [
+        dict(encounter_id=1, recorded_at=at(f"2023-{day}"), care_plan=note)
+        for day, note in notes.items()
+    ]
+    source = source_of(encounters=[dict(contract_code=8, plan_code=10)], care_events=events)
+    columns = ["asthma_controlled", "oxygen_hours", "oxygen_hours_change", "oxygen_trend"]
+    months = respiratory_programme_run(spark, source).orderBy("month").select(*columns)
+    assert months.collect() == [
+        (None, None, None, "En valoración"),
+        (True, "16 horas", 0, "Sin cambios"),
+        (True, "16 horas", 0, "Sin cambios"),
+        (True, None, None, "Suspensión de Oxígeno"),
+        (False, None, None, "Suspensión de Oxígeno"),
+        (False, "8 horas", -8, "Ajuste en horas"),
+    ]

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import literal_table
-from caremart.sinks import Table
+from caremart.sinks import Table, merging
 from caremart.sinks.journal import Journal
 from caremart.time_window import TimeWindow
 from tests.support import at, bag
@@ -128,9 +128,49 @@ def test_empty_loads_add_no_folders(warehouse, frame):
     assert len(warehouse.folders(table)) == 1
 
 
-def test_other_columns_are_refused(loaded, frame):
-    with pytest.raises(ValueError, match="the load brings"):
-        loaded.merge(FACT, frame(*STORED).drop("text"))
+def test_a_missing_or_retyped_column_is_refused(loaded, frame):
+    for rows in (frame(*STORED).drop("text"), frame(*STORED).withColumn("text", F.lit(1))):
+        with pytest.raises(ValueError, match="the load brings"):
+            loaded.merge(FACT, rows)
+
+
+def test_a_load_may_reorder_and_add_columns(loaded, frame):
+    wider = frame((2, FEB, "new")).select(F.lit(7).alias("added"), "text", "moment", "id")
+    merged = loaded.merge(replace(FACT, ranked_by="moment"), wider)
+    assert bag(merged.select("id", "text", "added")) == bag(
+        [(1, "a", None), (2, "new", 7), (3, None, None), (None, "d", None)]
+    )
+
+
+@pytest.fixture
+def big_table(spark, warehouse):
+    table = Table("big", key=("id",))
+    warehouse.merge(table, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string"))))
+    return table
+
+
+def test_small_merges_leave_the_stored_files_and_never_pile_up(
+    spark, warehouse, big_table, monkeypatch
+):
+    monkeypatch.setattr(merging, "MAX_LAYERS", 2)
+    (base,) = warehouse.folders(big_table)
+    for changes in [(1, "a")], [(1, "b"), (None, "c")], [(2, "d")], [(None, "e")]:
+        merged = warehouse.merge(big_table, literal_table(spark, changes, "id long, text string"))
+        first, *layers = warehouse.folders(big_table)
+        assert first == base and 1 <= len(layers) <= 2
+    assert merged.count() == 20_001
+    assert bag(merged.where("length(text) = 1")) == bag([(1, "b"), (2, "d"), (None, "e")])
+    assert not set(layers) & set(warehouse.superseded_folders(big_table))
+
+    warehouse.merge(big_table, merged.where("id > 5000"))
+    assert len(warehouse.folders(big_table)) == 1
+    assert bag(warehouse.read(big_table)) == bag(merged)
+
+
+def test_deleting_a_merged_row_does_not_bring_back_the_one_it_replaced(spark, warehouse, big_table):
+    warehouse.merge(big_table, literal_table(spark, [(1, "gone")], "id long, text string"))
+    left = warehouse.delete(big_table, "text = 'gone'")
+    assert left.count() == 19_999 and left.where("id = 1").isEmpty()
 
 
 def test_a_table_that_was_never_loaded_cannot_be_read(warehouse):

@@ -71,6 +71,15 @@ def test_only_the_first_html_table_is_read(files):
     )
 
 
+def test_a_table_nested_in_a_cell_is_only_that_cells_text(files):
+    page = """</table><table><tr><td>a</td><td>b</td></tr>
+        <tr><td>1<TABLE><tr><td>x<table><tr><td>y</table></td><td>z</td></tr></TABLE>!</td><td>2
+        <tr><td>3</td><td><table><tr><th>4</th></tr></table></td></tr>
+        <tr><td>5</td><td>6</td></tr></table><table><tr><td>7</td><td>8</td></tr></table>"""
+    rows = read_first_table(files(page), a="a", b="b")
+    assert bag(rows.select("a", "b")) == bag([("1xyz!", "2"), ("3", "4"), ("5", "6")])
+
+
 def test_a_very_long_html_table_is_read_whole(files):
     page = "<table><tr><td>n</td></tr>" + "<tr><td>1</td></tr>" * 30_000 + "</table>"
     assert read_first_table(files(page), number="n").where("number = '1'").count() == 30_000
@@ -83,15 +92,20 @@ def test_only_complete_json_arrays_are_readable(files):
         "[]": [],
     }
     broken = ["", "[", '[{"a": "x"},', '[{"a": "x"}', '{"a": "x"}', "[] x", "[]]", "[],[]", "null"]
-    parsed = read_json_arrays(files(*readable, *broken), "struct<a string>").orderBy("file_id")
-    documents = [row.asDict(recursive=True)["documents"] for row in parsed.collect()]
-    assert documents == [*readable.values(), *[None] * len(broken)]
+    parsed = read_json_arrays(files(*readable, *broken), "struct<a string>")
+    documents = {}
+    for row in parsed.orderBy("file_id", "document_pos").collect():
+        found = documents.setdefault(row.file_id, [] if row.readable else None)
+        if row.document_pos is not None:
+            found.append(row.document and row.document.asDict())
+    assert list(documents.values()) == [*readable.values(), *[None] * len(broken)]
 
 
 def test_a_mistyped_json_field_costs_only_that_field(files):
     landed = files('[{"list": "x", "a": "1"}, {"list": [{"b": "2"}], "a": "3"}]')
     parsed = read_json_arrays(landed, "struct<list array<struct<b string>>, a string>")
-    assert parsed.first().asDict(recursive=True)["documents"] == [
+    rows = parsed.orderBy("document_pos").collect()
+    assert [row.document.asDict(recursive=True) for row in rows] == [
         {"list": None, "a": "1"},
         {"list": [{"b": "2"}], "a": "3"},
     ]

@@ -24,14 +24,16 @@ WORKBOOK = {
         <row r="3"><c r="A3" t="s"><v>2</v></c><c r="C3"><v>45000</v></c>
             <c r="D3"><f>6*7</f><v>42</v></c></row></sheetData></worksheet>""",
     "xl/worksheets/sheet1.xml": f"""<worksheet {MAIN}><sheetData>
-        <row><c><v>1</v></c><c/></row></sheetData></worksheet>""",
+        <row><c><v>1</v></c><c/><c t="b"><v>0</v></c><c t="e"><v>#N/A</v></c>
+            <c t="str"><v>a_x000D_b</v></c></row></sheetData></worksheet>""",
 }
 
 
 def test_dropped_files_are_landed_once_and_can_be_loaded(spark, tmp_path):
-    feed, claims = tmp_path / "drop" / "site_attendance", tmp_path / "drop" / "claims"
+    feed, claims = tmp_path / "drop" / "site_attendance", tmp_path / "drop" / "claims" / "2024"
     feed.mkdir(parents=True)
-    claims.mkdir()
+    claims.mkdir(parents=True)
+    (tmp_path / "drop" / "stray.txt").write_bytes(b"x")
     with ZipFile(feed / "PEÑA marzo.xlsx", "w") as workbook:
         for name, content in WORKBOOK.items():
             workbook.writestr(name, content)
@@ -42,7 +44,9 @@ def test_dropped_files_are_landed_once_and_can_be_loaded(spark, tmp_path):
     for _ in range(2):
         unreadable = land(sources, str(tmp_path / "drop"))
 
-    assert bag(unreadable.select("folder", "file_name")) == bag([("site_attendance", "roto.xlsx")])
+    assert bag(unreadable.select("folder", "file_name")) == bag(
+        [("site_attendance", "roto.xlsx"), (None, "stray.txt")]
+    )
     assert bag(sources.files("claims").select("file_name", "content")) == bag([("a.txt", b"1,2")])
     rows = sources.uploads("site_attendance")
     assert bag(rows.select("file_name").distinct()) == bag([("PEÑA marzo.xlsx",)])
@@ -50,7 +54,7 @@ def test_dropped_files_are_landed_once_and_can_be_loaded(spark, tmp_path):
         [
             (0, "Atenciones", 0, ["Sede", None, "Mes", "Atenciones"]),
             (0, "Atenciones", 2, ["Peña Alta", None, "45000", "42"]),
-            (1, "Notas", 0, ["1", None]),
+            (1, "Notas", 0, ["1", None, "False", None, "a\rb"]),
         ]
     )
     loaded = site_attendance_load(spark, sources.folder).select("site", "period", "visits")

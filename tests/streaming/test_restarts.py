@@ -1,84 +1,142 @@
 """Streams lose nothing and count nothing twice, wherever they stop and however late rows come."""
 
-import shutil
-from pathlib import Path
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from caremart.sinks.table_files import TableFiles
+from caremart.sources import Sources
+from caremart.sources.landing import land
+from caremart.sources.tables import SCHEMAS
 from caremart.streaming import current_state, dispensing, late_events
-from caremart.streaming.inbox import inbox_of
-from tests.support import assert_meets_specification, at, bag
+from tests.support import assert_meets_specification, at, bag, deliver
+
+
+def prescriptions(*numbers):
+    """A file of made-up prescriptions."""
+    documents = [{"prescripcion": {"NoPrescripcion": number}} for number in numbers]
+    return json.dumps(documents).encode()
+
+
+def deliveries(number):
+    """The rows that each source table gains before the given run."""
+    return dict(
+        appointments=[dict(appointment_id=number)],
+        care_events=[dict(event_id=number)],
+        formulations=[dict(formulation_id=number, drug_code=5)],
+        dispensations=[dict(detail_id=n, drug_code=5, status="DT") for n in (1, number)],
+        landed_files=[
+            dict(file_id=number, folder="prescriptions", content=prescriptions("1", str(number))),
+            dict(file_id=-number, folder="prescriptions", content=b"[{"),
+        ],
+    )
+
+
+@pytest.fixture
+def source(tmp_path):
+    return deliver(tmp_path / "source", **dict.fromkeys(SCHEMAS, []))
 
 
 @pytest.mark.parametrize(
-    ("job", "published"),
+    ("job", "table", "published"),
     [
-        (current_state.stream_no_show_state, False),
-        (late_events.stream_late_event_audit, True),
-        (dispensing.stream_dispensing_match, True),
+        (current_state.stream_no_show_state, current_state.PATIENT_ATTENDANCE, False),
+        (current_state.stream_prescription_ingest, current_state.CURRENT_PRESCRIPTIONS, False),
+        (current_state.stream_prescription_ingest, current_state.CURRENT_PRESCRIPTIONS, True),
+        (late_events.stream_late_event_audit, late_events.ARRIVAL_AUDIT, True),
+        (dispensing.stream_dispensing_match, dispensing.DISPENSING_MATCHES, True),
+        (dispensing.stream_dispensing_match, dispensing.HANDED_OUT, False),
     ],
+    ids=lambda value: getattr(value, "name", None),
 )
 def test_a_stop_around_publishing_a_batch(
-    spark, data_dir, warehouse_dir, monkeypatch, job, published
+    spark, source, warehouse, warehouse_dir, monkeypatch, job, table, published
 ):
-    source, publish = str(data_dir / "sf0.001"), TableFiles.publish
+    publish = TableFiles.publish
 
-    def stop_at_second_batch(self, schema, folders, marks=None):
-        stops = marks == {"last_batch": 1}
+    def stop(self, schema, folders, marks=None, layers=()):
+        stops = marks and self.table == table
         if published or not stops:
-            publish(self, schema, folders, marks)
+            publish(self, schema, folders, marks, layers)
         if stops:
             raise InterruptedError
         return self
 
+    job(spark, deliver(source, **deliveries(1)), warehouse_dir)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(TableFiles, "publish", stop_at_second_batch)
-        job(spark, source, warehouse_dir)
-    resumed = job(spark, source, warehouse_dir)
+        patch.setattr(TableFiles, "publish", stop)
+        job(spark, deliver(source, **deliveries(2)), warehouse_dir)
+    resumed = job(spark, deliver(source, **deliveries(3)), warehouse_dir)
     assert_meets_specification(job, source, resumed.columns, resumed.collect())
+    if table == current_state.CURRENT_PRESCRIPTIONS:
+        unreadable = warehouse.read(current_state.UNREADABLE_FILES)
+        assert bag(unreadable.select("file_id")) == bag([(-1,), (-2,), (-3,)])
 
 
-def test_files_put_in_the_inbox_are_folded_in_and_old_values_lose(
-    spark, source_of, warehouse, warehouse_dir
+def test_a_small_batch_leaves_the_stored_files_and_old_values_lose(
+    spark, source, warehouse, warehouse_dir
 ):
-    history = source_of(chart_values=[dict(value_id=1, value_text="current")])
-    current_state.stream_latest_chart_values(spark, history, warehouse_dir, batches=1)
+    history = [dict(patient_id=patient, value_text="current") for patient in range(20_000)]
+    job = current_state.stream_latest_chart_values
+    job(spark, deliver(source, chart_values=history), warehouse_dir)
+    stored = warehouse.folders(current_state.CURRENT_CHART)
+
     late = dict(recorded_at=at("2020-01-01"), value_text="late")
-    arrivals = source_of(chart_values=[dict(late, value_id=2), dict(late, value_id=3, item_code=2)])
-    inbox = inbox_of(warehouse, current_state.CURRENT_CHART, "chart_values")
-    shutil.copy(Path(arrivals) / "chart_values.parquet", inbox.uri)
+    arrivals = [dict(late, value_id=30_000), dict(late, value_id=30_001, item_code=2)]
+    current = job(spark, deliver(source, chart_values=arrivals), warehouse_dir)
+    assert bag(current.where("patient_id = 1").select("item_code", "value_text")) == bag(
+        [(1, "current"), (2, "late")]
+    )
+    *untouched, added = warehouse.folders(current_state.CURRENT_CHART)
+    assert untouched == stored and spark.read.parquet(added).count() == 2
 
-    current = current_state.stream_latest_chart_values(spark, history, warehouse_dir)
-    assert bag(current.select("item_code", "value_text")) == bag([(1, "current"), (2, "late")])
 
+def test_landed_files_reach_the_stream(spark, tmp_path, warehouse_dir):
+    sources, feed = Sources(spark, str(tmp_path / "landed")), tmp_path / "drop" / "prescriptions"
+    feed.mkdir(parents=True)
+    for name, numbers in (("a.json", ["1"]), ("b.json", ["1", "2"])):
+        (feed / name).write_bytes(prescriptions(*numbers))
+        land(sources, str(feed.parent))
+        current = current_state.stream_prescription_ingest(spark, sources.folder, warehouse_dir)
+    assert bag(current.select("prescription_no", "copies")) == bag([("1", 2), ("2", 1)])
 
-def test_a_line_may_arrive_before_its_prescription_and_again_after_it(
-    spark, source_of, warehouse, warehouse_dir
-):
+
+def test_a_line_may_arrive_before_its_prescription_and_again_after_it(spark, source, warehouse_dir):
     lines = [
         dict(drug_code=5, status="DT", requested_at=at(moment))
         for moment in ("2023-06-09 09:00", "2023-06-09 09:00:01", "2023-05-10 08:59")
     ]
-    history = source_of(dispensations=lines)
-    assert dispensing.stream_dispensing_match(spark, history, warehouse_dir, batches=1).isEmpty()
-    arrivals = source_of(dispensations=lines, formulations=[dict(drug_code=5)])
-    for feed in ("formulations", "dispensations"):
-        inbox = inbox_of(warehouse, dispensing.DISPENSING_MATCHES, feed)
-        shutil.copy(Path(arrivals) / f"{feed}.parquet", inbox.uri)
-
-    pairs = dispensing.stream_dispensing_match(spark, history, warehouse_dir)
+    deliver(source, dispensations=lines)
+    assert dispensing.stream_dispensing_match(spark, source, warehouse_dir).isEmpty()
+
+    deliver(source, dispensations=lines, formulations=[dict(drug_code=5)])
+    pairs = dispensing.stream_dispensing_match(spark, source, warehouse_dir)
     assert bag(pairs.select("detail_id", "delay_minutes")) == bag([(1, 30 * 24 * 60)])
 
 
-def test_a_backfill_loses_nothing_when_one_feed_runs_months_ahead(spark, source_of):
-    """Tied times leave the lines' second delivery empty while the formulations move on."""
-    formulations = [dict(drug_code=5, recorded_at=at(f"2023-0{n}-01")) for n in range(1, 10)]
-    lines = [
-        dict(drug_code=5, status="DP", requested_at=at(moment))
-        for moment in ["2023-01-02"] * 8 + ["2023-01-03"]
-    ]
-    source = source_of(formulations=formulations, dispensations=lines)
-    pairs = dispensing.stream_dispensing_match(spark, source, state_partitions=1)
-    assert bag(pairs.select("formulation_id", "detail_id")) == bag((1, n) for n in range(1, 10))
+def test_a_pair_that_comes_months_out_of_order_is_stored_once(spark, source, warehouse_dir):
+    for number, moment in [(1, "2023-06-20"), (2, "2023-04-01"), (2, "2023-04-01")]:
+        drug = dict(event_id=number, drug_code=5)
+        deliver(
+            source,
+            formulations=[dict(drug, formulation_id=number, recorded_at=at(moment))],
+            dispensations=[dict(drug, detail_id=number, status="DP", requested_at=at(moment))],
+        )
+        pairs = dispensing.stream_dispensing_match(spark, source, warehouse_dir)
+    assert bag(pairs.select("formulation_id", "detail_id")) == bag([(1, 1), (2, 2)])
+
+
+def test_the_lines_of_one_drug_are_paired_in_many_tasks(spark, source_of, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    drug = dict(drug_code=5)
+    sources = Sources(spark, source_of(formulations=[drug] * 2, dispensations=[drug] * 4000))
+    pairs = dispensing.valid_pairs(sources.table("formulations"), sources.table("dispensations"))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) < 2000

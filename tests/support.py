@@ -1,9 +1,15 @@
 """Building small source tables and comparing results. All people and texts in tests are made up."""
 
+import io
 import math
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import cache
+from pathlib import Path
+from xml.sax.saxutils import escape
+from zipfile import ZipFile
 
 import duckdb
 import pyarrow as pa
@@ -42,9 +48,12 @@ _REQUIRED = {
     "code_lists": dict(name="entry"),
     "landed_files": dict(file_name="file", landed_at=_NOW),
     "sheet_rows": {},
+    "regional_specialties": {},
+    "workbook_files": dict(file_name="file.xlsx", landed_at=_NOW),
 }
 
 
+@cache
 def arrow_schema(table):
     ddl = SCHEMAS[table].replace("array<bigint>", "bigint[]").replace("array<string>", "string[]")
     ddl = ddl.replace("array<struct<", "struct(").replace(">>", ")[]").replace("_ntz", "")
@@ -56,15 +65,47 @@ def arrow_schema(table):
 def write_sources(folder, tables):
     """Write every source table; a row's first column defaults to its number, counted from 1."""
     for name in SCHEMAS:
-        schema = arrow_schema(name)
-        rows = [
-            {schema.names[0]: number, **_REQUIRED[name], **row}
-            for number, row in enumerate(tables.get(name, []), 1)
-        ]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def deliver(folder, **tables):
+    """Add a file with these rows to each of the tables, which are folders, as a replica would."""
+    for name, rows in tables.items():
+        table = Path(folder, f"{name}.parquet")
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def _arrow_table(name, rows):
+    schema = arrow_schema(name)
+    filled = [{schema.names[0]: n, **_REQUIRED[name], **row} for n, row in enumerate(rows, 1)]
+    return pa.Table.from_pylist(filled, schema)
+
+
+def workbook(folder, **sheets):
+    """A row of ``workbook_files`` with these sheets, whose cells are texts, numbers or flags."""
+
+    def cell(value):
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        if isinstance(value, bool):
+            return f'<c t="b"><v>{value:d}</v></c>'
+        return "<c/>" if value is None else f"<c><v>{value}</v></c>"
+
+    tabs = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
+    links = "".join(f'<Relationship Id="{name}" Target="{name}.xml"/>' for name in sheets)
+    content = io.BytesIO()
+    with ZipFile(content, "w") as parts:
+        parts.writestr("xl/workbook.xml", f'<w xmlns="m" xmlns:r="r"><sheets>{tabs}</sheets></w>')
+        parts.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
+        for name, rows in sheets.items():
+            data = "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
+            parts.writestr(f"xl/{name}.xml", f'<worksheet xmlns="m">{data}</worksheet>')
+    return dict(folder=folder, content=content.getvalue())
+
+
 def sheet(folder, rows, upload_id=1, landed="2023-06-01", sheet_no=0, name="Hoja", file="A_1.xlsx"):
     """The ``sheet_rows`` of one sheet whose rows are given as lists of cells."""
     upload = dict(upload_id=upload_id, folder=folder, file_name=file, landed_at=at(landed))
@@ -87,17 +128,24 @@ def bag(rows):
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def specified_rows(job, source_dir):
+def plan_of(rows):
+    """The physical plan as text, with nothing left out."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def specified_rows(job, source_dir, tables=SCHEMAS):
     """The column names and rows that DuckDB gets from the job's SQL."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
+    for name in tables:
+        table = Path(source_dir, f"{name}.parquet")
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     expected = connection.sql(specification(job))
     return expected.columns, expected.fetchall()
 
 
-def assert_meets_specification(job, source_dir, columns, rows):
-    expected_columns, expected_rows = specified_rows(job, source_dir)
+def assert_meets_specification(job, source_dir, columns, rows, tables=SCHEMAS):
+    expected_columns, expected_rows = specified_rows(job, source_dir, tables)
     assert columns == expected_columns
     found, wanted = bag(rows), bag(expected_rows)
     surplus, missing = list(found - wanted), list(wanted - found)

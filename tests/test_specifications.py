@@ -10,8 +10,8 @@ from tests.rough_tables import rough_copy
 from tests.support import assert_meets_specification, run_selected, write_sources
 
 JOBS = {name: job for name, job in all_jobs().items() if has_specification(job)}
-# The request log is append-only, so its second run must not deliver the same windows again.
-SECOND_RUN_ARGUMENTS = {"cancelled_dispensing_delete": {"windows": ()}}
+# This rehearsal appends, so it is the one job that cannot be repeated on its own warehouse.
+NOT_REPEATABLE = {"rehearse_request_purge"}
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +34,11 @@ def rerun_results(request, spark, rough_dir, tmp_path_factory):
 
     def run(name):
         arguments = {}
-        if "warehouse_dir" in inspect.signature(JOBS[name]).parameters:
+        stores = "warehouse_dir" in inspect.signature(JOBS[name]).parameters
+        if stores and name not in NOT_REPEATABLE:
             arguments["warehouse_dir"] = str(warehouses / name)
             JOBS[name](spark, rough_dir, **arguments)
-        result = JOBS[name](spark, rough_dir, **arguments, **SECOND_RUN_ARGUMENTS.get(name, {}))
+        result = JOBS[name](spark, rough_dir, **arguments)
         return result.columns, result.collect()
 
     return run_selected(request, test_result_on_rough_tables_after_loading_twice, run)
