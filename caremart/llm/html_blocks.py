@@ -62,6 +62,8 @@ _HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as 'has-sidebar' or 'tag-social' do not say what the element is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses to convert a number of thousands of digits, which names no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _RAW}
 
 
@@ -163,8 +165,10 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._current.unseen:
-            self._pieces.append(unescape(text) if "&" in text else text)
-            self._linked += self._in_link * len(self._pieces[-1])
+            if "&" in text:
+                text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._pieces.append(text)
+            self._linked += self._in_link * len(text)
 
     def end_block(self) -> None:
         if self._pieces:

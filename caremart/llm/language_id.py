@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 
 _LETTER_BITS = 21
+_LETTERS_PER_STEP = 1 << 22
 _TEXTS_PER_PRODUCT, _TRIGRAMS_PER_PRODUCT = 256, 1024
 
 
@@ -173,9 +174,18 @@ def count_trigrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     Case is folded and anything but a letter reads as a word boundary, which is 0. A trigram packs
     its three code points into one integer.
     """
-    folded = unicodedata.normalize("NFC", f" {text.decode(errors='replace')} ")
-    letters = _folded_letters()[np.frombuffer(folded.encode("utf-32-le"), np.uint32)]
-    letters = letters.astype(np.int64)
+    padded = unicodedata.normalize("NFC", f" {text.decode(errors='replace')} ")
+    if len(padded) <= _LETTERS_PER_STEP:
+        return _count_stretch(padded)
+    starts = range(0, len(padded), _LETTERS_PER_STEP)
+    stretches = [_count_stretch(padded[at : at + _LETTERS_PER_STEP + 2]) for at in starts]
+    found, counts = map(np.concatenate, zip(*stretches))
+    trigrams, which = np.unique(found, return_inverse=True)
+    return trigrams, np.bincount(which, counts).astype(np.int64)
+
+
+def _count_stretch(text: str) -> tuple[np.ndarray, np.ndarray]:
+    letters = _folded_letters()[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(np.int64)
     trigrams = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
     return np.unique(trigrams[letters[1:-1] != 0], return_counts=True)
 

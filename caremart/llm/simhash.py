@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from caremart.operators.joins import attach
 from caremart.storage import materialize
 
 _SAMPLE_PER_SHARD, _MAX_SAMPLE = 64, 1 << 20
+_SHINGLES_PER_STEP = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _BYTE_LANES = np.arange(8) * 256
 
@@ -54,10 +55,14 @@ class SimHash:
         """
         words = text.lower().split()
         length = min(self.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(words[offset:] for offset in range(length))))
+        shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in range(length))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
-        lanes = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_LANES
-        votes = np.bincount(lanes.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
+        # Counting each byte's values is eight times less work than counting each bit.
+        values = np.zeros(8 * 256)
+        for first in range(0, len(hashes), _SHINGLES_PER_STEP):
+            some = hashes[first : first + _SHINGLES_PER_STEP].view(np.uint8).reshape(-1, 8)
+            values += np.bincount((some + _BYTE_LANES).ravel(), minlength=len(values))
+        votes = values.reshape(8, 256) @ _BITS_OF_BYTE
         return np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8").item()
 
 

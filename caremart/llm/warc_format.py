@@ -19,6 +19,8 @@ RESPONSE_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
+# A payload is one binary value, and Spark cannot hold one of 2 GB.
+MAX_RECORD_BYTES = 1 << 30
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.I | re.M)
@@ -93,7 +95,8 @@ def _parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name = label.lower()
                 fields[name] = value.strip(" \t\r\n")
         length = whole_number(fields.get("content-length"))
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
+        is_plausible = length is not None and 0 <= length <= MAX_RECORD_BYTES
+        if not is_plausible or len(block := stream.read(length)) < length:
             raise Damaged("unreadable_file")
         yield fields, block
 

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.frames import spread_reads, unused_name
-from caremart.llm.warc_format import Damaged, read_records, response_payload, whole_number
+from caremart.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    Damaged,
+    read_records,
+    response_payload,
+    whole_number,
+)
 from caremart.llm.workers import CHUNK_BYTES, Batches, Columns, chunks, map_batches, open_stream
 
-# A payload is one binary value, and Spark cannot hold one of 2 GB.
-MAX_RECORD_BYTES = 1 << 30
-
 _DESCRIPTION = (
     "path string, record_id string, record_type string, page_id long, url string, "
     "refers_to string, declared_digest string"

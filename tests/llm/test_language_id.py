@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from caremart.llm import language_id
 from caremart.llm.language_id import (
     LetterSpace,
     _letter_vector,
@@ -31,7 +32,9 @@ def profiles(spark):
     return learn_languages(labelled(spark, seed=0))
 
 
-def test_a_profile_is_the_weighted_sum_of_its_bound_trigrams():
+@pytest.mark.parametrize("letters_per_step", [3, 100])
+def test_a_profile_is_the_weighted_sum_of_its_bound_trigrams(monkeypatch, letters_per_step):
+    monkeypatch.setattr(language_id, "_LETTERS_PER_STEP", letters_per_step)
     space, padded = LetterSpace(dimensions=64), "\0año\0año\0año\0ab\0"
     trigrams = Counter(padded[at : at + 3] for at in range(len(padded) - 2) if padded[at + 1] != "\0")
     expected = sum(

@@ -39,8 +39,9 @@ WRAPPERS = ["<article>{}</article>", "<main>{}</main>", '<div class="post-conten
         ("a<span hidden>b<span>c</span>d</span>e<svg/>f<svg><text>g</text></svg>", ["aef"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></i></div>d", ["a", "b", "c", "d"]),
         ("<div>" * 50_000 + "deep" + "<a <a " * 50_000, ["deep"]),
+        ("&#" + "9" * 5000 + ";&#xD800;", ["\N{REPLACEMENT CHARACTER}" * 2]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_pages_are_cut_into_visible_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks

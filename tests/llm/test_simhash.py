@@ -100,6 +100,11 @@ def test_documents_equal_brute_force(texts):
     )
 
 
+def test_all_of_a_very_long_text_votes():
+    text = prose(random.Random(2), 70_000)
+    assert SimHash().fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 def test_exactly_one_row_of_each_group_stays(texts):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (2, "c"), (None, "d"), (None, "d")]
     assert bag(drop_near_duplicates(texts(*rows))) == bag([(2, "a b"), (2, "c"), (None, "d")])
