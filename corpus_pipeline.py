@@ -6,6 +6,8 @@ Parquet and read again, so a lost executor never sends the run back past the cur
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from caremart.llm.decontamination import drop_contaminated
 from caremart.llm.frames import read_table
 from caremart.llm.language_id import keep_languages, learn_languages
 from caremart.llm.mixing import mix_sources, word_count
-from caremart.llm.queries import is_held_out, write_and_audit_tokens
+from caremart.llm.queries import write_and_audit_tokens
 from caremart.llm.simhash import SimHash, drop_near_duplicates
 from caremart.storage import materialize
 
@@ -24,7 +26,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts that are null, have no letter or resemble no learned language go. A document with a null
     ``lang`` is judged like any other. If no document teaches a language, none stays.
     """
-    return keep_languages(docs, learn_languages(docs.where(~is_held_out())))
+    return keep_languages(docs, learn_languages(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +51,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mix_sources(whole, tokens=word_count("document.text")).select("document.*")
 
 
-def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row to token files, and return where each lies and the checksum of its ids.
 
     The uses of one document follow each other, and a null text is only the end id.
     """
-    return write_and_audit_tokens(docs)
+    return write_and_audit_tokens(docs, folder)
 
 
 STAGES = [
@@ -66,12 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages, and return the last one's result.
 
-    Extra columns pass through the first four stages untouched, and no documents give no rows.
+    The token files go to the new, shared folder ``token_dir``, or else to scratch space. Extra
+    columns pass through the first four stages untouched, and no documents give no rows.
     """
+    stages = [stage for _, stage in STAGES]
+    if token_dir:
+        stages[-1] = partial(stages[-1], folder=token_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
