@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from caremart.llm.frames import bounded_sample
 from caremart.llm.optimizer import Adam, sigmoid
+from caremart.llm.words import hash_words, shingle_hashes, split_words
 from caremart.llm.workers import with_text_fields
 from caremart.storage import materialize
 
@@ -143,16 +144,20 @@ def labelled_sample(
 ) -> DataFrame:
     """The ``text`` and the 0/1 ``categories`` of at most ``training.max_examples`` documents.
 
-    Equal texts are one example, so that a much copied one does not dominate. Where the labels of
-    an id or of a text disagree, 1 prevails. A null label stays unknown, and a row with only such
-    labels, without an id or without a text is no example.
+    Equally labelled texts with the same MinHash are one example. Otherwise every word of a much
+    copied text would look like a sign, in all folds alike. Where the labels of an id disagree, 1
+    prevails. A null label stays unknown, and a row with only such labels, without an id or without
+    a text is no example.
     """
     strongest = [F.max(F.col(name).cast("int")).alias(name) for name in categories]
     usable = labels.where(F.coalesce(*categories).isNotNull()).groupBy(id_col).agg(*strongest)
     present = materialize(usable.join(docs.select(id_col), id_col, "left_semi"))
     chosen = bounded_sample(present, training.max_examples, training.seed)
     texts = docs.where(F.isnotnull(text_col)).select(id_col, F.col(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), id_col).groupBy("text").agg(*strongest)
+    examples = texts.join(F.broadcast(chosen), id_col).select("text", *categories)
+    hashed = with_text_fields(examples, "text", lambda some: zip(map(_min_hash, some)), "kin long")
+    kept = hashed.groupBy("kin", *categories).agg(F.min("text").alias("text"))
+    return kept.select("text", *categories)
 
 
 def with_seeded_categories(
@@ -249,6 +254,11 @@ def fit_link(
     return link
 
 
+def _min_hash(text: bytes) -> int:
+    words = hash_words(split_words(text))
+    return int(shingle_hashes(words, min(len(words), 3)).view(np.int64).min(initial=2**63 - 1))
+
+
 def _screen_terms(examples: DataFrame, categories: int, training: ChainTraining) -> tuple[str, ...]:
     """The terms most tied to any category. The bar is half as high as in ``fit_link``, so that
     each fold still makes its own choice among them."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -21,7 +22,9 @@ def examples(spark, seed, noise=0.0):
     for _ in range(900):
         insult, threat = chance.random() < 0.15, chance.random() < 0.1
         rude = ["Grumbo" + chance.choice(["x", "xes", "ish"])] * insult + ["zap!"] * threat
-        labels = [int(label != (chance.random() < noise)) for label in (insult, threat, insult or threat)]
+        labels = [
+            int(label != (chance.random() < noise)) for label in (insult, threat, insult or threat)
+        ]
         rows.append((" ".join([prose(chance, chance.choice([5, 200])), *rude]), *labels))
     return literal_table(spark, rows, "text string, insult int, threat int, toxic int")
 
@@ -60,10 +63,18 @@ def test_an_out_of_fold_probability_does_not_know_its_own_label():
 
 def test_the_sample_is_bounded_and_settles_odd_labels(spark, texts):
     docs = texts((1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c"), (5, "d"), (6, "e"))
-    labels = [(1, 0), (2, 1), (3, 1), (4, None), (None, 1), (5, 0), (5, 1), (6, 0), (7, 1)]
+    labels = [(1, 1), (2, 1), (3, 1), (4, None), (None, 1), (5, 0), (5, 1), (6, 0), (7, 1)]
     labels = literal_table(spark, labels, "doc_id long, toxic int")
-    assert bag(toxicity.labelled_sample(docs, labels, ["toxic"])) == bag([("a", 1), ("d", 1), ("e", 0)])
-    assert toxicity.labelled_sample(docs, labels, ["toxic"], ChainTraining(max_examples=2)).count() <= 2
+    sample = partial(toxicity.labelled_sample, docs, labels, ["toxic"])
+    assert bag(sample()) == bag([("a", 1), ("d", 1), ("e", 0)])
+    assert sample(ChainTraining(max_examples=2)).count() <= 2
+
+
+def test_near_copies_of_one_text_are_few_examples(spark, texts):
+    text = prose(random.Random(3), 500)
+    docs = texts(*[(number, f"{text} {number}") for number in range(200)])
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    assert toxicity.labelled_sample(docs, labels, ["toxic"]).count() < 5
 
 
 def test_unlabelled_samples_with_slurs_are_caught_and_few_others(spark, data_dir):
@@ -73,4 +84,5 @@ def test_unlabelled_samples_with_slurs_are_caught_and_few_others(spark, data_dir
     slurs = re.compile(r"\b(idiot|moron|scum|worthless)\b")
     rude = {row["doc_id"] for row in rows_of(folder, "documents") if slurs.search(row["text"])}
     assert len((rude - set(labels)) & flagged) >= 0.98 * len(rude - set(labels))
-    assert sum(labels[doc_id] for doc_id in flagged & set(labels)) >= 0.9 * len(flagged & set(labels))
+    confirmed = [labels[doc_id] for doc_id in flagged & set(labels)]
+    assert sum(confirmed) >= 0.9 * len(confirmed)
