@@ -24,7 +24,7 @@ def without_white_space(text: Column) -> Column:
 
 
 def md5_bytes(content: Column) -> Column:
-    """The 128 bits of MD5. Its collisions can be forged, which the byte comparison makes harmless."""
+    """The 128 bits of MD5. Forged collisions are harmless, since the bytes are compared too."""
     return F.unhex(F.md5(content))
 
 

@@ -37,7 +37,7 @@ _TEXTS_PER_PRODUCT, _TRIGRAMS_PER_PRODUCT = 256, 1024
 
 @dataclass(frozen=True)
 class LetterSpace:
-    """The random letter vectors. More ``dimensions`` (a multiple of 8) tell more languages apart."""
+    """The letter vectors. More ``dimensions`` (a multiple of 8) tell more languages apart."""
 
     dimensions: int = 2048
     seed: int = 0

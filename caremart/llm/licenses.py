@@ -112,8 +112,8 @@ class _SizeClass:
     def _band_keys(self, shingles: np.ndarray) -> np.ndarray:
         signature = np.full(len(self._salts), np.iinfo(np.uint64).max, np.uint64)
         for first in range(0, len(shingles), _SHINGLES_PER_STEP):
-            some = shingles[first : first + _SHINGLES_PER_STEP, None]
-            signature = np.minimum(signature, ((some ^ self._salts) * self._multipliers).min(axis=0))
+            salted = shingles[first : first + _SHINGLES_PER_STEP, None] ^ self._salts
+            signature = np.minimum(signature, (salted * self._multipliers).min(axis=0))
         return signature.reshape(-1, self._bands).sum(axis=0)
 
 

@@ -93,7 +93,7 @@ def train_labeller(
     )
     shuffled = sequences.orderBy(F.xxhash64("vectors", "labels"))
     sampled = [
-        (np.frombuffer(vectors, np.float32).reshape(-1, features.WIDTH), np.frombuffer(labels, bool))
+        (np.frombuffer(vectors, np.float32).reshape(len(labels), -1), np.frombuffer(labels, bool))
         for vectors, labels in shuffled.take(training.max_sequences)
     ]
     return fit_labeller(sampled, training)

@@ -76,7 +76,10 @@ def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.5
 
 
 def tokenized_documents(
-    spark: SparkSession, source_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents to token files, and tell from the files where each one lies."""
     return write_and_audit_tokens(read_table(spark, source_dir, "documents"), folder, tokenizer_dir)
@@ -138,6 +141,6 @@ def license_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which document stays of those that differ only in white space: the longest, then the first."""
+    """Which of the documents that differ only in white space stays: the longest, then first."""
     docs = read_table(spark, source_dir, "documents")
     return find_exact_duplicates(docs, prefer=F.coalesce(F.length("text"), F.lit(0)))

@@ -79,7 +79,7 @@ def find_near_duplicates(
         ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the component's smallest id)
         and ``component_size``.
     """
-    rows = _with_roots(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), method)
+    rows = _with_roots(docs.select(id_col, text_col).toDF("doc_id", "text"), method)
     components = rows.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -99,8 +99,8 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "row_key")
     keyed = docs.withColumn(key, _row_key(F.col(id_col), F.col(text_col)))
-    named = {"row_key": key, "doc_id": id_col, "text": text_col}
-    rows = _with_roots(keyed.select([F.col(old).alias(new) for new, old in named.items()]), method)
+    named = keyed.select(key, id_col, text_col).toDF("row_key", "doc_id", "text")
+    rows = _with_roots(named, method)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
     keepers = rows.groupBy("root").agg(first.alias(key)).select(key)
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)

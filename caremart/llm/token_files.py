@@ -134,7 +134,8 @@ def write_token_files(
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each frame of a folder of token files."""
-    return spark.read.schema(f"{_INDEX}, start long").parquet((Location(spark, folder) / "index").uri)
+    index = Location(spark, folder) / "index"
+    return spark.read.schema(f"{_INDEX}, start long").parquet(index.uri)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

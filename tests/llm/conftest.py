@@ -30,7 +30,9 @@ def corpus_of(tmp_path_factory):
         folder = tmp_path_factory.mktemp("corpus")
         for name, columns in TABLES.items():
             added = [column for column in extra if column not in columns]
-            rows = [dict(zip(columns, row)) | dict.fromkeys(added, "x") for row in tables.get(name, [])]
+            rows = [
+                dict(zip(columns, row)) | dict.fromkeys(added, "x") for row in tables.get(name, [])
+            ]
             schema = pa.schema(columns | dict.fromkeys(added, pa.string()))
             pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
         return str(folder)

@@ -19,7 +19,9 @@ WORKING_NAMES = (
 def prose(chance, words, language="aa"):
     """So many random words of an invented language."""
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def rows_of(folder, table):

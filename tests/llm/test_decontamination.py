@@ -32,7 +32,8 @@ def brute_force(text, items, overlap):
 
 
 @pytest.mark.parametrize(
-    ("overlap", "filter_cells"), [(Overlap(), 1 << 22), (Overlap(), 1), (Overlap(10, 2, 0.7), 1 << 22)]
+    ("overlap", "filter_cells"),
+    [(Overlap(), 1 << 22), (Overlap(), 1), (Overlap(10, 2, 0.7), 1 << 22)],
 )
 def test_hits_equal_brute_force(
     texts, benchmark_of, many_partitions, monkeypatch, overlap, filter_cells
@@ -70,7 +71,10 @@ def test_odd_rows_on_both_sides(texts, benchmark_of):
         [
             (1, 300_012, 11, True, ["10", "9"], [(300_000, 300_010), (300_011, 300_012)]),
             (2, 11, 11, True, ["10", "9"], [(0, 11)]),
-            *[(doc_id, size, 0, False, [], []) for doc_id, size in [(2, 1), (3, 5), (4, 5), (None, 0)]],
+            *[
+                (doc_id, size, 0, False, [], [])
+                for doc_id, size in [(2, 1), (3, 5), (4, 5), (None, 0)]
+            ],
         ]
     )
 

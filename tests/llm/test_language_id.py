@@ -24,7 +24,9 @@ LANGUAGES = ("aa", "bb", "cc")
 def labelled(spark, seed):
     chance = random.Random(seed)
     rows = [(prose(chance, 12, language), language) for language in LANGUAGES * 60]
-    return literal_table(spark, [*rows, (None, "aa"), ("123", "zz"), ("abc", None)], "text string, lang string")
+    return literal_table(
+        spark, [*rows, (None, "aa"), ("123", "zz"), ("abc", None)], "text string, lang string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,9 @@ def profiles(spark):
 def test_a_profile_is_the_weighted_sum_of_its_bound_trigrams(monkeypatch, letters_per_step):
     monkeypatch.setattr(language_id, "_LETTERS_PER_STEP", letters_per_step)
     space, padded = LetterSpace(dimensions=64), "\0año\0año\0año\0ab\0"
-    trigrams = Counter(padded[at : at + 3] for at in range(len(padded) - 2) if padded[at + 1] != "\0")
+    trigrams = Counter(
+        padded[at : at + 3] for at in range(len(padded) - 2) if padded[at + 1] != "\0"
+    )
     expected = sum(
         round(count**0.5)
         * np.prod([np.roll(_letter_vector(space, ord(c)), 2 - at) for at, c in enumerate(gram)], 0)

@@ -25,7 +25,9 @@ def test_every_template_is_found_as_itself_wherever_it_stands():
 
 def test_edited_notices_match_exactly_where_brute_force_says_so():
     chance = random.Random(1)
-    worded = [[f"w{n}x{at}" for at in range(size)] for n, size in enumerate([3, 7, 19, 40, 67, 300])]
+    worded = [
+        [f"w{n}x{at}" for at in range(size)] for n, size in enumerate([3, 7, 19, 40, 67, 300])
+    ]
     templates = [Template(str(n), "permissive", " ".join(words)) for n, words in enumerate(worded)]
     index, outcomes = LicenseIndex(templates), []
     for _ in range(400):
@@ -42,7 +44,8 @@ def test_edited_notices_match_exactly_where_brute_force_says_so():
 def test_the_bands_keep_a_miss_below_the_rate(size, window):
     matching = Matching()
     similarity = matching.required(size) / (size + window - matching.required(size))
-    assert (1 - similarity**matching.band_rows) ** matching.bands(size, window) <= matching.miss_rate
+    one_band_misses = 1 - similarity**matching.band_rows
+    assert one_band_misses ** matching.bands(size, window) <= matching.miss_rate
 
 
 def test_several_notices_odd_texts_and_no_match_across_documents(texts):

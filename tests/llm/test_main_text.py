@@ -26,14 +26,19 @@ FURNITURE = [
     '<div class="ad">{}</div>',
     "<footer><p>{}</p></footer>",
 ]
-CONTENT = ["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>", "<p><a href=x>{}</a></p>"]
+CONTENT = [
+    "<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>", "<p><a href=x>{}</a></p>"
+]
 WRAPPERS = ["<article>{}</article>", "<main>{}</main>", '<div class="post-content">{}</div>']
 
 
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p>a <b>b</b>c<br>d\n e<p>&lt;f&gt; &amp;amp; &#233;&nbsp;g", ["a bc d e", "<f> &amp; é g"]),
+        (
+            "<p>a <b>b</b>c<br>d\n e<p>&lt;f&gt; &amp;amp; &#233;&nbsp;g",
+            ["a bc d e", "<f> &amp; é g"],
+        ),
         ("<title>t</title><script>'</p>'</SCRIPT>a<!-- <p>b -->c<style>d", ["ac"]),
         ('<div title="a>b">c<p>d</p>e</div>1 < 2<hr>f<img alt', ["c", "d", "e", "1 < 2", "f"]),
         ("a<span hidden>b<span>c</span>d</span>e<svg/>f<svg><text>g</text></svg>", ["aef"]),
@@ -105,13 +110,16 @@ def test_layouts_and_lengths_that_training_never_saw(labeller):
 
     for length in [*[1, 2, 5, 20] * 50, 3000]:
         blocks = [prose(chance, chance.choice([1, 5, 80])) for _ in range(length)]
-        inner = "".join(chance.choice(CONTENT).format(b) + furniture(chance.randrange(2)) for b in blocks)
+        inner = "".join(
+            chance.choice(CONTENT).format(b) + furniture(chance.randrange(2)) for b in blocks
+        )
         stray = f"<div><p>{prose(chance, 60)}</p></div>"
         pages.append(furniture(3) + chance.choice(WRAPPERS).format(inner) + stray + furniture(4))
         expected.append("\n\n".join(blocks))
     pages += ["", "<nav>a</nav><footer>b</footer>", "<p>Only this.</p>", "<h1>A</h1><p>b c</p>"]
     expected += ["", "", "Only this.", "A\n\nb c"]
-    assert [text for text, *_ in main_texts(labeller, [page.encode() for page in pages])] == expected
+    found = main_texts(labeller, [page.encode() for page in pages])
+    assert [text for text, *_ in found] == expected
 
 
 def test_known_texts_teach_what_only_context_shows(spark):
@@ -122,5 +130,7 @@ def test_known_texts_teach_what_only_context_shows(spark):
         page = "".join(f"<div>{block}</div>" for block in [*story, "Replies", *replies])
         rows.append((page, "\n\n".join(story)))
     taught = literal_table(spark, rows[:300], "html string, known string")
-    found = main_texts(train_labeller(taught, main_text_col="known"), [p.encode() for p, _ in rows[300:]])
+    found = main_texts(
+        train_labeller(taught, main_text_col="known"), [p.encode() for p, _ in rows[300:]]
+    )
     assert sum(text == known for (text, *_), (_, known) in zip(found, rows[300:])) >= 98

@@ -47,7 +47,9 @@ def test_words_equal_those_of_a_plain_greedy_coder():
             selector, (count, width) = next(
                 (s, (n, w)) for s, (n, w) in layouts if n <= len(codes) and max(codes[:n]) < 2**w
             )
-            words.append(selector << 60 | sum(c << at * width for at, c in enumerate(codes[:count])))
+            words.append(
+                selector << 60 | sum(c << at * width for at, c in enumerate(codes[:count]))
+            )
             codes = codes[count:]
     assert packed.words.tolist() == words
     assert len({word >> 60 for word in words}) > 6 and len(packed.escapes) > 700
@@ -79,7 +81,9 @@ def test_forgetting_words_changes_no_id(vocabulary, monkeypatch):
 def test_documents_come_back_in_order_of_id(spark, texts, vocabulary, tmp_path, many_partitions):
     chance, folder = random.Random(1), str(tmp_path / "token files")
     rows = [(number, prose(chance, 20)) for number in range(-5, 200)]
-    rows += [(7, rows[12][1]), (200, None), (201, ""), (202, prose(chance, 400_000)), (None, "last")]
+    rows += [
+        (7, rows[12][1]), (200, None), (201, ""), (202, prose(chance, 400_000)), (None, "last")
+    ]
     write_token_files(texts(*chance.sample(rows, len(rows))), folder, vocabulary, end_id=2)
     # What a lost attempt would have left behind.
     Path(folder, "shards", "part-000000-lost.s8b").write_bytes(b"S8BTOK01")

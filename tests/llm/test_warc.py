@@ -32,7 +32,9 @@ def in_segments(name, declared=len(RESPONSE)):
     return [record("response", blocks[0], Record_ID=name, Segment_Number=1), *rest]
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nWiki\r\n0\r\n\r\n", b"4\r\nWiki\r\n", b"F" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nWiki\r\n0\r\n\r\n", b"4\r\nWiki\r\n", b"F" * 40 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(warc_format.Damaged, match="bad_chunking"):
         warc_format.response_payload(HEAD + body, None)
@@ -74,7 +76,9 @@ def test_pages_come_back_from_segments_that_span_files(spark, tmp_path, many_par
         (6, "", None, None),
         (-7, "http://ñ.example/", lookalike, None),
     ]
-    table = literal_table(spark, [page[:3] for page in pages], "page_id long, url string, html string")
+    table = literal_table(
+        spark, [page[:3] for page in pages], "page_id long, url string, html string"
+    )
     layout = ArchiveLayout(chunk_bytes=77, segment_bytes=900, file_bytes=20_000)
     write_archives(table, str(tmp_path), layout)
     archives = list(Path(tmp_path, "archives").iterdir())
