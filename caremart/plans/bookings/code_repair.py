@@ -177,5 +177,6 @@ def _single_specialty_patients(coded: DataFrame, standard_codes: DataFrame) -> D
             F.min("visit_date").alias("first_on"),
         )
         .join(standard_codes, "specialty")
-        .select("site", *DOCUMENT, F.struct("first_on", "first_visit", "follow_up").alias("history"))
+        .withColumn("history", F.struct("first_on", "first_visit", "follow_up"))
+        .select("site", *DOCUMENT, "history")
     )

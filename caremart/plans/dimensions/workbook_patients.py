@@ -59,7 +59,8 @@ def shared_patient_mart_load(
         visited = F.col("visit_date") if "visit_date" in rows.columns else F.lit(None).cast("date")
         return rows.select(*DOCUMENT, F.lit(name).alias("fact"), visited.alias("visit_date"))
 
-    facts = stack(rows_of(name, fact) for name, fact in MART_FACTS.items() if warehouse.exists(fact))
+    loaded = {name: fact for name, fact in MART_FACTS.items() if warehouse.exists(fact)}
+    facts = stack(rows_of(name, fact) for name, fact in loaded.items())
     summary = facts.groupBy(*DOCUMENT).agg(
         *[F.count_if(F.col("fact") == name).alias(name) for name in MART_FACTS],
         F.max("visit_date").alias("last_visit_date"),

@@ -46,9 +46,8 @@ def billable_fee_statement(
     wording["service"] = _as_catalogued(wording["service"])
     details = {"typed_name": matching.typed_name(), **wording}
     visits = materialize(visits_with_professional(sources, window, details))
-    described = attach(
-        matching.with_procedure_code(sources, visits), matching.site_codes(sources, visits), ["site"]
-    )
+    coded = matching.with_procedure_code(sources, visits)
+    described = attach(coded, matching.site_codes(sources, visits), ["site"])
     identified = materialize(_with_shortened_names_resolved(sources, described, visits))
     products = sources.codes("product", product="name", procedure_code="legal_code")
     first_product = latest_per_key(products.dropna(), ["procedure_code"], -F.col("product_code"))

@@ -57,8 +57,8 @@ def master_lines(sources: Sources, months: TimeWindow, services: Mapping[str, st
     The visits are chosen first, so that only their answers and diagnoses are added up.
     """
     admissions = home_admissions(sources, months)
-    events = sources.narrowed(months, admissions, "encounter_id", "care_events").table("care_events")
-    care = events.where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
+    admitted = sources.narrowed(months, admissions, "encounter_id", "care_events")
+    care = admitted.table("care_events").where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
     cared_for = (
         admissions.join(people_as(sources, "patient", "birth_date"), "patient_id")
         .select("encounter_id", "month", "patient_id", _age_band().alias("age_band"))

@@ -93,7 +93,7 @@ class ListedField(NamedTuple):
 
 @dataclass(frozen=True)
 class FieldStyles:
-    """How the listed fields read and what they default to; the first rule that covers one counts."""
+    """How listed fields read and what they default to; the first rule that covers one counts."""
 
     readings: Sequence[tuple[ChartFields, Reading]] = ()
     defaults: Sequence[tuple[ChartFields, object]] = ()
@@ -108,7 +108,8 @@ class FieldStyles:
             reading = _first_covering(self.readings, place, self.other_reading)
             default = _first_covering(self.defaults, place, None)
             source = ChartFields(section, [form], [item])
-            fields.append(ListedField(heading, ReportField(f"field_{code}", source, reading, default)))
+            field = ReportField(f"field_{code}", source, reading, default)
+            fields.append(ListedField(heading, field))
         return fields
 
 
@@ -187,9 +188,8 @@ def _configured_values(sources: Sources, fields: Sequence[ReportField]) -> DataF
         "value_id",
     )
     value = F.struct("value_text", "value_number")
-    return values.select(
-        per_admission, owner.alias("owner_id"), "slot", recency.alias("recency"), value.alias("value")
-    )
+    described = values.withColumns({"owner_id": owner, "recency": recency, "value": value})
+    return described.select(*_OWNER, "slot", "recency", "value")
 
 
 def _envelopes(places: Sequence[ChartFields]) -> list[ChartFields]:
@@ -208,9 +208,9 @@ def _envelopes(places: Sequence[ChartFields]) -> list[ChartFields]:
 
 
 def _owners(fields: Sequence[ReportField]) -> dict[bool, str]:
-    return {
-        each.per_admission: "encounter_id" if each.per_admission else "patient_id" for each in fields
-    }
+    """The identifying column of each kind of owner that the fields have."""
+    kinds = sorted({each.per_admission for each in fields})
+    return {kind: "encounter_id" if kind else "patient_id" for kind in kinds}
 
 
 def _first_covering(rules: Sequence[tuple[ChartFields, object]], place: Sequence, otherwise):

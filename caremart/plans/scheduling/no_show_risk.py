@@ -107,8 +107,8 @@ def _features() -> dict[str, Column]:
     return {
         "lead_days": lead_days,
         "log_lead_hours": F.asinh(lead_days * 24),
-        "lead_days_past_the_bend": F.greatest(lead_days - LEAD_DAYS_BEND, F.lit(0)),
-        "lead_days_up_to_the_bend": F.when(lead_days > 0, F.least(lead_days, F.lit(LEAD_DAYS_BEND))),
+        "days_past_the_bend": F.greatest(lead_days - LEAD_DAYS_BEND, F.lit(0)),
+        "days_up_to_the_bend": F.when(lead_days > 0, F.least(lead_days, F.lit(LEAD_DAYS_BEND))),
         "lead_past_the_step": lead_days > LEAD_DAYS_STEP,
         "lead_unknown": lead_days.isNull() | (lead_days < 0),
         "remote": F.col("is_telemedicine"),

@@ -102,11 +102,12 @@ class Sheets:
         A name has no punctuation. Where two headings would share one, or it is ``reserved``, the
         later heading in order gets a number, so that no column is lost.
         """
-        headings = self.heading_rows().select(F.explode("names").alias("heading")).dropna().distinct()
+        headings = self.heading_rows().select(F.explode("names").alias("heading")).dropna()
         if drop:
             headings = headings.where(~F.col("heading").rlike(drop))
         plain = F.btrim(F.regexp_replace("heading", "[^a-z0-9]+", "_"), F.lit("_"))
-        found = column_definitions(headings.withColumn("plain", plain).withColumn("name", style(plain)))
+        named = headings.distinct().withColumns({"plain": plain, "name": style(plain)})
+        found = column_definitions(named)
         found.sort(key=lambda each: (each.plain, each.plain != each.heading))
         names = distinct_names([each.name or "column" for each in found], reserved)
         return dict(zip((each.heading for each in found), names))

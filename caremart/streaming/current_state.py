@@ -39,7 +39,9 @@ def _total_copies(copies: DataFrame) -> DataFrame:
 
 PATIENT_ATTENDANCE = Table("current_attendance", ("patient_id",), combined_by=_total_attendance)
 CURRENT_CHART = Table("current_chart_value", CHART_FIELD, combined_by=_latest_values)
-CURRENT_PRESCRIPTIONS = Table("current_prescription", ("prescription_no",), combined_by=_total_copies)
+CURRENT_PRESCRIPTIONS = Table(
+    "current_prescription", ("prescription_no",), combined_by=_total_copies
+)
 UNREADABLE_FILES = Table("rejected_streamed_prescription_file", key=("file_id",))
 
 

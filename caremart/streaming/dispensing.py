@@ -90,7 +90,8 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if first is None:
         return
     reach = _within_reach(first, last)
-    known_prescribed, known_lines = (warehouse.read(side, reach) for side in (PRESCRIBED, HANDED_OUT))
+    known_prescribed = warehouse.read(PRESCRIBED, reach)
+    known_lines = warehouse.read(HANDED_OUT, reach)
     prescribed, lines = _sides(batch)
     prescribed = unmatched(prescribed, known_prescribed, ["formulation_id"])
     lines = unmatched(lines, known_lines, ["detail_id"])

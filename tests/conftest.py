@@ -1,11 +1,10 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 import caremart
-from caremart.session import build_session, temporary_settings
+from caremart.session import build_session
 from caremart.sinks import Warehouse
 from tests.support import write_sources
 
@@ -53,5 +52,13 @@ def source_of(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
+    previous = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)

@@ -28,7 +28,8 @@ def code(kind, number, name="entry", **details):
 
 def event(moment=None, **details):
     """An event of encounter 1 whose action and specialty are both 1."""
-    return dict(encounter_id=1, specialty_code=1, recorded_at=at(moment) if moment else NOW) | details
+    recorded_at = at(moment) if moment else NOW
+    return dict(encounter_id=1, specialty_code=1, recorded_at=recorded_at) | details
 
 
 def value(section, form, item, content=None, **details):

@@ -30,7 +30,15 @@ EXAMPLES = [
             [
                 ["ID", "Servicio", "Fecha deseada", "TipoIdentificacion", "NumeroIdentificacion"]
                 + ["Estado cita", "CUPS"],
-                ["1.0", "Ruta vejez: x", "5 de mayo de 2023", "Cédula", "N 1.234", "Asistió", "890201a"],
+                [
+                    "1.0",
+                    "Ruta vejez: x",
+                    "5 de mayo de 2023",
+                    "Cédula",
+                    "N 1.234",
+                    "Asistió",
+                    "890201a",
+                ],
                 ["1", "Otra"],
                 ["2", None, "pronto", "P.A.", "x-1", None, "x1"],
             ],
@@ -44,7 +52,14 @@ EXAMPLES = [
         sheet_rows=sheet(
             "regional",
             [
-                ["Sexo", "Prestación", "Episodio", "Fecha de entrada", "Fecha citación", "Fecha deseada"],
+                [
+                    "Sexo",
+                    "Prestación",
+                    "Episodio",
+                    "Fecha de entrada",
+                    "Fecha citación",
+                    "Fecha deseada",
+                ],
                 ["M", "ce-890274", "ASISTIDOS", "2023-01-01", "10/1/2023", "2022-12-31"],
                 ["m", "890274 (x)", "Otro"],
             ],
@@ -85,7 +100,8 @@ EXAMPLES = [
             dict(given_name_1="Ana"),
         ],
         sheet_rows=sheet(
-            "bookings", [["Profesional"], ["Ana Paz"], ["ana  paz"], ["an pa"], ["Ana Maria"], ["Ana"]]
+            "bookings",
+            [["Profesional"], ["Ana Paz"], ["ana  paz"], ["an pa"], ["Ana Maria"], ["Ana"]],
         ),
     ),
     example(

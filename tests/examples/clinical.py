@@ -46,7 +46,9 @@ EXAMPLES = [
                     [None, "Nobody"],
                 ],
             ),
-            *sheet("risk_cohort", [["Documento", "Nombre", "Sexo"], ["1", "New", "m"]], upload_id=2),
+            *sheet(
+                "risk_cohort", [["Documento", "Nombre", "Sexo"], ["1", "New", "m"]], upload_id=2
+            ),
         ],
     ),
     example(
@@ -212,7 +214,9 @@ EXAMPLES = [
             *[code("report_field", n, category="custom", form_code=1, item_code=1) for n in (1, 2)],
             code("report_field", 3, category="custom", form_code=1),
         ],
-        chart_values=[dict(value_text="a"), dict(), dict(value_text="b", recorded_at=at("2023-01-01"))],
+        chart_values=[
+            dict(value_text="a"), dict(), dict(value_text="b", recorded_at=at("2023-01-01"))
+        ],
     ),
     example(
         "stream_latest_chart_values",

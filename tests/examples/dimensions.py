@@ -67,10 +67,16 @@ EXAMPLES = [
         "patient_contact_sheet",
         "companies take no line, and a place splits at its last dash",
         "user_id line_no mobile email neighbourhood locality short_name",
-        [(2, 1, "9", None, "San - Luis", "Norte", "San"), (3, 2, "own", None, "Centro", "", "Centro")],
+        [
+            (2, 1, "9", None, "San - Luis", "Norte", "San"),
+            (3, 2, "own", None, "Centro", "", "Centro"),
+        ],
         people=[
             dict(document_type="NIT"),
-            dict(place_code=1, contacts=[dict(kind="CEL", address=each) for each in ("10", "9", None)]),
+            dict(
+                place_code=1,
+                contacts=[dict(kind="CEL", address=each) for each in ("10", "9", None)],
+            ),
             dict(place_code=2, mobile="own", contacts=[dict(kind="email", address="x")]),
         ],
         code_lists=[code("place", 1, "San - Luis - Norte "), code("place", 2, "Centro")],
@@ -82,7 +88,9 @@ EXAMPLES = [
         [("001", 2, "peñón", 1.5)],
         landed_files=[
             landed("towns", "cod_mpio;nom_mpio\n001;Old\n;Nameless"),
-            landed("towns", "area;cod_mpio;nom_mpio\r\n1,5;001;PEÑÓN\r\n2;001;x", encoding="latin-1"),
+            landed(
+                "towns", "area;cod_mpio;nom_mpio\r\n1,5;001;PEÑÓN\r\n2;001;x", encoding="latin-1"
+            ),
         ],
     ),
     example(
@@ -93,7 +101,10 @@ EXAMPLES = [
         + [(5, 1, 4, None, 0, 0)],
         code_lists=[
             code("place", 1, category="department", parent_code=99),
-            *[code("place", n, parent_code=parent) for n, parent in [(2, 1), (3, 2), (4, 5), (5, 4)]],
+            *[
+                code("place", n, parent_code=parent)
+                for n, parent in [(2, 1), (3, 2), (4, 5), (5, 4)]
+            ],
         ],
         people=[dict(place_code=3), dict(place_code=2), dict(place_code=99)],
         encounters=[dict(), dict()],

@@ -98,7 +98,9 @@ EXAMPLES = [
             version("2023-01-01", "2023-05-10 09:00", "V", 10),
             version("2023-01-01", "2023-12-31", "T", 20, is_active=False),
         ],
-        code_lists=[code("action", 127, category="physical"), code("action", 255, category="speech")],
+        code_lists=[
+            code("action", 127, category="physical"), code("action", 255, category="speech")
+        ],
     ),
     example(
         "primary_care_fee_statement",

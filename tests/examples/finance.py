@@ -59,7 +59,9 @@ EXAMPLES = [
             for number, name in enumerate(["Norte", "Ppto"])
             for row in sheet(
                 "profit_loss",
-                titled(9, ["", "Ene-23", "FEB-23"], ["Ventas", "5.5", "-"], ["Utilidad bruta", "1"]),
+                titled(
+                    9, ["", "Ene-23", "FEB-23"], ["Ventas", "5.5", "-"], ["Utilidad bruta", "1"]
+                ),
                 sheet_no=number,
                 name=name,
                 file="Dom_2023.xlsx",
@@ -76,7 +78,9 @@ EXAMPLES = [
         ],
         sheet_rows=sheet(
             "budget",
-            titled(1, ["", "", "1/1/2023", "feb"], ["Nuevos", "", "10.9", "x"], [], [], ["Suma", "1"]),
+            titled(
+                1, ["", "", "1/1/2023", "feb"], ["Nuevos", "", "10.9", "x"], [], [], ["Suma", "1"]
+            ),
         ),
     ),
     example(
@@ -122,7 +126,10 @@ EXAMPLES = [
             ),
             *sheet(
                 "tariffs",
-                [["Especialidad", "Tarifa ajustada", "Pacientes por hora"], ["Fisiatría", "70", "3"]],
+                [
+                    ["Especialidad", "Tarifa ajustada", "Pacientes por hora"],
+                    ["Fisiatría", "70", "3"],
+                ],
                 sheet_no=1,
                 name="TARIFAS OPS",
             ),
@@ -211,7 +218,12 @@ EXAMPLES = [
             ),
             *sheet(
                 "new_contracts",
-                [["NIT", "Programa", "Cantidades"], ["1", "Niñez", "3.9"], ["1", "NINEZ"], [None, "x"]],
+                [
+                    ["NIT", "Programa", "Cantidades"],
+                    ["1", "Niñez", "3.9"],
+                    ["1", "NINEZ"],
+                    [None, "x"],
+                ],
                 sheet_no=1,
             ),
         ],

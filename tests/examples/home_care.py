@@ -5,7 +5,9 @@ OPEN = dict(office_code=1, contract_code=76)
 
 
 def activity(product, ordered, done=0, **details):
-    return dict(product_code=product, role_code=1, ordered=ordered, done=done, is_active=True) | details
+    return dict(
+        product_code=product, role_code=1, ordered=ordered, done=done, is_active=True
+    ) | details
 
 
 def field(number, section, form, item):
@@ -48,7 +50,9 @@ SHEET = dict(
     ],
     care_events=[
         event("2023-05-31 23:59", action_code=83, diagnoses=diagnoses(3)),
-        event("2023-01-31", action_code=83, diagnoses=diagnoses(1, 2, principal=[2]), care_plan="p"),
+        event(
+            "2023-01-31", action_code=83, diagnoses=diagnoses(1, 2, principal=[2]), care_plan="p"
+        ),
         event("2023-06-01", action_code=83, encounter_id=None),
         event(encounter_id=2, action_code=98),
         event("2023-05-20", encounter_id=3),
@@ -62,7 +66,10 @@ SHEET = dict(
         value("vital", 1, 6, 71.5, event_id=5),
     ],
     code_lists=[
-        *[code("diagnosis", n, legal_code=each) for n, each in enumerate(["I159", "E14", "N18"], 1)],
+        *[
+            code("diagnosis", n, legal_code=each)
+            for n, each in enumerate(["I159", "E14", "N18"], 1)
+        ],
         code("product", 1, legal_code="89010502"),
         code("product", 2, legal_code="870120"),
         code("product", 3, legal_code="890366"),
@@ -128,9 +135,9 @@ EXAMPLES = [
     example(
         "home_care_sheet_export",
         "dates are written out, and every service, specialty and order has its column",
-        "line_no age office birth_date due_on admitted_month discharged_day stay_days principal_code "
-        "secondary_code wound_care_done internal_medicine_ordered internal_medicine_visits pulse "
-        "oxygen_prescribed imaging assessments care_plan",
+        "line_no age office birth_date due_on admitted_month discharged_day stay_days "
+        "principal_code secondary_code wound_care_done internal_medicine_ordered "
+        "internal_medicine_visits pulse oxygen_prescribed imaging assessments care_plan",
         [
             (1, 69, "Sede Norte", "12/05/1953", "28/02/2023", "05", None, None, "E14", "I159")
             + (0, 0, 3, None, True, "Radiografía", 2, "p"),
@@ -157,7 +164,9 @@ EXAMPLES = [
         "encounter_id visit_id destination referrals",
         [(2, 1, "Domicilio", "Consulta A,Interconsulta B")],
         encounters=[dict(plan_code=1, destination_code=2), dict(plan_code=1), dict(plan_code=1)],
-        care_events=[event(action_code=83, destination_code=1, encounter_id=2), event(action_code=83)],
+        care_events=[
+            event(action_code=83, destination_code=1, encounter_id=2), event(action_code=83)
+        ],
         chart_values=[value("custom", 54, 1, 2009.0), value("custom", 54, 1, 1761.0, event_id=2)],
         formulations=[dict(product_code=number) for number in (2, 1, 2, 3)],
         code_lists=[
@@ -276,7 +285,11 @@ EXAMPLES = [
             *sheet("therapy_orders", [["cover"], ["1", "mayo", "", "Eva", "CC"]]),
             *sheet(
                 "therapy_orders",
-                [ORDER_GRID, ["1", "mayo", "", "Ana", "CC", "5.0", "", "", "99", "8.5", "99", "x"], ["2"]],
+                [
+                    ORDER_GRID,
+                    ["1", "mayo", "", "Ana", "CC", "5.0", "", "", "99", "8.5", "99", "x"],
+                    ["2"],
+                ],
                 sheet_no=1,
             ),
         ],
@@ -291,7 +304,10 @@ EXAMPLES = [
             for number, patient in enumerate([["CC 5"], ["CC", "5"]], 18)
             for row in sheet(
                 "authorizations",
-                [["x"] * number, ["1/2/2023", *patient, "Ana", "", "", "", "A7", "", "", "", "", "2.9"]],
+                [
+                    ["x"] * number,
+                    ["1/2/2023", *patient, "Ana", "", "", "", "A7", "", "", "", "", "2.9"],
+                ],
                 upload_id=number,
             )
         ],

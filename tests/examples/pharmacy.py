@@ -80,7 +80,8 @@ EXAMPLES = [
     example(
         "pharmacy_service_table",
         "suspended prescriptions and withdrawn lines count as rows but not as units",
-        "day prescriptions units_prescribed request_lines lines_withdrawn units_requested fill_rate",
+        "day prescriptions units_prescribed request_lines lines_withdrawn units_requested "
+        "fill_rate",
         [(day("2023-05-10"), 2, 30, 3, 1, 20, 0.75), (day("2023-05-11"), 1, 7, 0, 0, 0, None)],
         formulations=[
             dict(drug_code=5, quantity=30),

@@ -3,7 +3,9 @@ from tests.support import at, day, workbook
 
 
 def booked(assigned, **details):
-    return dict(contract_code=1, product_codes=[9, 1], assigned_at=assigned and at(assigned)) | details
+    return dict(
+        contract_code=1, product_codes=[9, 1], assigned_at=assigned and at(assigned)
+    ) | details
 
 
 APPOINTMENTS = dict(
@@ -128,7 +130,8 @@ EXAMPLES = [
         "wait_days wait_rank",
         [(9, 1)] * 99 + [(8, 100)] * 3,
         appointments=[
-            dict(assigned_at=at(f"2023-05-0{assigned} 23:00")) for assigned in [1] * 99 + [2, 2, 2, 3]
+            dict(assigned_at=at(f"2023-05-0{assigned} 23:00"))
+            for assigned in [1] * 99 + [2, 2, 2, 3]
         ],
     ),
     example(
@@ -153,7 +156,11 @@ EXAMPLES = [
             job,
             "totals count only the earlier appointments",
             "appointment_id status visit_no cum_attended cum_cancelled",
-            [(2, "Asistida", 1, 1, 0), (3, "Cancelada por usuario", 2, 2, 0), (1, "Asistida", 3, 2, 1)],
+            [
+                (2, "Asistida", 1, 1, 0),
+                (3, "Cancelada por usuario", 2, 2, 0),
+                (1, "Asistida", 3, 2, 1),
+            ],
             appointments=HISTORY,
         )
         for job in ("no_show_history", "no_show_history_incremental")

@@ -38,7 +38,9 @@ EXAMPLES = [
         [(2, JANUARY, 7, 0)],
         sheet_rows=[
             *sheet("site_attendance", [["Mes", "Atenciones"], ["2023-01-01", "5"]]),
-            *sheet("site_attendance", [["Semana", "Mes", "Atenciones"], ["1/1/2023", "x", "7.9"]], 2),
+            *sheet(
+                "site_attendance", [["Semana", "Mes", "Atenciones"], ["1/1/2023", "x", "7.9"]], 2
+            ),
         ],
     ),
     example(
@@ -139,10 +141,16 @@ EXAMPLES = [
             ("AFFILIATE", "Retirados", "No reporta", "JefeCompras", "S/D", "S/D", JANUARY),
         ],
         sheet_rows=[
-            *sheet("payroll", [["Cédula", "Cargo", "Área"], ["1", "Jefe - Compras", "Calidad"], [""]]),
+            *sheet(
+                "payroll", [["Cédula", "Cargo", "Área"], ["1", "Jefe - Compras", "Calidad"], [""]]
+            ),
             *sheet(
                 "payroll",
-                [["t"], ["Documento", "Cargo", "Fecha de retiro"], ["2", "Jefe-Compras", "1/1/2023"]],
+                [
+                    ["t"],
+                    ["Documento", "Cargo", "Fecha de retiro"],
+                    ["2", "Jefe-Compras", "1/1/2023"],
+                ],
                 sheet_no=3,
             ),
         ],

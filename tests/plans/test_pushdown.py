@@ -1,4 +1,4 @@
-"""A window or a list of fields reaches the scans of the big tables that a job looks things up in."""
+"""A window or a list of fields reaches the scans of the tables that a job looks things up in."""
 
 import re
 

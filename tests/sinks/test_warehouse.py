@@ -145,7 +145,9 @@ def test_a_load_may_reorder_and_add_columns(loaded, frame):
 @pytest.fixture
 def big_table(spark, warehouse):
     table = Table("big", key=("id",))
-    warehouse.merge(table, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string"))))
+    warehouse.merge(
+        table, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string")))
+    )
     return table
 
 

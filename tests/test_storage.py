@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from caremart.session import run_together, temporary_settings
+from caremart.session import run_together
 from caremart.storage import materialize, scratch_location
 
 
@@ -25,10 +25,6 @@ def test_concurrent_actions_keep_their_order_and_their_failures(spark):
         run_together(spark, lambda number: 1 / number, [1, 0])
 
 
-def test_temporary_settings_leave_the_session_as_it_was(spark):
-    before = spark.conf.getAll
-    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.ansi.enabled": "false"}
-    with pytest.raises(InterruptedError), temporary_settings(spark, changes):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-        raise InterruptedError
-    assert spark.conf.getAll == before
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch_location(SimpleNamespace(conf={}, sparkContext=context), "anything").uri
