@@ -38,8 +38,8 @@ def with_text_fields(
     arrow_type = to_arrow_type(result_type)
 
     def describe_texts(texts: pa.Array) -> pa.Array:
-        parts = [describe(texts[cut].to_pylist()) for cut in _cuts(texts)]
-        return pa.array([result for part in parts for result in part], arrow_type)
+        parts = [pa.array(describe(texts[cut].to_pylist()), arrow_type) for cut in _cuts(texts)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Marked so that a filter on the result is not rewritten into a second evaluation.
     described = F.arrow_udf(describe_texts, result_type).asNondeterministic()
