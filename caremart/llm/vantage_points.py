@@ -3,6 +3,9 @@
 A node has a vantage fingerprint and a limit: points within the limit are *near*, the others *far*.
 By the triangle inequality, two points at most ``radius`` apart differ by at most ``radius`` in
 their distance to the vantage point. So only points that close to the limit concern both sides.
+
+Vantage points are drawn from the whole space. Near copies of one text are all about equally far
+from each other, so one of them would hardly split the rest, while a random fingerprint does.
 """
 
 from __future__ import annotations
@@ -48,13 +51,13 @@ class ShardTree:
 
         The sample only balances the shards. Whatever it holds, no close pair is separated.
         """
-        nodes = [(0, 0, 0)]
-        fullest = [(-len(sample), 0, np.sort(sample))]
+        nodes, draw = [(0, 0, 0)], np.random.default_rng(1)
+        fullest = [(-len(sample), 0, sample)]
         while fullest:
             _, node, points = heapq.heappop(fullest)
             if len(nodes) // 2 + 1 >= min_shards and len(points) <= max_share * len(sample):
                 break
-            if split := _best_split(points, radius):
+            if split := _best_split(points, radius, draw):
                 vantage, limit = split
                 nodes[node] = (vantage, limit, len(nodes))
                 away = distances(points, vantage)
@@ -77,19 +80,19 @@ class ShardTree:
 
 
 def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each pair of the distinct ``points`` within ``radius`` once, as (larger, smaller) arrays.
+    """Each pair of different ``points`` within ``radius`` once, as (larger, smaller) arrays.
 
     The points descend the tree together as queries, while it is being built. A query enters a
     branch only if the triangle inequality allows it a partner there.
     """
-    choose = np.random.default_rng(0)
-    pending = [(points, points)]
+    draw = np.random.default_rng(0)
+    pending = [(np.unique(points),) * 2]
     while pending:
         members, queries = pending.pop()
         if len(members) <= _LEAF_POINTS:
             yield from _scan_leaf(members, queries, radius)
             continue
-        vantage = members[choose.integers(len(members))]
+        (vantage,) = _random_fingerprints(1, draw)
         own, asked = distances(members, vantage), distances(queries, vantage)
         limit = min(int(np.median(own)), int(own.max()) - 1)
         pending.append((members[own <= limit], queries[asked <= limit + radius]))
@@ -107,12 +110,18 @@ def _scan_leaf(
             yield larger[ordered], smaller[ordered]
 
 
-def _best_split(points: np.ndarray, radius: int) -> tuple[np.int64, int] | None:
+def _random_fingerprints(count: int, draw: np.random.Generator) -> np.ndarray:
+    return np.frombuffer(draw.bytes(8 * count), np.int64)
+
+
+def _best_split(
+    points: np.ndarray, radius: int, draw: np.random.Generator
+) -> tuple[np.int64, int] | None:
     """The vantage point and limit, of a few tried, that leave the larger side smallest."""
     if len(points) < _FEWEST_TO_SPLIT:
         return None
     trials = []
-    for vantage in points[:: len(points) // _VANTAGE_TRIALS]:
+    for vantage in _random_fingerprints(_VANTAGE_TRIALS, draw):
         within = np.cumsum(np.bincount(distances(points, vantage), minlength=65 + radius))
         larger_side = np.maximum(within[radius:], len(points) - within[:65])
         trials.append((larger_side.min(), vantage, int(larger_side.argmin())))

@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 import string
@@ -73,6 +74,13 @@ def test_shards_are_small_and_separate_no_close_pair(points):
     assert np.count_nonzero(sizes) == 40 and sizes.max() < len(points) / 5
 
 
+def test_near_copies_of_one_text_are_split_too():
+    flips = itertools.combinations(range(40), 3)
+    shell = np.array([sum(1 << bit for bit in bits) for bits in flips])
+    shards = [shards for shards, _ in ShardTree.fit(shell[::3], 2, 40, max_share=1).route(shell)]
+    assert np.bincount(np.concatenate(shards)).max() < len(shell) / 3
+
+
 def test_components_across_shards_and_partitions_equal_brute_force(spark, points, many_partitions):
     table = literal_table(spark, zip(points.tolist()), "fingerprint long")
     roots = connected_components(link_fingerprints(table, SimHash(shard_rows=300)))
