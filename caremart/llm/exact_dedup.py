@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.llm.frames import join_groups
 from caremart.operators.joins import attach, matching, unmatched
 from caremart.storage import materialize
 
@@ -59,10 +60,10 @@ def find_exact_duplicates(
     groups = materialize(_groups(rows).drop("content"))
     collisions = groups.groupBy("hash").count().where(F.col("count") > 1)
     if collisions.isEmpty():
-        return _decisions(rows, groups, ["hash"])
+        return _decided_by_hash(rows, groups)
     colliding = matching(rows, collisions, ["hash"])
-    by_hash = _decisions(unmatched(rows.drop("content"), collisions, ["hash"]), groups, ["hash"])
-    return by_hash.unionByName(_decisions(colliding, _groups(colliding), ["hash", "content"]))
+    by_bytes = _decisions(attach(colliding, _groups(colliding), ["hash", "content"]))
+    return by_bytes.unionByName(_decided_by_hash(rows, unmatched(groups, collisions, ["hash"])))
 
 
 def _groups(rows: DataFrame) -> DataFrame:
@@ -76,8 +77,11 @@ def _groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def _decisions(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def _decided_by_hash(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    hashes = rows.select("doc_id", "hash")
+    return _decisions(join_groups(hashes, groups, "hash", "group_size", by="doc_id"))
+
+
+def _decisions(grouped: DataFrame) -> DataFrame:
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return attach(rows.select("doc_id", *keys), groups, keys).select(
-        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
-    )
+    return grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")

@@ -7,7 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import attach
+
 BYTES_PER_TASK = 64 << 20
+HOT_KEYS, ROWS_PER_SALT, MAX_SALTS = 1024, 64, 4096
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,6 +50,26 @@ def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return rows.where(F.pmod(draw, F.lit(one_in)) == 0).distinct().orderBy(draw).limit(size)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:
+    """The rows that have a group, with its columns; no large group is gathered in one task.
+
+    ``groups`` is a stored table whose ``size`` counts each key's rows. The rows of the ``HOT_KEYS``
+    largest groups, which is all that is broadcast, are salted by their ``by``. Any other group has
+    under a thousandth of the rows, so this holds up even without adaptive execution.
+    """
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HOT_KEYS)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(largest.select(key, salts)), key, "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+
+    own_salt = F.pmod(F.xxhash64(by), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    joined = attach(salted(rows, own_salt), salted(groups, every_salt), [key, "_salt"], "inner")
+    return joined.drop("_salt")
+
+
 def spread_reads(pieces: DataFrame) -> DataFrame:
     """Deal out rows that each stand for ``length`` bytes to read.
 

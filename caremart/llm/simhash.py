@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from caremart.llm.components import LINKS, connected_components, stars
-from caremart.llm.frames import unused_name
+from caremart.llm.frames import join_groups, unused_name
 from caremart.llm.vantage_points import ShardTree, close_pairs
 from caremart.llm.workers import Batches, Columns, map_batches, with_text_fields
-from caremart.operators.joins import attach
 from caremart.storage import materialize
 
 _SAMPLE_PER_SHARD, _MAX_SAMPLE = 64, 1 << 20
@@ -79,12 +78,20 @@ def find_near_duplicates(
         ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the component's smallest id)
         and ``component_size``.
     """
-    rows = _with_roots(docs.select(id_col, text_col).toDF("doc_id", "text"), method)
-    components = rows.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
+    named = docs.select(id_col, text_col).toDF("doc_id", "text")
+    rows = materialize(_fingerprinted(named, method))
+    points = rows.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
+    points = materialize(_with_roots(points, method))
+    components = points.groupBy("root").agg(
+        F.min("first_id").alias("component_id"),
+        F.sum("copies").alias("component_size"),
+        F.count("*").alias("points"),
+    )
+    labelled = join_groups(points, materialize(components), "root", "points", by="fingerprint")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return attach(rows, components, ["root"]).select(
+    return join_groups(rows, materialize(labelled), "fingerprint", "copies", by="doc_id").select(
         "doc_id", digits.alias("fingerprint"), "component_id", "component_size"
     )
 
@@ -100,15 +107,15 @@ def drop_near_duplicates(
     key = unused_name(docs, "row_key")
     keyed = docs.withColumn(key, _row_key(F.col(id_col), F.col(text_col)))
     named = keyed.select(key, id_col, text_col).toDF("row_key", "doc_id", "text")
-    rows = _with_roots(named, method)
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
-    keepers = rows.groupBy("root").agg(first.alias(key)).select(key)
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+    rows = _fingerprinted(named, method)
+    points = _with_roots(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), method)
+    keepers = points.groupBy("root").agg(F.min("first")["row_key"].alias(key)).select(key)
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
-def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """Links that connect exactly those values of ``fingerprint`` that close pairs connect."""
-    points = materialize(fingerprints.select("fingerprint").distinct())
+def link_fingerprints(points: DataFrame, method: SimHash = SimHash()) -> DataFrame:
+    """Links that connect a stored, distinct column ``fingerprint`` just as its close pairs do."""
     route = partial(_route, _shard_tree(points, method))
 
     def search(shard: pa.Table) -> pa.Table:
@@ -120,16 +127,21 @@ def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     return sharded.groupBy("shard").applyInArrow(search, LINKS)
 
 
-def _with_roots(docs: DataFrame, method: SimHash) -> DataFrame:
-    """Replace ``text`` by its ``fingerprint`` and the smallest one connected to it, ``root``."""
-    fingerprinted = with_text_fields(
-        docs, "text", lambda texts: zip(map(method.fingerprint, texts)), "fingerprint long"
-    )
-    rows = materialize(fingerprinted.drop("text"))
-    roots = connected_components(link_fingerprints(rows, method))
-    return attach(rows, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]).withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+def _fingerprinted(docs: DataFrame, method: SimHash) -> DataFrame:
+    """Replace ``text`` by its ``fingerprint``."""
+
+    def describe(texts: list[bytes]) -> list[tuple[int]]:
+        return [(method.fingerprint(text),) for text in texts]
+
+    return with_text_fields(docs, "text", describe, "fingerprint long").drop("text")
+
+
+def _with_roots(points: DataFrame, method: SimHash) -> DataFrame:
+    """Add to each distinct ``fingerprint`` the smallest one connected to it, ``root``."""
+    points = materialize(points)
+    roots = connected_components(link_fingerprints(points.select("fingerprint"), method))
+    rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _shard_tree(points: DataFrame, method: SimHash) -> ShardTree:

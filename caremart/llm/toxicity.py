@@ -15,7 +15,7 @@ of the screened terms each example has is collected. Scoring is one scan without
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -39,7 +39,7 @@ SEED_WORDS = {
 }
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _STEPS, _RATE = 200, 0.3
 
 
@@ -52,6 +52,8 @@ class ChainTraining:
         max_terms: The most terms that the models may use.
         min_evidence: The G statistic from which a term counts as a sign of a category. Chance
             reaches 20 for a few terms in a million.
+        min_lift: How many times more common a sign must be within its category than outside. The
+            ordinary words of the language that a category is mostly written in fall short.
         folds: The number of folds for the out-of-fold predictions.
         penalty: The weight of the L2 penalty against the summed log loss.
     """
@@ -59,6 +61,7 @@ class ChainTraining:
     max_examples: int = 30_000
     max_terms: int = 2048
     min_evidence: float = 20.0
+    min_lift: float = 3.0
     folds: int = 5
     penalty: float = 0.5
     seed: int = 0
@@ -78,6 +81,11 @@ class TermMatrix:
         terms = np.fromiter(chain.from_iterable(term_lists), np.intp)
         return cls(texts, terms, (len(term_lists), width))
 
+    def only(self, kept: np.ndarray) -> TermMatrix:
+        """The matrix with zeros for all terms but the flagged ones."""
+        ones = kept[self.terms]
+        return TermMatrix(self.texts[ones], self.terms[ones], self.shape)
+
     def by_text(self, per_term: np.ndarray) -> np.ndarray:
         """For each text, the sum over its terms."""
         return np.bincount(self.texts, per_term[self.terms], self.shape[0])
@@ -108,7 +116,9 @@ class ClassifierChain:
 
     def known_terms(self, text: bytes) -> list[int]:
         """The places in the vocabulary of a text's terms."""
-        return sorted(map(self._places.__getitem__, terms_of(text) & self._known))
+        openings, shortest = self._openings, _STEM_LENGTHS[0]
+        terms = with_stems([word for word in words_of(text) if word[:shortest] in openings])
+        return sorted(self._places[term] for term in terms if term in self._places)
 
     def predict(self, texts: Sequence[bytes]) -> Iterable[tuple[float, ...]]:
         """The probability of each category for each text."""
@@ -123,15 +133,24 @@ class ClassifierChain:
         return {term: place for place, term in enumerate(self.vocabulary)}
 
     @cached_property
-    def _known(self) -> frozenset[str]:
-        return frozenset(self.vocabulary)
+    def _openings(self) -> set[str]:
+        """How the terms begin, which rules out most words before they are cut into stems."""
+        return {term[: _STEM_LENGTHS[0]] for term in self.vocabulary}
 
 
-def terms_of(text: bytes) -> set[str]:
-    """The lower-case words of a text and their first few letters."""
+def words_of(text: bytes) -> set[str]:
+    """The distinct runs of letters in a text, in lower case."""
     distinct = b" ".join(set(text.split()))
-    words = set(_WORD.findall(distinct.decode(errors="replace").lower()))
-    return words.union(*([word[:length] for word in words] for length in _STEM_LENGTHS))
+    return set(_WORD.findall(distinct.decode(errors="replace").lower()))
+
+
+def with_stems(words: Collection[str]) -> set[str]:
+    """The words and how they begin. A stem ends in '-', to differ from the word spelled like it."""
+    terms = set(words)
+    for length in _STEM_LENGTHS:
+        words = [word for word in words if len(word) > length]
+        terms.update([f"{word[:length]}-" for word in words])
+    return terms
 
 
 def labelled_sample(
@@ -236,9 +255,10 @@ def fit_link(
     """
     known, positive = (~np.isnan(target)).astype(float), np.nan_to_num(target)
     total, positives = known.sum(), positive.sum()
-    having, hits = terms.by_term(known), terms.by_term(positive)
-    evidence = _g_statistic(having, hits, total, positives, lambda n: n * np.log(np.maximum(n, 1)))
-    signs = (evidence >= training.min_evidence) & (hits * total > having * positives)
+    counts = terms.by_term(known), terms.by_term(positive), total, positives
+    evidence = _g_statistic(*counts, lambda n: n * np.log(np.maximum(n, 1)))
+    signs = (evidence >= training.min_evidence) & _has_lift(*counts, training.min_lift)
+    terms = terms.only(signs)
 
     prior_odds = (positives + 0.01) / (total - positives + 1)
     link = Link(np.zeros(len(signs)), np.zeros(earlier.shape[1]), np.log([prior_odds]))
@@ -246,7 +266,7 @@ def fit_link(
     for step in range(_STEPS):
         errors = known * (link.probabilities(terms, earlier) - positive)
         gradients = [
-            signs * (terms.by_term(errors) + training.penalty * link.term_weights),
+            terms.by_term(errors) + training.penalty * link.term_weights,
             errors @ earlier + training.penalty * link.chain_weights,
             errors.sum(keepdims=True),
         ]
@@ -259,15 +279,19 @@ def _min_hash(text: bytes) -> int:
     return int(shingle_hashes(words, min(len(words), 3)).view(np.int64).min(initial=2**63 - 1))
 
 
+def _all_terms(texts: Sequence[bytes]) -> list[tuple[list[str]]]:
+    return [(list(with_stems(words_of(text))),) for text in texts]
+
+
 def _screen_terms(examples: DataFrame, categories: int, training: ChainTraining) -> tuple[str, ...]:
-    """The terms most tied to any category. The bar is half as high as in ``fit_link``, so that
-    each fold still makes its own choice among them."""
+    """The terms most tied to any category.
+
+    They need only half the evidence that ``fit_link`` asks for, so each fold still chooses its own.
+    """
     labels = [F.col("labels")[place] for place in range(categories)]
     tallies = F.array(*[F.array(F.count(label), F.count_if(label > 0)) for label in labels])
     (totals,) = examples.agg(tallies).first()
-    described = with_text_fields(
-        examples, "text", lambda texts: [(list(terms_of(t)),) for t in texts], "terms array<string>"
-    )
+    described = with_text_fields(examples, "text", _all_terms, "terms array<string>")
     counted = (
         described.select(F.explode("terms").alias("term"), "labels")
         .groupBy("term")
@@ -278,7 +302,7 @@ def _screen_terms(examples: DataFrame, categories: int, training: ChainTraining)
         having, hits = F.col("tallies")[place][0], F.col("tallies")[place][1]
         counts = having, hits, F.lit(total), F.lit(positives)
         evidence = _g_statistic(*counts, lambda n: n * F.log(F.greatest(n, F.lit(1))))
-        strengths.append(F.when(hits * total > having * positives, evidence))
+        strengths.append(F.when(_has_lift(*counts, training.min_lift), evidence))
     screened = (
         counted.select("term", F.greatest(*strengths).alias("strength"))
         .where(F.col("strength") >= training.min_evidence / 2)
@@ -287,6 +311,11 @@ def _screen_terms(examples: DataFrame, categories: int, training: ChainTraining)
     return tuple(row.term for row in screened.take(training.max_terms))
 
 
+def _has_lift(having, hits, total, positives, lift):
+    """Whether a term is over ``lift`` times as common among positives as among the others."""
+    return hits * (total - positives) > lift * (having - hits) * positives
+
+
 def _g_statistic(having, hits, total, positives, n_log_n):
     """The likelihood-ratio statistic of a term against a label, for arrays and columns alike."""
     cells = hits, having - hits, positives - hits, total - having - positives + hits

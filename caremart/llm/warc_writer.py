@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import warc_format
-from caremart.llm.frames import utf8
+from caremart.llm.frames import join_groups, utf8
 from caremart.llm.warc_format import Fields, new_record_id
 from caremart.llm.workers import Batches, Columns, attempt_name, chunks, create_file, map_batches
-from caremart.operators.joins import attach
+from caremart.operators.joins import unmatched
 from caremart.storage import Location, materialize
 
 NO_ADDRESS = "about:blank"
@@ -77,20 +77,23 @@ def write_archives(
         F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("payload")
     ).withColumns({"digest": F.unhex(F.sha2("payload", 256)), "sha1": F.unhex(F.sha1("payload"))})
     large = materialize(rows.where(F.length("payload") >= layout.revisit_bytes).drop("payload"))
-    # Stored first, so that Spark knows its size and leaves the pages in place if it is small.
     repeated = materialize(
         large.groupBy("digest")
         .agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
         .where((F.col("copies") > 1) & F.isnotnull("response_id"))
-        .drop("copies")
     )
-    is_response = F.isnull("response_id") | F.col("page_id").eqNullSafe(F.col("response_id"))
-    responses = rows.join(repeated, "digest", "left").where(is_response)
-    stored = materialize(map_batches(responses, write, _INDEX))
+    copies = join_groups(large, repeated, "digest", "copies", by="page_id")
+    is_response = F.col("page_id").eqNullSafe(F.col("response_id"))
+    # Stored first, so that Spark knows its size and leaves the pages in place if it is small.
+    revisits = materialize(copies.where(~is_response).select(*large.columns))
+    stored = materialize(
+        map_batches(unmatched(rows, revisits, ["page_id", "digest"]), write, _INDEX)
+    )
 
-    originals = stored.groupBy("digest").agg(F.min("record_id").alias("refers_to"))
-    revisits = attach(large.join(repeated, "digest").where(~is_response), originals, ["digest"])
-    revisited = map_batches(revisits.withColumn("payload", utf8(F.lit(None))), write, _INDEX)
+    records = stored.groupBy("digest").agg(F.min("record_id").alias("refers_to"))
+    originals = materialize(repeated.join(records, "digest"))
+    referring = join_groups(revisits, originals, "digest", "copies", by="page_id")
+    revisited = map_batches(referring.withColumn("payload", utf8(F.lit(None))), write, _INDEX)
     stored.unionByName(revisited).drop("digest").write.parquet((root / "index").uri)
     return list_archives(pages.sparkSession, folder)
 
