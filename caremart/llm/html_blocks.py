@@ -74,7 +74,7 @@ class Element:
     Attributes:
         number: Its place among the page's elements. Its descendants run up to ``last``.
         path: One bit for each hashed tag and hint on the way from the root.
-        furniture: The tag of the enclosing menu, footer, advert or the like, if any.
+        furniture: The tag or hint of the enclosing menu, footer, advert or the like, if any.
         mark: The strongest of the enclosing marks of main text; 0 for none.
     """
 
@@ -127,7 +127,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 class _Traits(NamedTuple):
     path: int
-    furniture: bool
+    furniture: str
     mark: int
     unseen: bool
 
@@ -138,7 +138,7 @@ def _traits_of(tag: str, names: str, role: str, hidden: bool) -> _Traits:
     words = [] if about_the_page else _HINT.findall(f"{_MODIFIER.sub('', names)} {role}")
     hints = {word.lower() for word in words}
     slots = {slot_of(name, PATH_SLOTS) for name in (tag, *(f".{hint}" for hint in hints))}
-    furniture = tag in _FURNITURE_TAGS or not hints.isdisjoint(_FURNITURE_HINTS)
+    furniture = min(hints & _FURNITURE_HINTS, default=tag if tag in _FURNITURE_TAGS else "")
     hinted = tag in ("div", "section", "td") and not hints.isdisjoint(_CONTENT_HINTS)
     mark = 0 if furniture else _CONTENT_MARKS.get(tag) or _CONTENT_MARKS.get(role) or int(hinted)
     return _Traits(sum(1 << slot for slot in slots), furniture, mark, hidden or tag in _UNSEEN)
@@ -212,7 +212,8 @@ class _Page:
         parent = self._current
         # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
         wrapped = tag == "main" or (traits.mark and parent.furniture == "form")
-        inherited = "" if wrapped else parent.furniture
+        is_headline = tag == "h1" and parent.furniture == "header" and parent.mark > 1
+        inherited = "" if wrapped or is_headline else parent.furniture
         self._elements += 1
         self._open[tag] += 1
         self._current = Element(
@@ -221,7 +222,7 @@ class _Page:
             number=self._elements,
             depth=parent.depth + 1,
             path=parent.path | traits.path,
-            furniture=tag if traits.furniture and inherited in ("", "form") else inherited,
+            furniture=(traits.furniture or inherited) if inherited in ("", "form") else inherited,
             mark=max(parent.mark, traits.mark),
             unseen=parent.unseen or traits.unseen,
         )

@@ -98,10 +98,12 @@ _HEADERS = (
     ),
     Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )
-
-COMMON_TEMPLATES = _HEADERS + tuple(
+_NOTICES = tuple(
     Template(identifier, terms, f"{lead_in} {name}")
     for (identifier, terms), names in _NAMES.items()
     for name in names
     for lead_in in _LEAD_INS
 )
+_TAGS = tuple(Template(name, terms, f"SPDX-License-Identifier: {name}") for name, terms in _NAMES)
+
+COMMON_TEMPLATES = _HEADERS + _NOTICES + _TAGS
