@@ -69,3 +69,8 @@ def test_unlisted_values_get_the_default_or_stay(spark):
 
 def test_replacements_are_literal_and_applied_in_turn(spark):
     assert evaluate(spark, lambda v: rules.replaced(v, {".": "b", "bb": "c"}), ["a.b"]) == ["ac"]
+
+
+def test_padding_never_cuts(spark):
+    cases = {" 7 ": "07", "": "00", "123": "123", None: None}
+    assert evaluate(spark, lambda value: text.zero_padded(value, 2), cases) == list(cases.values())

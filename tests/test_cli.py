@@ -39,6 +39,14 @@ def test_run_passes_settings_and_writes_the_result(spark, source_of, tmp_path):
     assert bag(spark.read.parquet(output).select("wait_days")) == bag([(9,), (8,)])
 
 
+@pytest.mark.parametrize("kinds", ["office", "office,exam"])
+def test_a_list_may_be_one_word_or_several(spark, source_of, tmp_path, kinds):
+    source = source_of(code_lists=[dict(kind=kind, code=1) for kind in ("office", "exam", "plan")])
+    where = ["--source", source, "--output", str(tmp_path / "result")]
+    main(["run", "code_list_dims_refresh", *where, "--set", f"kinds={kinds}"])
+    assert bag(spark.read.parquet(where[-1]).select("dimension")) == bag(zip(kinds.split(",")))
+
+
 @pytest.mark.parametrize("extra", ["--show 1 --look-back 15", "--show 1 --set unknown=1", ""])
 def test_arguments_that_do_not_suit_the_job_are_refused(extra):
     with pytest.raises(SystemExit):
