@@ -118,8 +118,8 @@ def test_layouts_and_lengths_that_training_never_saw(labeller):
         expected.append("\n\n".join(blocks))
     pages += ["", "<nav>a</nav><footer>b</footer>", "<p>Only this.</p>", "<h1>A</h1><p>b c</p>"]
     expected += ["", "", "Only this.", "A\n\nb c"]
-    pages += ["<form><article><header><h1>Headline</h1>By me</header><p>Text</article></form>"]
-    expected += ["Headline\n\nText"]
+    pages += ["<form>Search<article><header>By me</header><p>In a form</article></form>"]
+    expected += ["In a form"]
     found = main_texts(labeller, [page.encode() for page in pages])
     assert [text for text, *_ in found] == expected
 
