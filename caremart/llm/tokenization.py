@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import re
 import string
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import islice
+from itertools import cycle, islice
 
 from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
-_BEFORE_CLOSING_MARKS = re.compile(rb"(?<=[A-Za-z])(?=[.,;:!?]+\Z)")
+# ASCII punctuation, but for what special tokens are usually written with.
+_CLOSING_MARKS = "".join(mark for mark in string.punctuation if mark not in "<|>[]")
+# The Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 # Has every kind of white space, case and closing mark that encoding word by word relies on.
 _PROBE = (
-    f" It's a  Test,\tof\nWORDS.\r\n\x0b\x0cé-mail: 12 año?! (x); {string.ascii_letters} "
-    + " ".join(f"{letter}{mark}" for letter in string.ascii_letters for mark in ".,;:!?")
+    " It's a  Test,\tof\nWORDS.\r\n\x0b\x0cé-mail: 12 Año?! (x); Straße ÉTÉ, ΟΔΟΣ Слово. "
+    + " ".join(f"a{letter}b{mark}" for letter, mark in zip(_LETTERS, cycle(_CLOSING_MARKS)))
 ).encode()
 
 
@@ -51,22 +53,29 @@ def shared_encoder(definition: str) -> TextEncoder:
 
 
 class _WordIds(dict):
-    """The ids of up to ``REMEMBERED_WORDS`` words, worked out when first asked for."""
+    """The ids of up to ``REMEMBERED_WORDS`` words, worked out when first asked for.
+
+    A word of plain letters is one piece, and the tokenizer's first steps only respell it letter by
+    letter. Doing that from a table and calling the tokenizer's model directly is far faster.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._letters_are_plain = not any(token.content.isalpha() for token in added)
+        self._spellings = _letter_spellings(tokenizer)
+        self._plain = frozenset(map(chr, self._spellings))
 
     def __missing__(self, word: bytes) -> bytes:
-        if self._letters_are_plain and word.isalpha():
-            # Normalising and splitting do nothing to lower-case ASCII letters.
-            plain = word.lower()
-            ids = self[plain] if plain != word else self._merge(word)
-        elif len(parts := _BEFORE_CLOSING_MARKS.split(word)) == 2:
-            ids = self[parts[0]] + self[parts[1]]
-        else:
+        stem = word.rstrip(_CLOSING_MARKS.encode())
+        letters = stem.decode(errors="replace")
+        if not (letters and self._plain.issuperset(letters)):
             ids = _encode(self._tokenizer, word)
+        elif stem != word:
+            ids = self[stem.lower()] + self[word[len(stem) :]]
+        elif word != word.lower():
+            ids = self[word.lower()]
+        else:
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = _as_bytes([token.id for token in tokens])
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 # Frequent words turn up early, so the later half is the one to forget.
@@ -75,8 +84,20 @@ class _WordIds(dict):
             self[word] = ids
         return ids
 
-    def _merge(self, letters: bytes) -> bytes:
-        return _as_bytes([token.id for token in self._model.tokenize(letters.decode())])
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each letter that stays one piece between two others."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    hides_in_words = any(set(token) <= set(_LETTERS + _CLOSING_MARKS) for token in added)
+    if normalizer is None or splitter is None or hides_in_words:
+        return {}
+    spellings = {}
+    for letter in _LETTERS:
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}b"))
+        if len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][0][1:-1]
+    return spellings
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:

@@ -71,6 +71,13 @@ def test_the_encoder_agrees_with_the_tokenizer(encoder_and_tokenizer, text):
     assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == expected
 
 
+def test_words_of_any_letters_agree_with_the_tokenizer(encoder_and_tokenizer):
+    (encoder, tokenizer), chance = encoder_and_tokenizer, random.Random(0)
+    letters = [*filter(str.isalpha, map(chr, range(0x600))), *"Aas.,!'%)" * 30]
+    text = " ".join("".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(30_000))
+    assert np.frombuffer(encoder.encode(text.encode()), "u4").tolist() == tokenizer.encode(text).ids
+
+
 def test_forgetting_words_changes_no_id(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 50)
     text, encoder = prose(random.Random(0), 3000), TextEncoder(vocabulary.read_text("utf-8"))
