@@ -13,7 +13,7 @@ from caremart.plans.homecare import therapies
 from caremart.plans.pharmacy import prescriptions
 from caremart.plans.service import activity, feedback
 from caremart.sinks import Warehouse
-from tests.support import bag, day, sheet
+from tests.support import at, bag, day, sheet
 
 
 @pytest.fixture
@@ -85,6 +85,21 @@ def test_prescription_lines_are_typed_and_unreadable_files_reported(
     assert bag(warehouse.read(prescriptions.UNREADABLE_FILES).select("file_id")) == bag([(3,)])
 
 
+def test_one_corrected_prescription_leaves_the_stored_files_untouched(
+    spark, data_dir, source_of, warehouse, warehouse_dir
+):
+    load = prescriptions.prescription_shred_load
+    number = load(spark, str(data_dir / "sf0.1"), warehouse_dir).first().prescription_no
+    tables = [prescriptions.HEADERS, *[kind.table for kind in prescriptions.LINE_KINDS]]
+    stored = [warehouse.folders(table) for table in tables]
+
+    document = {"prescripcion": {"NoPrescripcion": number, "EstPres": 77}, "medicamentos": [{}]}
+    correction = dict(folder="prescriptions", content=json.dumps([document]).encode())
+    source = source_of(landed_files=[correction | dict(landed_at=at("2030-01-01"))])
+    assert load(spark, source, warehouse_dir).where("status = 77").count() == 1
+    assert [warehouse.folders(table)[:1] for table in tables] == stored
+
+
 def test_contracts_are_stored_beside_their_services(spark, source_of, warehouse, warehouse_dir):
     rows = [["NIT", "Programa", "Ingreso mes"], ["1.0", "Niñez", "10.5"], ["1", "NINEZ", "10.50"]]
     source = source_of(sheet_rows=sheet("new_contracts", rows))
