@@ -37,9 +37,9 @@ def results(request, spark, tmp_path_factory):
     return run_selected(request, test_example, run)
 
 
-@pytest.mark.parametrize("name", EXAMPLES)
+@pytest.mark.parametrize("name", EXAMPLES, ids=lambda name: EXAMPLES[name].job)
 def test_example(name, results):
-    assert bag(results[name].result()) == bag(EXAMPLES[name].rows)
+    assert bag(results[name].result()) == bag(EXAMPLES[name].rows), name
 
 
 def test_every_job_has_an_example():
