@@ -27,8 +27,8 @@ from caremart.sources.workbooks import Sheets, unpivot
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 ORDER_ROW_KEY = ("record", "month_name", "document_number", "visit_date", "professional")
-THERAPY_FOLLOW_UP = Table("fact_therapy_follow_up", key=("event_id",), dated_by="ordered_on")
-SESSIONS_GIVEN = Table("fact_therapy_month", key=("patient_id", "month"), dated_by="month")
+VISIT_ORDERS = Table("fact_visit_therapy_order", key=("event_id",))
+SESSIONS_GIVEN = Table("fact_therapy_month", key=("patient_id", "month"))
 THERAPY_ORDERS = Table("fact_therapy_order", key=(*ORDER_ROW_KEY, "cell_no"), ranked_by=PRECEDENCE)
 SHARED_THERAPY_ORDERS = Table("fact_ordered_sessions")
 
@@ -66,10 +66,10 @@ def therapy_ordered_vs_executed(
         .select("event_id", "patient_id", "ordered_on", *[f"{name}_ordered" for name in THERAPIES])
     )
     month, key = F.add_months(month_of("ordered_on"), 1).alias("month"), list(SESSIONS_GIVEN.key)
-    followed = warehouse.stage(THERAPY_FOLLOW_UP, orders).select("patient_id", month).distinct()
+    followed = warehouse.stage(VISIT_ORDERS, orders).select("patient_id", month).distinct()
     sessions = followed.join(_delivered_per_month(sources, events), key, "left")
     sessions = warehouse.merge(SESSIONS_GIVEN, sessions.fillna(0))
-    stored = warehouse.merge_staged(THERAPY_FOLLOW_UP).select("*", month)
+    stored = warehouse.merge_staged(VISIT_ORDERS).select("*", month)
     figures = [f"{therapy}_{what}" for therapy in THERAPIES for what in ("ordered", "done", "by")]
     return attach_spread(stored, sessions, key, by="event_id").select(
         "event_id", "patient_id", "ordered_on", *figures
