@@ -12,6 +12,9 @@ the required share of these shingles in the same places. At a share of 1 it is t
    phrase that a third of the corpus shares is thus no join key while the window has a rarer one.
 3. Length and position bounds discard the candidates that have no room for the window, and the
    rest are verified on the words themselves, so that no hash decides a result.
+
+The benchmark's side of each join is broadcast if it is measured to be small. Otherwise the shingles
+and windows that the corpus quotes most are salted, so that no task gets all their documents.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import unused_name, utf8
+from caremart.llm.frames import look_up, unused_name, utf8
 from caremart.llm.words import HashedTexts, HashFilter, hash_words, shingle_hashes, split_words
 from caremart.llm.workers import Batches, Columns, chunks, map_batches, with_text_fields
 from caremart.operators.joins import attach
@@ -252,7 +255,7 @@ def _prefixes(windows: DataFrame, shingles: DataFrame, overlap: Overlap) -> Data
         .agg(F.sort_array(F.collect_list(ranked)).alias("by_rarity"))
         .select("*", F.inline(F.slice("by_rarity", 1, F.col("may_miss") + 1)))
         .where(F.col("uses") > 0)
-        .drop("by_rarity", "uses")
+        .drop("by_rarity")
     )
 
 
@@ -267,7 +270,7 @@ def _verified(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
         _offsets(agree, length), lambda at: F.array_contains(F.slice(agree, at + 1, length), False)
     )
     return (
-        shingles.join(prefixes, "shingle")
+        look_up(shingles, prefixes, "shingle", "uses", by="row_key")
         .where(long_enough & in_position)
         .withColumn("same_words", F.when(in_position, same_words))
         .where(F.size(missing) <= F.col("may_miss"))
@@ -288,10 +291,10 @@ def _report(scanned: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
     spans = F.zip_with(
         starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
     )
+    uses = hits.groupBy("window").agg(F.count("*").alias("uses"))
+    quoted = materialize(attach(windows, uses, ["window"], "inner"))
     hit_items = (
-        hits.select("row_key", "window")
-        .distinct()
-        .join(windows, "window")
+        look_up(hits.select("row_key", "window"), quoted, "window", "uses", by="row_key")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from caremart.operators.joins import attach
 
 BYTES_PER_TASK = 64 << 20
+BROADCAST_BYTES = 32 << 20
 HOT_KEYS, ROWS_PER_SALT, MAX_SALTS = 1024, 64, 4096
+# The most that a value takes in a row beside its text: its slot, its null bit and padding.
+_BYTES_PER_VALUE = 24
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,15 +53,34 @@ def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return rows.where(F.pmod(draw, F.lit(one_in)) == 0).distinct().orderBy(draw).limit(size)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table takes at most ``BROADCAST_BYTES`` in memory.
+
+    Every row is measured, since the size of compressed files says little about that.
+    """
+    lengths = [F.octet_length(utf8(name)) + _BYTES_PER_VALUE for name in stored.columns]
+    (size,) = stored.agg(F.sum(sum(lengths, F.lit(0).cast("long")))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def look_up(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:
+    """Like ``join_groups``, but the rows stay where they lie if all of ``groups`` can go to them."""
+    if fits_broadcast(groups):
+        return attach(rows, F.broadcast(groups), [key], "inner")
+    return join_groups(rows, groups, key, size, by)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:
     """The rows that have a group, with its columns; no large group is gathered in one task.
 
-    ``groups`` is a stored table whose ``size`` counts each key's rows. The rows of the ``HOT_KEYS``
-    largest groups, which is all that is broadcast, are salted by their ``by``. Any other group has
-    under a thousandth of the rows, so this holds up even without adaptive execution.
+    ``groups`` is a stored table whose ``size`` counts each key's rows; it may list a key several
+    times. The rows of the ``HOT_KEYS`` largest groups, which is all that is broadcast, are salted
+    by their ``by``. Any other group has under a thousandth of the rows, so this holds up even
+    without adaptive execution.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HOT_KEYS)
+    large = groups.where(F.col(size) > ROWS_PER_SALT).select(key, size).distinct()
+    largest = large.orderBy(F.desc(size), key).limit(HOT_KEYS)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(largest.select(key, salts)), key, "left")

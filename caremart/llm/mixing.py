@@ -6,8 +6,9 @@ or until the smallest source would be repeated too often.
 
 Each source's documents are hashed into a fixed number of blocks. Every epoch goes through the
 blocks in a new random order, and the last epoch stops where the source's part of the budget is
-spent. Only block totals are shuffled, and no window is longer than the number of blocks.
-Everything is built-in Spark functions, and the list of sources is never collected.
+spent. No window is longer than the number of blocks. Only block totals are shuffled, unless there
+are too many sources to broadcast their schedules. Documents then meet them block by block, which
+spreads even the largest source. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import unused_name
+from caremart.llm.frames import fits_broadcast, unused_name
 from caremart.operators.joins import attach
 from caremart.storage import materialize
 
@@ -84,19 +85,25 @@ def mix_sources(
     totals = materialize(block_sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     schedules = materialize(_schedules(block_sizes, source_weights(totals, target), seed))
 
-    key, holder, use = (unused_name(docs, stem) for stem in ("mix_key", "schedule", "use"))
-    plan = schedules.select(F.col("source").alias(key), F.struct("*").alias(holder))
-    schedule = F.col(holder)
+    holder, use = unused_name(docs, "schedule"), unused_name(docs, "use")
+    schedule, packed = F.col(holder), F.struct("*").alias(holder)
+    same_source = F.col(source_col).eqNullSafe(schedule["source"])
+    if fits_broadcast(schedules):
+        scheduled = docs.join(F.broadcast(schedules.select(packed)), same_source)
+    else:
+        by_block = attach(block_sizes.drop("tokens"), schedules, ["source"], "inner")
+        scheduled = docs.join(by_block.select(packed), same_source & (block == schedule["block"]))
+
     whole, cut = schedule["whole_epochs"], schedule["last_turn"]
     in_last_epoch = _turn(seed, F.col(source_col), whole, block) <= cut
     uses = whole + F.coalesce(in_last_epoch.cast("long"), F.lit(0))
     progress = F.col(use) + _unit(_turn(seed, F.col(source_col), F.col(use), block))
     position = F.try_divide(progress, whole + F.coalesce(_unit(cut), F.lit(0.0)))
+    epochs = F.when(uses > 0, F.sequence(F.lit(0).cast("long"), uses - 1))
     return (
-        docs.join(plan, F.col(source_col).eqNullSafe(F.col(key)))
-        .withColumn(use, F.explode(F.when(uses > 0, F.sequence(F.lit(0).cast("long"), uses - 1))))
+        scheduled.withColumn(use, F.explode(epochs))
         .withColumns({"weight": schedule["weight"], "epoch": F.col(use), "position": position})
-        .drop(key, holder, use)
+        .drop(holder, use)
     )
 
 

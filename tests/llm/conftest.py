@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from caremart.llm import frames
 from caremart.llm.queries import TOKENIZER_FILE
 from caremart.operators.frames import literal_table
 
@@ -59,3 +60,10 @@ def many_partitions(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def nothing_to_fall_back_on(configure, monkeypatch):
+    """No table is small enough to broadcast, and adaptive execution splits no hot key."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -1,6 +1,7 @@
 """Made-up prose for the corpus tests."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 SYLLABLES = {
     "aa": ("the", "ing", "on", "er", "sh", "ly", "an", "st"),
@@ -11,7 +12,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns, and that a caller's table may have too.
 WORKING_NAMES = (
     "fields found score lang_pred row_key ROOT fingerprint hash content count words item_id start "
-    "mix_key schedule use weight epoch position tokens block document digest payload refers_to "
+    "schedule use weight epoch position tokens block document digest payload refers_to "
     "toxic toxic_score insult labels terms licenses text known n_tokens a.b"
 ).split()
 
@@ -26,3 +27,10 @@ def prose(chance, words, language="aa"):
 
 def rows_of(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def unevenness(rows):
+    """How many times the mean partition's rows the fullest one has."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(counts) * partitions / sum(counts)

@@ -57,6 +57,18 @@ def test_hits_equal_brute_force(
     assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids")) == bag(expected)
 
 
+def test_a_much_quoted_item_is_found_in_a_benchmark_too_large_to_broadcast(
+    texts, benchmark_of, nothing_to_fall_back_on
+):
+    items = [(1, ITEM), (2, f"zero {ITEM}"), (3, "rarely seen")]
+    wordings = [ITEM, "nothing to see", "one two three four five six"]
+    docs = [(number, f"w{number} {wordings[number % 3]}") for number in range(900)]
+    docs.append((900, f"rarely seen zero {ITEM}"))
+    expected = [(number, *brute_force(text, items, Overlap())) for number, text in docs]
+    found = find_contamination(texts(*docs), benchmark_of(*items))
+    assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids")) == bag(expected)
+
+
 def test_odd_rows_on_both_sides(texts, benchmark_of):
     items = [(10, ITEM), (10, ITEM), (9, ITEM), (None, "Évidence"), (3, None), (4, "?!")]
     docs = [

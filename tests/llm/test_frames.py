@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import bounded_sample, join_groups, with_fields
+from caremart.llm.frames import bounded_sample, fits_broadcast, join_groups, look_up, with_fields
+from caremart.storage import materialize
+from tests.llm.support import unevenness
 from tests.support import bag
 
 
@@ -15,6 +17,20 @@ def test_a_group_with_a_third_of_the_rows_is_spread_without_adaptive_execution(s
     assert sum(per_task) == 30_000 and max(per_task) < 1.25 * 30_000 / len(per_task)
 
 
+def test_a_hot_key_that_is_listed_twice_is_spread_and_matched_twice(spark, nothing_to_fall_back_on):
+    rows = spark.range(9_000).withColumn("key", F.greatest("id", F.lit(2_999)))
+    listed = rows.groupBy("key").count().withColumn("entry", F.explode(F.lit(["a", "b"])))
+    joined = look_up(rows, listed, "key", "count", by="id")
+    assert bag(joined.select("id", "entry")) == bag([(n, e) for n in range(9_000) for e in "ab"])
+    assert unevenness(joined) < 1.3
+
+
+def test_a_table_is_measured_as_it_is_in_memory_however_well_it_compresses(spark):
+    padded = spark.range(40_000).withColumn("padding", F.repeat(F.lit("x"), 1000))
+    assert not fits_broadcast(materialize(padded))
+    assert fits_broadcast(padded.limit(1000)) and fits_broadcast(padded.limit(0))
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     samples = [bag(bounded_sample(spark.range(0, 9_000, 1, parts), 100)) for parts in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 100

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from caremart.llm.mixing import MixTarget, mix_sources, source_weights
 from caremart.operators.frames import literal_table
+from tests.llm.support import unevenness
 from tests.support import bag, plan_of
 
 TOTALS = {"web": 90_000, "books": 9_000, None: 1_000}
@@ -57,3 +58,12 @@ def test_each_source_fills_its_quota_epoch_by_epoch(spark, docs, many_partitions
         assert sum(row.position < 0.5 for row in own) / len(own) == pytest.approx(0.5, abs=0.05)
     assert bag(mix_sources(docs.repartition(3), target, F.col("size"))) == bag(rows)
     assert bag(mix_sources(docs, target, F.col("size"), seed=1)) != bag(rows)
+
+
+def test_too_many_sources_to_broadcast_give_the_same_rows_evenly_spread(docs, request):
+    broadcast = bag(mix_sources(docs, tokens=F.col("size")))
+    request.getfixturevalue("nothing_to_fall_back_on")
+    shuffled = mix_sources(docs, tokens=F.col("size"))
+    assert "Broadcast" not in plan_of(shuffled)
+    assert bag(shuffled) == broadcast
+    assert unevenness(shuffled) < 1.25
