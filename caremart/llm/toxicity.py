@@ -6,7 +6,8 @@ text has, and the probabilities that the earlier models gave it. In training the
 trust an earlier one only as far as it holds up on new text.
 
 A text's terms are its words and their stems, present or not. A few slurs therefore weigh as much in
-a book as in a line, and an unseen inflection of a known word still counts.
+a book as in a line, and an unseen inflection of a known word still counts. A term that also has
+innocent uses counts for less, the likelier a text of that size is to have it by chance.
 
 Training reads a bounded sample of the labelled rows. Spark screens their vocabulary, and only which
 of the screened terms each example has is collected. Scoring is one scan without a shuffle.
@@ -16,8 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -42,6 +43,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
 _STEPS, _RATE = 200, 0.3
 
+Description = tuple[Sequence[int], int]
+
 
 @dataclass(frozen=True)
 class ChainTraining:
@@ -54,6 +57,9 @@ class ChainTraining:
             reaches 20 for a few terms in a million.
         min_lift: How many times more common a sign must be within its category than outside. The
             ordinary words of the language that a category is mostly written in fall short.
+        label_noise: The share of a category's texts that may be labelled as outside it by mistake.
+            Only the uses of a term beyond what that explains are taken to be innocent.
+        halving_chance: A term counts half in a text that is so likely to use it innocently.
         folds: The number of folds for the out-of-fold predictions.
         penalty: The weight of the L2 penalty against the summed log loss.
     """
@@ -62,6 +68,8 @@ class ChainTraining:
     max_terms: int = 2048
     min_evidence: float = 20.0
     min_lift: float = 3.0
+    label_noise: float = 0.1
+    halving_chance: float = 0.01
     folds: int = 5
     penalty: float = 0.5
     seed: int = 0
@@ -69,42 +77,60 @@ class ChainTraining:
 
 @dataclass(frozen=True, eq=False)
 class TermMatrix:
-    """Which terms each text has, as the coordinates of the ones in a 0/1 matrix."""
+    """How much each term counts in each text, as the cells of a sparse matrix.
+
+    Attributes:
+        sizes: The number of distinct words in each text.
+    """
 
     texts: np.ndarray
     terms: np.ndarray
-    shape: tuple[int, int]
+    values: np.ndarray
+    sizes: np.ndarray
+    width: int
 
     @classmethod
-    def of(cls, term_lists: Sequence[Sequence[int]], width: int) -> TermMatrix:
-        texts = np.repeat(np.arange(len(term_lists)), [len(terms) for terms in term_lists])
-        terms = np.fromiter(chain.from_iterable(term_lists), np.intp)
-        return cls(texts, terms, (len(term_lists), width))
+    def of(cls, described: Sequence[Description], width: int) -> TermMatrix:
+        """The matrix in which every term of a text counts 1."""
+        texts = np.repeat(np.arange(len(described)), [len(terms) for terms, _ in described])
+        terms = np.fromiter(chain.from_iterable(terms for terms, _ in described), np.intp)
+        sizes = np.array([size for _, size in described], float)
+        return cls(texts, terms, np.ones(len(terms)), sizes, width)
 
     def only(self, kept: np.ndarray) -> TermMatrix:
         """The matrix with zeros for all terms but the flagged ones."""
-        ones = kept[self.terms]
-        return TermMatrix(self.texts[ones], self.terms[ones], self.shape)
+        at = kept[self.terms]
+        return replace(self, texts=self.texts[at], terms=self.terms[at], values=self.values[at])
+
+    def discounted(self, fading: np.ndarray) -> TermMatrix:
+        """The matrix in which a term counts half in a text of ``1 / fading`` distinct words."""
+        return replace(self, values=self.values / (1 + fading[self.terms] * self.sizes[self.texts]))
 
     def by_text(self, per_term: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its terms."""
-        return np.bincount(self.texts, per_term[self.terms], self.shape[0])
+        """For each text, the weighted sum over its terms."""
+        return np.bincount(self.texts, per_term[self.terms] * self.values, len(self.sizes))
 
     def by_term(self, per_text: np.ndarray) -> np.ndarray:
-        """For each term, the sum over the texts that have it."""
-        return np.bincount(self.terms, per_text[self.texts], self.shape[1])
+        """For each term, the weighted sum over the texts that have it."""
+        return np.bincount(self.terms, per_text[self.texts] * self.values, self.width)
 
 
 @dataclass(frozen=True, eq=False)
 class Link:
-    """The linear model of one category."""
+    """The linear model of one category, and how fast each term fades as texts get longer."""
 
+    fading: np.ndarray
     term_weights: np.ndarray
     chain_weights: np.ndarray
     bias: np.ndarray
 
     def probabilities(self, terms: TermMatrix, earlier: np.ndarray) -> np.ndarray:
-        return sigmoid(terms.by_text(self.term_weights) + earlier @ self.chain_weights + self.bias)
+        """Each text's probability, given its probabilities of the earlier categories."""
+        return sigmoid(self.logits(terms.discounted(self.fading), earlier))
+
+    def logits(self, discounted: TermMatrix, earlier: np.ndarray) -> np.ndarray:
+        """Each text's log odds, from terms that ``fading`` has been applied to."""
+        return discounted.by_text(self.term_weights) + earlier @ self.chain_weights + self.bias
 
 
 @dataclass(frozen=True, eq=False)
@@ -114,15 +140,15 @@ class ClassifierChain:
     vocabulary: tuple[str, ...]
     links: Mapping[str, Link]
 
-    def known_terms(self, text: bytes) -> list[int]:
-        """The places in the vocabulary of a text's terms."""
-        openings, shortest = self._openings, _STEM_LENGTHS[0]
-        terms = with_stems([word for word in words_of(text) if word[:shortest] in openings])
-        return sorted(self._places[term] for term in terms if term in self._places)
+    def describe(self, text: bytes) -> Description:
+        """The places in the vocabulary of a text's terms, and its number of distinct words."""
+        words, openings, shortest = words_of(text), self._openings, _STEM_LENGTHS[0]
+        terms = with_stems([word for word in words if word[:shortest] in openings])
+        return sorted(self._places[term] for term in terms if term in self._places), len(words)
 
     def predict(self, texts: Sequence[bytes]) -> Iterable[tuple[float, ...]]:
         """The probability of each category for each text."""
-        terms = TermMatrix.of([self.known_terms(text) for text in texts], len(self.vocabulary))
+        terms = TermMatrix.of([self.describe(text) for text in texts], len(self.vocabulary))
         so_far = np.empty((len(texts), 0))
         for link in self.links.values():
             so_far = np.column_stack([so_far, link.probabilities(terms, so_far)])
@@ -204,11 +230,11 @@ def train_chain(
     stored = materialize(examples.select(draw.alias("draw"), "text", labels.alias("labels")))
     untrained = ClassifierChain(_screen_terms(stored, len(categories), training), {})
     described = with_text_fields(
-        stored, "text", lambda texts: zip(map(untrained.known_terms, texts)), "terms array<int>"
+        stored, "text", partial(map, untrained.describe), "terms array<int>, size long"
     )
     sample = described.drop("text").orderBy("draw", "labels").take(training.max_examples)
 
-    terms = TermMatrix.of([row.terms for row in sample], len(untrained.vocabulary))
+    terms = TermMatrix.of([(row.terms, row.size) for row in sample], len(untrained.vocabulary))
     targets = np.array([row.labels for row in sample], float).reshape(-1, len(categories))
     folds = np.array([row.draw % training.folds for row in sample])
     links, earlier = {}, np.empty((len(sample), 0))
@@ -255,16 +281,20 @@ def fit_link(
     """
     known, positive = (~np.isnan(target)).astype(float), np.nan_to_num(target)
     total, positives = known.sum(), positive.sum()
-    counts = terms.by_term(known), terms.by_term(positive), total, positives
+    having, hits = terms.by_term(known), terms.by_term(positive)
+    counts = having, hits, total, positives
     evidence = _g_statistic(*counts, lambda n: n * np.log(np.maximum(n, 1)))
     signs = (evidence >= training.min_evidence) & _has_lift(*counts, training.min_lift)
-    terms = terms.only(signs)
+    innocent_uses = np.maximum(having - hits - training.label_noise * having, 0)
+    innocent_words = max((known - positive) @ terms.sizes, 1)
+    fading = innocent_uses / innocent_words / training.halving_chance
+    terms = terms.only(signs).discounted(fading)
 
     prior_odds = (positives + 0.01) / (total - positives + 1)
-    link = Link(np.zeros(len(signs)), np.zeros(earlier.shape[1]), np.log([prior_odds]))
+    link = Link(fading, np.zeros(len(signs)), np.zeros(earlier.shape[1]), np.log([prior_odds]))
     descent = Adam([link.term_weights, link.chain_weights, link.bias])
     for step in range(_STEPS):
-        errors = known * (link.probabilities(terms, earlier) - positive)
+        errors = known * (sigmoid(link.logits(terms, earlier)) - positive)
         gradients = [
             terms.by_term(errors) + training.penalty * link.term_weights,
             errors @ earlier + training.penalty * link.chain_weights,

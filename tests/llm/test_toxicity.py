@@ -51,7 +51,7 @@ def test_one_new_inflection_at_the_end_of_a_long_text_is_enough(texts, chain):
 
 def test_an_out_of_fold_probability_does_not_know_its_own_label():
     folds, target = np.arange(400) % 5, (np.arange(400) < 100).astype(float)
-    terms = TermMatrix.of([[0] * bool(label) for label in target], width=1)
+    terms = TermMatrix.of([([0] * bool(label), 10) for label in target], width=1)
 
     def predicted(labels):
         return toxicity.out_of_fold(terms, np.empty((400, 0)), labels, folds, ChainTraining())
@@ -61,6 +61,18 @@ def test_an_out_of_fold_probability_does_not_know_its_own_label():
     assert not np.allclose(before[folds == 1], after[folds == 1], atol=0.05)
 
 
+def test_a_word_with_innocent_uses_fades_in_long_texts_and_a_slur_does_not():
+    slur, ambiguous = [0], [1]
+    toxic = [(slur, 50), (ambiguous, 50)] * 100
+    clean = [([], 50)] * 1500 + [([], 5000), (ambiguous, 5000)] * 100
+    target = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
+    terms = TermMatrix.of(toxic + clean, width=2)
+    link = toxicity.fit_link(terms, np.empty((len(target), 0)), target, ChainTraining())
+    unseen = TermMatrix.of([(slur, 20), (slur, 10**6), (ambiguous, 20), (ambiguous, 3000)], width=2)
+    flagged = link.probabilities(unseen, np.empty((4, 0))) > 0.5
+    assert flagged.tolist() == [True, True, True, False]
+
+
 def test_the_sample_is_bounded_and_settles_odd_labels(spark, texts):
     docs = texts((1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c"), (5, "d"), (6, "e"))
     labels = [(1, 1), (2, 1), (3, 1), (4, None), (None, 1), (5, 0), (5, 1), (6, 0), (7, 1)]
