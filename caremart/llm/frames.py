@@ -84,7 +84,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(largest.select(key, salts)), key, "left")
-        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+        counted = marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+        return counted.withColumn("_salt", salt).drop("_salts")
 
     own_salt = F.pmod(F.xxhash64(by), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))

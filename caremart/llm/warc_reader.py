@@ -17,7 +17,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import spread_reads, unused_name
+from caremart.llm.frames import join_groups, spread_reads, unused_name
 from caremart.llm.warc_format import (
     MAX_RECORD_BYTES,
     Damaged,
@@ -26,6 +26,7 @@ from caremart.llm.warc_format import (
     whole_number,
 )
 from caremart.llm.workers import CHUNK_BYTES, Batches, Columns, chunks, map_batches, open_stream
+from caremart.storage import materialize
 
 _DESCRIPTION = (
     "path string, record_id string, record_type string, page_id long, url string, "
@@ -65,25 +66,27 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``columns`` of its response, and that one's id as ``original_page_id``.
 
-    A revisit whose response is not among the captures keeps nulls. ``captures`` is read three
-    times, so store it first; to save moving payloads, derive what is needed from them beforehand.
+    A revisit whose response is not among the captures keeps nulls. The revisits of a much copied
+    page are salted. ``captures`` is read four times, so store it first; to save moving payloads,
+    derive what is needed from them beforehand.
     """
-    holder = unused_name(captures, "original")
+    holder, size = unused_name(captures, "original"), unused_name(captures, "revisits")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = (
         captures.where(~is_revisit & (F.col("status") == "ok"))
         .dropDuplicates(["record_id"])
         .select(F.struct("record_id", "page_id", *columns).alias(holder))
     )
-    original = F.col(holder)
+    original, revisits = F.col(holder), captures.where(is_revisit)
+    referred = revisits.groupBy("refers_to").agg(F.count("*").alias(size))
+    groups = referred.join(originals, F.col("refers_to") == original["record_id"], "left")
     resolved = (
-        captures.where(is_revisit)
-        .join(originals, F.col("refers_to").eqNullSafe(original["record_id"]), "left")
+        join_groups(revisits, materialize(groups), "refers_to", size, by="record_id")
         .withColumns({name: original[name] for name in columns})
         .withColumn("original_page_id", original["page_id"])
     )
     others = captures.where(~is_revisit).withColumn("original_page_id", F.lit(None).cast("long"))
-    return others.unionByName(resolved.drop(holder))
+    return others.unionByName(resolved.drop(holder, size))
 
 
 def _records(batches: Batches) -> Iterator[tuple[dict, dict[str, str], bytes | None]]:

@@ -10,6 +10,7 @@ from caremart.llm.warc_reader import read_archives, resolve_revisits
 from caremart.llm.warc_writer import ArchiveLayout, list_archives, write_archives
 from caremart.operators.frames import literal_table
 from caremart.storage import materialize
+from tests.llm.support import unevenness
 from tests.support import bag
 
 HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -95,3 +96,15 @@ def test_pages_come_back_from_segments_that_span_files(spark, tmp_path, many_par
     assert bag(restored.where("page_id IN (4, 5)").select("url")) == bag(
         [("http://a.example/x%20y%0D%0AWARC-Type:%20revisit",), ("about:blank",)]
     )
+
+
+def test_the_revisits_of_one_page_are_spread_and_dangling_ones_stay(spark, nothing_to_fall_back_on):
+    rows = [("r", "response", 0, None, "ok", "html")]
+    rows += [(f"v{n}", "revisit", n, "r", "ok", None) for n in range(1, 6001)]
+    rows += [("a", "revisit", -1, "lost", "ok", None), ("b", "revisit", -2, None, "ok", None)]
+    columns = "record_id string, record_type string, page_id long, refers_to string, status string"
+    resolved = resolve_revisits(literal_table(spark, rows, f"{columns}, payload string"))
+    assert bag(resolved.groupBy("original_page_id", "payload").count()) == bag(
+        [(None, "html", 1), (0, "html", 6000), (None, None, 2)]
+    )
+    assert unevenness(resolved) < 2
