@@ -64,7 +64,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def look_up(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:
-    """Like ``join_groups``, but the rows stay where they lie if all of ``groups`` can go to them."""
+    """Like ``join_groups``, but the rows stay where they lie if ``groups`` fits a broadcast."""
     if fits_broadcast(groups):
         return attach(rows, F.broadcast(groups), [key], "inner")
     return join_groups(rows, groups, key, size, by)
