@@ -1,7 +1,8 @@
 """Each operator applied to a whole corpus folder, with the settings that production uses.
 
 A corpus folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -15,17 +16,24 @@ from caremart.llm import toxicity
 from caremart.llm.decontamination import find_contamination
 from caremart.llm.exact_dedup import find_exact_duplicates
 from caremart.llm.frames import read_table
+from caremart.llm.identifiers import KINDS
 from caremart.llm.language_id import identify_languages, learn_languages
+from caremart.llm.lexical_index import build_index
+from caremart.llm.lexical_search import search
 from caremart.llm.licenses import scan_licenses
 from caremart.llm.main_text import extract_main_text, train_labeller
 from caremart.llm.mixing import mix_sources, word_count
+from caremart.llm.sanitization import TERM_KIND, find_revealing_terms, sanitize
 from caremart.llm.simhash import find_near_duplicates
 from caremart.llm.token_files import read_token_files, write_token_files
 from caremart.llm.warc_reader import read_archives, resolve_revisits
 from caremart.llm.warc_writer import write_archives
+from caremart.llm.whitening import fit_whitening, identity_error, whiten
 from caremart.storage import materialize, scratch_location
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+# Embeddings are whitened in fixed point: so many steps to the unit, from this origin.
+STEPS_PER_UNIT, ORIGIN = 1024, 100_000
 
 
 def is_held_out() -> Column:
@@ -144,3 +152,70 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which of the documents that differ only in white space stays: the longest, then first."""
     docs = read_table(spark, source_dir, "documents")
     return find_exact_duplicates(docs, prefer=F.coalesce(F.length("text"), F.lit(0)))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds identifiers, or terms that the corpus ties to one.
+
+    ``spans`` lists them all as kind:start:end, and ``base_sha256`` digests that list without the
+    terms. ``sanitized_sha256`` digests the text with all of them replaced.
+    """
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, source_dir, "documents")
+    identifiers = F.filter("spans", lambda span: span.kind != TERM_KIND)
+    return sanitize(docs, find_revealing_terms(docs)).select(
+        "doc_id",
+        *[count(kind.name) for kind in KINDS],
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(TERM_KIND),
+        F.sha2("sanitized", 256).alias("sanitized_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight leading whitened coordinates of each finite embedding, with an audit of the fit.
+
+    ``deviation`` is n² times the vector's squared distance from the mean. It is exact, or null
+    where it does not fit 64 bits. ``identity_error`` is measured on the coordinates returned.
+    """
+
+    def in_steps(entry: Column) -> Column:
+        # In doubles, so that an entry that is not finite stays so.
+        scaled = entry.cast("double") * STEPS_PER_UNIT
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int") + ORIGIN
+
+    def squared_offset(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(n, entry.try_cast("long")), total.try_cast("long"))
+        return F.try_multiply(offset, offset)
+
+    embeddings = read_table(spark, source_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
+    fitted = fit_whitening(vectors)
+    n = F.lit(fitted.count).cast("long")
+    squares = F.zip_with("embedding", F.lit(fitted.sums), squared_offset)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
+    rows = materialize(whiten(vectors, fitted).select("vec_id", deviation, "whitened"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained), "pos").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return search(build_index(docs), benchmark)

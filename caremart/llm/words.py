@@ -12,9 +12,14 @@ _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in rang
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def fold(text: bytes) -> bytes:
+    """The text with A-Z in lower case and nothing but spaces between its words."""
+    return text.translate(_FOLD)
+
+
 def split_words(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    return text.translate(_FOLD).split()
+    return fold(text).split()
 
 
 def hash_words(words: Sequence[bytes]) -> np.ndarray:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
@@ -21,6 +23,7 @@ from caremart.llm.frames import utf8, with_fields
 from caremart.shipping import ship_package
 
 CHUNK_BYTES = 2 << 20
+_BYTES_PER_ROW = 64
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Sequence]
@@ -68,6 +71,27 @@ def chunks(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
             yield batch[cut]
 
 
+def numbered_groups(batches: Batches, column: str, size: int) -> Iterator[tuple[int, pa.Table]]:
+    """Gather rows until they hold ``size`` bytes of ``column``, under a number unique in the job.
+
+    A group exceeds that size by less than its last row. Empty values count a little too.
+    """
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _BYTES_PER_ROW
+            before = passed + np.cumsum(lengths, dtype=np.int64) - lengths
+            passed += int(lengths.sum())
+            groups, starts = np.unique(before // size, return_index=True)
+            for group, start, end in zip(groups.tolist(), starts, [*starts[1:], len(batch)]):
+                yield group, batch[start:end]
+
+    partition = TaskContext.get().partitionId()
+    for group, own in groupby(pieces(), itemgetter(0)):
+        yield partition << 32 | group, pa.Table.from_batches(piece for _, piece in own)
+
+
 def attempt_name() -> str:
     """A file name stem that sorts by partition and that no other attempt of the task can have.
 
