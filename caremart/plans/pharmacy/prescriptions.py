@@ -36,7 +36,7 @@ DOCUMENT_SCHEMA = """struct<
 
 # A copy may correct a prescription's date, so no month's folder could be ruled out for its number.
 # The tables are therefore not split, and a day's files become a layer without any look at history.
-HEADERS = Table("prescription", key=("prescription_no",), ranked_by=PRECEDENCE)
+HEADERS = Table("prescription", key=("prescription_no",), ranked_by=PRECEDENCE, bucketed=True)
 UNREADABLE_FILES = Table("rejected_prescription_file", key=("file_id",))
 
 

@@ -3,7 +3,8 @@
 A table that is split by month or label has the folders rewritten that hold a changed key. A table
 that is not split keeps small changes beside its rows, as *layers* that readers apply by key. Once
 the layers are a good part of the table, they are worked in. Every row is thus written only a few
-times, however often a stream or a daily load merges.
+times, however often a stream or a daily load merges. If the table is bucketed, neither applying
+layers nor working them in shuffles the rows that stay.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caremart.operators.joins import matching, unmatched
 from caremart.operators.ranking import latest_per_key
+from caremart.sinks.buckets import MERGE_KEY, bucket_count, dealt, key_text
 from caremart.sinks.table_files import LOAD, Table, TableFiles
 
 MAX_LAYERS = 16
@@ -26,7 +28,10 @@ def current_rows(stored: TableFiles) -> DataFrame:
     """The table with its layers applied."""
     if not stored.layers:
         return stored.read()
-    return _overlaid(stored.table, stored.read(), _layered(stored, stored.layers))
+    changes = _layered(stored, stored.layers)
+    if stored.buckets:
+        return _overlaid_in_buckets(stored, changes, stored.buckets).drop(MERGE_KEY)
+    return _overlaid(stored.table, stored.read(), changes)
 
 
 def settled_folders(stored: TableFiles) -> list[str]:
@@ -37,7 +42,10 @@ def settled_folders(stored: TableFiles) -> list[str]:
 def merged(stored: TableFiles, staging: TableFiles) -> tuple[list[str], list[str]]:
     """Write what merging ``staging`` into ``stored`` takes; returns the new folders and layers."""
     if not stored.folders:
-        return staging.folders, []
+        if not stored.table.bucketed:
+            return staging.folders, []
+        count = bucket_count(staging.size_of(staging.folders))
+        return stored.write_in_buckets(staging.read_in_buckets(count), count), []
     if stored.table.is_split:
         return _merged_by_folder(stored, staging), []
     if staging.read().isEmpty():
@@ -45,6 +53,9 @@ def merged(stored: TableFiles, staging: TableFiles) -> tuple[list[str], list[str
     layers = list(dict.fromkeys(stored.layers + staging.folders))
     changes = _layered(stored, layers)
     if stored.size_of(layers) > MAX_LAYERED_SHARE * stored.size_of(stored.folders):
+        if stored.table.bucketed:
+            count = max(stored.buckets, bucket_count(stored.size_of(stored.folders + layers)))
+            return stored.write_in_buckets(_overlaid_in_buckets(stored, changes, count), count), []
         everything = stored.read().withColumn(_LAYER, F.lit(0)).unionByName(changes)
         return stored.write(_one_per_key(stored.table, everything)), []
     if len(layers) > MAX_LAYERS:
@@ -88,6 +99,17 @@ def _overlaid(table: Table, old: DataFrame, changes: DataFrame) -> DataFrame:
     return unmatched(old, changes, table.key).unionByName(_one_per_key(table, rivals))
 
 
+def _overlaid_in_buckets(stored: TableFiles, changes: DataFrame, count: int) -> DataFrame:
+    """Like ``_overlaid``, with the changes brought to the buckets of the old rows."""
+    table, old = stored.table, stored.read_in_buckets(count)
+    changed, rivals = changes.select(key_text(table.key)), changes
+    if table.combined_by or table.ranked_by:
+        challenged = old.join(changed, MERGE_KEY, "left_semi").drop(MERGE_KEY)
+        rivals = challenged.withColumn(_LAYER, F.lit(0)).unionByName(changes)
+    winners = dealt(_one_per_key(table, rivals), table.key, count)
+    return old.join(changed, MERGE_KEY, "left_anti").unionByName(winners)
+
+
 def _one_per_key(table: Table, rivals: DataFrame) -> DataFrame:
     if table.combined_by:
         return table.combined_by(rivals.drop(_LAYER))

@@ -7,6 +7,7 @@ names the folders that make up the table. Nothing is ever changed in place or re
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caremart.sinks.buckets import dealt, read_buckets, write_buckets
 from caremart.sinks.journal import Journal
 from caremart.storage import Location
 from caremart.time_window import TimeWindow
@@ -43,6 +45,11 @@ WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a warehouse table.
@@ -57,6 +64,8 @@ class Table:
             that ranks lower, so windows may be loaded in any order.
         combined_by: Instead of one row replacing another, a merge reduces the rows of each key to
             one with this. The result must not depend on how they are grouped or ordered.
+        bucketed: Whether a table that is not split is kept in buckets by a hash of its key. A
+            merge of any size then shuffles only the changed keys, even if they are texts.
         sorted_by: The order of the rows in a folder, whose files are taken in the order of name.
         format: ``parquet``, or ``csv`` for a report that people open.
     """
@@ -67,12 +76,15 @@ class Table:
     split_by: str | None = None
     ranked_by: str | None = None
     combined_by: Transform | None = None
+    bucketed: bool = False
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.dated_by and self.split_by:
             raise ValueError(f"{self.name} can be split by a date or by a label, not by both")
+        if self.bucketed and (self.is_split or not self.key or self.format != "parquet"):
+            raise ValueError(f"{self.name} needs a key, Parquet and no split to be bucketed")
 
     @property
     def is_split(self) -> bool:
@@ -103,6 +115,12 @@ class TableFiles:
         """The folders of merges that have not been worked into ``folders`` yet, oldest first."""
         return self._journal.latest.get("layers", [])
 
+    @property
+    def buckets(self) -> int:
+        """How many buckets the rows outside layers are stored in; 0 if they are not."""
+        named = re.fullmatch(r"\S*-(\d+)-buckets", " ".join(self.folders))
+        return int(named[1]) if named else 0
+
     @property
     def marks(self) -> Marks:
         return self._journal.latest.get("marks", {})
@@ -164,9 +182,24 @@ class TableFiles:
         """The rows in ``folders``, by default in all but the layers."""
         return self.scan(self.folders if folders is None else folders).drop(*self._levels)
 
-    def write(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to new folders, which stay invisible until they are published."""
-        load = f"{LOAD}={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def read_in_buckets(self, count: int) -> DataFrame:
+        """Like ``read``, but ``dealt`` into buckets, which is free if they are stored that way."""
+        if self.buckets == count:
+            return read_buckets(self.root / self.folders[0], self.schema, count)
+        return dealt(self.read(), self.table.key, count)
+
+    def write_in_buckets(self, rows: DataFrame, count: int) -> list[str]:
+        """Like ``write``, for rows that have been ``dealt`` into buckets."""
+        load = f"{_new_load()}-{count}-buckets"
+        write_buckets(rows, self.root / load, count)
+        return [load]
+
+    def write(self, rows: DataFrame, finish: Transform = unchanged) -> list[str]:
+        """Write ``rows`` to new folders, which stay invisible until they are published.
+
+        ``finish`` is applied to them after their last shuffle.
+        """
+        load = _new_load()
         if PART in self._levels:
             rows = rows.withColumn(PART, self._part_name())
         if self.table.sorted_by:
@@ -174,7 +207,7 @@ class TableFiles:
         elif PART in self._levels:
             # Rebalancing gives files of a useful size and spreads a big part over many tasks.
             rows = rows.hint("rebalance", _PART_SLOTS, PART)
-        writer = rows.write.options(**WRITE_OPTIONS[self.table.format])
+        writer = finish(rows).write.options(**WRITE_OPTIONS[self.table.format])
         writer.save((self.root / load).uri, self.table.format, partitionBy=self._levels[1:])
         return self._folders_under(load)
 
@@ -214,5 +247,9 @@ class TableFiles:
         return [f"{load}/{name}" for name in (self.root / load).names() if name.startswith(PART)]
 
 
+def _new_load() -> str:
+    return f"{LOAD}={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from caremart.operators.joins import attach, unmatched
 from caremart.session import run_together
 from caremart.sinks.merging import current_rows, merged, settled_folders
-from caremart.sinks.table_files import Marks, Table, TableFiles
+from caremart.sinks.table_files import Marks, Table, TableFiles, Transform, unchanged
 from caremart.storage import Location, scratch_location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -75,9 +75,12 @@ class Warehouse:
         self.append(table, rows)
         return self.read(table)
 
-    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table's staging table by ``rows`` and return them as staged."""
-        return self._restaged(table, rows).read()
+    def stage(self, table: Table, rows: DataFrame, finish: Transform = unchanged) -> DataFrame:
+        """Replace the table's staging table by ``rows`` and return them as staged.
+
+        ``finish`` is applied in the stage that writes them, which is where to count them.
+        """
+        return self._restaged(table, rows, finish).read()
 
     def staged(self, table: Table) -> DataFrame:
         """The rows in the table's staging table, for a look at a load that has been paused."""
@@ -148,9 +151,9 @@ class Warehouse:
     def _staging(self, table: Table) -> TableFiles:
         return TableFiles(self.root, table, journal="_staging")
 
-    def _restaged(self, table: Table, rows: DataFrame) -> TableFiles:
-        staging = self._staging(table)
-        return staging.publish(rows.schema, staging.write(rows))
+    def _restaged(self, table: Table, rows: DataFrame, finish: Transform = unchanged) -> TableFiles:
+        staging, schema = self._staging(table), finish(rows).schema
+        return staging.publish(schema, staging.write(rows, finish))
 
 
 def _dated_within(table: Table, window: TimeWindow) -> Column:

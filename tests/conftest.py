@@ -62,3 +62,9 @@ def configure(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(configure):
+    """Every join shuffles as it would on large tables, and nothing is planned anew at run time."""
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

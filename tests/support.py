@@ -106,6 +106,13 @@ def workbook(folder, **sheets):
     return dict(folder=folder, content=content.getvalue())
 
 
+def drop_file(drop_dir, file_id, folder, file_name, landed_at, content):
+    """Put a file into a drop folder, under a receipt with its id and landing time."""
+    receipt = Path(drop_dir, folder, f"{landed_at:%Y%m%dT%H%M%S.%f}_{file_id}")
+    receipt.mkdir(parents=True)
+    (receipt / file_name).write_bytes(content)
+
+
 def sheet(folder, rows, upload_id=1, landed="2023-06-01", sheet_no=0, name="Hoja", file="A_1.xlsx"):
     """The ``sheet_rows`` of one sheet whose rows are given as lists of cells."""
     upload = dict(upload_id=upload_id, folder=folder, file_name=file, landed_at=at(landed))
@@ -133,6 +140,23 @@ def plan_of(rows):
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def measured(rows, metric):
+    """Run a plan, which must not be adaptive, and give each operator that has this metric."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    operators = [execution.executedPlan()]
+    for operator in operators:
+        children = operator.children()
+        operators += map(children.apply, range(children.size()))
+        if operator.metrics().contains(metric):
+            yield operator, operator.metrics().apply(metric).value()
+
+
+def shuffled_rows(rows):
+    """How many rows all the shuffles of a plan write."""
+    return sum(count for _, count in measured(rows, "shuffleRecordsWritten"))
+
+
 def specified_rows(job, source_dir, tables=SCHEMAS):
     """The column names and rows that DuckDB gets from the job's SQL."""
     connection = duckdb.connect()
