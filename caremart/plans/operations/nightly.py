@@ -16,6 +16,7 @@ from caremart.plans.clinical.events import (
     EVENT_FACT,
 )
 from caremart.sinks import Table, Warehouse
+from caremart.sinks.audit import LOAD_AUDIT, Figures, Tally, record_loads
 from caremart.sinks.journal import Journal
 from caremart.sources import Sources
 
@@ -38,14 +39,21 @@ class Load:
     left_out: tuple[str, ...] = ()
     has_copies: bool = False
 
-    def rows(self, sources: Sources, warehouse: Warehouse) -> DataFrame:
-        """What this step stages."""
+    def stage(self, sources: Sources, warehouse: Warehouse) -> Figures:
+        """Stage this step's rows, and tell from that one scan what was read and rejected."""
         rows = sources.table(self.source).drop(*self.left_out)
+        columns, copies, accepted = rows.columns, 1, F.lit(True)
         if self.has_copies:
-            rows = rows.distinct()
-        if self.parent is None:
-            return rows
-        return rows.join(warehouse.read(self.parent), list(self.parent.key), "left_semi")
+            rows, copies = rows.groupBy(*columns).count(), F.col("count")
+        if self.parent:
+            parents = warehouse.read(self.parent).select(*self.parent.key, accepted.alias("known"))
+            rows, accepted = rows.join(parents, list(self.parent.key), "left"), F.isnotnull("known")
+        dated_by = self.target.dated_by
+        tally = Tally(accepted, F.col(dated_by) if dated_by else F.lit(None), copies)
+        warehouse.stage(
+            self.target, rows, lambda last: tally.watch(last).where(accepted).drop("count", "known")
+        )
+        return tally.figures()
 
 
 LOADS = (
@@ -75,13 +83,37 @@ def nightly_warehouse_run(
     """Load people, encounters, events, formulations and dispensing lines in that order.
 
     ``night``, by default today, names the night's work: calling again with the same one resumes
-    it at the first load that has not finished.
+    it at the first load that has not finished. Each load leaves one row in ``load_audit``.
 
     Returns, per table, the rows stored and skipped, its key range and the run that finished it.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    finished = run_pending_loads(sources, warehouse, str(night or date.today()))
-    return stack(_summary(load, sources, warehouse, finished[load.target.name]) for load in LOADS)
+    night = str(night or date.today())
+    finished = run_pending_loads(sources, warehouse, night)
+    audit = warehouse.read(LOAD_AUDIT).where(F.col("load") == night)
+    stored = stack(_summary(load, warehouse, finished[load.target.name]) for load in LOADS)
+    skipped = F.col("rows_rejected").alias("skipped_rows")
+    return stored.join(audit, "feed").select(
+        "target", "stored_rows", skipped, "min_id", "max_id", "finished_in_run"
+    )
+
+
+def nightly_load_audit(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    night: date | str | None = None,
+) -> DataFrame:
+    """Finish the night's loads, and tell per source the rows read and rejected and its last day.
+
+    ``days_behind`` compares that day with the latest of any source, and so shows a feed that has
+    stalled. The figures were counted while loading; no source is read for them.
+    """
+    warehouse, night = Warehouse(spark, warehouse_dir), str(night or date.today())
+    run_pending_loads(Sources(spark, source_dir), warehouse, night)
+    audit = warehouse.read(LOAD_AUDIT).where(F.col("load") == night).drop("load")
+    latest = audit.select(F.max("data_date")).scalar()
+    return audit.withColumn("days_behind", F.datediff(latest, "data_date"))
 
 
 def run_pending_loads(
@@ -94,31 +126,30 @@ def run_pending_loads(
     look at what it would get.
     """
     progress = Journal(warehouse.root / "_nights" / night)
-    run_no, finished = progress.latest.get("run_no", 0) + 1, progress.latest.get("finished", {})
-    pending = [load for load in LOADS if load.target.name not in finished]
+    state = {"finished": {}, "figures": {}, **progress.latest}
+    state["run_no"] = state.get("run_no", 0) + 1
+    pending = [load for load in LOADS if load.target.name not in state["finished"]]
     sources.check(*[load.source for load in pending])
-    progress.append({"run_no": run_no, "finished": finished})
+    progress.append(state)
     for load in pending:
-        warehouse.stage(load.target, load.rows(sources, warehouse))
+        figures = load.stage(sources, warehouse)
         if load.target.name == pause_after_staging:
             break
         warehouse.merge_staged(load.target)
-        finished[load.target.name] = run_no
-        progress.append({"run_no": run_no, "finished": finished})
-    return finished
+        state["finished"][load.target.name] = state["run_no"]
+        state["figures"][load.source] = figures
+        progress.append(state)
+    record_loads(warehouse, [(feed, night, figures) for feed, figures in state["figures"].items()])
+    return state["finished"]
 
 
-def _summary(load: Load, sources: Sources, warehouse: Warehouse, run_no: int) -> DataFrame:
+def _summary(load: Load, warehouse: Warehouse, run_no: int) -> DataFrame:
     (key,) = load.target.key
-    source_rows = sources.table(load.source).select(F.count("*")).scalar()
-    stored = warehouse.read(load.target).agg(
-        F.count("*").alias("stored_rows"), F.min(key).alias("min_id"), F.max(key).alias("max_id")
-    )
-    return stored.select(
+    return warehouse.read(load.target).agg(
+        F.lit(load.source).alias("feed"),
         F.lit(load.target.name).alias("target"),
-        "stored_rows",
-        (source_rows - F.col("stored_rows")).alias("skipped_rows"),
-        "min_id",
-        "max_id",
+        F.count("*").alias("stored_rows"),
+        F.min(key).alias("min_id"),
+        F.max(key).alias("max_id"),
         F.lit(run_no).alias("finished_in_run"),
     )

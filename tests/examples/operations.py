@@ -121,4 +121,17 @@ EXAMPLES = [
         + [(0, 0, 0, 0, None, None, 0)] * TEXT_COLUMNS_OF_THE_OTHER_TABLES,
         dispensations=[dict(note="ñame"), dict(note="nan"), dict()],
     ),
+    example(
+        "nightly_load_audit",
+        "copies and orphans are rejected, and an orphan's date does not count",
+        "feed rows_read rows_rejected data_date days_behind",
+        [
+            ("people", 2, 0, None, None),
+            ("encounters", 1, 0, day("2023-05-01"), 9),
+            ("care_events", 2, 1, day("2023-05-10"), 0),
+            ("formulations", 1, 1, None, None),
+            ("dispensations", 2, 1, day("2023-05-10"), 0),
+        ],
+        **NIGHT | dict(encounters=[dict(started_at=at("2023-05-01"))]),
+    ),
 ]

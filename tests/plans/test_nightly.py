@@ -4,6 +4,7 @@ import pytest
 
 from caremart.plans.operations.nightly import LOADS, nightly_warehouse_run, run_pending_loads
 from caremart.sinks import Warehouse
+from caremart.sinks.audit import LOAD_AUDIT
 from caremart.sources.tables import SchemaDriftError, Sources
 from tests.support import bag
 
@@ -38,6 +39,9 @@ def test_a_failed_run_resumes_without_redoing_finished_loads(sources, warehouse,
     assert list(run_pending_loads(sources, warehouse, NIGHT).values()) == [1, 1, 1, 2, 2]
     assert [warehouse.folders(load.target) for load in LOADS[:3]] == folders
     assert [warehouse.read(load.target).count() for load in LOADS] == [1] * 5
+    assert bag(warehouse.read(LOAD_AUDIT).select("feed", "rows_read", "rows_rejected")) == bag(
+        zip([load.source for load in LOADS], [1, 1, 3, 2, 2], [0, 0, 2, 1, 1])
+    )
 
 
 def test_the_next_night_with_empty_sources_leaves_the_tables(
@@ -64,5 +68,6 @@ def test_a_paused_run_has_staged_its_table_but_not_merged_it(sources, warehouse)
 
 def test_a_plain_call_writes_each_table_once(spark, sources, warehouse, warehouse_dir):
     summary = nightly_warehouse_run(spark, sources.folder, warehouse_dir)
+    assert not [name for name in summary.inputFiles() if sources.folder in name]
     assert {row.finished_in_run for row in summary.collect()} == {1}
     assert not any(warehouse.superseded_folders(load.target) for load in LOADS)
