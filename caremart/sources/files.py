@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 FILE = ("file_id", "file_name", "landed_at")
 
 
-def file_text(encoding: str = "UTF-8") -> Column:
-    """A file's ``content`` as text. A byte-order mark is dropped and bad bytes never fail."""
+def decoded(content: Column, encoding: str = "UTF-8") -> Column:
+    """Bytes as text; bad bytes never fail."""
     if encoding != "UTF-8":
-        return F.decode("content", encoding)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
+        return F.decode(content, encoding)
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def file_text(encoding: str = "UTF-8") -> Column:
+    """A file's ``content`` as text, without a byte-order mark."""
+    text = decoded(F.col("content"), encoding)
     marked = text.startswith("\N{BYTE ORDER MARK}")
     return F.when(marked, F.substr(text, F.lit(2))).otherwise(text)
 

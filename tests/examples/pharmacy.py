@@ -188,4 +188,34 @@ EXAMPLES = [
             dict(drug_code=5, status="RE", requested_at=at("2023-01-02")),
         ],
     ),
+    example(
+        "prescription_fields_load",
+        "every leaf is a row, and a number is no prescription number",
+        "document_pos path parent_path prescription_no value_type value_text value_number",
+        [
+            (0, "$.prescripcion.NoPrescripcion", "$.prescripcion", "07", "string", "07", None),
+            (0, "$.a\\.b[0]", "$.a\\.b", "07", "object", None, None),
+            (1, "$.prescripcion.NoPrescripcion", "$.prescripcion", None, "number", None, 7.0),
+            (2, "$", None, None, "null", None, None),
+        ],
+        landed_files=[
+            landed(
+                "prescriptions",
+                """[{"prescripcion": {"NoPrescripcion": "07"}, "a.b": [{}]},
+                    {"prescripcion": {"NoPrescripcion": 7}}, null]""",
+            )
+        ],
+    ),
+    example(
+        "prescription_section_table",
+        "a member that nobody declared gets a typed column",
+        "document_pos positions Dosis Urgente",
+        [(0, [0], "1,5", None), (0, [2], None, True)],
+        landed_files=[
+            landed(
+                "prescriptions",
+                '[{"medicamentos": [{"Dosis": "1,5"}, null, {"Urgente": true}]}, {}, 3]',
+            )
+        ],
+    ),
 ]
