@@ -11,13 +11,25 @@ from caremart.operators.ranking import latest_where
 from caremart.plans.records import people_as
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.delimited import read_by_heading
+from caremart.sources.delimited import Dialect, Parsed, read_landed
 from caremart.sources.precedence import PRECEDENCE, precedence, prevailing
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 TOWNS = Table("dim_town", key=("town_code",), ranked_by=PRECEDENCE)
 DEPARTMENTS = Table("dim_department", key=("department_code",), ranked_by=PRECEDENCE)
 SKIPPED_TOWN_LINES = Table("rejected_town_line", key=("file_id", "line_no"))
+TOWN_FILES = Dialect(
+    dict(
+        town_code="cod_mpio",
+        town="nom_mpio",
+        department_code="cod_dpto",
+        department="nom_dpto",
+        area="area",
+    ),
+    separator=";",
+    encoding="ISO-8859-1",
+    required=("town_code",),
+)
 
 
 def town_dim_load(
@@ -28,21 +40,16 @@ def town_dim_load(
 ) -> DataFrame:
     """Load towns and their departments from the official Latin-1, semicolon-separated lists.
 
-    The latest file decides about a town. Lines with a wrong number of fields are kept in
-    ``rejected_town_line``.
+    The latest file decides about a town. Lines with a wrong number of fields or without a town
+    code are kept in ``rejected_town_line``.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = read_by_heading(
-        Sources(spark, source_dir).files("towns", landed),
-        separator=";",
-        encoding="ISO-8859-1",
-        town_code="cod_mpio",
-        town="nom_mpio",
-        department_code="cod_dpto",
-        department="nom_dpto",
-        area="area",
-    )
-    towns = lines.records.dropna(subset="town_code").select(
+    lines = read_landed(Sources(spark, source_dir).files("towns", landed), TOWN_FILES)
+    return store_towns(Warehouse(spark, warehouse_dir), lines)
+
+
+def store_towns(warehouse: Warehouse, lines: Parsed) -> DataFrame:
+    """Merge the lines of town files into both dimensions, and return that of the towns."""
+    towns = lines.records.select(
         "town_code",
         "file_id",
         F.lower("town").alias("town"),

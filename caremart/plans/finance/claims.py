@@ -9,7 +9,7 @@ from caremart.functions.cells import as_date, without_exponent
 from caremart.functions.text import non_empty
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.delimited import read_by_position
+from caremart.sources.delimited import Dialect, Parsed, read_landed
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 CLAIM_FIELDS = (
@@ -31,21 +31,26 @@ CLAIM_FIELDS = (
     "copay",
     "net",
 )
-CLAIMS = Table(
-    "fact_claim",
-    key=(
-        "invoice",
-        "provider_code",
-        "document_type",
-        "document_number",
-        "visit_date",
-        "procedure_code",
-        "purpose",
-        "diagnosis",
-        "diagnosis_type",
-    ),
-    dated_by="visit_date",
+CLAIM_FILES = Dialect(CLAIM_FIELDS)
+CLAIM = (
+    "invoice",
+    "provider_code",
+    "document_type",
+    "document_number",
+    "visit_date",
+    "procedure_code",
+    "purpose",
+    "diagnosis",
+    "diagnosis_type",
 )
+
+
+def _first_deliveries(claims: DataFrame) -> DataFrame:
+    first = F.min(F.struct("landed_at", "file_id")).alias("first")
+    return claims.groupBy(*CLAIM).agg(first).select(*CLAIM, "first.*")
+
+
+CLAIMS = Table("fact_claim", key=CLAIM, dated_by="visit_date", combined_by=_first_deliveries)
 REJECTED_CLAIM_LINES = Table("rejected_claim_line", key=("file_id", "line_no"))
 
 BRANCH_DIGITS = 2
@@ -62,7 +67,12 @@ def claim_files_load(
     Provider codes that a spreadsheet turned into '9,90018E+11' are written out again, and all lose
     their branch suffix. Lines with a wrong number of fields go to ``rejected_claim_line``.
     """
-    lines = read_by_position(Sources(spark, source_dir).files("claims", landed), CLAIM_FIELDS)
+    lines = read_landed(Sources(spark, source_dir).files("claims", landed), CLAIM_FILES)
+    return store_claims(Warehouse(spark, warehouse_dir), lines).select(*CLAIM)
+
+
+def store_claims(warehouse: Warehouse, lines: Parsed) -> DataFrame:
+    """Merge the lines of claim files, and return the fact with the file that first had each."""
     licence = without_exponent(F.col("provider_code"))
     claims = lines.records.withColumns(
         {
@@ -70,5 +80,5 @@ def claim_files_load(
             "visit_date": as_date("visit_date"),
         }
     )
-    loads = {CLAIMS: claims.select(*CLAIMS.key).distinct(), REJECTED_CLAIM_LINES: lines.rejected}
-    return Warehouse(spark, warehouse_dir).merge_all(loads)[CLAIMS]
+    loads = {CLAIMS: _first_deliveries(claims), REJECTED_CLAIM_LINES: lines.rejected}
+    return warehouse.merge_all(loads)[CLAIMS]

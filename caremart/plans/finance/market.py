@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_whole_number
@@ -11,7 +11,7 @@ from caremart.functions.text import before_first
 from caremart.operators.frames import stack
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
-from caremart.sources.delimited import read_by_heading
+from caremart.sources.delimited import Dialect, Parsed, read_landed
 from caremart.sources.files import file_named
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -21,6 +21,16 @@ POPULATIONS = {
     "mun": Table("fact_population_town", key=("file_id", "line_no")),
 }
 SKIPPED_POPULATION_LINES = Table("rejected_population_line", key=("file_id", "line_no"))
+SEGMENT_FILES = Dialect(
+    dict(
+        year="anio",
+        month="mes",
+        department="departamento",
+        town="municipio",
+        insurer="administradora",
+        insured="cantidad",
+    )
+)
 
 
 def population_segments_load(
@@ -34,27 +44,32 @@ def population_segments_load(
     Stray files in the folder are ignored by their name. Lines with a wrong number of fields go to
     ``rejected_population_line``.
     """
-    files = Sources(spark, source_dir).files("segments", landed)
-    lines = read_by_heading(
-        files.where(file_named(prefixes=[f"{level}_" for level in POPULATIONS], suffix=".csv")),
-        year="anio",
-        month="mes",
-        department="departamento",
-        town="municipio",
-        insurer="administradora",
-        insured="cantidad",
-    )
+    files = Sources(spark, source_dir).files("segments", landed).where(is_segment_file())
+    return store_populations(Warehouse(spark, warehouse_dir), read_landed(files, SEGMENT_FILES))
+
+
+def is_segment_file() -> Column:
+    """Whether ``file_name`` is that of a level's counts."""
+    return file_named(prefixes=[f"{level}_" for level in POPULATIONS], suffix=".csv")
+
+
+def counted_month() -> Column:
+    """The month that a line's count is for."""
+    return named_month(F.col("year"), F.col("month"))
+
+
+def store_populations(warehouse: Warehouse, lines: Parsed) -> DataFrame:
+    """Merge the lines of population files, and return the tables of all levels together."""
     counts = lines.records.select(
         "file_id",
         "line_no",
         before_first("file_name", "_").alias("level"),
-        named_month(F.col("year"), F.col("month")).alias("month"),
+        counted_month().alias("month"),
         "department",
         "town",
         "insurer",
         as_whole_number("insured").alias("insured"),
     )
     loads = {table: counts.where(F.col("level") == level) for level, table in POPULATIONS.items()}
-    warehouse = Warehouse(spark, warehouse_dir)
     stored = warehouse.merge_all({**loads, SKIPPED_POPULATION_LINES: lines.rejected})
     return stack(stored[table] for table in loads).drop("line_no")

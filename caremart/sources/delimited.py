@@ -1,56 +1,128 @@
-"""Reading landed delimited files, each of which may have its own heading line."""
+"""Reading delimited files, each of which may have its own heading line.
+
+``read_landed`` takes files that are stored whole in a table. ``scan_files`` takes files of any
+size where they lie. Both give the same lines.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at, cell_texts
 from caremart.operators.frames import with_computed_once
-from caremart.sources.files import FILE, file_text
+from caremart.sources.files import FILE, decoded, file_text
 from caremart.sources.headings import column_positions, heading_names
+from caremart.storage import materialize
+
+_REJECTION = ("line", "fields", "expected_fields", "reason")
+_SCHEME_AND_HOST = r"\A[^/:]+:(//[^/]*)?"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a feed writes its files. No field spans lines, and empty lines mean nothing.
+
+    Attributes:
+        columns: All columns in order, for files without a heading line. Else the wanted columns
+            with their headings, as ``column_positions`` finds them in each file's first line.
+        separator: What stands between fields.
+        encoding: UTF-8, or an encoding with one byte to a character.
+        required: Columns without which a line is rejected.
+    """
+
+    columns: Sequence[str] | Mapping[str, str]
+    separator: str = ","
+    encoding: str = "UTF-8"
+    required: tuple[str, ...] = ()
 
+    @property
+    def has_headings(self) -> bool:
+        return isinstance(self.columns, Mapping)
 
-class Parsed(NamedTuple):
-    """The ``records`` of some files, and the lines ``rejected`` for their number of fields."""
 
-    records: DataFrame
-    rejected: DataFrame
+@dataclass(frozen=True)
+class Parsed:
+    """The data ``lines`` of some files. Those that are rejected have a ``reason``."""
 
+    lines: DataFrame
 
-def read_by_position(
-    files: DataFrame, columns: Sequence[str], separator: str = ",", encoding: str = "UTF-8"
-) -> Parsed:
-    """Read files without a heading line whose lines have exactly the given columns."""
-    lines = _lines(files.select(*FILE, file_text(encoding).alias("text")), separator)
-    positions = {name: F.lit(position) for position, name in enumerate(columns)}
-    return _parsed(lines, F.lit(len(columns)), positions)
+    @property
+    def records(self) -> DataFrame:
+        """The accepted lines' file, ``line_no`` from 0, and columns as cleaned texts."""
+        return self.lines.where(F.isnull("reason")).drop(*_REJECTION)
 
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines as they were written."""
+        return self.lines.where(F.isnotnull("reason")).select(*FILE, "line_no", *_REJECTION)
 
-def read_by_heading(
-    files: DataFrame, separator: str = ",", encoding: str = "UTF-8", **headings: str
-) -> Parsed:
-    """Read files whose first line holds headings, as ``column_positions`` finds them.
 
-    The layout travels with the file's lines, so no join is needed.
+def read_landed(files: DataFrame, dialect: Dialect) -> Parsed:
+    """Read rows of ``landed_files``. A layout travels with its file's lines, without a join."""
+    text, heading = F.col("text"), F.lit(None)
+    if dialect.has_headings:
+        heading = F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
+        text = F.regexp_replace(text, r"\A((?:\r?\n)*+)[^\n]*", "$1")
+    texts = files.select(*FILE, file_text(dialect.encoding).alias("text"))
+    lines = _with_layout(texts, heading, dialect).select(
+        *FILE, "layout", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")
+    )
+    # Cutting a file into lines is cheap; parsing them is not, and one file may hold most of them.
+    return _parsed(lines.where(F.col("line") != "").repartition("file_id", "line_no"), dialect)
+
+
+def scan_files(listing: DataFrame, dialect: Dialect) -> Parsed:
+    """Read the files of a ``list_feed`` listing once, each in as many splits as its size needs.
+
+    Spark's CSV source takes one layout for all files and cannot tell a short line from blank
+    fields, so this uses the splittable line reader beneath it. The raw lines are stored as they
+    are read. One row per split then tells its file's headings and the number of its first line.
     """
-    first_line = F.regexp_extract("text", r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
-    laid_out = (
-        files.select(*FILE, file_text(encoding).alias("text"))
-        .withColumn("names", heading_names(split_fields(first_line, separator)))
-        .select(
-            *FILE,
-            F.size("names").alias("width"),
-            column_positions(F.col("names"), headings).alias("layout"),
-            F.regexp_replace("text", r"\A((?:\r?\n)*+)[^\n]*", "$1").alias("text"),
-        )
+    lines = materialize(raw_lines(listing, dialect.encoding))
+    filled = F.col("line") != ""
+    splits = lines.groupBy("uri", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("serial").alias("first_serial"),
+        F.min(F.when(filled, F.col("serial"))).alias("serial"),
+    )
+    of_file = Window.partitionBy("uri")
+    before = F.sum("lines").over(of_file.orderBy("split")) - F.col("lines")
+    splits = splits.withColumn("shift", before - F.col("first_serial"))
+    heading = F.struct(F.lit(-1).alias("line_no"), F.lit("").alias("line"))
+    if dialect.has_headings:
+        splits = materialize(splits).join(lines, ["uri", "split", "serial"])
+        opening = F.struct((F.col("serial") + F.col("shift")).alias("line_no"), "line")
+        heading = F.min(opening).over(of_file)
+    described = _with_layout(splits.withColumn("heading", heading), F.col("heading.line"), dialect)
+    of_splits = described.join(listing, "uri").select(
+        "uri", "split", "shift", "layout", F.col("heading.line_no").alias("heading_no"), *FILE
+    )
+    # Joined by split, so a file that holds most of the lines is no hot key.
+    numbered = lines.where(filled).join(materialize(of_splits), ["uri", "split"])
+    numbered = numbered.withColumn("line_no", F.col("serial") + F.col("shift"))
+    return _parsed(numbered.where(F.col("line_no") > F.col("heading_no")), dialect)
+
+
+def raw_lines(listing: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """Each ``line`` with its file's ``uri`` and the offset of its ``split``.
+
+    Within a split, ``serial`` goes up by one from line to line.
+    """
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in listing.select("path").collect()]
+    text = listing.sparkSession.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    line = decoded(F.col("value").cast("binary"), encoding)
+    return text.select(
+        F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.regexp_replace(line, r"\r\z", "").alias("line"),
     )
-    positions = {name: F.col("layout")[name] for name in headings}
-    return _parsed(_lines(laid_out, separator), F.col("width"), positions)
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -66,19 +138,34 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, mark))
 
 
-def _lines(texts: DataFrame, separator: str) -> DataFrame:
-    lines = texts.select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-    # Cutting a file into lines is cheap; parsing them is not, and one file may hold most of them.
-    filled = lines.drop("text").where(F.col("line") != "").repartition("file_id", "line_no")
-    return with_computed_once(filled, "cells", cell_texts(split_fields(F.col("line"), separator)))
-
-
-def _parsed(lines: DataFrame, width: Column, positions: dict[str, Column]) -> Parsed:
-    fields = F.size("cells")
-    values = [cell_at(position).alias(name) for name, position in positions.items()]
+def _with_layout(rows: DataFrame, heading_line: Column, dialect: Dialect) -> DataFrame:
+    """Add the ``layout``: the ``width`` of a line, and the ``positions`` of the columns."""
+    if dialect.has_headings:
+        headings = split_fields(heading_line, dialect.separator)
+        rows = rows.withColumn("names", heading_names(headings))
+        width, positions = F.size("names"), column_positions(F.col("names"), dialect.columns)
+    else:
+        width = F.lit(len(dialect.columns))
+        positions = F.struct(*[F.lit(at).alias(name) for at, name in enumerate(dialect.columns)])
+    return rows.withColumn("layout", F.struct(width.alias("width"), positions.alias("positions")))
+
+
+def _parsed(lines: DataFrame, dialect: Dialect) -> Parsed:
+    cells = cell_texts(split_fields(F.col("line"), dialect.separator))
+    values = {name: cell_at(F.col("layout.positions")[name]) for name in dialect.columns}
+    fields, width = F.size("cells"), F.col("layout.width")
+    reason = F.when(fields != width, "wrong number of fields")
+    for name in dialect.required:
+        reason = reason.when(values[name].isNull(), f"no {name}")
+    judged = with_computed_once(lines, "cells", cells).withColumn("reason", reason)
     return Parsed(
-        records=lines.where(fields == width).select(*FILE, "line_no", *values),
-        rejected=lines.where(fields != width).select(
-            *FILE, "line_no", "line", fields.alias("fields"), width.alias("expected_fields")
-        ),
+        judged.select(
+            *FILE,
+            F.col("line_no").cast("long"),
+            *[value.alias(name) for name, value in values.items()],
+            F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+            fields.alias("fields"),
+            width.alias("expected_fields"),
+            "reason",
+        )
     )

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -49,6 +52,23 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def files(self) -> Iterator[tuple[str, str, int]]:
+        """The address, escaped path and time of change in milliseconds of each file below this.
+
+        As in Spark's own scans, files and folders whose name starts with '.' or '_' are hidden.
+        """
+        file_system, path = self._hadoop()
+        folders = [path] if file_system.exists(path) else []
+        while folders:
+            for entry in file_system.listStatus(folders.pop()):
+                address = (found := entry.getPath()).toString()
+                if address.rpartition("/")[2].startswith((".", "_")):
+                    continue
+                if entry.isDirectory():
+                    folders.append(found)
+                else:
+                    yield address, found.toUri().getRawPath(), entry.getModificationTime()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that fits a glob; the others never leave the JVM."""
         file_system, glob = (self / pattern)._hadoop()
@@ -97,6 +117,14 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def arrow_path(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python code in a task reaches an address of Spark's."""
+    if ":" not in address.partition("/")[0]:
+        return fs.LocalFileSystem(), address
+    # Hadoop leaves addresses unescaped and calls the S3 scheme ``s3a``.
+    return fs.FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
     """A new folder in the shared space that ``spark.checkpoint.dir`` names.
 

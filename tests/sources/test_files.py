@@ -3,7 +3,7 @@
 import pytest
 
 from caremart.operators.frames import literal_table
-from caremart.sources.delimited import read_by_heading, read_by_position, split_fields
+from caremart.sources.delimited import Dialect, read_landed, split_fields
 from caremart.sources.html_tables import read_first_table
 from caremart.sources.json_arrays import read_json_arrays
 from caremart.sources.tables import SCHEMAS
@@ -33,7 +33,8 @@ def test_quotes_protect_separators(spark):
 
 
 def test_lines_with_another_width_are_set_aside(files):
-    parsed = read_by_position(files(b"1, a\r\n\r\n2\n3,\xff\n4,nan\n5,b,c", ""), ["n", "text"])
+    landed = files(b"1, a\r\n\r\n2\n3,\xff\n4,nan\n5,b,c", "")
+    parsed = read_landed(landed, Dialect(["n", "text"]))
     assert bag(parsed.records.select("n", "text")) == bag(
         [("1", "a"), ("3", "\N{REPLACEMENT CHARACTER}"), ("4", None)]
     )
@@ -45,7 +46,7 @@ def test_lines_with_another_width_are_set_aside(files):
 def test_each_file_has_its_own_headings(files):
     marked = "\N{BYTE ORDER MARK}Año,Mes\r\n2023,5"
     landed = files(marked, "\n\nMES,Otro,AÑO\n6,x,2024\n7", "Mes", "")
-    parsed = read_by_heading(landed, year="anio", month="mes", absent="dia")
+    parsed = read_landed(landed, Dialect(dict(year="anio", month="mes", absent="dia")))
     assert bag(parsed.records.select("year", "month", "absent")) == bag(
         [("2023", "5", None), ("2024", "6", None)]
     )
@@ -54,7 +55,7 @@ def test_each_file_has_its_own_headings(files):
 
 def test_latin_1_with_semicolons(files):
     landed = files("Área;x\nPEÑA,1;".encode("latin-1"))
-    parsed = read_by_heading(landed, separator=";", encoding="ISO-8859-1", area="area")
+    parsed = read_landed(landed, Dialect(dict(area="area"), ";", "ISO-8859-1"))
     assert bag(parsed.records.select("area")) == bag([("PEÑA,1",)])
 
 
