@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\r\n"
 # What missing values turn into when a spreadsheet tool saves them as text.
 NULL_SENTINELS = ("None", "nan", "NAN", "NaT")
+# The punctuation that separates the words of a heading.
+_BREAKS = "$@&/.:-"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -128,10 +131,17 @@ def without_accents(text: Column) -> Column:
 
 def snake_name(heading: Column) -> Column:
     """A column name for a heading: 'Núm. Identificación' gives 'num_identificacion'."""
-    words = collapsed(F.regexp_replace(ascii_spelling(F.lower(heading)), "[$@&/.:-]", " "))
+    words = collapsed(F.regexp_replace(ascii_spelling(F.lower(heading)), f"[{_BREAKS}]", " "))
     return F.translate(words, " ", "_")
 
 
+def snake_name_of(heading: str) -> str:
+    """``snake_name`` for a reader that has to choose columns before Spark sees them."""
+    folded = unicodedata.normalize("NFKD", heading.lower().replace("ñ", "ni"))
+    plain = folded.encode("ascii", "ignore").decode()
+    return "_".join(re.findall(f"[^{WHITE_SPACE}{_BREAKS}]+", plain))
+
+
 def camel_name(snake: Column) -> Column:
     """'fecha_de_retiro' gives 'fechaDeRetiro'."""
     parts = F.transform(

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_identifier, as_number
 from caremart.functions.text import camel_name
-from caremart.plans.operations.workbook_files import merge_prevailing, uploaded_sheets
+from caremart.plans.operations.workbook_files import WorkbookFeed
 from caremart.sinks import Table, Warehouse
 from caremart.sinks.table_files import FOLDER_COLUMNS
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE
-from caremart.sources.workbooks import cell_under
+from caremart.sources.workbooks import Sheets, cell_under
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
-HOME_PRICES = Table("dim_home_price", key=("procedure_code", "activity"), ranked_by=PRECEDENCE)
+HOME_PRICES = Table(
+    "dim_home_price", key=("procedure_code", "activity"), ranked_by=PRECEDENCE, bucketed=True
+)
 
 # The sheet's name, as the workbooks misspell it.
 PRICE_SHEET = "DOMICIALIARIA"
@@ -39,14 +43,24 @@ def home_price_list_load(
     sheet are listed in ``rejected_workbook_file``.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    sheets = uploaded_sheets(sources, warehouse, "home_prices", landed, PRICE_SHEET)
+    return price_workbooks(drop).load(sources, warehouse, landed).select(*PRICE_COLUMNS)
+
+
+def price_workbooks(drop: str | None = SURCHARGES) -> WorkbookFeed:
+    """The price lists, without the further columns whose normalised heading matches ``drop``."""
+    columns = drop and f"{_CODE}|{_ACTIVITY}|{_PRICE}|(?!.*(?:{drop})).*"
+    prices = partial(_prices, drop=drop)
+    return WorkbookFeed("home_prices", HOME_PRICES, "price", prices, columns, PRICE_SHEET)
+
+
+def _prices(sheets: Sheets, drop: str | None) -> DataFrame:
     reserved = [*PRICE_COLUMNS, "upload_id", PRECEDENCE, *FOLDER_COLUMNS]
     further = [
         cell_under(heading).alias(column)
         for heading, column in sheets.column_names(reserved, drop, camel_name).items()
         if heading not in (_CODE, _ACTIVITY, _PRICE)
     ]
-    prices = sheets.with_headings().select(
+    return sheets.with_headings().select(
         "upload_id",
         "row_no",
         as_identifier(cell_under(_CODE)).alias("procedure_code"),
@@ -55,4 +69,3 @@ def home_price_list_load(
         *further,
         PRECEDENCE,
     )
-    return merge_prevailing(warehouse, HOME_PRICES, prices).select(*PRICE_COLUMNS)

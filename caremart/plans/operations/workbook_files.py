@@ -2,20 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_text
+from caremart.operators.frames import stack
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE, prevailing
+from caremart.sources.tables import SHEET_ROWS
 from caremart.sources.workbooks import Sheets
-from caremart.sources.xlsx import read_workbooks
+from caremart.sources.xlsx import NO_SHEET, Choice, intact_rows, read_workbooks
 from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
-SHEET_ROWS = Table("sheet_rows", key=("upload_id", "sheet_no", "row_no"), split_by="folder")
 REJECTED_WORKBOOKS = Table("rejected_workbook_file", key=("file_id",))
+UPLOAD = ("folder", "file_name", "landed_at")
+
+
+@dataclass(frozen=True)
+class WorkbookFeed:
+    """Workbooks that each state a figure for some keys, and so correct earlier ones.
+
+    Attributes:
+        folder: The feed's name.
+        table: Where each key's prevailing row is kept.
+        figure: The column that holds the figure.
+        typed_rows: Turns sheets into rows for the table, with ``upload_id`` and ``precedence``.
+        columns: A regular expression for the normalised headings that ``typed_rows`` needs.
+        sheet: The position or exact name of the sheet with the data.
+    """
+
+    folder: str
+    table: Table
+    figure: str
+    typed_rows: Callable[[Sheets], DataFrame]
+    columns: str | None = None
+    sheet: int | str = 0
+
+    def load(self, sources: Sources, warehouse: Warehouse, landed: TimeWindow) -> DataFrame:
+        """Merge the uploads within the window, and return the table's rows afterwards."""
+        sheets = uploaded_sheets(sources, warehouse, self.folder, landed, self.sheet)
+        return merge_prevailing(warehouse, self.table, self.typed_rows(sheets))
 
 
 def workbook_file_ingest(
@@ -26,17 +57,15 @@ def workbook_file_ingest(
 ) -> DataFrame:
     """Store every row of the binary workbooks, and list the stored cells that are not blank.
 
-    The rows have the shape of the ``sheet_rows`` source, so ``Sheets`` reads them like any upload.
-    A file that is stored already is not opened again. Unreadable files are listed in
-    ``rejected_workbook_file`` and fail nothing.
+    Any workbook load whose source folder is this warehouse takes the rows for uploads, so let the
+    warehouse be the source folder itself to feed them all. A file that is stored already is not
+    opened again. Unreadable files are listed in ``rejected_workbook_file`` and fail nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     files = Sources(spark, source_dir).table("workbook_files").where(landed.holds("landed_at"))
     if warehouse.exists(SHEET_ROWS):
-        stored = warehouse.read(SHEET_ROWS).where(landed.holds("landed_at"))
-        known = materialize(stored.select(F.col("upload_id").alias("file_id")).distinct())
-        files = files.join(known, "file_id", "left_anti")
-    warehouse.append(SHEET_ROWS, _readable_rows(warehouse, files))
+        files = _not_among(files, warehouse.read(SHEET_ROWS).where(landed.holds("landed_at")))
+    warehouse.append(SHEET_ROWS, _accepted(warehouse, materialize(read_workbooks(files))))
     cells = warehouse.read(SHEET_ROWS).select(
         F.col("upload_id").alias("file_id"), "*", F.posexplode("cells").alias("cell_no", "cell")
     )
@@ -49,10 +78,17 @@ def uploaded_sheets(
 ) -> Sheets:
     """One sheet, by position or exact name, of each of a feed's workbooks.
 
-    The files that are unreadable or lack that sheet are listed in ``rejected_workbook_file``.
+    They may have been landed as rows, kept as binary files, or both. The files that are unreadable
+    or lack that sheet are listed in ``rejected_workbook_file``.
     """
-    rows = _readable_rows(warehouse, sources.workbooks(feed, landed), sheet)
-    return Sheets(rows).only(sheet)
+    parts = [sources.uploads(feed, landed)] if sources.has("sheet_rows") else []
+    if sources.has("workbook_files") or not parts:
+        files = sources.workbooks(feed, landed)
+        unopened = _not_among(files, *parts) if parts else files
+        parts.append(materialize(read_workbooks(unopened, Choice([sheet]))))
+    else:
+        parts[0] = parts[0].withColumn("problem", F.lit(None).cast("string"))
+    return Sheets(_accepted(warehouse, stack(parts), sheet)).only(sheet)
 
 
 def merge_prevailing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -61,16 +97,20 @@ def merge_prevailing(warehouse: Warehouse, table: Table, rows: DataFrame) -> Dat
     return warehouse.merge(table, warehouse.with_stored_columns(table, latest)).drop(PRECEDENCE)
 
 
-def _readable_rows(
-    warehouse: Warehouse, files: DataFrame, required_sheet: int | str | None = None
+def _not_among(files: DataFrame, rows: DataFrame) -> DataFrame:
+    known = materialize(rows.select(F.col("upload_id").alias("file_id")).distinct())
+    return files.join(known, "file_id", "left_anti")
+
+
+def _accepted(
+    warehouse: Warehouse, rows: DataFrame, required_sheet: int | str | None = None
 ) -> DataFrame:
-    """Open each file once, and report those that give nothing."""
-    rows = materialize(read_workbooks(files))
+    """The rows of the intact files, once those that give nothing have been reported."""
     problem = F.max("problem")
     if required_sheet is not None:
         lacks_it = ~F.bool_or(Sheets.is_sheet(required_sheet))
-        problem = F.coalesce(problem, F.when(lacks_it, f"has no sheet {required_sheet!r}"))
-    uploads = rows.groupBy(F.col("upload_id").alias("file_id"), "folder", "file_name", "landed_at")
+        problem = F.coalesce(problem, F.when(lacks_it, f"{NO_SHEET} {required_sheet!r}"))
+    uploads = rows.groupBy(F.col("upload_id").alias("file_id"), *UPLOAD)
     rejected = uploads.agg(problem.alias("problem")).dropna(subset="problem")
     warehouse.merge(REJECTED_WORKBOOKS, rejected)
-    return rows.where(F.isnull("problem")).drop("problem")
+    return intact_rows(rows)

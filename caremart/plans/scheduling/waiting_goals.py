@@ -8,17 +8,36 @@ from pyspark.sql import functions as F
 from caremart.functions.cells import as_identifier, as_number
 from caremart.functions.dates import month_of
 from caremart.functions.text import trimmed
-from caremart.plans.operations.workbook_files import merge_prevailing, uploaded_sheets
+from caremart.plans.operations.workbook_files import WorkbookFeed
 from caremart.plans.scheduling.appointments import appointment_fact_load
 from caremart.session import run_together
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 AGREEMENT = ("client", "procedure_code")
-WAITING_GOALS = Table("dim_waiting_goal", key=AGREEMENT, ranked_by=PRECEDENCE)
+WAITING_GOALS = Table("dim_waiting_goal", key=AGREEMENT, ranked_by=PRECEDENCE, bucketed=True)
 GOAL_COMPLIANCE = Table("waiting_goal_compliance")
+_HEADINGS = dict(client="cliente", code="cups", name="procedimiento", goal="meta")
+
+
+def _goals(sheets: Sheets) -> DataFrame:
+    return sheets.by_heading(**_HEADINGS).select(
+        "upload_id",
+        "row_no",
+        F.upper("client").alias("client"),
+        F.upper(as_identifier("code")).alias("procedure_code"),
+        F.col("name").alias("procedure_name"),
+        as_number("goal").alias("goal_days"),
+        PRECEDENCE,
+    )
+
+
+GOAL_WORKBOOKS = WorkbookFeed(
+    "waiting_goals", WAITING_GOALS, "goal_days", _goals, "|".join(_HEADINGS.values())
+)
 
 
 def waiting_goal_load(
@@ -31,19 +50,7 @@ def waiting_goal_load(
 
     A later upload replaces a goal, even by a blank, and leaves those it does not mention.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    sheets = uploaded_sheets(sources, warehouse, "waiting_goals", landed)
-    rows = sheets.by_heading(client="cliente", code="cups", name="procedimiento", goal="meta")
-    goals = rows.select(
-        "upload_id",
-        "row_no",
-        F.upper("client").alias("client"),
-        F.upper(as_identifier("code")).alias("procedure_code"),
-        F.col("name").alias("procedure_name"),
-        as_number("goal").alias("goal_days"),
-        PRECEDENCE,
-    )
-    return merge_prevailing(warehouse, WAITING_GOALS, goals)
+    return GOAL_WORKBOOKS.load(Sources(spark, source_dir), Warehouse(spark, warehouse_dir), landed)
 
 
 def waiting_goal_compliance(

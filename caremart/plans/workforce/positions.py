@@ -6,13 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import as_date, as_number
-from caremart.plans.operations.workbook_files import merge_prevailing, uploaded_sheets
+from caremart.plans.operations.workbook_files import WorkbookFeed
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.sources.precedence import PRECEDENCE
+from caremart.sources.workbooks import Sheets
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
-APPROVED_POSITIONS = Table("fact_approved_position", key=("unit", "role"), ranked_by=PRECEDENCE)
+APPROVED_POSITIONS = Table(
+    "fact_approved_position", key=("unit", "role"), ranked_by=PRECEDENCE, bucketed=True
+)
+_HEADINGS = dict(
+    unit="unidad|area",
+    role="cargo",
+    positions="plazas_aprobadas",
+    approved="fecha_de_aprobacion",
+    remark="observaciones",
+)
+
+
+def _positions(sheets: Sheets) -> DataFrame:
+    return sheets.by_heading(**_HEADINGS).select(
+        "upload_id",
+        "row_no",
+        F.upper("unit").alias("unit"),
+        F.upper("role").alias("role"),
+        as_number("positions").alias("positions"),
+        as_date("approved").alias("approved_on"),
+        "remark",
+        PRECEDENCE,
+    )
+
+
+POSITION_WORKBOOKS = WorkbookFeed(
+    "approved_positions", APPROVED_POSITIONS, "positions", _positions, "|".join(_HEADINGS.values())
+)
 
 
 def approved_positions_load(
@@ -26,21 +54,4 @@ def approved_positions_load(
     An upload states the whole figure, so it replaces an earlier one instead of adding to it.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    rows = uploaded_sheets(sources, warehouse, "approved_positions", landed).by_heading(
-        unit="unidad|area",
-        role="cargo",
-        positions="plazas_aprobadas",
-        approved="fecha_de_aprobacion",
-        remark="observaciones",
-    )
-    positions = rows.select(
-        "upload_id",
-        "row_no",
-        F.upper("unit").alias("unit"),
-        F.upper("role").alias("role"),
-        as_number("positions").alias("positions"),
-        as_date("approved").alias("approved_on"),
-        "remark",
-        PRECEDENCE,
-    )
-    return merge_prevailing(warehouse, APPROVED_POSITIONS, positions)
+    return POSITION_WORKBOOKS.load(sources, warehouse, landed)

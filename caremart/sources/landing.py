@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import stack
+from caremart.sources.drops import file_identity
 from caremart.sources.tables import Sources
-from caremart.sources.xlsx import read_workbooks
+from caremart.sources.xlsx import intact_rows, read_workbooks
 from caremart.storage import Location, materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -27,9 +28,9 @@ def land(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HISTORY) ->
     workbooks = _not_yet_in(sources, "sheet_rows", "upload_id", files.where(is_workbook))
     _append(sources, "landed_files", plain_files)
     rows = materialize(read_workbooks(workbooks))
-    readable = F.col("problem").isNull()
-    _append(sources, "sheet_rows", rows.where(readable).drop("problem"))
-    problems = [rows.where(~readable), strays.withColumn("problem", F.lit("belongs to no feed"))]
+    _append(sources, "sheet_rows", intact_rows(rows))
+    broken = rows.dropna(subset="problem")
+    problems = [broken, strays.withColumn("problem", F.lit("belongs to no feed"))]
     return stack(found.select("folder", "file_name", "problem") for found in problems)
 
 
@@ -40,13 +41,10 @@ def dropped_files(sources: Sources, drop_dir: str, modified: TimeWindow = ALL_HI
     found = reader.load(str(drop_dir)).where(modified.holds("modificationTime"))
     root = Location(sources.spark, str(drop_dir)).qualified().rstrip("/")
     path = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
-    return found.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("file_id"),
-        F.when(F.size(path) > 1, path[0]).alias("folder"),
-        F.element_at(path, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
+    described = file_identity(F.col("path"), F.col("modificationTime"))
+    described["folder"] = F.when(F.size(path) > 1, path[0])
+    files = found.withColumns(described)
+    return files.select("file_id", "folder", "file_name", "landed_at", "content")
 
 
 def _not_yet_in(sources: Sources, table: str, id_column: str, files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import restriction_to
+from caremart.sinks import Table, Warehouse
 from caremart.storage import Location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -67,6 +68,8 @@ SCHEMAS = {
     "workbook_files": """
         file_id bigint, folder string, file_name string, landed_at timestamp_ntz, content binary""",
 }
+# Where the rows of ingested binary workbooks are kept. They count as part of ``sheet_rows``.
+SHEET_ROWS = Table("sheet_rows", key=("upload_id", "sheet_no", "row_no"), split_by="folder")
 # A stream takes history in batches of this size, and overlooks no file for being old.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(16 << 30), "maxFileAge": "36500d"}
 
@@ -89,7 +92,7 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.uri(name))
+        rows = self._read(name)
         for restrict in (restrict for table, restrict in self.restrictions if table == name):
             rows = restrict(rows).select(*rows.columns)
         return rows
@@ -102,13 +105,21 @@ class Sources:
         """
         if window == ALL_HISTORY:
             return self
-        restrict = restriction_to(wanted, key)
+        return self.restricted(restriction_to(wanted, key), *tables)
+
+    def restricted(self, restrict: Callable[[DataFrame], DataFrame], *tables: str) -> Sources:
+        """These sources with only the rows of ``tables`` that ``restrict`` keeps."""
         added = tuple((table, restrict) for table in tables)
         return replace(self, restrictions=self.restrictions + added)
 
     def has(self, name: str) -> bool:
         """Whether the table ``name`` is there, for those that not every site keeps."""
-        return Location(self.spark, self.uri(name)).exists()
+        return Location(self.spark, self.uri(name)).exists() or self._is_ingested(name)
+
+    def create_views(self) -> None:
+        """Make each table that is there a temporary view of its name, for SQL."""
+        for name in filter(self.has, SCHEMAS):
+            self.table(name).createOrReplaceTempView(name)
 
     def stream(self, name: str) -> DataFrame:
         """The rows of a table's files, and of those it gains later, as a stream."""
@@ -156,5 +167,16 @@ class Sources:
         if problems:
             raise SchemaDriftError("; ".join(problems))
 
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[name])
+        if not self._is_ingested(name):
+            return reader.parquet(self.uri(name))
+        landed = [self.uri(name)] if Location(self.spark, self.uri(name)).exists() else []
+        ingested = Warehouse(self.spark, self.folder).read(SHEET_ROWS)
+        return reader.parquet(*landed).unionByName(ingested)
+
+    def _is_ingested(self, name: str) -> bool:
+        return name == SHEET_ROWS.name and Warehouse(self.spark, self.folder).exists(SHEET_ROWS)
+
     def _feed(self, name: str, folder: str, landed: TimeWindow) -> DataFrame:
         return self.table(name).where((F.col("folder") == folder) & landed.holds("landed_at"))

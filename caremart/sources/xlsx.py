@@ -1,4 +1,8 @@
-"""Taking .xlsx workbooks apart into raw rows, each workbook within one task."""
+"""Taking .xlsx workbooks apart into raw rows, as a stream and only as far as they are wanted.
+
+Cells keep their stored text: formulas give their last result and dates their serial number. Flags
+read 'True' or 'False', and errors are blank. A sheet without rows gives one empty row.
+"""
 
 from __future__ import annotations
 
@@ -6,107 +10,201 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import BinaryIO
+from urllib.parse import unquote
+from xml.etree.ElementTree import Element, ParseError, iterparse, parse
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caremart.functions.text import NULL_SENTINELS, WHITE_SPACE, snake_name_of
+from caremart.operators.frames import MAX_COLUMNS
 from caremart.shipping import ship_package
 from caremart.sources.tables import SCHEMAS
+from caremart.storage import materialize
 
-_BATCH_ROWS = 10_000
+NO_SHEET = "has no sheet"
+MAX_ROWS = 1 << 20
 # An encrypted archive, or one compressed in an unknown way, raises a ``RuntimeError``.
-_UNREADABLE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, RuntimeError)
+UNREADABLE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, RuntimeError)
+
+_BATCH_ROWS = 10_000
 # How a workbook writes a character that XML cannot hold, such as a carriage return.
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """The rows of landed .xlsx files, shaped like ``sheet_rows`` plus a ``problem`` column.
+@dataclass(frozen=True)
+class Choice:
+    """What is wanted of each workbook; by default everything.
+
+    Cells of other columns are left blank, and all keep their positions. A row that is blank in the
+    wanted columns keeps its other cells, so that it still counts as filled.
 
-    Cells keep their stored text: formulas give their last result and dates their serial number.
-    Flags read 'True' or 'False', and errors are blank. A sheet without rows gives one empty row. A
-    file that cannot be read gives a single row, whose ``problem`` says why.
+    Attributes:
+        sheets: Positions from 0, or exact names. No other sheet is even unpacked.
+        columns: A regular expression that the normalised heading of a wanted column fits whole.
+        heading_row: The row of the headings. It and the rows above it are given whole.
+    """
+
+    sheets: Sequence[int | str] | None = None
+    columns: str | None = None
+    heading_row: int = 0
+
+
+class Workbook:
+    """An open workbook. Its parts are found through its relationships, in any letter case."""
+
+    def __init__(self, file: BinaryIO):
+        self._archive = ZipFile(file)
+        self._members = {name.lower(): name for name in self._archive.namelist()}
+        main = self._target(self._links(""), "officeDocument") or "xl/workbook.xml"
+        links = self._links(main)
+        self._strings = self._target(links, "sharedStrings") or "xl/sharedstrings.xml"
+        tabs = parse(self._open(main)).findall("{*}sheets/{*}sheet")
+        self.names = [tab.attrib["name"] for tab in tabs]
+        self._parts = [links[_link_of(tab)][1] for tab in tabs]
+        if missing := set(self._parts) - set(self._members):
+            raise LookupError(f"{min(missing)} is missing")
+
+    def chosen(self, choice: Choice) -> list[int]:
+        """The positions of the wanted sheets, in the order of their tabs."""
+        wanted = self.names if choice.sheets is None else choice.sheets
+        return [at for at, name in enumerate(self.names) if at in wanted or name in wanted]
+
+    def rows(self, sheet_no: int, choice: Choice) -> Iterator[dict]:
+        """The rows of one sheet, of which only one is held at a time."""
+        sheet = dict(sheet_no=sheet_no, sheet_name=self.names[sheet_no])
+        row_no, wanted = -1, range(MAX_COLUMNS)
+        for row in self._elements(self._parts[sheet_no], "row"):
+            if not 0 <= (row_no := int(row.get("r", row_no + 2)) - 1) < MAX_ROWS:
+                raise ValueError(f"there is no row {row_no + 1}")
+            cells = self._cells(row, wanted)
+            if choice.columns and all(map(_is_blank, cells)):
+                cells = self._cells(row, range(MAX_COLUMNS))
+            if choice.columns and row_no == choice.heading_row:
+                names = (snake_name_of(cell or "") for cell in cells)
+                wanted = {at for at, name in enumerate(names) if re.fullmatch(choice.columns, name)}
+            yield dict(sheet, row_no=row_no, cells=cells)
+        if row_no < 0:
+            yield dict(sheet, row_no=0, cells=[])
+
+    @cached_property
+    def _shared(self) -> dict[int, str]:
+        strings = self._elements(self._strings, "si") if self._strings in self._members else ()
+        return dict(enumerate(map(_text, strings)))
+
+    def _cells(self, row: Element, wanted: Container[int]) -> list[str | None]:
+        """Empty cells are not stored, so each cell's address says where it belongs."""
+        cells: list[str | None] = []
+        for cell in row.iterfind("{*}c"):
+            cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
+            cells.append(self._value(cell) if len(cells) in wanted else None)
+        return cells
+
+    def _value(self, cell: Element) -> str | None:
+        if (inline := cell.find("{*}is")) is not None:
+            return _text(inline)
+        kind, stored = cell.get("t"), cell.findtext("{*}v")
+        if not stored or kind == "e":
+            return None
+        if kind == "b":
+            return str(stored.strip() in ("1", "true"))
+        return self._shared[int(stored)] if kind == "s" else _unescaped(stored)
+
+    def _elements(self, part: str, tag: str) -> Iterator[Element]:
+        for _, element in iterparse(self._open(part)):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+    def _links(self, part: str) -> dict[str, tuple[str, str]]:
+        """The kind and the target of each relationship of a part, by its id."""
+        folder, name = posixpath.split(part)
+        if (listing := posixpath.join(folder, "_rels", f"{name}.rels")) not in self._members:
+            return {}
+        links = {}
+        for link in parse(self._open(listing)).getroot():
+            target = posixpath.normpath(posixpath.join(folder, unquote(link.attrib["Target"])))
+            kind = link.get("Type", "").rpartition("/")[2]
+            links[link.attrib["Id"]] = kind, target.lstrip("/").lower()
+        return links
+
+    @staticmethod
+    def _target(links: dict[str, tuple[str, str]], wanted: str) -> str | None:
+        return next((target for kind, target in links.values() if kind == wanted), None)
+
+    def _open(self, part: str) -> BinaryIO:
+        return self._archive.open(self._members[part])
+
+
+def workbook_rows(file: BinaryIO, choice: Choice) -> Iterator[dict]:
+    """The wanted rows, and a last one with a ``problem`` if the file is broken or has none."""
+    try:
+        workbook = Workbook(file)
+        if not (chosen := workbook.chosen(choice)):
+            yield {"problem": " ".join([NO_SHEET, *map(repr, choice.sheets or ())])}
+        for sheet_no in chosen:
+            yield from workbook.rows(sheet_no, choice)
+    except UNREADABLE as error:
+        yield {"problem": repr(error)}
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a bounded length; a column that a row lacks is null."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
+def read_workbooks(files: DataFrame, choice: Choice = Choice()) -> DataFrame:
+    """The rows of stored .xlsx files, shaped like ``sheet_rows`` plus a ``problem`` column.
+
+    A file may prove broken after some of its rows, so pass the result through ``intact_rows``.
     """
     ship_package(files.sparkSession)
     schema = StructType.fromDDL(f"{SCHEMAS['sheet_rows']}, problem string")
     arrow_schema = to_arrow_schema(schema)
 
-    def in_batches(upload: dict, content: bytes) -> list[pa.RecordBatch]:
-        """Nothing is passed on before the whole workbook has proved readable."""
-        try:
-            rows = (upload | row for row in _rows(ZipFile(io.BytesIO(content))))
-            chunks = iter(lambda: list(islice(rows, _BATCH_ROWS)), [])
-            return [pa.RecordBatch.from_pylist(chunk, arrow_schema) for chunk in chunks]
-        except _UNREADABLE as error:
-            return [pa.RecordBatch.from_pylist([upload | {"problem": repr(error)}], arrow_schema)]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for upload in batch.to_pylist():
-                yield from in_batches(upload, upload.pop("content"))
-
-    return files.withColumnRenamed("file_id", "upload_id").mapInArrow(read, schema)
-
-
-def _rows(workbook: ZipFile) -> Iterator[dict]:
-    shared = _shared_strings(workbook)
-    for sheet_no, (sheet_name, part) in enumerate(_sheets(workbook)):
-        row_no = -1
-        for _, element in iterparse(workbook.open(part)):
-            if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 2)) - 1
-                cells = _cells(element, shared)
-                yield dict(sheet_no=sheet_no, sheet_name=sheet_name, row_no=row_no, cells=cells)
-                element.clear()
-        if row_no < 0:
-            yield dict(sheet_no=sheet_no, sheet_name=sheet_name, row_no=0, cells=[])
-
+                content = io.BytesIO(upload.pop("content"))
+                yield from (upload | row for row in workbook_rows(content, choice))
 
-def _sheets(workbook: ZipFile) -> Iterator[tuple[str, str]]:
-    """The name and the archive member of each sheet, in the order of their tabs."""
-    links = fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
-    for sheet in fromstring(workbook.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
-        (link,) = [value for name, value in sheet.attrib.items() if name.endswith("}id")]
-        yield sheet.attrib["name"], posixpath.join("xl", targets[link]).lstrip("/")
+    uploads = files.withColumnRenamed("file_id", "upload_id")
+    return uploads.mapInArrow(lambda batches: in_batches(rows(batches), arrow_schema), schema)
 
 
-def _shared_strings(workbook: ZipFile) -> list[str]:
-    part = "xl/sharedStrings.xml"
-    return list(map(_text, fromstring(workbook.read(part)))) if part in workbook.namelist() else []
+def intact_rows(rows: DataFrame) -> DataFrame:
+    """The stored rows of the uploads that have no ``problem``."""
+    broken = rows.where(F.isnotnull("problem")).select("upload_id").distinct()
+    return rows.join(materialize(broken), "upload_id", "left_anti").drop("problem")
 
 
-def _cells(row: Element, shared: list[str]) -> list[str | None]:
-    """Empty cells are not stored, so each cell's address says where it belongs."""
-    cells: list[str | None] = []
-    for cell in row.iterfind("{*}c"):
-        cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
-        cells.append(_value(cell, shared))
-    return cells
+def _link_of(tab: Element) -> str:
+    (link,) = [value for name, value in tab.attrib.items() if name.endswith("}id")]
+    return link
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
-    if (inline := cell.find("{*}is")) is not None:
-        return _text(inline)
-    kind, stored = cell.get("t"), cell.findtext("{*}v")
-    if not stored or kind == "e":
-        return None
-    if kind == "b":
-        return str(stored.strip() in ("1", "true"))
-    return shared[int(stored)] if kind == "s" else _unescaped(stored)
+def _is_blank(cell: str | None) -> bool:
+    return (cell or "").strip(WHITE_SPACE) in ("", *NULL_SENTINELS)
 
 
 def _column_number(address: str) -> int:
     """1 for 'A7', 28 for 'AB7'."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
+        if not "A" <= letter <= "Z" or number > MAX_COLUMNS:
+            raise ValueError(f"there is no cell {address[:20]}")
     return number
 
 

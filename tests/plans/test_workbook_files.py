@@ -7,9 +7,13 @@ from caremart.plans.operations.workbook_files import (
     workbook_file_ingest,
 )
 from caremart.plans.scheduling.waiting_goals import waiting_goal_load
+from caremart.plans.service.activity import site_attendance_load
+from caremart.plans.workforce.positions import approved_positions_load
+from caremart.sources import Sources
+from caremart.sources.landing import land
 from caremart.sources.workbooks import Sheets
 from caremart.time_window import TimeWindow
-from tests.support import at, bag, workbook
+from tests.support import at, bag, drop_file, sheet, workbook
 
 
 def test_a_file_is_stored_once_and_can_be_read_like_any_upload(
@@ -54,3 +58,28 @@ def test_further_price_columns_come_and_go_and_files_without_the_sheet_are_repor
     assert bag(stored.select("file_id", "requiereAutorizacion", "price_2", "transporte")) == bag(
         [(1, "True", None, None), (3, None, "x", "30")]
     )
+
+
+def test_landed_workbooks_reach_the_goal_position_and_price_loads(spark, tmp_path):
+    files = {
+        waiting_goal_load: workbook("waiting_goals", Hoja=[["CUPS", "Meta"], [1, 3]]),
+        approved_positions_load: workbook("approved_positions", Hoja=[["Plazas aprobadas"], [3]]),
+        home_price_list_load: workbook("home_prices", DOMICIALIARIA=[["Valor actividad"], [3]]),
+    }
+    for number, file in enumerate(files.values()):
+        drop_file(tmp_path / "drop", number, file_name="a.xlsx", landed_at=at("2023-01-01"), **file)
+    land(Sources(spark, str(tmp_path / "source")), tmp_path / "drop")
+    for number, load in enumerate(files):
+        (row,) = load(spark, str(tmp_path / "source")).collect()
+        assert row.file_id == number and 3.0 in row[2:]
+
+
+def test_ingested_workbooks_feed_an_ordinary_load(spark, source_of, warehouse_dir):
+    headings = ["Sede", "Mes", "Atenciones"]
+    source = source_of(
+        workbook_files=[workbook("site_attendance", Hoja=[headings, ["Sur", 45000, 4]])],
+        sheet_rows=sheet("site_attendance", [headings, ["Norte", "45000", "5"]], upload_id=9),
+    )
+    for folder, visits in ((warehouse_dir, [4]), (source, [4, 5])):
+        workbook_file_ingest(spark, source, folder)
+        assert bag(site_attendance_load(spark, folder).select("visits")) == bag(zip(visits))
