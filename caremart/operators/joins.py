@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.frames import distinct_names
 from caremart.storage import materialize
 
 SALTS = 256
@@ -23,7 +24,8 @@ def attach(
     """
     if not keys:
         raise ValueError("a join needs at least one key")
-    renamed = {key: f"_other_{key}" for key in keys}
+    names = distinct_names([f"_other_{key}" for key in keys], rows.columns + summary.columns)
+    renamed = dict(zip(keys, names))
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
@@ -44,13 +46,17 @@ def attach_spread(
 def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose identifier ``key`` occurs in ``wanted``.
 
-    Use it to cut a big table down to a window's rows before it is aggregated or joined. Identifiers
-    grow with time, so their range lets the scan skip most files. They are stored first, so Spark
-    knows their size and filters without a shuffle if they are few.
+    Use it to cut a big table down before it is aggregated or joined. It filters in three ways:
+
+    - Identifiers that grow with time lie close together, and their range lets the scan skip files.
+    - The keys are stored first, so Spark knows their size, and broadcasts them if they are few.
+    - If they are too many for that and scattered, as a month's patients are, Spark sums them up in
+      a Bloom filter of a fixed size, which drops most other rows before the shuffle. It does so
+      only for keys that come from a filtered scan, within the sizes in ``session.SETTINGS``.
     """
     keys = materialize(wanted.select(key).dropna().distinct())
-    least, most = keys.agg(F.min(key), F.max(key)).first()
-    return lambda rows: rows.where(F.col(key).between(least, most)).join(keys, key, "left_semi")
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return lambda rows: rows.where(in_range).join(keys.where(in_range), key, "left_semi")
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let keys that are too many to broadcast still thin out a big table before its shuffle. Spark's
+    # own limit is that of a broadcast. The filter takes 16 MB, and lets 2% of other keys through.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128MB",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(1 << 24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(1 << 24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(1 << 27),
     # The bigger jobs generate more than the default hundred classes, and streams reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
