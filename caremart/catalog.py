@@ -16,6 +16,15 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every function under ``plans`` and ``streaming`` that starts with ``spark, source_dir``."""
+    return _jobs_reading("source_dir")
+
+
+def drop_jobs() -> dict[str, Job]:
+    """The jobs that read files where they lie, and so start with ``spark, drop_dir``."""
+    return _jobs_reading("drop_dir")
+
+
+def _jobs_reading(folder: str) -> dict[str, Job]:
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -26,5 +35,5 @@ def all_jobs() -> dict[str, Job]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }

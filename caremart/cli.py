@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or land dropped files."""
+"""The command line: list the jobs, run one, take in dropped files, or run an SQL file."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ import ast
 import inspect
 from collections.abc import Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
-from caremart.catalog import Job, all_jobs
+from pyspark.sql import DataFrame
+
+from caremart.catalog import Job, all_jobs, drop_jobs
+from caremart.functions.table_functions import register_table_functions
 from caremart.session import build_session
 from caremart.sources import Sources
 from caremart.sources.landing import land
@@ -30,16 +34,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif options.command == "land":
         sources = Sources(build_session(options.master), options.source)
         land(sources, options.drop, _window(options)).show(truncate=False)
+    elif options.command == "ingest":
+        spark = build_session(options.master)
+        _deliver(drop_jobs()[options.job](spark, options.drop, options.warehouse), options)
+    elif options.command == "sql":
+        spark = build_session(options.master)
+        Sources(spark, options.source).create_views()
+        register_table_functions(spark)
+        query = options.file.read_text(encoding="utf-8")
+        _deliver(spark.sql(query, _window(options).as_parameters() | dict(options.set)), options)
     else:
         try:
             arguments = job_arguments(jobs[options.job], options)
         except (TypeError, ValueError) as error:
             parser.error(f"{options.job}: {error}")
         result = jobs[options.job](build_session(options.master), options.source, **arguments)
-        if options.output:
-            result.write.parquet(options.output)
-        if options.show:
-            result.show(options.show)
+        _deliver(result, options)
 
 
 def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
@@ -59,6 +69,13 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    if options.show:
+        result.show(options.show)
+
+
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caremart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -66,28 +83,37 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", help="explain a job and its parameters")
     run = commands.add_parser("run", help="run a job")
     landing = commands.add_parser("land", help="add dropped files and workbooks to the sources")
+    ingest = commands.add_parser("ingest", help="load dropped files straight into the warehouse")
+    sql = commands.add_parser("sql", help="run a Spark SQL query over the source tables")
 
     for command in (describe, run):
         command.add_argument("job", choices=job_names, metavar="JOB")
-    for command in (run, landing):
-        command.add_argument("--source", required=True, help="the folder of source tables")
+    ingest.add_argument("job", choices=sorted(drop_jobs()))
+    sql.add_argument("file", type=Path, help="the query, with :name for each parameter")
+    for command in (run, landing, ingest, sql):
         command.add_argument("--master", help="the Spark master, unless the launcher sets it")
+    for command in (run, landing, sql):
+        command.add_argument("--source", required=True, help="the folder of source tables")
         start = command.add_mutually_exclusive_group()
         start.add_argument("--from", dest="start", help="the window's first moment")
         start.add_argument("--look-back", type=int, metavar="DAYS", help="start this long ago")
         command.add_argument("--until", dest="end", help="the first moment after the window")
-    landing.add_argument("--drop", required=True, help="the folder with one subfolder per feed")
-    run.add_argument("--warehouse", help="the folder of stored tables; without it, a trial run")
-    run.add_argument("--output", help="a new folder to write the job's result to, as Parquet")
-    run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some of the result")
-    run.add_argument(
-        "--set",
-        type=_setting,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="another parameter of the job, as a Python literal, a text or a list like a,b",
-    )
+    for command in (landing, ingest):
+        command.add_argument("--drop", required=True, help="the folder with a subfolder per feed")
+    for command in (run, ingest):
+        command.add_argument("--warehouse", help="the folder of stored tables; else a trial run")
+    for command in (run, ingest, sql):
+        command.add_argument("--output", help="a new folder to write the result to, as Parquet")
+        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some rows")
+    for command in (run, sql):
+        command.add_argument(
+            "--set",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="another parameter, as a Python literal, a text or a list like a,b",
+        )
     return parser
 
 

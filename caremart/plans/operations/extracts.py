@@ -29,11 +29,7 @@ def parameterized_sql_extract(
     sources = Sources(spark, source_dir)
     workload = spark.sql(
         read_sql(__package__, "practitioner_workload"),
-        args={
-            "contracts": F.array(*map(F.lit, parse_codes(contracts))),
-            "window_start": window.start and window.start.isoformat(),
-            "window_end": window.end and window.end.isoformat(),
-        },
+        args={"contracts": F.array(*map(F.lit, parse_codes(contracts))), **window.as_parameters()},
         care_events=sources.table("care_events"),
         encounters=sources.table("encounters"),
     )

@@ -39,6 +39,13 @@ class TimeWindow:
         """The calendar month that holds ``day``, or all history without one."""
         return cls.months(day, day)
 
+    def widened(self, margin: timedelta) -> TimeWindow:
+        """This window with a margin at both ends; an end beyond the calendar becomes open."""
+        return TimeWindow(
+            self.start - margin if self.start and self.start - datetime.min > margin else None,
+            self.end + margin if self.end and datetime.max - self.end > margin else None,
+        )
+
     def holds(self, column: str) -> Column:
         """Whether the date or timestamp in ``column`` lies in the window."""
         inside = F.lit(True)
@@ -48,6 +55,11 @@ class TimeWindow:
             inside &= F.col(column) < _literal(self.end)
         return inside
 
+    def as_parameters(self) -> dict[str, str | None]:
+        """The bounds as ISO texts, for a query with ``:window_start`` and ``:window_end``."""
+        bounds = {"window_start": self.start, "window_end": self.end}
+        return {name: bound and bound.isoformat() for name, bound in bounds.items()}
+
     def touches_month(self, month: str) -> bool:
         """Whether the window shares any time with the month written ``yyyy-MM``."""
         if self.start and month < self.start.isoformat()[:7]:

@@ -13,8 +13,9 @@ from tests.support import assert_meets_specification, bag, run_selected, sheet
 
 PARTS = (TimeWindow.of("2023-10-15 12:00"), TimeWindow.of(end="2023-10-15 12:00"))
 JOBS = all_jobs()
-# The first two return only their window's rows, and in the third the last load wins by design.
-NOT_CUMULATIVE = {"upload_freshness_audit", "parameterized_sql_extract", "patient_dim_upsert"}
+# The first three return only their window's rows, and in the other the last load wins by design.
+NOT_CUMULATIVE = {"upload_freshness_audit", "parameterized_sql_extract", "listed_cohorts_extract"}
+NOT_CUMULATIVE |= {"patient_dim_upsert"}
 WINDOW_PARAMETERS = {
     name: parameter.name
     for name, job in JOBS.items()

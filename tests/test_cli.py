@@ -58,3 +58,14 @@ def test_land_adds_dropped_files_to_the_sources(spark, tmp_path):
     (tmp_path / "drop" / "claims" / "a.txt").write_text("x")
     main(["land", "--drop", str(tmp_path / "drop"), "--source", str(tmp_path / "source")])
     assert Sources(spark, str(tmp_path / "source")).files("claims").count() == 1
+
+
+def test_an_sql_file_sees_the_sources_the_table_functions_and_its_parameters(
+    spark, source_of, tmp_path
+):
+    (tmp_path / "query.sql").write_text(
+        "SELECT user_id FROM people WHERE user_id IN (SELECT code FROM split_codes(:ids))"
+    )
+    where = ["--source", source_of(people=[dict()] * 3), "--output", str(tmp_path / "result")]
+    main(["sql", str(tmp_path / "query.sql"), *where, "--set", "ids='1, 3,x'"])
+    assert bag(spark.read.parquet(where[-1])) == bag([(1,), (3,)])
