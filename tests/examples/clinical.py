@@ -244,4 +244,34 @@ EXAMPLES = [
             event(encounter_id=9),
         ],
     ),
+    example(
+        "clinical_text_search",
+        "a text fits as a whole and in any case, once per pattern",
+        "source record_id pattern_no event_id",
+        [("illness", 1, 1, 1), ("illness", 1, 4, 1), ("note", 1, 3, 1), ("annotations", 8, 2, 1)],
+        care_events=[
+            event(illness="O2 u o2: 2 LITROS\npor 8 horas", note="Oxígeno", concept="óxido\nox")
+        ],
+        formulations=[dict(formulation_id=8, annotations=" ox"), dict()],
+    ),
+    example(
+        "listed_cohorts_extract",
+        "an event qualifies once, later means strictly later, and empty cohorts keep a row",
+        "cohort patient_id qualifying_events entered_at later_events last_event_at",
+        [
+            ("respiratory", 1, 1, NOW, 2, JUNE),
+            ("hypertension", 1, 2, NOW, 2, JUNE),
+            ("watched_drugs", 2, 1, NOW, 0, NOW),
+            *[(cohort, None, 0, None, 0, None) for cohort in ("diabetes", "pending")],
+        ],
+        care_events=[
+            event(diagnoses=diagnoses(2, 4, 11)),
+            event(patient_id=2),
+            event(),
+            event("2023-05-10 09:01"),
+            event("2023-06-01", diagnoses=diagnoses(1)),
+            event("2023-01-01", diagnoses=diagnoses(99)),
+        ],
+        formulations=[dict(drug_code=1255), dict(event_id=2, drug_code=1203)],
+    ),
 ]
