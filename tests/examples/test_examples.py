@@ -24,6 +24,7 @@ EXAMPLES = {f"{each.job}: {each.about}": each for area in AREAS for each in area
 JOBS = all_jobs()
 # These have no exact result, and are held against brute force and held-out rows instead.
 ESTIMATES = {"approx_active_patients", "approx_waiting_quantiles", "no_show_risk_model"}
+ESTIMATES |= {"merged_field_profile"}
 
 
 @pytest.fixture(scope="module")
