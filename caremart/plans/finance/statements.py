@@ -144,10 +144,11 @@ def commercial_budget_load(
         F.upper(cell_at(0)).alias("classification"),
         F.col("label").alias("month"),
         as_whole_number("cell").alias("amount"),
+        PRECEDENCE,
     )
     staged = warehouse.stage(BUDGET, goals)
     warehouse.merge(CONTRACT_CLASSES, staged.select("classification").dropna().distinct())
-    return warehouse.merge_staged(BUDGET)
+    return warehouse.merge_staged(BUDGET).drop(PRECEDENCE)
 
 
 def _billing_month(heading: Column) -> Column:

@@ -9,6 +9,11 @@ def titled(heading_row, *rows):
     return [*[["título"]] * heading_row, *rows]
 
 
+def budget(upload_id, landed_on, months, goals):
+    rows = titled(1, ["clase", "unidad", *months], ["Nuevos programas", "", *goals])
+    return sheet("budget", rows, upload_id, landed_on)
+
+
 def claim(provider, visited, price):
     return f'F1,{provider},CC,007,{visited},,890201,10,,"J45,9",,,,1,{price},,'
 
@@ -228,4 +233,31 @@ EXAMPLES = [
             ),
         ],
     ),
+    example(
+        "billing_vs_budget",
+        "the latest budget counts even if it is blank, and each year starts from nothing",
+        "classification month billed clients budget attainment billed_ytd budget_ytd",
+        [
+            ("NUEVOS PROGRAMAS", day("2023-11-01"), 30.0, 2, 60, 0.5, 30.0, 60),
+            ("NUEVOS PROGRAMAS", day("2023-12-01"), 5.0, 1, None, None, 35.0, 60),
+            ("NUEVOS PROGRAMAS", day("2024-01-01"), 0.0, 0, 0, None, 0.0, 0),
+            (None, day("2023-11-01"), 0.0, 0, None, None, 0.0, 0),
+            (None, day("2023-12-01"), 7.0, 1, None, None, 7.0, 0),
+        ],
+        sheet_rows=[
+            *sheet(
+                "billing",
+                titled(
+                    4,
+                    [*"abcde", "FACTURACIÓN NOVIEMBRE 2023", "FACTURACIÓN DICIEMBRE 2023"],
+                    ["unidades"],
+                    ["1", "Uno", "s", "Nuevo programa", "t", "10", "5"],
+                    ["2", "Dos", "s", "Nuevo programa", "t", "20", ""],
+                    ["3", "Tres", "s", "Base", "t", "", "7"],
+                ),
+            ),
+            *budget(2, "2023-09-01", ["2023-11-15", "2023-11-01", "2023-12-01"], ["60", "9", ""]),
+            *budget(3, "2023-08-01", ["2023-11-01", "2023-12-01", "2024-01-01"], ["1", "2", "0"]),
+        ],
+    ),
 ]

@@ -12,9 +12,12 @@ from tests.support import bag
     [
         "active_patient_calendar",
         "attendance_report_export",
+        "billing_vs_budget",
         "longest_waits_top",
         "place_hierarchy_rollup",
         "prescription_daily_coverage",
+        "prescription_fields_load",
+        "prescription_section_table",
         "stream_no_show_state",
     ],
 )
