@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_text
 from caremart.functions.rules import first_fitting
-from caremart.functions.text import first_match, upper_unaccented
-from caremart.operators.joins import attach, unmatched
-from caremart.operators.ranking import latest_per_key
+from caremart.functions.text import trimmed, upper_unaccented
+from caremart.operators.containment import containment_pairs
+from caremart.operators.joins import attach, unmatched, with_list_lookup
 from caremart.plans.bookings.regional import REGIONAL_APPOINTMENTS, load_regional_appointments
 from caremart.plans.vocabulary import DOCUMENT, NameList, parse_names
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
+from caremart.sources.precedence import PRECEDENCE
 from caremart.storage import materialize
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
 APPOINTMENT = tuple(
     "original_code" if name == "procedure_code" else name for name in REGIONAL_APPOINTMENTS.key
 )
-REPAIRED_APPOINTMENTS = Table("fact_regional_appointment_repaired", key=APPOINTMENT)
-
-# How the product catalogue names a consultation: its kind, then its specialty.
-CONSULTATION_NAME = "^CONSULTA (.+?) EN (.+)"
-SIX_DIGIT_CODE = "(?<![0-9])[0-9]{6}(?![0-9])"
+REPAIRED_APPOINTMENTS = Table("fact_regional_appointment_repaired", key=APPOINTMENT, bucketed=True)
+PATIENT_AT_SITE = ["site", *DOCUMENT]
+CONSULTATION = "CONSULTA"
 
 
 def procedure_code_repair(
@@ -36,147 +35,96 @@ def procedure_code_repair(
 ) -> DataFrame:
     """Bring the regional fact up to date, then its copy with billable procedure codes.
 
-    The code is part of the fact's key, so the fact itself keeps what was delivered. In the copy,
-    ``repair`` says how each code was arrived at:
+    The code is part of the fact's key, so the fact itself keeps what was delivered. The copy has
+    all its columns, and ``method`` names the first rule that found a code:
 
     - ``valid``: the delivered code is in the product catalogue.
-    - ``embedded``: a catalogued code stands inside the delivered text, as in 'CE-890274 (x)'.
-    - ``booked_specialty``: the visit was booked under a specialty of the catalogue. It gets that
-      specialty's first-visit code, or its follow-up code if the patient had seen it before.
-    - ``patient_history``: the text has no code at all, but the patient's coded consultations at
-      that site are all of one specialty. The visit gets that specialty's first-visit code if it
-      came before them, and its follow-up code otherwise.
-    - ``unresolved``: none of these; the code is null rather than guessed.
-
-    With ``specialties``, only those are repaired, and what earlier runs repaired stays. Only the
-    rows that change are written.
+    - ``text``: a run of digits in the delivered text is, as in 'CE-890274 (x)'; the first counts.
+    - ``specialty``: the visit was booked under a specialty that has a consultation product.
+    - ``patient``: the patient's visits to that site were all booked under one such specialty.
+    - ``unresolved``: none of these, and the delivered code stays.
+
+    With ``specialties``, only the visits booked under those, or else traced to them through the
+    patient, are repaired, and what earlier runs repaired stays. Only rows that change are written.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    appointments = _with_booked_specialty(
-        sources, load_regional_appointments(sources, warehouse, landed)
-    )
-    proposed = proposed_codes(appointments, materialize(_procedure_catalogue(sources)))
+    appointments = load_regional_appointments(sources, warehouse, landed).drop(PRECEDENCE)
+    proposed = proposed_codes(_with_specialty(sources, appointments), _catalogue(sources))
     warehouse.declare(REPAIRED_APPOINTMENTS, proposed.schema)
     stored = warehouse.read(REPAIRED_APPOINTMENTS)
     if specialties is not None:
         proposed = _limited_to(parse_names(specialties), proposed, stored)
-    return warehouse.merge(REPAIRED_APPOINTMENTS, unmatched(proposed, stored, proposed.columns))
+    repaired = warehouse.merge(REPAIRED_APPOINTMENTS, unmatched(proposed, stored, proposed.columns))
+    return repaired.select(
+        "upload_id", "row_no", "specialty", "original_code", "procedure_code", "method"
+    )
 
 
-def proposed_codes(appointments: DataFrame, catalogue: DataFrame) -> DataFrame:
+def proposed_codes(appointments: DataFrame, products: DataFrame) -> DataFrame:
     """Each appointment with its original and its repaired code; rows are never added or lost."""
-    coded = materialize(_with_stated_procedure(appointments, catalogue))
-    standard_codes = _standard_codes(catalogue)
-    history, booking = F.col("history"), F.col("booking")
-    came_first = F.col("visit_date") < history["first_on"]
-    seen_before = F.col("visit_date") > F.col("first_seen_on")
-    evidence = {
-        "valid": F.when(F.col("is_valid"), F.col("stated")),
-        "embedded": F.col("stated"),
-        "booked_specialty": F.when(seen_before, booking["follow_up"]).otherwise(
-            booking["first_visit"]
-        ),
-        "patient_history": F.when(
-            F.isnull("candidate"),
-            F.when(came_first, history["first_visit"]).when(~came_first, history["follow_up"]),
-        ),
-    }
-    repairs = [(code.isNotNull(), repair) for repair, code in evidence.items()]
-    bookable = standard_codes.select(
-        F.col("specialty").alias("booked"), F.struct("first_visit", "follow_up").alias("booking")
+    codes = products.select("code").distinct().withColumn("catalogued", F.col("code"))
+    by_specialty = materialize(_specialty_codes(appointments, products))
+    patients = _single_specialty_patients(appointments).join(by_specialty, "specialty")
+    by_patient = patients.withColumnsRenamed(
+        {"specialty": "patient_specialty", "by_specialty": "by_patient"}
     )
-    rows = attach(coded, _single_specialty_patients(coded, standard_codes), ["site", *DOCUMENT])
-    rows = attach(rows, _first_visits(coded), [*DOCUMENT, "booked"])
-    return (
-        attach(rows, bookable.dropna(subset="booked"), ["booked"])
-        .withColumn("proposal", F.coalesce(*evidence.values()))
-        .withColumnRenamed("procedure_code", "original_code")
-        .select(
-            "upload_id",
-            "row_no",
-            *APPOINTMENT,
-            "proposal.*",
-            first_fitting(repairs, "unresolved").alias("repair"),
-        )
+    rows = appointments.withColumn("runs", F.regexp_extract_all("procedure", F.lit("[0-9]+"), 0))
+    rows = with_list_lookup(rows, "runs", codes, "code", "catalogued", "in_text")
+    rows = attach(rows, codes.withColumnRenamed("code", "procedure_code"), ["procedure_code"])
+    rows = attach(attach(rows, by_specialty, ["specialty"]), by_patient, PATIENT_AT_SITE)
+    found = {
+        "valid": F.col("catalogued"),
+        "text": F.get("in_text", 0),
+        "specialty": F.col("by_specialty"),
+        "patient": F.col("by_patient"),
+    }
+    methods = [(code.isNotNull(), method) for method, code in found.items()]
+    return rows.select(
+        *appointments.drop("procedure_code").columns,
+        "patient_specialty",
+        F.col("procedure_code").alias("original_code"),
+        F.coalesce(*found.values(), "procedure_code").alias("procedure_code"),
+        first_fitting(methods, "unresolved").alias("method"),
     )
 
 
 def _limited_to(specialties: list[str], proposed: DataFrame, stored: DataFrame) -> DataFrame:
     """Withhold the repairs that are neither asked for now nor were made by an earlier run."""
-    specialty = F.col("specialty")
-    asked_for = specialty.isin([upper_unaccented(F.lit(name)) for name in specialties])
-    approved = (F.col("repair") == "valid") | asked_for | (specialty == F.col("repaired_as"))
-    earlier = stored.select(*APPOINTMENT, specialty.alias("repaired_as"))
-    outcome = {name: F.when(approved, F.col(name)) for name in ("procedure_code", "specialty")}
-    outcome["repair"] = F.when(approved, F.col("repair")).otherwise("unresolved")
-    return attach(proposed, earlier, APPOINTMENT).withColumns(outcome).drop("repaired_as")
+    wanted = [upper_unaccented(trimmed(F.lit(name))) for name in specialties]
+    asked_for = F.coalesce("specialty", "patient_specialty").isin(wanted)
+    approved = (F.col("method") == "valid") | asked_for | (F.col("earlier") != "unresolved")
+    withheld = {"procedure_code": F.col("original_code"), "method": F.lit("unresolved")}
+    outcome = {name: F.when(approved, F.col(name)).otherwise(withheld[name]) for name in withheld}
+    earlier = stored.select(*APPOINTMENT, F.col("method").alias("earlier"))
+    return attach(proposed, earlier, APPOINTMENT).withColumns(outcome).drop("earlier")
 
 
-def _with_booked_specialty(sources: Sources, appointments: DataFrame) -> DataFrame:
-    """Add the specialty that each row was ``booked`` under, where the sites record that."""
+def _with_specialty(sources: Sources, appointments: DataFrame) -> DataFrame:
+    """Add the ``specialty`` that each row was booked under, where the sites record that."""
     if not sources.has("regional_specialties"):
-        return appointments.withColumn("booked", F.lit(None).cast("string"))
-    booked = upper_unaccented(cell_text(F.col("specialty"))).alias("booked")
-    entries = sources.table("regional_specialties").select("upload_id", "row_no", booked)
+        return appointments.withColumn("specialty", F.lit(None).cast("string"))
+    booked = upper_unaccented(cell_text(F.col("specialty")))
+    entries = sources.table("regional_specialties").withColumn("specialty", booked)
     return appointments.join(entries, ["upload_id", "row_no"], "left")
 
 
-def _with_stated_procedure(appointments: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the ``candidate`` code in the delivered text and, as ``stated``, its catalogue entry."""
-    known = catalogue.select("procedure_code", F.lit(True).alias("is_valid"))
-    entries = catalogue.select(
-        F.col("procedure_code").alias("candidate"),
-        F.struct("procedure_code", "specialty").alias("stated"),
-    )
-    delivered = F.when(F.col("is_valid"), F.col("procedure_code"))
-    return (
-        appointments.join(known, "procedure_code", "left")
-        .withColumn("candidate", F.coalesce(delivered, first_match("procedure", SIX_DIGIT_CODE)))
-        .join(entries, "candidate", "left")
-    )
-
-
-def _procedure_catalogue(sources: Sources) -> DataFrame:
-    """One row per legal code, with the ``kind`` and ``specialty`` of each consultation."""
-    name = upper_unaccented("name")
-    products = sources.codes("product", "name", procedure_code="legal_code").select(
-        "procedure_code",
-        first_match(name, CONSULTATION_NAME, 1).alias("kind"),
-        first_match(name, CONSULTATION_NAME, 2).alias("specialty"),
+def _catalogue(sources: Sources) -> DataFrame:
+    """The ``code`` and ``name`` of each product that has a code, as they are compared."""
+    products = sources.codes("product", "name", "legal_code").dropna(subset="legal_code")
+    return products.select(
+        F.upper(trimmed("legal_code")).alias("code"), upper_unaccented("name").alias("name")
     )
-    coded = products.dropna(subset="procedure_code")
-    return latest_per_key(coded, ["procedure_code"], "specialty", "kind")
 
 
-def _standard_codes(catalogue: DataFrame) -> DataFrame:
-    """Each specialty's catalogue entries for a ``first_visit`` and a ``follow_up``."""
+def _specialty_codes(appointments: DataFrame, products: DataFrame) -> DataFrame:
+    """For each booked specialty, the smallest code of the consultations whose name holds it."""
+    consultations = products.where(F.col("name").contains(CONSULTATION))
+    named = containment_pairs(appointments, "specialty", consultations, "name")
+    smallest = F.min("code").alias("by_specialty")
+    return named.join(consultations, "name").groupBy("specialty").agg(smallest)
 
-    def code_of(kind: str) -> Column:
-        return F.min(F.when(F.col("kind") == kind, F.struct("procedure_code", "specialty")))
 
-    return catalogue.groupBy("specialty").agg(
-        code_of("PRIMERA VEZ").alias("first_visit"), code_of("CONTROL").alias("follow_up")
-    )
-
-
-def _first_visits(coded: DataFrame) -> DataFrame:
-    """The day each patient first saw each specialty, going by the code or else by the booking."""
-    specialty = F.coalesce("stated.specialty", "booked").alias("booked")
-    identified = coded.dropna(subset="document_number")
-    return identified.groupBy(*DOCUMENT, specialty).agg(F.min("visit_date").alias("first_seen_on"))
-
-
-def _single_specialty_patients(coded: DataFrame, standard_codes: DataFrame) -> DataFrame:
-    """The patients who saw one specialty at a site: since when, and its two standard codes."""
-    specialty = F.col("stated.specialty")
-    return (
-        coded.where(specialty.isNotNull() & F.col("document_number").isNotNull())
-        .groupBy("site", *DOCUMENT)
-        .agg(
-            F.when(F.min(specialty) == F.max(specialty), F.min(specialty)).alias("specialty"),
-            F.min("visit_date").alias("first_on"),
-        )
-        .join(standard_codes, "specialty")
-        .withColumn("history", F.struct("first_on", "first_visit", "follow_up"))
-        .select("site", *DOCUMENT, "history")
-    )
+def _single_specialty_patients(appointments: DataFrame) -> DataFrame:
+    """The identified patients whose bookings at a site name just one ``specialty``."""
+    only = F.when(F.min("specialty") == F.max("specialty"), F.min("specialty")).alias("specialty")
+    return appointments.dropna(subset=PATIENT_AT_SITE).groupBy(*PATIENT_AT_SITE).agg(only)

@@ -144,13 +144,13 @@ EXAMPLES = [
     ),
     example(
         "procedure_code_repair",
-        "the booked specialty gives a first visit and then follow-ups, but never beats a code",
-        "row_no procedure_code repair",
+        "the booked specialty gives its smallest consultation code, but never beats a valid one",
+        "row_no specialty original_code procedure_code method",
         [
-            (1, "890274", "booked_specialty"),
-            (2, "890374", "booked_specialty"),
-            (3, "890374", "valid"),
-            (4, None, "unresolved"),
+            (1, "NEUROLOGIA", "NO DATA", "890274", "specialty"),
+            (2, "NEUROLOGIA", "111111", "890274", "specialty"),
+            (3, "FISIATRIA", "890374", "890374", "valid"),
+            (4, "OTRA", "NO DATA", "NO DATA", "unresolved"),
         ],
         code_lists=NEUROLOGY,
         sheet_rows=sheet(

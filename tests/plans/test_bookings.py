@@ -11,46 +11,55 @@ CATALOGUE = {
     "890201": "CONSULTA PRIMERA VEZ EN MEDICINA GENERAL",
     "870111": "TERAPIA FÍSICA",
 }
-# Patient, day, the delivered text, and the code and repair expected of it.
+# Patient, the delivered text, the booked specialty, and the code and method expected of them.
 DELIVERED = [
-    ("1", "2023-02-01", "CE-890374", "890374", "valid"),
-    ("1", "2023-01-01", None, "890274", "patient_history"),
-    ("1", "2023-03-01", "nan", "890374", "patient_history"),
-    ("1", None, None, None, "unresolved"),
-    ("1", "2023-04-01", "CE-111111", None, "unresolved"),
-    ("2", "2023-01-01", "CE-890274 (x)", "890274", "embedded"),
-    ("2", "2023-02-01", "890201a", "890201", "embedded"),
-    ("2", "2023-03-01", None, None, "unresolved"),
-    ("3", "2023-01-01", "870111", "870111", "valid"),
-    ("3", "2023-02-01", "18902740", None, "unresolved"),
-    (None, "2023-01-01", "890274", "890274", "valid"),
-    (None, "2023-02-01", None, None, "unresolved"),
+    ("1", "CE-890374", "neurología", "890374", "valid"),
+    ("1", "CE-111111", " NEUROLOGIA ", "890274", "specialty"),
+    ("1", None, "nan", "890274", "patient"),
+    ("2", "5 CE-890374 890201 (x)", "Neurologia", "890374", "text"),
+    ("2", "890201a", "Medicina general", "890201", "text"),
+    ("2", None, None, "NO DATA", "unresolved"),
+    ("3", "870111", None, "870111", "valid"),
+    ("3", "18902740", "TERAPIA", "18902740", "unresolved"),
+    ("4", None, "N%", "NO DATA", "unresolved"),
+    (None, "890274", "NEUROLOGIA", "890274", "valid"),
+    (None, None, None, "NO DATA", "unresolved"),
 ]
 
 
 @pytest.fixture
 def regional_source(source_of):
-    headings = ["Núm. Identificación", "Fecha citación", "Prestación"]
+    headings = ["Sede de U.O.", "Tip. doc. identifica", "Fecha citación"]
+    headings += ["Núm. Identificación", "Prestación"]
     products = [
-        dict(kind="product", code=code, legal_code=legal_code, name=CATALOGUE[legal_code])
+        dict(kind="product", code=code, legal_code=f" {legal_code}", name=CATALOGUE[legal_code])
         for code, legal_code in enumerate([*CATALOGUE, "890274"])
     ]
-    rows = sheet("regional", [headings, *[list(row[:3]) for row in DELIVERED]])
-    return source_of(sheet_rows=rows, code_lists=products)
+    numbered = list(enumerate(DELIVERED, 1))
+    rows = [["Sur", "CC", f"2023-01-{number:02d}", *row[:2]] for number, row in numbered]
+    return source_of(
+        sheet_rows=sheet("regional", [headings, *rows]),
+        regional_specialties=[dict(upload_id=1, row_no=n, specialty=row[2]) for n, row in numbered],
+        code_lists=products,
+    )
 
 
-def test_procedure_codes_are_repaired_only_on_evidence(spark, regional_source):
-    repaired = code_repair.procedure_code_repair(spark, regional_source).orderBy("row_no").collect()
-    assert [(row.procedure_code, row.repair) for row in repaired] == [row[3:] for row in DELIVERED]
+def test_procedure_codes_are_repaired_only_on_evidence(
+    spark, regional_source, warehouse, warehouse_dir
+):
+    repaired = code_repair.procedure_code_repair(spark, regional_source, warehouse_dir)
+    found = repaired.orderBy("row_no").select("procedure_code", "method").collect()
+    assert list(map(tuple, found)) == [row[3:] for row in DELIVERED]
+    assert {"site", "wait_days"} < set(warehouse.read(code_repair.REPAIRED_APPOINTMENTS).columns)
 
 
 def test_repairs_can_be_limited_to_some_specialties(spark, regional_source):
     repaired = code_repair.procedure_code_repair(
         spark, regional_source, specialties=["MEDICINA GENERAL"]
     )
-    changed = repaired.where("repair NOT IN ('valid', 'unresolved')")
+    changed = repaired.where("method NOT IN ('valid', 'unresolved')")
     assert bag(changed.select("original_code", "procedure_code")) == bag([("890201A", "890201")])
-    assert repaired.where("repair = 'valid'").count() == 3
+    assert repaired.where("method = 'valid'").count() == 3
 
 
 def test_repairing_one_specialty_after_another_equals_repairing_both(
