@@ -10,7 +10,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 CRLF = b"\r\n"
 HTTP_RESPONSE = "application/http;msgtype=response"
@@ -19,12 +19,13 @@ RESPONSE_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
-# A payload is one binary value, and Spark cannot hold one of 2 GB.
-MAX_RECORD_BYTES = 1 << 30
+# A record is read in pieces of at most this size, so it may be of any length.
+PIECE_BYTES = 1 << 20
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.I | re.M)
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_GZIP_START, _RECORD_START = b"\x1f\x8b\x08", b"WARC/1."
+_INFLATE_BYTES = 1 << 13
 _LONGEST_LINE = 1 << 24
 
 Fields = Mapping[str, object]
@@ -34,6 +35,31 @@ class Damaged(ValueError):
     """A record cannot be restored. The message is the status to report for it."""
 
 
+class Piece(NamedTuple):
+    """Part of a record's block, numbered from 0, with the record's fields by lower-case name."""
+
+    fields: dict[str, str]
+    number: int
+    data: bytes
+    is_last: bool
+
+
+class Chained(io.RawIOBase):
+    """Pieces of bytes as one stream, which fetches each only when it is needed."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        count = min(len(buffer), len(rest))
+        buffer[:count], self._rest = rest[:count], rest[count:]
+        return count
+
+
 def new_record_id() -> str:
     """A record identifier that no other record has."""
     return f"<{uuid.uuid4().urn}>"
@@ -71,34 +97,84 @@ def segments(fields: Fields, block: bytes, segment_bytes: int) -> Iterator[tuple
         yield continuation, block[start : start + segment_bytes]
 
 
-def read_records(archive: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped file."""
-    is_gzip = archive.peek(2).startswith(b"\x1f\x8b")
-    try:
-        yield from _parse_records(gzip.GzipFile(fileobj=archive, mode="rb") if is_gzip else archive)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise Damaged("unreadable_file") from error
-
-
-def _parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    while version := stream.readline(_LONGEST_LINE):
-        if version.isspace():
-            continue
-        if not version.startswith(b"WARC/"):
-            raise Damaged("unreadable_file")
-        fields, name = {}, ""
-        while (line := stream.readline(_LONGEST_LINE).decode(errors="replace")).strip("\r\n"):
-            if line[0] in " \t" and name:
-                fields[name] += " " + line.strip()
-            else:
-                label, _, value = line.partition(":")
-                name = label.lower()
-                fields[name] = value.strip(" \t\r\n")
-        length = whole_number(fields.get("content-length"))
-        is_plausible = length is not None and 0 <= length <= MAX_RECORD_BYTES
-        if not is_plausible or len(block := stream.read(length)) < length:
-            raise Damaged("unreadable_file")
-        yield fields, block
+def read_pieces(archive: io.BufferedReader, piece_bytes: int) -> Iterator[Piece | None]:
+    """The pieces of each record of a plain or gzipped file, and None for each damaged stretch.
+
+    Reading goes on with the next gzip member or record after the start of the damaged one.
+    """
+    is_gzip = archive.peek(len(_GZIP_START)).startswith(_GZIP_START)
+    start, reported = 0, False
+    while start is not None:
+        archive.seek(start)
+        members = _Members(archive)
+        stream = io.BufferedReader(Chained(iter(members))) if is_gzip else archive
+        try:
+            while version := stream.readline(_LONGEST_LINE):
+                if not version.isspace():
+                    start = members.start if is_gzip else archive.tell() - len(version)
+                    yield from _record_pieces(version, stream, piece_bytes)
+                    reported = False
+            return
+        except Damaged:
+            yield from [None] * (not reported)
+            marker = _GZIP_START if is_gzip else _RECORD_START
+            start, reported = _find(archive, marker, start + 1), True
+
+
+class _Members:
+    """The inflated bytes of consecutive gzip members, and the offset at which the latest starts."""
+
+    def __init__(self, archive: io.BufferedReader):
+        self._archive, self.start = archive, archive.tell()
+
+    def __iter__(self) -> Iterator[bytes]:
+        unread = b""
+        while unread := unread or self._archive.read(_INFLATE_BYTES):
+            self.start, member = self._archive.tell() - len(unread), zlib.decompressobj(31)
+            while not member.eof:
+                if not (packed := unread or self._archive.read(_INFLATE_BYTES)):
+                    raise Damaged("unreadable_file")
+                try:
+                    yield member.decompress(packed)
+                except zlib.error as error:
+                    raise Damaged("unreadable_file") from error
+                unread = member.unused_data
+
+
+def _record_pieces(version: bytes, stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
+    if not version.startswith(b"WARC/"):
+        raise Damaged("unreadable_file")
+    fields, name = {}, ""
+    while (line := stream.readline(_LONGEST_LINE).decode(errors="replace")).strip("\r\n"):
+        if line[0] in " \t" and name:
+            fields[name] += " " + line.strip()
+        else:
+            label, _, value = line.partition(":")
+            name = label.lower()
+            fields[name] = value.strip(" \t\r\n")
+    if (length := whole_number(fields.get("content-length"))) is None or length < 0:
+        raise Damaged("unreadable_file")
+    pieces = _exactly(stream, length, piece_bytes, "unreadable_file") if length else [b""]
+    for number, data in enumerate(pieces):
+        yield Piece(fields, number, data, (number + 1) * piece_bytes >= length)
+
+
+def _exactly(stream: BinaryIO, length: int, piece_bytes: int, status: str) -> Iterator[bytes]:
+    for done in range(0, length, piece_bytes):
+        wanted = min(piece_bytes, length - done)
+        if len(data := stream.read(wanted)) < wanted:
+            raise Damaged(status)
+        yield data
+
+
+def _find(archive: BinaryIO, marker: bytes, offset: int) -> int | None:
+    archive.seek(offset)
+    overlap = b""
+    while data := archive.read(PIECE_BYTES):
+        if (at := (overlap + data).find(marker)) >= 0:
+            return offset - len(overlap) + at
+        offset, overlap = offset + len(data), data[1 - len(marker) :]
+    return None
 
 
 def whole_number(text: str | None) -> int | None:
@@ -114,28 +190,27 @@ def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join([RESPONSE_HEAD, *framed, b"0\r\n\r\n"])
 
 
-def response_payload(block: bytes, declared_digest: str | None) -> bytes:
-    """The body of an HTTP response without its framing, checked against a declared SHA-1."""
-    if not (end := _END_OF_HEAD.search(block)):
-        raise Damaged("bad_http")
-    is_chunked = _IS_CHUNKED.search(block, 0, end.start())
-    payload = _join_chunks(block, end.end()) if is_chunked else block[end.end() :]
-    if declared_digest and declared_digest.lower().startswith("sha1:"):
-        digest = hashlib.sha1(payload).digest()
-        if declared_digest.lower() not in (digest_label(digest).lower(), f"sha1:{digest.hex()}"):
-            raise Damaged("digest_mismatch")
-    return payload
-
-
-def _join_chunks(block: bytes, position: int) -> bytes:
-    """Chunk extensions and trailer fields are skipped."""
-    pieces = []
-    while size := _CHUNK_SIZE.match(block, position):
-        end = min(size.end() + int(size[1], 16), len(block) + 1)
-        if end == size.end():
-            return b"".join(pieces)
-        if block[end : end + 2] != CRLF:
+def response_payload(block: BinaryIO) -> Iterator[bytes]:
+    """The body of an HTTP response piece by piece, without chunk sizes, extensions or trailers."""
+    is_chunked = False
+    while (line := block.readline(_LONGEST_LINE)) not in (CRLF, b"\n"):
+        if not line:
+            raise Damaged("bad_http")
+        is_chunked |= bool(_IS_CHUNKED.match(line))
+    if not is_chunked:
+        yield from iter(lambda: block.read1(PIECE_BYTES), b"")
+        return
+    while size := _CHUNK_SIZE.fullmatch(block.readline(_LONGEST_LINE)):
+        if not (length := int(size[1], 16)):
+            return
+        yield from _exactly(block, length, PIECE_BYTES, "bad_chunking")
+        if block.read(len(CRLF)) != CRLF:
             break
-        pieces.append(block[size.end() : end])
-        position = end + 2
     raise Damaged("bad_chunking")
+
+
+def check_digest(sha1: bytes, declared: str | None) -> None:
+    """Raise ``Damaged`` if a SHA-1 is declared, in base 32 or 16, and is another."""
+    if declared and declared.lower().startswith("sha1:"):
+        if declared.lower() not in (digest_label(sha1).lower(), f"sha1:{sha1.hex()}"):
+            raise Damaged("digest_mismatch")

@@ -2,7 +2,8 @@
 
 The segments of a record may lie in any files, in any order. They are shuffled by the identifier of
 the record they came from, ordered by segment number and checked against the total length that the
-last one declares. Only then can the chunked framing be decoded, since chunks span segments.
+last one declares. The chunked framing is decoded from their concatenation, since chunks span
+segments. All this happens piece by piece, so no record has to fit in memory.
 
 Whole records are decoded where they are read and never shuffled. The archives are streamed once
 for those and once for the segments, which is cheaper than storing all records in between.
@@ -10,21 +11,20 @@ for those and once for the segments, which is cheaper than storing all records i
 
 from __future__ import annotations
 
+import hashlib
+import io
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.llm import warc_format
 from caremart.llm.frames import join_groups, spread_reads, unused_name
-from caremart.llm.warc_format import (
-    MAX_RECORD_BYTES,
-    Damaged,
-    read_records,
-    response_payload,
-    whole_number,
-)
+from caremart.llm.warc_format import PIECE_BYTES, Damaged, Piece, whole_number
 from caremart.llm.workers import CHUNK_BYTES, Batches, Columns, chunks, map_batches, open_stream
 from caremart.storage import materialize
 
@@ -32,35 +32,43 @@ _DESCRIPTION = (
     "path string, record_id string, record_type string, page_id long, url string, "
     "refers_to string, declared_digest string"
 )
-_CAPTURE = f"{_DESCRIPTION}, status string, payload binary"
-_SEGMENT = f"{_DESCRIPTION}, number long, total_length long, block binary"
+_CONTENT = "payload_bytes long, payload_digest string, payload binary"
+_CAPTURE = f"{_DESCRIPTION}, status string, {_CONTENT}"
+_SEGMENT = f"{_DESCRIPTION}, number long, piece long, total_length long, block binary"
+_NO_CONTENT = dict.fromkeys(("payload_bytes", "payload_digest", "payload"))
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """Give one row for each response and revisit record, with its whole payload.
+def read_archives(
+    archives: DataFrame, inline_bytes: int = 1 << 30, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Give one row for each response and revisit record.
 
     ``archives`` has the ``path`` and ``length`` of plain or gzipped files, as ``list_archives`` and
     Spark's ``binaryFile`` source give them. A file listed twice is read once, a null path is
     skipped, and no files give no rows. A repeated segment counts once.
 
+    A payload of any length is checked, measured and digested in full. It also comes back itself
+    if it has at most ``inline_bytes``; Spark cannot hold a value of 2 GB.
+
     Damage never fails the read. The row then has no payload, and its ``status`` is not ``ok`` but
-    ``missing_segment``, ``conflicting_segment``, ``length_mismatch``, ``too_large``, ``bad_http``,
-    ``bad_chunking`` or ``digest_mismatch``. A file that breaks off gives the records before the
-    break and one ``unreadable_file`` row.
+    ``missing_segment``, ``conflicting_segment``, ``length_mismatch``, ``bad_http``,
+    ``bad_chunking`` or ``digest_mismatch``. A damaged stretch of a file gives one
+    ``unreadable_file`` row, and the records before and after it are read.
 
     Returns:
         ``path``, ``record_id``, ``record_type``, ``page_id``, ``url``, ``declared_digest``,
-        ``status`` and ``payload``. A revisit has no payload, but ``refers_to`` a record id.
+        ``status``, ``payload_bytes``, ``payload_digest`` (SHA-1 in hex) and ``payload``. A revisit
+        has none of the last three, but ``refers_to`` a record id.
     """
     listed = archives.where(F.isnotnull("path")).groupBy("path")
     files = spread_reads(listed.agg(F.max("length").alias("length")))
     ordered = (
-        map_batches(files, _segments, _SEGMENT)
+        map_batches(files, partial(_segments, piece_bytes), _SEGMENT)
         .repartition("record_id")
-        .sortWithinPartitions("record_id", "number", "path")
+        .sortWithinPartitions("record_id", "number", "piece", "path")
     )
-    whole = map_batches(files, _whole_captures, _CAPTURE)
-    return whole.unionByName(map_batches(ordered, _reassembled, _CAPTURE))
+    whole = map_batches(files, partial(_whole_captures, inline_bytes, piece_bytes), _CAPTURE)
+    return whole.unionByName(map_batches(ordered, partial(_reassembled, inline_bytes), _CAPTURE))
 
 
 def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -89,15 +97,10 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(resolved.drop(holder, size))
 
 
-def _records(batches: Batches) -> Iterator[tuple[dict, dict[str, str], bytes | None]]:
-    """The description, fields and block of each record; no block where a file breaks off."""
+def _pieces(batches: Batches, piece_bytes: int) -> Iterator[tuple[str, Piece | None]]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open_stream(path) as stream:
-            try:
-                for fields, block in read_records(stream):
-                    yield _describe(path, fields), fields, block
-            except Damaged:
-                yield _describe(path, {}), {}, None
+        with open_stream(path) as archive:
+            yield from ((path, piece) for piece in warc_format.read_pieces(archive, piece_bytes))
 
 
 def _describe(path: str, fields: dict[str, str]) -> dict:
@@ -112,75 +115,97 @@ def _describe(path: str, fields: dict[str, str]) -> dict:
     }
 
 
-def _whole_captures(batches: Batches) -> Iterator[Columns]:
+def _whole_captures(inline_bytes: int, piece_bytes: int, batches: Batches) -> Iterator[Columns]:
+    pieces = _pieces(batches, piece_bytes)
+
+    def block_from(piece: Piece) -> Iterator[bytes]:
+        yield piece.data
+        while not piece.is_last:
+            if (piece := next(pieces)[1]) is None:
+                raise Damaged("unreadable_file")
+            yield piece.data
+
     def captures() -> Iterator[dict]:
-        for description, fields, block in _records(batches):
-            if block is None:
-                yield description | {"status": "unreadable_file", "payload": None}
-            elif "warc-segment-number" not in fields:
-                only = {"number": 1, "total_length": len(block), "block": block}
-                yield from _capture(description, [only])
+        for path, piece in pieces:
+            if piece is None:
+                yield _describe(path, {}) | {"status": "unreadable_file", **_NO_CONTENT}
+            elif piece.number == 0 and "warc-segment-number" not in piece.fields:
+                yield from _capture(_describe(path, piece.fields), block_from(piece), inline_bytes)
 
     return _in_batches(captures(), "payload")
 
 
-def _segments(batches: Batches) -> Iterator[Columns]:
+def _segments(piece_bytes: int, batches: Batches) -> Iterator[Columns]:
     found = (
-        description
+        _describe(path, piece.fields)
         | {
-            "number": whole_number(fields["warc-segment-number"]),
-            "total_length": whole_number(fields.get("warc-segment-total-length")),
-            "block": block,
+            "number": whole_number(piece.fields["warc-segment-number"]),
+            "piece": piece.number,
+            "total_length": whole_number(piece.fields.get("warc-segment-total-length")),
+            "block": piece.data,
         }
-        for description, fields, block in _records(batches)
-        if "warc-segment-number" in fields
+        for path, piece in _pieces(batches, piece_bytes)
+        if piece and "warc-segment-number" in piece.fields
     )
     return _in_batches(found, "block")
 
 
-def _reassembled(batches: Batches) -> Iterator[Columns]:
+def _reassembled(inline_bytes: int, batches: Batches) -> Iterator[Columns]:
     def captures() -> Iterator[dict]:
         rows = (row for chunk in chunks(batches, "block") for row in chunk.to_pylist())
         for _, segments in groupby(rows, itemgetter("record_id")):
             first = next(segments)
-            yield from _capture(first, chain([first], segments))
+            yield from _capture(first, _joined(chain([first], segments)), inline_bytes)
 
     return _in_batches(captures(), "payload")
 
 
-def _capture(description: dict, segments: Iterable[dict]) -> Iterator[dict]:
+def _capture(description: dict, block: Iterator[bytes], inline_bytes: int) -> Iterator[dict]:
     """The row of a record, unless it is of another kind, such as a request or metadata."""
-    kind, payload, status = description["record_type"], None, "ok"
+    kind, outcome = description["record_type"], {"status": "ok", **_NO_CONTENT}
     if kind not in ("response", "revisit", "continuation"):
         return
     try:
-        block = _join_segments(segments)
-        if kind == "continuation":
-            raise Damaged("missing_segment")
-        if kind == "response":
-            payload = response_payload(block, description["declared_digest"])
+        try:
+            if kind == "continuation":
+                raise Damaged("missing_segment")
+            if kind == "response":
+                outcome |= _content(block, description["declared_digest"], inline_bytes)
+        finally:
+            # Damage to the block, also past the payload's end, is the cause of any within it.
+            deque(block, maxlen=0)
     except Damaged as damage:
-        status = str(damage)
-    yield description | {"status": status, "payload": payload}
-
-
-def _join_segments(segments: Iterable[dict]) -> bytes:
-    """The block of a record, from its segments in order of number."""
-    blocks, length, declared = [], 0, None
-    for segment in segments:
-        if blocks and segment["number"] == len(blocks):
-            if segment["block"] != blocks[-1]:
+        outcome = {"status": str(damage), **_NO_CONTENT}
+    yield description | outcome
+
+
+def _content(block: Iterator[bytes], declared_digest: str | None, inline_bytes: int) -> dict:
+    held, length, digest = [], 0, hashlib.sha1()
+    for data in warc_format.response_payload(io.BufferedReader(warc_format.Chained(block))):
+        digest.update(data)
+        if (length := length + len(data)) <= inline_bytes:
+            held.append(data)
+    warc_format.check_digest(digest.digest(), declared_digest)
+    payload = b"".join(held) if length <= inline_bytes else None
+    return {"payload_bytes": length, "payload_digest": digest.hexdigest(), "payload": payload}
+
+
+def _joined(pieces: Iterable[dict]) -> Iterator[bytes]:
+    """The block of a record, from the pieces of its segments in order."""
+    reached, last_block, length, declared = (0, 0), None, 0, None
+    for piece in pieces:
+        place = piece["number"], piece["piece"]
+        if last_block is not None and place == reached:
+            if piece["block"] != last_block:
                 raise Damaged("conflicting_segment")
             continue
-        if segment["number"] != len(blocks) + 1:
+        if place not in ((reached[0], reached[1] + 1), (reached[0] + 1, 0)):
             raise Damaged("missing_segment")
-        blocks.append(segment["block"])
-        length, declared = length + len(segment["block"]), segment["total_length"]
-        if length > MAX_RECORD_BYTES:
-            raise Damaged("too_large")
+        reached, last_block, declared = place, piece["block"], piece["total_length"]
+        length += len(last_block)
+        yield last_block
     if declared != length:
         raise Damaged("missing_segment" if declared is None else "length_mismatch")
-    return b"".join(blocks)
 
 
 def _in_batches(rows: Iterable[dict], content: str) -> Iterator[Columns]:

@@ -60,7 +60,8 @@ def write_archives(
 
     A null html is an empty payload, and a null or empty url is written as ``about:blank``. Blanks
     and control characters in a url are percent-encoded. A null id is the smallest. Rows that tie
-    for the largest id are all responses. Other columns are ignored, and no rows give no files.
+    for the largest id are all responses. A long page is written whole, in as many segments and
+    files as it takes. Other columns are ignored, and no rows give no files.
 
     Returns:
         The ``path`` and ``length`` of each archive, for ``read_archives``.

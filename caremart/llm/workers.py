@@ -7,12 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from caremart.llm.frames import utf8, with_fields
 from caremart.shipping import ship_package
+from caremart.storage import arrow_path
 
 CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
@@ -103,19 +102,19 @@ def attempt_name() -> str:
 
 def create_file(address: str) -> pa.NativeFile:
     """Open a new file of a shared file system for writing raw bytes."""
-    file_system, path = _resolve(address)
+    file_system, path = arrow_path(address)
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_stream(address: str) -> io.BufferedReader:
-    """Open a file for reading its raw bytes from the start."""
-    file_system, path = _resolve(address)
-    return io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20)
+    """Open a file for reading its raw bytes, mostly in order."""
+    file_system, path = arrow_path(address)
+    return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
 
 
 def read_range(address: str, offset: int, length: int) -> bytes:
     """``length`` bytes of a file, from ``offset``."""
-    file_system, path = _resolve(address)
+    file_system, path = arrow_path(address)
     with file_system.open_input_file(path) as source:
         return source.read_at(length, offset)
 
@@ -128,8 +127,3 @@ def _cuts(values: pa.Array) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
         yield slice(start, stop)
         start = stop
-
-
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop leaves addresses unescaped and calls the S3 scheme ``s3a``.
-    return fs.FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))

@@ -1,11 +1,15 @@
 """The archives, damaged on purpose, are made up for the tests."""
 
 import gzip
+import hashlib
+import io
+import random
 from pathlib import Path
 
 import pytest
 
 from caremart.llm import warc_format
+from caremart.llm.queries import archived_pages
 from caremart.llm.warc_reader import read_archives, resolve_revisits
 from caremart.llm.warc_writer import ArchiveLayout, list_archives, write_archives
 from caremart.operators.frames import literal_table
@@ -38,7 +42,7 @@ def in_segments(name, declared=len(RESPONSE)):
 )
 def test_broken_framing_is_refused(body):
     with pytest.raises(warc_format.Damaged, match="bad_chunking"):
-        warc_format.response_payload(HEAD + body, None)
+        list(warc_format.response_payload(io.BytesIO(HEAD + body)))
 
 
 def test_segments_are_gathered_from_any_files_and_checked(spark, tmp_path, many_partitions):
@@ -108,3 +112,38 @@ def test_the_revisits_of_one_page_are_spread_and_dangling_ones_stay(spark, nothi
         [(None, "html", 1), (0, "html", 6000), (None, None, 2)]
     )
     assert unevenness(resolved) < 2
+
+
+def test_records_beyond_every_memory_bound_are_measured_whole_and_hide_no_other(spark, tmp_path):
+    records = [record("response", RESPONSE, Record_ID="whole"), *in_segments("cut") * 2]
+    records += [record("response", b"HTTP/1.0 200 OK\n\nend", Record_ID="small")]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    archives = spark.read.format("binaryFile").load(str(tmp_path))
+    captures = read_archives(archives, inline_bytes=4, piece_bytes=3)
+    assert bag(captures.select("record_id", "payload_bytes", "payload_digest", "payload")) == bag(
+        (name, len(payload), hashlib.sha1(payload).hexdigest(), None if payload[4:] else payload)
+        for name, payload in dict(whole=PAYLOAD, cut=PAYLOAD, small=b"end").items()
+    )
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_reading_goes_on_after_each_damaged_record(pack):
+    records = [record("response", RESPONSE, Record_ID=str(number)) for number in range(6)]
+    records[3] = records[3].replace(b"Length: ", b"Length: 999999999999")
+    packed = list(map(pack, records))
+    packed[1] = packed[1][:40] + bytes(30) + packed[1][70:]
+    archive = io.BufferedReader(io.BytesIO(b"".join(packed)))
+    found = [one and one.fields["warc-record-id"] for one in warc_format.read_pieces(archive, 1000)]
+    assert found == ["0", None, "2", None, "4", "5"]
+
+
+def test_random_pages_equal_a_plain_version(spark, corpus_of):
+    chance = random.Random(0)
+    bodies = [chance.randbytes(size).hex() for size in (0, 499, 500, 20_000) for _ in range(4)]
+    pages = [(page_id, "u", chance.choice(bodies)) for page_id in range(40)]
+    latest, expected = {html: page_id for page_id, _, html in pages}, []
+    for page_id, _, html in pages:
+        revisits = len(html) >= 1000 and latest[html] != page_id
+        kind = ("revisit", latest[html]) if revisits else ("response", None)
+        expected.append((page_id, len(html), hashlib.sha1(html.encode()).hexdigest(), *kind, "ok"))
+    assert bag(archived_pages(spark, corpus_of(pages=pages))) == bag(expected)
