@@ -9,6 +9,9 @@ A text's terms are its words and their stems, present or not. A few slurs theref
 a book as in a line, and an unseen inflection of a known word still counts. A term that also has
 innocent uses counts for less, the likelier a text of that size is to have it by chance.
 
+Where the labels say only whether a text is toxic, *kinds* of toxicity are found in the data, by
+clustering the toxic examples on their telling terms. The chain then starts with those.
+
 Training reads a bounded sample of the labelled rows. Spark screens their vocabulary, and only which
 of the screened terms each example has is collected. Scoring is one scan without a shuffle.
 """
@@ -22,7 +25,7 @@ from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.frames import bounded_sample
@@ -32,16 +35,11 @@ from caremart.llm.workers import with_text_fields
 from caremart.storage import materialize
 
 OVERALL = "toxic"
-# Words that sort the texts labelled toxic into categories, where the labels have none.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "moron", "stupid"),
-    "contempt": ("loser", "pathetic", "useless", "worthless"),
-    "dehumanizing": ("disgusting", "filth", "garbage", "parasite", "scum", "trash", "vermin"),
-}
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
 _STEPS, _RATE = 200, 0.3
+_CLUSTER_STARTS, _CLUSTER_STEPS = 5, 20
 
 Description = tuple[Sequence[int], int]
 
@@ -52,7 +50,6 @@ class ChainTraining:
 
     Attributes:
         max_examples: The most labelled documents to learn from.
-        max_terms: The most terms that the models may use.
         min_evidence: The G statistic from which a term counts as a sign of a category. Chance
             reaches 20 for a few terms in a million.
         min_lift: How many times more common a sign must be within its category than outside. The
@@ -65,7 +62,6 @@ class ChainTraining:
     """
 
     max_examples: int = 30_000
-    max_terms: int = 2048
     min_evidence: float = 20.0
     min_lift: float = 3.0
     label_noise: float = 0.1
@@ -154,6 +150,11 @@ class ClassifierChain:
             so_far = np.column_stack([so_far, link.probabilities(terms, so_far)])
         return map(tuple, so_far.tolist())
 
+    def signs_of(self, category: str, count: int = 10) -> list[str]:
+        """The terms that weigh most in a category's model, which tell what a found kind is."""
+        weights = self.links[category].term_weights
+        return [self.vocabulary[at] for at in np.argsort(-weights)[:count] if weights[at] > 0]
+
     @cached_property
     def _places(self) -> dict[str, int]:
         return {term: place for place, term in enumerate(self.vocabulary)}
@@ -205,30 +206,23 @@ def labelled_sample(
     return kept.select("text", *categories)
 
 
-def with_seeded_categories(
-    examples: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
-    """Put each example labelled ``toxic`` into the categories whose seed words its text has."""
-
-    def seeded(words: Sequence[str]) -> Column:
-        mentioned = F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b")
-        return F.when(F.col(OVERALL) == 1, mentioned.cast("int")).otherwise(F.col(OVERALL))
-
-    return examples.withColumns({name: seeded(words) for name, words in seed_words.items()})
-
-
 def train_chain(
-    examples: DataFrame, categories: Sequence[str], training: ChainTraining = ChainTraining()
+    examples: DataFrame,
+    categories: Sequence[str],
+    training: ChainTraining = ChainTraining(),
+    kinds: int = 0,
 ) -> ClassifierChain:
     """Train a chain over the 0/1 columns ``categories`` of rows with a ``text``, in that order.
 
-    An example with a null label is left out for that category only. A category without any sign
-    in the texts gets about its base rate, and a low constant if there are no examples at all.
+    Before them come so many ``kinds`` of the last category, named kind_1, kind_2 and so on from
+    the largest. An example with a null label is left out for that category only. A category
+    without any sign in the texts gets about its base rate, and a low constant if there are no
+    examples at all.
     """
     labels = F.array(*[F.col(name).cast("double") for name in categories])
     draw = F.xxhash64(F.lit(training.seed), "text")
     stored = materialize(examples.select(draw.alias("draw"), "text", labels.alias("labels")))
-    untrained = ClassifierChain(_screen_terms(stored, len(categories), training), {})
+    untrained = ClassifierChain(_screen_terms(stored, training), {})
     described = with_text_fields(
         stored, "text", partial(map, untrained.describe), "terms array<int>, size long"
     )
@@ -238,9 +232,11 @@ def train_chain(
     targets = np.array([row.labels for row in sample], float).reshape(-1, len(categories))
     folds = np.array([row.draw % training.folds for row in sample])
     links, earlier = {}, np.empty((len(sample), 0))
-    for category, target in zip(categories, targets.T):
+    found = find_kinds(terms, targets[:, -1], kinds, training.seed)
+    names = [*(f"kind_{number + 1}" for number in range(kinds)), *categories]
+    for category, target in zip(names, [*found, *targets.T]):
         links[category] = fit_link(terms, earlier, target, training)
-        if len(links) < len(categories):
+        if len(links) < len(names):
             unseen = out_of_fold(terms, earlier, target, folds, training)
             earlier = np.column_stack([earlier, unseen])
     return ClassifierChain(untrained.vocabulary, links)
@@ -257,6 +253,33 @@ def score_toxicity(docs: DataFrame, model: ClassifierChain, text_col: str = "tex
     return with_text_fields(docs, text_col, model.predict, schema)
 
 
+def find_kinds(terms: TermMatrix, target: np.ndarray, count: int, seed: int) -> list[np.ndarray]:
+    """Split a category into the targets of ``count`` kinds, by spherical k-means on its texts.
+
+    A text of the category without any term has an unknown kind. Of several starts the best counts.
+    """
+    is_member = (target == 1) & (terms.by_text(np.ones(terms.width)) > 0)
+    if not (count and is_member.any()):
+        return [np.where(target == 0, 0.0, np.nan)] * count
+    inside = is_member[terms.texts]
+    texts = terms.texts[inside]
+    unit = np.bincount(texts)[texts] ** -0.5
+    members = replace(terms, texts=texts, terms=terms.terms[inside], values=unit)
+    draw, outcomes = np.random.default_rng(seed), []
+    for _ in range(_CLUSTER_STARTS):
+        nearest = draw.integers(count, size=len(target))
+        for _ in range(_CLUSTER_STEPS):
+            centres = np.array([members.by_term(nearest == kind) for kind in range(count)])
+            centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-9)
+            cosines = np.array([members.by_text(centre) for centre in centres])
+            nearest = cosines.argmax(axis=0)
+        outcomes.append((cosines.max(axis=0).sum(), nearest))
+    _, nearest = max(outcomes, key=lambda outcome: outcome[0])
+    by_size = np.argsort(-np.bincount(nearest[is_member], minlength=count), kind="stable")
+    outside = np.where(target == 0, 0.0, np.nan)
+    return [np.where(is_member, nearest == kind, outside) for kind in by_size]
+
+
 def out_of_fold(
     terms: TermMatrix,
     earlier: np.ndarray,
@@ -313,32 +336,34 @@ def _all_terms(texts: Sequence[bytes]) -> list[tuple[list[str]]]:
     return [(list(with_stems(words_of(text))),) for text in texts]
 
 
-def _screen_terms(examples: DataFrame, categories: int, training: ChainTraining) -> tuple[str, ...]:
-    """The terms most tied to any category.
+def _screen_terms(examples: DataFrame, training: ChainTraining) -> tuple[str, ...]:
+    """All terms that are a sign of some category, in all examples or in all but one fold.
 
-    They need only half the evidence that ``fit_link`` asks for, so each fold still chooses its own.
+    ``fit_link`` therefore chooses from them just what it would from the whole vocabulary, and what
+    a fold's model may use owes nothing to that fold's labels.
     """
-    labels = [F.col("labels")[place] for place in range(categories)]
-    tallies = F.array(*[F.array(F.count(label), F.count_if(label > 0)) for label in labels])
-    (totals,) = examples.agg(tallies).first()
+    fold, label = F.pmod("draw", F.lit(training.folds)), F.col("label")
+    parts = [F.lit(True), *[fold != left_out for left_out in range(training.folds)]]
+    tallies = F.array(*[F.array(F.count_if(own), F.count_if(own & (label > 0))) for own in parts])
+    labels = F.posexplode("labels").alias("category", "label")
+    totals = examples.select("draw", labels).dropna().groupBy("category").agg(tallies)
     described = with_text_fields(examples, "text", _all_terms, "terms array<string>")
     counted = (
-        described.select(F.explode("terms").alias("term"), "labels")
-        .groupBy("term")
+        described.select("draw", "terms", labels)
+        .dropna()
+        .withColumn("term", F.explode("terms"))
+        .groupBy("category", "term")
         .agg(tallies.alias("tallies"))
     )
-    strengths = [F.lit(0.0)]
-    for place, (total, positives) in enumerate(totals):
-        having, hits = F.col("tallies")[place][0], F.col("tallies")[place][1]
-        counts = having, hits, F.lit(total), F.lit(positives)
-        evidence = _g_statistic(*counts, lambda n: n * F.log(F.greatest(n, F.lit(1))))
-        strengths.append(F.when(_has_lift(*counts, training.min_lift), evidence))
-    screened = (
-        counted.select("term", F.greatest(*strengths).alias("strength"))
-        .where(F.col("strength") >= training.min_evidence / 2)
-        .orderBy(F.desc("strength"), "term")
-    )
-    return tuple(row.term for row in screened.take(training.max_terms))
+    is_sign = F.lit(False)
+    for category, sizes in totals.collect():
+        for part, (total, positives) in enumerate(sizes):
+            having, hits = F.col("tallies")[part][0], F.col("tallies")[part][1]
+            counts = having, hits, F.lit(total), F.lit(positives)
+            evidence = _g_statistic(*counts, lambda n: n * F.log(F.greatest(n, F.lit(1))))
+            tells = _has_lift(*counts, training.min_lift) & (evidence >= training.min_evidence)
+            is_sign |= (F.col("category") == category) & tells
+    return tuple(sorted({row.term for row in counted.where(is_sign).select("term").collect()}))
 
 
 def _has_lift(having, hits, total, positives, lift):

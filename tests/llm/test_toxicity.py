@@ -1,8 +1,10 @@
 """The rude words here are made up for the tests."""
 
+import math
 import random
 import re
 from functools import partial
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -42,6 +44,47 @@ def test_every_category_is_right_on_unseen_texts_despite_noisy_labels(spark, cha
     assert (chain.links["toxic"].chain_weights > 0.5).all()
 
 
+def test_scores_equal_a_plain_walk_along_the_chain(spark, chain):
+    for row in toxicity.score_toxicity(examples(spark, seed=1).limit(40), chain).collect():
+        words = set(re.findall("[a-z]+", row.text.lower()))
+        terms = words | {f"{word[:n]}-" for word in words for n in range(3, min(len(word), 9))}
+        earlier = []
+        for category, link in chain.links.items():
+            logit = link.bias[0] + sum(w * p for w, p in zip(link.chain_weights, earlier))
+            for term, weight, fading in zip(chain.vocabulary, link.term_weights, link.fading):
+                logit += (term in terms) * weight / (1 + fading * len(words))
+            earlier.append(1 / (1 + math.exp(-logit)))
+            assert row[f"{category}_score"] == pytest.approx(earlier[-1])
+
+
+def test_kinds_found_from_one_label_are_the_hidden_ones_and_do_as_well_as_one_model(spark):
+    chance = random.Random(4)
+    themes = [["grumbo", "snarp", "blarg"], ["zapt", "krull", "wham"], []]
+
+    def labelled(count):
+        kinds = chance.choices(range(3), [2, 1, 7], k=count)
+        rude = [" ".join(chance.sample(themes[kind], 2 * (kind < 2))) for kind in kinds]
+        rows = [(f"{prose(chance, 30)} {own}", int(k < 2), k) for own, k in zip(rude, kinds)]
+        return literal_table(spark, rows, "text string, toxic int, hidden int")
+
+    taught, held_out = labelled(800), labelled(300)
+    chained, single = (toxicity.train_chain(taught, ["toxic"], kinds=kinds) for kinds in (2, 0))
+    scored = [toxicity.score_toxicity(held_out, model).collect() for model in (chained, single)]
+    for kind in (0, 1):
+        column = f"kind_{kind + 1}_score"
+        assert all((row[column] > 0.5) == (row.hidden == kind) for row in scored[0])
+    assert {sign[:3] for sign in chained.signs_of("kind_2")} == {"zap", "kru", "wha"}
+    errors = [sum(abs(row.toxic_score - row.toxic) for row in rows) for rows in scored]
+    assert errors[0] <= errors[1] < 0.02 * len(scored[1])
+
+
+def test_every_sign_is_kept_however_many_there_are(spark):
+    signs = [f"{a}{b}{c}" for a in "xyzq" for b in ascii_lowercase for c in ascii_lowercase]
+    rows = [(f"{n} {' '.join(signs * (n < 30))}", int(n < 30)) for n in range(100)]
+    chain = toxicity.train_chain(literal_table(spark, rows, "text string, toxic int"), ["toxic"])
+    assert set(chain.vocabulary) == set(signs)
+
+
 def test_one_new_inflection_at_the_end_of_a_long_text_is_enough(texts, chain):
     long = prose(random.Random(2), 300_000)
     docs = texts((1, f"{long} GRUMBOLDS"), (2, long), (3, None), (4, ""))
@@ -98,3 +141,9 @@ def test_unlabelled_samples_with_slurs_are_caught_and_few_others(spark, data_dir
     assert len((rude - set(labels)) & flagged) >= 0.98 * len(rude - set(labels))
     confirmed = [labels[doc_id] for doc_id in flagged & set(labels)]
     assert sum(confirmed) >= 0.9 * len(confirmed)
+
+
+def test_a_score_at_the_threshold_is_toxic(spark, corpus_of):
+    folder = corpus_of(documents=[(1, "word")])
+    score = toxicity_scores(spark, folder).first().toxic_score
+    assert toxicity_scores(spark, folder, threshold=score).first().toxic
