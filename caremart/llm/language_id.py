@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 
@@ -28,7 +28,6 @@ from caremart.llm.frames import unused_name, utf8
 from caremart.llm.workers import Batches, Columns, chunks, map_batches, with_text_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1024
 
 _LETTER_BITS = 21
 _LETTERS_PER_STEP = 1 << 22
@@ -102,13 +101,15 @@ def learn_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     space: LetterSpace = LetterSpace(),
+    max_languages: int | None = 1024,
 ) -> LanguageProfiles:
     """Learn a prototype for each language from all its whole texts.
 
     Tasks add up trigram counts before the shuffle, which is by language and trigram, so the
-    dominant language is spread like any other. Only the prototypes are collected; more than
-    ``MAX_LANGUAGES`` are refused. Rows with a null language or without a letter teach nothing,
-    and a repeated row counts each time.
+    dominant language is spread like any other. Only the prototypes are collected. More than
+    ``max_languages`` raise an error, since they point to a wrong column; None allows any number.
+    Rows with a null language or without a letter teach nothing, and a repeated row counts each
+    time.
     """
     examples = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), utf8(text_col).alias("text")
@@ -118,7 +119,8 @@ def learn_languages(
         .groupBy("lang", "trigram")
         .agg(F.sum("uses").alias("uses"))
     )
-    shares = map_batches(counts, partial(_bundle_counts, space), "lang string, part array<double>")
+    bundle = partial(_bundle_counts, space, max_languages)
+    shares = map_batches(counts, bundle, "lang string, part array<double>")
     in_order = F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"]
     learned = (
         shares.select("lang", F.posexplode("part").alias("dimension", "value"))
@@ -126,10 +128,9 @@ def learn_languages(
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")
         .agg(in_order)
-        .take(MAX_LANGUAGES + 1)
     )
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
+    learned = learned.collect() if max_languages is None else learned.take(max_languages + 1)
+    _check_count(learned, max_languages)
     learned.sort()
     prototypes = np.array([prototype for _, prototype in learned]).reshape(-1, space.dimensions)
     return LanguageProfiles(space, tuple(language for language, _ in learned), prototypes)
@@ -214,12 +215,16 @@ def _count_by_language(batches: Batches) -> Iterator[Columns]:
             yield {"lang": pa.repeat(language, len(uses)), "trigram": trigrams, "uses": uses}
 
 
-def _bundle_counts(space: LetterSpace, batches: Batches) -> Iterator[Columns]:
+def _check_count(languages: Sized, most: int | None) -> None:
+    if most is not None and len(languages) > most:
+        raise ValueError(f"there are more than {most} languages; raise max_languages to learn them")
+
+
+def _bundle_counts(space: LetterSpace, most: int | None, batches: Batches) -> Iterator[Columns]:
     parts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language, rows in _by_language(batch):
             counted = rows["trigram"].to_numpy(), rows["uses"].to_numpy()
             parts[language] = parts.get(language, 0) + space.bundle([counted], np.float64)[0]
-        if len(parts) > MAX_LANGUAGES:
-            raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+        _check_count(parts, most)
     yield {"lang": list(parts), "part": list(parts.values())}

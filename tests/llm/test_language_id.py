@@ -50,6 +50,37 @@ def test_a_profile_is_the_weighted_sum_of_its_bound_trigrams(monkeypatch, letter
     assert np.array_equal(space.bundle([counted], np.float32)[0], expected)
 
 
+def plain_profile(space, texts):
+    padded = [f"\0{word}\0" for text in texts for word in text.split()]
+    trigrams = Counter(word[at : at + 3] for word in padded for at in range(len(word) - 2))
+    return sum(
+        round(count**0.5)
+        * np.prod([np.roll(_letter_vector(space, ord(c)), 2 - at) for at, c in enumerate(gram)], 0)
+        for gram, count in trigrams.items()
+    )
+
+
+def test_prototypes_cosines_and_predictions_equal_a_plain_version(spark, profiles):
+    taught, space = labelled(spark, seed=0).dropna().collect(), profiles.space
+    prototypes = [
+        plain_profile(space, [text for text, own in taught if own == name]) for name in LANGUAGES
+    ]
+    assert np.array_equal(profiles.prototypes, prototypes)
+    for row in identify_languages(labelled(spark, seed=1).limit(30), profiles).collect():
+        own = plain_profile(space, [row.text])
+        cosines = [own @ each / np.linalg.norm(own) / np.linalg.norm(each) for each in prototypes]
+        assert row.lang_pred == LANGUAGES[np.argmax(cosines)]
+        assert row.score == pytest.approx(max(cosines))
+
+
+def test_of_tied_languages_the_first_wins_and_their_number_is_a_parameter(spark):
+    twins = literal_table(spark, [("same", "zz"), ("same", "aa")], "text string, lang string")
+    judged = identify_languages(twins, learn_languages(twins, max_languages=None))
+    assert bag(judged.select("lang_pred")) == bag([("aa",)] * 2)
+    with pytest.raises(Exception, match="raise max_languages"):
+        learn_languages(twins, max_languages=1)
+
+
 def test_unseen_texts_are_identified(spark, profiles):
     assert profiles.languages == LANGUAGES
     judged = identify_languages(labelled(spark, seed=1).limit(180), profiles).collect()
