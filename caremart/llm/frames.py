@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import attach
+from caremart.storage import materialize
 
 BYTES_PER_TASK = 64 << 20
 BROADCAST_BYTES = 32 << 20
+SIEVE_CELLS = 1 << 21
 HOT_KEYS, ROWS_PER_SALT, MAX_SALTS = 1024, 64, 4096
 # The most that a value takes in a row beside its text: its slot, its null bit and padding.
 _BYTES_PER_VALUE = 24
@@ -27,9 +30,9 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
+def unused_name(rows: DataFrame, stem: str, *others: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
+    taken = {name.lower() for table in (rows, *others) for name in table.columns}
     while stem in taken:
         stem += "_"
     return stem
@@ -78,19 +81,42 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str
     by their ``by``. Any other group has under a thousandth of the rows, so this holds up even
     without adaptive execution.
     """
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    salts, salt = unused_name(rows, "salts", groups), unused_name(rows, "salt", groups)
+    wanted = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias(salts)
     large = groups.where(F.col(size) > ROWS_PER_SALT).select(key, size).distinct()
     largest = large.orderBy(F.desc(size), key).limit(HOT_KEYS)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(largest.select(key, salts)), key, "left")
-        counted = marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-        return counted.withColumn("_salt", salt).drop("_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(largest.select(key, wanted)), key, "left")
+        counted = marked.withColumn(salts, F.coalesce(salts, F.lit(1)))
+        return counted.withColumn(salt, value).drop(salts)
 
-    own_salt = F.pmod(F.xxhash64(by), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    joined = attach(salted(rows, own_salt), salted(groups, every_salt), [key, "_salt"], "inner")
-    return joined.drop("_salt")
+    own_salt = F.pmod(F.xxhash64(by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
+    joined = attach(salted(rows, own_salt), salted(groups, every_salt), [key, salt], "inner")
+    return joined.drop(salt)
+
+
+def sift(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows whose ``key`` may be in the one column of ``wanted`` from all others.
+
+    No row is shuffled, however many values are wanted: they are summed up in a Bloom filter of at
+    most ``SIEVE_CELLS`` words, which is broadcast. The first part has a few rows too many, and
+    more once the values run into tens of millions, so what follows has to be right for those too.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        shifts = [F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (32, 38, 44)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts]
+        return F.pmod(hashed, F.lit(SIEVE_CELLS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    cell, mask = unused_name(rows, "cell"), unused_name(rows, "mask")
+    number, bits = place(wanted[0])
+    cells = materialize(wanted.groupBy(number.alias(cell)).agg(F.bit_or(bits).alias(mask)))
+    number, bits = place(F.col(key))
+    passes = (number == F.col(cell)) & (F.col(mask).bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(cells), passes, how) for how in ("left_semi", "left_anti"))
 
 
 def spread_reads(pieces: DataFrame) -> DataFrame:

@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import fits_broadcast, unused_name
+from caremart.llm.frames import fits_broadcast, look_up, sift, unused_name
 from caremart.operators.joins import attach
 from caremart.storage import materialize
 
 # One pass over the source totals evaluates every midpoint that six halvings could ask for.
 _HALVINGS_PER_PASS, _PASSES = 6, 4
+BLOCKS = 4096
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def mix_sources(
     tokens: Column | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
-    blocks: int = 4096,
+    blocks: int = BLOCKS,
     seed: int = 0,
 ) -> DataFrame:
     """Repeat or leave out documents so that each source gets its weight's share of the budget.
@@ -67,8 +68,9 @@ def mix_sources(
     seed. ``tokens`` is a document's size, by default the number of words in ``text``.
 
     A null source is a source like any other. A null size counts as 0, and a source without tokens
-    gets no weight. Rows with the same id, or without one, share a block and so their fate. No rows
-    give no rows.
+    gets no weight. Rows with the same id, or without one, share a block and so their fate. A long
+    document is never cut: it is used once more if over half of its block still fits the share, and
+    otherwise not. No rows give no rows.
 
     Returns:
         One row for each use of a document: its columns, the source's ``weight``, the ``epoch``
@@ -76,7 +78,7 @@ def mix_sources(
         sources evenly. Columns that have one of these three names are replaced.
     """
     size = word_count("text") if tokens is None else F.coalesce(tokens, F.lit(0))
-    block = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks))
+    block = _block(seed, id_col, blocks)
     block_sizes = materialize(
         docs.select(F.col(source_col).alias("source"), block.alias("block"), size.alias("tokens"))
         .groupBy("source", "block")
@@ -107,6 +109,36 @@ def mix_sources(
     )
 
 
+def with_positions(
+    mixed: DataFrame,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    blocks: int = BLOCKS,
+    seed: int = 0,
+) -> DataFrame:
+    """Give the ``position`` back to a mixture that was stored with the documents' columns alone.
+
+    Rows that are equal in all columns are the epochs of one document, and only such rows are
+    shuffled to number them. Positions are those of ``mix_sources`` to within one block.
+    """
+    use, key, span, size = (unused_name(mixed, name) for name in ("use", "key", "span", "size"))
+    source, document = F.col(source_col), F.xxhash64(F.struct("*"))
+    progress = F.col(use) + _unit(_turn(seed, source, F.col(use), _block(seed, id_col, blocks)))
+    same = mixed.withColumn(key, document).groupBy(source_col, id_col, key)
+    last_uses = materialize(same.agg((F.count("*") - 1).alias(use)))
+    spans = last_uses.groupBy(F.xxhash64(source).alias(key)).agg(
+        F.max(progress).alias(span), F.sum(F.col(use) + 1).alias(size)
+    )
+
+    repeated, single = sift(mixed, id_col, last_uses.where(F.col(use) > 0).select(id_col))
+    number = F.row_number().over(Window.partitionBy(source_col, id_col, key).orderBy(key))
+    numbered = repeated.withColumn(key, document).withColumn(use, number.cast("long") - 1)
+    uses = single.withColumn(use, F.lit(0).cast("long")).unionByName(numbered.drop(key))
+    keyed = uses.withColumn(key, F.xxhash64(source))
+    placed = look_up(keyed, materialize(spans), key, size, by=id_col)
+    return placed.withColumn("position", F.try_divide(progress, span)).drop(use, key, span, size)
+
+
 def source_weights(totals: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
     """Add ``exponent``, ``weight`` and ``quota`` (in tokens) to each source with ``tokens``."""
     sources = totals.where(F.col("tokens") > 0)
@@ -176,6 +208,10 @@ def _schedules(block_sizes: DataFrame, weights: DataFrame, seed: int) -> DataFra
     )
 
 
+def _block(seed: int, id_col: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks))
+
+
 def _turn(seed: int, source: Column, epoch: Column, block: Column) -> Column:
     """The key that orders a source's blocks within an epoch."""
     return F.xxhash64(F.lit(seed), source, epoch, block)

@@ -22,7 +22,7 @@ from caremart.llm.lexical_index import build_index
 from caremart.llm.lexical_search import search
 from caremart.llm.licenses import scan_licenses
 from caremart.llm.main_text import extract_main_text, train_labeller
-from caremart.llm.mixing import mix_sources, word_count
+from caremart.llm.mixing import MixTarget, mix_sources, word_count
 from caremart.llm.sanitization import TERM_KIND, find_revealing_terms, sanitize
 from caremart.llm.simhash import find_near_duplicates
 from caremart.llm.token_files import read_token_files, write_token_files
@@ -32,6 +32,8 @@ from caremart.llm.whitening import fit_whitening, identity_error, whiten
 from caremart.storage import materialize, scratch_location
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+# Nearly equal weights, as far as four epochs of the smallest source allow.
+EVEN_MIX = MixTarget(entropy=0.9999, max_epochs=4)
 # Embeddings are whitened in fixed point: so many steps to the unit, from this origin.
 STEPS_PER_UNIT, ORIGIN = 1024, 100_000
 
@@ -56,30 +58,29 @@ def archived_pages(spark: SparkSession, source_dir: str, folder: str | None = No
     The archives go to ``folder``, or else to scratch space.
     """
     pages = read_table(spark, source_dir, "pages")
-    captures = read_archives(write_archives(pages, folder or scratch_location(spark, "warc").uri))
-    facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    described = materialize(captures.withColumns(facts).drop("payload", "path", "url"))
-    return resolve_revisits(described, list(facts)).select(
+    archives = write_archives(pages, folder or scratch_location(spark, "warc").uri)
+    described = materialize(read_archives(archives, inline_bytes=0).drop("payload", "path", "url"))
+    facts = ["payload_bytes", "payload_digest"]
+    return resolve_revisits(described, facts).select(
         "page_id", *facts, "record_type", F.col("original_page_id").alias("refers_to"), "status"
     )
 
 
-def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Whether each document is toxic, with the probability of that and of each category.
+def toxicity_scores(
+    spark: SparkSession, source_dir: str, threshold: float = 0.5, kinds: int = 3
+) -> DataFrame:
+    """Whether each document is toxic, with the probability of that and of each kind of toxicity.
 
-    The labels say only whether a document is toxic, so seed words sort those into categories. The
-    chain predicts the categories first, and the overall label from them and the text.
+    The labels say only whether a document is toxic, so the kinds are found by clustering. The chain
+    predicts those first, and the overall label from them and the text. A score that equals the
+    threshold is toxic.
     """
     docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
     examples = toxicity.labelled_sample(docs, labels, [toxicity.OVERALL])
-    model = toxicity.train_chain(
-        toxicity.with_seeded_categories(examples), [*toxicity.SEED_WORDS, toxicity.OVERALL]
-    )
+    model = toxicity.train_chain(examples, [toxicity.OVERALL], kinds=kinds)
+    *of_kinds, overall = (f"{category}_score" for category in model.links)
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id",
-        (F.col("toxic_score") >= threshold).alias("toxic"),
-        "toxic_score",
-        *[f"{category}_score" for category in toxicity.SEED_WORDS],
+        "doc_id", (F.col(overall) >= threshold).alias("toxic"), overall, *of_kinds
     )
 
 
@@ -94,7 +95,10 @@ def tokenized_documents(
 
 
 def write_and_audit_tokens(
-    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
+    order_col: str | None = None,
 ) -> DataFrame:
     """Write token files and read back each document's ``start``, ``n_tokens`` and ``ids_crc32``.
 
@@ -103,7 +107,7 @@ def write_and_audit_tokens(
     """
     folder = folder or scratch_location(docs.sparkSession, "tokens").uri
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, folder, vocabulary, END_ID)
+    write_token_files(docs, folder, vocabulary, END_ID, order_col=order_col)
     return read_token_files(docs.sparkSession, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -139,7 +143,7 @@ def temperature_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """A mixture as large as the corpus with flatter source weights: a row per use of a document."""
     docs = read_table(spark, source_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("n_tokens")))
-    return mix_sources(sized, tokens=F.col("n_tokens"))
+    return mix_sources(sized, EVEN_MIX, tokens=F.col("n_tokens"))
 
 
 def license_findings(spark: SparkSession, source_dir: str) -> DataFrame:

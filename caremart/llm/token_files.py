@@ -99,8 +99,9 @@ def write_token_files(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
 ) -> DataFrame:
-    """Encode every whole text, append ``end_id``, and write the ids in ascending order of id.
+    """Encode every whole text, append ``end_id``, and write the ids by ``order_col``, then by id.
 
     ``folder`` must be new and shared by all executors. ``tokenizer_file`` is read here and sent to
     them. Each range partition becomes one file.
@@ -116,9 +117,11 @@ def write_token_files(
     if root.names():
         raise FileExistsError(folder)
     (root / "shards").create_folder()
-    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+    places = [F.col(order_col).alias("place")] if order_col else []
+    order = ["place"] * len(places) + [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+    identifier = F.col(id_col).cast("long").alias("doc_id")
     ordered = (
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
+        docs.select(identifier, utf8(text_col).alias("text"), *places)
         .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -14,6 +14,7 @@ TABLES = {
     "labels": dict(doc_id=pa.int64(), toxic=pa.int32()),
     "benchmark": dict(item_id=pa.int64(), text=pa.string()),
     "pages": dict(page_id=pa.int64(), url=pa.string(), html=pa.string()),
+    "embeddings": dict(vec_id=pa.int64(), embedding=pa.list_(pa.float32())),
 }
 
 

@@ -13,7 +13,8 @@ SYLLABLES = {
 WORKING_NAMES = (
     "fields found score lang_pred row_key ROOT fingerprint hash content count words item_id start "
     "schedule use weight epoch position tokens block document digest payload refers_to "
-    "toxic toxic_score insult labels terms licenses text known n_tokens a.b"
+    "toxic toxic_score insult labels terms licenses text known n_tokens a.b held spans "
+    "sanitized term whitened query rank segment cell mask salt salts key span size kind_1_score"
 ).split()
 
 

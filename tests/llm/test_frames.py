@@ -1,9 +1,16 @@
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import bounded_sample, fits_broadcast, join_groups, look_up, with_fields
+from caremart.llm.frames import (
+    bounded_sample,
+    fits_broadcast,
+    join_groups,
+    look_up,
+    sift,
+    with_fields,
+)
 from caremart.storage import materialize
 from tests.llm.support import unevenness
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark, configure):
@@ -40,3 +47,19 @@ def test_new_fields_replace_their_namesakes_and_no_other_column(spark):
     rows = spark.range(1).select(F.lit("a").alias("Fields"), F.lit("b").alias("score"))
     (row,) = with_fields(rows, F.struct(F.lit(1).alias("score"))).collect()
     assert row.asDict() == {"Fields": "a", "score": 1}
+
+
+def test_sifting_loses_no_wanted_row_lets_few_others_by_and_shuffles_none(spark, without_broadcasts):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    wanted = rows.where("id IS NULL OR id % 10 = 0")
+    maybe, others = sift(rows, "id", wanted)
+    assert not bag(wanted) - bag(maybe) and maybe.count() < 5_010
+    assert bag(maybe) + bag(others) == bag(rows)
+    assert shuffled_rows(maybe.union(others)) == 0
+
+
+def test_joining_groups_keeps_columns_named_like_its_own(spark):
+    names = ["salt", "salts", "_other_id", "_other_salt_"]
+    rows = spark.range(1).withColumns({name: F.lit("mine") for name in names})
+    joined = join_groups(rows, spark.range(1).withColumn("size", F.lit(999)), "id", "size", by="id")
+    assert joined.first().asDict() == {"id": 0, **dict.fromkeys(names, "mine"), "size": 999}

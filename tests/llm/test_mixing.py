@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from caremart.llm.mixing import MixTarget, mix_sources, source_weights
+from caremart.llm.mixing import MixTarget, mix_sources, source_weights, with_positions
 from caremart.operators.frames import literal_table
 from tests.llm.support import unevenness
 from tests.support import bag, plan_of
@@ -67,3 +67,43 @@ def test_too_many_sources_to_broadcast_give_the_same_rows_evenly_spread(docs, re
     assert "Broadcast" not in plan_of(shuffled)
     assert bag(shuffled) == broadcast
     assert unevenness(shuffled) < 1.25
+
+
+def test_the_mixture_equals_a_plain_bisection_and_walk_through_the_blocks(spark):
+    rows = [(n, "web" if n % 9 else "books", 1 + n % 13) for n in range(900)]
+    docs = literal_table(spark, rows, "doc_id long, source string, size long")
+    totals = {name: sum(row[2] for row in rows if row[1] == name) for name in ("web", "books")}
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        powers = {name: tokens ** ((low + high) / 2) for name, tokens in totals.items()}
+        shares = {name: power / sum(powers.values()) for name, power in powers.items()}
+        is_even = -sum(share * math.log2(share) for share in shares.values()) >= 0.9
+        low, high = ((low + high) / 2, high) if is_even else (low, (low + high) / 2)
+
+    block = F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(16))
+    turns = [F.xxhash64(F.lit(0), "source", F.lit(epoch).cast("long"), block) for epoch in range(4)]
+    blocks, expected, spent = {}, [], Counter()
+    for doc_id, source, size, *own_turns in docs.select("*", *turns).collect():
+        for epoch, turn in enumerate(own_turns):
+            blocks.setdefault((source, epoch, turn), {})[doc_id] = size
+    for (source, epoch, _), sizes in sorted(blocks.items()):
+        if spent[source] + sum(sizes.values()) / 2 < shares[source] * sum(totals.values()):
+            expected += [(doc_id, epoch) for doc_id in sizes]
+        spent[source] += sum(sizes.values())
+    mixed = mix_sources(docs, MixTarget(entropy=0.9), F.col("size"), blocks=16)
+    assert bag(mixed.select("doc_id", "epoch")) == bag(expected)
+
+
+def test_a_document_larger_than_its_quota_is_used_whole_or_not_at_all(spark):
+    book = literal_table(spark, [(1, "books", 1000)], "doc_id long, source string, size long")
+    mixtures = [mix_sources(book, MixTarget(budget_tokens=n), F.col("size")) for n in (400, 600)]
+    assert [mixed.count() for mixed in mixtures] == [0, 1]
+
+
+def test_positions_are_recovered_from_the_mixed_rows_alone(docs):
+    mixed = mix_sources(docs, MixTarget(entropy=0.7, max_epochs=100), F.col("size"))
+    original, recovered = (
+        [row.position for row in rows.orderBy("doc_id", "position").collect()]
+        for rows in (mixed, with_positions(mixed.select(*docs.columns)))
+    )
+    assert recovered == pytest.approx(original, abs=1e-3)

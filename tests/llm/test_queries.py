@@ -23,6 +23,7 @@ QUERIES = {
         queries.temperature_mixture,
         queries.license_findings,
         queries.exact_duplicate_groups,
+        queries.personal_data_spans,
     )
 }
 TEXT = prose(random.Random(0), 300)
