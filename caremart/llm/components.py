@@ -14,6 +14,7 @@ from caremart.operators.joins import attach
 from caremart.storage import materialize
 
 LINKS = "node long, parent long"
+LINKS_PER_TASK = 4_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,12 +28,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor repeats one pass at most.
     """
     links = materialize(links)
+    usual = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds its links, so beyond the usual partitions their number follows that of the links.
+    needed = links.count() // LINKS_PER_TASK + 1
+    partitioning = [needed, "node"] if needed > usual else ["node"]
     while not _are_stars(links):
         above = links.groupBy("node").agg(F.min("parent").alias("grandparent"))
         shortened = attach(links, above.withColumnRenamed("node", "parent"), ["parent"]).select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
-        links = materialize(map_batches(shortened.repartition("node"), _contract, LINKS))
+        links = materialize(map_batches(shortened.repartition(*partitioning), _contract, LINKS))
     return links.distinct().withColumnRenamed("parent", "root")
 
 

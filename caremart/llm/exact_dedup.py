@@ -1,7 +1,8 @@
 """Exact duplicates: grouped by a 128-bit content hash, and confirmed byte for byte.
 
-Everything here is built-in Spark functions. Texts cross the network once, and of a group of copies
-only one per input partition does, so a text that fills a third of the corpus costs next to nothing.
+Everything here is built-in Spark functions. Rows are grouped without their texts. Only texts whose
+hash repeats cross the network to be compared, and of a group of copies only one per input partition
+does, so a text that fills a third of the corpus costs next to nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import join_groups
+from caremart.llm.frames import join_groups, sift
 from caremart.operators.joins import attach, matching, unmatched
 from caremart.storage import materialize
 
@@ -43,8 +44,8 @@ def find_exact_duplicates(
 
     A null text counts as empty. A null id or preference loses to any other. A repeated row is
     counted and returned as often as it occurs; ids are all that tell rows apart, so the rows of a
-    group that carry the winning id are all ``kept``. Other columns are ignored, and no rows give
-    no rows.
+    group that carry the winning id are all ``kept``. A long text is compared to its last byte.
+    Other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest of the
@@ -52,28 +53,33 @@ def find_exact_duplicates(
     """
     content = normalize(F.coalesce(F.col(text_col), F.lit("")))
     preference = F.lit(0) if prefer is None else prefer
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), content.alias("content"), preference.alias("preference")
-    ).withColumn("hash", content_hash(F.col("content")))
 
-    # The bytes are part of the grouping key, so a hash that two texts share appears twice here.
-    groups = materialize(_groups(rows).drop("content"))
-    collisions = groups.groupBy("hash").count().where(F.col("count") > 1)
+    def described(some: DataFrame) -> DataFrame:
+        named = some.select(F.col(id_col), content, preference)
+        digests = {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
+        return named.toDF("doc_id", "content", "preference").withColumns(digests)
+
+    rows = materialize(described(docs).drop("content"))
+    groups = materialize(_groups(rows, "hash"))
+    copies = _decided_by_hash(rows, groups.where(F.col("group_size") > 1))
+    compared = described(sift(docs, id_col, copies.select("doc_id"))[0])
+    wordings = compared.select("hash", "content").distinct().groupBy("hash").count()
+    collisions = materialize(wordings.where(F.col("count") > 1))
     if collisions.isEmpty():
         return _decided_by_hash(rows, groups)
-    colliding = matching(rows, collisions, ["hash"])
-    by_bytes = _decisions(attach(colliding, _groups(colliding), ["hash", "content"]))
+    colliding, exact = matching(compared, collisions, ["hash"]), ["hash", "content"]
+    by_bytes = _decisions(attach(colliding.drop("text_sha256"), _groups(colliding, *exact), exact))
     return by_bytes.unionByName(_decided_by_hash(rows, unmatched(groups, collisions, ["hash"])))
 
 
-def _groups(rows: DataFrame) -> DataFrame:
+def _groups(rows: DataFrame, *key: str) -> DataFrame:
     precedence = F.struct(
         F.isnull("preference"), -F.col("preference"), F.isnull("doc_id"), F.col("doc_id")
     )
-    return (
-        rows.groupBy("hash", "content")
-        .agg(F.min(precedence)["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
-        .withColumn("text_sha256", F.sha2("content", 256))
+    return rows.groupBy(*key).agg(
+        F.min(precedence)["doc_id"].alias("keep_id"),
+        F.count("*").alias("group_size"),
+        F.min("text_sha256").alias("text_sha256"),
     )
 
 

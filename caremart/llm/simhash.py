@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from caremart.llm.components import LINKS, connected_components, stars
-from caremart.llm.frames import join_groups, unused_name
+from caremart.llm.frames import join_groups, sift, unused_name
 from caremart.llm.vantage_points import ShardTree, close_pairs
 from caremart.llm.workers import Batches, Columns, map_batches, with_text_fields
 from caremart.storage import materialize
@@ -45,7 +45,7 @@ class SimHash:
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
-    shard_rows: int = 2_000_000
+    shard_rows: int = 500_000
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half the shingles' hashes, as a signed integer.
@@ -71,8 +71,8 @@ def find_near_duplicates(
     """Group the documents that a chain of linked fingerprints connects.
 
     Null and empty texts have the fingerprint 0, which links like any other. Every row is
-    returned, repeated ones too. A null id never names a component that has another. Other columns
-    are ignored, and no rows give no rows.
+    returned, repeated ones too. A null id never names a component that has another. All shingles
+    of a long text vote. Other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the component's smallest id)
@@ -102,16 +102,23 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``find_near_duplicates``, with all its columns.
 
     It is the row with the smallest id, null coming last. If several have that id, one of them
-    stays. Ids need not be unique: a row is recognised by its id and text together.
+    stays. Ids need not be unique: a row is recognised by its id and text together. A text that is
+    alone in its group is almost never shuffled.
     """
     key = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key, _row_key(F.col(id_col), F.col(text_col)))
-    named = keyed.select(key, id_col, text_col).toDF("row_key", "doc_id", "text")
+    row_key = _row_key(F.col(id_col), F.col(text_col))
+    named = docs.select(row_key, id_col, text_col).toDF("row_key", "doc_id", "text")
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    rows = _fingerprinted(named, method)
+    rows = materialize(_fingerprinted(named, method))
     points = _with_roots(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), method)
-    keepers = points.groupBy("root").agg(F.min("first")["row_key"].alias(key)).select(key)
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    keepers = points.groupBy("root").agg(F.min("first")["row_key"].alias("row_key"))
+    judged = rows.groupBy("row_key", "doc_id").count().join(keepers, "row_key", "left")
+    disputed = materialize(judged.where(F.isnull("root") | (F.col("count") > 1)))
+
+    suspects, undisputed = sift(docs, id_col, disputed.select("doc_id"))
+    losers = disputed.where(F.isnull("root")).select(F.col("row_key").alias(key))
+    once_each = suspects.withColumn(key, row_key).dropDuplicates([key])
+    return undisputed.unionByName(once_each.join(losers, key, "left_anti").drop(key))
 
 
 def link_fingerprints(points: DataFrame, method: SimHash = SimHash()) -> DataFrame:

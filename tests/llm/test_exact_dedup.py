@@ -1,10 +1,13 @@
 import hashlib
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from caremart.llm import exact_dedup
 from caremart.llm.exact_dedup import find_exact_duplicates, md5_bytes
-from tests.support import bag, plan_of
+from tests.support import bag, measured, plan_of
 
 # The id, the text, and the id that stays with the size of its group.
 CASES = [
@@ -36,3 +39,29 @@ def test_long_texts_that_differ_only_at_the_end_stay_apart_and_no_python_runs(te
     found = find_exact_duplicates(texts((1, long + "a"), (2, long + "b"), (3, long + " a")))
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
     assert bag(found.select("doc_id", "keep_id")) == bag([(1, 1), (2, 2), (3, 1)])
+
+
+def test_random_texts_equal_plain_grouping_and_only_copies_are_shuffled(
+    texts, without_broadcasts, monkeypatch
+):
+    chance, groups = random.Random(0), defaultdict(list)
+    rows = [(n, "".join(chance.choices("ab \n", k=chance.randrange(5)))) for n in range(200)]
+    rows += [(n, f"unique {n}") for n in range(200, 5000)]
+    for doc_id, text in rows:
+        groups["".join(text.split())].append((-len(text), doc_id))
+    stored, store = [], exact_dedup.materialize
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: stored.append(rows) or store(rows))
+
+    found = find_exact_duplicates(texts(*rows), prefer=F.length("text"))
+    assert bag(found.drop("kept")) == bag(
+        (doc_id, min(group)[1], len(group), hashlib.sha256(content.encode()).hexdigest())
+        for content, group in groups.items()
+        for _, doc_id in group
+    )
+    moved = [
+        count
+        for step in [*stored, found]
+        for shuffle, count in measured(step, "shuffleRecordsWritten")
+        if {"content", "text"} & set(shuffle.schema().fieldNames())
+    ]
+    assert 0 < sum(moved) <= 200

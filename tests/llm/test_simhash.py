@@ -17,7 +17,7 @@ from caremart.llm.simhash import (
 from caremart.llm.vantage_points import ShardTree, close_pairs, distances
 from caremart.operators.frames import literal_table
 from tests.llm.support import prose
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -116,3 +116,9 @@ def test_all_of_a_very_long_text_votes():
 def test_exactly_one_row_of_each_group_stays(texts):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (2, "c"), (None, "d"), (None, "d")]
     assert bag(drop_near_duplicates(texts(*rows))) == bag([(2, "a b"), (2, "c"), (None, "d")])
+
+
+def test_texts_without_a_copy_are_not_shuffled(texts, without_broadcasts):
+    rows = [(number, f"text number {number % 1990}") for number in range(2000)]
+    kept = drop_near_duplicates(texts(*rows))
+    assert bag(kept) == bag(rows[:1990]) and shuffled_rows(kept) < 50
