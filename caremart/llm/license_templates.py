@@ -1,54 +1,84 @@
-"""The licence notices that a scan looks for by default."""
+"""The licence notices that a scan looks for by default.
+
+A licence goes by its names, its abbreviations and its address, each with any way of writing the
+version, and by the header that its steward publishes. What leads up to a name does not matter.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 # What a licence allows, from the freest to the strictest.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+# What holds unless a licence grants more.
+RESERVATION = "All-Rights-Reserved"
+# The words that make one licence another: versions and restrictions.
+_DECISIVE = re.compile(
+    r"\b(?:\w*[0-9]|Affero|Lesser|Library|NC|ND|SA|\w*Commercial|\w*Alike|NoDeriv\w+)\b"
+)
 
 
 class Template(NamedTuple):
-    """One wording of a licence, which is named by its SPDX identifier where it has one."""
+    """One wording of a licence, which is named by its SPDX identifier where it has one.
+
+    A match may lack some of the text, but not the ``decisive`` words or their neighbours.
+    """
 
     license: str
     terms: str
     text: str
+    decisive: str = ""
 
 
-# The usual one-line notices are one of these phrases followed by a licence's name.
-_LEAD_INS = ("licensed under", "released under", "distributed under", "available under")
-_NAMES = {
-    ("MIT", "permissive"): ("the MIT License",),
-    ("ISC", "permissive"): ("the ISC License",),
-    ("BSD-2-Clause", "permissive"): ("the BSD 2-Clause License",),
-    ("BSD-3-Clause", "permissive"): ("the BSD 3-Clause License",),
-    ("Apache-2.0", "permissive"): ("the Apache License, Version 2.0", "the Apache License 2.0"),
-    ("MPL-2.0", "copyleft"): ("the Mozilla Public License, version 2.0",),
-    ("GPL-2.0", "copyleft"): ("the GNU General Public License, version 2", "the GNU GPL v2"),
-    ("GPL-3.0", "copyleft"): ("the GNU General Public License, version 3", "the GNU GPL v3"),
-    ("LGPL-2.1", "copyleft"): ("the GNU Lesser General Public License, version 2.1",),
-    ("LGPL-3.0", "copyleft"): ("the GNU Lesser General Public License, version 3",),
-    ("AGPL-3.0", "copyleft"): ("the GNU Affero General Public License, version 3",),
-    ("CC0-1.0", "public_domain"): ("CC0 1.0",),
-}
-# The Creative Commons 4.0 licences: their code, their name and their terms.
+# Licences without versions: their identifier, terms and names.
+_UNVERSIONED = (
+    ("MIT", "permissive", "MIT"),
+    ("ISC", "permissive", "ISC"),
+    ("Zlib", "permissive", "zlib"),
+    ("BSD", "permissive", "BSD|BSD-style"),
+    ("BSD-2-Clause", "permissive", "BSD 2-Clause|2-Clause BSD|Simplified BSD"),
+    ("BSD-3-Clause", "permissive", "BSD 3-Clause|3-Clause BSD|New BSD|Modified BSD"),
+    ("Unlicense", "public_domain", "Unlicense"),
+)
+# Families of licences: their abbreviation, terms, versions and full names.
+_VERSIONED = (
+    ("Apache", "permissive", "1.1 2.0", "Apache License|Apache Software License"),
+    ("BSL", "permissive", "1.0", "Boost Software License"),
+    ("MPL", "copyleft", "1.1 2.0", "Mozilla Public License"),
+    ("EPL", "copyleft", "1.0 2.0", "Eclipse Public License"),
+    ("EUPL", "copyleft", "1.1 1.2", "European Union Public License"),
+    ("ODbL", "copyleft", "1.0", "Open Database License"),
+    ("GPL", "copyleft", "1.0 2.0 3.0", "GNU General Public License"),
+    ("LGPL", "copyleft", "2.0 2.1 3.0", "GNU Lesser General Public License"),
+    ("LGPL", "copyleft", "2.0", "GNU Library General Public License"),
+    ("AGPL", "copyleft", "1.0 3.0", "GNU Affero General Public License"),
+    ("GFDL", "copyleft", "1.1 1.2 1.3", "GNU Free Documentation License"),
+)
+# The Creative Commons licences: their code, terms and names, and their versions.
 _CREATIVE_COMMONS = (
-    ("BY", "Attribution", "permissive"),
-    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    ("BY-NC", "Attribution-NonCommercial", "restricted"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+    ("BY", "permissive", "Attribution"),
+    ("BY-SA", "copyleft", "Attribution-ShareAlike"),
+    ("BY-ND", "restricted", "Attribution-NoDerivatives"),
+    ("BY-NC", "restricted", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "restricted", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives"),
 )
-_NAMES |= {
-    (f"CC-{code}-4.0", terms): (f"CC {code} 4.0", f"a Creative Commons {name} 4.0")
-    for code, name, terms in _CREATIVE_COMMONS
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# A short name alone could mean anything, so it needs one of these around it.
+_SETTINGS = ("{} License", "License: {}", "{} licensed", "Identifier: {}", "org/licenses/{}")
+_OTHER_SPELLINGS = {
+    "License": "Licence",
+    "NonCommercial": "Non-Commercial",
+    "ShareAlike": "Share Alike",
+    "NoDerivatives": "NoDerivs",
 }
 
 _GNU_HEADER = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation, either version {} of the License"
+    "is free software: you can redistribute it and/or modify it under the terms of the {} as "
+    "published by the Free Software Foundation, either version {}"
 )
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
@@ -63,8 +93,8 @@ _BSD_ENDORSEMENT = (
     "endorse or promote products derived from this software without specific prior written "
     "permission."
 )
-# The openings and file headers of the licences, as their stewards publish them.
-_HEADERS = (
+# The openings and set phrases of the licences, as their stewards publish them.
+_SET_PHRASES = (
     Template(
         "MIT",
         "permissive",
@@ -81,29 +111,63 @@ _HEADERS = (
     ),
     Template("BSD-2-Clause", "permissive", _BSD_CONDITIONS),
     Template("BSD-3-Clause", "permissive", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
-    Template(
-        "MPL-2.0",
-        "copyleft",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    Template("GPL-2.0", "copyleft", _GNU_HEADER.format("General", "2")),
-    Template("GPL-3.0", "copyleft", _GNU_HEADER.format("General", "3")),
-    Template("LGPL-2.1", "copyleft", _GNU_HEADER.format("Lesser General", "2.1")),
-    Template("LGPL-3.0", "copyleft", _GNU_HEADER.format("Lesser General", "3")),
-    Template("AGPL-3.0", "copyleft", _GNU_HEADER.format("Affero General", "3")),
     Template(
         "Unlicense",
         "public_domain",
         "This is free and unencumbered software released into the public domain.",
     ),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
+    *[
+        Template("CC0-1.0", "public_domain", text)
+        for text in ("CC0 1.0", "under CC0", "License: CC0", "org/publicdomain/zero/1.0")
+    ],
+    Template("Apache-2.0", "permissive", "apache.org/licenses/LICENSE-2.0"),
+    Template(RESERVATION, "proprietary", "All rights reserved."),
 )
-_NOTICES = tuple(
-    Template(identifier, terms, f"{lead_in} {name}")
-    for (identifier, terms), names in _NAMES.items()
-    for name in names
-    for lead_in in _LEAD_INS
-)
-_TAGS = tuple(Template(name, terms, f"SPDX-License-Identifier: {name}") for name, terms in _NAMES)
 
-COMMON_TEMPLATES = _HEADERS + _NOTICES + _TAGS
+
+def _unversioned() -> Iterator[Template]:
+    for identifier, terms, names in _UNVERSIONED:
+        for setting, name in product((*_SETTINGS, "licensed under {}"), names.split("|")):
+            yield Template(identifier, terms, setting.format(name))
+
+
+def _versioned() -> Iterator[Template]:
+    """A notice that names no version gets the family's abbreviation for an identifier."""
+    for short, terms, versions, names in _VERSIONED:
+        yield Template(short, terms, f"licensed under the {short}")
+        for name, version in product(names.split("|"), versions.split()):
+            yield Template(short, terms, f"under the {name}", "under")
+            yield Template(short, terms, f"terms of the {name}", "terms")
+            for number in {version, version.removesuffix(".0")}:
+                written = (number, f"v{number}", f"v. {number}", f"version {number}")
+                texts = [" ".join(pair) for pair in product((name, short), written)]
+                if "." not in number:
+                    # 'Apache 2' alone is a web server.
+                    texts.remove(f"{short} {number}")
+                    texts += [form.format(f"{short} {number}") for form in _SETTINGS]
+                texts += [form.format(f"{short}v{number}") for form in (*_SETTINGS, "under {}")]
+                texts += [f"{before} {short}v{number}" for before in ("the", "GNU")]
+                texts += [_GNU_HEADER.format(name, number)] * short.endswith("GPL")
+                yield from (Template(f"{short}-{version}", terms, text) for text in texts)
+
+
+def _creative_commons() -> Iterator[Template]:
+    for (code, terms, name), version in product(_CREATIVE_COMMONS, _CREATIVE_COMMONS_VERSIONS):
+        for text in (f"CC {code} License", f"under CC {code}", f"Creative Commons {name}"):
+            yield Template(f"CC-{code}", terms, text)
+        for text in (f"CC {code}", name, f"Creative Commons {code}", f"org/licenses/{code}"):
+            yield Template(f"CC-{code}-{version}", terms, f"{text} {version}")
+
+
+def _in_all_spellings(templates: set[Template]) -> tuple[Template, ...]:
+    for usual, other in _OTHER_SPELLINGS.items():
+        templates |= {each._replace(text=each.text.replace(usual, other)) for each in templates}
+    return tuple(
+        each._replace(decisive=" ".join([each.decisive, *_DECISIVE.findall(each.text)]))
+        for each in sorted(templates)
+    )
+
+
+COMMON_TEMPLATES = _in_all_spellings(
+    {*_SET_PHRASES, *_unversioned(), *_versioned(), *_creative_commons()}
+)

@@ -3,31 +3,35 @@
 Templates are sorted into size classes. A class whose templates have up to ``stride`` shingles reads
 a text in windows of twice that length, every ``stride`` shingles, so any notice lies whole in some
 window. A window and a template are candidates if their MinHash signatures agree in a band. The
-share of the template's shingles that the window holds is then counted exactly, on the words.
+share of the template's shingles that the window holds is then counted exactly, on the words. The
+shingles with a version or a restriction must all be there: one such word makes another licence.
 
 A window that holds enough of a template has a known least Jaccard similarity with it. Each class
 takes as many bands as make a miss at that similarity less likely than ``miss_rate``.
 
-The catalogue has a checked size and travels with the tasks, so a scan needs no shuffle.
+The catalogue travels with the tasks in parts of a bounded size, so a scan needs no shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caremart.llm.license_templates import COMMON_TEMPLATES, TERMS, Template
+from caremart.llm.frames import unused_name
+from caremart.llm.license_templates import COMMON_TEMPLATES, RESERVATION, TERMS, Template
 from caremart.llm.words import HashedTexts, HashFilter, hash_words, shingle_hashes, split_words
 from caremart.llm.workers import with_text_fields
+from caremart.storage import materialize
 
-MAX_CATALOGUE_WORDS, MAX_TEMPLATES = 500_000, 5_000
 NO_LICENSE = "none"
 
 _FINDINGS = (
@@ -36,6 +40,7 @@ _FINDINGS = (
 )
 # In UTF-8: Latin-1 signs such as the no-break space, and typographic quotes, dashes and spaces.
 _TYPOGRAPHY = re.compile(rb"\xc2[\xa0-\xbf]|\xe2\x80[\x80-\xbf]")
+_DIGIT = re.compile(rb"[0-9]")
 _SHINGLES_PER_STEP = 1024
 
 
@@ -44,13 +49,13 @@ class Matching:
     """When a window matches a template, and how surely such a window is retrieved.
 
     Attributes:
-        shingle_words: The words in a shingle; the shortest notices have three.
+        shingle_words: The words in a shingle; the shortest notices have two.
         containment: The share of a template's distinct shingles that a window must hold.
         band_rows: The MinHash values in a band.
         miss_rate: The greatest chance that a matching window shares no band with its template.
     """
 
-    shingle_words: int = 3
+    shingle_words: int = 2
     containment: float = 0.8
     band_rows: int = 2
     miss_rate: float = 1e-5
@@ -70,13 +75,18 @@ class Matching:
 class _Entry(NamedTuple):
     template: Template
     shingles: frozenset[bytes]
+    decisive: frozenset[bytes]
     hashes: np.ndarray
 
 
 class _Notice(NamedTuple):
+    """A match. Of two that claim the same words, the greater wins."""
+
+    is_versioned: bool
     shared: int
     containment: float
-    template: Template
+    strictness: int
+    license: str
     start: int
     end: int
 
@@ -86,6 +96,7 @@ class _SizeClass:
 
     def __init__(self, stride: int, entries: Sequence[_Entry], matching: Matching):
         self.stride, self._entries = stride, entries
+        self.known = _filter_of(entries)
         self._fewest_shared = min(matching.required(len(entry.shingles)) for entry in entries)
         self._bands = max(matching.bands(len(entry.shingles), 2 * stride) for entry in entries)
         draw = np.random.default_rng([matching.seed, stride])
@@ -96,7 +107,7 @@ class _SizeClass:
         self._keys, self._owners = keys[order], order // self._bands
 
     def window_starts(self, known: np.ndarray) -> list[int]:
-        """The windows with enough shingles of the catalogue, which lie at ``known``, to match."""
+        """The windows with enough shingles of this class, which lie at ``known``, to match."""
         halves = known // self.stride
         windows, counts = np.unique(np.concatenate([halves - 1, halves]), return_counts=True)
         return (windows[(windows >= 0) & (counts >= self._fewest_shared)] * self.stride).tolist()
@@ -121,52 +132,61 @@ class LicenseIndex:
     """A catalogue of templates, ready to be matched against texts."""
 
     def __init__(self, templates: Sequence[Template], matching: Matching = Matching()):
-        worded = [(template, split_words(_plain(template.text.encode()))) for template in templates]
-        size = sum(len(words) for _, words in worded)
-        if size > MAX_CATALOGUE_WORDS or len(worded) > MAX_TEMPLATES:
-            raise ValueError("the catalogue is too large for one scan; scan for it in parts")
         self._matching, length = matching, matching.shingle_words
-        self._known = HashFilter(1 << (4 * size).bit_length())
         by_stride = defaultdict(list)
-        for template, words in worded:
+        for template in templates:
+            words = split_words(_plain(template.text.encode()))
             if len(words) < length or template.terms not in TERMS:
                 raise ValueError(f"{template} needs {length} words and terms out of {TERMS}")
-            hashes = shingle_hashes(hash_words(words), length)
-            self._known.add(hashes)
-            entry = _Entry(template, frozenset(_shingles(words, length)), hashes)
+            shingles, hashes = _shingles(words, length), shingle_hashes(hash_words(words), length)
+            needed = set(split_words(template.decisive.encode()))
+            decisive = frozenset(one for one in shingles if needed.intersection(one.split()))
+            entry = _Entry(template, frozenset(shingles), decisive, hashes)
             by_stride[1 << (len(hashes) - 1).bit_length()].append(entry)
+        self._known = _filter_of([entry for entries in by_stride.values() for entry in entries])
         self._classes = [_SizeClass(*sized, matching) for sized in by_stride.items()]
 
     def scan(self, texts: Sequence[bytes]) -> list[tuple]:
         """The licences, the strictest terms and the notices of each text."""
+        return [_findings(matches) for matches in self._matches(texts)]
+
+    def list_matches(self, texts: Sequence[bytes]) -> list[tuple[str]]:
+        """Each text's matches as lines of JSON, to be weighed against those of other parts."""
+        return [("".join(f"{json.dumps(one)}\n" for one in own),) for own in self._matches(texts)]
+
+    def _matches(self, texts: Sequence[bytes]) -> list[list[_Notice]]:
         texts, length = [_plain(text) for text in texts], self._matching.shingle_words
-        hashed = HashedTexts(texts)
-        findings = [([], NO_LICENSE, [])] * len(texts)
-        passing = self._known.passes(shingle_hashes(hashed.words, length))
-        for text, known in hashed.by_text(passing, length):
-            words, hashes = split_words(texts[text]), shingle_hashes(hashed.words_of(text), length)
-            if notices := _best_notices(self._notices(words, hashes, known), len(words)):
-                findings[text] = (
-                    sorted({notice.template.license for notice in notices}),
-                    max((notice.template.terms for notice in notices), key=TERMS.index),
-                    [(n.template.license, n.start, n.end, n.containment) for n in notices],
-                )
-        return findings
-
-    def _notices(
-        self, words: Sequence[bytes], hashes: np.ndarray, known: np.ndarray
+        hashed, found = HashedTexts(texts), [[] for _ in texts]
+        shingles = shingle_hashes(hashed.words, length)
+        familiar = np.flatnonzero(self._known.passes(shingles))
+        for size_class in self._classes:
+            marked = np.zeros(len(shingles), bool)
+            marked[familiar] = size_class.known.passes(shingles[familiar])
+            for text, known in hashed.by_text(marked, length):
+                if starts := size_class.window_starts(known):
+                    found[text] += self._verified(size_class, split_words(texts[text]), starts)
+        return found
+
+    def _verified(
+        self, size_class: _SizeClass, words: Sequence[bytes], starts: Sequence[int]
     ) -> Iterator[_Notice]:
         length = self._matching.shingle_words
-        for size_class in self._classes:
-            for start in size_class.window_starts(known):
-                end = start + 2 * size_class.stride
-                window = _shingles(words[start : end + length - 1], length)
-                for template, wanted, _ in size_class.candidates(hashes[start:end]):
-                    shared = wanted.intersection(window)
-                    if len(shared) >= self._matching.required(len(wanted)):
-                        first, last = _tightest_run(window, shared)
-                        span = start + first, start + last + length
-                        yield _Notice(len(shared), len(shared) / len(wanted), template, *span)
+        for start in starts:
+            held = words[start : start + 2 * size_class.stride + length - 1]
+            window, hashes = _shingles(held, length), shingle_hashes(hash_words(held), length)
+            for template, wanted, decisive, _ in size_class.candidates(hashes):
+                shared = wanted.intersection(window)
+                if len(shared) >= self._matching.required(len(wanted)) and decisive <= shared:
+                    first, last = _tightest_run(window, shared)
+                    yield _Notice(
+                        any(map(_DIGIT.search, decisive)),
+                        len(shared),
+                        len(shared) / len(wanted),
+                        TERMS.index(template.terms),
+                        template.license,
+                        start + first,
+                        start + last + length,
+                    )
 
 
 def scan_licenses(
@@ -174,20 +194,45 @@ def scan_licenses(
     templates: Sequence[Template] = COMMON_TEMPLATES,
     matching: Matching = Matching(),
     text_col: str = "text",
+    part_bytes: int = 1 << 18,
 ) -> DataFrame:
     """Add the licences whose notices stand anywhere in each whole text.
 
-    Case, punctuation and line breaks do not matter. Where matches overlap, that with the most
-    shared shingles wins, then the more complete one, then the stricter one. A null or empty text
-    has no licence. All rows stay, repeated ones too, and columns that have one of the new names
-    are replaced.
+    Case, punctuation and line breaks do not matter. Where matches overlap, one with a version
+    wins, then that with the most shared shingles, the more complete one, and the stricter one. A
+    null or empty text has no licence. All rows stay, repeated ones too, and columns that have one
+    of the new names are replaced. A catalogue of any size gives the same result, at the cost of
+    one stored pass for every ``part_bytes`` of it.
 
     Returns:
-        The rows with ``licenses`` (sorted identifiers), ``terms`` (the strictest of them, or
-        ``none``) and ``notices``: each match's ``license``, ``containment`` and words from
-        ``start`` up to ``end``.
+        The rows with ``licenses`` (sorted identifiers), ``terms`` and ``notices``: each match's
+        ``license``, ``containment`` and words from ``start`` up to ``end``. The terms are the
+        strictest granted, else those of a bare 'All rights reserved', else ``none``.
     """
-    return with_text_fields(docs, text_col, LicenseIndex(templates, matching).scan, _FINDINGS)
+    if len(parts := _parts(templates, part_bytes)) == 1:
+        return with_text_fields(docs, text_col, LicenseIndex(*parts, matching).scan, _FINDINGS)
+    held, new = unused_name(docs, "matches"), unused_name(docs, "new")
+    rows = docs.withColumn(held, F.lit(""))
+    for part in parts:
+        index = LicenseIndex(part, matching)
+        scanned = with_text_fields(rows, text_col, index.list_matches, f"{new} string")
+        rows = materialize(scanned.withColumn(held, F.concat(held, new)).drop(new))
+    return with_text_fields(rows, held, _weigh_listed, _FINDINGS).drop(held)
+
+
+def _parts(templates: Sequence[Template], part_bytes: int) -> list[list[Template]]:
+    parts, passed = defaultdict(list), 0
+    for template in templates:
+        parts[passed // part_bytes].append(template)
+        passed += len(template.text)
+    return list(parts.values())
+
+
+def _filter_of(entries: Sequence[_Entry]) -> HashFilter:
+    hashes = np.unique(np.concatenate([entry.hashes for entry in entries]))
+    known = HashFilter(1 << (16 * len(hashes)).bit_length())
+    known.add(hashes)
+    return known
 
 
 def _plain(text: bytes) -> bytes:
@@ -209,15 +254,21 @@ def _tightest_run(window: list[bytes], shared: frozenset[bytes]) -> tuple[int, i
     return min(latest.values()), max(latest.values())
 
 
-def _best_notices(notices: Iterator[_Notice], words: int) -> list[_Notice]:
-    """The best of the notices that claim the same words, in the order of the text."""
+def _weigh_listed(listings: Sequence[bytes]) -> list[tuple]:
+    return [_findings(_Notice(*json.loads(line)) for line in own.splitlines()) for own in listings]
 
-    def merit(notice: _Notice) -> tuple:
-        return notice.shared, notice.containment, TERMS.index(notice.template.terms), notice
 
-    claimed, chosen = np.zeros(words, bool), []
-    for notice in sorted(set(notices), key=merit, reverse=True):
-        if not claimed[notice.start : notice.end].any():
-            claimed[notice.start : notice.end] = True
+def _findings(matches: Iterable[_Notice]) -> tuple:
+    """What a text's matches come to, once each word is left to the best one that claims it."""
+    claimed, chosen = set(), []
+    for notice in sorted(set(matches), reverse=True):
+        if claimed.isdisjoint(words := range(notice.start, notice.end)):
+            claimed.update(words)
             chosen.append(notice)
-    return sorted(chosen, key=lambda notice: notice.start)
+    chosen.sort(key=lambda notice: notice.start)
+    granted = [notice for notice in chosen if notice.license != RESERVATION] or chosen
+    return (
+        sorted({notice.license for notice in chosen}),
+        TERMS[max(notice.strictness for notice in granted)] if granted else NO_LICENSE,
+        [(notice.license, notice.start, notice.end, notice.containment) for notice in chosen],
+    )

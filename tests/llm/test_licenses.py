@@ -8,6 +8,36 @@ from caremart.llm.queries import license_findings
 from tests.llm.support import prose, rows_of
 from tests.support import bag
 
+# Notices as people write them, made up for the test, and what each names.
+ORDINARY = {
+    "licensed under the Creative Commons Attribution-NonCommercial 4.0 International License": (
+        "CC-BY-NC-4.0"
+    ),
+    "License: CC BY-NC 4.0": "CC-BY-NC-4.0",
+    "a Creative Commons Attribution-Share Alike 3.0 Unported licence": "CC-BY-SA-3.0",
+    "Photo: J. Doe (CC-BY-2.0)": "CC-BY-2.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike License;": "CC-BY-SA",
+    "see https://creativecommons.org/licenses/by-nc-nd/3.0/deed.es": "CC-BY-NC-ND-3.0",
+    "Creative Commons Attribution-NonCommercial-NoDerivs 2.5 Generic": "CC-BY-NC-ND-2.5",
+    "Licensed under GPLv3": "GPL-3.0",
+    "GNU General Public License, version 1": "GPL-1.0",
+    "You may copy it under the GNU GPL v2 or later.": "GPL-2.0",
+    "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "covered by the GNU Lesser General Public License v2.1": "LGPL-2.1",
+    "This server is AGPLv3 licensed.": "AGPL-3.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "the GNU Free Documentation License, Version 1.3 or any later version": "GFDL-1.3",
+    "obtain a copy at http://www.apache.org/licenses/LICENSE-2.0": "Apache-2.0",
+    "The code is open source (Apache 2.0).": "Apache-2.0",
+    "The MIT License (MIT)": "MIT",
+    '{"name": "demo", "license": "ISC"}': "ISC",
+    "governed by a BSD-style license that can be found in the LICENSE file": "BSD",
+    "made available under the 3-clause BSD licence": "BSD-3-Clause",
+    "Dedicated to the public under CC0.": "CC0-1.0",
+    "She studied at MIT, has a driving license and drove a GPL truck in 2003.": None,
+    "Apache 2 is a web server, and version 3 of the commons is by far the best.": None,
+}
+
 
 def shingles(words):
     return set(zip(words, words[1:], words[2:]))
@@ -29,7 +59,7 @@ def test_edited_notices_match_exactly_where_brute_force_says_so():
         [f"w{n}x{at}" for at in range(size)] for n, size in enumerate([3, 7, 19, 40, 67, 300])
     ]
     templates = [Template(str(n), "permissive", " ".join(words)) for n, words in enumerate(worded)]
-    index, outcomes = LicenseIndex(templates), []
+    index, outcomes = LicenseIndex(templates, Matching(shingle_words=3)), []
     for _ in range(400):
         number = chance.randrange(len(worded))
         edited = ["other" if chance.random() < 0.07 else word for word in worded[number]]
@@ -72,5 +102,24 @@ def test_the_samples_notices_are_all_found(spark, samples):
 
 
 def test_a_template_too_short_for_a_shingle_is_refused():
-    with pytest.raises(ValueError, match="needs 3 words"):
-        LicenseIndex([Template("X", "permissive", "two words")])
+    with pytest.raises(ValueError, match="needs 2 words"):
+        LicenseIndex([Template("X", "permissive", "word")])
+
+
+def test_ordinary_notices_are_named_rightly():
+    found = LicenseIndex(COMMON_TEMPLATES).scan([text.encode() for text in ORDINARY])
+    assert {text: licenses for text, (licenses, *_) in zip(ORDINARY, found)} == {
+        text: [name] * bool(name) for text, name in ORDINARY.items()
+    }
+
+
+def test_a_grant_outranks_the_bare_reservation():
+    notices = [b"All rights reserved. Licensed under the MIT License.", b"All rights reserved."]
+    found = LicenseIndex(COMMON_TEMPLATES).scan(notices)
+    assert [terms for _, terms, _ in found] == ["permissive", "proprietary"]
+
+
+def test_a_catalogue_in_parts_gives_what_it_gives_whole(texts):
+    docs = texts(*enumerate(ORDINARY), (None, None))
+    size = sum(len(template.text) for template in COMMON_TEMPLATES)
+    assert bag(scan_licenses(docs, part_bytes=size // 3)) == bag(scan_licenses(docs))
