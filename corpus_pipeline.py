@@ -6,6 +6,7 @@ Parquet and read again, so a lost executor never sends the run back past the cur
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +15,37 @@ from pyspark.sql import functions as F
 from caremart.llm.decontamination import drop_contaminated
 from caremart.llm.frames import read_table
 from caremart.llm.language_id import keep_languages, learn_languages
-from caremart.llm.mixing import mix_sources, word_count
-from caremart.llm.queries import write_and_audit_tokens
+from caremart.llm.mixing import mix_sources, with_positions, word_count
+from caremart.llm.queries import EVEN_MIX, write_and_audit_tokens
 from caremart.llm.simhash import SimHash, drop_near_duplicates
 from caremart.storage import materialize
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in a language that the labelled ones teach, and set ``lang`` to it.
+def known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the documents in one of ``languages``, by default any learned one, and set ``lang``.
 
     Texts that are null, have no letter or resemble no learned language go. A document with a null
-    ``lang`` is judged like any other. If no document teaches a language, none stays.
+    ``lang`` is judged like any other, a long text as a whole, and a repeated row each time alike.
+    If no document teaches a language, none stays.
     """
-    return keep_languages(docs, learn_languages(docs))
+    return keep_languages(docs, learn_languages(docs), languages)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, repeated rows included: that with the smallest id."""
+    """Keep one row of each SimHash group, repeated rows included: that with the smallest id.
+
+    All shingles of a long text vote. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=2))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty.
+    Null and empty texts are clean, and so is everything if the benchmark is empty. A long text is
+    searched to its end, and repeated rows stay or go together.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -45,10 +53,11 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Flatten the sources' shares at the same total size; a document is a row each time it is used.
 
-    A null source is a source of its own, and a source without any words goes.
+    A null source is a source of its own, and a source without any words goes. Repeated rows are
+    used equally often, and a long text is used whole or not at all.
     """
     whole = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    return mix_sources(whole, tokens=word_count("document.text")).select("document.*")
+    return mix_sources(whole, EVEN_MIX, tokens=word_count("document.text")).select("document.*")
 
 
 def token_files(
@@ -56,9 +65,11 @@ def token_files(
 ) -> DataFrame:
     """Write every row to token files, and return where each lies and the checksum of its ids.
 
-    The uses of one document follow each other, and a null text is only the end id.
+    The rows are written in the mixture's order, which interleaves the sources and puts repeated
+    rows an epoch apart. A null text is only the end id, and a long one is encoded whole.
     """
-    return write_and_audit_tokens(docs, folder)
+    placed = with_positions(docs.select("doc_id", "source", "text"))
+    return write_and_audit_tokens(placed, folder, order_col="position")
 
 
 STAGES = [
@@ -70,15 +81,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages, and return the last one's result.
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    token_dir: str | None = None,
+    languages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Take the ``documents`` in the wanted languages through all stages; returns the last result.
 
     The token files go to the new, shared folder ``token_dir``, or else to scratch space. Extra
     columns pass through the first four stages untouched, and no documents give no rows.
     """
-    stages = [stage for _, stage in STAGES]
-    if token_dir:
-        stages[-1] = partial(stages[-1], folder=token_dir)
+    first, *middle, last = (stage for _, stage in STAGES)
+    stages = [partial(first, languages=languages), *middle, partial(last, folder=token_dir)]
     docs = read_table(spark, sf_dir, "documents")
     for stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
