@@ -1,40 +1,28 @@
 """A bidirectional LSTM that gives every step of a sequence a probability, in numpy.
 
-Batches are padded, with the axes (step, sequence, feature). The backward direction reads each
-sequence reversed within its own length, so padding always comes last and affects nothing. Both
-directions are stacked along a leading axis and advance together.
+Sequences come end to end as the rows of one matrix. Inside they are padded, with the axes (step,
+sequence, feature). The backward direction reads each sequence reversed within its own length, so
+padding always comes last and affects nothing. Both directions are stacked along a leading axis and
+advance together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from caremart.llm.optimizer import sigmoid
 
-
-class Batch(NamedTuple):
-    """Padded sequences. ``mirror`` indexes the first two axes so as to reverse each sequence."""
-
-    inputs: np.ndarray
-    present: np.ndarray
-    mirror: tuple[np.ndarray, np.ndarray]
-
-    @classmethod
-    def of(cls, sequences: Sequence[np.ndarray]) -> Batch:
-        lengths = np.array([len(sequence) for sequence in sequences])
-        steps = np.arange(lengths.max())[:, None]
-        present = steps < lengths
-        mirror = np.where(present, lengths - 1 - steps, steps), np.arange(len(sequences))
-        return cls(pad(sequences), present, mirror)
+# Cells are clipped (Sak, Senior and Beaufays, 2014), so that thousands of steps lead to no state
+# that the shorter sequences of the training have not shown.
+CELL_LIMIT = 3
 
 
 class _Trace(NamedTuple):
-    """What a forward pass computed, by direction and step. States start with one of zeros."""
+    """What a forward pass computed. ``places`` finds each row in both directions of the padding."""
 
-    inputs: np.ndarray
+    places: tuple[np.ndarray, ...]
     gates: np.ndarray
     cells: np.ndarray
     states: np.ndarray
@@ -60,82 +48,81 @@ class BiLstm(NamedTuple):
             draw.normal(0, features**-0.5, (2, features, 4 * units)),
             draw.normal(0, 0.5 * units**-0.5, (2, units, 4 * units)),
             np.zeros((2, 1, 4 * units)),
-            np.concatenate([draw.normal(0, 0.1, 2 * units), np.zeros(features)]),
+            np.concatenate([draw.normal(0, 0.3, 2 * units), np.zeros(features)]),
             np.zeros(1),
         )
         return cls(*(values.astype(np.float32) for values in weights))
 
-    def predict(self, sequences: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """The probabilities of each sequence's steps."""
-        probabilities = self._forward(Batch.of(sequences)).probabilities
-        return [probabilities[: len(own), place] for place, own in enumerate(sequences)]
-
-    def gradients(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray]) -> BiLstm:
-        """The gradient of the mean log loss for each weight, by backpropagation through time."""
-        batch, units = Batch.of(sequences), self.state_weights.shape[1]
-        trace = self._forward(batch)
-        errors = (trace.probabilities - pad(labels)) * batch.present / int(batch.present.sum())
-        from_output = errors[..., None] * self.output_weights[: 2 * units]
-        from_output = np.stack([from_output[..., :units], from_output[..., units:][batch.mirror]])
-
-        at_gates = np.empty_like(trace.gates)
+    def predict(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of each row, where the sequences have these ``lengths``."""
+        return self._forward(rows, lengths).probabilities
+
+    def gradients(
+        self, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+    ) -> tuple[BiLstm, np.ndarray]:
+        """The gradient of the mean log loss for each weight and each input.
+
+        This is backpropagation through time. A row whose label is NaN has no loss.
+        """
+        trace, units = self._forward(rows, lengths), self.state_weights.shape[1]
+        errors = np.nan_to_num(trace.probabilities - labels) / len(rows)
+        at_context = errors[:, None] * self.output_weights
+        from_output = np.zeros_like(trace.states[:, 1:])
+        from_output[trace.places] = at_context[:, :units], at_context[:, units : 2 * units]
+
+        admit, keep, show, candidate = _split_gates(trace.gates)
+        squashed, unclipped = np.tanh(trace.cells[:, 1:]), np.abs(trace.cells[:, 1:]) < CELL_LIMIT
+        into_cell = show * (1 - squashed**2)
+        slopes = [
+            candidate * admit * (1 - admit),
+            trace.cells[:, :-1] * keep * (1 - keep),
+            squashed * show * (1 - show),
+            admit * (1 - candidate**2),
+        ]
+        at_gates = np.concatenate(slopes, axis=-1)
         at_state = at_cell = np.zeros_like(trace.states[:, 0])
-        for step in reversed(range(len(errors))):
-            admit, keep, show, candidate = _split_gates(trace.gates[:, step])
-            squashed = np.tanh(trace.cells[:, step + 1])
+        for step in reversed(range(lengths.max())):
             at_state = at_state + from_output[:, step]
-            at_cell = at_cell + at_state * show * (1 - squashed**2)
-            slopes = [
-                at_cell * candidate * admit * (1 - admit),
-                at_cell * trace.cells[:, step] * keep * (1 - keep),
-                at_state * squashed * show * (1 - show),
-                at_cell * admit * (1 - candidate**2),
-            ]
-            at_gates[:, step] = np.concatenate(slopes, axis=-1)
-            at_state, at_cell = at_gates[:, step] @ self.state_weights.mT, at_cell * keep
-
-        at_gates = _flat(at_gates)
-        return BiLstm(
-            _flat(trace.inputs).mT @ at_gates,
-            _flat(trace.states[:, :-1]).mT @ at_gates,
+            at_cell = (at_cell + at_state * into_cell[:, step]) * unclipped[:, step]
+            at_gates[:, step] *= np.concatenate([at_cell, at_cell, at_state, at_cell], axis=-1)
+            at_state, at_cell = at_gates[:, step] @ self.state_weights.mT, at_cell * keep[:, step]
+
+        at_gates = at_gates[trace.places]
+        at_weights = BiLstm(
+            rows.T @ at_gates,
+            trace.states[trace.places].mT @ at_gates,
             at_gates.sum(axis=1, keepdims=True),
-            np.tensordot(errors, trace.context, 2),
+            errors @ trace.context,
             errors.sum().reshape(1),
         )
-
-    def _forward(self, batch: Batch) -> _Trace:
-        steps, sequences, _ = batch.inputs.shape
-        units = self.state_weights.shape[1]
-        inputs = np.stack([batch.inputs, batch.inputs[batch.mirror]])
-        gates = _flat(inputs) @ self.input_weights + self.gate_bias
-        gates = gates.reshape(2, steps, sequences, 4 * units)
-        cells, states = np.zeros((2, 2, steps + 1, sequences, units), gates.dtype)
+        at_rows = (at_gates @ self.input_weights.mT).sum(axis=0) + at_context[:, 2 * units :]
+        return at_weights, at_rows
+
+    def _forward(self, rows: np.ndarray, lengths: np.ndarray) -> _Trace:
+        units, steps = self.state_weights.shape[1], lengths.max()
+        places = _places(lengths)
+        gates = np.zeros((2, steps, len(lengths), 4 * units), rows.dtype)
+        gates[places] = rows @ self.input_weights + self.gate_bias
+        cells, states = np.zeros((2, 2, steps + 1, len(lengths), units), rows.dtype)
+        admit, keep, show, candidate = _split_gates(gates)
         for step in range(steps):
-            now = gates[:, step]
-            now += states[:, step] @ self.state_weights
-            now[..., : 3 * units] = sigmoid(now[..., : 3 * units])
-            now[..., 3 * units :] = np.tanh(now[..., 3 * units :])
-            admit, keep, show, candidate = _split_gates(now)
-            cells[:, step + 1] = keep * cells[:, step] + admit * candidate
-            states[:, step + 1] = show * np.tanh(cells[:, step + 1])
-        context = np.concatenate([states[0, 1:], states[1, 1:][batch.mirror], batch.inputs], -1)
+            summed = gates[:, step] + states[:, step] @ self.state_weights
+            gates[:, step] = sigmoid(summed)
+            candidate[:, step] = np.tanh(summed[..., 3 * units :])
+            cell = keep[:, step] * cells[:, step] + admit[:, step] * candidate[:, step]
+            cells[:, step + 1] = cell = np.minimum(np.maximum(cell, -CELL_LIMIT), CELL_LIMIT)
+            states[:, step + 1] = show[:, step] * np.tanh(cell)
+        context = np.hstack([*states[:, 1:][places], rows])
         probabilities = sigmoid(context @ self.output_weights + self.output_bias)
-        return _Trace(inputs, gates, cells, states, context, probabilities)
+        return _Trace(places, gates, cells, states, context, probabilities)
 
 
-def pad(sequences: Sequence[np.ndarray]) -> np.ndarray:
-    """The sequences side by side along the second axis, filled up with zeros."""
-    shape = max(map(len, sequences)), len(sequences), *sequences[0].shape[1:]
-    padded = np.zeros(shape, sequences[0].dtype)
-    for place, sequence in enumerate(sequences):
-        padded[: len(sequence), place] = sequence
-    return padded
+def _places(lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """An index of (direction, step, sequence) that picks all rows, once for each direction."""
+    sequence = np.repeat(np.arange(len(lengths)), lengths)
+    from_end = np.cumsum(lengths)[sequence] - 1 - np.arange(len(sequence))
+    return np.array([[0], [1]]), np.stack([lengths[sequence] - 1 - from_end, from_end]), sequence
 
 
 def _split_gates(gates: np.ndarray) -> list[np.ndarray]:
-    units = gates.shape[-1] // 4
-    return [gates[..., first : first + units] for first in range(0, 4 * units, units)]
-
-
-def _flat(by_direction: np.ndarray) -> np.ndarray:
-    return by_direction.reshape(2, -1, by_direction.shape[-1])
+    return np.split(gates, 4, axis=-1)

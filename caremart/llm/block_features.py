@@ -1,98 +1,114 @@
-"""The vector that describes each block of a page, and labels read from the page's own markup."""
+"""What the labeller reads of a page: its tag paths, its hashed words and the shapes of its blocks.
+
+Nothing here says what a tag, a class name or a word means. The network has to learn that.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from math import tanh
+from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
+
+from caremart.llm.html_blocks import LANDMARKS, Block, Element
+from caremart.llm.words import hash_words, split_words
+
+WORD_SLOTS = 1 << 14
+SHAPE_WIDTH = 8
+
+_TEXT_SHARES, _LINK_SHARES = (0.1, 0.3, 0.6, 0.9), (0.05, 0.25, 0.6)
 
-from caremart.llm.html_blocks import PATH_SLOTS, Block, slot_of
-from caremart.llm.words import hash_words
-
-_LEAF_SLOTS, _WORD_SLOTS = 16, 32
-
-# The parts of a block's vector. The cues sum up what the tag path says outright: whether the page
-# marks its main text at all, and whether the block is inside that mark, outside it, or furniture.
-MARKED, INSIDE, OUTSIDE, FURNITURE = range(4)
-CUES = slice(0, 4)
-LINK_SHARE, IN_DENSEST = 4, 5
-SHAPE = slice(4, 12)
-PATH = slice(SHAPE.stop, SHAPE.stop + PATH_SLOTS)
-LEAF = slice(PATH.stop, PATH.stop + _LEAF_SLOTS)
-WORDS = slice(LEAF.stop, LEAF.stop + _WORD_SLOTS)
-WIDTH = WORDS.stop
-
-# A cue is one number among over a hundred and a path sets many, so they are scaled to their worth.
-_CUE_WEIGHT, _PATH_WEIGHT = 4, 0.25
-
-
-def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
-    """One row of ``WIDTH`` numbers for each block of a page."""
-    vectors = np.zeros((len(blocks), WIDTH), np.float32)
-    if not blocks:
-        return vectors
-    rows, elements = np.arange(len(blocks)), [block.element for block in blocks]
-    words = [block.text.encode().lower().split() for block in blocks]
-    vectors[:, : SHAPE.stop] = list(_cues_and_shapes(blocks, [len(own) for own in words]))
-    vectors[:, CUES] *= _CUE_WEIGHT
-
-    paths = np.array([element.path for element in elements], np.uint64).view(np.uint8)
-    vectors[:, PATH] = _PATH_WEIGHT * np.unpackbits(paths).reshape(-1, PATH_SLOTS)
-    vectors[rows, [LEAF.start + slot_of(element.tag, _LEAF_SLOTS) for element in elements]] = 1
-
-    counts = np.array([len(own) for own in words])
-    slots = hash_words([word for own in words for word in own]) % _WORD_SLOTS
-    cells = np.repeat(rows * _WORD_SLOTS, counts) + slots.view(np.int64)
-    uses = np.bincount(cells, minlength=len(blocks) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
-    vectors[:, WORDS] = np.sqrt(uses / counts[:, None])
-    return vectors
-
-
-def random_blocks(count: int, draw: np.random.Generator) -> np.ndarray:
-    """Vectors within the range of real ones that say nothing about any block."""
-    vectors = np.zeros((count, WIDTH), np.float32)
-    vectors[:, SHAPE] = draw.beta(0.3, 0.3, vectors[:, SHAPE].shape)
-    vectors[:, PATH] = _PATH_WEIGHT * (draw.random((count, PATH_SLOTS)) < draw.uniform(0, 0.4))
-    vectors[np.arange(count), draw.integers(LEAF.start, LEAF.stop, count)] = 1
-    evenness = draw.choice([0.02, 0.3, 5])
-    vectors[:, WORDS] = np.sqrt(draw.dirichlet(np.full(_WORD_SLOTS, evenness), count))
-    return vectors
-
-
-def markup_labels(vectors: np.ndarray) -> np.ndarray:
-    """Weak labels: the blocks that a page's markup presents as its main text.
-
-    On a page that marks none, these are the blocks of the element that holds the most prose,
-    unless they are mostly links.
+
+class Pages(NamedTuple):
+    """One or more pages end to end, as flat arrays.
+
+    Attributes:
+        block_counts: The blocks of each page.
+        parents: The parent of each element that holds text; a root is its own.
+        names: The hashed names of those elements, ``name_counts`` of them for each.
+        leaves: The element of each block.
+        words: The slots of the blocks' words, ``word_counts`` of them for each.
+        shapes: ``SHAPE_WIDTH`` numbers for each block.
     """
-    by_density = (vectors[:, IN_DENSEST] > 0) & (vectors[:, LINK_SHARE] < 0.5)
-    presented = np.where(vectors[:, MARKED] > 0, vectors[:, INSIDE] > 0, by_density)
-    return presented & (vectors[:, FURNITURE] == 0)
-
-
-def _cues_and_shapes(blocks: Sequence[Block], word_counts: Sequence[int]):
-    prose = Counter()
-    for text, element, link_share in blocks:
-        if not element.furniture:
-            prose[element.parent or element] += len(text) * (1 - link_share)
-    densest = max(prose, key=prose.get, default=None)
-    mark = max((b.element.mark for b in blocks if not b.element.furniture), default=0)
-    previous = None
-    for place, ((text, element, link_share), words) in enumerate(zip(blocks, word_counts)):
-        yield (
-            mark > 0,
-            0 < mark <= element.mark and not element.furniture,
-            element.mark < mark,
-            bool(element.furniture),
-            link_share,
-            densest is not None and densest.number <= element.number <= densest.last,
-            math.tanh(words / 8),
-            math.tanh(words / 60),
-            text[-1] in ".!?",
-            math.tanh(element.depth / 8),
-            element.parent is previous,
-            place / len(blocks),
-        )
-        previous = element.parent
+
+    block_counts: np.ndarray
+    parents: np.ndarray
+    names: np.ndarray
+    name_counts: np.ndarray
+    leaves: np.ndarray
+    words: np.ndarray
+    word_counts: np.ndarray
+    shapes: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Pages]) -> Pages:
+        """All the pages of ``parts``, with their elements numbered through."""
+        firsts = np.cumsum([0, *(len(part.parents) for part in parts)])
+        moved = [
+            part._replace(parents=part.parents + first, leaves=part.leaves + first)
+            for part, first in zip(parts, firsts)
+        ]
+        return cls(*map(np.concatenate, zip(*moved)))
+
+
+def describe_page(blocks: Sequence[Block]) -> Pages:
+    """The arrays of one page, or of a run of its blocks; there must be at least one."""
+    words = [split_words(block.text.encode()) or [b""] for block in blocks]
+    numbers: dict[Element, int] = {}
+    shapes, depth = [], 0
+    for block, opened, count in zip(blocks, opened_elements(blocks), map(len, words)):
+        for element in opened:
+            numbers[element] = len(numbers)
+        closed, depth = depth + len(opened) - block.element.depth, block.element.depth
+        lengths = tanh(count / 4), tanh(count / 16), tanh(count / 64)
+        steps = tanh(closed / 2), tanh(len(opened) / 2)
+        ends = block.text[0].isupper(), block.text[-1] in ".!?"
+        shapes.append((block.link_share, *lengths, *steps, *ends))
+
+    page_length = next(iter(numbers)).characters
+    names = [_names_of(element, page_length) for element in numbers]
+    return Pages(
+        block_counts=np.array([len(blocks)]),
+        parents=np.array([numbers.get(element.parent, 0) for element in numbers]),
+        names=np.array([name for own in names for name in own], np.uint64),
+        name_counts=np.array([len(own) for own in names]),
+        leaves=np.array([numbers[block.element] for block in blocks]),
+        words=(hash_words([word for own in words for word in own]) % WORD_SLOTS).astype(np.int16),
+        word_counts=np.array([len(own) for own in words]),
+        shapes=np.array(shapes, np.float32),
+    )
+
+
+def opened_elements(blocks: Sequence[Block]) -> Iterator[list[Element]]:
+    """For each block, the elements around it that hold no earlier block, outermost first."""
+    seen: set[Element | None] = {None}
+    for block in blocks:
+        opened, element = [], block.element
+        while element not in seen:
+            seen.add(element)
+            opened.append(element)
+            element = element.parent
+        yield opened[::-1]
+
+
+def _names_of(element: Element, page_length: int) -> tuple[int, ...]:
+    text_grade = bisect(_TEXT_SHARES, element.characters / page_length)
+    link_grade = bisect(_LINK_SHARES, element.linked / element.characters)
+    return _hashed_names(
+        element.tag, element.hints, element.id_words, element.landmarks, text_grade, link_grade
+    )
+
+
+@lru_cache(maxsize=4096)
+def _hashed_names(
+    tag: str, hints: tuple[str, ...], id_words: int, landmarks: int, text: int, links: int
+) -> tuple[int, ...]:
+    names = [tag, f"text:{text}", f"links:{links}", *(f".{hint}" for hint in hints)]
+    names += [f"holds:{held}" for bit, held in enumerate(LANDMARKS) if landmarks >> bit & 1]
+    if id_words > 1:
+        names.append(f"{tag}#phrase")
+    return tuple(xxh3_64_intdigest(name.encode()) for name in names)

@@ -1,35 +1,42 @@
 """Cutting a web page into its leaf blocks of text, each with its place in the tag tree.
 
-The scan is forgiving and takes linear time, however broken or deeply nested the markup is.
+The scan is forgiving and takes linear time, however broken or deeply nested the markup is. It only
+reports what the markup says, and leaves it to others to judge which blocks matter.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-PATH_SLOTS = 64
+# An element knows which of these tags it holds, as one bit each.
+LANDMARKS = ("article", "h1", "input", "main")
 
 
 def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
-# Elements that run on within a block. Any other element starts a block of its own.
-_INLINE = _words(
+# Elements that start a block. Any other, custom ones included, runs on within its sentence.
+_BLOCK = _words(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu "
+    "nav ol p pre search section summary table tbody td tfoot th thead tr ul"
+)
+# Elements that only style or link their text.
+_PHRASING = _words(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp "
     "rt ruby s samp small span strike strong sub sup time tt u var"
 )
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
 # Elements whose content is not markup, and is never shown as text of the page.
 _RAW = _words("iframe noembed noframes noscript script style textarea title")
-_UNSEEN = _words("audio canvas datalist object select svg template video")
-# The open elements that a start tag ends, where end tags may be left out.
+_UNSEEN = _words("audio button canvas datalist object select svg template video")
+# The open elements that a start tag ends beside a paragraph, where end tags may be left out.
 _ENDS = {
     "li": _words("li"),
     "dt": _words("dt dd"),
@@ -39,18 +46,7 @@ _ENDS = {
     "tr": _words("td th tr"),
     "body": _words("head"),
 }
-# Page furniture, by tag and by a word of the class, id or role.
-_FURNITURE_TAGS = _words("aside button dialog footer form header menu nav")
-_FURNITURE_HINTS = _words(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget"
-)
-# How surely an element marks the main text: by tag or role, or at the least by a hint.
-_CONTENT_MARKS = {"article": 3, "main": 2}
-_CONTENT_HINTS = _words("article content entry main post story")
+_LANDMARK_BITS = {tag: 1 << bit for bit, tag in enumerate(LANDMARKS)}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -62,46 +58,43 @@ _HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as 'has-sidebar' or 'tag-social' do not say what the element is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# Python refuses to convert a number of thousands of digits, which names no character anyway.
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Python refuses to convert thousands of digits. Eight that count are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _RAW}
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from its ancestors.
+    """An element of the tag tree; the root has no tag and no parent.
 
     Attributes:
-        number: Its place among the page's elements. Its descendants run up to ``last``.
-        path: One bit for each hashed tag and hint on the way from the root.
-        furniture: The tag or hint of the enclosing menu, footer, advert or the like, if any.
-        mark: The strongest of the enclosing marks of main text; 0 for none.
+        hints: The lower-case words of its class, id and role, and of a custom tag.
+        id_words: How many words its id has.
+        frame: The tag of the innermost element, itself included, that is not inline.
+        characters: The length of all text within it, of which ``linked`` lies in links.
+        landmarks: The bits of the ``LANDMARKS`` among its descendants.
     """
 
     tag: str = ""
+    hints: tuple[str, ...] = ()
+    id_words: int = 0
+    unseen: bool = False
     parent: Element | None = None
-    number: int = 0
-    last: float = float("inf")
     depth: int = 0
-    path: int = 0
-    furniture: str = ""
-    mark: int = 0
-    unseen: bool = False
+    frame: str = ""
+    characters: int = 0
+    linked: float = 0
+    landmarks: int = 0
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries."""
+    """A run of text between two block boundaries, and the innermost element that holds it all."""
 
     text: str
     element: Element
     link_share: float
 
 
-def slot_of(name: str, slots: int) -> int:
-    """The place of a tag or hint in a hashed vector."""
-    return zlib.crc32(name.encode()) % slots
-
-
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed.
 
@@ -121,116 +114,123 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag:
             page.open(tag, attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
-class _Traits(NamedTuple):
-    path: int
-    furniture: str
-    mark: int
-    unseen: bool
+@lru_cache(maxsize=4096)
+def _hints_of(names: str) -> tuple[str, ...]:
+    return tuple(sorted({word.lower() for word in _HINT.findall(_MODIFIER.sub("", names))}))
 
 
-@lru_cache(maxsize=4096)
-def _traits_of(tag: str, names: str, role: str, hidden: bool) -> _Traits:
-    about_the_page = tag in ("html", "body")
-    words = [] if about_the_page else _HINT.findall(f"{_MODIFIER.sub('', names)} {role}")
-    hints = {word.lower() for word in words}
-    slots = {slot_of(name, PATH_SLOTS) for name in (tag, *(f".{hint}" for hint in hints))}
-    furniture = min(hints & _FURNITURE_HINTS, default=tag if tag in _FURNITURE_TAGS else "")
-    hinted = tag in ("div", "section", "td") and not hints.isdisjoint(_CONTENT_HINTS)
-    mark = 0 if furniture else _CONTENT_MARKS.get(tag) or _CONTENT_MARKS.get(role) or int(hinted)
-    return _Traits(sum(1 << slot for slot in slots), furniture, mark, hidden or tag in _UNSEEN)
-
-
-def _traits(tag: str, attributes: str) -> _Traits:
-    if not attributes:
-        return _traits_of(tag, "", "", False)
+def _new_element(tag: str, attributes: str) -> Element:
+    custom = tag if "-" in tag else ""
+    # The classes of the outermost elements are about the page, not about a part of it.
+    if not (attributes or custom) or tag in ("html", "body"):
+        return Element(tag, unseen=tag in _UNSEEN)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     # The id of a heading usually repeats its words, whatever they are.
     anchor = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
-    return _traits_of(tag, f"{values.get('class', '')} {anchor}", values.get("role", ""), hidden)
+    hints = _hints_of(f"{custom} {values.get('class', '')} {anchor} {values.get('role', '')}")
+    return Element(tag, hints, len(_hints_of(anchor)), hidden or tag in _UNSEEN)
 
 
 class _Page:
     """The open elements and the finished blocks, while a page is scanned."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._current, self._elements, self._open = Element(), 0, Counter()
+        self._blocks: list[Block] = []
+        self._current, self._open = Element(), Counter()
         self._pieces: list[str] = []
-        self._in_link, self._linked = False, 0
+        # What holds the block's text so far, and what would hold it if more text came.
+        self._holder = self._next_holder = None
+        self._around_link, self._linked = None, 0
 
     def add_text(self, text: str) -> None:
-        if not self._current.unseen:
-            if "&" in text:
-                text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-            self._pieces.append(text)
-            self._linked += self._in_link * len(text)
-
-    def end_block(self) -> None:
-        if self._pieces:
-            raw = "".join(self._pieces)
-            if text := " ".join(raw.split()):
-                self.blocks.append(Block(text, self._current, self._linked / len(raw)))
-            self._pieces, self._linked = [], 0
+        if self._current.unseen:
+            return
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        if not text.isspace():
+            self._holder = self._next_holder = self._next_holder or self._current
+        self._pieces.append(text)
+        if self._around_link:
+            self._linked += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
+            self._current.landmarks |= _LANDMARK_BITS.get(tag, 0)
             if tag == "br":
                 self.add_text(" ")
             elif tag == "hr":
-                self.end_block()
+                self._end_block()
             return
-        traits = _traits(tag, attributes)
-        self._in_link |= tag == "a"
-        # An inline element matters only if it is set apart, or nests in one that is.
-        if tag in _INLINE and not (traits.furniture or traits.unseen or self._open[tag]):
+        element = _new_element(tag, attributes)
+        if tag == "a":
+            self._around_link = self._current
+        if tag in _PHRASING and not (element.hints or element.unseen or self._open[tag]):
             return
-        if not (traits.unseen or self._current.unseen):
-            self.end_block()
-        if tag not in _INLINE and tag not in _UNSEEN and tag != "button":
-            while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
+        if tag in _BLOCK:
+            if not (element.unseen or self._current.unseen):
+                self._end_block()
+            while self._current.frame == "p" or self._current.frame in _ENDS.get(tag, ()):
                 self._leave()
-        self._enter(tag, traits)
-        if attributes.endswith("/") and (traits.unseen or attributes[-2:-1] in "\"' "):
+        self._enter(element)
+        if attributes.endswith("/") and (element.unseen or attributes[-2:-1] in "\"' "):
             self._leave()
 
     def close(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._around_link = None
         if self._open[tag]:
             while self._leave() != tag:
                 pass
         elif tag == "br":
             self.add_text(" ")
         elif tag == "p":
-            self.end_block()
-
-    def _enter(self, tag: str, traits: _Traits) -> None:
-        parent = self._current
-        # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
-        wrapped = tag == "main" or (traits.mark and parent.furniture == "form")
-        inherited = "" if wrapped else parent.furniture
-        self._elements += 1
-        self._open[tag] += 1
-        self._current = Element(
-            tag=tag,
-            parent=parent,
-            number=self._elements,
-            depth=parent.depth + 1,
-            path=parent.path | traits.path,
-            furniture=(traits.furniture or inherited) if inherited in ("", "form") else inherited,
-            mark=max(parent.mark, traits.mark),
-            unseen=parent.unseen or traits.unseen,
-        )
+            self._end_block()
+
+    def finish(self) -> list[Block]:
+        self._end_block()
+        while self._current.parent:
+            self._leave()
+        return self._blocks
+
+    def _end_block(self) -> None:
+        if not self._pieces:
+            return
+        raw = "".join(self._pieces)
+        if text := " ".join(raw.split()):
+            self._blocks.append(Block(text, self._holder, self._linked / len(raw)))
+            # Inline elements that have been left no longer pass their counts on to their parents.
+            holders = [self._holder]
+            while holders[-1] is not self._next_holder:
+                holders.append(holders[-1].parent)
+            for holder in holders:
+                holder.characters += len(text)
+                holder.linked += len(text) * self._linked / len(raw)
+        self._pieces, self._linked, self._next_holder = [], 0, None
+
+    def _enter(self, element: Element) -> None:
+        parent = element.parent = self._current
+        element.depth = parent.depth + 1
+        element.frame = element.tag if element.tag in _BLOCK or element.unseen else parent.frame
+        element.unseen |= parent.unseen
+        self._open[element.tag] += 1
+        self._current = element
 
     def _leave(self) -> str:
-        left = self._current
+        left, parent = self._current, self._current.parent
         if not left.unseen:
-            self.end_block()
-        left.last = self._elements
+            if left.tag in _BLOCK:
+                self._end_block()
+            parent.characters += left.characters
+            parent.linked += left.linked
+            parent.landmarks |= left.landmarks | _LANDMARK_BITS.get(left.tag, 0)
+        if left is self._next_holder:
+            self._next_holder = parent
+        if left is self._around_link:
+            self._around_link = None
         self._open[left.tag] -= 1
-        self._current = left.parent
+        self._current = parent
         return left.tag

@@ -1,74 +1,59 @@
 """The main text of web pages, chosen block by block by a bidirectional LSTM.
 
-A page is the sequence of its leaf blocks. The network reads each block's tag path, hashed words
-and shape from both ends of the page, and labels every block as main text or not.
+A page is the sequence of its leaf blocks. The network of ``block_labeller`` reads each block's tag
+path, hashed words and shape from both ends of the page, and it alone decides which blocks stay.
 
-It is trained on a bounded sample of pages. Their labels come from known main texts where there are
-any, and otherwise from the pages' own markup. So that it does more than repeat that markup, it also
-sees the pages *unmarked*, where only text and context tell the article apart. So that it does not
-learn the sample's layouts by heart, it also sees them *scrambled*, where only the markup does.
+It learns from a bounded sample of pages, labelled by their known main texts or, where that is
+beyond doubt, by their markup. The sample's articles are also set in thousands of other layouts, so
+that it learns more than the sample's sites. Executors prepare all these examples.
 
-Extraction is one scan without a shuffle; the weights are some hundred kilobytes.
+Extraction is one scan without a shuffle; the weights are about half a megabyte.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.llm import block_features as features
-from caremart.llm.bilstm import BiLstm
+from caremart.llm.block_features import Pages, describe_page
+from caremart.llm.block_labeller import BlockLabeller, Example, fit_labeller
 from caremart.llm.frames import bounded_sample, utf8
 from caremart.llm.html_blocks import Block, leaf_blocks
-from caremart.llm.optimizer import Adam
+from caremart.llm.page_furniture import markup_labels
+from caremart.llm.page_layouts import invent_page
 from caremart.llm.workers import Batches, Columns, chunks, map_batches, with_text_fields
 
 BLOCK_SEPARATOR = "\n\n"
 
 _BLOCKS_PER_BATCH = 8192
-_SEQUENCES_PER_STEP, _SKELETONS_PER_STEP = 20, 4
-_RATE, _DECAY = 0.03, 0.002
-_PROSE = "A paragraph of running text that goes on for a while and then comes to an end."
-# Bare layouts that are always part of the training, so that every kind of place is seen even if
-# the sample is small or all from one site.
-_SKELETONS = (
-    f"<header>Site</header><div>Tagline</div><article><h1>Title</h1><p>{_PROSE}<aside>{_PROSE}"
-    f"</aside><ul><li>Point<li><a>Source</a></ul><div class=comments><p>{_PROSE}</div></article>"
-    f"<p>{_PROSE}</p><footer>Imprint</footer>",
-    f"<div><a>Home</a></div><main><h2>Title</h2><table><tr><td>1<td>2</table><pre>{_PROSE}</pre>"
-    f"<form>Search</form></main><div>{_PROSE}</div>",
-    f"<ul><li><a>Home</a><li><a>News</a></ul><div><h1>Title</h1><p>{_PROSE}<p><a>More</a>"
-    f"<div class=ad>{_PROSE}</div><p>{_PROSE}</div><div><p>Imprint</div>",
-    f"<nav><a>Home</a></nav><p>{_PROSE}</p><footer>{_PROSE}</footer>",
-    f"<nav>Menu</nav><aside><p>{_PROSE}</aside><footer>{_PROSE}</footer>",
-    "<article>Text</article>",
-    "<footer>Text</footer>",
-    "Text",
-)
-
-Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LabellerTraining:
-    """How the labeller is trained.
+    """How the labeller is trained. None of these bounds applies to extraction.
 
     Attributes:
         max_sequences: The most pages to sample, and the most sequences of theirs to learn from.
-        sequence_blocks: A longer page is cut into sequences of so many blocks, for training only.
+        sequence_blocks: A longer sampled page is cut into sequences of so many blocks.
+        layouts: How many further pages are made from the sampled articles.
+        layout_characters: How much of an article such a page draws its words from.
         units: The size of the LSTM's state in each direction.
-        steps: The number of gradient steps.
+        epochs: How often each example is used.
     """
 
     max_sequences: int = 600
-    sequence_blocks: int = 40
+    sequence_blocks: int = 60
+    layouts: int = 8000
+    layout_characters: int = 2000
     units: int = 16
-    steps: int = 300
+    epochs: int = 3
     seed: int = 0
 
 
@@ -77,105 +62,96 @@ def train_labeller(
     training: LabellerTraining = LabellerTraining(),
     html_col: str = "html",
     main_text_col: str | None = None,
-) -> BiLstm:
+) -> BlockLabeller:
     """Train a labeller on a sample of ``pages``; the same pages give the same weights.
 
     ``main_text_col`` may hold the known main texts, with blocks separated by empty lines. Where it
     is null or not given, the markup provides the labels. Equal pages count once. Without any page
-    that has text, the labeller learns from the built-in layouts alone.
+    that can be labelled, the labeller learns from layouts of made-up words alone.
     """
     known = F.col(main_text_col) if main_text_col else F.lit(None)
     candidates = pages.select(utf8(html_col).alias("html"), known.cast("string").alias("known"))
     sequences = map_batches(
         bounded_sample(candidates, training.max_sequences, training.seed),
-        partial(_training_sequences, training.sequence_blocks),
-        "vectors binary, labels binary",
+        partial(_sampled_examples, training),
+        "example binary, article string",
     )
-    shuffled = sequences.orderBy(F.xxhash64("vectors", "labels"))
-    sampled = [
-        (np.frombuffer(vectors, np.float32).reshape(len(labels), -1), np.frombuffer(labels, bool))
-        for vectors, labels in shuffled.take(training.max_sequences)
-    ]
-    return fit_labeller(sampled, training)
+    sampled = sequences.orderBy(F.xxhash64("example")).take(training.max_sequences)
+    articles = [article for _, article in sampled if article] or [""]
+    layouts = map_batches(
+        pages.sparkSession.range(training.layouts),
+        partial(_invented_examples, articles, training.seed),
+        "example binary",
+    )
+    examples = [pickle.loads(row.example) for row in sampled + layouts.collect()]
+    return fit_labeller(examples, training.units, training.epochs, training.seed)
 
 
-def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, labeller: BlockLabeller, html_col: str = "html"
+) -> DataFrame:
     """Add ``text``: the main blocks of each whole page, in order and separated by empty lines.
 
     Character references are decoded and the white space within a block becomes one space. A page
-    that is null, empty or all furniture has an empty text; broken markup is read as far as it
-    goes. All rows stay, repeated ones too. ``n_blocks`` and ``n_main_blocks`` count what was judged
-    and what was kept. Columns that have one of the three names are replaced.
+    that is null, empty or all furniture has an empty text. A long page is one sequence, broken
+    markup is read as far as it goes, and a block that is as likely main text as not goes. All rows
+    stay, repeated ones too. ``n_blocks`` and ``n_main_blocks`` count what was judged and what was
+    kept. Columns that have one of the three names are replaced.
     """
     schema = "text string, n_blocks long, n_main_blocks long"
     return with_text_fields(pages, html_col, partial(main_texts, labeller), schema)
 
 
-def main_texts(labeller: BiLstm, pages: Sequence[bytes]) -> list[tuple[str, int, int]]:
+def main_texts(labeller: BlockLabeller, pages: Sequence[bytes]) -> list[tuple[str, int, int]]:
     """The main text of each page, with the number of its blocks and of its main blocks."""
     parsed = [_blocks_of(page) for page in pages]
     results = [("", 0, 0)] * len(pages)
     for places in _of_similar_length(parsed):
-        chances = labeller.predict([features.describe_blocks(parsed[place]) for place in places])
-        for place, own in zip(places, chances):
-            main = [block.text for block, chance in zip(parsed[place], own) if chance > 0.5]
-            results[place] = BLOCK_SEPARATOR.join(main), len(own), len(main)
+        batch = Pages.joined([describe_page(parsed[place]) for place in places])
+        verdicts = np.split(labeller.predict(batch) > 0.5, np.cumsum(batch.block_counts))
+        for place, is_main in zip(places, verdicts):
+            main = [block.text for block in compress(parsed[place], is_main)]
+            results[place] = BLOCK_SEPARATOR.join(main), len(is_main), len(main)
     return results
 
 
-def fit_labeller(examples: Sequence[Example], training: LabellerTraining) -> BiLstm:
-    """Fit the network to sequences of block vectors and their labels."""
-    draw = np.random.default_rng(training.seed)
-    skeletons = [labelled_blocks(page.encode()) for page in _SKELETONS]
-    pools = [(examples or skeletons, _SEQUENCES_PER_STEP), (skeletons, _SKELETONS_PER_STEP)]
-    network = BiLstm.untrained(features.WIDTH, training.units, draw)
-    descent = Adam(network)
-    for step in range(training.steps):
-        chosen = [pool[at] for pool, count in pools for at in draw.integers(len(pool), size=count)]
-        views = [_random_view(example, training.sequence_blocks, draw) for example in chosen]
-        vectors, labels = zip(*views)
-        descent.step(network.gradients(vectors, labels), _RATE * (1 - step / training.steps))
-        # Memory that fades keeps long pages within what the short sequences have shown.
-        network.state_weights[...] *= 1 - _DECAY
-    return network
-
-
-def labelled_blocks(html: bytes, main_text: str | None = None) -> Example:
-    """A page's block vectors, labelled by its known main text or else by its markup."""
-    blocks = _blocks_of(html)
-    vectors = features.describe_blocks(blocks)
-    if main_text is None:
-        return vectors, features.markup_labels(vectors)
-    wanted = {" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)}
-    return vectors, np.array([block.text in wanted for block in blocks], bool)
+def invented_example(article: str, seed: int) -> Example:
+    """The article's words in the layout of this seed, described and labelled."""
+    html, labels = invent_page(article.split(), seed)
+    return describe_page(leaf_blocks(html)), np.array(labels, float)
 
 
 def _blocks_of(html: bytes) -> list[Block]:
     return leaf_blocks(html.decode("utf-8-sig", errors="replace"))
 
 
-def _training_sequences(length: int, batches: Batches) -> Iterator[Columns]:
-    for page in (page for chunk in chunks(batches, "html") for page in chunk.to_pylist()):
-        vectors, labels = labelled_blocks(page["html"], page["known"])
-        cuts = [slice(first, first + length) for first in range(0, len(labels), length)]
-        yield {
-            "vectors": [vectors[cut].tobytes() for cut in cuts],
-            "labels": [labels[cut].tobytes() for cut in cuts],
-        }
-
-
-def _random_view(example: Example, most_blocks: int, draw: np.random.Generator) -> Example:
-    """The example as it is, unmarked or scrambled."""
-    vectors, labels = example[0].copy(), example[1]
-    choice, is_marked = draw.random(), vectors[0, features.MARKED] > 0
-    if is_marked and choice < 0.2:
-        vectors[:, features.CUES] = vectors[:, features.PATH] = 0
-    elif choice > 0.6 and np.array_equal(labels, features.markup_labels(vectors)):
-        order = draw.integers(len(labels), size=draw.integers(most_blocks) + 1)
-        telling = features.CUES.stop if is_marked else features.IN_DENSEST + 1
-        noise = features.random_blocks(len(order), draw)
-        return np.hstack([vectors[order, :telling], noise[:, telling:]]), labels[order]
-    return vectors, labels
+def _labels_of(blocks: Sequence[Block], main_text: str | None) -> np.ndarray:
+    if main_text is None:
+        return markup_labels(blocks)
+    wanted = {" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)}
+    return np.array([block.text in wanted for block in blocks], float)
+
+
+def _sampled_examples(training: LabellerTraining, batches: Batches) -> Iterator[Columns]:
+    for chunk in chunks(batches, "html"):
+        examples, articles = [], []
+        for page in chunk.to_pylist():
+            blocks = _blocks_of(page["html"])
+            labels = _labels_of(blocks, page["known"])
+            for first in range(0, len(blocks), training.sequence_blocks):
+                cut = slice(first, first + training.sequence_blocks)
+                if not np.isnan(labels[cut]).all():
+                    examples.append(pickle.dumps((describe_page(blocks[cut]), labels[cut])))
+                    main = " ".join(block.text for block in compress(blocks[cut], labels[cut] == 1))
+                    articles.append(main[: training.layout_characters])
+        yield {"example": examples, "article": articles}
+
+
+def _invented_examples(articles: Sequence[str], seed: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        numbers = batch["id"].to_pylist()
+        made = (invented_example(articles[n % len(articles)], seed << 32 | n) for n in numbers)
+        yield {"example": [pickle.dumps(example) for example in made]}
 
 
 def _of_similar_length(pages: Sequence[Sequence[Block]]) -> Iterator[list[int]]:

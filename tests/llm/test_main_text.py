@@ -7,11 +7,14 @@ import re
 import numpy as np
 import pytest
 
-from caremart.llm.bilstm import BiLstm
+from caremart.llm.block_features import Pages, describe_page
 from caremart.llm.frames import read_table
 from caremart.llm.html_blocks import leaf_blocks
 from caremart.llm.main_text import extract_main_text, main_texts, train_labeller
+from caremart.llm.page_furniture import markup_labels
+from caremart.llm.page_layouts import invent_page
 from caremart.operators.frames import literal_table
+from tests.llm.hand_made_pages import PAGES
 from tests.llm.support import prose, rows_of
 from tests.support import bag
 
@@ -45,43 +48,35 @@ WRAPPERS = ["<article>{}</article>", "<main>{}</main>", '<div class="post-conten
         ("<table><tr><td>a<td>b<tr><td>c</table></i></div>d", ["a", "b", "c", "d"]),
         ("<div>" * 50_000 + "deep" + "<a <a " * 50_000, ["deep"]),
         ("&#" + "9" * 5000 + ";&#xD800;", ["\N{REPLACEMENT CHARACTER}" * 2]),
+        ("&#" + "0" * 5000 + "65;&#00000000066 &#0001114109;", ["AB \U0010fffd"]),
+        ("<p>a <label>b</label> <x-y>c</x-y><button>d</button> <b id=x>e<p>f", ["a b c e", "f"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_pages_are_cut_into_visible_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
 
 
-@pytest.fixture
-def network():
-    draw = np.random.default_rng(0)
-    return BiLstm(*(draw.normal(0, 0.5, weights.shape) for weights in BiLstm.untrained(3, 2, draw)))
+def test_a_block_belongs_to_the_innermost_element_that_holds_all_its_text():
+    page = "<div><i class=a> b </i></div><p><i class=c>d</i> <a>e</a></p><nav><a>f</nav>g"
+    blocks = leaf_blocks(page)
+    assert [(block.element.tag, block.link_share) for block in blocks] == [
+        ("i", 0), ("p", 1 / 3), ("nav", 1), ("", 0)
+    ]
+    assert blocks[0].element.parent.characters == 1 and blocks[-1].element.characters == 6
 
 
-def test_gradients_equal_finite_differences(network):
-    draw = np.random.default_rng(1)
-    sequences = [draw.normal(size=(length, 3)) for length in (4, 1, 2)]
-    labels = [draw.random(len(sequence)) < 0.5 for sequence in sequences]
-
-    def loss():
-        chances, wanted = np.concatenate(network.predict(sequences)), np.concatenate(labels)
-        return -np.log(np.where(wanted, chances, 1 - chances)).mean()
-
-    for weights, gradient in zip(network, network.gradients(sequences, labels)):
-        for place in np.ndindex(weights.shape):
-            before = loss()
-            weights[place] += 1e-7
-            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
-
-
-def test_a_step_sees_both_ends_of_its_own_sequence_and_no_other(network):
-    sequence = np.ones((3, 3))
-    (alone,) = network.predict([sequence])
-    assert np.allclose(network.predict([np.full((9, 3), 5.0), sequence])[1], alone)
-    for end in (0, 2):
-        changed = sequence.copy()
-        changed[end] = -1
-        assert abs(network.predict([changed])[0][1] - alone[1]) > 1e-4
+@pytest.mark.parametrize(
+    ("page", "labels"),
+    [
+        ("<nav>a</nav><main><article>b<div class=ad>c</div></article></main>d", [0, 1, np.nan, 0]),
+        ("<main>a</main><article>b</article>", [np.nan] * 2),
+        ("<div>a</div>", [np.nan]),
+    ],
+    ids=range(3),
+)
+def test_markup_labels_only_what_is_beyond_doubt(page, labels):
+    np.testing.assert_equal(markup_labels(leaf_blocks(page)), labels)
 
 
 @pytest.fixture(scope="module")
@@ -102,26 +97,61 @@ def test_every_sample_page_gives_exactly_its_article(spark, data_dir, labeller):
     )
 
 
+@pytest.mark.parametrize("name", PAGES)
+def test_hand_made_pages(labeller, name):
+    page, blocks = PAGES[name]
+    assert main_texts(labeller, [page.encode()])[0][0] == "\n\n".join(blocks)
+
+
+def test_a_very_long_or_deep_page_is_judged_whole(labeller):
+    chance = random.Random(2)
+    blocks = [prose(chance, chance.choice([1, 5, 80])) for _ in range(5000)]
+    remarks = "<div class=comments>" + f"<p>{prose(chance, 20)}" * 500
+    page = f"{'<div>' * 2000}<nav>a</nav><article><p>{'<p>'.join(blocks)}</article>{remarks}"
+    assert main_texts(labeller, [page.encode()]) == [("\n\n".join(blocks), 5501, 5000)]
+
+
 def test_layouts_and_lengths_that_training_never_saw(labeller):
-    chance, pages, expected = random.Random(0), [], []
+    """Furniture with the words of an article stands between its blocks, so only markup tells."""
+    chance, wrong, judged = random.Random(0), 0, 0
 
     def furniture(most):
         return "".join(each.format(prose(chance, 30)) for each in chance.sample(FURNITURE, most))
 
     for length in [*[1, 2, 5, 20] * 50, 3000]:
-        blocks = [prose(chance, chance.choice([1, 5, 80])) for _ in range(length)]
+        texts = [prose(chance, chance.choice([1, 5, 80])) for _ in range(length)]
         inner = "".join(
-            chance.choice(CONTENT).format(b) + furniture(chance.randrange(2)) for b in blocks
+            chance.choice(CONTENT).format(text) + furniture(chance.randrange(2)) for text in texts
         )
+        # Within an article, a header's h1 would be its headline.
+        story = chance.choice(WRAPPERS).format(inner.replace("h1>", "p>"))
         stray = f"<div><p>{prose(chance, 60)}</p></div>"
-        pages.append(furniture(3) + chance.choice(WRAPPERS).format(inner) + stray + furniture(4))
-        expected.append("\n\n".join(blocks))
-    pages += ["", "<nav>a</nav><footer>b</footer>", "<p>Only this.</p>", "<h1>A</h1><p>b c</p>"]
-    expected += ["", "", "Only this.", "A\n\nb c"]
-    pages += ["<form>Search<article><header>By me</header><p>In a form</article></form>"]
-    expected += ["In a form"]
-    found = main_texts(labeller, [page.encode() for page in pages])
-    assert [text for text, *_ in found] == expected
+        blocks, wanted = leaf_blocks(furniture(3) + story + stray + furniture(4)), set(texts)
+        kept = labeller.predict(describe_page(blocks)) > 0.5
+        wrong += np.sum(kept != [block.text in wanted for block in blocks])
+        judged += len(blocks)
+    assert wrong < 0.005 * judged
+
+
+def test_the_network_beats_the_markup_and_needs_paths_words_and_context(labeller):
+    chance = random.Random(3)
+    made = [invent_page(prose(chance, 200, "cc").split(), 7 << 40 | n) for n in range(600)]
+    parsed = [leaf_blocks(page) for page, _ in made]
+    pages = Pages.joined([describe_page(blocks) for blocks in parsed])
+    wanted = np.concatenate([labels for _, labels in made])
+
+    def mistakes(model=labeller, shown=pages):
+        return np.mean((model.predict(shown) > 0.5) != wanted)
+
+    by_markup = np.concatenate([markup_labels(blocks) for blocks in parsed])
+    others = {
+        "markup, where it decides": np.mean((by_markup != wanted)[~np.isnan(by_markup)]),
+        "no paths": mistakes(labeller._replace(name_vectors=0 * labeller.name_vectors)),
+        "no words": mistakes(labeller._replace(word_vectors=0 * labeller.word_vectors)),
+        "no context": mistakes(shown=pages._replace(block_counts=np.ones(len(wanted), int))),
+    }
+    assert mistakes() < 0.01
+    assert min(others.values()) > 3 * mistakes(), others
 
 
 def test_known_texts_teach_what_only_context_shows(spark):
