@@ -19,6 +19,8 @@ MAX_DEGREE = 16
 MAX_FILTERS = 200
 # A filter that favoured one direction by more than this would drown the others in rounding.
 _MAX_IMBALANCE = 1e12
+# As shares of the spectrum below the wanted values: a gap too narrow to filter at, and a wide one.
+_NARROW_GAP, _WIDE_GAP = 0.01, 0.25
 
 
 class Eigenpairs(NamedTuple):
@@ -46,7 +48,7 @@ def leading_eigenpairs(
     start = np.random.default_rng(seed).standard_normal((dimension, min(dimension, count + spare)))
     values, block, image = _rayleigh_ritz(times, start)
     lowest = None
-    for _ in range(MAX_FILTERS):
+    for attempt in range(MAX_FILTERS):
         residuals = np.linalg.norm(image - block * values, axis=0)[:count]
         allowed = tolerance * values[0]
         if np.all(residuals <= allowed):
@@ -54,7 +56,11 @@ def leading_eigenpairs(
         if lowest is None:
             lowest = _lowest_value(times, block, image)
         locked = int(np.argmax(residuals > allowed))
-        damped = _damped_interval(lowest, values[-1], allowed)
+        edge, below = values[-1], values[:count][-1] - lowest
+        # If the whole block may be one tie, what is left to damp lies well below it.
+        if attempt % 2 and values[:count][-1] - edge < _NARROW_GAP * below:
+            edge -= _WIDE_GAP * below
+        damped = _damped_interval(lowest, edge, allowed)
         degree = _degree(damped, values[locked:count], residuals[locked:] / allowed)
         done, active = block[:, :locked], block[:, locked:]
         filtered = _filtered(times, done, active, image[:, locked:], damped, degree)
