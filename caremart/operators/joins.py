@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from caremart.operators.frames import distinct_names
 from caremart.storage import materialize
 
 SALTS = 256
+# Keys that lie further apart than this on average are covered by several ranges instead of one.
+_SPARSE_STEP, _RANGES = 1000, 16
 
 
 def attach(
@@ -38,9 +42,10 @@ def attach_spread(
     Adaptive execution judges a join by its input, and so misses a key whose *output* is huge. A row
     of ``other`` is copied only for the salts that its key's rows have, so small keys cost little.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)))
-    copies = attach(salted.select(*keys, "_salt").distinct(), other, keys, "inner")
-    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    (salt,) = distinct_names(["_salt"], rows.columns + other.columns)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(by), F.lit(SALTS)))
+    copies = attach(salted.select(*keys, salt).distinct(), other, keys, "inner")
+    return attach(salted, copies, [*keys, salt], how).drop(salt)
 
 
 def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -49,13 +54,14 @@ def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFra
     Use it to cut a big table down before it is aggregated or joined. It filters in three ways:
 
     - Identifiers that grow with time lie close together, and their range lets the scan skip files.
+      A stray one, such as a dangling reference, gets a range of its own.
     - The keys are stored first, so Spark knows their size, and broadcasts them if they are few.
     - If they are too many for that and scattered, as a month's patients are, Spark sums them up in
       a Bloom filter of a fixed size, which drops most other rows before the shuffle. It does so
       only for keys that come from a filtered scan, within the sizes in ``session.SETTINGS``.
     """
     keys = materialize(wanted.select(key).dropna().distinct())
-    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    in_range = reduce(operator.or_, [F.col(key).between(*ends) for ends in _ranges_of(keys, key)])
     return lambda rows: rows.where(in_range).join(keys.where(in_range), key, "left_semi")
 
 
@@ -81,3 +87,12 @@ def with_list_lookup(
     found = elements.join(lookup.where(F.col(value).isNotNull()), key)
     in_order = F.sort_array(F.collect_list(F.struct("_at", value)))[value]
     return attach(rows, found.groupBy(codes).agg(in_order.alias(into)), [codes])
+
+
+def _ranges_of(keys: DataFrame, key: str) -> list[tuple]:
+    ends = F.min(key), F.max(key)
+    low, high, count = keys.agg(*ends, F.count(key)).first()
+    if not isinstance(low, int) or high - low <= _SPARSE_STEP * count:
+        return [(low, high)]
+    stretches = keys.groupBy(F.floor(F.col(key) / ((high - low) / _RANGES))).agg(*ends)
+    return sorted((first, last) for _, first, last in stretches.collect())

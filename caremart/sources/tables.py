@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caremart.operators.joins import restriction_to
 from caremart.sinks import Table, Warehouse
+from caremart.sources.row_groups import stored_near
 from caremart.storage import Location
 from caremart.time_window import ALL_HISTORY, TimeWindow
 
@@ -97,6 +98,17 @@ class Sources:
             rows = restrict(rows).select(*rows.columns)
         return rows
 
+    def within(self, name: str, column: str, window: TimeWindow) -> DataFrame:
+        """The rows of a table whose ``column`` lies in the window, read without most others."""
+        return self.dated(name, column, window).table(name)
+
+    def dated(self, name: str, column: str, window: TimeWindow) -> Sources:
+        """These sources with one table cut down to the rows ``within`` the window."""
+        if window == ALL_HISTORY:
+            return self
+        wanted = window.holds(column) & stored_near(self._read(name), column, window)
+        return self.restricted(lambda rows: rows.where(wanted), name)
+
     def narrowed(self, window: TimeWindow, wanted: DataFrame, key: str, *tables: str) -> Sources:
         """These sources with ``tables`` cut down to the values of ``key`` in a window's rows.
 
@@ -179,4 +191,4 @@ class Sources:
         return name == SHEET_ROWS.name and Warehouse(self.spark, self.folder).exists(SHEET_ROWS)
 
     def _feed(self, name: str, folder: str, landed: TimeWindow) -> DataFrame:
-        return self.table(name).where((F.col("folder") == folder) & landed.holds("landed_at"))
+        return self.within(name, "landed_at", landed).where(F.col("folder") == folder)

@@ -1,8 +1,11 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from caremart.operators.frames import literal_table
 from caremart.operators.joins import restriction_to
 from caremart.storage import materialize
-from tests.support import bag, plan_of, shuffled_rows
+from tests.support import bag, measured, plan_of, shuffled_rows
 
 SMALLEST_FILTERED = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
@@ -24,3 +27,12 @@ def test_scattered_keys_thin_out_a_big_table_before_its_shuffle(
 
 def test_no_keys_keep_no_rows(spark):
     assert restriction_to(spark.range(0), "id")(spark.range(5)).isEmpty()
+
+
+def test_a_stray_key_does_not_widen_what_is_scanned(spark, tmp_path, without_broadcasts):
+    pq.write_table(pa.table({"id": range(100_000)}), tmp_path / "events", row_group_size=1000)
+    wanted = [-(10**12), 500, 501, 10**12]
+    keys = literal_table(spark, zip(wanted), "id long")
+    rows = restriction_to(keys, "id")(spark.read.parquet(str(tmp_path / "events")))
+    assert bag(rows) == bag([(500,), (501,)])
+    assert max(count for _, count in measured(rows, "numOutputRows")) == 1000
