@@ -6,13 +6,13 @@ are kept in tables by month instead, and each batch is matched against the month
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.functions.dates import elapsed_minutes
+from caremart.functions.dates import elapsed_minutes, month_of
 from caremart.operators.frames import stack
 from caremart.operators.joins import attach_spread, unmatched
 from caremart.session import run_together
@@ -20,7 +20,7 @@ from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
 from caremart.streaming.feeds import Feed, work_off
 from caremart.streaming.sinks import append_batch, checkpointed, without_rows
-from caremart.time_window import TimeWindow
+from caremart.time_window import TimeWindow, disjoint
 
 DISPENSING_MATCHES = Table("fact_dispensing_match", key=("formulation_id", "detail_id"))
 PRESCRIBED = Table("streamed_prescribed_drug", dated_by="recorded_at")
@@ -85,13 +85,10 @@ def valid_pairs(prescribed: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Store the pairs before the two sides, so that a repeated batch never meets its own rows."""
-    moment = F.coalesce("recorded_at", "requested_at")
-    first, last = batch.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
+    if not (reach := _within_reach(batch)):
         return
-    reach = _within_reach(first, last)
-    known_prescribed = warehouse.read(PRESCRIBED, reach)
-    known_lines = warehouse.read(HANDED_OUT, reach)
+    known_prescribed = stack([warehouse.read(PRESCRIBED, window) for window in reach])
+    known_lines = stack([warehouse.read(HANDED_OUT, window) for window in reach])
     prescribed, lines = _sides(batch)
     prescribed = unmatched(prescribed, known_prescribed, ["formulation_id"])
     lines = unmatched(lines, known_lines, ["detail_id"])
@@ -110,10 +107,11 @@ def _sides(both: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _within_reach(first: datetime, last: datetime) -> TimeWindow:
-    """The time in which rows from ``first`` to ``last`` can have partners."""
-    margin = PRESCRIPTION_VALIDITY + timedelta.resolution
-    return TimeWindow(
-        first - margin if first - datetime.min > margin else None,
-        last + margin if datetime.max - last > margin else None,
-    )
+def _within_reach(batch: DataFrame) -> list[TimeWindow]:
+    """The times in which the batch's rows can have partners.
+
+    They are found month by month, so a row that is years late adds only its own neighbourhood.
+    """
+    months = batch.select(month_of(F.coalesce("recorded_at", "requested_at"))).dropna().distinct()
+    own = [TimeWindow.month(month) for (month,) in months.collect()]
+    return disjoint(window.widened(PRESCRIPTION_VALIDITY) for window in own)

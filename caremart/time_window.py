@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -31,8 +32,9 @@ class TimeWindow:
     def months(cls, first: Moment | None = None, last: Moment | None = None) -> TimeWindow:
         """The whole calendar months from the one holding ``first`` to the one holding ``last``."""
         start = _month_start(first) if first else None
-        end = _month_start(_month_start(last) + timedelta(days=31)) if last else None
-        return cls(start, end)
+        if not last or _month_start(last) == _month_start(datetime.max):
+            return cls(start)
+        return cls(start, _month_start(_month_start(last) + timedelta(days=31)))
 
     @classmethod
     def month(cls, day: Moment | None) -> TimeWindow:
@@ -70,6 +72,17 @@ class TimeWindow:
 ALL_HISTORY = TimeWindow()
 
 
+def disjoint(windows: Iterable[TimeWindow]) -> list[TimeWindow]:
+    """The fewest windows that hold the same moments as these, in order."""
+    joined: list[TimeWindow] = []
+    for window in sorted(windows, key=lambda each: each.start or datetime.min):
+        if joined and (window.start or datetime.min) <= (joined[-1].end or datetime.max):
+            ends = joined[-1].end, window.end
+            window = TimeWindow(joined.pop().start, max(ends) if all(ends) else None)
+        joined.append(window)
+    return joined
+
+
 def _as_datetime(moment: Moment | None) -> datetime | None:
     return datetime.fromisoformat(str(moment)) if moment else None
 

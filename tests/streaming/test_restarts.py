@@ -128,6 +128,29 @@ def test_a_pair_that_comes_months_out_of_order_is_stored_once(spark, source, war
     assert bag(pairs.select("formulation_id", "detail_id")) == bag([(1, 1), (2, 2)])
 
 
+def test_a_row_that_is_years_late_reads_only_its_own_neighbourhood(
+    spark, tmp_path, warehouse_dir, monkeypatch
+):
+    months = [at(f"{year}-{month:02}-10") for year in (2022, 2023) for month in range(1, 13)]
+    written = [dict(drug_code=1, recorded_at=moment) for moment in months]
+    source = deliver(tmp_path / "years", formulations=written, dispensations=[])
+    dispensing.stream_dispensing_match(spark, source, warehouse_dir)
+
+    read, scan = set(), TableFiles.scan
+
+    def watched(self, folders):
+        if self.table == dispensing.PRESCRIBED:
+            read.update(name[-7:] for name in folders)
+        return scan(self, folders)
+
+    monkeypatch.setattr(TableFiles, "scan", watched)
+    lines = [dict(drug_code=1, status="DT", requested_at=months[place]) for place in (0, -1)]
+    deliver(source, dispensations=lines)
+    pairs = dispensing.stream_dispensing_match(spark, source, warehouse_dir)
+    assert bag(pairs.select("detail_id", "formulation_id")) == bag([(1, 1), (2, 23), (2, 24)])
+    assert read == {"2022-01", "2022-02", "2022-03", "2023-11", "2023-12"}
+
+
 def test_the_lines_of_one_drug_are_paired_in_many_tasks(spark, source_of, configure):
     configure(
         {

@@ -1,6 +1,8 @@
+from datetime import timedelta
+
 import pytest
 
-from caremart.time_window import ALL_HISTORY, TimeWindow
+from caremart.time_window import ALL_HISTORY, TimeWindow, disjoint
 from tests.support import at, day, evaluate
 
 
@@ -26,3 +28,17 @@ def test_a_window_that_ends_at_midnight_does_not_touch_the_next_month():
 def test_an_empty_window_is_refused():
     with pytest.raises(ValueError):
         TimeWindow.of("2023-02-01", "2023-02-01")
+
+
+def test_an_end_beyond_the_calendar_is_open():
+    assert TimeWindow.month("9999-12") == TimeWindow.of("9999-12-01")
+    assert TimeWindow.month("0001-01").widened(timedelta(days=2)) == TimeWindow.of(end="0001-02-03")
+
+
+def test_windows_that_overlap_or_touch_are_joined():
+    january, february, april = (TimeWindow.month(f"2023-0{month}") for month in (1, 2, 4))
+    winter = TimeWindow.months("2023-01", "2023-02")
+    assert disjoint([april, february, january, february]) == [winter, april]
+    assert disjoint([april, TimeWindow.of("2023-01-15"), january]) == [TimeWindow.of("2023-01-01")]
+    assert disjoint([january, ALL_HISTORY, april]) == [ALL_HISTORY]
+    assert disjoint([]) == []
