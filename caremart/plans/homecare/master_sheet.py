@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import age_in_years, day_of
+from caremart.functions.dates import age_in_years
 from caremart.functions.rules import or_default
-from caremart.operators.joins import attach
 from caremart.operators.running import with_row_number
-from caremart.plans.clinical.barthel import barthel_per_event
-from caremart.plans.homecare.admissions import home_admissions, medical_visits, with_last_visit
+from caremart.plans.homecare.admissions import home_admissions
+from caremart.plans.homecare.last_visits import VISIT, last_visits_of
 from caremart.plans.records import listed_diagnoses, people_as
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
@@ -39,23 +38,24 @@ def home_care_master_sheet(
 
     A line shows the patient's age band, what the doctor found at the last visit up to that month,
     and how much of each service was ordered and done. Each source is reduced to one row per
-    admission or visit before it is joined, so more service columns cost no more joins.
+    admission or visit before it is joined, so more service columns cost no more joins. One month
+    takes earlier visits from the stored ``LAST_VISITS``, and so reads only recent events.
 
     The services may change between loads. A line is null in the columns of those it was not loaded
     with. ``rebuild`` replaces the stored sheet by this load, and so drops former columns.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    rows = master_lines(sources, TimeWindow.month(month), services).drop("visit_on")
+    lines = master_lines(sources, warehouse, TimeWindow.month(month), services)
+    rows = lines.drop("visit_on", "diagnoses")
     if rebuild:
         return warehouse.replace(MASTER_SHEET, rows)
     return warehouse.merge(MASTER_SHEET, warehouse.with_stored_columns(MASTER_SHEET, rows))
 
 
-def master_lines(sources: Sources, months: TimeWindow, services: Mapping[str, str]) -> DataFrame:
-    """The master sheet's lines for some whole months, with the day of each one's last visit.
-
-    The visits are chosen first, so that only their answers and diagnoses are added up.
-    """
+def master_lines(
+    sources: Sources, warehouse: Warehouse, months: TimeWindow, services: Mapping[str, str]
+) -> DataFrame:
+    """The master sheet's lines for some whole months, with their visits' days and diagnoses."""
     admissions = home_admissions(sources, months)
     admitted = sources.narrowed(months, admissions, "encounter_id", "care_events")
     care = admitted.table("care_events").where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
@@ -64,32 +64,21 @@ def master_lines(sources: Sources, months: TimeWindow, services: Mapping[str, st
         .select("encounter_id", "month", "patient_id", _age_band().alias("age_band"))
         .join(care.select("encounter_id").distinct(), "encounter_id")
         .join(_service_totals(sources, admissions, services), "encounter_id", "left")
-        .join(_last_visits(sources, months, admissions), "encounter_id")
+        .join(last_visits_of(sources, warehouse, months, admissions), "encounter_id")
     )
     lines = with_row_number(cared_for, ["month"], ["encounter_id"], "line_no")
-    visited = sources.narrowed(months, lines, "event_id", "chart_values", "care_events")
-    findings = barthel_per_event(visited).join(_conditions_per_visit(visited), "event_id", "full")
-    return attach(lines, findings, ["event_id"]).select(
+    return lines.join(_conditions_found(sources, lines), "encounter_id", "left").select(
         "encounter_id",
         "month",
         "line_no",
         "patient_id",
         "age_band",
-        F.col("event_id").alias("visit_id"),
-        "visit_on",
-        F.col("total").alias("barthel"),
+        *VISIT,
         *[or_default(name, False).alias(name) for name in _conditions()],
         *[F.zeroifnull(name).alias(name) for name in _service_columns(services)],
     )
 
 
-def _last_visits(sources: Sources, months: TimeWindow, admissions: DataFrame) -> DataFrame:
-    of_patients = sources.narrowed(months, admissions, "patient_id", "care_events")
-    visits = medical_visits(of_patients).where(TimeWindow(end=months.end).holds("recorded_at"))
-    visit_on = day_of("recorded_at").alias("visit_on")
-    return with_last_visit(admissions, visits, visit_on).select("encounter_id", "visit.*")
-
-
 def _age_band() -> Column:
     age = age_in_years("birth_date", "started_at")
     lowest = F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS
@@ -106,11 +95,11 @@ def _conditions() -> dict[str, Column]:
     }
 
 
-def _conditions_per_visit(sources: Sources) -> DataFrame:
+def _conditions_found(sources: Sources, lines: DataFrame) -> DataFrame:
     return (
-        listed_diagnoses(medical_visits(sources))
+        listed_diagnoses(lines)
         .join(sources.codes("diagnosis", "legal_code"), "diagnosis_code")
-        .groupBy("event_id")
+        .groupBy("encounter_id")
         .agg(*[F.bool_or(condition).alias(name) for name, condition in _conditions().items()])
     )
 

@@ -17,7 +17,6 @@ from caremart.plans.dimensions.people import contact_details
 from caremart.plans.homecare.admissions import (
     follow_up_notes,
     home_admissions,
-    medical_visits,
     orders_by_encounter,
     referrals,
     schedule_columns,
@@ -85,34 +84,32 @@ def home_care_sheet_export(
     A line has the patient and how to reach them, the admission, the last medical visit with its
     diagnoses, every service and specialty ordered and done, what else was ordered, the values last
     charted in the admission, and the last follow-up note. For one month, the big tables are first
-    cut down to that month's admissions, patients and events.
+    cut down to that month's admissions and events, and earlier visits come from their summary.
     """
     everything, window = Sources(spark, source_dir), TimeWindow.month(month)
-    lines = materialize(master_lines(everything, window, services))
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines = materialize(master_lines(everything, warehouse, window, services))
     admissions = home_admissions(everything, window)
     of_admissions = everything.narrowed(window, lines, "encounter_id", "care_events")
     events = of_admissions.table("care_events")
-    of_events = everything.narrowed(window, events, "event_id", "formulations", "chart_values")
-    of_patients = of_events.narrowed(window, lines, "patient_id", "care_events")
-    sources = of_events.narrowed(window, lines, "encounter_id", "care_events")
+    sources = of_admissions.narrowed(window, events, "event_id", "formulations", "chart_values")
+    of_the_month = everything.within("care_events", "recorded_at", window)
 
-    rows = with_report_fields(sources, lines, fields)
+    rows = with_report_fields(sources, lines.drop("diagnoses"), fields)
     for details in (
         _admission_details(sources, admissions),
-        _specialist_columns(of_patients, admissions, specialties),
+        _specialist_columns(sources, admissions, of_the_month, specialties),
         _other_orders(sources),
         _course_of_care(sources),
         referrals(sources),
         follow_up_notes(sources).select("encounter_id", F.col("note").alias("follow_up_note")),
+        _visit_diagnoses(sources, lines),
     ):
         rows = rows.join(details, "encounter_id", "left")
-    rows = attach(rows, _visit_diagnoses(of_patients), ["visit_id"])
     patients = lines.select(F.col("patient_id").alias("user_id"))
     people = everything.narrowed(window, patients, "user_id", "people")
     rows = attach(rows, _patient_details(people), ["patient_id"])
-    return Warehouse(spark, warehouse_dir).replace_window(
-        HOME_CARE_SHEET, _for_reading(rows, date_pattern), window
-    )
+    return warehouse.replace_window(HOME_CARE_SHEET, _for_reading(rows, date_pattern), window)
 
 
 def _for_reading(rows: DataFrame, date_pattern: str) -> DataFrame:
@@ -147,10 +144,10 @@ def _admission_details(sources: Sources, admissions: DataFrame) -> DataFrame:
 
 
 def _specialist_columns(
-    sources: Sources, admissions: DataFrame, specialties: Mapping[str, Specialty]
+    sources: Sources, admissions: DataFrame, events: DataFrame, specialties: Mapping[str, Specialty]
 ) -> DataFrame:
     return (
-        specialist_follow_through(sources, admissions, specialties)
+        specialist_follow_through(sources, admissions, events, specialties)
         .groupBy("encounter_id")
         .pivot("specialty", list(specialties))
         .agg(F.sum("ordered").alias("ordered"), F.sum("visits").alias("visits"))
@@ -192,14 +189,14 @@ def _course_of_care(sources: Sources) -> DataFrame:
     )
 
 
-def _visit_diagnoses(sources: Sources) -> DataFrame:
-    """The code and name of each medical visit's first principal and first other diagnosis."""
+def _visit_diagnoses(sources: Sources, lines: DataFrame) -> DataFrame:
+    """The code and name of the first principal and first other diagnosis of each line's visit."""
     others = F.filter("diagnoses", lambda listed: ~listed["is_principal"].eqNullSafe(True))
     codes = {
         "principal": first_principal_diagnosis(),
         "secondary": F.get(F.array_compact(others["diagnosis_code"]), 0),
     }
-    visits = medical_visits(sources).select(F.col("event_id").alias("visit_id"), "diagnoses")
+    visits = lines.select("encounter_id", "diagnoses")
     for role, code in codes.items():
         labels = {f"{role}_code": "legal_code", f"{role}_diagnosis": "name"}
         coded = visits.withColumn("diagnosis_code", code)

@@ -94,13 +94,14 @@ def specialist_visits_after_order(spark: SparkSession, source_dir: str) -> DataF
     with many of both never has each admission compared with each visit.
     """
     sources = Sources(spark, source_dir)
-    return specialist_follow_through(sources, home_admissions(sources), SPECIALTIES)
+    events = sources.table("care_events")
+    return specialist_follow_through(sources, home_admissions(sources), events, SPECIALTIES)
 
 
 def specialist_follow_through(
-    sources: Sources, admissions: DataFrame, specialties: Mapping[str, Specialty]
+    sources: Sources, admissions: DataFrame, events: DataFrame, specialties: Mapping[str, Specialty]
 ) -> DataFrame:
-    """The rows of ``specialist_visits_after_order`` for some admissions and specialties."""
+    """``specialist_visits_after_order`` for some admissions, with the visits among ``events``."""
     ordered_as = {
         prefix + specialty.code_suffix: label
         for label, specialty in specialties.items()
@@ -121,7 +122,7 @@ def specialist_follow_through(
         .select(*timeline, "moment", F.lit(0).alias("is_visit"), "encounter_id", "ordered")
     )
     visits = (
-        _specialist_events(sources, specialties)
+        _specialist_events(sources, events, specialties)
         .withColumns({"month": month_of("recorded_at"), "moment": F.col("recorded_at")})
         .select(*timeline, "moment", F.lit(1).alias("is_visit"), "event_id")
     )
@@ -144,9 +145,11 @@ def specialist_follow_through(
     )
 
 
-def _specialist_events(sources: Sources, specialties: Mapping[str, Specialty]) -> DataFrame:
+def _specialist_events(
+    sources: Sources, events: DataFrame, specialties: Mapping[str, Specialty]
+) -> DataFrame:
     """The events that are a visit of one of the specialties, with that ``specialty``."""
-    events, found = sources.table("care_events"), []
+    found = []
     if forms := {each.form: label for label, each in specialties.items() if each.form}:
         label = label_by_value(F.col("legal_code"), forms).alias("specialty")
         found.append(events.join(_labelled(sources, "action", label), "action_code"))

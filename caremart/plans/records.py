@@ -88,7 +88,7 @@ def main_specialties(sources: Sources) -> DataFrame:
 
 def encounters_started(sources: Sources, window: TimeWindow = ALL_HISTORY) -> DataFrame:
     """The encounters that began within the window."""
-    return sources.table("encounters").where(window.holds("started_at"))
+    return sources.within("encounters", "started_at", window)
 
 
 def encounters_under(sources: Sources, contracts: CodeList) -> DataFrame:

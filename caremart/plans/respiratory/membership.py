@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import month_of, months_through
+from caremart.plans.event_summaries import MonthlySummary
 from caremart.plans.records import encounters_under, events_of, of_real_patients
 from caremart.plans.vocabulary import SPECIALIST_CONTRACTS
 from caremart.sinks import Table, Warehouse
@@ -35,6 +36,27 @@ def with_consultation_flag(sources: Sources, events: DataFrame) -> DataFrame:
     return categorised.withColumn("is_consultation", ~is_paperwork).drop("category")
 
 
+def programme_months_in(sources: Sources, months: TimeWindow) -> DataFrame:
+    """Whether each patient of the specialist contracts was ``in_programme``, and ``consulted``."""
+    sources = sources.dated("care_events", "recorded_at", months)
+    sources = sources.narrowed(months, sources.table("care_events"), "encounter_id", "encounters")
+    encounters = encounters_under(sources, SPECIALIST_CONTRACTS)
+    events = events_of(sources, encounters, "contract_code", "plan_code")
+    return (
+        with_consultation_flag(sources, of_real_patients(events))
+        .groupBy("patient_id", month_of("recorded_at").alias("month"))
+        .agg(
+            F.bool_or(_in_programme().eqNullSafe(True)).alias("in_programme"),
+            F.bool_or("is_consultation").alias("consulted"),
+        )
+    )
+
+
+PROGRAMME_MONTHS = MonthlySummary(
+    Table("patient_month_programme", dated_by="month"), programme_months_in
+)
+
+
 def active_patient_calendar(
     spark: SparkSession,
     source_dir: str,
@@ -44,29 +66,28 @@ def active_patient_calendar(
     """Flag each programme patient as active or not in every month of the programme's life.
 
     A patient is active if they had a consultation, under any of the specialist contracts, in that
-    month or the two before.
+    month or the two before. Who belongs to the programme depends on all history, which a load from
+    ``first_month`` on takes from the stored ``PROGRAMME_MONTHS`` instead of the events.
     """
-    rows = activity_calendar(Sources(spark, source_dir), first_month)
-    return Warehouse(spark, warehouse_dir).merge(ACTIVITY_CALENDAR, rows)
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = activity_calendar(Sources(spark, source_dir), warehouse, first_month)
+    return warehouse.merge(ACTIVITY_CALENDAR, rows)
 
 
-def activity_calendar(sources: Sources, first_month: Moment | None = None) -> DataFrame:
-    """Reduce the events to one row per patient, then unfold that row over the months wanted.
-
-    Who belongs to the programme depends on all history, but earlier months are never unfolded.
-    """
-    start = TimeWindow.months(first_month).start
-    earliest = F.lit(start.date() if start else None).cast("date")
-    encounters = encounters_under(sources, SPECIALIST_CONTRACTS)
-    events = events_of(sources, encounters, "contract_code", "plan_code")
-    month = month_of("recorded_at")
+def activity_calendar(
+    sources: Sources, warehouse: Warehouse, first_month: Moment | None = None
+) -> DataFrame:
+    """Reduce history to one row per patient, then unfold that row over the months wanted."""
+    months = TimeWindow.months(first_month)
+    earliest = F.lit(months.start and months.start.date()).cast("date")
+    enrolled_in = F.when(F.col("in_programme"), F.col("month"))
     patients = materialize(
-        with_consultation_flag(sources, of_real_patients(events))
+        PROGRAMME_MONTHS.for_load(sources, warehouse, months)
         .groupBy("patient_id")
         .agg(
-            F.min(F.when(_in_programme(), month)).alias("first"),
-            F.max(F.when(_in_programme(), month)).alias("last"),
-            F.collect_set(F.when(F.col("is_consultation"), month)).alias("consulted_in"),
+            F.min(enrolled_in).alias("first"),
+            F.max(enrolled_in).alias("last"),
+            F.collect_set(F.when(F.col("consulted"), F.col("month"))).alias("consulted_in"),
         )
         .where(F.col("first").isNotNull())
     )

@@ -50,7 +50,7 @@ def respiratory_programme_run(
     events = materialize(programme_events(sources).drop("note", "social_diagnosis"))
     views = warehouse.merge_all(
         {
-            ACTIVITY_CALENDAR: activity_calendar(sources),
+            ACTIVITY_CALENDAR: activity_calendar(sources, warehouse),
             MONTHLY_DIAGNOSES: monthly_diagnoses(sources, events),
             STATED_OXYGEN: stated_oxygen(sources, events),
             COMORBIDITY: monthly_comorbidity(sources, events),

@@ -106,14 +106,16 @@ class Warehouse:
         folders, layers = merged(stored, staging)
         return current_rows(stored.publish(staging.schema, folders, marks, layers))
 
-    def replace_window(self, table: Table, rows: DataFrame, window: TimeWindow) -> DataFrame:
+    def replace_window(
+        self, table: Table, rows: DataFrame, window: TimeWindow, marks: Marks | None = None
+    ) -> DataFrame:
         """Swap the stored rows dated within ``window`` for those of ``rows`` dated within it."""
         stored, inside = self._stored(table), _dated_within(table, window)
         if not stored.folders or window == ALL_HISTORY:
-            return stored.publish(rows.schema, stored.write(rows.where(inside))).read()
+            return stored.publish(rows.schema, stored.write(rows.where(inside)), marks).read()
         added = stored.adopt(rows.schema).write(rows.where(inside))
         kept = _without(stored, inside, stored.folders_in(window))
-        return stored.publish(rows.schema, kept + added).read()
+        return stored.publish(rows.schema, kept + added, marks).read()
 
     def delete(self, table: Table, condition: Column | str) -> DataFrame:
         """Drop the rows for which ``condition`` is true; where it is unknown they stay."""

@@ -274,4 +274,26 @@ EXAMPLES = [
         ],
         formulations=[dict(drug_code=1255), dict(event_id=2, drug_code=1203)],
     ),
+    example(
+        "patient_month_history_load",
+        "paperwork is no consultation, and the visit entered last counts under any contract",
+        "month in_programme consulted visit_id visit_on barthel",
+        [
+            (day("2023-01-01"), True, False, None, None, None),
+            (day("2023-02-01"), False, True, 3, day("2023-02-03"), 15.0),
+            (day("2023-03-01"), False, False, 4, day("2023-03-01"), None),
+        ],
+        encounters=[dict(contract_code=8, plan_code=10), dict(contract_code=44), dict()],
+        code_lists=[code("action", 5, category="administrative")],
+        care_events=[
+            event("2023-01-31 23:59", action_code=5),
+            event("2023-02-20", action_code=83, encounter_id=2),
+            event("2023-02-03", action_code=83, encounter_id=3),
+            event("2023-03-01", action_code=83, encounter_id=3),
+        ],
+        chart_values=[
+            value("scale", 11, item, points, event_id=visit)
+            for visit, item, points in [(2, 1, 1.0), (3, 1, 5.0), (3, 2, 10.0)]
+        ],
+    ),
 ]

@@ -14,6 +14,7 @@ from tests.support import bag
         "attendance_report_export",
         "billing_vs_budget",
         "longest_waits_top",
+        "patient_month_history_load",
         "place_hierarchy_rollup",
         "prescription_daily_coverage",
         "prescription_fields_load",

@@ -10,7 +10,6 @@ from caremart.time_window import TimeWindow
 from tests.support import plan_of
 
 FORTNIGHT = {"window": TimeWindow.of("2024-02-01", "2024-02-16")}
-MONTH = {"month": "2024-02"}
 _SCAN = re.compile(r"Location: .*/(\w+)\.parquet\]\n(?:PushedFilters: \[(.*)\])?")
 
 
@@ -44,8 +43,6 @@ def scans_of(spark, data_dir, monkeypatch, configure):
         ("consultation_fact_load", FORTNIGHT, {"care_events", "chart_values", "encounters"}),
         ("home_consultations_extract", FORTNIGHT, {"care_events", "chart_values", "encounters"}),
         ("dispensing_fact_load", FORTNIGHT, {"care_events", "encounters"}),
-        ("home_care_master_sheet", MONTH, {"care_events", "chart_values"}),
-        ("home_care_sheet_export", MONTH, {"care_events", "chart_values", "formulations"}),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
