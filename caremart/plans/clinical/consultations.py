@@ -159,7 +159,7 @@ def home_notes_extract(
 
 def _narrowed_to(sources: Sources, window: TimeWindow) -> Sources:
     """Only the window's texts are made distinct, and only its encounters are looked up."""
-    events = sources.table("care_events").where(window.holds("recorded_at"))
+    events = sources.within("care_events", "recorded_at", window)
     sources = sources.narrowed(window, events, "event_id", "chart_values")
     return sources.narrowed(window, events, "encounter_id", "encounters")
 
@@ -167,8 +167,8 @@ def _narrowed_to(sources: Sources, window: TimeWindow) -> Sources:
 def _events_under(
     sources: Sources, contracts: CodeList, window: TimeWindow, *encounter_columns: str
 ) -> DataFrame:
-    events = events_of(sources, encounters_under(sources, contracts), *encounter_columns)
-    return events.where(window.holds("recorded_at"))
+    recent = sources.dated("care_events", "recorded_at", window)
+    return events_of(recent, encounters_under(sources, contracts), *encounter_columns)
 
 
 def _distinct_texts(sources: Sources, fields: Sequence[ChartFields], name: str) -> DataFrame:

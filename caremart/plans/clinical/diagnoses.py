@@ -131,4 +131,4 @@ def appointment_diagnosis_detail(
 
 
 def _diagnoses_recorded(sources: Sources, window: TimeWindow) -> DataFrame:
-    return listed_diagnoses(sources.table("care_events").where(window.holds("recorded_at")))
+    return listed_diagnoses(sources.within("care_events", "recorded_at", window))

@@ -62,13 +62,14 @@ def vital_signs_extract(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     signs = sources.codes("vital", item_code="code", sign="name")
+    taken = chart_values(sources.dated("chart_values", "recorded_at", window), ChartFields("vital"))
+    sources = sources.narrowed(window, taken, "event_id", "care_events")
+    sources = sources.narrowed(window, sources.table("care_events"), "encounter_id", "encounters")
     histories = events_of(sources, encounters_started(sources)).where(
         F.col("action_code").isin(*CLINICAL_HISTORY_ACTIONS)
     )
     readings = (
-        chart_values(sources, ChartFields("vital"))
-        .where(window.holds("recorded_at"))
-        .join(signs.where(F.lower("sign").rlike(REPORTED_SIGNS)), "item_code")
+        taken.join(signs.where(F.lower("sign").rlike(REPORTED_SIGNS)), "item_code")
         .join(histories.select("event_id", "encounter_id"), "event_id")
         .select(
             "value_id",
@@ -99,12 +100,15 @@ def chart_measures_extract(
     time of the event.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    sources = sources.dated("care_events", "recorded_at", window)
+    for key, table in (("event_id", "chart_values"), ("encounter_id", "encounters")):
+        sources = sources.narrowed(window, sources.table("care_events"), key, table)
     events = events_of(sources, encounters_started(sources), "patient_id")
     fitting = [F.when(any_of(fields), target) for target, fields in targets.items()]
     routed = materialize(
         chart_values(sources, *chain(*targets.values()))
         .drop("patient_id", "recorded_at")
-        .join(events.where(window.holds("recorded_at")), "event_id")
+        .join(events, "event_id")
         .select(
             "value_id",
             F.explode(F.array(*fitting)).alias("target"),

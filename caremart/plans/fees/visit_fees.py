@@ -40,8 +40,7 @@ def specialist_slot_fees(
         for role, person in SLOT_ROLES.items()
     ]
     staffed = (
-        sources.table("agenda_slots")
-        .where(window.holds("schedule_begin"))
+        sources.within("agenda_slots", "schedule_begin", window)
         .select("slot_id", F.inline(F.array(*roles)), "appointment_id", "slot_at", "schedule_begin")
         .where(F.col("user_id").isNotNull())
     )
@@ -63,9 +62,10 @@ def home_visit_fees(
     which by default is the same warehouse.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    visits = sources.table("care_events").where(
-        F.col("location_code").isin(*AT_HOME_LOCATIONS) & window.holds("recorded_at")
+    visits = sources.within("care_events", "recorded_at", window).where(
+        F.col("location_code").isin(*AT_HOME_LOCATIONS)
     )
+    sources = sources.narrowed(window, visits, "encounter_id", "encounters")
     active_fees = sources.table("fee_versions").where("is_active")
     encounters = sources.table("encounters").select("encounter_id", "office_code", "contract_code")
     shared = (

@@ -26,6 +26,7 @@ def event_window_reload(
     its date stays missing until a wider one is run. ``arrived`` reproduces a past run, by leaving
     out the events that had not reached the replica then.
     """
-    events = Sources(spark, source_dir).table("care_events").where(arrived.holds("arrived_at"))
+    recorded = Sources(spark, source_dir).within("care_events", "recorded_at", window)
+    events = recorded.where(arrived.holds("arrived_at"))
     rows = events.select("event_id", "patient_id", "recorded_at", F.lit(load_no).alias("load_no"))
     return Warehouse(spark, warehouse_dir).replace_window(EVENT_REGISTER, rows, window)

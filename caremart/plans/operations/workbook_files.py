@@ -62,7 +62,7 @@ def workbook_file_ingest(
     opened again. Unreadable files are listed in ``rejected_workbook_file`` and fail nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    files = Sources(spark, source_dir).table("workbook_files").where(landed.holds("landed_at"))
+    files = Sources(spark, source_dir).within("workbook_files", "landed_at", landed)
     if warehouse.exists(SHEET_ROWS):
         files = _not_among(files, warehouse.read(SHEET_ROWS).where(landed.holds("landed_at")))
     warehouse.append(SHEET_ROWS, _accepted(warehouse, materialize(read_workbooks(files))))

@@ -100,13 +100,13 @@ def cancelled_dispensing_delete(
 
 def request_lines(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the request log that were requested within the window, repeats included."""
-    return sources.table("dispensations").where(window.holds("requested_at")).drop("note")
+    return sources.within("dispensations", "requested_at", window).drop("note")
 
 
 def prescribed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the formulation fact that were recorded within the window."""
     is_drug = F.col("drug_code") != 0
-    drugs = sources.table("formulations").where(is_drug & window.holds("recorded_at"))
+    drugs = sources.within("formulations", "recorded_at", window).where(is_drug)
     return (
         drugs.join(_event_context(sources, window, drugs), "event_id")
         .join(sources.codes("drug", drug="name"), "drug_code", "left")
@@ -137,7 +137,7 @@ def dosing_text() -> Column:
 
 def dispensed_drugs(sources: Sources, window: TimeWindow) -> DataFrame:
     """The rows of the dispensing fact that were requested within the window."""
-    lines = sources.table("dispensations").where(window.holds("requested_at"))
+    lines = sources.within("dispensations", "requested_at", window)
     return (
         lines.distinct()
         .join(_event_context(sources, window, lines), "event_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ RECONCILIATION_REPORT = Table("reports/dispensing_reconciliation", dated_by="mon
 
 # A drug handed out early in a month may have been prescribed this many working days before it.
 LOOK_BACK_WEEKDAYS = 3
+# More than a report period can reach beyond its month, whatever weekends lie in between.
+_OVERHANG = timedelta(days=2 * LOOK_BACK_WEEKDAYS + 3)
 
 
 def dispensing_reconciliation_report(
@@ -29,9 +33,15 @@ def dispensing_reconciliation_report(
 
     The pharmacy may substitute a drug, so lines are paired by substance. Each prescription is
     first assigned to the report months it can belong to, which makes the pairing an equi-join that
-    emits nothing but report rows.
+    emits nothing but report rows. One month looks up only its own events and their admissions.
     """
     sources, window = Sources(spark, source_dir), TimeWindow.month(month)
+    handled = sources.within("dispensations", "requested_at", window).where(F.col("status") != "RE")
+    written = sources.within("formulations", "recorded_at", window.widened(_OVERHANG))
+    in_force = written.where(~F.col("is_suspended"))
+    events = handled.select("event_id").union(in_force.select("event_id"))
+    sources = sources.narrowed(window, events, "event_id", "care_events")
+    sources = sources.narrowed(window, sources.table("care_events"), "encounter_id", "encounters")
     admissions = events_of(sources, encounters_under(sources, contracts), "patient_id").select(
         "event_id", "encounter_id", "patient_id"
     )
@@ -39,16 +49,14 @@ def dispensing_reconciliation_report(
     pairing = ["encounter_id", "substance", "month"]
 
     lines = (
-        sources.table("dispensations")
-        .where((F.col("status") != "RE") & window.holds("requested_at"))
-        .select("detail_id", "event_id", "drug_code", "dispensed", "requested_at")
+        handled.select("detail_id", "event_id", "drug_code", "dispensed", "requested_at")
         .distinct()
         .join(admissions, "event_id")
         .join(drugs, "drug_code")
         .withColumn("month", month_of("requested_at"))
     )
     prescriptions = (
-        _with_report_months(sources.table("formulations").where(~F.col("is_suspended")))
+        _with_report_months(in_force)
         .where(window.holds("month"))
         .join(drugs, "drug_code")
         .join(admissions, "event_id")

@@ -46,8 +46,8 @@ def prescribing_register_export(
         first_principal_diagnosis().alias("diagnosis_code"),
     )
     rows = (
-        sources.table("formulations")
-        .where(~F.col("is_suspended") & window.holds("recorded_at"))
+        sources.within("formulations", "recorded_at", window)
+        .where(~F.col("is_suspended"))
         .join(catalogue, "drug_code")
         .join(events, "event_id")
         .join(_identified(sources, "patient"), "patient_id")

@@ -37,7 +37,8 @@ def monthly_principal_diagnosis(
     A diagnosis marked principal represents the month; without one, any of them may.
     """
     sources, window = Sources(spark, source_dir), TimeWindow.months(first_month, last_month)
-    rows = monthly_diagnoses(sources, programme_events(sources).where(window.holds("recorded_at")))
+    events = programme_events(sources.dated("care_events", "recorded_at", window))
+    rows = monthly_diagnoses(sources, events)
     return Warehouse(spark, warehouse_dir).merge(MONTHLY_DIAGNOSES, rows)
 
 

@@ -51,13 +51,15 @@ def activity_control_fact(
     once per code-list entry rather than once per appointment.
     """
     sources = Sources(spark, source_dir)
+    appointments = appointments_in(sources, window)
+    sources = sources.narrowed(window, appointments, "event_id", "care_events")
+    forms_filled = sources.table("care_events").select("event_id", "action_code")
     form_name = F.replace(F.lower("name"), F.lit(FORM_TITLE))
     telling_forms = sources.codes("action", "name").where(~form_name.rlike(GENERIC_FORMS))
     exams = sources.codes("exam", "name")
     unrecorded = (F.col("status") == ATTENDED) & F.col("action_code").isNull()
     rows = (
-        appointments_in(sources, window)
-        .join(sources.table("care_events").select("event_id", "action_code"), "event_id", "left")
+        appointments.join(forms_filled, "event_id", "left")
         .join(_classified(exams, F.lower("name"), "exam_activity"), "exam_code")
         .join(_classified(telling_forms, form_name, "form_activity"), "action_code", "left")
         .select(

@@ -30,10 +30,12 @@ def slot_detail_load(
     by ``detail``. The window applies to the start of the slot's schedule.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    offered = _slots_in(sources, window)
+    sources = sources.narrowed(window, offered, "appointment_id", "appointments")
     booked = sources.table("appointments").select(
         "appointment_id", "contract_code", "product_codes"
     )
-    slots = _slots_in(sources, window).join(booked, "appointment_id", "left")
+    slots = offered.join(booked, "appointment_id", "left")
     codes = {
         "product": F.explode_outer(F.array_compact("product_codes")),
         "exam": F.explode(F.array_compact("exam_codes")),
@@ -67,4 +69,4 @@ def schedule_exam_dim(
 
 
 def _slots_in(sources: Sources, window: TimeWindow) -> DataFrame:
-    return sources.table("agenda_slots").where(window.holds("schedule_begin"))
+    return sources.within("agenda_slots", "schedule_begin", window)

@@ -24,7 +24,7 @@ ATTENDANCE_REPORT = Table("reports/attendance", dated_by="month", format="csv")
 
 def appointments_in(sources: Sources, window: TimeWindow) -> DataFrame:
     """The appointments that fall within the window."""
-    return sources.table("appointments").where(window.holds("appointment_at"))
+    return sources.within("appointments", "appointment_at", window)
 
 
 def appointment_fact_load(
@@ -120,13 +120,19 @@ def attendance_report_export(
     the slots that point back to it. The rows returned are read back from the files.
     """
     sources, window = Sources(spark, source_dir), TimeWindow.month(month)
-    slots = sources.table("agenda_slots")
-    slots_held = slots.dropna(subset="appointment_id").groupBy("appointment_id").count()
+    appointments = appointments_in(sources, window)
+    slots, taken = (
+        sources.narrowed(window, appointments, key, "agenda_slots").table("agenda_slots")
+        for key in ("slot_id", "appointment_id")
+    )
+    slots_held = taken.dropna(subset="appointment_id").groupBy("appointment_id").count()
+    booked = appointments.select(F.col("patient_id").alias("user_id"))
+    sources = sources.narrowed(window, booked, "user_id", "people")
     patients = people_as(
         sources, "patient", "document_number", "birth_date", full_name().alias("patient_name")
     )
     rows = (
-        _with_procedure_codes(sources, appointments_in(sources, window))
+        _with_procedure_codes(sources, appointments)
         .join(slots_held, "appointment_id", "left")
         .join(slots.select("slot_id", "office_code", "slot_minutes"), "slot_id")
         .join(patients, "patient_id")
