@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from caremart.llm.frames import read_table
@@ -56,3 +57,19 @@ def test_the_small_source_is_repeated_and_every_use_is_written(spark, folder, st
 
 def test_no_documents_give_no_rows(spark, corpus_of):
     assert corpus_pipeline.run(spark, corpus_of()).isEmpty()
+
+
+def test_the_files_interleave_the_sources_and_keep_repeats_apart(stages):
+    order = [row.doc_id for row in stages[5].orderBy("start").collect()]
+    halves = order[: len(order) // 2], order[len(order) // 2 :]
+    assert all({80 <= doc_id < 100 for doc_id in half} == {True, False} for half in halves)
+    assert sum(one == following for one, following in zip(order, order[1:])) <= 1
+
+
+def test_a_very_long_text_of_the_wanted_language_is_written_whole(spark, corpus_of, vocabulary):
+    chance = random.Random(1)
+    book = prose(chance, 300_000, "bb")
+    folder = corpus_of(documents=[*CLEAN, (500, book, "bb", "books")], benchmark=[(1, ITEM)])
+    encoded = Tokenizer.from_file(str(vocabulary)).encode(book, add_special_tokens=False)
+    written = corpus_pipeline.run(spark, folder, languages=["bb"])
+    assert bag(written.select("doc_id", "n_tokens")) == bag([(500, len(encoded.ids) + 1)])
