@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import fits_broadcast, look_up, sift, unused_name
+from caremart.llm.frames import fits_broadcast, look_up, unused_name
 from caremart.operators.joins import attach
 from caremart.storage import materialize
 
@@ -123,20 +123,23 @@ def with_positions(
     """
     use, key, span, size = (unused_name(mixed, name) for name in ("use", "key", "span", "size"))
     source, document = F.col(source_col), F.xxhash64(F.struct("*"))
-    progress = F.col(use) + _unit(_turn(seed, source, F.col(use), _block(seed, id_col, blocks)))
+
+    def progress(epoch: Column) -> Column:
+        turn = _turn(seed, source, epoch.cast("long"), _block(seed, id_col, blocks))
+        return epoch + _unit(turn)
+
     same = mixed.withColumn(key, document).groupBy(source_col, id_col, key)
-    last_uses = materialize(same.agg((F.count("*") - 1).alias(use)))
-    spans = last_uses.groupBy(F.xxhash64(source).alias(key)).agg(
-        F.max(progress).alias(span), F.sum(F.col(use) + 1).alias(size)
-    )
+    by_source = same.agg(F.count("*").alias(size)).groupBy(F.xxhash64(source).alias(key))
+    spans = by_source.agg(F.max(progress(F.col(size) - 1)).alias(span), F.sum(size).alias(size))
+    keyed = mixed.withColumn(key, F.xxhash64(source))
+    rows = look_up(keyed, materialize(spans), key, size, by=id_col).drop(key, size)
 
-    repeated, single = sift(mixed, id_col, last_uses.where(F.col(use) > 0).select(id_col))
+    # A document is used again only if its source has got as far as its second turn.
+    is_repeated = progress(F.lit(1)) <= F.col(span)
     number = F.row_number().over(Window.partitionBy(source_col, id_col, key).orderBy(key))
-    numbered = repeated.withColumn(key, document).withColumn(use, number.cast("long") - 1)
-    uses = single.withColumn(use, F.lit(0).cast("long")).unionByName(numbered.drop(key))
-    keyed = uses.withColumn(key, F.xxhash64(source))
-    placed = look_up(keyed, materialize(spans), key, size, by=id_col)
-    return placed.withColumn("position", F.try_divide(progress, span)).drop(use, key, span, size)
+    repeated = rows.where(is_repeated).withColumn(key, document).withColumn(use, number - 1)
+    uses = rows.where(~is_repeated).withColumn(use, F.lit(0)).unionByName(repeated.drop(key))
+    return uses.withColumn("position", F.try_divide(progress(F.col(use)), span)).drop(use, span)
 
 
 def source_weights(totals: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
