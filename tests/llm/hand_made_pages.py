@@ -71,7 +71,8 @@ PAGES = {
     ),
     "advert and sign-up between paragraphs": (
         f'<div id="story"><h1>{TITLE}</h1><p>{FIRST}<div class="ad-slot">Boats for hire.</div><p>'
-        f"{SECOND}<form><label>Your address</label><input><button>Go</button></form><p>{THIRD}</div>",
+        f"{SECOND}<form><label>Your address</label><input><button>Go</button></form><p>{THIRD}"
+        "</div>",
         WHOLE,
     ),
     "article that quotes a notice": (

@@ -49,7 +49,7 @@ def test_new_fields_replace_their_namesakes_and_no_other_column(spark):
     assert row.asDict() == {"Fields": "a", "score": 1}
 
 
-def test_sifting_loses_no_wanted_row_lets_few_others_by_and_shuffles_none(spark, without_broadcasts):
+def test_sifting_loses_no_row_lets_few_others_by_and_shuffles_none(spark, without_broadcasts):
     rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"))
     wanted = rows.where("id IS NULL OR id % 10 = 0")
     maybe, others = sift(rows, "id", wanted)

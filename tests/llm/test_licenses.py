@@ -25,7 +25,9 @@ ORDINARY = {
     "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
     "covered by the GNU Lesser General Public License v2.1": "LGPL-2.1",
     "This server is AGPLv3 licensed.": "AGPL-3.0",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (
+        "MPL-2.0"
+    ),
     "the GNU Free Documentation License, Version 1.3 or any later version": "GFDL-1.3",
     "obtain a copy at http://www.apache.org/licenses/LICENSE-2.0": "Apache-2.0",
     "The code is open source (Apache 2.0).": "Apache-2.0",
