@@ -24,9 +24,11 @@ def parameterized_sql_extract(
     """Find who worked under some contracts, then check that each of them has fees on file.
 
     Parameters are bound as values and never pasted into the SQL. The first result reaches the
-    second query as a table, so the list of practitioners can be of any length.
+    second query as a table, so the list of practitioners can be of any length. The SQL sees only
+    the window's events and their encounters, so a short window reads little of either table.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir).dated("care_events", "recorded_at", window)
+    sources = sources.narrowed(window, sources.table("care_events"), "encounter_id", "encounters")
     workload = spark.sql(
         read_sql(__package__, "practitioner_workload"),
         args={"contracts": F.array(*map(F.lit, parse_codes(contracts))), **window.as_parameters()},

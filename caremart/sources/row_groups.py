@@ -27,6 +27,8 @@ from caremart.time_window import TimeWindow
 # Fewer files than this are scanned sooner than their footers are fetched.
 MIN_FILES = 8
 MAX_RANGES = 16
+# What a task reports, however many row groups it inspects.
+_RANGES_PER_TASK = 256
 
 Range = tuple[int, int]
 _WIDEST = -(1 << 63), (1 << 63) - 1
@@ -44,9 +46,10 @@ def stored_near(rows: DataFrame, column: str, window: TimeWindow) -> Column:
         return F.lit(True)
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            if found := list(_ranges_in(unquote(uri), key, column, window)):
-                yield pa.record_batch(list(zip(*found)), ["low", "high"])
+        addresses = (unquote(uri) for batch in batches for uri in batch["uri"].to_pylist())
+        ranges = (ends for file in addresses for ends in _ranges_in(file, key, column, window))
+        if found := covering(ranges, _RANGES_PER_TASK):
+            yield pa.record_batch(list(zip(*found)), ["low", "high"])
 
     ship_package(spark)
     listing = literal_table(spark, zip(files), "uri string")

@@ -72,6 +72,7 @@ def shares_read(spark, data_dir, source, warehouse_dir, monkeypatch, configure):
         ("slot_detail_load", FORTNIGHT, "agenda_slots appointments"),
         ("attendance_report_export", MONTH, "appointments agenda_slots"),
         ("dispensing_reconciliation_report", MONTH, "formulations care_events encounters"),
+        ("parameterized_sql_extract", FORTNIGHT, "care_events"),
     ],
     ids=lambda value: value.split()[0] if isinstance(value, str) else "",
 )
