@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import distinct_names
+from caremart.operators.hot_keys import has_hot_key, is_small
 from caremart.storage import materialize
 
 SALTS = 256
@@ -48,7 +49,9 @@ def attach_spread(
     return attach(salted, copies, [*keys, salt], how).drop(salt)
 
 
-def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def restriction_to(
+    wanted: DataFrame, key: str, lopsided: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose identifier ``key`` occurs in ``wanted``.
 
     Use it to cut a big table down before it is aggregated or joined. It filters in three ways:
@@ -59,10 +62,22 @@ def restriction_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFra
     - If they are too many for that and scattered, as a month's patients are, Spark sums them up in
       a Bloom filter of a fixed size, which drops most other rows before the shuffle. It does so
       only for keys that come from a filtered scan, within the sizes in ``session.SETTINGS``.
+
+    ``lopsided`` says that one key may have much of the big table. The rows of its commonest keys
+    are then checked where they lie, against a broadcast of at most ``HOT_KEYS`` wanted ones.
     """
     keys = materialize(wanted.select(key).dropna().distinct())
     in_range = reduce(operator.or_, [F.col(key).between(*ends) for ends in _ranges_of(keys, key)])
-    return lambda rows: rows.where(in_range).join(keys.where(in_range), key, "left_semi")
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        return rows.where(in_range).join(keys.where(in_range), key, "left_semi")
+
+    def in_two_parts(rows: DataFrame) -> DataFrame:
+        is_hot = has_hot_key(rows.where(in_range), [key])
+        hot = rows.where(in_range & is_hot).join(F.broadcast(keys.where(is_hot)), key, "left_semi")
+        return shuffled(rows.where(~is_hot)).unionByName(hot)
+
+    return in_two_parts if lopsided and not is_small(keys) else shuffled
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

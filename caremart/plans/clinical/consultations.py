@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import stack
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.joins import attach
 from caremart.plans.records import (
     CONSULTATION_TYPE,
@@ -60,7 +61,8 @@ def consultation_fact_load(
     events = _events_under(sources, contracts, window, "contract_code")
     patients = people_as(sources, "patient", "document_number")
     named = with_action_and_specialty(sources, of_real_patients(events))
-    consultations = named.join(patients, "patient_id")
+    recorded = sources.table("care_events")
+    consultations = join_evenly(named, patients, "patient_id", by="event_id", counted=recorded)
     analyses = _distinct_texts(sources, ANALYSIS_FIELDS["medical"], "analysis")
     rows = _with_analysis(consultations, analyses, ["event_id"], _own_analysis()).select(
         "event_id",
@@ -135,12 +137,14 @@ def home_notes_extract(
     """Load the notes written under the home-care contracts, with their patient and author."""
     sources = _narrowed_to(Sources(spark, source_dir), window)
     events = _events_under(sources, contracts, window, "contract_code", "started_at")
+    patients = people_as(sources, "patient", full_name().alias("patient_name"))
     authors = people_as(sources, "practitioner", full_name().alias("practitioner_name"))
+    recorded = sources.table("care_events")
     rows = (
         with_action_and_specialty(sources, events)
         .where(F.col("note").isNotNull() & F.lower("action").contains("nota"))
-        .join(people_as(sources, "patient", full_name().alias("patient_name")), "patient_id")
-        .join(authors, "practitioner_id")
+        .transform(join_evenly, patients, "patient_id", by="event_id", counted=recorded)
+        .transform(join_evenly, authors, "practitioner_id", by="event_id", counted=recorded)
         .join(sources.codes("contract", contract="name"), "contract_code")
         .select(
             "event_id",

@@ -49,20 +49,22 @@ def listed_cohorts_extract(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     starting = () if warehouse.exists(COHORT_DEFINITIONS) else STARTING_COHORTS
     cohorts, events = define_cohorts(warehouse, [*starting, *define]), sources.table("care_events")
+    recorded = sources.within("care_events", "recorded_at", window)
+    of_window = sources.narrowed(window, recorded, "event_id", "formulations")
     register_table_functions(spark)
     entries = spark.sql(
         read_sql(__package__, "cohort_entries"),
         args=window.as_parameters(),
         cohorts=cohorts,
-        care_events=events,
-        formulations=sources.table("formulations"),
+        care_events=recorded,
+        formulations=of_window.table("formulations"),
     )
     members = materialize(entries)
     rows = spark.sql(
         read_sql(__package__, "cohort_follow_up"),
         cohorts=cohorts,
         members=members,
-        care_events=restriction_to(members, "patient_id")(events),
+        care_events=restriction_to(members, "patient_id", lopsided=True)(events),
     )
     return warehouse.replace(COHORT_MEMBERS, rows, allow_empty=True)
 

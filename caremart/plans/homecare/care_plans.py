@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.text import first_match
+from caremart.operators.hot_keys import join_evenly
 from caremart.plans.homecare.admissions import home_admissions
 from caremart.plans.records import encounters_started, events_of, people_as
 from caremart.plans.vocabulary import HOME_CARE_OFFICES, CodeList, parse_codes
@@ -44,7 +45,7 @@ def home_plan_entry_fact(
         home_admissions(sources, window)
         .where(F.col("office_code").isin(parse_codes(offices)))
         .join(sources.codes("office", provider_code="legal_code"), "office_code")
-        .join(patients.join(areas, "place_code"), "patient_id")
+        .transform(join_evenly, patients.join(areas, "place_code"), "patient_id", by="encounter_id")
     )
     admission = ["patient_id", "document_number", "contract_code", "started_at"]
     rows = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import age_in_years
 from caremart.functions.rules import or_default
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.running import with_row_number
 from caremart.plans.homecare.admissions import home_admissions
 from caremart.plans.homecare.last_visits import VISIT, last_visits_of
@@ -59,8 +60,9 @@ def master_lines(
     admissions = home_admissions(sources, months)
     admitted = sources.narrowed(months, admissions, "encounter_id", "care_events")
     care = admitted.table("care_events").where(~F.col("action_code").isin(*NON_CARE_ACTIONS))
+    patients = people_as(sources, "patient", "birth_date")
     cared_for = (
-        admissions.join(people_as(sources, "patient", "birth_date"), "patient_id")
+        join_evenly(admissions, patients, "patient_id", by="encounter_id")
         .select("encounter_id", "month", "patient_id", _age_band().alias("age_band"))
         .join(care.select("encounter_id").distinct(), "encounter_id")
         .join(_service_totals(sources, admissions, services), "encounter_id", "left")

@@ -11,7 +11,7 @@ from caremart.functions.clinical_text import orders_oxygen
 from caremart.functions.dates import age_in_years, day_of
 from caremart.functions.rules import or_default
 from caremart.functions.text import zero_padded
-from caremart.operators.joins import attach
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.ranking import latest_where
 from caremart.plans.dimensions.people import contact_details
 from caremart.plans.homecare.admissions import (
@@ -108,7 +108,7 @@ def home_care_sheet_export(
         rows = rows.join(details, "encounter_id", "left")
     patients = lines.select(F.col("patient_id").alias("user_id"))
     people = everything.narrowed(window, patients, "user_id", "people")
-    rows = attach(rows, _patient_details(people), ["patient_id"])
+    rows = join_evenly(rows, _patient_details(people), "patient_id", "encounter_id", "left", lines)
     return warehouse.replace_window(HOME_CARE_SHEET, _for_reading(rows, date_pattern), window)
 
 

@@ -13,7 +13,7 @@ from caremart.functions.cells import as_date, cell_text
 from caremart.functions.numbers import truncated, truncated_int
 from caremart.functions.rules import or_default
 from caremart.operators.frames import column_definitions, literal_table, stack
-from caremart.operators.joins import attach, matching
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.ranking import latest_per_key
 from caremart.plans.records import ChartFields, any_of
 from caremart.sources import Sources
@@ -128,7 +128,8 @@ def with_report_fields(
     for per_admission, owner in _owners(fields).items():
         own = [column(field) for field in fields if field.per_admission == per_admission]
         owners = latest.where(F.col("per_admission") == per_admission)
-        rows = attach(rows, owners.select(F.col("owner_id").alias(owner), *own), [owner])
+        columns = owners.select(F.col("owner_id").alias(owner), *own)
+        rows = join_evenly(rows, columns, owner, "encounter_id", "left", counted=admissions)
     defaulted = [or_default(field.name, field.default).alias(field.name) for field in fields]
     return rows.select(*admissions.columns, *defaulted)
 
@@ -145,7 +146,9 @@ def latest_values(
         admissions.select(F.lit(per_admission), owner).toDF(*_OWNER)
         for per_admission, owner in _owners(fields).items()
     )
-    reported = matching(_configured_values(sources, fields), owners.distinct(), _OWNER)
+    charted = sources.table("chart_values").select(F.lit(False), "patient_id").toDF(*_OWNER)
+    values = _configured_values(sources, fields)
+    reported = join_evenly(values, owners.distinct(), _OWNER, "recency", "left_semi", charted)
     return (
         latest_per_key(reported, [*_OWNER, "slot"], "recency")
         .groupBy(*_OWNER)

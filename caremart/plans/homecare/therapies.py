@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremart.functions.cells import as_date, as_identifier, as_whole_number, cell_at
 from caremart.functions.dates import day_of, month_of
 from caremart.functions.text import before_first, non_empty, trimmed
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.joins import attach_spread
 from caremart.operators.ranking import latest_where
 from caremart.plans.records import (
@@ -140,9 +141,10 @@ def _ordered_per_event(sources: Sources) -> DataFrame:
 def _delivered_per_month(sources: Sources, events: DataFrame) -> DataFrame:
     """Sessions are counted per therapist first, so a tally gathers one entry per name."""
     therapists = people_as(sources, "practitioner", non_empty(trimmed(full_name())).alias("name"))
+    recorded = sources.table("care_events")
     per_therapist = (
         events.where(F.col("category").isin(*THERAPIES))
-        .join(therapists, "practitioner_id", "left")
+        .transform(join_evenly, therapists, "practitioner_id", "event_id", "left", counted=recorded)
         .groupBy("patient_id", month_of("recorded_at").alias("month"), "category", "name")
         .count()
     )

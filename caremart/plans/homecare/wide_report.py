@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.rules import or_default
 from caremart.operators.frames import distinct_names
-from caremart.operators.joins import attach
+from caremart.operators.hot_keys import join_evenly
 from caremart.operators.running import with_row_number
 from caremart.plans.homecare import report_fields
 from caremart.plans.homecare.admissions import home_admissions
@@ -130,7 +130,8 @@ def home_care_submission_export(
     lines = with_row_number(admissions, [], ["encounter_id"], "line_no")
     filled = with_report_fields(sources, lines, [field for _, field in listed])
     offices = sources.codes("office", provider_code="legal_code")
-    described = attach(filled, _history_diagnoses(sources), ["patient_id"])
+    diagnoses = _history_diagnoses(sources)
+    described = join_evenly(filled, diagnoses, "patient_id", "encounter_id", "left", counted=lines)
 
     about = ["document_number", "patient_name", "provider_code"]
     about += ["diagnosis_1", "diagnosis_2", "diagnosis_3"]
@@ -152,7 +153,7 @@ def open_admissions(sources: Sources, *columns: str) -> DataFrame:
         & F.col("office_code").isin(*HOME_CARE_OFFICES)
         & F.col("contract_code").isin(*REPORTED_CONTRACTS)
     )
-    known = admissions.join(patients, "patient_id")
+    known = join_evenly(admissions, patients, "patient_id", by="encounter_id")
     return known.select("encounter_id", "patient_id", "document_number", *columns)
 
 

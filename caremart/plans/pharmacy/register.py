@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.operators.hot_keys import join_evenly
 from caremart.plans.pharmacy.facts import dosing_text
 from caremart.plans.records import (
     encounters_under,
@@ -45,13 +46,17 @@ def prescribing_register_export(
         F.col("practitioner_id").alias("prescriber_id"),
         first_principal_diagnosis().alias("diagnosis_code"),
     )
-    rows = (
+    prescribed = (
         sources.within("formulations", "recorded_at", window)
         .where(~F.col("is_suspended"))
         .join(catalogue, "drug_code")
         .join(events, "event_id")
-        .join(_identified(sources, "patient"), "patient_id")
-        .join(_identified(sources, "prescriber"), "prescriber_id")
+    )
+    patients, prescribers = (_identified(sources, role) for role in ("patient", "prescriber"))
+    recorded = sources.table("care_events").withColumnRenamed("practitioner_id", "prescriber_id")
+    rows = (
+        join_evenly(prescribed, patients, "patient_id", "formulation_id", counted=recorded)
+        .transform(join_evenly, prescribers, "prescriber_id", "formulation_id", counted=recorded)
         .join(sources.codes("diagnosis", diagnosis="legal_code"), "diagnosis_code", "left")
         .select(
             "formulation_id",

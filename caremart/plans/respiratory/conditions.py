@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import age_in_years, day_of
-from caremart.operators.joins import attach
+from caremart.operators.hot_keys import join_evenly
 from caremart.plans.records import listed_diagnoses, of_real_patients, people_as
 from caremart.plans.respiratory.membership import (
     PATIENT_MONTH,
@@ -74,7 +74,7 @@ def monthly_comorbidity(sources: Sources, events: DataFrame) -> DataFrame:
     )
     patients = people_as(sources, "patient", "birth_date")
     return (
-        attach(consultation_days, patients, ["patient_id"], "inner")
+        join_evenly(consultation_days, patients, "patient_id", by="encounter_day", counted=events)
         .withColumn("age", F.round(age_in_years("birth_date", "last_seen_at")).cast("int"))
         .groupBy(*PATIENT_MONTH)
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.rules import regrouped, replaced
 from caremart.functions.text import ascii_spelling, collapsed
+from caremart.operators.hot_keys import join_optional
 from caremart.plans.scheduling.appointments import appointments_in
 from caremart.plans.vocabulary import ATTENDED, MISSED
 from caremart.sinks import Table, Warehouse
@@ -59,7 +60,7 @@ def activity_control_fact(
     exams = sources.codes("exam", "name")
     unrecorded = (F.col("status") == ATTENDED) & F.col("action_code").isNull()
     rows = (
-        appointments.join(forms_filled, "event_id", "left")
+        join_optional(appointments, forms_filled, "event_id", by="appointment_id")
         .join(_classified(exams, F.lower("name"), "exam_activity"), "exam_code")
         .join(_classified(telling_forms, form_name, "form_activity"), "action_code", "left")
         .select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.frames import stack
+from caremart.operators.hot_keys import join_optional
 from caremart.session import run_together
 from caremart.sinks import Table, Warehouse
 from caremart.sources import Sources
@@ -35,7 +36,7 @@ def slot_detail_load(
     booked = sources.table("appointments").select(
         "appointment_id", "contract_code", "product_codes"
     )
-    slots = offered.join(booked, "appointment_id", "left")
+    slots = join_optional(offered, booked, "appointment_id", by="slot_id")
     codes = {
         "product": F.explode_outer(F.array_compact("product_codes")),
         "exam": F.explode(F.array_compact("exam_codes")),

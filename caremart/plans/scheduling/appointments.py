@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from caremart.functions.dates import age_in_years, elapsed_days, month_of
 from caremart.functions.rules import or_default
 from caremart.functions.text import first_match, trimmed
-from caremart.operators.joins import attach, with_list_lookup
+from caremart.operators.hot_keys import join_evenly, join_optional
+from caremart.operators.joins import with_list_lookup
 from caremart.plans.records import FAMILY_NAMES, GIVEN_NAMES, full_name, main_specialties, people_as
 from caremart.plans.vocabulary import LEADING_PROCEDURE_CODE
 from caremart.sinks import Table, Warehouse
@@ -48,10 +49,11 @@ def appointment_fact_load(
     )
     desired_at = F.coalesce("desired_at", "appointment_at")
     first_procedure = trimmed(F.upper(F.get("procedure_codes", 0)))
+    patients = people_as(sources, "patient")
     rows = (
         _with_procedure_codes(sources, appointments)
-        .join(people_as(sources, "patient"), "patient_id", "left_semi")
-        .join(attended, "event_id", "left")
+        .transform(join_evenly, patients, "patient_id", "appointment_id", "left_semi", appointments)
+        .transform(join_optional, attended, "event_id", by="appointment_id")
         .join(_staffed_slots(sources), "slot_id")
         .join(sources.codes("exam", exam="name"), "exam_code")
         .join(sources.codes("contract", contract="name", insurer="category"), "contract_code")
@@ -135,7 +137,7 @@ def attendance_report_export(
         _with_procedure_codes(sources, appointments)
         .join(slots_held, "appointment_id", "left")
         .join(slots.select("slot_id", "office_code", "slot_minutes"), "slot_id")
-        .join(patients, "patient_id")
+        .transform(join_evenly, patients, "patient_id", by="appointment_id", counted=appointments)
         .join(sources.codes("office", office="name"), "office_code")
         .select(
             "appointment_id",
@@ -176,4 +178,5 @@ def _staffed_slots(sources: Sources) -> DataFrame:
         "office_code", trimmed(F.upper("name")).alias("office")
     )
     slots = sources.table("agenda_slots").select("slot_id", "office_code", "professional_id")
-    return attach(slots, professionals, ["professional_id"], "inner").join(offices, "office_code")
+    staffed = join_evenly(slots, professionals, "professional_id", by="slot_id")
+    return staffed.join(offices, "office_code")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.cells import cell_at, cell_texts
 from caremart.operators.frames import column_definitions, distinct_names, with_computed_once
-from caremart.operators.joins import attach
+from caremart.operators.hot_keys import join_evenly
 from caremart.sources.headings import column_positions, heading_names
 from caremart.sources.precedence import precedence
 
@@ -71,9 +71,10 @@ class Sheets:
     def with_layout(self, layout: Column) -> DataFrame:
         """The data rows with a ``layout`` made from their heading row's ``cells`` and ``names``."""
         layouts = self.heading_rows().select(*SHEET, layout.alias("layout"))
-        if self.chosen is None:
-            return self.data_rows().join(layouts, SHEET, "left")
-        return attach(self.data_rows(), self.chosen.join(layouts, SHEET, "left"), SHEET, "inner")
+        how = "left"
+        if self.chosen is not None:
+            layouts, how = self.chosen.join(layouts, SHEET, "left"), "inner"
+        return join_evenly(self.data_rows(), layouts, SHEET, "row_no", how, counted=self.rows)
 
     def by_position(self, **positions: int) -> DataFrame:
         """The data rows with a text column for each of the given cell positions."""

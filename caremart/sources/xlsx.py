@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from caremart.functions.text import NULL_SENTINELS, WHITE_SPACE, snake_name_of
 from caremart.operators.frames import MAX_COLUMNS
+from caremart.operators.hot_keys import join_evenly
 from caremart.shipping import ship_package
 from caremart.sources.tables import SCHEMAS
 from caremart.storage import materialize
@@ -186,7 +187,8 @@ def read_workbooks(files: DataFrame, choice: Choice = Choice()) -> DataFrame:
 def intact_rows(rows: DataFrame) -> DataFrame:
     """The stored rows of the uploads that have no ``problem``."""
     broken = rows.where(F.isnotnull("problem")).select("upload_id").distinct()
-    return rows.join(materialize(broken), "upload_id", "left_anti").drop("problem")
+    intact = join_evenly(rows, materialize(broken), "upload_id", by="row_no", how="left_anti")
+    return intact.drop("problem")
 
 
 def _link_of(tab: Element) -> str:

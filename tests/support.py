@@ -14,6 +14,7 @@ from zipfile import ZipFile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.sources.tables import SCHEMAS
@@ -152,6 +153,24 @@ def measured(rows, metric):
             yield operator, operator.metrics().apply(metric).value()
 
 
+def task_loads(rows, key):
+    """For each side of a join that is shuffled by ``key``, the rows that each task receives.
+
+    The plan must not be adaptive.
+    """
+    spark, operators = rows.sparkSession, [rows.select("*")._jdf.queryExecution().executedPlan()]
+    for operator in operators:
+        children = operator.children()
+        operators += map(children.apply, range(children.size()))
+        if operator.nodeName() == "SortMergeJoin" and f"{key}#" in operator.leftKeys().toString():
+            for side in (operator.left(), operator.right()):
+                held = spark._jsparkSession.internalCreateDataFrame(
+                    side.execute(), side.schema(), False
+                )
+                tasks = DataFrame(held, spark).select(F.spark_partition_id()).collect()
+                yield list(Counter(tasks).values())
+
+
 def shuffled_rows(rows):
     """How many rows all the shuffles of a plan write."""
     return sum(count for _, count in measured(rows, "shuffleRecordsWritten"))
