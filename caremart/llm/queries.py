@@ -28,14 +28,13 @@ from caremart.llm.simhash import find_near_duplicates
 from caremart.llm.token_files import read_token_files, write_token_files
 from caremart.llm.warc_reader import read_archives, resolve_revisits
 from caremart.llm.warc_writer import write_archives
-from caremart.llm.whitening import fit_whitening, identity_error, whiten
+from caremart.llm.whitening import FixedPoint, fit_whitening, identity_error, whiten, with_deviation
 from caremart.storage import materialize, scratch_location
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 # Nearly equal weights, as far as four epochs of the smallest source allow.
 EVEN_MIX = MixTarget(entropy=0.9999, max_epochs=4)
-# Embeddings are whitened in fixed point: so many steps to the unit, from this origin.
-STEPS_PER_UNIT, ORIGIN = 1024, 100_000
+EMBEDDING_SCALE = FixedPoint(steps=1024, origin=100_000)
 
 
 def is_held_out() -> Column:
@@ -191,27 +190,13 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     ``deviation`` is n² times the vector's squared distance from the mean. It is exact, or null
     where it does not fit 64 bits. ``identity_error`` is measured on the coordinates returned.
     """
-
-    def in_steps(entry: Column) -> Column:
-        # In doubles, so that an entry that is not finite stays so.
-        scaled = entry.cast("double") * STEPS_PER_UNIT
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int") + ORIGIN
-
-    def squared_offset(entry: Column, total: Column) -> Column:
-        offset = F.try_subtract(F.try_multiply(n, entry.try_cast("long")), total.try_cast("long"))
-        return F.try_multiply(offset, offset)
-
-    embeddings = read_table(spark, source_dir, "embeddings")
-    vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
-    fitted = fit_whitening(vectors)
-    n = F.lit(fitted.count).cast("long")
-    squares = F.zip_with("embedding", F.lit(fitted.sums), squared_offset)
-    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
-    rows = materialize(whiten(vectors, fitted).select("vec_id", deviation, "whitened"))
+    embeddings = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    fitted = fit_whitening(embeddings, scale=EMBEDDING_SCALE)
+    rows = materialize(with_deviation(whiten(embeddings, fitted), fitted).drop("embedding"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(fitted.count).cast("long").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.get(F.lit(fitted.explained), "pos").alias("explained"),

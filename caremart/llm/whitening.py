@@ -2,28 +2,44 @@
 
 The vectors are packed once into stored blocks of rows. Each pass of the eigenvalue iteration then
 has every task centre its blocks X and add up Xᵀ(XQ), and Spark adds up the tasks' thin matrices.
-No row is ever shuffled, and a lost executor repeats only its share of one pass.
+No row is ever shuffled, and a lost executor repeats only its share of one pass. All arithmetic on
+entries is done by numpy, since Spark would interpret its array functions entry by entry.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.subspace import leading_eigenpairs
-from caremart.llm.workers import Batches, Columns, map_batches
+from caremart.llm.workers import Batches, Columns, chunks, map_batches
 from caremart.shipping import ship_package
 from caremart.storage import materialize
 
 # Spark batches rows by their number, so a block has to stay small.
 BLOCK_VALUES = 2048
 
+# What to do to every entry before anything else, as a function on arrays of doubles.
+Scale = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class FixedPoint:
+    """The scale that rounds down to whole numbers: so many ``steps`` a unit, from ``origin``."""
+
+    steps: int
+    origin: int = 0
+
+    def __call__(self, entries: np.ndarray) -> np.ndarray:
+        return np.floor(entries * self.steps) + self.origin
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -36,6 +52,7 @@ class Whitening:
         variances: The eigenvalue of each component, falling.
         components: The unit eigenvectors as columns; the largest entry of each is positive.
         residuals: The certificate: how far each pair is from solving the eigenvalue equation.
+        scale: What was done to the entries first; all the above is in its units.
     """
 
     count: int
@@ -44,6 +61,7 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
     residuals: np.ndarray
+    scale: Scale = np.asarray
 
     @property
     def explained(self) -> np.ndarray:
@@ -51,10 +69,25 @@ class Whitening:
         return self.variances / self.total_variance
 
     def apply(self, vectors: np.ndarray) -> np.ndarray:
-        """The whitened coordinates of the rows of a matrix."""
+        """The whitened coordinates of the rows of a scaled matrix."""
         centred = vectors - self.sums / max(self.count, 1)
         return centred @ self.components / np.sqrt(self.variances)
 
+    def deviations(self, vectors: np.ndarray) -> np.ma.MaskedArray:
+        """For rows of whole numbers, count² times the squared distance from the mean.
+
+        Each is exact, or masked where it or a step towards it does not fit 64 bits.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            multiples = self.count * vectors
+            roughly = np.square(multiples - self.sums).sum(axis=1)
+            offsets = self.count * vectors.astype(np.int64) - self.sums.astype(np.int64)
+        # Integers wrap around silently: the sign shows a near miss, and the doubles a wide one.
+        exactly = np.square(offsets).sum(axis=1)
+        largest = np.abs(multiples).max(axis=1, initial=np.abs(self.sums).max(initial=0))
+        fits = (exactly >= 0) & (roughly < 1.5 * 2.0**63) & (largest < 2.0**63)
+        return np.ma.array(exactly, mask=~fits)
+
 
 class PackedVectors:
     """The usable vectors of a column, stored as blocks for repeated passes.
@@ -63,13 +96,14 @@ class PackedVectors:
     vectors, the greater one on a tie. Null and empty vectors are not.
     """
 
-    def __init__(self, rows: DataFrame, vector_col: str):
-        vectors = rows.select(F.col(vector_col).cast("array<double>").alias("vector"))
-        blocks = materialize(map_batches(vectors, _pack, "width int, count int, entries binary"))
+    def __init__(self, rows: DataFrame, vector_col: str, scale: Scale = np.asarray):
+        vectors = rows.select(_floating(rows, vector_col).alias("vector"))
+        layout = "width int, count int, type string, entries binary"
+        blocks = materialize(map_batches(vectors, partial(_pack, scale), layout))
         sizes = blocks.groupBy("width").agg(F.sum("count").alias("count"))
         commonest = sizes.orderBy(F.desc("count"), F.desc("width")).first()
         self.dimension, self.count = commonest or (0, 0)
-        self._blocks = blocks.where(F.col("width") == self.dimension).select("entries")
+        self._blocks = blocks.where(F.col("width") == self.dimension).select("entries", "type")
         self.sums = self._add_up(lambda block: block.sum(axis=0), self.dimension)
 
     def variances(self) -> np.ndarray:
@@ -91,8 +125,9 @@ class PackedVectors:
 
         def add_up(batches: Batches) -> Iterator[Columns]:
             total = np.zeros(size)
-            for batch in batches:
-                entries = np.frombuffer(b"".join(batch["entries"].to_pylist()))
+            for chunk in chunks(batches, "entries"):
+                blocks = map(np.frombuffer, *chunk.to_pydict().values())
+                entries = np.concatenate(list(blocks), dtype=np.float64)
                 total += term(entries.reshape(-1, dimension)).ravel()
             yield {"cell": np.arange(size), "value": total}
 
@@ -107,31 +142,32 @@ def fit_whitening(
     vector_col: str = "embedding",
     spare: int = 32,
     tolerance: float = 1e-12,
+    scale: Scale = np.asarray,
 ) -> Whitening:
     """Fit up to ``components`` components on all vectors that ``PackedVectors`` calls usable.
 
     The iteration carries ``spare`` further directions, and ends when every residual is within
     ``tolerance`` of the largest eigenvalue. A direction with less variance than that cannot be
     scaled and is left out, so no rows, or equal ones, give no components. Repeated rows count as
-    often as they occur. Tied eigenvalues get some orthonormal basis of their space.
+    often as they occur. Tied eigenvalues get some orthonormal basis of their space. ``scale``
+    is applied to every entry, here and whenever the result is used.
     """
     if components < 1 or spare < 1:
         raise ValueError("whitening needs at least one component and one spare direction")
-    packed = PackedVectors(rows, vector_col)
+    packed = PackedVectors(rows, vector_col, scale)
     total = float(packed.variances().sum()) if packed.count else 0.0
     # Equal vectors still differ from their rounded mean.
     rounding = np.square(tolerance * packed.sums / max(packed.count, 1)).sum()
     if total <= rounding:
         none, no_columns = np.empty(0), np.empty((packed.dimension, 0))
-        return Whitening(packed.count, packed.sums, total, none, no_columns, none)
+        return Whitening(packed.count, packed.sums, total, none, no_columns, none, scale)
     values, vectors, residuals = leading_eigenpairs(
         packed.covariance_times, packed.dimension, components, spare, tolerance
     )
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
     kept = values > max(tolerance * values[0], rounding)
-    return Whitening(
-        packed.count, packed.sums, total, values[kept], (vectors * signs)[:, kept], residuals[kept]
-    )
+    pairs = values[kept], (vectors * signs)[:, kept], residuals[kept]
+    return Whitening(packed.count, packed.sums, total, *pairs, scale)
 
 
 def whiten(rows: DataFrame, whitening: Whitening, vector_col: str = "embedding") -> DataFrame:
@@ -140,18 +176,30 @@ def whiten(rows: DataFrame, whitening: Whitening, vector_col: str = "embedding")
     They are null for a vector that is null, holds a null or non-finite entry, or has another
     length than those fitted. Every row stays, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
-    dimension, width = whitening.components.shape
 
-    def project(vectors: pa.Array) -> pa.Array:
-        usable = _finite_widths(vectors) == (dimension or -1)
-        projected = whitening.apply(_matrix(vectors, usable, dimension))
-        offsets = pa.array(np.append(0, np.cumsum(usable)) * width, pa.int32())
-        return pa.ListArray.from_arrays(offsets, projected.ravel(), mask=pa.array(~usable))
+    def project(vectors: np.ndarray) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(whitening.variances)
+        return pa.ListArray.from_arrays(offsets, whitening.apply(vectors).ravel())
 
-    # Marked so that a filter on the result is not rewritten into a second evaluation.
-    projection = F.arrow_udf(project, "array<double>").asNondeterministic()
-    return rows.withColumn("whitened", projection(F.col(vector_col).cast("array<double>")))
+    projected = _per_vector(rows, vector_col, whitening, project, "array<double>")
+    return rows.withColumn("whitened", projected)
+
+
+def with_deviation(
+    rows: DataFrame, whitening: Whitening, vector_col: str = "embedding"
+) -> DataFrame:
+    """Add each row's ``deviation``: n² times its squared distance from the mean of the n fitted.
+
+    The whitening must be in ``FixedPoint``, which makes this exact. It is null where it does not
+    fit 64 bits, and for the vectors that ``whiten`` gives no coordinates.
+    """
+    if not isinstance(whitening.scale, FixedPoint):
+        raise ValueError("exact deviations need a whitening in fixed point")
+
+    def measure(vectors: np.ndarray) -> pa.Array:
+        return pa.array(whitening.deviations(vectors))
+
+    return rows.withColumn("deviation", _per_vector(rows, vector_col, whitening, measure, "long"))
 
 
 def identity_error(rows: DataFrame, vector_col: str = "whitened") -> float:
@@ -163,28 +211,62 @@ def identity_error(rows: DataFrame, vector_col: str = "whitened") -> float:
     return float(np.abs(packed.covariance_times(identity) - identity).max())
 
 
-def _pack(batches: Batches) -> Iterator[Columns]:
+class _Scaled:
+    """A batch of vectors with their ``widths``, which are 0 for null and non-finite ones."""
+
+    def __init__(self, vectors: pa.Array, scale: Scale):
+        self._lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+        self._entries = scale(vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False))
+        spoilt = np.flatnonzero(~np.isfinite(self._entries))
+        self.widths = self._lengths.copy()
+        self.widths[np.cumsum(self._lengths).searchsorted(spoilt, "right")] = 0
+
+    def matrix(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        entries = self._entries[np.repeat(chosen, self._lengths)]
+        return entries.reshape(np.count_nonzero(chosen), width)
+
+
+def _floating(rows: DataFrame, vector_col: str) -> Column:
+    """The vectors as doubles, or as floats if they are, which halves what goes to Python."""
+    ((_, kind),) = rows.select(vector_col).dtypes
+    return F.col(vector_col).cast(kind if kind == "array<float>" else "array<double>")
+
+
+def _per_vector(
+    rows: DataFrame,
+    vector_col: str,
+    whitening: Whitening,
+    compute: Callable[[np.ndarray], pa.Array],
+    result_type: str,
+) -> Column:
+    """What ``compute`` gives for each row of a matrix of the usable vectors; null for others."""
+    ship_package(rows.sparkSession)
+    dimension = len(whitening.sums)
+
+    def of_batch(vectors: pa.Array) -> pa.Array:
+        scaled = _Scaled(vectors, whitening.scale)
+        usable = scaled.widths == (dimension or -1)
+        places = pa.array(np.cumsum(usable) - 1, mask=~usable)
+        return compute(scaled.matrix(usable, dimension)).take(places)
+
+    # Marked so that a filter on the result is not rewritten into a second evaluation.
+    return F.arrow_udf(of_batch, result_type).asNondeterministic()(_floating(rows, vector_col))
+
+
+def _pack(scale: Scale, batches: Batches) -> Iterator[Columns]:
+    """Blocks are kept in single precision where that loses nothing, since each pass reads them."""
     for batch in batches:
-        widths = _finite_widths(batch["vector"])
-        for width in np.unique(widths[widths > 0]).tolist():
-            matrix = _matrix(batch["vector"], widths == width, width)
+        scaled = _Scaled(batch["vector"], scale)
+        for width in np.unique(scaled.widths[scaled.widths > 0]).tolist():
+            matrix = scaled.matrix(scaled.widths == width, width)
+            with np.errstate(over="ignore"):
+                if np.array_equal(single := matrix.astype(np.float32), matrix):
+                    matrix = single
             step = max(1, BLOCK_VALUES // width)
             blocks = [matrix[first : first + step] for first in range(0, len(matrix), step)]
             yield {
                 "width": [width] * len(blocks),
                 "count": [len(block) for block in blocks],
+                "type": [matrix.dtype.str] * len(blocks),
                 "entries": [block.tobytes() for block in blocks],
             }
-
-
-def _finite_widths(vectors: pa.Array) -> np.ndarray:
-    """The length of each vector; 0 for one that is null or has an entry that is not finite."""
-    widths = pc.list_value_length(vectors).fill_null(0).to_numpy().copy()
-    owners = np.repeat(np.arange(len(widths)), widths)
-    widths[owners[~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False))]] = 0
-    return widths
-
-
-def _matrix(vectors: pa.Array, chosen: np.ndarray, width: int) -> np.ndarray:
-    entries = vectors.filter(chosen).flatten().to_numpy()
-    return entries.reshape(np.count_nonzero(chosen), width)

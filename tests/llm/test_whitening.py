@@ -7,7 +7,7 @@ import pytest
 
 from caremart.llm.queries import whitened_embeddings
 from caremart.llm.subspace import leading_eigenpairs
-from caremart.llm.whitening import fit_whitening, identity_error, whiten
+from caremart.llm.whitening import FixedPoint, fit_whitening, identity_error, whiten, with_deviation
 from caremart.operators.frames import literal_table
 from tests.llm.support import WORKING_NAMES, rows_of
 
@@ -98,3 +98,19 @@ def test_tied_eigenvalues_far_from_the_origin_are_still_whitened(vectors):
     fitted = fit_whitening(rows, components=4, spare=2)
     assert fitted.explained == pytest.approx([1 / 12] * 4)
     assert identity_error(whiten(rows, fitted)) < 1e-9
+
+
+@pytest.mark.parametrize("gap", [3, 3_037_000_499, 3_037_000_500, 2**32 + 1, 2**70])
+def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(vectors, gap):
+    rows = vectors([0.0, 1.0], None, [float(gap), 1.0], [math.nan, 1.0])
+    measured = with_deviation(rows, fit_whitening(rows, scale=FixedPoint(1))).orderBy("id")
+    expected = gap**2 if gap**2 < 2**63 else None
+    assert [row.deviation for row in measured.collect()] == [expected, None, expected, None]
+
+
+def test_entries_that_single_precision_cannot_hold_are_kept_whole(vectors):
+    rows = vectors([1 + 2**-30], [1.0], [1.0], [1 - 2**-30]).repartition(4)
+    fitted = fit_whitening(rows)
+    assert fitted.total_variance == 2**-61
+    with pytest.raises(ValueError, match="fixed point"):
+        with_deviation(rows, fitted)
