@@ -206,6 +206,28 @@ EXAMPLES = [
             )
         ],
     ),
+    example(
+        "prescription_field_drift",
+        "a month without documents is passed over, and a null is no change of type",
+        "field documents filled share value_types change",
+        [
+            ("$.a", 2, 1, 1.0, "number", "new"),
+            ("$.b[]", 1, 1, 0.5, "number,string", "new"),
+            ("$.a", 1, 1, 1.0, "string", "retyped"),
+            ("$.b[]", 0, 0, 0.0, None, "gone"),
+            ("$.a", 1, 0, 1.0, None, None),
+            ("$.b[]", 1, 1, 1.0, "boolean", "returned"),
+        ],
+        landed_files=[
+            landed("prescriptions", text) | {"landed_at": at(f"2023-{month}-01")}
+            for month, text in [
+                ("01", '[{"a": 1, "b": [1, "x"]}, {"a": null}]'),
+                ("02", "[]"),
+                ("03", '[{"a": "1"}]'),
+                ("04", '[{"a": null, "b": [true]}]'),
+            ]
+        ],
+    ),
     example(
         "prescription_section_table",
         "a member that nobody declared gets a typed column",

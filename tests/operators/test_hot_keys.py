@@ -70,7 +70,7 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(visits, patients):
 
 
 def test_rows_without_a_key_are_spread_and_match_nothing(visits, patients, without_broadcasts):
-    mostly_null = visits.withColumn("patient", F.nullif("patient", F.lit(7))).where("visit % 6 != 3")
+    mostly_null = visits.where("visit % 6 != 3").replace(7, None, "patient")
     plain = mostly_null.join(patients, "patient", "left")
     even = join_optional(mostly_null, patients, "patient", by="visit")
     assert bag(even.select(*plain.columns)) == bag(plain)

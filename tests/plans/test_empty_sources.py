@@ -17,6 +17,7 @@ from tests.support import bag
         "patient_month_history_load",
         "place_hierarchy_rollup",
         "prescription_daily_coverage",
+        "prescription_field_drift",
         "prescription_fields_load",
         "prescription_section_table",
         "stream_no_show_state",
