@@ -23,16 +23,17 @@ def list_feed(spark: SparkSession, drop_dir: str, feed: str) -> DataFrame:
     '_' mark unfinished uploads and are passed over.
 
     Returns:
-        ``file_id``, ``folder``, ``file_name``, ``landed_at``, the ``path``, and as ``uri`` that
-        path escaped and without scheme or host.
+        ``file_id``, ``folder``, ``file_name``, ``landed_at``, ``size``, the ``path``, and as
+        ``uri`` that path escaped and without scheme or host.
     """
     drop = Location(spark, str(drop_dir))
     if not drop.exists():
         raise FileNotFoundError(drop.uri)
-    found = literal_table(spark, (drop / feed).files(), "path string, uri string, modified long")
+    layout = "path string, uri string, modified long, size long"
+    found = literal_table(spark, (drop / feed).files(), layout)
     identity = file_identity(F.col("path"), F.timestamp_millis("modified"))
     return found.withColumns({"folder": F.lit(feed), **identity}).select(
-        "file_id", "folder", "file_name", "landed_at", "path", "uri"
+        "file_id", "folder", "file_name", "landed_at", "size", "path", "uri"
     )
 
 

@@ -52,8 +52,8 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def files(self) -> Iterator[tuple[str, str, int]]:
-        """The address, escaped path and time of change in milliseconds of each file below this.
+    def files(self) -> Iterator[tuple[str, str, int, int]]:
+        """Each file below this: its address, escaped path, time of change in milliseconds and size.
 
         As in Spark's own scans, files and folders whose name starts with '.' or '_' are hidden.
         """
@@ -67,7 +67,8 @@ class Location:
                 if entry.isDirectory():
                     folders.append(found)
                 else:
-                    yield address, found.toUri().getRawPath(), entry.getModificationTime()
+                    escaped = found.toUri().getRawPath()
+                    yield address, escaped, entry.getModificationTime(), entry.getLen()
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that fits a glob; the others never leave the JVM."""
