@@ -44,11 +44,21 @@ def prescription_fields_load(
     is not parsed again, and unreadable ones are listed in ``rejected_prescription_file``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    files = Sources(spark, source_dir).files(FEED, landed)
-    if warehouse.exists(PRESCRIPTION_FIELDS):
-        loaded = warehouse.read(PRESCRIPTION_FIELDS, landed).select("file_id").distinct()
-        files = files.join(materialize(loaded), "file_id", "left_anti")
-    found = leaves(_numbered_documents(files), "document")
+    files = of_new_files(warehouse, Sources(spark, source_dir).files(FEED, landed), landed)
+    return store_fields(warehouse, read_documents(files))
+
+
+def of_new_files(warehouse: Warehouse, rows: DataFrame, landed: TimeWindow) -> DataFrame:
+    """Those rows, all of files that ``landed`` in a window, whose file has no stored fields."""
+    if not warehouse.exists(PRESCRIPTION_FIELDS):
+        return rows
+    loaded = warehouse.read(PRESCRIPTION_FIELDS, landed).select("file_id").distinct()
+    return rows.join(materialize(loaded), "file_id", "left_anti")
+
+
+def store_fields(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    """Add the fields of new files' variant documents, and return all stored fields."""
+    found = leaves(_numbered(documents), "document")
     fields = found.dropna(subset="value_type")
     sightings = _first_sightings(fields.withColumnRenamed("landed_at", "first_landed_at"))
     # The fields come last: they mark a file as loaded, and these two merges can be repeated.
@@ -70,7 +80,7 @@ def prescription_section_table(
     be an object or a list, and ``positions`` tells where in the lists a row stood. New members
     become new columns, so the table is refreshed in full.
     """
-    rows = _numbered_documents(Sources(spark, source_dir).files(FEED)).select(
+    rows = _numbered(read_documents(Sources(spark, source_dir).files(FEED))).select(
         "file_id",
         "document_pos",
         "prescription_no",
@@ -92,6 +102,6 @@ def prescription_section_table(
     return Warehouse(spark, warehouse_dir).replace(table, wide)
 
 
-def _numbered_documents(files: DataFrame) -> DataFrame:
+def _numbered(documents: DataFrame) -> DataFrame:
     number = string_at("document", "$.prescripcion.NoPrescripcion")
-    return read_documents(files).withColumn("prescription_no", number)
+    return documents.withColumn("prescription_no", number)

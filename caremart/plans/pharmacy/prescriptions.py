@@ -112,12 +112,8 @@ def prescription_shred_load(
     Files that are not a complete JSON array are listed in ``rejected_prescription_file``. Returns
     each stored header with the number of its stored lines of each kind.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
     files = materialize(parse_files(Sources(spark, source_dir).files(FEED, landed)))
-    documents = documents_of(files)
-    headers = warehouse.merge(HEADERS, prevailing(headers_of(documents), HEADERS.key))
-    lines = {kind.table: _lines(documents, kind) for kind in LINE_KINDS}
-    stored = warehouse.merge_all({**lines, UNREADABLE_FILES: unreadable(files)})
+    stored = store_prescriptions(Warehouse(spark, warehouse_dir), files)
 
     kinds = [kind.name for kind in LINE_KINDS]
     line_counts = (
@@ -128,7 +124,7 @@ def prescription_shred_load(
         .groupBy("prescription_no")
         .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
     )
-    summary = headers.select(
+    summary = stored[HEADERS].select(
         "prescription_no", "file_id", "prescribed_on", "patient_document", "diagnosis", "status"
     )
     return summary.join(line_counts, "prescription_no", "left").fillna(0, subset=kinds)
@@ -173,6 +169,15 @@ def prescription_daily_coverage(spark: SparkSession, source_dir: str) -> DataFra
     return days.join(daily, "day", "left").fillna(0)
 
 
+def store_prescriptions(warehouse: Warehouse, parsed_files: DataFrame) -> dict[Table, DataFrame]:
+    """Merge the headers, the lines and the unreadable files, and return their tables."""
+    documents = documents_of(parsed_files)
+    headers = warehouse.merge(HEADERS, prevailing(headers_of(documents), HEADERS.key))
+    lines = {kind.table: _lines(documents, kind) for kind in LINE_KINDS}
+    others = warehouse.merge_all({**lines, UNREADABLE_FILES: unreadable(parsed_files)})
+    return {HEADERS: headers, **others}
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Each document of the landed files, and a row for each file that is not ``readable``."""
     return read_json_arrays(files, DOCUMENT_SCHEMA)
@@ -185,12 +190,15 @@ def unreadable(parsed_files: DataFrame) -> DataFrame:
 
 def documents_of(parsed_files: DataFrame) -> DataFrame:
     """One row per ``document`` that has a ``prescription_no``, with its ``prescribed_on``."""
+    return identified(parsed_files).dropna(subset="prescription_no")
+
+
+def identified(parsed_files: DataFrame) -> DataFrame:
+    """Add each document's ``prescription_no`` and ``prescribed_on``, null where it lacks them."""
     header = F.col("document.prescripcion")
-    return (
-        parsed_files.withColumn("prescription_no", header["NoPrescripcion"])
-        .withColumn("prescribed_on", iso_day(F.substring(header["FPrescripcion"], 1, 10)))
-        .dropna(subset="prescription_no")
-    )
+    numbered = parsed_files.withColumn("prescription_no", header["NoPrescripcion"])
+    day = iso_day(F.substring(header["FPrescripcion"], 1, 10))
+    return numbered.withColumn("prescribed_on", day)
 
 
 def headers_of(documents: DataFrame) -> DataFrame:
