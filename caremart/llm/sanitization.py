@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.llm.frames import look_up, unused_name, with_fields
+from caremart.llm.frames import look_up, sift, unused_name, with_fields
 from caremart.llm.identifiers import KINDS, Kind, find_identifiers
 from caremart.llm.spans import gaps, let, matches, replaced
 from caremart.operators.frames import with_computed_once
@@ -79,7 +79,11 @@ def find_revealing_terms(
     terms = _disclosing(contexts, vocabulary, total or 0, policy)
     as_broader = F.col("broader").alias("term")
     classes = vocabulary.groupBy(as_broader).agg(F.sum("occurrences").alias("occurrences"))
-    class_contexts = _with_broader(contexts, taxonomy, policy.stem_length)
+    if taxonomy is None:
+        class_contexts = _with_broader(contexts, None, policy.stem_length)
+    else:
+        placed = contexts.withColumn("place", F.xxhash64("text_id", "entity"))
+        class_contexts = look_up(placed, vocabulary, "term", "occurrences", by="place")
     unsafe = _disclosing(class_contexts.withColumn("term", as_broader), classes, total or 0, policy)
     verdicts = unsafe.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("instead"))
     replacement = F.coalesce("instead", "broader").alias("replacement")
@@ -102,17 +106,20 @@ def sanitize(
 
     A null text counts as empty, bytes that are not UTF-8 as U+FFFD, and a long text is searched
     whole. Repeated rows and null ids stay as they are, and no rows give no rows. Other columns
-    pass through, unless they have the name of one that is added.
+    pass through, unless they have the name of one that is added. A text without a revealing term
+    is almost never shuffled.
     """
     key, held = unused_name(docs, "row_key"), unused_name(docs, "held")
     # Two rows that share a key are only searched for each other's terms as well.
     keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
     narrow = keyed.select(F.col(key).alias("row_key"), F.col(text_col).alias("text"))
     terms = materialize(_terms_by_row(narrow, revealing, policy.kinds)).toDF(key, held)
+    suspects, others = sift(keyed, key, terms.select(key))
+    with_terms = suspects.join(terms, key, "left").unionByName(others, allowMissingColumns=True)
 
     text = _valid(text_col)
     spans = let(text, lambda valid: _spans(valid, F.col(held), policy.kinds))
-    located = with_computed_once(keyed.join(terms, key, "left"), held, spans)
+    located = with_computed_once(with_terms, held, spans)
     added = F.struct(replaced(text, F.col(held)).alias("sanitized"), F.col(held).alias("spans"))
     return with_fields(located, added).drop(key, held)
 

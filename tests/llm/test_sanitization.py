@@ -13,7 +13,7 @@ from caremart.llm.queries import personal_data_spans
 from caremart.llm.sanitization import REMOVED, WORD, Policy, find_revealing_terms, sanitize
 from caremart.operators.frames import literal_table
 from tests.llm.support import prose, rows_of
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, shuffled_rows
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -126,7 +126,12 @@ def test_disclosures_equal_their_definition(texts, letters, nothing_to_fall_back
     assert dict(found.collect()) == pytest.approx(expected)
 
 
-def test_a_term_is_generalised_if_that_is_safe_and_else_removed(spark, texts, letters):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_term_is_generalised_if_that_is_safe_and_else_removed(
+    request, spark, texts, letters, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("nothing_to_fall_back_on")
     classes = [("QUIROGA", "x"), ("regards", "x")]
     taxonomy = literal_table(spark, classes, "term string, broader string")
     revealing = find_revealing_terms(texts(*enumerate(letters)), taxonomy=taxonomy)
@@ -148,6 +153,15 @@ def test_a_hot_term_is_found_without_a_broadcast_or_python(texts, letters, nothi
     assert not re.search("Python|Pandas|Arrow", plan_of(sanitized))
 
 
+def test_only_texts_with_a_revealing_term_are_shuffled(texts, letters, nothing_to_fall_back_on):
+    docs = texts(*enumerate(letters))
+    sanitized = sanitize(docs, find_revealing_terms(docs))
+    assert sanitized.columns == ["doc_id", "text", "sanitized", "spans"]
+    assert sanitized.count() == len(letters)
+    # The nine signed letters meet their nine lists of terms.
+    assert shuffled_rows(sanitized) == 18
+
+
 def test_very_long_texts_are_searched_to_their_end(spark, corpus_of):
     long_runs = f"{'a' * 300_000} {'1' * 300_000} x {'1 ' * 100_000}x a@b{'.c' * 50_000}"
     docs = [(1, long_runs), (2, "é a@b.co " * 20_000)]
